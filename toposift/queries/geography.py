@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from toposift.operators import clusters, codes, estimates, hierarchy, maps
+from toposift.operators import clusters, codes, estimates, hierarchy, maps, outlines
 from toposift.queries.inputs import Inputs
 
 
@@ -66,3 +66,8 @@ def duplicate_division_clusters(spark: SparkSession, folder: str) -> DataFrame:
 def locality_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Localities that lie densely together as settlements, and the isolated ones."""
     return clusters.settlement_clusters(Inputs(spark, folder).gazetteer.where("kind = 'locality'"))
+
+
+def subdivision_outlines(spark: SparkSession, folder: str) -> DataFrame:
+    """An outline for each first-order subdivision, drawn around its divisions and localities."""
+    return outlines.subdivision_outlines(Inputs(spark, folder).gazetteer)
