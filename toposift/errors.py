@@ -1,17 +1,21 @@
 """Errors that tell an operator what is wrong with a job's inputs or settings."""
 
 
-class MissingInputError(FileNotFoundError):
+class ToposiftError(Exception):
+    """The base of the errors below."""
+
+
+class MissingInputError(ToposiftError, FileNotFoundError):
     """An input file or a stored table does not exist."""
 
 
-class MissingColumnsError(ValueError):
+class MissingColumnsError(ToposiftError, ValueError):
     """An input lacks columns that the job needs."""
 
 
-class NoSharedFolderError(RuntimeError):
+class NoSharedFolderError(ToposiftError):
     """The cluster names no folder that every executor can reach."""
 
 
-class ConcurrentReleaseError(RuntimeError):
+class ConcurrentReleaseError(ToposiftError):
     """Another job published to the same output folder while this one was writing."""

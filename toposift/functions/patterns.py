@@ -45,3 +45,8 @@ def literal_outlines(pattern: ColumnOrName) -> Column:
         outline = F.regexp_replace(outline, part, ".")
     without_deep_groups = F.regexp_replace(outline, r"(?s)\A[^()]*+[()].*", "")
     return F.split(F.when(pattern.rlike(_UNUSUAL), "").otherwise(fold_case(without_deep_groups)), r"\|")
+
+
+def quote_pattern(text: ColumnOrName) -> Column:
+    """A pattern that matches the text literally."""
+    return F.regexp_replace(text, r"([\\^$.|?*+()\[\]{}])", r"\\$1")

@@ -48,8 +48,10 @@ def is_general_code(code: ColumnOrName) -> Column:
 
 
 def name_type_priority(name_type: ColumnOrName) -> Column:
-    position = F.array_position(F.lit(list(NAME_TYPES)), as_column(name_type))
-    return F.when(position > 0, position).otherwise(UNRANKED).cast("int")
+    name_type, priority = as_column(name_type), F.lit(UNRANKED)
+    for score, code in enumerate(NAME_TYPES, 1):
+        priority = F.when(name_type == code, score).otherwise(priority)
+    return priority
 
 
 def name_rank_priority(rank: ColumnOrName) -> Column:

@@ -46,17 +46,26 @@ def as_column(value: ColumnOrName) -> Column:
 def normalize_missing(text: ColumnOrName, markers: Sequence[str] = MISSING_MARKERS) -> Column:
     """The text, or null if it is exactly one of the markers."""
     text = as_column(text)
-    if not markers:
-        return text
-    # One literal that Catalyst folds into an array is far quicker to build than one per marker.
-    listed = F.split(F.lit("\n".join(markers)), "\n")
-    return F.when(~F.array_contains(listed, text), text)
+    return F.when(~text.isin(list(markers)), text)
+
 
+def _sql_text(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
-def blank_markers(rows: DataFrame, markers: Sequence[str] = MISSING_MARKERS) -> DataFrame:
-    """Turn the missing markers of every text column into nulls."""
-    texts = [name for name, kind in rows.dtypes if kind == "string"]
-    return rows.withColumns({name: normalize_missing(name, markers) for name in texts})
+
+def blank_markers(
+    rows: DataFrame, markers: Sequence[str] = MISSING_MARKERS, columns: Sequence[str] | None = None
+) -> DataFrame:
+    """Turn the missing markers of the given columns, or of all text columns, into nulls."""
+    if not markers:
+        return rows
+    if columns is None:
+        columns = [name for name, kind in rows.dtypes if kind == "string"]
+    # As SQL this is one call to Spark per column, where `isin` would make one per marker.
+    listed = ", ".join(map(_sql_text, markers))
+    return rows.withColumns(
+        {name: F.expr(f"IF(`{name}` IN ({listed}), NULL, `{name}`)") for name in columns}
+    )
 
 
 def is_number(text: ColumnOrName) -> Column:

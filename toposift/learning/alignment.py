@@ -14,6 +14,9 @@ NOVELTY = 0.05
 # An alignment stays within this many letters of an even pace, so its cost is linear in the name.
 DRIFT = 4
 
+# Steps that are less likely than this are not followed.
+NEGLIGIBLE = 1e-3
+
 Readings = Mapping[tuple[str, str], float]
 
 
@@ -54,7 +57,7 @@ def expected_readings(
     for symbol, steps in zip(reversed(symbols), reversed(layers)):
         behind = defaultdict(float)
         for start, end, share in steps:
-            if expected := ahead.get(end, 0.0) * share:
+            if (expected := ahead.get(end, 0.0) * share) > NEGLIGIBLE:
                 behind[start] += expected
                 yield symbol, latin[start:end], expected
         ahead = behind

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from toposift.functions.values import ColumnOrName
-from toposift.operators.joins import skew_join
+from toposift.operators.joins import never_broadcast, skew_join
 
 # A rule counts for the share of hits that is this many standard errors below the observed one.
 CAUTION = 2.5
@@ -54,6 +54,6 @@ def learn_rules(examples: DataFrame, example_id: str, label: str) -> DataFrame:
 
 def apply_rules(rules: DataFrame, rows: DataFrame, keys: list[str], predicted: str) -> DataFrame:
     """For each group of rows with equal `keys`, the label of the best rule among their `clues`."""
-    matched = skew_join(_one_clue_each(rows, *keys), rules, ["clue"])
+    matched = skew_join(_one_clue_each(rows, *keys), never_broadcast(rules), ["clue"])
     best = F.max(F.struct("reliability", "label"))
     return matched.groupBy(*keys).agg(best["label"].alias(predicted))

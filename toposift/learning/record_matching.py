@@ -7,13 +7,18 @@ thus has a handful of contenders, however common its name is.
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from toposift.functions import geo
 from toposift.learning.evaluation import row_use, training_rows
-from toposift.operators.edit_join import within_edits
-from toposift.operators.geocoding import ANY_COUNTRY, MAX_EDITS, spellings, typed_places
+from toposift.operators.geocoding import (
+    ANY_COUNTRY,
+    closest_keys,
+    each_scope,
+    spellings,
+    typed_places,
+)
 from toposift.operators.joins import skew_join
 from toposift.operators.names import best_name
 from toposift.operators.nearest import nearest
@@ -42,26 +47,23 @@ _ANY_NAME = ""
 _GROUP = ["scope", "key"]
 
 
-def _own_and_any(country: str) -> Column:
-    return F.explode(F.array_distinct(F.array(country, F.lit(ANY_COUNTRY))))
+def _searches(records: DataFrame, names: DataFrame) -> DataFrame:
+    """The groups in which a record looks, in its country and in any: closest spellings, and all."""
+    scoped = records.withColumn("scope", each_scope("scope"))
+    questions = scoped.select("scope", "typed").dropna().distinct()
+    known = materialize(names.select(each_scope().alias("scope"), "key").distinct(), "keys")
+    by_name = skew_join(scoped, closest_keys(questions, known), ["scope", "typed"])
+    by_position = scoped.where(geo.is_placed()).withColumn("key", F.lit(_ANY_NAME))
+    return by_name.unionByName(by_position, allowMissingColumns=True).selectExpr(
+        "record_id AS id", *_GROUP, "edits", "latitude", "longitude"
+    )
 
 
 def _contenders(records: DataFrame, names: DataFrame, divisions: DataFrame) -> DataFrame:
     """Pairs of `record_id` and `ufi`, with the `edits` between their names and the `namesakes`."""
-    typed, keys = records.select("typed").dropna().distinct(), names.select("key").distinct()
-    by_name = skew_join(records, within_edits(typed, keys, MAX_EDITS), ["typed"])
-    by_position = records.where(geo.is_placed()).withColumn("key", F.lit(_ANY_NAME))
-    searches = materialize(
-        by_name.unionByName(by_position, allowMissingColumns=True)
-        .withColumn("scope", _own_and_any("scope"))
-        .selectExpr("record_id AS id", *_GROUP, "edits", "latitude", "longitude"),
-        "searches",
-    )
-
-    listed = skew_join(names, divisions, ["ufi"]).unionByName(
-        divisions.withColumn("key", F.lit(_ANY_NAME))
-    )
-    scoped = listed.withColumn("scope", _own_and_any("cc_ft")).withColumnRenamed("ufi", "id")
+    searches = materialize(_searches(records, names), "searches")
+    listed = names.unionByName(divisions.withColumn("key", F.lit(_ANY_NAME)))
+    scoped = listed.withColumn("scope", each_scope()).withColumnRenamed("ufi", "id")
     members = materialize(
         skew_join(scoped, searches.select(*_GROUP).distinct(), _GROUP, "left_semi"), "members"
     )
@@ -135,7 +137,8 @@ def match_records(records: DataFrame, candidates: DataFrame) -> DataFrame:
     labelled = skew_join(places, labels, ["verified_ufi"], "left")
     places = materialize(labelled.select("*", row_use("label", "record_id")), "records")
 
-    contenders = _contenders(places, materialize(spellings(candidates), "spellings"), divisions)
+    names = materialize(skew_join(spellings(candidates), divisions, ["ufi"]), "spellings")
+    contenders = _contenders(places, names, divisions)
     pairs = materialize(_with_evidence(contenders, places, divisions), "pairs")
     weights = learn_weights(training_rows(pairs))
     log_odds = sum(F.col(name) * weight for name, weight in weights.items())

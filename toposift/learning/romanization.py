@@ -8,6 +8,7 @@ from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,11 +16,11 @@ from pyspark.sql import functions as F
 from toposift.functions.text import decompose, name_key
 from toposift.learning import alignment
 from toposift.learning.evaluation import row_use, training_rows
-from toposift.operators.joins import skew_join
+from toposift.operators.joins import skew_join, spread
 from toposift.operators.variants import distinct_names
 from toposift.sources.scratch import materialize
 
-PASSES = 5
+PASSES = 4
 
 # Rarer readings are forgotten. That leaves at most fifty for each symbol of the alphabets in use,
 # so the size of the model does not depend on the number of names.
@@ -70,13 +71,14 @@ def _improve(pairs: DataFrame, readings: alignment.Readings) -> alignment.Readin
 def learn_readings(pairs: DataFrame, passes: int = PASSES) -> DataFrame:
     """From pairs of `symbols` and `latin_key`, the most likely `letters` of each `symbol`."""
     spark = pairs.sparkSession
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    pairs = materialize(pairs.repartition(tasks, "symbols", "latin_key").distinct(), "pairs")
+    pairs = materialize(spread(pairs, "symbols", "latin_key").distinct(), "pairs")
     readings = {}
     for _ in range(passes):
         readings = _improve(pairs, readings)
     by_probability = sorted(readings, key=lambda reading: (readings[reading], reading))
-    return spark.createDataFrame(list(dict(by_probability).items()), "symbol string, letters string")
+    best = dict(by_probability)
+    columns = [pa.array(values, pa.string()) for values in (best.keys(), best.values())]
+    return spark.createDataFrame(pa.table(columns, names=["symbol", "letters"]))
 
 
 def romanize(candidates: DataFrame) -> DataFrame:

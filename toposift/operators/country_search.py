@@ -7,12 +7,12 @@ The upper-cased query is tried as a country code (tier 1), then as a pattern in
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from toposift.functions.patterns import MATCH_CASE, is_valid_pattern
+from toposift.functions.patterns import MATCH_CASE, is_valid_pattern, quote_pattern
 from toposift.functions.text import trim_space
 from toposift.functions.values import or_zero
 from toposift.operators.division_search import first_value
 from toposift.operators.joins import skew_join
-from toposift.operators.pattern_join import join_patterns, quote_pattern
+from toposift.operators.pattern_join import join_patterns
 from toposift.operators.subdivisions import is_specific, specific_subdivisions
 from toposift.sources.scratch import materialize
 
@@ -56,35 +56,36 @@ def _country() -> Column:
     return F.struct("country_code", *NAME_TIERS.values()).alias("country")
 
 
-def _with_query(requests: DataFrame, regex: bool, *carried: str) -> DataFrame:
-    """Each request once, with its trimmed, upper-cased `query` and the `pattern` for that."""
+def _as_pattern(query: Column, regex: bool) -> Column:
+    return query if regex else quote_pattern(query)
+
+
+def _with_pattern(requests: DataFrame, *carried: str, regex: bool = True) -> DataFrame:
+    """The requests with their trimmed, upper-cased query as `pattern`."""
     query = F.upper(trim_space(F.coalesce("query_text", F.lit(""))))
-    asked = requests.select("request_id", *carried, query.alias("query")).distinct()
-    return asked.withColumn("pattern", F.col("query") if regex else quote_pattern(F.col("query")))
+    return requests.select("request_id", *carried, _as_pattern(query, regex).alias("pattern"))
 
 
-def _matches(subdivisions: DataFrame, asked: DataFrame) -> DataFrame:
-    """For each distinct query the countries of its first tier, with their subdivision counts."""
-    queries = asked.select("query", "pattern").where(F.col("query") != "").distinct()
-    countries = materialize(
-        subdivisions.groupBy(_country()).agg(F.count_if(is_specific()).alias("subdivisions")),
-        "countries",
+def _matches(subdivisions: DataFrame, asked: DataFrame, regex: bool = True) -> DataFrame:
+    """For each code and each pattern asked, the countries of its first tier and their sizes."""
+    countries = subdivisions.groupBy(_country()).agg(
+        F.count_if(is_specific()).alias("subdivisions")
     )
-    by_code = countries.withColumns(
-        {"query": F.col("country.country_code"), "tier": F.lit(CODE_TIER)}
-    ).join(queries, "query")
+    code = F.col("country.country_code")
+    by_code = countries.withColumns({"pattern": _as_pattern(code, regex), "tier": F.lit(CODE_TIER)})
     spellings = [
         F.struct(F.lit(tier).alias("tier"), F.upper(f"country.{column}").alias("name"))
         for tier, column in NAME_TIERS.items()
     ]
     names = countries.select("*", F.inline(F.array(*spellings)))
-    by_name = join_patterns(names, "name", queries, MATCH_CASE).join(queries, "pattern")
+    patterns = asked.where(F.col("pattern") != "")
+    by_name = join_patterns(names, "name", patterns, MATCH_CASE, few_rows=True)
 
     # A query has at most three rows per country here, however often it was asked.
     found = by_code.unionByName(by_name.drop("name"))
-    first_tier = F.min("tier").over(Window.partitionBy("query"))
+    first_tier = F.min("tier").over(Window.partitionBy("pattern"))
     best = found.withColumn("first_tier", first_tier).where("tier = first_tier")
-    return best.select("query", "tier", "country", "subdivisions")
+    return best.select("pattern", "tier", "country", "subdivisions")
 
 
 def matched_countries(matches: DataFrame) -> DataFrame:
@@ -92,25 +93,25 @@ def matched_countries(matches: DataFrame) -> DataFrame:
     return matches.select("country_code", "country_short_name").distinct()
 
 
-def _choices(subdivisions: DataFrame, asked: DataFrame) -> DataFrame:
+def _choices(subdivisions: DataFrame, asked: DataFrame, regex: bool = True) -> DataFrame:
     """The matches per pair of code and short name, which is what a caller can choose from."""
     pairs = (
-        _matches(subdivisions, asked)
-        .groupBy("query", "tier", "country.country_code", "country.country_short_name")
+        _matches(subdivisions, asked, regex)
+        .groupBy("pattern", "tier", "country.country_code", "country.country_short_name")
         .agg(F.sum("subdivisions").alias("subdivisions"))
     )
-    return pairs.withColumn("countries", F.count("*").over(Window.partitionBy("query")))
+    return pairs.withColumn("countries", F.count("*").over(Window.partitionBy("pattern")))
 
 
 def answer_requests(
     subdivisions: DataFrame, requests: DataFrame, *carried: str, regex: bool = True
 ) -> DataFrame:
     """One answer per request, with the `carried` columns; an empty query is `blank`."""
-    asked = materialize(_with_query(requests, regex, *carried), "requests")
+    asked = _with_pattern(requests, *carried, regex=regex)
     is_single = F.col("countries") == 1
     outcomes = (
-        _choices(subdivisions, asked)
-        .groupBy("query", "tier", "countries")
+        _choices(subdivisions, asked, regex)
+        .groupBy("pattern", "tier", "countries")
         .agg(
             F.sum("subdivisions").alias("subdivisions"),
             F.min(F.when(is_single, F.col("country_code"))).alias("country_code"),
@@ -118,14 +119,14 @@ def answer_requests(
         )
     )
     status = (
-        F.when(F.col("query") == "", "blank")
+        F.when(F.col("pattern") == "", "blank")
         .when(F.col("countries") > 1, "ambiguous")
         .when(F.col("subdivisions") == 0, "no_subdivisions")
         .when(F.col("subdivisions") > 0, "ok")
         .when(is_valid_pattern("pattern"), "not_found")
         .otherwise("invalid_pattern")
     )
-    return skew_join(asked, outcomes, ["query"], "left").select(
+    return skew_join(asked.distinct(), outcomes, ["pattern"], "left").select(
         "request_id",
         *carried,
         status.alias("status"),
@@ -149,24 +150,24 @@ def resolve_countries(
 
 def ambiguous_candidates(subdivisions: DataFrame, requests: DataFrame) -> DataFrame:
     """The countries to choose from, for each request that matches more than one."""
-    asked = materialize(_with_query(requests, regex=True), "requests")
+    asked = _with_pattern(requests)
     choices = _choices(subdivisions, asked).where(F.col("countries") > 1)
-    return skew_join(asked, choices, ["query"]).select(
+    return skew_join(asked.distinct(), choices, ["pattern"]).select(
         "request_id", "country_code", "country_short_name", "tier", "subdivisions"
     )
 
 
 def list_subdivisions(subdivisions: DataFrame, requests: DataFrame) -> DataFrame:
     """The real subdivisions that each request matches, with the heading and total of its list."""
-    asked = materialize(_with_query(requests, regex=True), "requests")
+    asked = _with_pattern(requests)
     entries = specific_subdivisions(subdivisions).select("*", _country())
-    matches = _matches(subdivisions, asked).select("query", "country")
+    matches = _matches(subdivisions, asked).select("pattern", "country")
     listings = materialize(skew_join(entries, matches, ["country"]).drop("country"), "listings")
-    headings = listings.groupBy("query").agg(
+    headings = listings.groupBy("pattern").agg(
         first_value("country_short_name", LISTING_ORDER).alias("heading"),
         F.count("*").alias("total"),
     )
-    return skew_join(skew_join(asked, headings, ["query"]), listings, ["query"]).select(
+    return skew_join(skew_join(asked.distinct(), headings, ["pattern"]), listings, ["pattern"]).select(
         "request_id",
         "heading",
         "total",

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from toposift.functions.values import normalize_missing, parse_id
+from toposift.functions.values import blank_markers, parse_id
 from toposift.operators.joins import skew_join
 from toposift.operators.names import DISPLAY_ABSENT
 from toposift.schemas import DUMP_COLUMNS, ESSENTIAL_COLUMNS, ID_COLUMNS
@@ -94,7 +94,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
             {name: F.expr(f"get(fields, positions[{at}])") for at, name in enumerate(DUMP_COLUMNS)}
         )
         .withColumns({name: _unquote(name) for name in DUMP_COLUMNS})
-        .withColumns({name: normalize_missing(name) for name in DUMP_COLUMNS})
+        .transform(blank_markers, columns=DUMP_COLUMNS)
     )
 
     def is_bad_id(name: str) -> Column:

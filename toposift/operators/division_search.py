@@ -9,11 +9,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from toposift.functions.patterns import IGNORE_CASE, is_valid_pattern
+from toposift.functions.patterns import IGNORE_CASE, is_valid_pattern, quote_pattern
 from toposift.functions.values import or_zero
 from toposift.operators.joins import skew_join
 from toposift.operators.master import SORT_COLUMNS, master_order, sort_divisions
-from toposift.operators.pattern_join import join_patterns, quote_pattern
+from toposift.operators.pattern_join import join_patterns
 from toposift.operators.ranking import top_per_group
 from toposift.sources.scratch import materialize
 

@@ -11,7 +11,7 @@ from itertools import combinations, product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from toposift.operators.joins import skew_join
+from toposift.operators.joins import never_broadcast, skew_join, spread
 
 SEGMENTS_PER_EDIT = 4
 
@@ -41,7 +41,9 @@ def _signatures(texts: DataFrame, edits: int, growth: tuple[int, ...]) -> DataFr
     total_growth = " + ".join(f"growth[{i}]" for i in range(edits))
     skipped = _one_row_each(list(combinations(range(SEGMENTS_PER_EDIT * edits), edits)))
     return (
-        texts.withColumn("growth", _one_row_each(list(product(growth, repeat=edits))))
+        spread(texts, text)
+        .distinct()
+        .withColumn("growth", _one_row_each(list(product(growth, repeat=edits))))
         .withColumn("size", F.expr(f"length({text}) - ({total_growth})"))
         .withColumn("skipped", skipped)
         .select(text, _signature(text, edits))
@@ -51,13 +53,13 @@ def _signatures(texts: DataFrame, edits: int, growth: tuple[int, ...]) -> DataFr
 def within_edits(typed: DataFrame, known: DataFrame, edits: int) -> DataFrame:
     """Every pair of a typed and a known text that `edits` edits or fewer turn into each other.
 
-    Each side is one column of distinct texts, under different names. An edit inserts, deletes or
+    Each side is one column of texts, under different names. An edit inserts, deletes or
     replaces a code point. The result has both texts and their distance as `edits`.
     """
     (typed_text,), (known_text,) = typed.columns, known.columns
     met = skew_join(
         _signatures(known, edits, growth=(0,)),
-        _signatures(typed, edits, growth=(-1, 0, 1)),
+        never_broadcast(_signatures(typed, edits, growth=(-1, 0, 1))),
         ["signature"],
     )
     distance = F.levenshtein(typed_text, known_text, edits).alias("edits")

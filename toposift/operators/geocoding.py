@@ -35,8 +35,9 @@ def typed_places(records: DataFrame, *carried: str) -> DataFrame:
     )
 
 
-def _scopes() -> Column:
-    return F.explode(F.array("cc_ft", F.lit(ANY_COUNTRY)))
+def each_scope(country: str = "cc_ft") -> Column:
+    """Generator: one row under the row's own country, and one under any."""
+    return F.explode(F.array_distinct(F.array(country, F.lit(ANY_COUNTRY))))
 
 
 def geocode(records: DataFrame, candidates: DataFrame) -> DataFrame:
@@ -46,7 +47,7 @@ def geocode(records: DataFrame, candidates: DataFrame) -> DataFrame:
     smallest id. The choice is made once per name, so a common name costs no more than a rare one.
     """
     divisions = best_name(candidates).withColumn("own_key", name_key("full_name"))
-    named = skew_join(spellings(candidates), divisions, ["ufi"]).withColumn("scope", _scopes())
+    named = skew_join(spellings(candidates), divisions, ["ufi"]).withColumn("scope", each_scope())
     is_variant = ~F.col("key").eqNullSafe(F.col("own_key"))
     choice = F.struct(is_variant, "desig_cd", "ufi", "full_name", "latitude", "longitude")
     answers = named.groupBy("scope", F.col("key").alias("typed")).agg(
@@ -66,10 +67,9 @@ def closest_keys(questions: DataFrame, known: DataFrame, max_edits: int = MAX_ED
     """
     exact = known.withColumns({"typed": F.col("key"), "edits": F.lit(0)})
     found = exact.join(questions, _QUESTION, "left_semi")
-    keys = known.select("key").distinct()
     for edits in range(1, max_edits + 1):
         unanswered = questions.join(found, _QUESTION, "left_anti")
-        pairs = within_edits(unanswered.select("typed").distinct(), keys, edits)
+        pairs = within_edits(unanswered.select("typed"), known.select("key"), edits)
         answers = skew_join(skew_join(pairs, unanswered, ["typed"]), known, ["scope", "key"])
         found = found.unionByName(materialize(answers, "spellings"))
     return found
@@ -104,7 +104,7 @@ def fuzzy_geocode(
     """Match each record's text to the divisions with a name at the fewest edits from it."""
     countries = best_name(candidates).select("ufi", "cc_ft")
     named = materialize(skew_join(spellings(candidates), countries, ["ufi"]), "spellings")
-    postings = named.select(_scopes().alias("scope"), "key", "ufi")
+    postings = named.select(each_scope().alias("scope"), "key", "ufi")
     known = postings.groupBy("scope", "key").agg(
         F.count("*").alias("divisions"), F.min("ufi").alias("first_ufi")
     )

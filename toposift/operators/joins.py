@@ -5,15 +5,42 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_LIMIT_BYTES = 16 * 1024 * 1024
+BROADCAST_LIMIT_BYTES = 10 * 1024 * 1024
 
 _KEY_HASH = "_key_hash"
 
 
-def broadcast_if_small(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+def _is_small(rows: DataFrame) -> bool:
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(size)) <= BROADCAST_LIMIT_BYTES
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Mark a side for broadcast if its files prove it small; otherwise the join shuffles."""
-    size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return F.broadcast(rows) if size <= limit_bytes else rows
+    return F.broadcast(rows) if _is_small(rows) else rows
+
+
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Make a join shuffle both its sides.
+
+    Catalyst takes exploded rows to be no larger than their input, and might broadcast a side that
+    is hundreds of times the limit.
+    """
+    return rows.hint("merge")
+
+
+def facing_exploded(rows: DataFrame) -> DataFrame:
+    """Mark the side across from exploded rows: broadcast it if it is small, and never the other."""
+    return F.broadcast(rows) if _is_small(rows) else never_broadcast(rows)
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows over all shuffle partitions ahead of a step that does much work for each.
+
+    Adaptive execution sizes tasks by their input bytes, and would give such a step too few.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(tasks, *keys)
 
 
 def skew_join(

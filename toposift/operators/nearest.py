@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from toposift.functions import geo
-from toposift.operators.joins import skew_join
+from toposift.operators.joins import skew_join, spread
 from toposift.operators.ranking import number_rows, top_per_group
 
 BOX_SIZE = 16
@@ -29,43 +29,57 @@ def _smallest_boxes(targets: DataFrame, by: Sequence[str], k: int) -> DataFrame:
     points = contenders.select(*by, "id", geo.z_order().alias("curve"), *geo.unit_vector(_POINT))
     numbered = number_rows(points, [*by, "curve", "id"], "box")
     corners = [f"{_POINT}{a} AS {corner}{a}" for corner in (_LOW, _HIGH) for a in geo.AXES]
-    return numbered.selectExpr(*by, "id AS target", "box - 1 AS box", *geo.axes(_POINT), *corners)
+    boxes = numbered.selectExpr(*by, "id AS target", "box - 1 AS box", *geo.axes(_POINT), *corners)
+    return boxes.withColumns({"targets": F.lit(1), "radius": F.when(F.lit(k == 1), 0.0)})
 
 
-def _with_parent(boxes: DataFrame) -> DataFrame:
-    return boxes.withColumn("parent", F.expr(f"box DIV {BOX_SIZE}"))
+def _parent() -> Column:
+    return F.expr(f"box DIV {BOX_SIZE}")
 
 
-def _enclosing_boxes(boxes: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The next level up: the bounds of each run of boxes, and one target that lies within."""
+def _enclosing_boxes(boxes: DataFrame, by: Sequence[str], k: int) -> DataFrame:
+    """The next level up: the bounds of each run of boxes, and a small ball that holds k targets.
+
+    The ball, a point and a `radius`, is that of the first inner box with one. If none has, it
+    is the ball around the new box, provided that this holds enough targets.
+    """
+    with_ball = "IF(radius IS NULL, NULL, box)"
     bounds = [
         F.expr(bound)
         for a in geo.AXES
         for bound in (
             f"min({_LOW}{a}) AS {_LOW}{a}",
             f"max({_HIGH}{a}) AS {_HIGH}{a}",
-            f"min_by({_POINT}{a}, box) AS {_POINT}{a}",
+            f"min_by({_POINT}{a}, {with_ball}) AS {_POINT}{a}",
         )
     ]
-    return _with_parent(boxes).groupBy(*by, "parent").agg(*bounds).withColumnRenamed("parent", "box")
+    enclosing = boxes.groupBy(*by, _parent().alias("box")).agg(
+        *bounds, F.expr(f"min_by(radius, {with_ball}) AS radius"), F.sum("targets").alias("targets")
+    )
+    ball = {
+        f"{_POINT}{a}": F.expr(f"coalesce({_POINT}{a}, ({_LOW}{a} + {_HIGH}{a}) / 2)")
+        for a in geo.AXES
+    }
+    own_radius = F.when(F.col("targets") >= k, geo.chord(_LOW, _HIGH) / 2)
+    return enclosing.withColumns({**ball, "radius": F.coalesce("radius", own_radius)})
 
 
-def _within_reach() -> Column:
-    return geo.box_gap((_PROBE, _PROBE), (_LOW, _HIGH)) <= F.col("reach")
+def _gap() -> Column:
+    return geo.box_gap((_PROBE, _PROBE), (_LOW, _HIGH))
 
 
-def _promising(visits: DataFrame, search: Sequence[str], k: int) -> DataFrame:
-    """Shorten each probe's reach to the k-th nearest target seen, and drop the boxes beyond it."""
-    seen = visits.withColumn("seen", geo.chord(_PROBE, _POINT))
-    of_probe = Window.partitionBy(*search)
-    if k == 1:
-        kth = F.min("seen").over(of_probe)
-    else:
-        kth = F.get(F.sort_array(F.collect_list("seen").over(of_probe)), k - 1)
-    narrowed = seen.withColumn("reach", F.least("reach", kth + geo.TIE_CHORD))
-    return narrowed.where(_within_reach()).select(
-        *search, *geo.axes(_PROBE), "reach", F.col("box").alias("parent")
+def _promising(visits: DataFrame, search: Sequence[str]) -> DataFrame:
+    """Shorten each probe's reach to just cover some ball, and drop the boxes beyond it."""
+    covering = geo.chord(_PROBE, _POINT) + F.col("radius") + geo.TIE_CHORD
+    measured = visits.where(_gap() <= F.col("reach")).select(
+        *search,
+        *geo.axes(_PROBE),
+        F.col("box").alias("parent"),
+        _gap().alias("gap"),
+        F.least("reach", covering).alias("reach"),
     )
+    shortest = F.min("reach").over(Window.partitionBy(*search))
+    return measured.withColumn("reach", shortest).where("gap <= reach").drop("gap")
 
 
 def nearest(
@@ -88,12 +102,12 @@ def nearest(
     levels = [_smallest_boxes(usable(targets), by, k)]
     largest_group = levels[0].groupBy(*by).count().agg(F.max("count")).first()[0] or 1
     while largest_group > BOX_SIZE:
-        levels.append(_enclosing_boxes(levels[-1], by))
+        levels.append(_enclosing_boxes(levels[-1], by, k))
         largest_group = math.ceil(largest_group / BOX_SIZE)
 
     search = ["probe", *by]
     reach = math.inf if within_m is None else geo.metres_to_chord(within_m) + geo.TIE_CHORD
-    start = usable(probes).select(
+    start = spread(usable(probes), "id", *by).select(
         F.col("id").alias("probe"), *by, *geo.unit_vector(_PROBE), F.lit(reach).alias("reach")
     )
     if by:
@@ -102,10 +116,12 @@ def nearest(
         top_boxes = F.explode(F.sequence(F.lit(0), F.lit(largest_group - 1).cast("bigint")))
         visits = skew_join(start.withColumn("box", top_boxes), levels.pop(), ["box"])
     for boxes in reversed(levels):
-        opened = _promising(visits.where(_within_reach()), search, k)
-        visits = skew_join(opened, _with_parent(boxes), [*by, "parent"])
+        inner = boxes.withColumn("parent", _parent())
+        visits = skew_join(_promising(visits, search), inner, [*by, "parent"])
 
-    distance = geo.chord_to_metres(geo.chord(_PROBE, _POINT)).alias("distance_m")
-    found = visits.where(_within_reach()).select(*search, "target", distance)
+    length = geo.chord(_PROBE, _POINT)
+    found = visits.where(length <= F.col("reach")).select(
+        *search, "target", geo.chord_to_metres(length).alias("distance_m")
+    )
     best = top_per_group(found, search, ["distance_m", "target"], k)
     return best if within_m is None else best.where(F.col("distance_m") <= within_m)

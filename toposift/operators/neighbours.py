@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from toposift.functions import geo
 from toposift.operators.components import connected_components
-from toposift.operators.joins import skew_join
+from toposift.operators.joins import skew_join, spread
 from toposift.operators.nearest import nearest
 from toposift.sources.scratch import materialize
 
@@ -44,10 +44,8 @@ def _close_pairs(points: DataFrame, by: Sequence[str], reach: float) -> DataFram
         *place, "b", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")
     )
 
-    # Few input bytes can make many pairs, so the blocks must not be coalesced by their size.
-    tasks = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     meeting = [*place, "block"]
-    pairs = residents.repartition(tasks, *meeting).join(visitors.repartition(tasks, *meeting), meeting)
+    pairs = spread(residents, *meeting).join(spread(visitors, *meeting), meeting)
     is_close = (F.col("a.id") < F.col("b.id")) & (geo.chord("a.", "b.") <= reach)
     return pairs.where(is_close).select(*by, "a", "b")
 

@@ -1,8 +1,8 @@
 """Joining many regular expressions with many texts without trying every pair.
 
-A pattern can only match a text that contains its literal parts. Each pattern is therefore filed
-under the rarest gram of those parts, texts meet patterns through an equi-join on their grams, and
-the pattern itself decides. The result is exactly that of trying all pairs.
+A pattern can only match a text that contains its literal parts. Each alternative of a pattern is
+therefore filed under one gram of those parts, its *anchor*. Texts meet patterns through an
+equi-join on their grams, and the pattern itself decides. The result is that of trying all pairs.
 """
 
 from collections.abc import Sequence
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from toposift.functions.patterns import fold_case, is_valid_pattern, literal_outlines
 from toposift.functions.text import grams
 from toposift.functions.values import or_zero
-from toposift.operators.joins import skew_join
+from toposift.operators.joins import facing_exploded, never_broadcast, skew_join, spread
 from toposift.sources.scratch import materialize
 
 # A literal is looked up by the longest of these gram sizes that it fills.
@@ -24,66 +24,84 @@ GRAM_SIZES = (5, 3, 2, 1)
 SCAN_BUCKETS = 256
 
 
-def _bucket_anchor(number: Column) -> Column:
+def _bucket(number: Column) -> Column:
     # Folded text has no lower case, so no gram looks like this.
     return F.concat(F.lit("bucket "), number)
 
 
-def _required_grams(patterns: DataFrame) -> DataFrame:
-    """The grams that each alternative of each valid pattern needs; null if it needs none."""
-    alternatives = patterns.where(is_valid_pattern("pattern")).select(
-        "pattern", F.posexplode(literal_outlines("pattern")).alias("alternative", "outline")
+def _possible_anchors(outline: Column) -> Column:
+    """The longest grams that an alternative needs; null if it needs none."""
+    return F.coalesce(
+        *[F.when(outline.rlike(f"[^.]{{{n}}}"), grams(outline, n, "[^.]")) for n in GRAM_SIZES]
     )
-    by_size = [
-        F.when(F.col("outline").rlike(f"[^.]{{{size}}}"), grams("outline", size, "[^.]"))
-        for size in GRAM_SIZES
-    ]
-    anchor = F.explode_outer(F.coalesce(*by_size)).alias("anchor")
-    return alternatives.select("pattern", "alternative", anchor)
-
-
-def _text_anchors(texts: DataFrame, sizes: Sequence[int]) -> DataFrame:
-    bucket = _bucket_anchor(F.pmod(F.hash("_folded"), F.lit(SCAN_BUCKETS)))
-    offered = F.concat(F.array(bucket), *[grams("_folded", size) for size in sizes])
-    return texts.withColumn("anchor", F.explode(offered))
-
-
-def _file_patterns(required: DataFrame, offered: DataFrame) -> DataFrame:
-    """File each pattern under the rarest gram of each alternative, or else under every bucket."""
-    wanted = skew_join(offered.select("anchor"), required.select("anchor"), ["anchor"], "left_semi")
-    counted = skew_join(required, wanted.groupBy("anchor").count(), ["anchor"], "left")
-    rarest = counted.groupBy("pattern", "alternative").agg(
-        F.min_by("anchor", F.struct(or_zero("count"), "anchor")).alias("anchor")
+
+
+def _offers(texts: DataFrame, sizes: Sequence[int]) -> DataFrame:
+    """Each text under its bucket and under each of its grams."""
+    own_bucket = _bucket(F.pmod(F.hash("_folded"), F.lit(SCAN_BUCKETS)))
+    anchors = F.concat(F.array(own_bucket), *[grams("_folded", size) for size in sizes])
+    return texts.withColumn("anchor", F.explode(anchors))
+
+
+def _first_anchors(patterns: DataFrame) -> DataFrame:
+    anchors = F.transform("outlines", lambda outline: F.get(_possible_anchors(outline), 0))
+    return patterns.select("pattern", anchors.alias("anchors"))
+
+
+def _rarest_anchors(patterns: DataFrame, texts: DataFrame) -> tuple[DataFrame, list[int]]:
+    """Anchor each alternative at the gram that the fewest texts have. Also tells the sizes used."""
+    alternatives = patterns.select("pattern", F.explode("outlines").alias("outline"))
+    anchor = F.explode_outer(_possible_anchors(F.col("outline")))
+    possible = materialize(alternatives.withColumn("anchor", anchor), "grams")
+    sizes = [n for (n,) in possible.select(F.length("anchor")).dropna().distinct().collect()]
+
+    offered = _offers(texts, sorted(sizes)).select("anchor")
+    counts = skew_join(offered, possible, ["anchor"], "left_semi").groupBy("anchor").count()
+    rarest = (
+        skew_join(possible, counts, ["anchor"], "left")
+        .groupBy("pattern", "outline")
+        .agg(F.min(F.struct(or_zero("count"), "anchor")).alias("rarest"))
+        .groupBy("pattern")
+        .agg(F.sort_array(F.collect_list("rarest"))["anchor"].alias("anchors"))
     )
-    filed = rarest.groupBy("pattern").agg(
-        F.sort_array(F.collect_set("anchor")).alias("anchors"),
-        F.bool_or(F.col("anchor").isNull()).alias("scans"),
+    return rarest, sorted(sizes)
+
+
+def _filed(anchored: DataFrame) -> DataFrame:
+    """One row per pattern and anchor, with a pattern `_earlier` for its anchors before that one."""
+    buckets = F.transform(F.sequence(F.lit(0), F.lit(SCAN_BUCKETS - 1)), _bucket)
+    anchors = F.when(F.col("scans"), buckets).otherwise(F.array_distinct("anchors"))
+    earlier = F.array_join(F.slice("anchors", 1, F.col("position")), "|")
+    return (
+        anchored.withColumn("scans", F.exists("anchors", F.isnull))
+        .withColumn("anchors", anchors)
+        .select("*", F.posexplode("anchors").alias("position", "anchor"))
+        .withColumn("_earlier", F.when(~F.col("scans") & (F.col("position") > 0), earlier))
+        .select("pattern", "anchor", "_earlier")
     )
-    buckets = F.transform(F.sequence(F.lit(0), F.lit(SCAN_BUCKETS - 1)), _bucket_anchor)
-    anchors = F.when(F.col("scans"), buckets).otherwise(F.col("anchors"))
-    entries = filed.select("*", F.posexplode(anchors).alias("position", "anchor"))
-    earlier = F.slice("anchors", 1, F.when(F.col("scans"), 0).otherwise(F.col("position")))
-    return entries.select("pattern", "anchor", earlier.alias("_earlier_anchors"))
 
 
-def join_patterns(rows: DataFrame, text: str, patterns: DataFrame, flags: str) -> DataFrame:
+def join_patterns(
+    rows: DataFrame, text: str, patterns: DataFrame, flags: str, few_rows: bool = False
+) -> DataFrame:
     """Each row once for every distinct `pattern` that is found in its column `text`.
 
-    The patterns run under the given inline flags. Invalid ones match nothing.
+    The patterns run under the given inline flags; invalid ones match nothing. `few_rows` saves
+    the pass that finds the rarest anchors, which changes the speed and never the result.
     """
-    required = materialize(_required_grams(patterns.select("pattern").distinct()), "grams")
-    sizes_in_use = required.select(F.length("anchor")).dropna().distinct().collect()
-    texts = rows.where(F.col(text).isNotNull()).withColumn("_folded", fold_case(text))
-    offered = _text_anchors(texts, sorted(size for (size,) in sizes_in_use))
-    filed = materialize(_file_patterns(required, offered), "patterns")
+    valid = patterns.select("pattern").distinct().where(is_valid_pattern("pattern"))
+    outlined = valid.withColumn("outlines", literal_outlines("pattern"))
+    texts = rows.dropna(subset=text)
+    if few_rows:
+        texts = texts.withColumn("_folded", fold_case(text))
+        filed, sizes = never_broadcast(_filed(_first_anchors(outlined))), GRAM_SIZES
+    else:
+        texts = spread(texts, *texts.columns).withColumn("_folded", fold_case(text))
+        anchored, sizes = _rarest_anchors(outlined, texts)
+        filed = facing_exploded(materialize(_filed(anchored), "patterns"))
 
     # A text that holds several anchors of one pattern counts only under the first of them.
-    seen_earlier = F.exists("_earlier_anchors", lambda anchor: F.contains("_folded", anchor))
-    found = F.regexp_like(text, F.concat(F.lit(flags), "pattern"))
-    pairs = skew_join(offered, filed, ["anchor"])
-    return pairs.where(found & ~seen_earlier).select("pattern", *rows.columns)
-
-
-def quote_pattern(text: Column) -> Column:
-    """A pattern that matches the text literally."""
-    return F.regexp_replace(text, r"([\\^$.|?*+()\[\]{}])", r"\\$1")
+    is_first = F.isnull("_earlier") | ~F.regexp_like("_folded", "_earlier")
+    is_found = F.regexp_like(text, F.concat(F.lit(flags), "pattern"))
+    pairs = skew_join(_offers(texts, sizes), filed, ["anchor"])
+    return pairs.where(is_found & is_first).select("pattern", *rows.columns)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from toposift.functions.text import grams
 from toposift.operators.geocoding import spellings
-from toposift.operators.joins import skew_join, with_group_size
+from toposift.operators.joins import never_broadcast, skew_join, spread, with_group_size
 from toposift.operators.names import best_name
 from toposift.sources.scratch import materialize
 
@@ -74,16 +74,17 @@ def _signatures(lines: DataFrame, least_shared: float, least_partner: float) ->
 
 
 def similar_keys(keys: DataFrame, threshold: float = MIN_SIMILARITY) -> DataFrame:
-    """The pairs of distinct (`cc_ft`, `key`) rows of one country at or above a Jaccard threshold."""
+    """The pairs of different values of `key` within one `cc_ft` at or above a Jaccard threshold."""
     if not 2 / 3 < threshold <= 1:
         raise ValueError("the threshold must be above 2/3 and at most 1")
-    names = materialize(keys.withColumn("id", F.monotonically_increasing_id()), "keys")
+    distinct_keys = spread(keys.select("cc_ft", "key"), "cc_ft", "key").distinct()
+    names = materialize(distinct_keys.withColumn("id", F.monotonically_increasing_id()), "keys")
     lines = materialize(_rarest_first(names), "grams")
     smaller = _signatures(lines, 2 * threshold / (1 + threshold), least_partner=1.0)
     larger = _signatures(lines, threshold, least_partner=threshold)
     met = skew_join(
         larger.toDF("large", "large_size", "signature"),
-        smaller.toDF("small", "small_size", "signature"),
+        never_broadcast(smaller.toDF("small", "small_size", "signature")),
         ["signature"],
     )
     in_order = F.expr("small_size < large_size OR small_size = large_size AND small < large")
@@ -108,4 +109,4 @@ def similar_names(candidates: DataFrame, threshold: float = MIN_SIMILARITY) -> D
     """Near-identical spellings among all names of each country's divisions."""
     countries = best_name(candidates).select("ufi", "cc_ft").dropna()
     named = skew_join(spellings(candidates), countries, ["ufi"])
-    return similar_keys(named.select("cc_ft", "key").distinct(), threshold)
+    return similar_keys(named, threshold)

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from toposift.functions.values import parse_date
-from toposift.operators.joins import skew_join
+from toposift.operators.joins import never_broadcast, skew_join
 from toposift.operators.names import first_filled
 from toposift.sources.scratch import materialize
 
@@ -77,7 +77,7 @@ def rename_timeline(candidates: DataFrame) -> DataFrame:
         "block", F.expr("shiftright(day, scale)")
     )
     return (
-        skew_join(lookups, best_in_block, block, "left")
+        skew_join(lookups, never_broadcast(best_in_block), block, "left")
         .groupBy(*endings.columns)
         .agg(F.min("best")["full_name"].alias("new_name"))
     )

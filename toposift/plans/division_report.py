@@ -60,9 +60,9 @@ def _add_derived_tables(release: Release, format: str) -> None:
 
 
 def write_master(master: DataFrame, root: str, format: str = "parquet") -> None:
-    """Publish the master alone, in its order. That is all that lookups and exports need."""
+    """Publish the master alone and unsorted, which is all that lookups and exports need."""
     with Store(master.sparkSession, root).release(fresh=True) as release:
-        release.write(MASTER_TABLE, sort_divisions(master), format)
+        release.write(MASTER_TABLE, master, format)
 
 
 def write_by_level(master: DataFrame, root: str, format: str = "parquet") -> None:
@@ -85,7 +85,8 @@ def write_division_report(master: DataFrame, root: str, format: str = "parquet")
         _add_derived_tables(release, format)
 
 
-def _closing_figures(master: DataFrame) -> dict:
+def closing_figures(master: DataFrame) -> dict:
+    """The size of a master, its rows per level and its ten largest countries."""
     counts = summaries.country_level_counts(master)
     stats, levels, leaders = run_together(
         master.sparkSession,
@@ -114,7 +115,7 @@ def add_division_report(
         release.write(MASTER_TABLE, sort_divisions(master), format)
         closing, _ = run_together(
             spark,
-            lambda: _closing_figures(release.read(MASTER_TABLE)),
+            lambda: closing_figures(release.read(MASTER_TABLE)),
             lambda: _add_derived_tables(release, format),
         )
         return closing

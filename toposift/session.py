@@ -10,6 +10,8 @@ DEFAULT_SETTINGS = {
     # Joins rely on adaptive execution to measure their sides and to split hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Jobs and stream batches generate the same classes again and again; keep them compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -83,7 +83,7 @@ class Snapshot:
         rows = self._reader(table).load(parts)
         if not table.patches:
             return rows
-        untouched = skew_join(rows, self._newest_patch_numbers(table), table.key, "left_anti")
+        untouched = skew_join(rows, self._patch_rows(table), table.key, "left_anti")
         patched = self._newest_patch_rows(table).where(~F.col(_TOMBSTONE))
         return untouched.unionByName(patched.select(*rows.columns)).select(*rows.columns)
 
@@ -115,14 +115,11 @@ class Snapshot:
         reader = self._reader(table, {_TOMBSTONE: "boolean", _PATCH_NO: "integer"})
         return reader.load([self.store.resolve(folder) for folder in table.patches])
 
-    def _newest_patch_numbers(self, table: Table) -> DataFrame:
-        return self._patch_rows(table).groupBy(*table.key).agg(F.max(_PATCH_NO).alias(_PATCH_NO))
-
     def _newest_patch_rows(self, table: Table) -> DataFrame:
         rows = self._patch_rows(table)
         if len(table.patches) == 1:
             return rows
-        newest = self._newest_patch_numbers(table)
+        newest = rows.groupBy(*table.key).agg(F.max(_PATCH_NO).alias(_PATCH_NO))
         return skew_join(rows, newest, [*table.key, _PATCH_NO], "left_semi").select(*rows.columns)
 
 
