@@ -30,7 +30,9 @@ def is_valid_pattern(pattern: ColumnOrName) -> Column:
 
 def fold_case(text: ColumnOrName) -> Column:
     """Map any two letters that a case-insensitive pattern treats alike to the same text."""
-    return F.upper(F.lower(F.replace(text, F.lit("İ"), F.lit("I"))))
+    # Lower-casing İ leaves a combining dot. Dropping it between the two steps also keeps Catalyst
+    # from merging them into one, which would tell ẞ from ß.
+    return F.upper(F.replace(F.lower(text), F.lit("\u0307")))
 
 
 def literal_outlines(pattern: ColumnOrName) -> Column:

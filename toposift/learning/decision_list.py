@@ -54,6 +54,6 @@ def learn_rules(examples: DataFrame, example_id: str, label: str) -> DataFrame:
 
 def apply_rules(rules: DataFrame, rows: DataFrame, keys: list[str], predicted: str) -> DataFrame:
     """For each group of rows with equal `keys`, the label of the best rule among their `clues`."""
-    matched = skew_join(_one_clue_each(rows, *keys), never_broadcast(rules), ["clue"])
+    matched = skew_join(_one_clue_each(rows, *keys), never_broadcast(rules), ["clue"], "left")
     best = F.max(F.struct("reliability", "label"))
     return matched.groupBy(*keys).agg(best["label"].alias(predicted))

@@ -29,8 +29,8 @@ MIN_PROBABILITY = 0.02
 _OTHER_SCRIPT = r"[\p{L}&&[^\p{IsLatin}\p{IsCommon}]]"
 
 # A character, together with a following breve or kana voicing mark, which changes its sound.
-_SYMBOL = r"(?s).[゙゚̆]?"
-_OTHER_ACCENTS = r"[̀-ͯ&&[^̆]]"
+_SYMBOL = r"(?s).[\u0306\u3099\u309a]?"
+_OTHER_ACCENTS = r"[\u0300-\u036f&&[^\u0306]]"
 
 # The helper travels with the tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(alignment)

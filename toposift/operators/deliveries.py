@@ -32,7 +32,7 @@ def _headers(lines: DataFrame) -> DataFrame:
     return files.select(
         "file_name",
         "header_id",
-        F.split(F.regexp_replace("header", r"\A﻿", ""), "\t").alias("columns"),
+        F.split(F.regexp_replace("header", r"\A\ufeff", ""), "\t").alias("columns"),
         (F.col("filled_lines") - (F.col("header") != "").cast("int")).alias("data_lines"),
     )
 

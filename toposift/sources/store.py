@@ -35,17 +35,16 @@ _PATCH_NO = "_patch_no"
 _TOMBSTONE = "_tombstone"
 
 # With these options CSV gives back padding, quotes and line breaks as they were written.
-_OPTIONS = {
-    "parquet": {},
-    "csv": {
-        "header": True,
-        "escape": '"',
-        "multiLine": True,
-        "lineSep": "\n",
-        "ignoreLeadingWhiteSpace": False,
-        "ignoreTrailingWhiteSpace": False,
-    },
+_CSV = {
+    "header": True,
+    "escape": '"',
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
 }
+_WRITE_OPTIONS = {"parquet": {}, "csv": _CSV}
+# An empty field is always null. Naming another null value keeps a quoted empty text from being one.
+_READ_OPTIONS = {"parquet": {}, "csv": {**_CSV, "multiLine": True, "nullValue": "\uffff"}}
 
 
 @dataclass(frozen=True)
@@ -109,7 +108,7 @@ class Snapshot:
         for name, kind in (extra or {}).items():
             schema.add(name, kind)
         reader = self.store.spark.read.format(table.format).schema(schema)
-        return reader.options(**_OPTIONS[table.format])
+        return reader.options(**_READ_OPTIONS[table.format])
 
     def _patch_rows(self, table: Table) -> DataFrame:
         reader = self._reader(table, {_TOMBSTONE: "boolean", _PATCH_NO: "integer"})
@@ -186,7 +185,8 @@ class Release(Snapshot):
 
     def _save(self, name: str, rows: DataFrame, format: str, by: str | None = None) -> str:
         folder = f"{self.folder}/{name}"
-        rows.write.save(self.store.resolve(folder), format, partitionBy=by, **_OPTIONS[format])
+        writer = rows.write.options(**_WRITE_OPTIONS[format])
+        writer.save(self.store.resolve(folder), format, partitionBy=by)
         return folder
 
 
