@@ -27,7 +27,7 @@ CENTRES = [(10.0, 20.0), (10.0, 20.0), (10.3, 20.1), (-16.0, 180.0), (89.99, 0.0
 ODD_POSITIONS = [
     *(("0", "0"), ("-0.0", "0"), ("0", "5"), ("90", "180"), ("-90", "-180"), ("95", "20")),
     *(("inf", "1"), ("1e1", "+20.0"), (" 10 ", "20."), ("1,5", "2"), ("1d", "2"), ("NaN", "2")),
-    (None, "2"),
+    *((None, "2"), ("20.01", "10.01"), ("-10.01", "20.01")),
 ]
 PATTERNS = [None] * 4 + [
     *("", "alpha", "ALPHA$", "^ ?alpha", "St.", "(old", "[old", "(old)", r"\(old\)", r"\d+", "."),
@@ -35,6 +35,7 @@ PATTERNS = [None] * 4 + [
 ]
 QUERIES = [
     *("aaa", " AAA\t", "bbb", "ccc", "zzz", "fff", "guinea", "^guinea$", "isles", "emptia", "a"),
+    *("guinae", "old cote", "guinea bisau"),
     *("côte", "cote", "old|bissau", "(east", "???", r"\d", ".", "", "\u00a0 ", None),
 ]
 

@@ -107,7 +107,8 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
 def name(ufi: int | None, full_name: str | None, **values) -> dict:
     """A dump row that passes every filter unless `values` say otherwise."""
     usable = {"nt": "N", "lat_dd": "10", "long_dd": "20", "desig_cd": "ADM2", "display": "Y"}
-    return {"ufi": ufi, "full_name": full_name, "cc_ft": "AAA", "name_rank": "1", **usable, **values}
+    usable |= {"cc_ft": "AAA", "name_rank": "1"}
+    return {"ufi": ufi, "full_name": full_name, **usable, **values}
 
 
 def dump(*rows: dict) -> list[dict]:

@@ -17,7 +17,8 @@ def run(spark, capsys):
 
 
 def test_build_look_up_and_export(spark, run, example, tmp_path, output):
-    figures = json.loads(run("report", example.names, example.countries, output, "--profile", "strict"))
+    printed = run("report", example.names, example.countries, output, "--profile", "strict")
+    figures = json.loads(printed)
     assert figures["statistics"] == json.loads(run("stats", output))["statistics"]
     listed = run("lookup", output, "--country", "aaa", "--level", "adm2").splitlines()
     assert listed[1:] == ["2\tGuinea\tADM2\tBeta Es\t11.0\t21.0"]

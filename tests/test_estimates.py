@@ -9,12 +9,14 @@ from toposift.queries import audits, geography, sql
 
 
 def exact(folder: str, select: str) -> list[tuple]:
-    return [tuple(row.values()) for row in run_sql(folder, sql.with_shared_tables(select)).to_pylist()]
+    rows = run_sql(folder, sql.with_shared_tables(select)).to_pylist()
+    return [tuple(row.values()) for row in rows]
 
 
 def test_distinct_counts_are_close(spark):
     folder = sample_folder("sf0.1")
-    estimated = {row[1]: row[2:] for row in audits.approx_country_cardinality(spark, folder).collect()}
+    result = audits.approx_country_cardinality(spark, folder)
+    estimated = {row.cc_ft: row[2:] for row in result.collect()}
     truths = exact(
         folder,
         "SELECT coalesce(cc_ft, ''), count(*), count(DISTINCT ufi), count(DISTINCT full_name) "

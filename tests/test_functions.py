@@ -33,7 +33,8 @@ def test_markers_can_be_replaced(spark):
 
 
 def test_numbers(check):
-    numbers = {" 1.5\t": 1.5, "1e3": 1e3, "1.": 1.0, "+.5": 0.5, "-INF": -math.inf, "1e999": math.inf}
+    numbers = {" 1.5\t": 1.5, "1e3": 1e3, "1.": 1.0, "+.5": 0.5}
+    numbers |= {"-INF": -math.inf, "1e999": math.inf}
     others = ["1,5", "1d", "0x1p3", "NaN", ".", "1e", "١", "1\u2028", "\u00a01", "", None]
     check(values.parse_number, numbers | dict.fromkeys(others))
 
@@ -44,7 +45,7 @@ def test_ids(check):
 
 
 def test_dates(check):
-    days = {"2024-02-29": date(2024, 2, 29), "0001-01-01": date.min, "1582-10-10": date(1582, 10, 10)}
+    days = {day: date.fromisoformat(day) for day in ("2024-02-29", "0001-01-01", "1582-10-10")}
     others = ["2023-02-29", "0000-01-01", "2020", "2020-1-1", "2020-01-01 ", "2020-01-01T00", None]
     check(values.parse_date, days | dict.fromkeys(others))
 
@@ -59,7 +60,8 @@ def test_utc_day_ignores_the_session_zone(check, configure):
 
 
 def test_priorities(check):
-    check(rules.name_type_priority, {"N": 1, "C": 2, "D": 3, "V": 4, "NS": 999, "n": 999, None: 999})
+    unknown = dict.fromkeys(["NS", "n", None], 999)
+    check(rules.name_type_priority, {"N": 1, "C": 2, "D": 3, "V": 4} | unknown)
     check(rules.name_rank_priority, {"2": 2.0, "1000": 1000.0, "x": 999.0, None: 999.0})
     check(rules.language_priority_english, {"eng": 1, "spa": 2, "ENG": 2, None: 2})
     check(rules.language_priority_tiered, {"eng": 1, "spa": 2, "hin": 2, "tur": 3, None: 3})
@@ -85,9 +87,11 @@ def test_name_keys_agree_with_unicodedata(check):
     def key(name: str) -> str | None:
         decomposed = unicodedata.normalize("NFD", name)
         plain = "".join(c for c in decomposed if unicodedata.category(c)[0] != "M").lower()
-        return " ".join("".join(c if c.isalpha() or c.isdecimal() else " " for c in plain).split()) or None
+        spaced = "".join(c if c.isalpha() or c.isdecimal() else " " for c in plain)
+        return " ".join(spaced.split()) or None
 
-    names = ["  São  Tomé!", "A\u0301b", "İstanbul", "ΟΔΟΣ Α", "서울", "がっこう", "टिढनो", "m²_x", "𠊉-𠂬", "--"]
+    names = ["  São  Tomé!", "A\N{COMBINING ACUTE ACCENT}b", "İstanbul", "m²_x", "--"]
+    names += ["ΟΔΟΣ Α", "서울", "がっこう", "टिढनो", "𠊉-𠂬"]
     check(text.name_key, {name: key(name) for name in names} | {None: None})
 
 
@@ -96,7 +100,8 @@ def test_grams_are_whole_code_points(check):
 
 
 def test_pattern_validity(check):
-    check(patterns.is_valid_pattern, {"a|b": True, "": True, "(old": False, "[a": False, "?": False})
+    invalid = dict.fromkeys(["(old", "[a", "?"], False)
+    check(patterns.is_valid_pattern, {"a|b": True, "": True} | invalid)
 
 
 def test_literal_outlines(check):

@@ -31,7 +31,8 @@ def master_of(spark, *rows: tuple):
 
 @pytest.mark.parametrize("format", FORMATS)
 def test_division_report(spark, example, output, format):
-    figures = report.run_division_report(spark, example.names, example.countries, output, format=format)
+    paths = example.names, example.countries, output
+    figures = report.run_division_report(spark, *paths, format=format)
     levels = {f"ADM{order}_Divisions" for order in "1234D"}
     assert table_names(spark, output) == {"All_Admin_Divisions", *levels, *SUMMARIES}
     assert figures["stages"]["with_coordinates"] == 12
@@ -104,14 +105,16 @@ def test_exports_lose_nothing_and_replace_earlier_ones(spark, output, format):
 
 def test_an_emptied_level_loses_its_table(spark, output):
     for level in ("ADM1", "ADM2"):
-        report.write_by_level(frame(spark, MASTER_SCHEMA, [{"administrative_level": level}]), output)
+        master = frame(spark, MASTER_SCHEMA, [{"administrative_level": level}])
+        report.write_by_level(master, output)
     assert table_names(spark, output) == {"ADM2_Divisions"}
 
 
 def test_only_changed_exports_are_written_again(spark, output, stop_at_release):
     same = [("Kept", "a"), ("Kept", "b")]
-    old = master_of(spark, *same, ("Gone", "c"), ("Shifted", "d", None), *[("Copies", n) for n in "eef"])
-    new = master_of(spark, *same, ("New", "c"), ("Shifted", None, "d"), *[("Copies", n) for n in "eff"])
+    same += [("Copies", "e"), ("Copies", "f")]
+    old = master_of(spark, *same, ("Gone", "c"), ("Shifted", "d", None), ("Copies", "e"))
+    new = master_of(spark, *same, ("New", "c"), ("Shifted", None, "d"), ("Copies", "f"))
     exports.write_by_country(old, output)
     before = Store(spark, output).current()
 
@@ -158,7 +161,8 @@ def test_deliveries_are_read_by_their_own_headers(spark, example, tmp_path, outp
     folder.mkdir()
     write_dump(folder / "1.txt", [name(1, "Variant", nt="V"), name(2, "First"), name("x", "Bad")])
     hidden = name(3, "Shown anyway", display=None)
-    write_dump(folder / "2.txt", [name(1, "A\tB"), name(2, "Second"), hidden], ESSENTIAL_COLUMNS[::-1])
+    later = [name(1, "A\tB"), name(2, "Second"), hidden]
+    write_dump(folder / "2.txt", later, ESSENTIAL_COLUMNS[::-1])
     write_dump(folder / "3.txt", [name(4, "Unusable")], [c for c in DUMP_COLUMNS if c != "nt"])
 
     ingest.run_ingest(spark, str(folder), output)

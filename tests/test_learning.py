@@ -65,7 +65,8 @@ def test_first_order_codes(data):
     for country, code in tuples(predictions, "cc_ft", "predicted_code"):
         assert (country, code) in taught if country in countries else code is None
 
-    misled = attributes.predict_first_order_codes(relabelled(data.divisions, "adm1", "?"), data.codes)
+    unknown = relabelled(data.divisions, "adm1", "?")
+    misled = attributes.predict_first_order_codes(unknown, data.codes)
     assert_same_rows(*[p.select("ufi", "predicted_code") for p in (misled, predictions)])
 
 
@@ -84,18 +85,23 @@ def test_record_matching_beats_exact_geocoding_without_seeing_the_answers(data):
     misled = relabelled(records, "verified_ufi", data.divisions.first().ufi, split_id="record_id")
     links = materialize(match_records(misled, data.candidates))
     assert links.count() == records.select("record_id").distinct().count()
-    assert links.where("isnull(score) != isnull(predicted_ufi) OR score NOT BETWEEN 0 AND 1").isEmpty()
+    assert links.where("isnull(score) != isnull(predicted_ufi)").isEmpty()
+    assert links.where("score NOT BETWEEN 0 AND 1").isEmpty()
 
     verified = records.join(data.divisions, F.col("verified_ufi") == F.col("ufi"), "left_semi")
-    both = links.join(verified.distinct(), "record_id").join(geocode(records, data.candidates), "record_id")
-    learned, exact = (held_out_accuracy(both, "verified_ufi", guess)[1] for guess in ("predicted_ufi", "ufi"))
+    both = links.join(verified.distinct(), "record_id")
+    both = both.join(geocode(records, data.candidates), "record_id")
+    _, learned = held_out_accuracy(both, "verified_ufi", "predicted_ufi")
+    _, exact = held_out_accuracy(both, "verified_ufi", "ufi")
     assert learned > exact + 0.1
 
 
 def test_romanization_recovers_a_made_up_spelling(spark):
     random = Random(8)
-    spelling = {"а": "a", "б": "b", "ж": "zh", "к": "k", "о": "o", "щ": "shch", "ь": "", "が": "ga", "か": "ka"}
-    rows = [name(1000, "Жаб-12 x"), name(1001, "Ωаб"), name(1002, "ж" * 3000), name(1002, "zh" * 3000)]
+    spelling = {"а": "a", "б": "b", "ж": "zh", "к": "k", "о": "o", "щ": "shch", "ь": ""}
+    spelling |= {"が": "ga", "か": "ka"}
+    rows = [name(1000, "Жаб-12 x"), name(1001, "Ωаб")]
+    rows += [name(1002, "ж" * 3000), name(1002, "zh" * 3000)]
     for ufi in range(300):
         own = "".join(random.choices(list(spelling), k=random.randint(3, 8)))
         latin = "Unrelated" if ufi % 10 == 1 else "".join(map(spelling.get, own))

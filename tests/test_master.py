@@ -8,6 +8,7 @@ from toposift.operators import master as masters
 from toposift.operators import names as naming
 from toposift.operators import quality, summaries
 from toposift.operators import subdivisions as listing
+from toposift.queries import reports
 from toposift.queries.inputs import Inputs
 from toposift.schemas import MASTER_TYPES
 
@@ -72,12 +73,13 @@ def test_null_codes_match_and_repeated_codes_multiply(spark):
     names = frame(spark, "admin_names", dump(name(1, "A", cc_ft=None), name(2, "B")))
     countries = frame(spark, "country_codes", [(None, "Void"), ("AAA", "One"), ("AAA", "Two")])
     built = masters.build_divisions(names, countries)
-    assert tuples(built, "unique_feature_id", "country_name") == [(1, "Void"), (2, "One"), (2, "Two")]
+    attached = tuples(built, "unique_feature_id", "country_name")
+    assert attached == [(1, "Void"), (2, "One"), (2, "Two")]
 
 
 def test_order_and_slices(master):
     in_order = [row.administrative_name for row in masters.sort_divisions(master).collect()]
-    assert in_order == ["Alpha", "Beta Tr", "Gamma", "Kappa", "Delta Alt", "Epsilon", "Iota", "Zeta"]
+    assert ", ".join(in_order) == "Alpha, Beta Tr, Gamma, Kappa, Delta Alt, Epsilon, Iota, Zeta"
     preview = masters.preview_divisions(master, 2)
     assert tuples(preview, "sort_no", "administrative_name") == [(1, "Alpha"), (2, "Beta Tr")]
     assert set(winners(masters.slice_level(master, "ADM1"))) == {1, 4}
@@ -129,3 +131,14 @@ def test_the_choice_does_not_depend_on_the_layout_of_the_input(spark):
             naming.best_name(naming.select_candidates(shuffled, profile)),
             naming.best_name(naming.select_candidates(names, profile)),
         )
+
+
+def test_the_pivot_of_a_sample_holds_the_long_counts(spark):
+    folder = sample_folder("sf0.001")
+    pivot = reports.country_level_pivot(spark, folder)
+    levels = pivot.columns[2:-1]
+    cells = [(*row[:2], level, row[level]) for row in pivot.collect() for level in levels]
+    assert levels == sorted(levels)
+    assert sorted(cell for cell in cells if cell[3]) == tuples(
+        reports.country_level_counts(spark, folder)
+    )

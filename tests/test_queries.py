@@ -37,7 +37,8 @@ def results(request, spark, folders):
                 session.conf.set(key, value)
         return QUERIES[name](session, folders[tables]).toArrow()
 
-    selected = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
+    items = [item for item in request.session.items if "results" in item.fixturenames]
+    selected = [item.callspec.params for item in items]
     pool = ThreadPoolExecutor(6)
     yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in selected}
     pool.shutdown(cancel_futures=True)

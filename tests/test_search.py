@@ -13,7 +13,8 @@ from toposift.sources.readers import read_countries, read_names, read_subdivisio
 
 @pytest.fixture(scope="module")
 def master(spark, example):
-    return build_divisions(read_names(spark, example.names), read_countries(spark, example.countries))
+    countries = read_countries(spark, example.countries)
+    return build_divisions(read_names(spark, example.names), countries)
 
 
 @pytest.fixture(scope="module")
@@ -63,8 +64,9 @@ def test_the_heading_is_that_of_the_first_hit(master):
 
 
 def test_a_table_of_searches(spark, master):
-    asked = [(1, "aaa", "adm2", None), (2, None, "", "(ta"), (3, "", None, ".a$"), (3, "", None, ".a$")]
-    requests = frame(spark, "request_id long, req_country string, req_level string, req_name string", asked)
+    asked = [(1, "aaa", "adm2", None), (2, None, "", "(ta"), *[(3, "", None, ".a$")] * 2]
+    schema = "request_id long, req_country string, req_level string, req_name string"
+    requests = frame(spark, schema, asked)
     shown = ("request_id", "administrative_name")
 
     first = division_search.lookup_divisions(master, requests, limit=1)

@@ -24,7 +24,8 @@ def test_columns_are_read_by_header_name(spark, tmp_path):
     rows = [name(1, ' x "q"\ty\\ ', adm1="01", lang_cd="nan", uni="1.5", extra="ignored")]
     path = write_dump(tmp_path / "names.txt", rows, ["extra", *reversed(DUMP_COLUMNS)])
     shown = ("ufi", "uni", "full_name", "adm1", "lang_cd")
-    assert tuples(readers.read_names(spark, path), *shown) == [(1, None, ' x "q"\ty\\ ', "01", None)]
+    (read,) = tuples(readers.read_names(spark, path), *shown)
+    assert read == (1, None, ' x "q"\ty\\ ', "01", None)
     assert readers.read_names(spark, path, markers=[""]).first().lang_cd == "nan"
 
 
@@ -40,7 +41,8 @@ def test_file_order_survives_splitting(spark, tmp_path, configure):
 def test_only_the_strict_reader_needs_every_column(spark, tmp_path):
     path = write_dump(tmp_path / "names.txt", [name(1, "A")], ESSENTIAL_COLUMNS)
     assert "display" not in readers.read_names(spark, path).columns
-    with pytest.raises(MissingColumnsError, match="rk, efctv_dt, term_dt_f, term_dt_n, fc, display"):
+    absent = "rk, efctv_dt, term_dt_f, term_dt_n, fc, display"
+    with pytest.raises(MissingColumnsError, match=absent):
         readers.read_names_strict(spark, path)
 
 
@@ -53,7 +55,8 @@ def test_a_missing_input_is_named(spark, tmp_path, read, file):
 
 def test_code_lists_may_have_a_byte_order_mark_and_quoted_line_breaks(spark, tmp_path):
     path = tmp_path / "countries.csv"
-    path.write_bytes('\ufeffFull_Name,Country_Code,Short_Name\r\n"Two\nLines, ""x""",007,NA\r\n'.encode())
+    text = 'Full_Name,Country_Code,Short_Name\r\n"Two\nLines, ""x""",007,NA\r\n'
+    path.write_bytes(text.encode("utf-8-sig"))
     assert tuples(readers.read_countries(spark, str(path))) == [("007", None, 'Two\nLines, "x"')]
 
 

@@ -18,7 +18,8 @@ POINTS = "id bigint, zone string, latitude double, longitude double"
 def scattered(seed: int, count: int) -> list[tuple]:
     """Clumps of very different density, on the 180th meridian and a pole too, and exact copies."""
     random = Random(seed)
-    clumps = [(10, 20, 0), (10, 20, 1e-5), (10, 20, 0.05), (-5, 180, 0.08), (90, 0, 0.05), (0, 0, 70)]
+    clumps = [(10, 20, spread) for spread in (0, 1e-5, 0.05)]
+    clumps += [(-5, 180, 0.08), (90, 0, 0.05), (0, 0, 70)]
     points = []
     for point_id in random.sample(range(-count, count), count):
         latitude, longitude, spread = random.choice(clumps)
@@ -84,7 +85,12 @@ def test_components_of_a_long_chain_a_star_and_a_loop(spark):
 
 
 def test_extents_take_the_shortest_arc(spark):
-    longitudes = {"across": [170, 180, -175], "one": [5, 5], "thirds": [-120, 0, 120], "tie": [-170, 0, 170]}
+    longitudes = {
+        "across": [170, 180, -175],
+        "one": [5, 5],
+        "thirds": [-120, 0, 120],
+        "tie": [-170, 0, 170],
+    }
     rows = [(code, 1.0, east) for code, own in longitudes.items() for east in own]
     extents = country_extents(frame(spark, "cc_ft string, latitude double, longitude double", rows))
     assert tuples(extents, "cc_ft", "west", "east") == [
@@ -120,7 +126,8 @@ def test_outlines_hold_their_places_and_unseen_ones_but_no_strays(spark):
         ]
 
     corners = {"A-1": (0, 10), "A-2": (59.5, 179.5)}
-    places = {code: square(*corner, 300) for code, corner in corners.items()} | {"A-3": [(5.0, 5.0)]}
+    places = {code: square(*corner, 300) for code, corner in corners.items()}
+    places["A-3"] = [(5.0, 5.0)]
     ignored = [("A-1", 10.5, 0.5), ("A-1", 0.0, 0.0), ("A-000", 1.0, 1.0), ("A-1,B-1", 1.0, 1.0)]
     coded = [(code, *place) for code, own in places.items() for place in own] + ignored
     schema = "ufi bigint, cc_ft string, adm1 string, latitude double, longitude double"

@@ -30,7 +30,8 @@ def edit_distance(one: str, other: str) -> int:
     for row, letter in enumerate(one, 1):
         current = [row]
         for column, facing in enumerate(other):
-            current.append(min(above[column] + (letter != facing), above[column + 1] + 1, current[-1] + 1))
+            replaced = above[column] + (letter != facing)
+            current.append(min(replaced, above[column + 1] + 1, current[-1] + 1))
         above = current
     return above[-1]
 
@@ -41,7 +42,8 @@ def test_edit_join(spark, edits):
     texts = families(random, [*range(1, 20), 33, 120], "abc 𠊉", lambda _: random.randrange(1, 4))
     close_in_length = [(a, b) for a in texts for b in texts if abs(len(a) - len(b)) <= edits]
     measured = [(a, b, edit_distance(a, b)) for a, b in close_in_length]
-    sides = [frame(spark, f"{side} string", [(text,) for text in texts]) for side in ("typed", "known")]
+    rows = frame(spark, "text string", [(text,) for text in texts])
+    sides = rows.toDF("typed"), rows.toDF("known")
     assert tuples(within_edits(*sides, edits)) == [pair for pair in measured if pair[2] <= edits]
 
 
@@ -49,21 +51,25 @@ def test_edit_join(spark, edits):
 def test_similar_keys(spark, threshold):
     random = Random(3)
     lengths = [*range(1, 60), 79, 81, 83, 160, 165, 700]
-    keys = families(random, lengths, "abcdefghijklm 𠊉", lambda stem: random.randint(1, 1 + len(stem) // 12))
+    letters = "abcdefghijklm 𠊉"
+    keys = families(random, lengths, letters, lambda stem: random.randint(1, 1 + len(stem) // 12))
     keys = sorted({*keys, "a a", "a a a", "bbb", "bbbb", "abab", "ababab"})
     grams = {key: {f" {key} "[at : at + 3] for at in range(len(key))} for key in keys}
-    measured = [(a, b, len(grams[a] & grams[b]) / len(grams[a] | grams[b])) for a, b in combinations(keys, 2)]
+    pairs = combinations(keys, 2)
+    measured = [(a, b, len(grams[a] & grams[b]) / len(grams[a] | grams[b])) for a, b in pairs]
     expected = [("AAA", *pair) for pair in measured if pair[2] >= threshold]
 
     rows = [*[("AAA", key) for key in keys], ("AAA", keys[0]), ("BBB", "bbbbb")]
     assert len(expected) > 100
-    assert tuples(similar_keys(frame(spark, "cc_ft string, key string", rows), threshold)) == expected
+    found = similar_keys(frame(spark, "cc_ft string, key string", rows), threshold)
+    assert tuples(found) == expected
 
 
 def test_a_division_with_several_closest_names_counts_once(spark):
     spellings = [(1, "Marta"), (2, "Marta"), (3, "Marta"), (3, "Marte"), (4, "Marte"), (4, "Marti")]
     names = frame(spark, "admin_names", dump(*[name(*spelling) for spelling in spellings]))
-    records = frame(spark, "place_records", [(1, None, "Marto"), (2, "BBB", "Marta"), (3, "", "Matra")])
+    typed = [(1, None, "Marto"), (2, "BBB", "Marta"), (3, "", "Matra")]
+    records = frame(spark, "place_records", typed)
     assert tuples(fuzzy_geocode(records, select_candidates(names))) == [
         (1, 1, 4, 1),
         (2, None, 0, None),

@@ -65,7 +65,8 @@ def refresh(data: Inputs, output: str) -> list[str]:
 
 
 def master_names(spark, output) -> list[tuple]:
-    return tuples(Store(spark, output).read(MASTER_TABLE), "unique_feature_id", "administrative_name")
+    master = Store(spark, output).read(MASTER_TABLE)
+    return tuples(master, "unique_feature_id", "administrative_name")
 
 
 def test_merging_again_alters_nothing(spark, tables, output, stop_at_release):

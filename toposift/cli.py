@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from toposift.errors import ToposiftError
 from toposift.operators import country_search, division_search
 from toposift.operators.master import sort_divisions
-from toposift.operators.subdivisions import build_subdivisions
+from toposift.operators.subdivisions import build_subdivisions, specific_subdivisions
 from toposift.plans import division_report, exports, ingest, subdivision_report, updates
 from toposift.profiles import LENIENT, PROFILES, STRICT
 from toposift.queries.catalog import all_queries
@@ -123,9 +123,13 @@ def _subdivision_table(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def country(spark: SparkSession, args: Arguments) -> None:
     """List the first-order subdivisions for a country code or name."""
-    query = " ".join(args.query)
-    found = country_search.country_subdivisions(_subdivision_table(spark, args), query)
-    _print_rows(found.orderBy(*country_search.LISTING_ORDER))
+    matches = country_search.search_country(_subdivision_table(spark, args), " ".join(args.query))
+    listed, order = specific_subdivisions(matches), country_search.LISTING_ORDER
+    _print_rows(listed.orderBy(*order))
+    heading, total = division_search.match_summary(listed, "country_short_name", order).first()
+    matched = country_search.matched_countries(matches).count()
+    owner = heading if matched == 1 and heading else f"{matched} matching countries"
+    print(f"{total} subdivisions of {owner}", file=sys.stderr)
 
 
 def countries(spark: SparkSession, args: Arguments) -> None:

@@ -46,7 +46,8 @@ def literal_outlines(pattern: ColumnOrName) -> Column:
     for part in _NOT_LITERAL:
         outline = F.regexp_replace(outline, part, ".")
     without_deep_groups = F.regexp_replace(outline, r"(?s)\A[^()]*+[()].*", "")
-    return F.split(F.when(pattern.rlike(_UNUSUAL), "").otherwise(fold_case(without_deep_groups)), r"\|")
+    certain = F.when(pattern.rlike(_UNUSUAL), "").otherwise(without_deep_groups)
+    return F.split(fold_case(certain), r"\|")
 
 
 def quote_pattern(text: ColumnOrName) -> Column:

@@ -9,11 +9,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from toposift.functions.values import ColumnOrName
-from toposift.operators.joins import never_broadcast, skew_join
+from toposift.operators.joins import facing_exploded, skew_join
+from toposift.sources.scratch import materialize
 
 # A rule counts for the share of hits that is this many standard errors below the observed one.
 CAUTION = 2.5
 
+# A clue seen less often makes no rule. That is most words, so the table of rules stays small.
+MIN_EXAMPLES = 3
+
+_SHARED_CLUE = "anything"
+
 
 def clue(kind: str, *values: ColumnOrName) -> Column:
     """A hash of some values and of what they are. A missing value is a clue too."""
@@ -27,7 +33,7 @@ def clues_each(kind: str, items: Column, *context: ColumnOrName) -> Column:
 
 def _one_clue_each(rows: DataFrame, *kept: str) -> DataFrame:
     """Every row also has a clue that all share, so none is left without a rule."""
-    clues = F.array_union("clues", F.array(clue("anything")))
+    clues = F.array_union("clues", F.array(clue(_SHARED_CLUE)))
     return rows.select(*kept, F.explode(clues).alias("clue"))
 
 
@@ -47,13 +53,15 @@ def learn_rules(examples: DataFrame, example_id: str, label: str) -> DataFrame:
         .count()
         .groupBy("clue")
         .agg(F.max(F.struct("count", label)).alias("best"), F.sum("count").alias("trials"))
+        .where((F.col("trials") >= MIN_EXAMPLES) | (F.col("clue") == clue(_SHARED_CLUE)))
     )
-    reliability = _wilson_lower_bound(F.col("best.count"), F.col("trials"))
-    return rules.select("clue", F.col("best")[label].alias("label"), reliability.alias("reliability"))
+    reliability = _wilson_lower_bound(F.col("best.count"), F.col("trials")).alias("reliability")
+    verdict = F.col("best")[label].alias("label")
+    return materialize(rules.select("clue", verdict, reliability), "rules")
 
 
 def apply_rules(rules: DataFrame, rows: DataFrame, keys: list[str], predicted: str) -> DataFrame:
     """For each group of rows with equal `keys`, the label of the best rule among their `clues`."""
-    matched = skew_join(_one_clue_each(rows, *keys), never_broadcast(rules), ["clue"], "left")
+    matched = skew_join(_one_clue_each(rows, *keys), facing_exploded(rules), ["clue"], "left")
     best = F.max(F.struct("reliability", "label"))
     return matched.groupBy(*keys).agg(best["label"].alias(predicted))

@@ -28,7 +28,9 @@ def training_rows(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("row_use") == TRAIN)
 
 
-def held_out_accuracy(predictions: DataFrame, label: str, predicted: str) -> tuple[int, float | None]:
+def held_out_accuracy(
+    predictions: DataFrame, label: str, predicted: str
+) -> tuple[int, float | None]:
     """The number of held-out rows, and the share of them that is predicted exactly."""
     is_right = F.col(predicted).eqNullSafe(F.col(label)).cast("int")
     held_out = predictions.where(F.col("row_use") == HELD_OUT)

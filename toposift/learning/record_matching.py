@@ -108,7 +108,8 @@ def _with_evidence(contenders: DataFrame, records: DataFrame, divisions: DataFra
         "remoteness": F.when(both_placed, F.log1p(F.least(kilometres, F.lit(WRONG_POSITION_KM)))),
     }
     numbers = [value.cast("double").alias(name) for name, value in evidence.items()]
-    return pairs.select("record_id", "row_use", "label", "ufi", *numbers).fillna(0.0, list(evidence))
+    described = pairs.select("record_id", "row_use", "label", "ufi", *numbers)
+    return described.fillna(0.0, list(evidence))
 
 
 def learn_weights(pairs: DataFrame) -> dict[str, float]:

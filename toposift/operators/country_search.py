@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from toposift.functions.patterns import MATCH_CASE, is_valid_pattern, quote_pattern
-from toposift.functions.text import trim_space
+from toposift.functions.text import name_key, trim_space
 from toposift.functions.values import or_zero
 from toposift.operators.division_search import first_value
+from toposift.operators.geocoding import ANY_COUNTRY, closest_keys
 from toposift.operators.joins import skew_join
 from toposift.operators.pattern_join import join_patterns
 from toposift.operators.subdivisions import is_specific, specific_subdivisions
@@ -167,7 +168,8 @@ def list_subdivisions(subdivisions: DataFrame, requests: DataFrame) -> DataFrame
         first_value("country_short_name", LISTING_ORDER).alias("heading"),
         F.count("*").alias("total"),
     )
-    return skew_join(skew_join(asked.distinct(), headings, ["pattern"]), listings, ["pattern"]).select(
+    headed = skew_join(asked.distinct(), headings, ["pattern"])
+    return skew_join(headed, listings, ["pattern"]).select(
         "request_id",
         "heading",
         "total",
@@ -176,3 +178,24 @@ def list_subdivisions(subdivisions: DataFrame, requests: DataFrame) -> DataFrame
         "subdivision_code",
         "subdivision_name",
     )
+
+
+def suggest_countries(subdivisions: DataFrame, requests: DataFrame) -> DataFrame:
+    """For each request that finds nothing, the countries whose short name is spelt most like it.
+
+    Accents and punctuation do not count, so a suggestion can be zero `edits` away.
+    """
+    missed = resolve_countries(subdivisions, requests).where(F.col("status") == "not_found")
+    anywhere = F.lit(ANY_COUNTRY).alias("scope")
+    typed = requests.join(missed, "request_id", "left_semi").select(
+        "request_id", anywhere, name_key("query_text").alias("typed")
+    )
+    asked = materialize(typed.dropna().distinct(), "requests")
+    names = matched_countries(subdivisions).select(
+        "*", anywhere, name_key("country_short_name").alias("key")
+    )
+    known = materialize(names.dropna(subset="key"), "countries")
+    closest = closest_keys(asked.select("scope", "typed").distinct(), known)
+    return skew_join(asked, closest, ["scope", "typed"]).select(
+        "request_id", "country_code", "country_short_name", "edits"
+    )

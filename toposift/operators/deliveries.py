@@ -84,7 +84,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         (F.size(_absent(ESSENTIAL_COLUMNS)) > 0).alias("unusable"),
         (~F.array_contains("columns", "display")).alias(DISPLAY_ABSENT),
         F.transform(
-            F.lit(list(DUMP_COLUMNS)), lambda name: F.array_position("columns", name).cast("int") - 1
+            F.lit(list(DUMP_COLUMNS)),
+            lambda name: F.array_position("columns", name).cast("int") - 1,
         ).alias("positions"),
     )
     data = skew_join(lines.where(F.col("line_text") != ""), layouts, ["file_name"])

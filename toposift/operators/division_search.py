@@ -82,12 +82,13 @@ def match_summary(
     return matches.agg(heading, F.count("*").alias("total"))
 
 
-def _request_filters(requests: DataFrame, regex: bool = True) -> DataFrame:
+def _request_filters(requests: DataFrame, *carried: str, regex: bool = True) -> DataFrame:
     """Each request once, with empty text for the fields it does not give."""
     blank = F.lit("")
     name = F.coalesce("req_name", blank)
     return requests.select(
         "request_id",
+        *carried,
         F.upper(F.coalesce("req_country", blank)).alias("filter_country"),
         F.upper(F.coalesce("req_level", blank)).alias("filter_level"),
         (name if regex else quote_pattern(name)).alias("pattern"),
@@ -127,7 +128,7 @@ def lookup_divisions(
 
     A request with an invalid pattern has no hits. `regex=False` takes names literally.
     """
-    asked = materialize(_request_filters(requests, regex), "requests")
+    asked = materialize(_request_filters(requests, regex=regex), "requests")
     rows = master.select("country_code", *HIT_COLUMNS)
     if limit is None:
         hits = _hits(materialize(rows, "master"), asked)
@@ -166,3 +167,16 @@ def summarize_lookups(master: DataFrame, requests: DataFrame) -> DataFrame:
     return skew_join(asked, totals, _FILTER, "left").select(
         "request_id", status.alias("status"), or_zero("hits").alias("hits"), "first_country_name"
     )
+
+
+def unanswered_searches(master: DataFrame, requests: DataFrame) -> DataFrame:
+    """The valid filters without a hit, and how many asked: the gaps that callers run into."""
+    asked = materialize(_request_filters(requests, "caller_id", "requested_at"), "requests")
+    answered = _hits(materialize(master.select(*_SEARCHED).distinct(), "master"), asked)
+    demand = asked.groupBy(*_FILTER).agg(
+        F.count("*").alias("requests"),
+        F.count_distinct("caller_id").alias("callers"),
+        F.max("requested_at").alias("last_requested_at"),
+    )
+    unanswered = demand.join(answered.select(*_FILTER).distinct(), _FILTER, "left_anti")
+    return unanswered.where(is_valid_pattern("pattern"))

@@ -76,4 +76,5 @@ def stratified_sample(
     stratum = ["cc_ft", "desig_cd"]
     drawn = top_per_group(members, stratum, [F.xxhash64(F.lit(seed), "ufi"), "ufi"], n, "pick_no")
     sizes = members.groupBy(*stratum).agg(F.count("*").alias("stratum_size"))
-    return drawn.join(sizes, stratum).select(*stratum, "pick_no", "stratum_size", "ufi", "full_name")
+    sized = drawn.join(sizes, stratum)
+    return sized.select(*stratum, "pick_no", "stratum_size", "ufi", "full_name")

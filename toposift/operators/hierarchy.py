@@ -35,7 +35,12 @@ def first_order_parents(divisions: DataFrame, codes: DataFrame) -> DataFrame:
     lower = divisions.where(~F.col("desig_cd").startswith("ADM1"))
     linked = skew_join(lower, parents, _REGION, "left")
     return linked.join(broadcast_if_small(listed), "adm1", "left").select(
-        "ufi", "adm1", or_zero("parents").alias("parents"), "parent_ufi", "parent_name", "listed_name"
+        "ufi",
+        "adm1",
+        or_zero("parents").alias("parents"),
+        "parent_ufi",
+        "parent_name",
+        "listed_name",
     )
 
 

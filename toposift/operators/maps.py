@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from toposift.functions import geo
@@ -21,6 +21,13 @@ ARC_TOLERANCE = 1e-9
 FAR_FACTOR = 5
 MIN_COUNTRY_SIZE = 10
 
+# The usual slips in entering a position, each with the latitude and longitude that were meant.
+SLIPS = {
+    "swapped": ("longitude", "latitude"),
+    "latitude_sign": ("-latitude", "longitude"),
+    "longitude_sign": ("latitude", "-longitude"),
+}
+
 
 def country_extents(divisions: DataFrame) -> DataFrame:
     """The bounding box of each country; `west` exceeds `east` across the 180th meridian."""
@@ -105,18 +112,49 @@ def with_distance_from_centre(places: DataFrame, keys: Sequence[str]) -> DataFra
     return skew_join(measured, medians(measured, keys, "distance_m", "ufi"), keys)
 
 
-def coordinate_outliers(divisions: DataFrame) -> DataFrame:
-    """Divisions that are `out_of_range`, at `zero`, or `far` from the rest of their country."""
-    positions = materialize(divisions.select("ufi", "cc_ft", "latitude", "longitude"), "positions")
+def _positions(divisions: DataFrame) -> DataFrame:
+    return materialize(divisions.select("ufi", "cc_ft", "latitude", "longitude"), "positions")
+
+
+def _in_large_countries(positions: DataFrame) -> DataFrame:
+    measured = with_distance_from_centre(positions.where(geo.is_placed()), ["cc_ft"])
+    return measured.where(F.col("size") >= MIN_COUNTRY_SIZE)
+
+
+def _is_far() -> Column:
+    return F.col("distance_m") > FAR_FACTOR * F.col("median")
+
+
+def _outliers(positions: DataFrame, measured: DataFrame) -> DataFrame:
     impossible = positions.where(~geo.is_placed()).withColumn(
         "problem", F.when(geo.in_range(), "zero").otherwise("out_of_range")
     )
-    is_far = (F.col("size") >= MIN_COUNTRY_SIZE) & (
-        F.col("distance_m") > FAR_FACTOR * F.col("median")
-    )
-    far = (
-        with_distance_from_centre(positions.where(geo.is_placed()), ["cc_ft"])
-        .where(is_far)
-        .select(*positions.columns, F.lit("far").alias("problem"), "distance_m")
+    far = measured.where(_is_far()).select(
+        *positions.columns, F.lit("far").alias("problem"), "distance_m"
     )
     return far.unionByName(impossible, allowMissingColumns=True)
+
+
+def coordinate_outliers(divisions: DataFrame) -> DataFrame:
+    """Divisions that are `out_of_range`, at `zero`, or `far` from the rest of their country."""
+    positions = _positions(divisions)
+    return _outliers(positions, _in_large_countries(positions))
+
+
+def coordinate_repairs(divisions: DataFrame) -> DataFrame:
+    """The outliers that a usual slip explains, with the repair nearest their country's centre."""
+    positions = _positions(divisions)
+    measured = _in_large_countries(positions)
+    countries = measured.select("cc_ft", *geo.axes("centre_"), "median").distinct()
+    meant = ("repaired_latitude", "repaired_longitude")
+    slips = [f"'{slip}', {latitude}, {longitude}" for slip, (latitude, longitude) in SLIPS.items()]
+    tried = (
+        skew_join(_outliers(positions, measured), countries, ["cc_ft"])
+        .select("*", F.expr(f"stack({len(slips)}, {', '.join(slips)})").alias("slip", *meant))
+        .where(geo.is_placed(*meant))
+        .select("*", *geo.unit_vector("", *meant))
+        .withColumn("distance_m", geo.chord_to_metres(geo.chord("", "centre_")))
+    )
+    best = F.min(F.struct("distance_m", "slip", *meant)).alias("best")
+    repairs = tried.where(~_is_far()).groupBy(*positions.columns).agg(best)
+    return repairs.select(*positions.columns, "best.*")

@@ -84,7 +84,7 @@ def subdivision_outlines(gazetteer: DataFrame) -> DataFrame:
     least, most = STRAY_RADII_M
     limit = F.least(F.greatest(STRAY_FACTOR * F.col("median"), F.lit(least)), F.lit(most))
     reaches = [
-        f"max(IF(inside, east * {math.cos(side * _TURN)}D + north * {math.sin(side * _TURN)}D, NULL))"
+        f"max(IF(inside, east * cos({side * _TURN}D) + north * sin({side * _TURN}D), NULL))"
         f" + {MARGIN_M / EARTH_RADIUS_M}D"
         for side in range(SIDES)
     ]

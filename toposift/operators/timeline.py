@@ -51,7 +51,8 @@ def _covering_blocks(periods: DataFrame) -> DataFrame:
     )
     # The blocks between these two pair up into blocks of the next scale.
     unpaired = F.expr("array(IF(first % 2 = 1, first, NULL), IF(end % 2 = 1, end - 1, NULL))")
-    return spans.where("first < end").withColumn("block", F.explode(unpaired)).dropna(subset="block")
+    blocks = spans.where("first < end").withColumn("block", F.explode(unpaired))
+    return blocks.dropna(subset="block")
 
 
 def rename_timeline(candidates: DataFrame) -> DataFrame:

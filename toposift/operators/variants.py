@@ -67,7 +67,8 @@ def language_coverage(candidates: DataFrame) -> DataFrame:
         )
     )
     country_total = F.max("divisions").over(Window.partitionBy("cc_ft"))
-    return counts.withColumn("coverage", F.col("divisions") / country_total).dropna(subset="lang_cd")
+    shares = counts.withColumn("coverage", F.col("divisions") / country_total)
+    return shares.dropna(subset="lang_cd")
 
 
 def homonyms(divisions: DataFrame) -> DataFrame:

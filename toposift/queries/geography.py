@@ -48,6 +48,11 @@ def coordinate_outliers(spark: SparkSession, folder: str) -> DataFrame:
     return maps.coordinate_outliers(Inputs(spark, folder).divisions)
 
 
+def coordinate_repairs(spark: SparkSession, folder: str) -> DataFrame:
+    """A proposed position for each outlier whose coordinates were swapped or lost a sign."""
+    return maps.coordinate_repairs(Inputs(spark, folder).divisions)
+
+
 def approx_coordinate_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated quantiles of each country's coordinates."""
     return estimates.coordinate_quantiles(Inputs(spark, folder).divisions)

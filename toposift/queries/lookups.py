@@ -38,6 +38,12 @@ def lookup_summary(spark: SparkSession, folder: str) -> DataFrame:
     return division_search.summarize_lookups(data.master, data.table("division_requests"))
 
 
+def unanswered_searches(spark: SparkSession, folder: str) -> DataFrame:
+    """What callers search for in vain, and how often."""
+    data = Inputs(spark, folder)
+    return division_search.unanswered_searches(data.master, data.table("division_requests"))
+
+
 def resolve_countries(spark: SparkSession, folder: str) -> DataFrame:
     """The country that each typed code or name means, or why there is no single one."""
     data = Inputs(spark, folder)
@@ -56,6 +62,12 @@ def ambiguous_country_candidates(spark: SparkSession, folder: str) -> DataFrame:
     return country_search.ambiguous_candidates(data.subdivisions, data.table("country_requests"))
 
 
+def suggest_countries(spark: SparkSession, folder: str) -> DataFrame:
+    """The countries that may have been meant by each query that finds none."""
+    data = Inputs(spark, folder)
+    return country_search.suggest_countries(data.subdivisions, data.table("country_requests"))
+
+
 def geocode_records(spark: SparkSession, folder: str) -> DataFrame:
     """Coordinates for each record whose text is some name of a division."""
     data = Inputs(spark, folder)

@@ -1,4 +1,4 @@
-"""The learned models. Each trains on part of the labelled rows and logs its accuracy on the rest."""
+"""The learned models. Each trains on most labelled rows and logs its accuracy on the rest."""
 
 from pyspark.sql import DataFrame, SparkSession
 

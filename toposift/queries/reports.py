@@ -105,6 +105,12 @@ def country_level_counts(spark: SparkSession, folder: str) -> DataFrame:
     return summaries.country_level_counts(Inputs(spark, folder).master)
 
 
+def country_level_pivot(spark: SparkSession, folder: str) -> DataFrame:
+    """Divisions per country with one column for every level that occurs, historical ones too."""
+    counts = summaries.country_level_counts(Inputs(spark, folder).master)
+    return summaries.country_level_pivot(materialize(counts, "counts"))
+
+
 def country_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the table of countries by level, and return it ranked, in a fixed layout."""
     data = Inputs(spark, folder)

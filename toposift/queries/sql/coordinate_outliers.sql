@@ -1,17 +1 @@
-WITH centres AS (
-    SELECT cc_ft, atan2(z, sqrt(x * x + y * y)) AS phi, atan2(y, x) AS lam
-    FROM (SELECT cc_ft, median(cos(phi) * cos(lam)) AS x, median(cos(phi) * sin(lam)) AS y,
-                 median(sin(phi)) AS z
-          FROM placed GROUP BY cc_ft HAVING count(*) >= 10)
-    WHERE x <> 0 OR y <> 0 OR z <> 0
-)
-SELECT ufi, cc_ft, latitude, longitude, 'far' AS problem,
-       round(2 * 6371000 * asin(least(1, sqrt(
-           sin((a.phi - b.phi) / 2) ^ 2
-           + cos(a.phi) * cos(b.phi) * sin((a.lam - b.lam) / 2) ^ 2))))::BIGINT AS distance_m
-FROM placed a JOIN centres b USING (cc_ft)
-QUALIFY distance_m > 5 * median(distance_m) OVER (PARTITION BY cc_ft)
-UNION ALL
-SELECT ufi, cc_ft, latitude, longitude,
-       CASE WHEN latitude = 0 AND longitude = 0 THEN 'zero' ELSE 'out_of_range' END, NULL
-FROM divisions ANTI JOIN placed USING (ufi)
+SELECT * FROM outliers

@@ -4,7 +4,8 @@ WITH pieces AS (
                AS country_code
     FROM divisions WHERE cc_ft LIKE '%,%'
 )
-SELECT ufi, country_code, row_number() OVER (PARTITION BY ufi ORDER BY min(piece_no))::INT AS list_no,
+SELECT ufi, country_code,
+       row_number() OVER (PARTITION BY ufi ORDER BY min(piece_no))::INT AS list_no,
        count(*) OVER (PARTITION BY ufi)::INT AS countries, min(short_name) AS country_name,
        p.full_name
 FROM pieces p LEFT JOIN countries USING (country_code) WHERE country_code <> ''

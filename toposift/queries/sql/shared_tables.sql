@@ -132,7 +132,8 @@ all_names AS NOT MATERIALIZED (
            latitude IS NOT NULL AND longitude IS NOT NULL AS located
     FROM (
         SELECT *, [CASE WHEN regexp_full_match(
-                            text, '(?i)[\s\v]*[+-]?((\d+\.?\d*|\.\d+)(e[+-]?\d+)?|inf(inity)?)[\s\v]*')
+                            text,
+                            '(?i)[\s\v]*[+-]?((\d+\.?\d*|\.\d+)(e[+-]?\d+)?|inf(inity)?)[\s\v]*')
                         THEN try_cast(text AS DOUBLE) END
                    FOR text IN [lat_dd, long_dd, name_rank]] AS numbers
         FROM (
@@ -232,6 +233,8 @@ keys AS (
                '[^\pL\p{Nd}]+', ' ', 'g')) AS key
     FROM (SELECT full_name AS text FROM admin_names
           UNION SELECT name FROM subdivision_codes
+          UNION SELECT short_name FROM country_codes
+          UNION SELECT query_text FROM country_requests
           UNION SELECT place_text FROM place_records)
     WHERE key <> ''
 ),
@@ -256,6 +259,29 @@ placed_localities AS (
     SELECT *, radians(latitude) AS phi, radians(longitude) AS lam FROM localities
     WHERE abs(latitude) <= 90 AND abs(longitude) <= 180 AND (latitude <> 0 OR longitude <> 0)
 ),
+centres AS (
+    SELECT cc_ft, atan2(z, sqrt(x * x + y * y)) AS phi, atan2(y, x) AS lam
+    FROM (SELECT cc_ft, median(cos(phi) * cos(lam)) AS x, median(cos(phi) * sin(lam)) AS y,
+                 median(sin(phi)) AS z
+          FROM placed GROUP BY cc_ft HAVING count(*) >= 10)
+    WHERE x <> 0 OR y <> 0 OR z <> 0
+),
+centre_distances AS (
+    SELECT ufi, cc_ft, latitude, longitude,
+           round(2 * 6371000 * asin(least(1, sqrt(
+               sin((a.phi - b.phi) / 2) ^ 2
+               + cos(a.phi) * cos(b.phi) * sin((a.lam - b.lam) / 2) ^ 2))))::BIGINT AS distance_m,
+           5 * median(distance_m) OVER (PARTITION BY cc_ft) AS far_m
+    FROM placed a JOIN centres b USING (cc_ft)
+),
+outliers AS (
+    SELECT ufi, cc_ft, latitude, longitude, 'far' AS problem, distance_m
+    FROM centre_distances WHERE distance_m > far_m
+    UNION ALL
+    SELECT ufi, cc_ft, latitude, longitude,
+           CASE WHEN latitude = 0 AND longitude = 0 THEN 'zero' ELSE 'out_of_range' END, NULL
+    FROM divisions ANTI JOIN placed USING (ufi)
+),
 keyed_places AS (SELECT * FROM placed JOIN keys ON text = full_name),
 duplicate_pairs AS (
     SELECT a.ufi AS ufi_a, b.ufi AS ufi_b, key AS name_key,

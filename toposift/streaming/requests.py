@@ -38,8 +38,9 @@ def keep_country_answers(
     def apply(release: Release, batch: DataFrame) -> None:
         answers = answer_requests(subdivisions, batch, "request_day", "caller_id")
         release.append(ANSWERS_TABLE, answers)
-        days = batch.select("request_day").distinct()
-        of_those_days = release.read(ANSWERS_TABLE).join(days, "request_day", "left_semi")
+        # A range of days, unlike a join, lets the scan skip the files of earlier batches.
+        days = batch.agg(F.min("request_day"), F.max("request_day")).first()
+        of_those_days = release.read(ANSWERS_TABLE).where(F.col("request_day").between(*days))
         release.upsert(OUTCOMES_TABLE, daily_outcomes(of_those_days), ["request_day"])
 
     return start_into_store(once, output, apply, interval, reread=True)
