@@ -6,8 +6,7 @@ from random import Random
 import pytest
 
 from tests.support import frame, haversine_m, tuples
-from toposift.operators import neighbours
-from toposift.operators.components import connected_components
+from toposift.operators import components, neighbours
 from toposift.operators.maps import country_extents
 from toposift.operators.nearest import nearest
 from toposift.operators.outlines import subdivision_outlines
@@ -49,7 +48,7 @@ def close_pairs(points, radius_m) -> list[tuple]:
     "k, by, within_m", [(1, ["zone"], None), (3, [], 5_000), (5, ["zone"], None), (20, [], None)]
 )
 def test_nearest(spark, k, by, within_m):
-    probes, targets = scattered(1, 200), scattered(2, 900)
+    probes, targets = scattered(1, 200), scattered(2, 2_000)
     expected = []
     for probe, zone, *position in probes:
         eligible = [target for target in targets if not by or target[1] == zone]
@@ -77,10 +76,13 @@ def test_clusters_are_the_components_of_all_close_pairs(spark):
     assert dict(tuples(clusters)) == components_of([point[0] for point in points], edges)
 
 
-def test_components_of_a_long_chain_a_star_and_a_loop(spark):
+@pytest.mark.parametrize("edges_at_once", [1, 7, 10_000])
+def test_components_of_a_long_chain_a_star_and_a_loop(spark, configure, monkeypatch, edges_at_once):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": edges_at_once})
+    monkeypatch.setattr(components, "BATCHES_AT_ONCE", 1)
     chain = Random(6).sample(range(-300, 300), 200)
     edges = [*zip(chain, chain[1:]), *[(1000, leaf) for leaf in range(900, 990)], (2000, 2000)]
-    labels = connected_components(frame(spark, "a bigint, b bigint", edges))
+    labels = components.connected_components(frame(spark, "a bigint, b bigint", edges))
     assert dict(tuples(labels)) == components_of({node for edge in edges for node in edge}, edges)
 
 

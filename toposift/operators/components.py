@@ -1,21 +1,44 @@
 """Connected components of a graph that is given as a table of edges."""
 
+from collections.abc import Iterator
+from itertools import islice
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from toposift.operators.joins import skew_join
 from toposift.sources.scratch import materialize
 
+# A task looks at this many Arrow batches of edges at once, which bounds its memory.
+BATCHES_AT_ONCE = 100
 
-def _choose_leaders(edges: DataFrame, step: int) -> DataFrame:
-    """Point every node at whichever of itself and its neighbours draws the lowest ticket."""
 
-    def ticket(node: str):
-        return F.xxhash64(F.lit(step), node)
+def _local_leaders(edges: DataFrame, step: int) -> DataFrame:
+    """Within each chunk of edges, offer every node the lowest ticket that it is connected to."""
+
+    def offer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while chunk := list(islice(batches, BATCHES_AT_ONCE)):
+            a, b, *tickets = (column.to_numpy() for column in pa.Table.from_batches(chunk).columns)
+            nodes, first, ends = np.unique(np.append(a, b), return_index=True, return_inverse=True)
+            by_ticket = np.argsort(np.append(*tickets)[first])
+            ends = np.argsort(by_ticket)[ends].reshape(2, -1)
+            roots = np.arange(len(nodes))
+            while (roots[ends[0]] != roots[ends[1]]).any():
+                np.minimum.at(roots, roots[ends].max(axis=0), roots[ends].min(axis=0))
+                while (roots != roots[roots]).any():
+                    roots = roots[roots]
+            ranked = nodes[by_ticket]
+            yield pa.record_batch([ranked, ranked[roots]], names=["node", "leader"])
 
-    luckier = F.when(ticket("a") < ticket("b"), F.col("a")).otherwise(F.col("b"))
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), luckier.alias("leader"))
-    return offers.groupBy("node").agg(F.min_by("leader", ticket("leader")).alias("leader"))
+    drawn = edges.select("a", "b", *[F.xxhash64(F.lit(step), end) for end in ("a", "b")])
+    return drawn.mapInArrow(offer, "node bigint, leader bigint")
+
+
+def _choose_leaders(edges: DataFrame, step: int) -> DataFrame:
+    luckiest = F.min_by("leader", F.xxhash64(F.lit(step), "leader")).alias("leader")
+    return _local_leaders(edges, step).groupBy("node").agg(luckiest)
 
 
 def _merge_nodes(edges: DataFrame, leaders: DataFrame) -> DataFrame:
@@ -30,9 +53,10 @@ def _merge_nodes(edges: DataFrame, leaders: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each `node` of the edges (`a`, `b`) with the smallest node of its `component`.
 
-    Each step merges every node into a pseudo-randomly chosen neighbour, which shrinks the graph
-    by a constant factor whatever its shape, so even a long chain takes few steps. There is no
-    limit on steps; the loop ends when no edge is left.
+    In each step the nodes draw pseudo-random tickets, and each merges into the node with the
+    lowest one that any task can connect it to. That is at least its luckiest neighbour, so the
+    graph shrinks by a constant factor whatever its shape and however it is partitioned. There is
+    no limit on steps; the loop ends when no edge is left.
     """
     edges = materialize(edges.select("a", "b"), "edges")
     steps = []

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from toposift.functions import rules
+from toposift.functions.values import blank_markers
 from toposift.profiles import LENIENT, STRICT, Profile
 
 FEATURE_COLUMNS = (
@@ -42,6 +43,14 @@ def filter_administrative(names: DataFrame) -> DataFrame:
     return names.where(rules.is_administrative())
 
 
+def administrative_names(stored: DataFrame) -> DataFrame:
+    """The administrative rows of a table that still has its missing markers, with those as nulls.
+
+    Testing the designation as it is stored lets that filter reach the scan.
+    """
+    return blank_markers(filter_administrative(stored))
+
+
 def filter_display_flag(names: DataFrame) -> DataFrame:
     """Keep the names flagged Y, in either case."""
     return names.where(passes_display(names, STRICT))

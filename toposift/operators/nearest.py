@@ -3,7 +3,7 @@
 A grid of fixed cells turns quadratic as places crowd together, and cannot find a neighbour that
 is far away. Here the targets are sorted along a space-filling curve and packed into nested boxes
 of equal counts. A probe descends through them with one equi-join per level, keeping only the
-boxes that could still beat the `k` best targets it has seen. It meets a few dozen rows per level,
+boxes that could still hold one of its `k` nearest targets. It meets a few dozen rows per level,
 and the number of levels grows with the logarithm of the targets.
 """
 
@@ -19,63 +19,68 @@ from toposift.operators.ranking import number_rows, top_per_group
 
 BOX_SIZE = 16
 
-_PROBE, _POINT, _LOW, _HIGH = "probe_", "point_", "low_", "high_"
-
+# A probe starts by looking at all the outermost boxes of its group, which are about this few.
+OUTER_BOXES = 64
 
-def _smallest_boxes(targets: DataFrame, by: Sequence[str], k: int) -> DataFrame:
-    """One box per target, numbered along the curve."""
-    # Of the targets at one position, only the k with the smallest ids can ever be chosen.
-    contenders = top_per_group(targets, [*by, "latitude", "longitude"], ["id"], k)
-    points = contenders.select(*by, "id", geo.z_order().alias("curve"), *geo.unit_vector(_POINT))
-    numbered = number_rows(points, [*by, "curve", "id"], "box")
-    corners = [f"{_POINT}{a} AS {corner}{a}" for corner in (_LOW, _HIGH) for a in geo.AXES]
-    boxes = numbered.selectExpr(*by, "id AS target", "box - 1 AS box", *geo.axes(_POINT), *corners)
-    return boxes.withColumns({"targets": F.lit(1), "radius": F.when(F.lit(k == 1), 0.0)})
+_PROBE, _POINT, _LOW, _HIGH = "probe_", "point_", "low_", "high_"
 
 
 def _parent() -> Column:
     return F.expr(f"box DIV {BOX_SIZE}")
 
 
+def _innermost_boxes(points: DataFrame, by: Sequence[str], k: int) -> DataFrame:
+    """One box per target, numbered along the curve."""
+    # Of the targets at one position, only the k with the smallest ids can ever be chosen.
+    contenders = top_per_group(points, [*by, "latitude", "longitude"], ["target"], k)
+    on_curve = contenders.select(*by, "target", *geo.axes(_POINT), geo.z_order().alias("curve"))
+    corners = {corner + a: F.col(_POINT + a) for corner in (_LOW, _HIGH) for a in geo.AXES}
+    return number_rows(on_curve, [*by, "curve", "target"], "box").withColumns(
+        {**corners, "targets": F.lit(1), "radius": F.when(F.lit(k == 1), 0.0)}
+    )
+
+
 def _enclosing_boxes(boxes: DataFrame, by: Sequence[str], k: int) -> DataFrame:
     """The next level up: the bounds of each run of boxes, and a small ball that holds k targets.
 
-    The ball, a point and a `radius`, is that of the first inner box with one. If none has, it
+    The ball, a point and a `radius`, is that of the first inner box with one. If none has one, it
     is the ball around the new box, provided that this holds enough targets.
     """
-    with_ball = "IF(radius IS NULL, NULL, box)"
-    bounds = [
-        F.expr(bound)
-        for a in geo.AXES
-        for bound in (
-            f"min({_LOW}{a}) AS {_LOW}{a}",
-            f"max({_HIGH}{a}) AS {_HIGH}{a}",
-            f"min_by({_POINT}{a}, {with_ball}) AS {_POINT}{a}",
-        )
-    ]
+    ball = [*geo.axes(_POINT), "radius"]
     enclosing = boxes.groupBy(*by, _parent().alias("box")).agg(
-        *bounds, F.expr(f"min_by(radius, {with_ball}) AS radius"), F.sum("targets").alias("targets")
+        F.sum("targets").alias("targets"),
+        *[F.expr(f"min({name}) AS {name}") for name in geo.axes(_LOW)],
+        *[F.expr(f"max({name}) AS {name}") for name in geo.axes(_HIGH)],
+        *[F.expr(f"min_by({name}, IF(radius IS NULL, NULL, box)) AS {name}") for name in ball],
     )
-    ball = {
-        f"{_POINT}{a}": F.expr(f"coalesce({_POINT}{a}, ({_LOW}{a} + {_HIGH}{a}) / 2)")
-        for a in geo.AXES
+    centre = {
+        _POINT + a: F.expr(f"coalesce({_POINT}{a}, ({_LOW}{a} + {_HIGH}{a}) / 2)") for a in geo.AXES
     }
     own_radius = F.when(F.col("targets") >= k, geo.chord(_LOW, _HIGH) / 2)
-    return enclosing.withColumns({**ball, "radius": F.coalesce("radius", own_radius)})
+    return enclosing.withColumns({**centre, "radius": F.coalesce("radius", own_radius)})
 
 
-def _gap() -> Column:
-    return geo.box_gap((_PROBE, _PROBE), (_LOW, _HIGH))
+def _nested_boxes(points: DataFrame, by: Sequence[str], k: int) -> tuple[list[DataFrame], int]:
+    """The levels from the targets outward, and about how many outermost boxes a group has."""
+    widest = points.groupBy(*by).count().agg(F.max("count")).first()[0] or 0
+    if by and widest <= OUTER_BOXES:
+        return [points], widest
+    levels = [_innermost_boxes(points, by, k)]
+    while widest > OUTER_BOXES:
+        levels.append(_enclosing_boxes(levels[-1], by, k))
+        widest //= BOX_SIZE
+    return levels, widest
 
 
 def _promising(visits: DataFrame, search: Sequence[str]) -> DataFrame:
     """Shorten each probe's reach to just cover some ball, and drop the boxes beyond it."""
+    gap = geo.box_gap((_PROBE, _PROBE), (_LOW, _HIGH))
     covering = geo.chord(_PROBE, _POINT) + F.col("radius") + geo.TIE_CHORD
-    measured = visits.where(_gap() <= F.col("reach")).select(
+    measured = visits.where(gap <= F.col("reach")).select(
         *search,
         *geo.axes(_PROBE),
         F.col("box").alias("parent"),
-        _gap().alias("gap"),
+        gap.alias("gap"),
         F.least("reach", covering).alias("reach"),
     )
     shortest = F.min("reach").over(Window.partitionBy(*search))
@@ -96,25 +101,19 @@ def nearest(
     the `by` columns, `target`, `distance_m` and `rank_no`.
     """
 
-    def usable(rows: DataFrame) -> DataFrame:
-        return rows.select("id", *by, "latitude", "longitude").dropna().where(geo.is_placed())
-
-    levels = [_smallest_boxes(usable(targets), by, k)]
-    largest_group = levels[0].groupBy(*by).count().agg(F.max("count")).first()[0] or 1
-    while largest_group > BOX_SIZE:
-        levels.append(_enclosing_boxes(levels[-1], by, k))
-        largest_group = math.ceil(largest_group / BOX_SIZE)
+    def placed(rows: DataFrame, role: str, prefix: str) -> DataFrame:
+        known = rows.select(F.col("id").alias(role), *by, "latitude", "longitude").dropna()
+        return known.where(geo.is_placed()).select("*", *geo.unit_vector(prefix))
 
+    levels, last_box = _nested_boxes(placed(targets, "target", _POINT), by, k)
     search = ["probe", *by]
     reach = math.inf if within_m is None else geo.metres_to_chord(within_m) + geo.TIE_CHORD
-    start = spread(usable(probes), "id", *by).select(
-        F.col("id").alias("probe"), *by, *geo.unit_vector(_PROBE), F.lit(reach).alias("reach")
-    )
+    start = spread(placed(probes, "probe", _PROBE), *search).withColumn("reach", F.lit(reach))
     if by:
         visits = skew_join(start, levels.pop(), by)
     else:
-        top_boxes = F.explode(F.sequence(F.lit(0), F.lit(largest_group - 1).cast("bigint")))
-        visits = skew_join(start.withColumn("box", top_boxes), levels.pop(), ["box"])
+        every_box = F.expr(f"explode(sequence(0L, {last_box}L))")
+        visits = skew_join(start.withColumn("box", every_box), levels.pop(), ["box"])
     for boxes in reversed(levels):
         inner = boxes.withColumn("parent", _parent())
         visits = skew_join(_promising(visits, search), inner, [*by, "parent"])

@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from toposift.concurrency import run_together
-from toposift.functions.rules import is_administrative
+from toposift.functions.values import blank_markers
 from toposift.operators import summaries
 from toposift.operators.master import build_divisions, master_order, slice_level, sort_divisions
+from toposift.operators.names import administrative_names
 from toposift.operators.quality import quality_funnel
 from toposift.profiles import LENIENT, Profile
 from toposift.schemas import LEVELS, MASTER_SCHEMA
 from toposift.sources.readers import read_countries, read_names
+from toposift.sources.scratch import materialize
 from toposift.sources.store import Release, Store
 
 logger = logging.getLogger(__name__)
@@ -41,7 +43,7 @@ def read_level_tables(spark: SparkSession, root: str) -> DataFrame:
 def _add_level_tables(release: Release, master: DataFrame, format: str) -> None:
     table_name = F.format_string(LEVEL_TABLE, "administrative_level")
     rows = slice_level(master, *LEVELS).withColumn("table_name", table_name)
-    release.write_each(rows.orderBy("table_name", *master_order()), "table_name", format=format)
+    release.write_each(rows, "table_name", master_order(), format=format)
 
 
 def _add_summaries(release: Release, counts: DataFrame, format: str) -> None:
@@ -50,10 +52,10 @@ def _add_summaries(release: Release, counts: DataFrame, format: str) -> None:
     release.write(TOP_TABLE, by_size.limit(summaries.TOP_COUNTRIES), format)
 
 
-def _add_derived_tables(release: Release, format: str) -> None:
-    master = release.read(MASTER_TABLE)
+def _add_tables(release: Release, master: DataFrame, format: str) -> None:
     run_together(
         master.sparkSession,
+        lambda: release.write(MASTER_TABLE, sort_divisions(master), format),
         lambda: _add_level_tables(release, master, format),
         lambda: _add_summaries(release, summaries.country_level_counts(master), format),
     )
@@ -81,8 +83,7 @@ def write_country_summary(counts: DataFrame, root: str, format: str = "parquet")
 def write_division_report(master: DataFrame, root: str, format: str = "parquet") -> None:
     """Publish the master, the level tables and the summaries in place of any earlier report."""
     with Store(master.sparkSession, root).release(fresh=True) as release:
-        release.write(MASTER_TABLE, sort_divisions(master), format)
-        _add_derived_tables(release, format)
+        _add_tables(release, materialize(master, "master"), format)
 
 
 def closing_figures(master: DataFrame) -> dict:
@@ -107,23 +108,21 @@ def add_division_report(
     """Check the inputs, then write the report into a release and note its figures there."""
     spark = release.store.spark
     countries = read_countries(spark, countries_path)
-    names = read_names(spark, names_path, required=profile.required_columns)
-    administrative = read_names(spark, names_path, where=is_administrative())
+    stored = read_names(spark, names_path, required=profile.required_columns, markers=())
 
     def write_tables() -> dict:
-        master = build_divisions(administrative, countries, profile)
-        release.write(MASTER_TABLE, sort_divisions(master), format)
+        built = build_divisions(administrative_names(stored), countries, profile)
+        master = materialize(built, "master")
         closing, _ = run_together(
-            spark,
-            lambda: closing_figures(release.read(MASTER_TABLE)),
-            lambda: _add_derived_tables(release, format),
+            spark, lambda: closing_figures(master), lambda: _add_tables(release, master, format)
         )
         return closing
 
-    closing, stages = run_together(
-        spark, write_tables, lambda: quality_funnel(names, countries, [profile]).first()
-    )
-    figures = release.notes["figures"] = {"stages": stages.asDict(), **closing}
+    def count_stages() -> dict:
+        return quality_funnel(blank_markers(stored), countries, [profile]).first().asDict()
+
+    closing, stages = run_together(spark, write_tables, count_stages)
+    figures = release.notes["figures"] = {"stages": stages, **closing}
     logger.info("division report in %s: %s", release.store.root, figures)
     return figures
 

@@ -30,9 +30,7 @@ def read_exports(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _add_exports(release: Release, rows: DataFrame, format: str) -> None:
-    # Sorting by range spreads a large country over several files, which follow each other.
-    ordered = rows.orderBy("export_name", *master_order())
-    release.write_each(ordered, "export_name", EXPORTS, format)
+    release.write_each(rows, "export_name", master_order(), EXPORTS, format)
 
 
 def write_by_country(master: DataFrame, root: str, format: str = "parquet") -> None:

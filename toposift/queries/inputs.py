@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from toposift.functions.values import blank_markers
 from toposift.operators.master import join_division_country, project_divisions
 from toposift.operators.names import (
+    administrative_names,
     best_name,
     combine_gazetteer,
-    filter_administrative,
     usable_names,
 )
 from toposift.operators.subdivisions import build_subdivisions
@@ -48,8 +48,7 @@ class Inputs:
 
     @cached_property
     def candidates(self) -> DataFrame:
-        # Testing the designation as it is stored lets that filter reach the scan.
-        return usable_names(blank_markers(filter_administrative(self.stored_names)))
+        return usable_names(administrative_names(self.stored_names))
 
     @cached_property
     def divisions(self) -> DataFrame:

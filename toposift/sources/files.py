@@ -7,9 +7,15 @@ class Files:
     """The file system of `location`, with the session's own Hadoop settings."""
 
     def __init__(self, spark: SparkSession, location: str):
+        self._jvm = spark._jvm
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def takes_unicode_names(self) -> bool:
+        """Local files can only be named in the JVM's locale, which may know nothing but ASCII."""
+        is_local = self._system.getUri().getScheme() == "file"
+        return not is_local or self._jvm.System.getProperty("sun.jnu.encoding") == "UTF-8"
+
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 

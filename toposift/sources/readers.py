@@ -74,18 +74,14 @@ def read_names(
     *,
     required: Sequence[str] = ESSENTIAL_COLUMNS,
     markers: Sequence[str] = MISSING_MARKERS,
-    where: Column | None = None,
     multi_line: bool = False,
 ) -> DataFrame:
     """Read the dump columns of a tab-separated names dump by header name.
 
     `line_no` sorts the rows in file order; an input without such a column gets a file position.
-    Ids that are no integers become null. `where` is tested on the values as they are stored,
-    before the markers become nulls, which lets it reach the scan.
+    Ids that are no integers become null. Without markers, all text stays as it is stored.
     """
     stored = require_columns(read_table(spark, path, "\t", multi_line), required, path)
-    if where is not None:
-        stored = stored.where(where)
     kinds = {name.lower(): kind for name, kind in stored.dtypes}
     line_no = F.col("line_no") if "line_no" in kinds else file_position()
     names = stored.select(line_no.alias("line_no"), *[c for c in DUMP_COLUMNS if c in kinds])

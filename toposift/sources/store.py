@@ -13,10 +13,10 @@ from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 from posixpath import dirname
-from urllib.parse import unquote
+from urllib.parse import unquote, unquote_plus
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -96,7 +96,7 @@ class Snapshot:
             reader = self._reader(self.tables[siblings[0]], {by: "string"})
             paths = [self.path(name) for name in siblings]
             rows = rows.unionByName(reader.load(paths, basePath=parent))
-        return rows
+        return rows.withColumn(by, F.url_decode(by))
 
     def _table(self, name: str) -> Table:
         if name not in self.tables:
@@ -138,15 +138,27 @@ class Release(Snapshot):
         run_together(self.store.spark, *writes)
 
     def write_each(
-        self, rows: DataFrame, by: str, prefix: str = "", format: str = "parquet"
+        self,
+        rows: DataFrame,
+        by: str,
+        order: Sequence[Column],
+        prefix: str = "",
+        format: str = "parquet",
     ) -> None:
-        """In one pass, write one table per value of column `by`, named `prefix` and that value."""
-        parent = self._save(prefix.rstrip("/") or by, rows, format, by)
+        """In one pass, write a sorted table per value of `by`, named `prefix` and that value.
+
+        The values name folders, so they may hold neither % nor +. Sorting by range spreads a
+        large table over several files, which follow each other.
+        """
+        if not self.store.files.takes_unicode_names():
+            rows = rows.withColumn(by, F.url_encode(by))
+        parent = self._save(prefix.rstrip("/") or f"by_{by}", rows.orderBy(by, *order), format, by)
         schema = rows.drop(by).schema.json()
         for child in self.store.files.children(self.store.resolve(parent)):
-            column, _, value = child.partition("=")
+            column, _, escaped = child.partition("=")
             if column == by:
-                self.tables[prefix + unquote(value)] = Table(f"{parent}/{child}", format, schema)
+                name = prefix + unquote_plus(unquote(escaped))
+                self.tables[name] = Table(f"{parent}/{child}", format, schema)
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to a table that is never patched."""

@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from toposift.functions.values import blank_markers
 from toposift.operators.changes import change_activity, latest_changes
-from toposift.operators.names import best_name, filter_administrative, usable_names
+from toposift.operators.names import administrative_names, best_name, usable_names
 from toposift.operators.summaries import country_level_counts
 from toposift.plans.division_report import MASTER_TABLE
 from toposift.plans.updates import merge_into_master, start_from_dump
@@ -26,14 +25,15 @@ COUNTS_TABLE = "Country_Level_Counts"
 def _keep_table(
     updates: DataFrame, output: str, table: str, key: list[str], interval: str | None
 ) -> StreamingQuery:
+    store = Store(updates.sparkSession, output)
     return start_into_store(
-        updates, output, lambda release, batch: release.upsert(table, batch, key), interval
+        updates, store, lambda release, batch: release.upsert(table, batch, key), interval
     )
 
 
 def keep_best_names(names: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
     """Keep the division of every feature current while a dump arrives in pieces."""
-    divisions = best_name(usable_names(blank_markers(filter_administrative(names))))
+    divisions = best_name(usable_names(administrative_names(names)))
     return _keep_table(divisions, output, BEST_NAMES_TABLE, ["ufi"], interval)
 
 
@@ -77,7 +77,7 @@ def keep_country_level_counts(
     A delete can hand a feature to any of its other names, so the state is the stored names table
     itself. The counts move by the difference that each batch makes to the features it affects.
     """
-    store = Store(changes.sparkSession, output)
+    store = Store(stored_names.sparkSession, output)
     start_from_dump(store, stored_names, countries)
     if COUNTS_TABLE not in store.current().tables:
         with store.release() as release:
@@ -90,4 +90,4 @@ def keep_country_level_counts(
         added = release.read(MASTER_TABLE).join(affected, "unique_feature_id", "left_semi")
         release.write(COUNTS_TABLE, _adjusted_counts(release.read(COUNTS_TABLE), removed, added))
 
-    return start_into_store(changes, output, apply, interval, reread=True)
+    return start_into_store(changes, store, apply, interval, reread=True)

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from toposift.functions.values import microseconds, utc_day
 from toposift.operators.country_search import answer_requests
-from toposift.sources.store import Release
+from toposift.sources.store import Release, Store
 from toposift.streaming.runner import start_into_store
 
 ANSWERS_TABLE = "Country_Answers"
@@ -43,7 +43,8 @@ def keep_country_answers(
         of_those_days = release.read(ANSWERS_TABLE).where(F.col("request_day").between(*days))
         release.upsert(OUTCOMES_TABLE, daily_outcomes(of_those_days), ["request_day"])
 
-    return start_into_store(once, output, apply, interval, reread=True)
+    store = Store(requests.sparkSession, output)
+    return start_into_store(once, store, apply, interval, reread=True)
 
 
 def caller_slots(requests: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
@@ -96,4 +97,5 @@ def keep_lookup_sessions(
         theirs = release.read(SLOTS_TABLE).join(callers, "caller_id", "left_semi")
         release.upsert(SESSIONS_TABLE, merge_slots(theirs), ["caller_id"])
 
-    return start_into_store(caller_slots(requests), output, apply, interval, reread=True)
+    store = Store(requests.sparkSession, output)
+    return start_into_store(caller_slots(requests), store, apply, interval, reread=True)

@@ -13,6 +13,8 @@ from toposift.sources.store import Release, Store
 LAST_BATCH = "last_stream_batch"
 REPLAY_BATCHES = 3
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def follow_folder(
     spark: SparkSession, folder: str, files_per_batch: int | None = None
@@ -24,25 +26,37 @@ def follow_folder(
     return reader.parquet(folder)
 
 
+def _with_partitions(spark: SparkSession, partitions: int) -> SparkSession:
+    """A session like this one, but with at most so many shuffle partitions."""
+    sized = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if sized.conf.isModifiable(key):
+            sized.conf.set(key, value)
+    sized.conf.set(_PARTITIONS, min(partitions, int(spark.conf.get(_PARTITIONS))))
+    return sized
+
+
 def replay_table(
     spark: SparkSession, path: str, arrival: str, batches: int = REPLAY_BATCHES
 ) -> DataFrame:
     """A stored table as a stream of several batches, to backfill a streaming job.
 
     A table of too few files is first copied into consecutive ranges of its column `arrival`.
+    Every batch commits every partition of a stream's state, so their number follows the table.
     """
     table = read_table(spark, path)
+    splits = max(table.rdd.getNumPartitions(), 1)
     if len(table.inputFiles()) < batches:
-        pieces = batches * table.rdd.getNumPartitions()
         path = scratch_path(spark, "replay")
-        table.repartitionByRange(max(pieces, batches), arrival).write.parquet(path)
+        table.repartitionByRange(batches * splits, arrival).write.parquet(path)
         table = spark.read.schema(table.schema).parquet(path)
-    return follow_folder(spark, path, math.ceil(len(table.inputFiles()) / batches))
+    sized = _with_partitions(spark, batches * splits)
+    return follow_folder(sized, path, math.ceil(len(table.inputFiles()) / batches))
 
 
 def start_into_store(
     stream: DataFrame,
-    output: str,
+    store: Store,
     apply: Callable[[Release, DataFrame], None],
     interval: str | None = None,
     reread: bool = False,
@@ -50,11 +64,9 @@ def start_into_store(
     """Publish one release per batch, written by `apply`.
 
     Without an `interval`, such as "1 minute", the query ends when it has caught up. It resumes
-    from its checkpoint in the output folder. Set `reread` if `apply` reads its batch more than
-    once; it then gets a written copy, on which adaptive execution works as in any batch job.
+    from its checkpoint in the store's folder. Set `reread` if `apply` reads its batch more than
+    once; it then gets a written copy in the store's session, to work on as in any batch job.
     """
-    spark = stream.sparkSession
-    store = Store(spark, output)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         if batch_id <= store.current().notes.get(LAST_BATCH, -1):
@@ -62,7 +74,7 @@ def start_into_store(
             batch.write.format("noop").mode("append").save()
             return
         with store.release() as release:
-            apply(release, materialize(batch, "batch", spark) if reread else batch)
+            apply(release, materialize(batch, "batch", store.spark) if reread else batch)
             release.notes[LAST_BATCH] = batch_id
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
