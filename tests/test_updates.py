@@ -3,6 +3,7 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tests.example import write_dump
 from tests.support import dump, frame, moment, name, tuples, write_tables
 from toposift import Store
 from toposift.plans import updates
@@ -98,6 +99,15 @@ def test_a_refresh_takes_up_where_it_stopped(spark, tables, output, stop_at_rele
     assert master_names(spark, output) == [(1, "Runner-up"), (4, "Moved")]
 
 
+def test_a_refresh_can_start_from_a_text_dump(spark, tables, tmp_path, output):
+    data = tables("all", JANUARY)
+    tied = [name(9, "First", uni=92), name(9, "Second", uni=91)]
+    names = write_dump(tmp_path / "names.txt", NAMES[:2] + tied)
+    paths = names, data.path("name_changes"), data.path("country_codes")
+    updates.run_incremental_refresh(spark, *paths, output)
+    assert master_names(spark, output) == [(1, "Runner-up"), (9, "First")]
+
+
 @pytest.mark.parametrize("after", [False, True], ids=["before publishing", "after publishing"])
 def test_a_stopped_stream_neither_loses_nor_doubles_rows(
     spark, deliver, output, stop_at_release, after

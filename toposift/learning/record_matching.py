@@ -122,7 +122,9 @@ def learn_weights(pairs: DataFrame) -> dict[str, float]:
     if examples.select("is_match").distinct().count() < 2:
         return PRIOR_WEIGHTS
     model = LogisticRegression(labelCol="is_match", regParam=REGULARIZATION, tol=1e-4).fit(examples)
-    return {"intercept": model.intercept, **dict(zip(varying, map(float, model.coefficients)))}
+    # The last digits depend on the order in which tasks finish, and must not decide a link.
+    fitted = {"intercept": model.intercept, **dict(zip(varying, model.coefficients))}
+    return {name: round(float(weight), 3) for name, weight in fitted.items()}
 
 
 def match_records(records: DataFrame, candidates: DataFrame) -> DataFrame:

@@ -97,11 +97,15 @@ def romanize(candidates: DataFrame) -> DataFrame:
     own = skew_join(names.where(is_other_script), latin, ["ufi"], "left").select(
         "ufi",
         "full_name",
+        "preference",
         _symbols("full_name").alias("symbols"),
         name_key("latin_name").alias("latin_key"),
     )
     own = materialize(own.select("*", row_use("latin_key", "ufi")), "names")
-    readings = learn_readings(training_rows(own).select("symbols", "latin_key"))
+    # One pair per feature, so that a feature with very many names does not teach the model alone.
+    best_own = F.min_by("symbols", "preference").alias("symbols")
+    pairs = training_rows(own).groupBy("ufi", "latin_key").agg(best_own)
+    readings = learn_readings(pairs.select("symbols", "latin_key"))
 
     name = ["ufi", "full_name", "row_use", "latin_key"]
     spelt_out = own.select(*name, F.posexplode("symbols").alias("position", "symbol"))

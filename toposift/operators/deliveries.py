@@ -72,7 +72,7 @@ def _unquote(name: str) -> Column:
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Give every filled data line a `status` and, if that is `ok`, its dump columns.
+    """Give every filled data line a `status` and the dump columns, which hold if that is `ok`.
 
     A line is set aside as `bad_header`, `bad_quote`, `too_many_fields` or `bad_id`, whichever
     applies first. Its `line_text` is kept then, so that it can be repaired.
@@ -108,15 +108,13 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         .when(is_bad_id("ufi") | is_bad_id("uni"), "bad_id")
         .otherwise(OK)
     )
-    is_ok = F.col("status") == OK
-    typed = {name: parse_id(name) if name in ID_COLUMNS else F.col(name) for name in DUMP_COLUMNS}
     return values.withColumn("status", status).select(
         "line_id",
         "file_name",
         "status",
-        *[F.when(is_ok, value).alias(name) for name, value in typed.items()],
+        *[parse_id(name).alias(name) if name in ID_COLUMNS else name for name in DUMP_COLUMNS],
         DISPLAY_ABSENT,
-        F.when(~is_ok, F.col("line_text")).alias("line_text"),
+        F.when(F.col("status") != OK, F.col("line_text")).alias("line_text"),
     )
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from toposift.functions.text import grams
 from toposift.operators.geocoding import spellings
-from toposift.operators.joins import never_broadcast, skew_join, spread, with_group_size
+from toposift.operators.joins import facing_exploded, never_broadcast, skew_join, spread
 from toposift.operators.names import best_name
 from toposift.sources.scratch import materialize
 
@@ -34,8 +34,9 @@ def _rarest_first(names: DataFrame) -> DataFrame:
     """Per name `id`, its `line` of grams from rare to common, hashed with the name's country."""
     occurrences = names.select("id", "cc_ft", F.explode(_padded_grams("key")).alias("gram"))
     hashed = occurrences.select("id", F.xxhash64("cc_ft", "gram").alias("gram"))
-    line = F.sort_array(F.collect_list(F.struct("names", "gram")))["gram"].alias("line")
-    return with_group_size(hashed, ["gram"], "names").groupBy("id").agg(line)
+    counts = facing_exploded(materialize(hashed.groupBy("gram").count(), "grams"))
+    line = F.sort_array(F.collect_list(F.struct("count", "gram")))["gram"].alias("line")
+    return skew_join(hashed, counts, ["gram"]).groupBy("id").agg(line)
 
 
 def _classes(size: Column) -> Column:
@@ -89,7 +90,8 @@ def similar_keys(keys: DataFrame, threshold: float = MIN_SIMILARITY) -> DataFram
     )
     in_order = F.expr("small_size < large_size OR small_size = large_size AND small < large")
     close_in_size = F.col("small_size") >= F.col("large_size") * threshold - _SLACK
-    pairs = met.where(in_order & close_in_size).select("small", "large").distinct()
+    pairs = met.where(in_order & close_in_size).select("small", "large")
+    pairs = spread(pairs, "small", "large").distinct()
 
     pairs = skew_join(pairs, names.selectExpr("id AS small", "cc_ft", "key AS one"), ["small"])
     partners = names.selectExpr("id AS large", "cc_ft", "key AS other")
