@@ -30,7 +30,7 @@ def test_build_look_up_and_export(spark, run, example, tmp_path, output):
     assert tuples(Store(spark, output).read("Invalid_Requests")) == [("2", "(")]
 
     run("export", output, output, "--format", "csv")
-    assert "Country_Exports/GuineaBissau" in json.loads(run("contents", output))["tables"]
+    assert "exports/GuineaBissau" in json.loads(run("contents", output))["tables"]
 
 
 def test_list_the_subdivisions_of_a_country(run, example):
@@ -43,6 +43,11 @@ def test_run_a_ready_made_query(spark, run, output):
     assert Store(spark, output).read("top_designations").count() == 10
 
 
+def test_an_invalid_pattern_is_reported_without_a_traceback(spark, capsys, example):
+    assert main(["country", example.codes, example.countries, "(east"], spark) == 1
+    assert "no valid regular expression" in capsys.readouterr().err
+
+
 def test_a_missing_input_is_reported_without_a_traceback(spark, capsys, output):
     assert main(["lookup", output], spark) == 1
     assert "holds no table All_Admin_Divisions" in capsys.readouterr().err

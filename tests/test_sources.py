@@ -128,6 +128,8 @@ def test_upserts_replace_whole_keys_and_are_folded(spark, output, monkeypatch):
         expected = [row for row in expected if row[0] not in replaced] + rows
         assert set(tuples(store.read("T"))) == set(expected)
         assert len(store.current().tables["T"].patches) <= 2
+    store.compact()
+    assert set(tuples(spark.read.parquet(store.current().path("T")))) == set(expected)
 
 
 def test_working_space_lies_in_the_shared_folder(spark):

@@ -148,6 +148,11 @@ def query(spark: SparkSession, args: Arguments) -> None:
     _publish(spark, args, {args.name: all_queries()[args.name](spark, args.tables)})
 
 
+def compact(spark: SparkSession, args: Arguments) -> None:
+    """Rewrite the tables that updates or streams have patched as plain folders."""
+    Store(spark, args.output).compact()
+
+
 def contents(spark: SparkSession, args: Arguments) -> None:
     """Show where the current tables of an output folder lie, and which folders are unused."""
     store = Store(spark, args.output)
@@ -190,6 +195,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     options = command(query, "tables", "output", formats=True)
     options.add_argument("name", choices=all_queries(), metavar="name", help="%(choices)s")
+    command(compact, "output")
     command(contents, "output")
     return parser
 

@@ -13,6 +13,10 @@ class MissingColumnsError(ToposiftError, ValueError):
     """An input lacks columns that the job needs."""
 
 
+class InvalidPatternError(ToposiftError, ValueError):
+    """A search pattern is no valid regular expression."""
+
+
 class NoSharedFolderError(ToposiftError):
     """The cluster names no folder that every executor can reach."""
 

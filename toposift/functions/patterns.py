@@ -1,8 +1,9 @@
 """What can be told about a search pattern before it is run."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from toposift.errors import InvalidPatternError
 from toposift.functions.values import ColumnOrName, as_column
 
 # Java flags that give Perl's behaviour: Unicode classes, and only a line feed ends a line.
@@ -28,6 +29,11 @@ def is_valid_pattern(pattern: ColumnOrName) -> Column:
     return compiled.isNotNull()
 
 
+def require_valid_pattern(spark: SparkSession, pattern: str) -> None:
+    if not spark.range(1).select(is_valid_pattern(F.lit(pattern))).first()[0]:
+        raise InvalidPatternError(f"{pattern!r} is no valid regular expression")
+
+
 def fold_case(text: ColumnOrName) -> Column:
     """Map any two letters that a case-insensitive pattern treats alike to the same text."""
     # Lower-casing İ leaves a combining dot. Dropping it between the two steps also keeps Catalyst

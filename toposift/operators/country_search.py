@@ -7,7 +7,12 @@ The upper-cased query is tried as a country code (tier 1), then as a pattern in
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from toposift.functions.patterns import MATCH_CASE, is_valid_pattern, quote_pattern
+from toposift.functions.patterns import (
+    MATCH_CASE,
+    is_valid_pattern,
+    quote_pattern,
+    require_valid_pattern,
+)
 from toposift.functions.text import name_key, trim_space
 from toposift.functions.values import or_zero
 from toposift.operators.division_search import first_value
@@ -41,6 +46,7 @@ def match_country_name(subdivisions: DataFrame, query: str, column: str) -> Data
 
 def search_country(subdivisions: DataFrame, query: str) -> DataFrame:
     """The matches of one query."""
+    require_valid_pattern(subdivisions.sparkSession, query.upper())
     tier = F.when(_is_code(query), CODE_TIER)
     for number, column in NAME_TIERS.items():
         tier = tier.when(_is_in_name(query, column), number)

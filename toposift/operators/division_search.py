@@ -9,7 +9,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from toposift.functions.patterns import IGNORE_CASE, is_valid_pattern, quote_pattern
+from toposift.functions.patterns import (
+    IGNORE_CASE,
+    is_valid_pattern,
+    quote_pattern,
+    require_valid_pattern,
+)
 from toposift.functions.values import or_zero
 from toposift.operators.joins import skew_join
 from toposift.operators.master import SORT_COLUMNS, master_order, sort_divisions
@@ -43,6 +48,7 @@ def divisions_by_level(master: DataFrame, level: str) -> DataFrame:
 
 def divisions_by_name(master: DataFrame, pattern: str) -> DataFrame:
     """The rows in whose name the regular expression is found, whatever the case."""
+    require_valid_pattern(master.sparkSession, pattern)
     return master.where(F.col("administrative_name").rlike(IGNORE_CASE + pattern))
 
 

@@ -90,7 +90,7 @@ def _count_divisions(closest: DataFrame, postings: DataFrame) -> DataFrame:
     listed = skew_join(postings, others, ["scope", "key"])
     counted = postings.withColumnRenamed("key", "common_key")
     further = (
-        listed.join(counted, ["scope", "common_key", "ufi"], "left_anti")
+        skew_join(listed, counted, ["scope", "common_key", "ufi"], "left_anti")
         .groupBy(*_QUESTION)
         .agg(F.count_distinct("ufi").alias("further"))
     )

@@ -46,12 +46,16 @@ def project_divisions(joined: DataFrame) -> DataFrame:
     return joined.withColumnsRenamed(PUBLISHED_NAMES).select(*MASTER_COLUMNS)
 
 
+def attach_countries(divisions: DataFrame, countries: DataFrame) -> DataFrame:
+    """Turn divisions into master rows."""
+    return project_divisions(join_division_country(divisions, countries))
+
+
 def build_divisions(
     names: DataFrame, countries: DataFrame, profile: Profile = LENIENT
 ) -> DataFrame:
     """Build the master from a names dump: one scan, one shuffle and a join with the countries."""
-    divisions = best_name(select_candidates(names, profile))
-    return project_divisions(join_division_country(divisions, countries))
+    return attach_countries(best_name(select_candidates(names, profile)), countries)
 
 
 def build_divisions_strict(names: DataFrame, countries: DataFrame) -> DataFrame:
@@ -75,7 +79,8 @@ def number_divisions(master: DataFrame) -> DataFrame:
 def preview_divisions(master: DataFrame, n: int = 5) -> DataFrame:
     """The first rows of the master, as a quick look after a build."""
     shown = master.select(*SORT_COLUMNS, "latitude", "longitude")
-    return top(shown, master_order(), n, "sort_no").drop("unique_feature_id")
+    first = top(shown, master_order(), n, "sort_no").drop("unique_feature_id")
+    return first.withColumn("sort_no", F.col("sort_no").cast("bigint"))
 
 
 def slice_level(master: DataFrame, *levels: str) -> DataFrame:

@@ -61,9 +61,9 @@ def filter_display_present(names: DataFrame) -> DataFrame:
     return names.where(passes_display(names, LENIENT))
 
 
-def filter_coordinates(names: DataFrame) -> DataFrame:
-    """Keep the names with two numeric coordinates, and add these as `latitude` and `longitude`."""
-    return names.where(rules.has_coordinates()).withColumns(
+def with_position(names: DataFrame) -> DataFrame:
+    """Add `latitude` and `longitude`, which hold for the names that pass the coordinate test."""
+    return names.withColumns(
         {
             "latitude": F.col("lat_dd").try_cast("double"),
             "longitude": F.col("long_dd").try_cast("double"),
@@ -71,6 +71,11 @@ def filter_coordinates(names: DataFrame) -> DataFrame:
     )
 
 
+def filter_coordinates(names: DataFrame) -> DataFrame:
+    """Keep the names with two numeric coordinates, and add these as numbers."""
+    return with_position(names.where(rules.has_coordinates()))
+
+
 def preference(names: DataFrame, profile: Profile) -> Column:
     """A struct that is least for a feature's best name. Without line numbers, ids break ties."""
     return F.struct(
@@ -102,13 +107,14 @@ def first_filled(column: str, order: str = "preference") -> Column:
     return F.expr(f"min_by(`{column}`, IF(`{column}` IS NULL, NULL, `{order}`)) AS `{column}`")
 
 
-def best_name(candidates: DataFrame) -> DataFrame:
+def best_name(candidates: DataFrame, *apart_by: str) -> DataFrame:
     """One division per feature, each column filled from the best candidate that has a value.
 
     A winner without a language thus inherits a loser's. The aggregate is partial before its
     shuffle, so a feature may have any number of names, and it works on a stream as it is.
+    Candidates that differ in the columns `apart_by` do not compete.
     """
-    return candidates.groupBy("ufi").agg(
+    return candidates.groupBy("ufi", *apart_by).agg(
         *[first_filled(column) for column in FEATURE_COLUMNS], F.count("*").alias("candidates")
     )
 

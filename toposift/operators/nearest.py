@@ -14,19 +14,24 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from toposift.functions import geo
-from toposift.operators.joins import skew_join, spread
+from toposift.operators.joins import never_broadcast, skew_join, spread
 from toposift.operators.ranking import number_rows, top_per_group
 
-BOX_SIZE = 16
+# A box holds 2 ** BOX_BITS boxes of the level below.
+BOX_BITS = 4
 
 # A probe starts by looking at all the outermost boxes of its group, which are about this few.
 OUTER_BOXES = 64
 
+# A level is broadcast if the counts of the targets prove that it has no more boxes than this.
+BROADCAST_BOXES = 250_000
+
 _PROBE, _POINT, _LOW, _HIGH = "probe_", "point_", "low_", "high_"
 
 
 def _parent() -> Column:
-    return F.expr(f"box DIV {BOX_SIZE}")
+    # A division could be null. The filters inferred from that would keep levels from sharing work.
+    return F.shiftright("box", BOX_BITS)
 
 
 def _innermost_boxes(points: DataFrame, by: Sequence[str], k: int) -> DataFrame:
@@ -62,14 +67,19 @@ def _enclosing_boxes(boxes: DataFrame, by: Sequence[str], k: int) -> DataFrame:
 
 def _nested_boxes(points: DataFrame, by: Sequence[str], k: int) -> tuple[list[DataFrame], int]:
     """The levels from the targets outward, and about how many outermost boxes a group has."""
-    widest = points.groupBy(*by).count().agg(F.max("count")).first()[0] or 0
-    if by and widest <= OUTER_BOXES:
-        return [points], widest
-    levels = [_innermost_boxes(points, by, k)]
+    sizes = points.groupBy(*by).count().agg(F.count("*"), F.sum("count"), F.max("count"))
+    groups, total, widest = (size or 0 for size in sizes.first())
+    levels = [points if by and widest <= OUTER_BOXES else _innermost_boxes(points, by, k)]
     while widest > OUTER_BOXES:
         levels.append(_enclosing_boxes(levels[-1], by, k))
-        widest //= BOX_SIZE
-    return levels, widest
+        widest >>= BOX_BITS
+
+    # Left to itself, Spark may broadcast the probes and descend in the one task of a small level.
+    def marked(height: int, boxes: DataFrame) -> DataFrame:
+        at_most = (total >> (BOX_BITS * height)) + groups
+        return F.broadcast(boxes) if at_most <= BROADCAST_BOXES else never_broadcast(boxes)
+
+    return [marked(height, boxes) for height, boxes in enumerate(levels)], widest
 
 
 def _promising(visits: DataFrame, search: Sequence[str]) -> DataFrame:

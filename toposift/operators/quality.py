@@ -9,66 +9,75 @@ from toposift.functions import rules
 from toposift.functions.values import blank_markers, holds, normalize_missing, or_zero
 from toposift.operators.joins import broadcast_if_small
 from toposift.operators.names import (
+    best_name,
     filter_administrative,
     first_filled,
     passes_display,
     preference,
+    with_position,
 )
 from toposift.operators.ranking import top, top_per_group
 from toposift.profiles import PROFILES, Profile
 from toposift.schemas import DUMP_COLUMNS
 
+# A name that has passed so many filters counts toward the stages up to that one.
 _NAME_STAGES = ("names_loaded", "administrative", "displayable", "with_coordinates")
+_ALL_FILTERS = len(_NAME_STAGES) - 1
+
 FUNNEL_COUNTS = ("countries_loaded", *_NAME_STAGES, "features", "master_rows")
 
 
-def _feature_funnels(names: DataFrame, profiles: Sequence[Profile]) -> DataFrame:
-    """Per profile and feature: its rows after each filter, and the country it ends up with."""
-    marked = names.withColumns(
-        {"is_administrative": rules.is_administrative(), "is_located": rules.has_coordinates()}
-    )
+def tally_build(names: DataFrame, profiles: Sequence[Profile]) -> DataFrame:
+    """Each profile's divisions, along with a count of what it drops, from one scan and shuffle.
+
+    The dropped names come as a few rows without a `ufi`, one for each number of filters `passed`.
+    Of those rows only the count in `candidates` means anything.
+    """
 
-    def stages(profile: Profile) -> Column:
+    def verdict(profile: Profile) -> Column:
         shown = F.col("is_administrative") & passes_display(names, profile)
-        kept = shown & F.col("is_located")
-        with_country = F.when(kept & F.col("cc_ft").isNotNull(), preference(names, profile))
+        passed = (
+            F.when(shown & F.col("is_located"), _ALL_FILTERS)
+            .when(shown, 2)
+            .when(F.col("is_administrative"), 1)
+            .otherwise(0)
+        )
         return F.struct(
             F.lit(profile.name).alias("profile"),
-            F.count("*").alias("names_loaded"),
-            F.count_if("is_administrative").alias("administrative"),
-            F.count_if(shown).alias("displayable"),
-            F.count_if(kept).alias("with_coordinates"),
-            F.min_by("cc_ft", with_country).alias("cc_ft"),
+            passed.alias("passed"),
+            preference(names, profile).alias("preference"),
         )
 
-    funnels = marked.groupBy("ufi").agg(F.array(*map(stages, profiles)).alias("funnels"))
-    return funnels.select("ufi", F.inline("funnels"))
+    tests = {"is_administrative": rules.is_administrative(), "is_located": rules.has_coordinates()}
+    judged = (
+        with_position(names.withColumns(tests))
+        .select("*", F.inline(F.array(*map(verdict, profiles))))
+        .withColumn("ufi", F.when(F.col("passed") == _ALL_FILTERS, F.col("ufi")))
+    )
+    return best_name(judged, "profile", "passed")
 
 
-def quality_funnel(
-    names: DataFrame, countries: DataFrame, profiles: Sequence[Profile] = PROFILES
-) -> DataFrame:
-    """One row per profile with the rows left after each stage of a build, from a single scan.
+def count_stages(tally: DataFrame, countries: DataFrame, profiles: Sequence[Profile]) -> DataFrame:
+    """From `tally_build`, one row per profile with the rows left after each stage.
 
     `retained_pct` is the master's size as a share of the names that passed the filters.
     """
     listed = broadcast_if_small(countries.groupBy("country_code").agg(F.count("*").alias("listed")))
-    is_feature = F.col("ufi").isNotNull() & (F.col("with_coordinates") > 0)
-    features = (
-        _feature_funnels(names, profiles)
-        .join(listed, F.col("cc_ft").eqNullSafe(F.col("country_code")), "left")
-        .select(
-            "profile",
-            *_NAME_STAGES,
-            F.when(is_feature, 1).alias("features"),
-            F.when(is_feature, F.coalesce("listed", F.lit(1))).alias("master_rows"),
-        )
+    is_division = F.col("ufi").isNotNull()
+    counts = tally.join(listed, F.col("cc_ft").eqNullSafe(F.col("country_code")), "left").select(
+        "profile",
+        *[
+            F.when(F.col("passed") >= filters, F.col("candidates")).alias(stage)
+            for filters, stage in enumerate(_NAME_STAGES)
+        ],
+        F.when(is_division, 1).alias("features"),
+        F.when(is_division, F.coalesce("listed", F.lit(1))).alias("master_rows"),
     )
     loaded = countries.agg(F.count("*").alias("countries_loaded")).withColumn(
         "profile", F.explode(F.lit([profile.name for profile in profiles]))
     )
     totals = (
-        features.unionByName(loaded, allowMissingColumns=True)
+        counts.unionByName(loaded, allowMissingColumns=True)
         .groupBy("profile")
         .agg(*[or_zero(F.sum(count)).alias(count) for count in FUNNEL_COUNTS])
     )
@@ -76,6 +85,13 @@ def quality_funnel(
     return totals.withColumn("retained_pct", retained)
 
 
+def quality_funnel(
+    names: DataFrame, countries: DataFrame, profiles: Sequence[Profile] = PROFILES
+) -> DataFrame:
+    """One row per profile with the rows left after each stage of a build."""
+    return count_stages(tally_build(names, profiles), countries, profiles)
+
+
 def coverage_ratio(names: DataFrame, countries: DataFrame, profile: Profile) -> DataFrame:
     """The share of the filtered names that is left after deduplication, in percent."""
     return quality_funnel(names, countries, [profile]).select("profile", "retained_pct")

@@ -6,11 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from toposift.concurrency import run_together
-from toposift.functions.values import blank_markers
 from toposift.operators import summaries
-from toposift.operators.master import build_divisions, master_order, slice_level, sort_divisions
-from toposift.operators.names import administrative_names
-from toposift.operators.quality import quality_funnel
+from toposift.operators.master import attach_countries, master_order, slice_level, sort_divisions
+from toposift.operators.quality import count_stages, tally_build
 from toposift.profiles import LENIENT, Profile
 from toposift.schemas import LEVELS, MASTER_SCHEMA
 from toposift.sources.readers import read_countries, read_names
@@ -108,20 +106,17 @@ def add_division_report(
     """Check the inputs, then write the report into a release and note its figures there."""
     spark = release.store.spark
     countries = read_countries(spark, countries_path)
-    stored = read_names(spark, names_path, required=profile.required_columns, markers=())
-
-    def write_tables() -> dict:
-        built = build_divisions(administrative_names(stored), countries, profile)
-        master = materialize(built, "master")
-        closing, _ = run_together(
-            spark, lambda: closing_figures(master), lambda: _add_tables(release, master, format)
-        )
-        return closing
-
-    def count_stages() -> dict:
-        return quality_funnel(blank_markers(stored), countries, [profile]).first().asDict()
-
-    closing, stages = run_together(spark, write_tables, count_stages)
+    names = read_names(spark, names_path, required=profile.required_columns)
+
+    # The dump is read this once; every table and figure comes from the tally.
+    tally = materialize(tally_build(names, [profile]), "divisions")
+    master = attach_countries(tally.dropna(subset="ufi"), countries)
+    _, closing, stages = run_together(
+        spark,
+        lambda: _add_tables(release, master, format),
+        lambda: closing_figures(master),
+        lambda: count_stages(tally, countries, [profile]).first().asDict(),
+    )
     figures = release.notes["figures"] = {"stages": stages, **closing}
     logger.info("division report in %s: %s", release.store.root, figures)
     return figures

@@ -13,7 +13,7 @@ from toposift.schemas import MASTER_COLUMNS, MASTER_SCHEMA
 from toposift.sources.scratch import materialize
 from toposift.sources.store import Release, Snapshot, Store
 
-EXPORTS = "Country_Exports/"
+EXPORTS = "exports/"
 
 
 def _export_tables(stored: Snapshot) -> list[str]:

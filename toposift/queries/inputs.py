@@ -6,7 +6,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from toposift.functions.values import blank_markers
-from toposift.operators.master import join_division_country, project_divisions
+from toposift.operators.master import attach_countries
 from toposift.operators.names import (
     administrative_names,
     best_name,
@@ -56,7 +56,7 @@ class Inputs:
 
     @cached_property
     def master(self) -> DataFrame:
-        return project_divisions(join_division_country(self.divisions, self.countries))
+        return attach_countries(self.divisions, self.countries)
 
     @cached_property
     def gazetteer(self) -> DataFrame:

@@ -19,6 +19,15 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
+    def matches_any(self, pattern: str) -> bool:
+        """Whether a path, which may have wildcards, names anything."""
+        return bool(self._system.globStatus(self._path(pattern)))
+
+    def last_match(self, pattern: str) -> str | None:
+        """The last path in sorted order that a pattern with wildcards names."""
+        matches = self._system.globStatus(self._path(pattern))
+        return matches[-1].getPath().toString() if matches else None
+
     def children(self, folder: str) -> list[str]:
         """The names in a folder, sorted; none if the folder does not exist."""
         if not self.exists(folder):

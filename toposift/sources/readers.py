@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from toposift.errors import MissingColumnsError, MissingInputError
@@ -16,17 +16,18 @@ from toposift.schemas import (
     ID_COLUMNS,
     SUBDIVISION_COLUMNS,
 )
+from toposift.sources.files import Files
 
-_NOTHING_TO_READ = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
-
-def load(reader: DataFrameReader, path: str) -> DataFrame:
+def load(spark: SparkSession, path: str, format: str, **options) -> DataFrame:
     """Load a path, with a plain error if nothing is there."""
+    if not Files(spark, path).matches_any(path):
+        raise MissingInputError(f"no input at {path}")
     try:
-        return reader.load(path)
+        return spark.read.load(path, format, **options)
     except AnalysisException as error:
-        if error.getCondition() in _NOTHING_TO_READ:
-            raise MissingInputError(f"no input at {path}") from None
+        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+            raise MissingInputError(f"no {format} files in {path}") from None
         raise
 
 
@@ -43,11 +44,9 @@ def read_table(
     `multi_line` allows line breaks within quotes, at the price of one task per file.
     """
     if is_parquet(path):
-        return load(spark.read.format("parquet"), path)
-    reader = spark.read.format("csv").options(
-        header=True, sep=separator, escape='"', enforceSchema=False, multiLine=multi_line
-    )
-    return load(reader, path)
+        return load(spark, path, "parquet")
+    dialect = {"sep": separator, "escape": '"', "multiLine": multi_line}
+    return load(spark, path, "csv", header=True, enforceSchema=False, **dialect)
 
 
 def require_columns(rows: DataFrame, columns: Sequence[str], source: str) -> DataFrame:
@@ -96,7 +95,7 @@ def read_names_strict(spark: SparkSession, path: str, **options) -> DataFrame:
 
 def read_changes(spark: SparkSession, path: str) -> DataFrame:
     """Read a Parquet feed of edits, with its values as they are stored."""
-    return require_columns(load(spark.read.format("parquet"), path), CHANGE_COLUMNS, path)
+    return require_columns(load(spark, path, "parquet"), CHANGE_COLUMNS, path)
 
 
 def _read_code_list(

@@ -213,11 +213,10 @@ class Store:
         return f"{self.root}/{folder}"
 
     def current(self) -> Snapshot:
-        manifests = self.files.children(self.resolve(_MANIFESTS))
-        newest = max((name for name in manifests if name.endswith(".json")), default=None)
+        newest = self.files.last_match(self.resolve(f"{_MANIFESTS}/[0-9]*.json"))
         if newest is None:
             return Snapshot(self, 0, {}, {})
-        manifest = json.loads(self.files.read_text(self.resolve(f"{_MANIFESTS}/{newest}")))
+        manifest = json.loads(self.files.read_text(newest))
         tables = {name: Table(**entry) for name, entry in manifest["tables"].items()}
         return Snapshot(self, manifest["number"], tables, manifest["notes"])
 
@@ -233,6 +232,13 @@ class Store:
         yield release
         self._publish(release)
 
+    def compact(self) -> None:
+        """Publish every table that has additions or patches anew, as one plain folder."""
+        with self.release() as release:
+            for name, table in list(release.tables.items()):
+                if len(table.folders) > 1:
+                    release.write(name, release.read(name), table.format)
+
     def unused_folders(self) -> list[str]:
         """Folders of superseded or stopped releases that no current table reads from."""
         tables = self.current().tables.values()

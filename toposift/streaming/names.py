@@ -4,16 +4,20 @@ A better name or a newer change may come at any time, so these jobs set no water
 is one small row per feature, name or change, and each batch writes only the rows it altered.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from toposift.operators.changes import change_activity, latest_changes
+from toposift.functions.values import microseconds, utc_day
+from toposift.operators.changes import is_valid_change, latest_changes
 from toposift.operators.names import administrative_names, best_name, usable_names
 from toposift.operators.summaries import country_level_counts
 from toposift.plans.division_report import MASTER_TABLE
 from toposift.plans.updates import merge_into_master, start_from_dump
 from toposift.sources.store import Release, Store
+from toposift.streaming.repeats import once_each
 from toposift.streaming.runner import start_into_store
 
 BEST_NAMES_TABLE = "Best_Names"
@@ -21,6 +25,9 @@ NAME_STATES_TABLE = "Name_States"
 ACTIVITY_TABLE = "Change_Activity"
 COUNTS_TABLE = "Country_Level_Counts"
 
+# A change is late if it is published more than this long after it was made.
+LATE_AFTER = timedelta(hours=24)
+
 
 def _keep_table(
     updates: DataFrame, output: str, table: str, key: list[str], interval: str | None
@@ -48,6 +55,22 @@ def keep_name_states(
     return _keep_table(states, output, NAME_STATES_TABLE, ["uni"], interval)
 
 
+def change_activity(changes: DataFrame) -> DataFrame:
+    """Changes per UTC day and kind, and how many came late. Each counts once."""
+    once = changes.select(
+        "change_id",
+        "published_at",
+        utc_day("changed_at").alias("change_day"),
+        F.when(is_valid_change(), F.col("op")).otherwise("invalid").alias("change_kind"),
+        (F.unix_micros("published_at") - F.unix_micros("changed_at")).alias("delay"),
+    ).transform(once_each, "change_id")
+    return once.groupBy("change_day", "change_kind").agg(
+        F.count("*").alias("changes"),
+        F.count_if(F.col("delay") > microseconds(LATE_AFTER)).alias("late_changes"),
+        F.max("published_at").alias("last_published_at"),
+    )
+
+
 def keep_change_activity(
     changes: DataFrame, output: str, interval: str | None = None
 ) -> StreamingQuery:

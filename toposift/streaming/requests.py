@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from toposift.functions.values import microseconds, utc_day
 from toposift.operators.country_search import answer_requests
 from toposift.sources.store import Release, Store
+from toposift.streaming.repeats import once_each
 from toposift.streaming.runner import start_into_store
 
 ANSWERS_TABLE = "Country_Answers"
@@ -31,9 +32,8 @@ def keep_country_answers(
     requests: DataFrame, subdivisions: DataFrame, output: str, interval: str | None = None
 ) -> StreamingQuery:
     """Append the answer to each country query, and recount the days that a batch adds to."""
-    once = requests.select(
-        "request_id", "caller_id", "query_text", utc_day("requested_at").alias("request_day")
-    ).dropDuplicates(["request_id"])
+    day = utc_day("requested_at").alias("request_day")
+    once = once_each(requests.select("request_id", "caller_id", "query_text", day), "request_id")
 
     def apply(release: Release, batch: DataFrame) -> None:
         answers = answer_requests(subdivisions, batch, "request_day", "caller_id")
@@ -53,13 +53,16 @@ def caller_slots(requests: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame
     All requests of a slot belong to one session, so even the busiest caller comes down to a few
     dozen rows a day.
     """
-    once = requests.dropna(subset="caller_id").dropDuplicates(["request_id"])
+    identified = requests.dropna(subset="caller_id").select(
+        "request_id", "caller_id", "requested_at", (F.col("req_name") != "").alias("by_name")
+    )
+    once = once_each(identified, "request_id")
     slot = F.window("requested_at", f"{microseconds(gap)} microseconds")["start"].alias("slot")
     return once.groupBy("caller_id", slot).agg(
         F.min("requested_at").alias("started_at"),
         F.max("requested_at").alias("ended_at"),
         F.count("*").alias("requests"),
-        F.count_if(F.col("req_name") != "").alias("name_searches"),
+        F.count_if("by_name").alias("name_searches"),
     )
 
 
