@@ -36,7 +36,8 @@ def _local_leaders(edges: DataFrame, step: int) -> DataFrame:
     return drawn.mapInArrow(offer, "node bigint, leader bigint")
 
 
-def _choose_leaders(edges: DataFrame, step: int) -> DataFrame:
+def choose_leaders(edges: DataFrame, step: int = 0) -> DataFrame:
+    """Give each `node` a `leader`. Nodes with the same one are connected; others may be too."""
     luckiest = F.min_by("leader", F.xxhash64(F.lit(step), "leader")).alias("leader")
     return _local_leaders(edges, step).groupBy("node").agg(luckiest)
 
@@ -61,7 +62,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = materialize(edges.select("a", "b"), "edges")
     steps = []
     while True:
-        steps.append(materialize(_choose_leaders(edges, len(steps)), "leaders"))
+        steps.append(materialize(choose_leaders(edges, len(steps)), "leaders"))
         edges = materialize(_merge_nodes(edges, steps[-1]), "edges")
         if edges.isEmpty():
             break

@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from toposift.functions import geo
-from toposift.operators.components import connected_components
+from toposift.functions.values import holds
+from toposift.operators.components import choose_leaders, connected_components
 from toposift.operators.joins import skew_join, spread
 from toposift.operators.nearest import nearest
 from toposift.sources.scratch import materialize
@@ -64,6 +65,15 @@ def pairs_within(points: DataFrame, radius_m: int, by: Sequence[str] = ()) -> Da
     return measured.where(F.col("distance_m") <= radius_m)
 
 
+def _unsettled(pairs: DataFrame) -> DataFrame:
+    """The pairs of cells that are neither linked nor plainly connected by way of other cells."""
+    leaders = materialize(choose_leaders(pairs.where("linked")), "leaders")
+    unlinked = pairs.where("NOT linked")
+    for end in ("a", "b"):
+        unlinked = unlinked.join(leaders.toDF(end, f"leader_{end}"), end, "left")
+    return unlinked.where(~holds(F.col("leader_a") == F.col("leader_b"))).select("a", "b")
+
+
 def _cell_links(
     cells: DataFrame, members: DataFrame, by: Sequence[str], radius_m: int
 ) -> DataFrame:
@@ -76,7 +86,7 @@ def _cell_links(
     pairs = materialize(nearby.select(*ends, (_distance() <= radius_m).alias("linked")), "cells")
 
     # Where the cells' first points do not settle it, each point of one looks into the other.
-    unsettled = pairs.where(~F.col("linked"))
+    unsettled = materialize(_unsettled(pairs), "cells")
     probes = skew_join(members.withColumnRenamed("cell", "a"), unsettled, ["a"])
     targets = skew_join(members.withColumnRenamed("cell", "b"), unsettled, ["b"], "left_semi")
     reached = nearest(probes, targets, by=["b"], within_m=radius_m)
