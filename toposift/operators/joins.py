@@ -10,9 +10,13 @@ BROADCAST_LIMIT_BYTES = 10 * 1024 * 1024
 _KEY_HASH = "_key_hash"
 
 
+def planned_bytes(rows: DataFrame) -> int:
+    """The size that Spark derives for the rows from the files they come from."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def _is_small(rows: DataFrame) -> bool:
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= BROADCAST_LIMIT_BYTES
+    return planned_bytes(rows) <= BROADCAST_LIMIT_BYTES
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from toposift.operators.joins import planned_bytes
 from toposift.sources.readers import read_table
 from toposift.sources.scratch import materialize, scratch_path
 from toposift.sources.store import Release, Store
@@ -13,6 +14,9 @@ from toposift.sources.store import Release, Store
 LAST_BATCH = "last_stream_batch"
 REPLAY_BATCHES = 3
 
+# A replay uses the session's shuffle partitions, but no more than one for so many stored bytes.
+LEAST_PARTITION_BYTES = 128 * 1024
+
 _PARTITIONS = "spark.sql.shuffle.partitions"
 
 
@@ -27,12 +31,12 @@ def follow_folder(
 
 
 def _with_partitions(spark: SparkSession, partitions: int) -> SparkSession:
-    """A session like this one, but with at most so many shuffle partitions."""
+    """A session like this one, but with so many shuffle partitions."""
     sized = spark.newSession()
     for key, value in spark.conf.getAll.items():
         if sized.conf.isModifiable(key):
             sized.conf.set(key, value)
-    sized.conf.set(_PARTITIONS, min(partitions, int(spark.conf.get(_PARTITIONS))))
+    sized.conf.set(_PARTITIONS, partitions)
     return sized
 
 
@@ -45,12 +49,13 @@ def replay_table(
     Every batch commits every partition of a stream's state, so their number follows the table.
     """
     table = read_table(spark, path)
-    splits = max(table.rdd.getNumPartitions(), 1)
+    worthwhile = planned_bytes(table) // LEAST_PARTITION_BYTES + 1
+    partitions = min(worthwhile, int(spark.conf.get(_PARTITIONS)))
     if len(table.inputFiles()) < batches:
         path = scratch_path(spark, "replay")
-        table.repartitionByRange(batches * splits, arrival).write.parquet(path)
+        table.repartitionByRange(batches * partitions, arrival).write.parquet(path)
         table = spark.read.schema(table.schema).parquet(path)
-    sized = _with_partitions(spark, batches * splits)
+    sized = _with_partitions(spark, partitions)
     return follow_folder(sized, path, math.ceil(len(table.inputFiles()) / batches))
 
 
