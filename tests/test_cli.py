@@ -31,6 +31,8 @@ def test_build_look_up_and_export(spark, run, example, tmp_path, output):
 
     run("export", output, output, "--format", "csv")
     assert "exports/GuineaBissau" in json.loads(run("contents", output))["tables"]
+    refreshed = run("export", output, output, "--changed-only").splitlines()
+    assert sorted(refreshed[1:]) == ["Guinea\tkept\t2\t2", "GuineaBissau\tkept\t3\t3"]
 
 
 def test_list_the_subdivisions_of_a_country(run, example):
@@ -38,6 +40,19 @@ def test_list_the_subdivisions_of_a_country(run, example):
     assert [line.split("\t")[3:5] for line in listed[1:]] == [["BB-01", "Coast"]]
 
 
+def test_report_on_subdivisions_and_resolve_many_queries(spark, run, example, tmp_path, output):
+    figures = json.loads(run("subdivisions", example.codes, example.countries, output))
+    assert figures["statistics"]["specific_entries"] == 4
+
+    queries = tmp_path / "queries.csv"
+    queries.write_text("request_id,query_text\n1,guinea\n2,bbb\n")
+    run("countries", example.codes, example.countries, str(queries), output)
+    run("compact", output)
+    stored = Store(spark, output).current()
+    assert tuples(stored.read("Resolved_Countries"), "status") == [("ambiguous",), ("ok",)]
+    assert stored.read("Listed_Subdivisions").count() == 3 + 1
+
+
 def test_run_a_ready_made_query(spark, run, output):
     run("query", sample_folder("sf0.001"), output, "top_designations")
     assert Store(spark, output).read("top_designations").count() == 10

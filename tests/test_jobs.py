@@ -15,6 +15,7 @@ from toposift.plans import exports, ingest
 from toposift.plans.subdivision_report import run_subdivision_report
 from toposift.queries.inputs import Inputs
 from toposift.schemas import DUMP_COLUMNS, ESSENTIAL_COLUMNS, MASTER_SCHEMA
+from toposift.sources.files import Files
 from toposift.sources.store import FORMATS
 
 SUMMARIES = {"Country_Summary", "Top_30_Countries"}
@@ -92,8 +93,12 @@ def test_exports_need_a_stored_master(spark, tmp_path, output):
         exports.run_country_exports(spark, str(tmp_path / "no_report"), output)
 
 
-@pytest.mark.parametrize("format", FORMATS)
-def test_exports_lose_nothing_and_replace_earlier_ones(spark, output, format):
+@pytest.mark.parametrize("format, ascii_only", [("parquet", False), ("csv", False), ("csv", True)])
+def test_exports_lose_nothing_and_replace_earlier_ones(
+    spark, output, monkeypatch, format, ascii_only
+):
+    if ascii_only:
+        monkeypatch.setattr(Files, "takes_unicode_names", lambda _: False)
     exports.write_by_country(master_of(spark, ("Gone", "x")), output, format)
     countries = ["A-B", "A/B", "A-B", "???", "007", " Côte\td'Or ", "../up"]
     master = master_of(spark, *[(country, ' "a",\tb ') for country in [*countries, None]])

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, frame, tuples
 from toposift import build_divisions, build_subdivisions
 from toposift.functions.patterns import IGNORE_CASE, MATCH_CASE, is_valid_pattern
-from toposift.operators import country_search, division_search
+from toposift.operators import country_search, division_search, joins
 from toposift.operators.pattern_join import join_patterns
 from toposift.sources.readers import read_countries, read_names, read_subdivisions
 
@@ -23,8 +23,13 @@ def subdivisions(spark, example):
     return build_subdivisions(read_subdivisions(spark, example.codes), countries)
 
 
-@pytest.mark.parametrize("flags, few_rows", [(IGNORE_CASE, False), (MATCH_CASE, True)])
-def test_the_pattern_join_equals_trying_all_pairs(spark, flags, few_rows):
+@pytest.mark.parametrize(
+    "flags, few_rows, broadcast",
+    [(IGNORE_CASE, False, True), (IGNORE_CASE, False, False), (MATCH_CASE, True, True)],
+)
+def test_the_pattern_join_equals_trying_all_pairs(spark, monkeypatch, flags, few_rows, broadcast):
+    if not broadcast:
+        monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 0)
     random = Random(5)
     letters = [*"aabbcAB 1.]|", *"ßẞİıiσςΣK\u212aſsé", "e\u0301", "𠊉", "\n"]
     pieces = [

@@ -107,11 +107,12 @@ def romanize(candidates: DataFrame) -> DataFrame:
     pairs = training_rows(own).groupBy("ufi", "latin_key").agg(best_own)
     readings = learn_readings(pairs.select("symbols", "latin_key"))
 
-    name = ["ufi", "full_name", "row_use", "latin_key"]
+    # A name's preference ends in its line, so it stands for the name while that is taken apart.
+    name = ["ufi", "preference"]
     spelt_out = own.select(*name, F.posexplode("symbols").alias("position", "symbol"))
     as_it_is = F.when(F.col("symbol").rlike(r"\A[\p{IsLatin}0-9 ]\z"), F.col("symbol"))
     in_order = F.sort_array(F.collect_list(F.struct("position", "letters")))["letters"]
-    return (
+    respelt = (
         skew_join(spelt_out, readings, ["symbol"], "left")
         .withColumn("letters", F.coalesce(as_it_is, "letters"))
         .groupBy(*name)
@@ -119,5 +120,12 @@ def romanize(candidates: DataFrame) -> DataFrame:
             F.array_join(in_order, "").alias("romanized"),
             F.count_if(F.isnull("letters")).alias("unknown_symbols"),
         )
-        .withColumn("romanized", name_key("romanized"))
+    )
+    return own.join(respelt, name).select(
+        "ufi",
+        "full_name",
+        "row_use",
+        "latin_key",
+        name_key("romanized").alias("romanized"),
+        "unknown_symbols",
     )

@@ -15,13 +15,13 @@ def planned_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def _is_small(rows: DataFrame) -> bool:
+def is_small(rows: DataFrame) -> bool:
     return planned_bytes(rows) <= BROADCAST_LIMIT_BYTES
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Mark a side for broadcast if its files prove it small; otherwise the join shuffles."""
-    return F.broadcast(rows) if _is_small(rows) else rows
+    return F.broadcast(rows) if is_small(rows) else rows
 
 
 def never_broadcast(rows: DataFrame) -> DataFrame:
@@ -35,7 +35,7 @@ def never_broadcast(rows: DataFrame) -> DataFrame:
 
 def facing_exploded(rows: DataFrame) -> DataFrame:
     """Mark the side across from exploded rows: broadcast it if it is small, and never the other."""
-    return F.broadcast(rows) if _is_small(rows) else never_broadcast(rows)
+    return F.broadcast(rows) if is_small(rows) else never_broadcast(rows)
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:

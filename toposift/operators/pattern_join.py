@@ -13,12 +13,15 @@ from pyspark.sql import functions as F
 from toposift.functions.patterns import fold_case, is_valid_pattern, literal_outlines
 from toposift.functions.text import grams
 from toposift.functions.values import or_zero
-from toposift.operators.joins import facing_exploded, never_broadcast, skew_join, spread
+from toposift.operators.joins import is_small, never_broadcast, skew_join, spread
 from toposift.sources.scratch import materialize
 
 # A literal is looked up by the longest of these gram sizes that it fills.
 GRAM_SIZES = (5, 3, 2, 1)
 
+# Any one of a literal's grams finds all its matches, so only this many are weighed for rarity.
+WEIGHED_GRAMS = 64
+
 # A pattern without any literal, such as `\d+`, has to see every text. It is filed under all of
 # these buckets while each text falls into one, so that this work is spread over tasks too.
 SCAN_BUCKETS = 256
@@ -51,7 +54,7 @@ def _first_anchors(patterns: DataFrame) -> DataFrame:
 def _rarest_anchors(patterns: DataFrame, texts: DataFrame) -> tuple[DataFrame, list[int]]:
     """Anchor each alternative at the gram that the fewest texts have. Also tells the sizes used."""
     alternatives = patterns.select("pattern", F.explode("outlines").alias("outline"))
-    anchor = F.explode_outer(_possible_anchors(F.col("outline")))
+    anchor = F.explode_outer(F.slice(_possible_anchors(F.col("outline")), 1, WEIGHED_GRAMS))
     possible = materialize(alternatives.withColumn("anchor", anchor), "grams")
     sizes = [n for (n,) in possible.select(F.length("anchor")).dropna().distinct().collect()]
 
@@ -81,6 +84,20 @@ def _filed(anchored: DataFrame) -> DataFrame:
     )
 
 
+def _meet_in_place(texts: DataFrame, filed: DataFrame, sizes: Sequence[int]) -> DataFrame:
+    """Pair whole rows with patterns. One with several anchors of a pattern takes the first."""
+    is_first = F.isnull("_earlier") | ~F.regexp_like("_folded", "_earlier")
+    return skew_join(_offers(texts, sizes), filed, ["anchor"]).where(is_first)
+
+
+def _meet_by_hash(texts: DataFrame, filed: DataFrame, sizes: Sequence[int]) -> DataFrame:
+    """Pair rows with patterns through a shuffle that carries a hash, not the row, for each gram."""
+    hashed = texts.withColumn("_text", F.xxhash64("_folded"))
+    offered = _offers(hashed.select("_text", "_folded").distinct(), sizes)
+    met = skew_join(offered, never_broadcast(filed), ["anchor"]).select("_text", "pattern")
+    return skew_join(hashed, met.distinct(), ["_text"])
+
+
 def join_patterns(
     rows: DataFrame, text: str, patterns: DataFrame, flags: str, few_rows: bool = False
 ) -> DataFrame:
@@ -93,15 +110,15 @@ def join_patterns(
     outlined = valid.withColumn("outlines", literal_outlines("pattern"))
     texts = rows.dropna(subset=text)
     if few_rows:
-        texts = texts.withColumn("_folded", fold_case(text))
-        filed, sizes = never_broadcast(_filed(_first_anchors(outlined))), GRAM_SIZES
+        filed = never_broadcast(_filed(_first_anchors(outlined)))
+        pairs = _meet_in_place(texts.withColumn("_folded", fold_case(text)), filed, GRAM_SIZES)
     else:
         texts = spread(texts, *texts.columns).withColumn("_folded", fold_case(text))
         anchored, sizes = _rarest_anchors(outlined, texts)
-        filed = facing_exploded(materialize(_filed(anchored), "patterns"))
-
-    # A text that holds several anchors of one pattern counts only under the first of them.
-    is_first = F.isnull("_earlier") | ~F.regexp_like("_folded", "_earlier")
+        filed = materialize(_filed(anchored), "patterns")
+        if is_small(filed):
+            pairs = _meet_in_place(texts, F.broadcast(filed), sizes)
+        else:
+            pairs = _meet_by_hash(texts, filed, sizes)
     is_found = F.regexp_like(text, F.concat(F.lit(flags), "pattern"))
-    pairs = skew_join(_offers(texts, sizes), filed, ["anchor"])
-    return pairs.where(is_found & is_first).select("pattern", *rows.columns)
+    return pairs.where(is_found).select("pattern", *rows.columns)
