@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from toposift.functions.values import blank_markers, parse_id
+from toposift.functions.values import normalize_missing, parse_id
 from toposift.operators.joins import skew_join
 from toposift.operators.names import DISPLAY_ABSENT
 from toposift.schemas import DUMP_COLUMNS, ESSENTIAL_COLUMNS, ID_COLUMNS
@@ -59,16 +59,16 @@ def check_headers(lines: DataFrame) -> DataFrame:
 
 
 def _fields(line: Column) -> Column:
-    """The fields of a line, still in their quotes; null if a quote is out of place."""
+    """The fields of a line without their quotes; null if a quote is out of place."""
     quoted = F.regexp_extract_all(F.concat(F.lit("\t"), line), F.lit(rf"\t({_FIELD})"), 1)
     return F.when(~line.contains('"'), F.split(line, "\t")).when(
-        line.rlike(_WELL_QUOTED_LINE), quoted
+        line.rlike(_WELL_QUOTED_LINE), F.transform(quoted, _unquote)
     )
 
 
-def _unquote(name: str) -> Column:
-    inner = f"substr({name}, 2, length({name}) - 2)"
-    return F.expr(f"""IF(startswith({name}, '"'), replace({inner}, '""', '"'), {name})""")
+def _unquote(field: Column) -> Column:
+    inner = field.substr(F.lit(2), F.length(field) - 2)
+    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -89,17 +89,19 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         ).alias("positions"),
     )
     data = skew_join(lines.where(F.col("line_text") != ""), layouts, ["file_name"])
-    split = data.where("line_id != header_id").withColumn("fields", _fields(F.col("line_text")))
+    # Cleaning the fields as one array keeps the generated code small enough to be compiled.
+    fields = F.transform(_fields(F.col("line_text")), lambda field: normalize_missing(field))
+    split = data.where("line_id != header_id").withColumn("fields", fields)
     values = (
         split.withColumns(
             {name: F.expr(f"get(fields, positions[{at}])") for at, name in enumerate(DUMP_COLUMNS)}
         )
-        .withColumns({name: _unquote(name) for name in DUMP_COLUMNS})
-        .transform(blank_markers, columns=DUMP_COLUMNS)
+        .withColumns({f"{name}_text": F.col(name) for name in ID_COLUMNS})
+        .withColumns({name: parse_id(name) for name in ID_COLUMNS})
     )
 
     def is_bad_id(name: str) -> Column:
-        return F.col(name).isNotNull() & parse_id(name).isNull()
+        return F.isnotnull(f"{name}_text") & F.isnull(name)
 
     status = (
         F.when(F.col("unusable"), "bad_header")
@@ -112,7 +114,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         "line_id",
         "file_name",
         "status",
-        *[parse_id(name).alias(name) if name in ID_COLUMNS else name for name in DUMP_COLUMNS],
+        *DUMP_COLUMNS,
         DISPLAY_ABSENT,
         F.when(F.col("status") != OK, F.col("line_text")).alias("line_text"),
     )
