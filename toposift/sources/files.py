@@ -56,9 +56,13 @@ class Files:
             self._path(source), self._path(target)
         )
 
-    def create_transient_folder(self, folder: str) -> None:
-        """Make a new folder that goes away when the application ends."""
+    def create_folder(self, folder: str) -> str:
+        """Make a new folder and return its full path, with the scheme of its file system."""
         if self.exists(folder):
             raise FileExistsError(folder)
         self._system.mkdirs(self._path(folder))
-        self._system.deleteOnExit(self._path(folder))
+        return self._system.makeQualified(self._path(folder)).toString()
+
+    def create_transient_folder(self, folder: str) -> None:
+        """Make a new folder that goes away when the application ends."""
+        self._system.deleteOnExit(self._path(self.create_folder(folder)))
