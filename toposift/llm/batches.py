@@ -1,6 +1,6 @@
 """Ragged data inside tasks: one flat array of values, and the `bounds` between its rows."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -97,13 +97,21 @@ WHITE_SPACE = " \t\n\v\f\r"
 IS_WHITE_SPACE = byte_class(WHITE_SPACE.encode())
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def combine(hashes: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Extend 64-bit hashes of sequences by one more value each."""
+    mixed = (hashes ^ values) * MIX_64
+    return mixed ^ mixed >> 32
+
+
+def word_hashes(
+    texts: pa.Array, normalise: Callable[[pa.Array], pa.Array]
+) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of each word between ASCII white space, and the bounds between the texts."""
     split = pc.ascii_split_whitespace(texts)
     words = split.flatten()
     filled = pc.binary_length(words).to_numpy() > 0
     coded = words.dictionary_encode()
-    distinct = coded.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    distinct = normalise(coded.dictionary).cast(pa.large_binary()).to_numpy(zero_copy_only=False)
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
     bounds = bounds_of(filled)[bounds_of(split.value_lengths().to_numpy())]
     return hashes[coded.indices.to_numpy()[filled]], bounds

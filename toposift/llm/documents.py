@@ -4,7 +4,7 @@ Operators that judge each text alone give one row per input row, whatever its id
 compare documents name them by id, and so start from `one_per_id`.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from toposift.sources.scratch import materialize
@@ -13,10 +13,14 @@ from toposift.sources.scratch import materialize
 BROADCAST_ROWS = 500_000
 
 
+def clean_text() -> Column:
+    """The text, empty if it is null, and with U+FFFD for bytes that are no UTF-8."""
+    return F.make_valid_utf8(F.coalesce("text", F.lit("")))
+
+
 def texts(docs: DataFrame) -> DataFrame:
-    """Only `doc_id` and `text`. A null text is empty, and bytes that are no UTF-8 become U+FFFD."""
-    text = F.make_valid_utf8(F.coalesce("text", F.lit("")))
-    return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), text.alias("text"))
+    """Only `doc_id` and the clean `text`."""
+    return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), clean_text().alias("text"))
 
 
 def beside_texts(findings: DataFrame, n_values: int) -> DataFrame:

@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 from toposift.llm import byte_bpe, warc
 from toposift.llm.decontamination import mark_contaminated
 from toposift.llm.exact_dedup import exact_duplicates
+from toposift.llm.language_id import fit_language_model, identify_languages
+from toposift.llm.near_dedup import ChosenPaths, near_duplicates
+from toposift.llm.sentence_dedup import remove_repeated_sentences
+from toposift.llm.suffix_dedup import remove_repeated_strings
 from toposift.llm.token_counts import UnigramModel, count_tokens, sentencepiece_scores
+from toposift.llm.toxicity import fit_toxicity_model, score_toxicity
+from toposift.llm.training import fold
 from toposift.llm.vocabularies import vocabulary_path
 from toposift.queries.inputs import Inputs
 
@@ -24,12 +30,48 @@ def unigram_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     return count_tokens(Inputs(spark, folder).table("documents"), model)
 
 
+def repeated_string_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the 50-byte strings that an earlier one has."""
+    return remove_repeated_strings(Inputs(spark, folder).table("documents")).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("removed").cast("bigint").alias("n_spans"),
+        F.sha2("remainder", 256).alias("kept_sha256"),
+    )
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, by a model from which a fifth of them is held out."""
+    docs, held_out = Inputs(spark, folder).table("documents"), fold(5) == 0
+    predicted = identify_languages(docs, fit_language_model(docs.where(~held_out)))
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, whether it holds a benchmark passage, even a slightly altered one."""
     inputs = Inputs(spark, folder)
     return mark_contaminated(inputs.table("documents"), inputs.table("benchmark"))
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is toxic, by a model from which a third of them is held out."""
+    inputs, held_out = Inputs(spark, folder), fold(3) == 1
+    docs = inputs.table("documents")
+    scored = score_toxicity(docs, fit_toxicity_model(docs, inputs.table("labels").where(~held_out)))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, its group of those linked by 85 percent of their five-word shingles."""
+    return near_duplicates(Inputs(spark, folder).table("documents"), ChosenPaths(threshold=0.85))
+
+
+def repeated_sentence_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the runs of sentences that have occurred before."""
+    return remove_repeated_sentences(Inputs(spark, folder).table("documents"))
+
+
 def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, the one that stays of those with the same text but for white space."""
     return exact_duplicates(Inputs(spark, folder).table("documents"))
