@@ -54,13 +54,19 @@ WITH RECURSIVE split AS (
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
         '[^\x20\x09-\x0D]+') AS words
     FROM documents
-), sets AS (
-    SELECT doc_id, list_distinct([
-        array_to_string(words[first:first + 4], ' ')
-        FOR first IN generate_series(1, least(len(words), greatest(len(words) - 4, 1)))]) AS members
+), placed AS (
+    SELECT doc_id, len(words) AS n_words, unnest(words) AS word,
+           generate_subscripts(words, 1) AS place
     FROM split
+), members AS (
+    SELECT DISTINCT doc_id, string_agg(word, ' ') OVER (
+        PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) AS shingle
+    FROM placed
+    QUALIFY place <= greatest(n_words - 4, 1)
+), sets AS (
+    SELECT doc_id, count(shingle) AS size FROM split LEFT JOIN members USING (doc_id) GROUP BY ALL
 ), shingles AS (
-    SELECT doc_id, len(members) AS size, unnest(members) AS shingle FROM sets
+    FROM members JOIN sets USING (doc_id)
 ), links AS (
     SELECT a.doc_id AS one, b.doc_id AS other
     FROM shingles a JOIN shingles b USING (shingle)
@@ -71,7 +77,7 @@ WITH RECURSIVE split AS (
     UNION
     SELECT doc_id, links.other FROM reached JOIN links ON links.one = reached.other
 )
-SELECT doc_id, any_value(len(members)) AS n_shingles, min(other) AS component_id,
+SELECT doc_id, any_value(size) AS n_shingles, min(other) AS component_id,
        min(other) = doc_id AS kept
 FROM sets JOIN reached USING (doc_id)
 GROUP BY doc_id
