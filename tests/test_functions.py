@@ -106,10 +106,14 @@ def test_pattern_validity(check):
 
 def test_literal_outlines(check):
     cases = {
-        "^San (Jos|Lu)[ei]|Saints?": [".SAN ..", "SAINT."],
+        "^San (Jos|Lu)[ei]|Saints?": [".SAN JOS.", ".SAN LU.", "SAINT."],
+        "(old)": ["OLD"],
+        "(?:san|saint) (a|b)": ["SAN .", "SAINT ."],
+        "a(bc)?d(e(f|g))+": ["A.DE.."],
         r"ab+c{0,2}d\.": ["AB..D."],
         "(?x) a": [""],
-        "(((a)))b": [""],
+        "(((a)))b": [".B"],
+        "((((((a|b)|c)|d)|e)|f)|g)h": [""],
     }
     check(patterns.literal_outlines, cases)
 

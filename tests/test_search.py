@@ -8,6 +8,7 @@ from toposift import build_divisions, build_subdivisions
 from toposift.functions.patterns import IGNORE_CASE, MATCH_CASE, is_valid_pattern
 from toposift.operators import country_search, division_search, joins
 from toposift.operators.pattern_join import join_patterns
+from toposift.schemas import MASTER_SCHEMA
 from toposift.sources.readers import read_countries, read_names, read_subdivisions
 
 
@@ -117,3 +118,46 @@ def test_a_table_of_country_queries(spark, subdivisions):
     ]
     literal = country_search.resolve_countries(subdivisions, requests, regex=False)
     assert tuples(literal.where("status = 'not_found'"), "request_id") == [(2,), (4,), (6,)]
+
+
+def test_one_country_query_lists_what_a_table_of_them_does(spark, subdivisions):
+    queries = [" aaa\u00a0", "", " ", None, "(", "guinea", "^(\\w|-)+$", "(gu|in|ea)+$"]
+    requests = frame(spark, "request_id long, query_text string", enumerate(queries))
+    table = country_search.list_subdivisions(subdivisions, requests)
+    singles = (country_search.country_subdivisions(subdivisions, query) for query in queries)
+    listed = [(no, *row) for no, own in enumerate(singles) for row in tuples(own, "subdivision_code")]
+    assert listed == tuples(table, "request_id", "subdivision_code")
+    assert {no for no, _ in listed} == {0, 5, 7}
+
+
+def test_patterns_that_would_overflow_or_stall_java_get_their_hits(spark):
+    names = ["ñ " * 2500, "a" * 5000 + "!", "ñ" * 4991 + "١٢٣456789", "Old Town"]
+    rows = [{"unique_feature_id": no, "administrative_name": name} for no, name in enumerate(names)]
+    master = frame(spark, MASTER_SCHEMA, rows)
+    expected = {
+        r"^((\w|\W))+$": [0, 1, 2, 3],
+        r".*.*.*\d{9}": [2],
+        r"Ñ.*.*.*\d{9}": [2],
+        "^(a+)+$": [],
+        r"^(\bñ\b| )+$": [0],
+        r"^(?!ñ)(a|[^\W\d]|!)+$": [1],
+        r"^([\s\S])*wn$": [3],
+        r"(\p{javaWhitespace})+T": [3],
+        "(old)": [3],
+    }
+    requests = frame(
+        spark, "division_requests", [{"request_id": no, "req_name": p} for no, p in enumerate(expected)]
+    )
+    hits = tuples(division_search.lookup_divisions(master, requests), "request_id", "unique_feature_id")
+    assert hits == [(no, hit) for no, own in enumerate(expected.values()) for hit in own]
+    for pattern in list(expected)[:2]:
+        single = division_search.divisions_by_name(master, pattern)
+        assert [hit for (hit,) in tuples(single, "unique_feature_id")] == expected[pattern]
+
+
+def test_codes_are_found_in_every_spelling_of_their_upper_case(spark):
+    codes = ["SSI", "ssi", "ßı", "ſSi", "SS", "SSİ", None]
+    master = frame(spark, MASTER_SCHEMA, [{"country_code": code} for code in codes])
+    found = division_search.divisions_by_country(master, "sSi")
+    assert {row.country_code for row in found.collect()} == set(codes[:4])
+    assert division_search.divisions_by_country(master, "s" * 5000).isEmpty()

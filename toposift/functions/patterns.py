@@ -1,26 +1,33 @@
-"""What can be told about a search pattern before it is run."""
+"""What can be told about a search pattern before it is run, and running it safely."""
 
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from toposift.errors import InvalidPatternError
+from toposift.functions import matching
 from toposift.functions.values import ColumnOrName, as_column
 
 # Java flags that give Perl's behaviour: Unicode classes, and only a line feed ends a line.
 MATCH_CASE = "(?Ud)"
 IGNORE_CASE = "(?iUd)"
 
+_SPECIAL = r"[\\^$.|?*+()\[\]{}]"
+
 # Flags, look-around, escapes of several characters and nested or oddly opened classes.
-_UNUSUAL = r"\(\?|\\[0-9cEkNpPQux]|\[\^?\]|\[(?:[^\]\[\\]|\\[\s\S])*+\["
+_UNUSUAL = r"\(\?(?!:)|\\[0-9cEkNpPQux]|\[\^?\]|\[(?:[^\]\[\\]|\\[\s\S])*+\["
+
+# A repeated group, two repetitions, eight choices in all, or a thousand characters.
+_HAZARDOUS = r"(?s)\)\s*+[*+{]|\\[RX]|\A(?:[^*+{]*+[*+{]){2}|\A(?:[^?(]*+[?(]){8}|\A.{1000}"
+
+_MAYBE_ABSENT = r"(?:[?*]|\{[^}]*+\})++"
 
-# Replaced in this order, each by a dot: whatever a match need not contain as it is written.
-_NOT_LITERAL = (
-    r"(?s)\\.",
-    r"\[[^\]]*+\]",
-    r"\((?:[^()]|\([^()]*+\))*+\)",
-    r"[^|]?(?:[?*]|\{[^}]*+\})++",
-    r"[+^$]",
-)
+# Groups are opened from the inside, this many levels deep.
+_GROUP_DEPTH = 2
+
+# The helper travels with the tasks, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(matching)
 
 
 def is_valid_pattern(pattern: ColumnOrName) -> Column:
@@ -34,6 +41,53 @@ def require_valid_pattern(spark: SparkSession, pattern: str) -> None:
         raise InvalidPatternError(f"{pattern!r} is no valid regular expression")
 
 
+def is_hazardous(pattern: ColumnOrName) -> Column:
+    """Whether its shape could make Java's matcher overflow the stack or backtrack without end."""
+    return as_column(pattern).rlike(_HAZARDOUS) & as_column(pattern).rlike(_SPECIAL)
+
+
+def _is_ascii(text: Column) -> Column:
+    return F.octet_length(text) == F.length(text)
+
+
+def _found_outside_java(text: Column, pattern: Column, flags: str) -> Column:
+    ignore_case = flags == IGNORE_CASE
+
+    def search(texts: pa.Array, patterns: pa.Array) -> pa.Array:
+        return matching.search_each(texts, patterns, ignore_case)
+
+    # What only Java understands runs there after all, by a call that survives an overflow.
+    method = F.lit("org.apache.commons.lang3.RegExUtils"), F.lit("replaceFirst")
+    marked = F.try_reflect(*method, text, F.concat(F.lit(flags), pattern), F.lit("$0!"))
+    return F.coalesce(F.arrow_udf(search, "boolean")(text, pattern), marked != text)
+
+
+def is_found(text: ColumnOrName, pattern: ColumnOrName, flags: str, guarded: bool = True) -> Column:
+    """Whether a valid pattern is found in the text.
+
+    Plain words need no matcher, and hazardous patterns leave the JVM. A caller who knows that none
+    `is_hazardous` saves that detour with `guarded=False`.
+    """
+    text, pattern = as_column(text), as_column(pattern)
+    is_plain = ~pattern.rlike(_SPECIAL)
+    if flags == IGNORE_CASE:
+        is_plain &= _is_ascii(pattern) & _is_ascii(text)
+        found = F.when(is_plain, F.contains(F.lower(text), F.lower(pattern)))
+    else:
+        found = F.when(is_plain, F.contains(text, pattern))
+    if guarded:
+        hazardous = is_hazardous(pattern)
+        found = found.when(hazardous, _found_outside_java(F.when(hazardous, text), pattern, flags))
+    return found.otherwise(F.regexp_like(text, F.concat(F.lit(flags), pattern)))
+
+
+def has_pattern(spark: SparkSession, text: ColumnOrName, pattern: str, flags: str) -> Column:
+    """`is_found` for one given pattern. An invalid one is found nowhere."""
+    given = F.lit(pattern)
+    valid, hazardous = spark.range(1).select(is_valid_pattern(given), is_hazardous(given)).first()
+    return is_found(text, given, flags, hazardous) if valid else F.lit(False)
+
+
 def fold_case(text: ColumnOrName) -> Column:
     """Map any two letters that a case-insensitive pattern treats alike to the same text."""
     # Lower-casing İ leaves a combining dot. Dropping it between the two steps also keeps Catalyst
@@ -41,21 +95,47 @@ def fold_case(text: ColumnOrName) -> Column:
     return F.upper(F.replace(F.lower(text), F.lit("\u0307")))
 
 
+def _without_plain_groups(outline: Column) -> Column:
+    """Blank optional groups and inner choices, and take the brackets off groups without a choice."""
+    outline = F.replace(outline, F.lit("(?:"), F.lit("("))
+    for _ in range(_GROUP_DEPTH):
+        outline = F.regexp_replace(outline, rf"\([^()]*+\){_MAYBE_ABSENT}", ".")
+        outline = F.regexp_replace(outline, rf"\(([^()|]*+)\)(?!{_MAYBE_ABSENT})", "$1")
+        outline = F.regexp_replace(outline, r"\([^()]*+\)(?=(?:[^()]|\([^()]*+\))*+\))", ".")
+    return F.regexp_replace(outline, rf"\([^()]*+\){_MAYBE_ABSENT}", ".")
+
+
+def _each_choice(alternative: Column) -> Column:
+    """The alternative once for each choice of its first group, with its other groups blanked."""
+    before, choices, after = (
+        F.regexp_extract(alternative, r"(?s)\A([^(]*+)\(?([^)]*+)\)?(.*)", part) for part in (1, 2, 3)
+    )
+    after = F.regexp_replace(after, r"\([^)]*+\)", ".")
+    return F.transform(F.split(choices, r"\|"), lambda choice: F.concat(before, choice, after))
+
+
 def literal_outlines(pattern: ColumnOrName) -> Column:
     """For each alternative of a valid pattern, its literal text with dots in place of the rest.
 
-    `^San (Jos|Lu)[ei]|Saints?` gives `.SAN ..` and `SAINT.`. A text that matches contains, once
-    its case is folded, every run between the dots of at least one outline. A pattern too
-    intricate to be sure about has one empty outline, which promises nothing.
+    `^San (Jos|Lu)[ei]|Saints?` gives `.SAN JOS.`, `.SAN LU.` and `SAINT.`. A text that matches
+    contains, once its case is folded, every run between the dots of at least one outline. A
+    pattern too intricate to be sure about has one empty outline, which promises nothing.
     """
-    outline = pattern = as_column(pattern)
-    for part in _NOT_LITERAL:
-        outline = F.regexp_replace(outline, part, ".")
-    without_deep_groups = F.regexp_replace(outline, r"(?s)\A[^()]*+[()].*", "")
+    pattern = as_column(pattern)
+    outline = F.regexp_replace(F.regexp_replace(pattern, r"(?s)\\.", "."), r"\[[^\]]*+\]", ".")
+    outline = F.regexp_replace(_without_plain_groups(outline), rf"[^|(]?{_MAYBE_ABSENT}|[+^$]", ".")
+    without_deep_groups = F.regexp_replace(outline, r"(?s)\A.*\([^()]*+\(.*", "")
     certain = F.when(pattern.rlike(_UNUSUAL), "").otherwise(without_deep_groups)
-    return F.split(fold_case(certain), r"\|")
+    return F.flatten(F.transform(F.split(fold_case(certain), r"\|(?![^()]*+\))"), _each_choice))
+
+
+def has_literals(pattern: ColumnOrName) -> Column:
+    """Whether every one of a valid pattern's `literal_outlines` holds some literal text."""
+    pattern = as_column(pattern)
+    outlined = F.forall(literal_outlines(pattern), lambda outline: outline.rlike("[^.]"))
+    return pattern.rlike(r"\A[\w ]++\z") | outlined
 
 
 def quote_pattern(text: ColumnOrName) -> Column:
     """A pattern that matches the text literally."""
-    return F.regexp_replace(text, r"([\\^$.|?*+()\[\]{}])", r"\\$1")
+    return F.regexp_replace(text, _SPECIAL, r"\\$0")

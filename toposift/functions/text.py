@@ -1,5 +1,10 @@
 """Normalizing and splitting place names. Letters, digits and white space are Unicode's."""
 
+from collections import defaultdict
+from collections.abc import Iterator
+from functools import cache
+from itertools import islice
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,6 +16,42 @@ _TRAILING_SPACE = r"(?U)(?<!\s)\s++\z"
 # An empty export name would land in Spark's folder for nulls.
 UNNAMED_EXPORT = "_"
 
+# Every letter with a case lies below this code point, and has at most three in upper case.
+_CASED_LIMIT = 0x20000
+_LONGEST_UPPER = 3
+
+_MAX_SPELLINGS = 256
+
+
+@cache
+def _lower_forms() -> dict[str, list[str]]:
+    forms = defaultdict(list)
+    for char in map(chr, range(_CASED_LIMIT)):
+        if char.upper() != char:
+            forms[char.upper()].append(char)
+    return dict(forms)
+
+
+def _spellings(upper: str) -> Iterator[str]:
+    """The texts that have this upper case."""
+    if not upper:
+        yield ""
+    for size in range(1, min(len(upper), _LONGEST_UPPER) + 1):
+        unchanged = [upper[0]] if size == 1 else []
+        for first in unchanged + _lower_forms().get(upper[:size], []):
+            yield from (first + rest for rest in _spellings(upper[size:]))
+
+
+def equals_in_upper_case(column: str, code: str) -> Column:
+    """Whether the column equals the code once both are in upper case.
+
+    A short code is compared in all its spellings, since a scan can skip data by such a list.
+    """
+    spellings = list(islice(_spellings(code.upper()[:_MAX_SPELLINGS]), _MAX_SPELLINGS))
+    if max(len(spellings), len(code.upper())) < _MAX_SPELLINGS:
+        return F.col(column).isin(spellings)
+    return F.upper(column) == code.upper()
+
 
 def trim_space(text: ColumnOrName) -> Column:
     """Strip every kind of white space from both ends; `trim` strips only the blank."""

@@ -4,15 +4,10 @@ The upper-cased query is tried as a country code (tier 1), then as a pattern in
 (tier 2), then in the full name (tier 3). Its matches are all rows of the first tier that has any.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from toposift.functions.patterns import (
-    MATCH_CASE,
-    is_valid_pattern,
-    quote_pattern,
-    require_valid_pattern,
-)
+from toposift.functions.patterns import MATCH_CASE, has_pattern, is_valid_pattern, quote_pattern
 from toposift.functions.text import name_key, trim_space
 from toposift.functions.values import or_zero
 from toposift.operators.division_search import first_value
@@ -28,12 +23,16 @@ NAME_TIERS = {2: "country_short_name", 3: "country_full_name"}
 LISTING_ORDER = ("country_code", "subdivision_code", "country_short_name")
 
 
+def _asked(query: Column) -> Column:
+    return F.upper(trim_space(F.coalesce(query, F.lit(""))))
+
+
 def _is_code(query: str) -> Column:
     return F.col("country_code") == query.upper()
 
 
-def _is_in_name(query: str, column: str) -> Column:
-    return F.upper(column).rlike(MATCH_CASE + query.upper())
+def _is_in_name(spark: SparkSession, query: str, column: str) -> Column:
+    return has_pattern(spark, F.upper(column), query.upper(), MATCH_CASE)
 
 
 def match_country_code(subdivisions: DataFrame, query: str) -> DataFrame:
@@ -41,16 +40,20 @@ def match_country_code(subdivisions: DataFrame, query: str) -> DataFrame:
 
 
 def match_country_name(subdivisions: DataFrame, query: str, column: str) -> DataFrame:
-    return subdivisions.where(_is_in_name(query, column))
+    return subdivisions.where(_is_in_name(subdivisions.sparkSession, query, column))
 
 
-def search_country(subdivisions: DataFrame, query: str) -> DataFrame:
-    """The matches of one query."""
-    require_valid_pattern(subdivisions.sparkSession, query.upper())
+def search_country(subdivisions: DataFrame, query: str | None) -> DataFrame:
+    """The matches of one query, which is trimmed first. A blank or invalid one has none."""
+    spark = subdivisions.sparkSession
+    (query,) = spark.range(1).select(_asked(F.lit(query))).first()
+    if not query:
+        return subdivisions.limit(0)
     tier = F.when(_is_code(query), CODE_TIER)
     for number, column in NAME_TIERS.items():
-        tier = tier.when(_is_in_name(query, column), number)
-    return subdivisions.where(tier == subdivisions.agg(F.min(tier)).scalar())
+        tier = tier.when(_is_in_name(spark, query, column), number)
+    tiered = subdivisions.withColumn("tier", tier)
+    return tiered.where(F.col("tier") == tiered.agg(F.min("tier")).scalar()).drop("tier")
 
 
 def country_subdivisions(subdivisions: DataFrame, query: str) -> DataFrame:
@@ -69,7 +72,7 @@ def _as_pattern(query: Column, regex: bool) -> Column:
 
 def _with_pattern(requests: DataFrame, *carried: str, regex: bool = True) -> DataFrame:
     """The requests with their trimmed, upper-cased query as `pattern`."""
-    query = F.upper(trim_space(F.coalesce("query_text", F.lit(""))))
+    query = _asked(F.col("query_text"))
     return requests.select("request_id", *carried, _as_pattern(query, regex).alias("pattern"))
 
 

@@ -11,14 +11,17 @@ from pyspark.sql import functions as F
 
 from toposift.functions.patterns import (
     IGNORE_CASE,
+    has_literals,
+    has_pattern,
     is_valid_pattern,
     quote_pattern,
     require_valid_pattern,
 )
+from toposift.functions.text import equals_in_upper_case
 from toposift.functions.values import or_zero
 from toposift.operators.joins import skew_join
 from toposift.operators.master import SORT_COLUMNS, master_order, sort_divisions
-from toposift.operators.pattern_join import join_patterns
+from toposift.operators.pattern_join import candidate_pairs, keep_found
 from toposift.operators.ranking import top_per_group
 from toposift.sources.scratch import materialize
 
@@ -35,21 +38,22 @@ HIT_COLUMNS = (
 
 _SCOPE = ["filter_country", "filter_level"]
 _FILTER = [*_SCOPE, "pattern"]
-_SEARCHED = ["country_code", "administrative_level", "administrative_name"]
+_NAME = "administrative_name"
+_SEARCHED = ["country_code", "administrative_level", _NAME]
 
 
 def divisions_by_country(master: DataFrame, code: str) -> DataFrame:
-    return master.where(F.upper("country_code") == code.upper())
+    return master.where(equals_in_upper_case("country_code", code))
 
 
 def divisions_by_level(master: DataFrame, level: str) -> DataFrame:
-    return master.where(F.upper("administrative_level") == level.upper())
+    return master.where(equals_in_upper_case("administrative_level", level))
 
 
 def divisions_by_name(master: DataFrame, pattern: str) -> DataFrame:
     """The rows in whose name the regular expression is found, whatever the case."""
     require_valid_pattern(master.sparkSession, pattern)
-    return master.where(F.col("administrative_name").rlike(IGNORE_CASE + pattern))
+    return master.where(has_pattern(master.sparkSession, _NAME, pattern, IGNORE_CASE))
 
 
 def search_divisions(
@@ -112,11 +116,18 @@ def _under_each_scope(rows: DataFrame) -> DataFrame:
 
 
 def _hits(rows: DataFrame, asked: DataFrame) -> DataFrame:
-    """Each row once for every filter that it passes."""
-    patterns = asked.where(F.col("pattern") != "")
-    by_name = join_patterns(rows, "administrative_name", patterns, IGNORE_CASE)
-    offered = _under_each_scope(by_name.unionByName(rows.withColumn("pattern", F.lit(""))))
-    return skew_join(offered, asked.select(*_FILTER).distinct(), _FILTER, "left_semi")
+    """Each row once for every filter that it passes.
+
+    A pattern runs last, and only on rows of the filter's country and level. Where it has literal
+    parts, those rows must also have been proposed by its anchors.
+    """
+    proposer = F.when(has_literals("pattern"), F.col("pattern")).otherwise("").alias("proposer")
+    filters = asked.select(*_FILTER).distinct().where(is_valid_pattern("pattern"))
+    anchored = asked.select("pattern").distinct().where(has_literals("pattern"))
+    proposed = candidate_pairs(rows, _NAME, anchored).withColumnRenamed("pattern", "proposer")
+    offered = _under_each_scope(proposed.unionByName(rows.withColumn("proposer", F.lit(""))))
+    in_scope = skew_join(offered, filters.select("*", proposer), [*_SCOPE, "proposer"])
+    return keep_found(in_scope.drop("proposer"), _NAME, asked, IGNORE_CASE)
 
 
 def list_divisions(master: DataFrame, requests: DataFrame) -> DataFrame:

@@ -10,7 +10,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from toposift.functions.patterns import fold_case, is_valid_pattern, literal_outlines
+from toposift.functions.patterns import (
+    fold_case,
+    is_found,
+    is_hazardous,
+    is_valid_pattern,
+    literal_outlines,
+)
 from toposift.functions.text import grams
 from toposift.functions.values import or_zero
 from toposift.operators.joins import is_small, never_broadcast, skew_join, spread
@@ -98,13 +104,12 @@ def _meet_by_hash(texts: DataFrame, filed: DataFrame, sizes: Sequence[int]) -> D
     return skew_join(hashed, met.distinct(), ["_text"])
 
 
-def join_patterns(
-    rows: DataFrame, text: str, patterns: DataFrame, flags: str, few_rows: bool = False
+def candidate_pairs(
+    rows: DataFrame, text: str, patterns: DataFrame, few_rows: bool = False
 ) -> DataFrame:
-    """Each row once for every distinct `pattern` that is found in its column `text`.
+    """Each row once for every distinct valid `pattern` that has an anchor in its column `text`.
 
-    The patterns run under the given inline flags; invalid ones match nothing. `few_rows` saves
-    the pass that finds the rarest anchors, which changes the speed and never the result.
+    `few_rows` saves the pass that finds the rarest anchors, at the price of more candidates.
     """
     valid = patterns.select("pattern").distinct().where(is_valid_pattern("pattern"))
     outlined = valid.withColumn("outlines", literal_outlines("pattern"))
@@ -120,5 +125,20 @@ def join_patterns(
             pairs = _meet_in_place(texts, F.broadcast(filed), sizes)
         else:
             pairs = _meet_by_hash(texts, filed, sizes)
-    is_found = F.regexp_like(text, F.concat(F.lit(flags), "pattern"))
-    return pairs.where(is_found).select("pattern", *rows.columns)
+    return pairs.select("pattern", *rows.columns)
+
+
+def keep_found(pairs: DataFrame, text: str, patterns: DataFrame, flags: str) -> DataFrame:
+    """The pairs whose valid `pattern`, one of `patterns`, is found in their column `text`."""
+    guarded = not patterns.where(is_hazardous("pattern") & is_valid_pattern("pattern")).isEmpty()
+    return pairs.where(is_found(text, "pattern", flags, guarded))
+
+
+def join_patterns(
+    rows: DataFrame, text: str, patterns: DataFrame, flags: str, few_rows: bool = False
+) -> DataFrame:
+    """Each row once for every distinct `pattern` that is found in its column `text`.
+
+    The patterns run under the given inline flags; invalid ones match nothing.
+    """
+    return keep_found(candidate_pairs(rows, text, patterns, few_rows), text, patterns, flags)

@@ -22,6 +22,8 @@ MAX_HOT_GROUPS = 50_000
 # `monotonically_increasing_id` counts the rows of a partition in its low bits.
 _ROW_BITS = 33
 
+_EARLY_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
+
 Order = Sequence[ColumnOrName]
 
 
@@ -40,8 +42,12 @@ def top_per_group(
 ) -> DataFrame:
     """The first `n` rows of each group, numbered from 1.
 
-    Spark applies the limit before the shuffle too, so a hot group sends `n` rows per task.
+    Spark applies the limit before the shuffle too, so a hot group sends `n` rows per task. It
+    does so only for a small `n`; beyond that, hot groups are numbered in slices.
     """
+    if n > int(rows.sparkSession.conf.get(_EARLY_LIMIT_SETTING)):
+        numbered = Groups.of(rows, *keys).number(rows, order, name).where(F.col(name) <= n)
+        return numbered.select(*rows.columns, F.col(name).cast("int"))
     position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn(name, position).where(F.col(name) <= n)
 
