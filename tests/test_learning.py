@@ -2,6 +2,7 @@
 
 from random import Random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -111,13 +112,27 @@ def test_romanization_recovers_a_made_up_spelling(spark):
     assert held_out_accuracy(written, "latin_key", "romanized") == (60, 1.0)
     assert tuples(written.where("ufi >= 1000"), "ufi", "romanized", "unknown_symbols") == [
         (1000, "zhab 12 x", 0),
-        (1001, "ab", 1),
+        (1001, "ωab", 1),
         (1002, "zh" * 3000, 0),
     ]
 
 
-def test_every_symbol_of_an_alignment_is_read_once():
-    readings = list(expected_readings("xyz", "abcd", {}))
-    for symbol in "xyz":
-        assert sum(n for own, _, n in readings if own == symbol) == pytest.approx(1, abs=0.01)
-    assert not list(expected_readings("x", "far too long", {}))
+def test_long_readings_are_learnt_from_any_name_of_a_feature(spark):
+    random = Random(9)
+    usual = {"山": "shan", "阿": "a", "河": "he", "张": "zhang", "庄": "zhuang", "林": "lin"}
+    spelling, rows = usual | {"莊": "zhuang"}, []
+    for ufi in range(300):
+        own = "".join(random.choices(list(usual), k=random.randint(1, 4)))
+        rows += [name(ufi, own, nt="D"), name(ufi, own.replace("庄", "莊"), nt="V")]
+        rows.append(name(ufi, "".join(map(spelling.get, own))))
+    written = romanize(select_candidates(frame(spark, "admin_names", dump(*rows))))
+    assert held_out_accuracy(written, "latin_key", "romanized")[1] == 1.0
+
+
+@pytest.mark.parametrize("symbols, latin", [("xyz", "abcð"), ("x", "far too long" * 9), ("xyz", "a")])
+def test_every_symbol_and_letter_of_a_pair_is_read_once(symbols, latin):
+    pair = pa.record_batch({"symbols": [list(symbols)], "latin_key": [latin], "weight": [1.0]})
+    nothing = pa.table({"symbol": ["?"], "letters": ["?"], "probability": [1.0]})[:0]
+    readings = pa.Table.from_batches(expected_readings(pair, nothing)).to_pandas()
+    assert readings.groupby("symbol")["expected"].sum().tolist() == pytest.approx([1] * len(symbols))
+    assert readings["letters"].str.len() @ readings["expected"] == pytest.approx(len(latin))

@@ -1,63 +1,139 @@
-"""Aligning the symbols of one name with the letters of its Latin spelling."""
+"""Aligning the symbols of names with the letters of their Latin spellings, many pairs at once.
 
-import math
-from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+The alignments of a pair are the paths through a lattice. A node says how many symbols and letters
+are used up, and a step reads the next symbol as the next letters, of which there may be any number.
+"""
+
+from collections.abc import Iterator
+from itertools import pairwise
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
-# How likely a symbol of which nothing is known is read as no, one, two, three or four letters.
-LENGTH_SHARES = (0.05, 0.55, 0.3, 0.08, 0.02)
 LATIN_LETTERS = 26
 
 # The probability left to readings that have not been learnt.
 NOVELTY = 0.05
 
-# An alignment stays within this many letters of an even pace, so its cost is linear in the name.
-DRIFT = 4
-
-# Steps that are less likely than this are not followed.
-NEGLIGIBLE = 1e-3
-
-Readings = Mapping[tuple[str, str], float]
-
-
-def _forward(symbols: Sequence[str], latin: str, readings: Readings) -> tuple[list, float]:
-    """Per symbol its possible steps with their weights, and the log odds of the whole pair."""
-    reached, layers, log_odds = {0: 1.0}, [], 0.0
-    for done, symbol in enumerate(symbols, 1):
-        pace, slack = len(latin) * done / len(symbols), DRIFT if done < len(symbols) else 0
-        steps, arrivals = [], defaultdict(float)
-        for start, before in reached.items():
-            for length, share in enumerate(LENGTH_SHARES):
-                end = start + length
-                if end <= len(latin) and abs(end - pace) <= slack:
-                    learnt = readings.get((symbol, latin[start:end]), 0.0) * LATIN_LETTERS**length
-                    weight = before * ((1 - NOVELTY) * learnt + NOVELTY * share)
-                    steps.append((start, end, weight))
-                    arrivals[end] += weight
-        total = sum(arrivals.values())
-        if not total:
-            return [], -math.inf
-        layers.append([(start, end, w / arrivals[end]) for start, end, w in steps if w])
-        reached = {end: weight / total for end, weight in arrivals.items()}
-        log_odds += math.log(total)
-    return layers, log_odds
+# Such a reading is this much less likely for each letter by which its length misses the pair's
+# letters per symbol, and once more if it is empty.
+LENGTH_DECAY = 0.4
+
+# An alignment may run this many letters ahead of or behind an even pace. That leaves every pair
+# some alignments and ordinary names all of them, and keeps the cost of very long names linear.
+DRIFT = 12
+
+# Pairs with about this many symbols and letters in all share one lattice.
+_LATTICE_CHARS = 8_000
+
+
+class _Lattice(NamedTuple):
+    """Steps ordered by the place of their symbol, and each pair's first and last node."""
+
+    pair: np.ndarray
+    place: np.ndarray
+    start: np.ndarray
+    end: np.ndarray
+    source: np.ndarray
+    target: np.ndarray
+    origin: np.ndarray
+    goal: np.ndarray
+
+
+def _spread(firsts: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For ranges of numbers laid end to end: the range of each number, and the number."""
+    owner = np.repeat(np.arange(len(counts)), counts)
+    return owner, np.arange(len(owner)) + (firsts + counts - np.cumsum(counts))[owner]
+
+
+def _lattice(n_symbols: np.ndarray, n_letters: np.ndarray, drift: int) -> _Lattice:
+    pair, place = _spread(np.zeros_like(n_symbols), n_symbols + 1)
+    is_first, is_last = place == 0, place == n_symbols[pair]
+    pace, slack = place * n_letters[pair] // n_symbols[pair], drift * ~(is_first | is_last)
+    low, high = np.maximum(pace - slack, 0), np.minimum(pace + slack, n_letters[pair])
+    base = np.cumsum(high - low + 1) - high - 1
+
+    layers = np.flatnonzero(~is_last)[np.argsort(place[~is_last], kind="stable")]
+    which, start = _spread(low[layers], (high - low + 1)[layers])
+    layer = layers[which]
+    least_end = np.maximum(start, low[layer + 1])
+    which, end = _spread(least_end, high[layer + 1] - least_end + 1)
+    layer, start = layer[which], start[which]
+    nodes = base[layer] + start, base[layer + 1] + end, base[is_first], (base + high)[is_last]
+    return _Lattice(pair[layer], place[layer], start, end, *nodes)
+
+
+def _letters(latin: pa.Array, steps: _Lattice) -> pa.DictionaryArray:
+    """The letters that each step reads."""
+    data = np.frombuffer("".join(latin.to_pylist()).encode(), np.uint8)
+    char_starts = np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))
+    earlier = np.append(0, np.cumsum(pc.utf8_length(latin)))[steps.pair]
+    first, beyond = char_starts[earlier + steps.start], char_starts[earlier + steps.end]
+    offsets = np.append(0, np.cumsum(beyond - first))
+    buffers = map(pa.py_buffer, (offsets, data[_spread(first, beyond - first)[1]]))
+    return pa.LargeStringArray.from_buffers(len(first), *buffers).dictionary_encode()
+
+
+def _log_sums(steps: _Lattice, log_weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each node, the log weight of all paths to it and of all paths from it."""
+    before, after = np.full((2, steps.goal[-1] + 1), -np.inf)
+    before[steps.origin] = after[steps.goal] = 0
+    places = [slice(*ends) for ends in pairwise([0, *np.cumsum(np.bincount(steps.place))])]
+    for at in places:
+        np.logaddexp.at(before, steps.target[at], before[steps.source[at]] + log_weights[at])
+    for at in reversed(places):
+        np.logaddexp.at(after, steps.source[at], after[steps.target[at]] + log_weights[at])
+    return before, after
+
+
+def _align(pairs: pa.RecordBatch, known: pa.Table, drift: int) -> pa.Table:
+    n_symbols = pairs["symbols"].value_lengths().to_numpy().astype(np.int64)
+    n_letters = pc.utf8_length(pairs["latin_key"]).to_numpy().astype(np.int64)
+    steps = _lattice(n_symbols, n_letters, drift)
+
+    symbols = pairs["symbols"].flatten().dictionary_encode()
+    symbol = symbols.indices.to_numpy()[(np.cumsum(n_symbols) - n_symbols)[steps.pair] + steps.place]
+    letters = _letters(pairs["latin_key"], steps)
+    coded = pa.array(symbol.astype(np.int64) << 32 | letters.indices.to_numpy()).dictionary_encode()
+    reading, codes = coded.indices.to_numpy(), coded.dictionary.to_numpy()
+    readings = pa.table(
+        {
+            "symbol": symbols.dictionary.take(codes >> 32),
+            "letters": letters.dictionary.take(codes & 0xFFFFFFFF).cast(pa.string()),
+        }
+    )
+    numbered = readings.append_column("number", pa.array(np.arange(len(codes))))
+    found = numbered.join(known, ["symbol", "letters"], join_type="inner", use_threads=False)
+    log_learnt = np.full(len(codes), -np.inf)
+    log_learnt[found["number"]] = np.log((1 - NOVELTY) * found["probability"].to_numpy())
+
+    length = steps.end - steps.start
+    misfit = np.abs(length - (n_letters / n_symbols)[steps.pair]) + (length == 0)
+    log_novel = np.log(NOVELTY * (1 - LENGTH_DECAY)) + misfit * np.log(LENGTH_DECAY)
+    log_weights = np.logaddexp(log_learnt[reading] + length * np.log(LATIN_LETTERS), log_novel)
+
+    before, after = _log_sums(steps, log_weights)
+    log_odds = before[steps.goal]
+    trust = pairs["weight"].to_numpy() * ((1 + np.tanh(log_odds / 2)) / 2 if len(known) else 1)
+    shares = np.exp(before[steps.source] + log_weights + after[steps.target] - log_odds[steps.pair])
+    return readings.append_column("expected", [np.bincount(reading, shares * trust[steps.pair])])
 
 
 def expected_readings(
-    symbols: Sequence[str], latin: str, readings: Readings
-) -> Iterator[tuple[str, str, float]]:
-    """How often each symbol stands for each run of letters, over all alignments that keep order.
+    pairs: pa.RecordBatch, known: pa.Table, drift: int = DRIFT
+) -> Iterator[pa.RecordBatch]:
+    """How often each `symbol` is `expected` to stand for some `letters`, over all alignments.
 
-    Once there are readings, a pair that they explain worse than chance counts for little: it is
-    a translation or another name rather than a transliteration.
+    Pairs have at least one of `symbols`, a `latin_key` and a `weight`; `known` readings have a
+    `probability`. Once there are any, a pair that they explain worse than chance counts for
+    little: it is a translation or another name rather than a transliteration.
     """
-    layers, log_odds = _forward(symbols, latin, readings)
-    trust = (1 + math.tanh(log_odds / 2)) / 2 if readings else 1.0
-    ahead = {len(latin): trust}
-    for symbol, steps in zip(reversed(symbols), reversed(layers)):
-        behind = defaultdict(float)
-        for start, end, share in steps:
-            if (expected := ahead.get(end, 0.0) * share) > NEGLIGIBLE:
-                behind[start] += expected
-                yield symbol, latin[start:end], expected
-        ahead = behind
+    sizes = pc.add(pairs["symbols"].value_lengths(), pc.utf8_length(pairs["latin_key"])).to_numpy()
+    firsts = np.unique(np.cumsum(sizes) // _LATTICE_CHARS, return_index=True)[1]
+    tables = [_align(pairs[a:b], known, drift) for a, b in pairwise([*firsts, len(sizes)])]
+    if tables:
+        grouped = pa.concat_tables(tables).group_by(["symbol", "letters"], use_threads=False)
+        sums = grouped.aggregate([("expected", "sum")])
+        yield from sums.rename_columns({"expected_sum": "expected"}).to_batches()

@@ -15,7 +15,6 @@ from toposift.sources.scratch import materialize
 # A rule counts for the share of hits that is this many standard errors below the observed one.
 CAUTION = 2.5
 
-# A clue seen less often makes no rule. That is most words, so the table of rules stays small.
 MIN_EXAMPLES = 3
 
 _SHARED_CLUE = "anything"
@@ -42,10 +41,14 @@ def _wilson_lower_bound(hits: Column, trials: Column) -> Column:
     return (hits + CAUTION**2 / 2 - spread) / (trials + CAUTION**2)
 
 
-def learn_rules(examples: DataFrame, example_id: str, label: str) -> DataFrame:
+def learn_rules(
+    examples: DataFrame, example_id: str, label: str, min_examples: int = MIN_EXAMPLES
+) -> DataFrame:
     """From rows with an array of `clues`: each clue's most frequent label and its reliability.
 
-    Rows with the same `example_id` and label count as one example.
+    Rows with the same `example_id` and label count as one example. A clue with fewer than
+    `min_examples` makes no rule: it would rank too low to decide much, and most words are that
+    rare. With 1, every clue makes one.
     """
     seen = _one_clue_each(examples, example_id, label).distinct()
     rules = (
@@ -53,7 +56,7 @@ def learn_rules(examples: DataFrame, example_id: str, label: str) -> DataFrame:
         .count()
         .groupBy("clue")
         .agg(F.max(F.struct("count", label)).alias("best"), F.sum("count").alias("trials"))
-        .where((F.col("trials") >= MIN_EXAMPLES) | (F.col("clue") == clue(_SHARED_CLUE)))
+        .where((F.col("trials") >= min_examples) | (F.col("clue") == clue(_SHARED_CLUE)))
     )
     reliability = _wilson_lower_bound(F.col("best.count"), F.col("trials")).alias("reliability")
     verdict = F.col("best")[label].alias("label")

@@ -4,27 +4,25 @@ Expectation maximization finds for each symbol the letters it is read as. Every
 pairs of names where they lie and sums the expected readings in a grouping.
 """
 
-from collections import Counter
 from collections.abc import Iterator
 
-import pandas as pd
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from toposift.functions.text import decompose, name_key
 from toposift.learning import alignment
 from toposift.learning.evaluation import row_use, training_rows
-from toposift.operators.joins import skew_join, spread
+from toposift.operators.joins import skew_join, spread, with_group_size
+from toposift.operators.ranking import top_per_group
 from toposift.operators.variants import distinct_names
 from toposift.sources.scratch import materialize
 
 PASSES = 4
+READINGS_PER_SYMBOL = 20
 
-# Rarer readings are forgotten. That leaves at most fifty for each symbol of the alphabets in use,
-# so the size of the model does not depend on the number of names.
-MIN_PROBABILITY = 0.02
+_READINGS = pa.schema({"symbol": pa.string(), "letters": pa.string(), "probability": pa.float64()})
 
 _OTHER_SCRIPT = r"[\p{L}&&[^\p{IsLatin}\p{IsCommon}]]"
 
@@ -42,50 +40,49 @@ def _symbols(name: str) -> Column:
     return F.regexp_extract_all(spaced, F.lit(_SYMBOL), 0)
 
 
-def _improve(pairs: DataFrame, readings: alignment.Readings) -> alignment.Readings:
-    shared = pairs.sparkSession.sparkContext.broadcast(readings)
-
-    def align(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _improve(pairs: DataFrame, known: pa.Table, per_symbol: int, drift: int) -> pa.Table:
+    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sums = Counter()
-            for symbols, latin in zip(batch["symbols"], batch["latin_key"]):
-                for symbol, letters, n in alignment.expected_readings(symbols, latin, shared.value):
-                    sums[symbol, letters] += n
-            if sums:
-                rows = [(*reading, n) for reading, n in sums.items()]
-                yield pd.DataFrame(rows, columns=["symbol", "letters", "expected"])
-
-    of_symbol = F.sum("expected").over(Window.partitionBy("symbol"))
-    likely = (
-        pairs.mapInPandas(align, "symbol string, letters string, expected double")
+            yield from alignment.expected_readings(batch, known, drift)
+
+    expected = (
+        pairs.mapInArrow(align, "symbol string, letters string, expected double")
         .groupBy("symbol", "letters")
-        .agg(F.sum("expected").alias("expected"))
-        .select("symbol", "letters", F.round(F.col("expected") / of_symbol, 6).alias("probability"))
-        .where(F.col("probability") >= MIN_PROBABILITY)
-        .collect()
+        .agg(F.sum("expected").cast("float").alias("expected"))
+        .where(F.col("expected") > 0)
     )
-    shared.unpersist()
-    return {(symbol, letters): probability for symbol, letters, probability in likely}
-
-
-def learn_readings(pairs: DataFrame, passes: int = PASSES) -> DataFrame:
-    """From pairs of `symbols` and `latin_key`, the most likely `letters` of each `symbol`."""
-    spark = pairs.sparkSession
-    pairs = materialize(spread(pairs, "symbols", "latin_key").distinct(), "pairs")
-    readings = {}
-    for _ in range(passes):
-        readings = _improve(pairs, readings)
-    by_probability = sorted(readings, key=lambda reading: (readings[reading], reading))
-    best = dict(by_probability)
-    columns = [pa.array(values, pa.string()) for values in (best.keys(), best.values())]
-    return spark.createDataFrame(pa.table(columns, names=["symbol", "letters"]))
+    likeliest = top_per_group(expected, ["symbol"], [F.desc("expected"), "letters"], per_symbol)
+    readings = likeliest.toArrow().to_pandas()
+    of_symbol = readings.groupby("symbol")["expected"].transform("sum")
+    readings["probability"] = readings["expected"].astype(float) / of_symbol
+    return pa.Table.from_pandas(readings, _READINGS, preserve_index=False)
+
+
+def learn_readings(
+    pairs: DataFrame,
+    passes: int = PASSES,
+    readings_per_symbol: int = READINGS_PER_SYMBOL,
+    drift: int = alignment.DRIFT,
+) -> DataFrame:
+    """From `symbols`, their `latin_key` and a `weight`, the most likely `letters` of each `symbol`.
+
+    Every pair takes part in every pass. Between passes each symbol keeps its `readings_per_symbol`
+    likeliest readings, so the model that goes to the tasks is bounded by the scripts' symbols and
+    not by the number of names; any other reading can still be found anew.
+    """
+    summed = pairs.groupBy("symbols", "latin_key").agg(F.sum("weight").alias("weight"))
+    pairs = materialize(spread(summed, "symbols", "latin_key"), "pairs")
+    known = _READINGS.empty_table()
+    for kept in [readings_per_symbol] * (passes - 1) + [1]:
+        known = _improve(pairs, known, kept, drift)
+    return pairs.sparkSession.createDataFrame(known.select(["symbol", "letters"]))
 
 
 def romanize(candidates: DataFrame) -> DataFrame:
     """Every name in another script with a `romanized` key that can be searched like any other.
 
     `latin_key` is the key of the feature's best Latin name, which is what the model learns from.
-    Symbols that it has never seen are left out and counted in `unknown_symbols`.
+    Symbols that it has never seen stay as they are and are counted in `unknown_symbols`.
     """
     names = materialize(distinct_names(candidates).dropna(subset="full_name"), "names")
     is_other_script = F.col("full_name").rlike(_OTHER_SCRIPT)
@@ -102,16 +99,16 @@ def romanize(candidates: DataFrame) -> DataFrame:
         name_key("latin_name").alias("latin_key"),
     )
     own = materialize(own.select("*", row_use("latin_key", "ufi")), "names")
-    # One pair per feature, so that a feature with very many names does not teach the model alone.
-    best_own = F.min_by("symbols", "preference").alias("symbols")
-    pairs = training_rows(own).groupBy("ufi", "latin_key").agg(best_own)
-    readings = learn_readings(pairs.select("symbols", "latin_key"))
+    # A feature's pairs weigh one in all, so that one with very many does not teach the model alone.
+    pairs = with_group_size(training_rows(own), ["ufi"], "names")
+    readings = learn_readings(pairs.withColumn("weight", 1 / F.col("names")))
 
     # A name's preference ends in its line, so it stands for the name while that is taken apart.
     name = ["ufi", "preference"]
     spelt_out = own.select(*name, F.posexplode("symbols").alias("position", "symbol"))
     as_it_is = F.when(F.col("symbol").rlike(r"\A[\p{IsLatin}0-9 ]\z"), F.col("symbol"))
-    in_order = F.sort_array(F.collect_list(F.struct("position", "letters")))["letters"]
+    written = F.coalesce("letters", "symbol").alias("letters")
+    in_order = F.sort_array(F.collect_list(F.struct("position", written)))["letters"]
     respelt = (
         skew_join(spelt_out, readings, ["symbol"], "left")
         .withColumn("letters", F.coalesce(as_it_is, "letters"))
