@@ -144,16 +144,26 @@ def _offsets(
     return begun[1:][edges[:-1]] - 1 - earlier_texts, begun[edges[1:]] - earlier_texts
 
 
-def encode(docs: DataFrame, tokenizer: Tokenizer, offsets: bool = True) -> DataFrame:
+def _joined(tokens: pa.Array, ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The bytes of each row of ids, from the table of `_token_bytes`."""
+    unknown = len(tokens) - 1
+    data, edges = flat_bytes(tokens.take(np.where((ids >= 0) & (ids < unknown), ids, unknown)))
+    return cut_bytes(data, edges[bounds]).cast(pa.binary())
+
+
+def encode(
+    docs: DataFrame, tokenizer: Tokenizer, offsets: bool = True, round_trip: bool = False
+) -> DataFrame:
     """Encode every whole text, without special tokens, by a tokenizer of `load_ranks`.
 
     Returns `doc_id`, `n_tokens` and `token_ids`. With `offsets`, `token_starts` and `token_ends`
     give each token's half-open range of characters; tokens that share a character both cover it.
-    Every input row gives one row, whatever its id; null and empty texts have no tokens, and other
-    columns are ignored.
+    `round_trip` adds the ids `decoded` to bytes, which in the same task costs far less memory than
+    `decode_bytes` after it. Every input row gives one row, whatever its id; null and empty texts
+    have no tokens, and other columns are ignored.
     """
-    widths = np.diff(flat_bytes(_token_bytes(tokenizer))[1])
-    arrays = ["token_ids", "token_starts", "token_ends"] if offsets else ["token_ids"]
+    tokens = _token_bytes(tokenizer)
+    widths = np.diff(flat_bytes(tokens)[1])
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Spark gives the task one core, and the library would take all of the machine's.
@@ -162,28 +172,31 @@ def encode(docs: DataFrame, tokenizer: Tokenizer, offsets: bool = True) -> DataF
         for part in text_slices(batches):
             data, text_bounds = flat_bytes(part["text"])
             ids, bounds = encoder.encode(data, text_bounds)
-            values = [ids, *_offsets(data, widths[ids], bounds)] if offsets else [ids]
-            columns = [part["doc_id"], np.diff(bounds), *(lists(v, bounds) for v in values)]
-            yield pa.record_batch(columns, names=["doc_id", "n_tokens", *arrays])
+            columns = {"n_tokens": np.diff(bounds), "token_ids": lists(ids, bounds)}
+            if offsets:
+                starts, ends = _offsets(data, widths[ids], bounds)
+                columns |= {"token_starts": lists(starts, bounds), "token_ends": lists(ends, bounds)}
+            if round_trip:
+                columns["decoded"] = _joined(tokens, ids, bounds)
+            yield pa.record_batch({"doc_id": part["doc_id"], **columns})
 
-    schema = ["doc_id bigint", "n_tokens bigint", *(f"{name} array<int>" for name in arrays)]
-    return texts(docs).mapInArrow(tokenize, ", ".join(schema))
+    schema = "doc_id bigint, n_tokens bigint, token_ids array<int>"
+    schema += ", token_starts array<int>, token_ends array<int>" if offsets else ""
+    schema += ", decoded binary" if round_trip else ""
+    return texts(docs).mapInArrow(tokenize, schema)
 
 
 def decode_bytes(token_ids: Column | str, tokenizer: Tokenizer) -> Column:
     """The bytes for an array of ids. A null array gives none, a null or unknown id U+FFFD."""
     tokens = _token_bytes(tokenizer)
-    unknown = len(tokens) - 1
 
     def join(rows: pa.Array) -> pa.Array:
         counts = rows.value_lengths().fill_null(0).to_numpy()
-        joined = [pa.array([], pa.binary())]
-        for some in portions(counts, SLICE_BYTES):
-            ids = rows[some].flatten().fill_null(unknown).to_numpy()
-            known = (ids >= 0) & (ids < unknown)
-            data, edges = flat_bytes(tokens.take(np.where(known, ids, unknown)))
-            joined.append(cut_bytes(data, edges[bounds_of(counts[some])]).cast(pa.binary()))
-        return pa.concat_arrays(joined)
+        joined = [
+            _joined(tokens, rows[some].flatten().fill_null(-1).to_numpy(), bounds_of(counts[some]))
+            for some in portions(counts, SLICE_BYTES)
+        ]
+        return pa.chunked_array(joined, pa.binary()).combine_chunks()
 
     return F.arrow_udf(join, "binary")(token_ids)
 

@@ -88,12 +88,12 @@ def warc_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document and decode it again, with digests of the ids and of the bytes."""
     tokenizer = byte_bpe.load_ranks(vocabulary_path(BPE_RANKS))
-    encoded = byte_bpe.encode(Inputs(spark, folder).table("documents"), tokenizer)
+    encoded = byte_bpe.encode(Inputs(spark, folder).table("documents"), tokenizer, round_trip=True)
     decimal_ids = F.array_join(F.col("token_ids").cast("array<string>"), " ")
     return encoded.select(
         "doc_id",
         "n_tokens",
         F.sha2(decimal_ids, 256).alias("ids_sha256"),
-        F.sha2(byte_bpe.decode_bytes("token_ids", tokenizer), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
         F.zeroifnull(F.try_element_at("token_ends", F.lit(-1))).alias("chars_covered"),
     )
