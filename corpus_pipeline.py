@@ -43,8 +43,8 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def tokenization(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's `doc_id`, `n_tokens` and `token_ids`, and the digest of their decoding."""
     tokenizer = byte_bpe.load_ranks(vocabulary_path(BPE_RANKS))
-    digest = F.sha2(byte_bpe.decode_bytes("token_ids", tokenizer), 256)
-    return byte_bpe.encode(docs, tokenizer, offsets=False).withColumn("decoded_sha256", digest)
+    encoded = byte_bpe.encode(docs, tokenizer, offsets=False, round_trip=True)
+    return encoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
 
 
 STAGES = [
