@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tests.support import dump, frame, name, tuples
 from toposift.operators import clusters, geocoding, selection, timeline
 from toposift.operators.names import best_name, select_candidates
+from toposift.operators.nearest import nearest
 
 SIZE = 60_000
 
@@ -60,3 +61,14 @@ def test_the_names_of_a_hot_feature_are_ranked_in_slices(crowd):
     flagged_only = "strict_no <=> IF(line_no % 2 = 0, line_no / 2 + 1, NULL)"
     assert ranked.where(f"lenient_no = line_no + 1 AND {flagged_only}").count() == SIZE
     assert any("slices" in file for file in ranked.inputFiles())
+
+
+def test_distinct_positions_that_all_tie_within_a_metre(spark):
+    points = spark.range(SIZE).select(
+        "id",
+        (10 + F.pmod(F.xxhash64("id"), F.lit(10**6)) * 6e-12).alias("latitude"),
+        (20 + F.pmod(F.hash("id"), F.lit(10**6)) * 6e-12).alias("longitude"),
+    )
+    found = nearest(points, points, 3).agg(F.count("*"), F.max("distance_m"), F.max("target"))
+    rows, farthest, last_target = found.first()
+    assert (rows, farthest) == (3 * SIZE, 0) and last_target < 30

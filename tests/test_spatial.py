@@ -1,15 +1,19 @@
 """The spatial operators against comparing all pairs."""
 
+import re
 from itertools import combinations
 from random import Random
 
 import pytest
 
-from tests.support import frame, haversine_m, tuples
+from tests.support import frame, haversine_m, sample_folder, tuples
+from toposift.functions.geo import is_placed
 from toposift.operators import components, neighbours
 from toposift.operators.maps import country_extents
 from toposift.operators.nearest import nearest
 from toposift.operators.outlines import subdivision_outlines
+from toposift.queries.inputs import Inputs
+from toposift.sources.scratch import materialize
 
 POINTS = "id bigint, zone string, latitude double, longitude double"
 
@@ -103,15 +107,15 @@ def test_extents_take_the_shortest_arc(spark):
     ]
 
 
-def ring_of(outline: str) -> list[tuple]:
-    corners = outline.removeprefix("POLYGON ((").removesuffix("))").split(", ")
-    return [tuple(map(float, corner.split())) for corner in corners]
+def rings_of(outline: str) -> list[list[tuple]]:
+    rings = re.findall(r"\(\(([^()]+)\)\)", outline)
+    return [[tuple(map(float, corner.split())) for corner in ring.split(", ")] for ring in rings]
 
 
-def encloses(ring, latitude: float, longitude: float) -> bool:
-    longitude += 360 * round((ring[0][0] - longitude) / 360)
+def encloses(rings, latitude: float, longitude: float) -> bool:
     crossings = [
         x1 + (latitude - y1) / (y2 - y1) * (x2 - x1)
+        for ring in rings
         for (x1, y1), (x2, y2) in zip(ring, ring[1:])
         if (y1 > latitude) != (y2 > latitude)
     ]
@@ -127,13 +131,16 @@ def test_outlines_hold_their_places_and_unseen_ones_but_no_strays(spark):
             for _ in range(count)
         ]
 
+    def country(number: int) -> str | None:
+        return {1: "A", 2: None, 3: "AAA,BBB"}.get(number, "AAA")
+
     corners = {"A-1": (0, 10), "A-2": (59.5, 179.5)}
     places = {code: square(*corner, 300) for code, corner in corners.items()}
     places["A-3"] = [(5.0, 5.0)]
     ignored = [("A-1", 10.5, 0.5), ("A-1", 0.0, 0.0), ("A-000", 1.0, 1.0), ("A-1,B-1", 1.0, 1.0)]
     coded = [(code, *place) for code, own in places.items() for place in own] + ignored
     schema = "ufi bigint, cc_ft string, adm1 string, latitude double, longitude double"
-    gazetteer = frame(spark, schema, [(no, "AAA", *row) for no, row in enumerate(coded)])
+    gazetteer = frame(spark, schema, [(no, country(no), *row) for no, row in enumerate(coded)])
 
     outlines = {row.adm1: row for row in subdivision_outlines(gazetteer).collect()}
     assert {code: (row.places, row.strays) for code, row in outlines.items()} == {
@@ -141,11 +148,24 @@ def test_outlines_hold_their_places_and_unseen_ones_but_no_strays(spark):
         "A-2": (300, 0),
         "A-3": (1, 0),
     }
+    assert {row.cc_ft for row in outlines.values()} == {"AAA"}
+    assert outlines["A-2"].outline.startswith("MULTIPOLYGON (((")
     for code, own in places.items():
-        ring = ring_of(outlines[code].outline)
-        assert ring[0] == ring[-1] and all(encloses(ring, *place) for place in own)
+        assert all(encloses(rings_of(outlines[code].outline), *place) for place in own)
     for code, corner in corners.items():
-        ring = ring_of(outlines[code].outline)
-        assert sum(encloses(ring, *place) for place in square(*corner, 200)) >= 185
+        rings = rings_of(outlines[code].outline)
+        assert sum(encloses(rings, *place) for place in square(*corner, 200)) >= 185
     assert outlines["A-1"].area_km2 == pytest.approx(111.2**2, rel=0.08)
     assert outlines["A-2"].area_km2 == pytest.approx(111.2**2 / 2, rel=0.08)
+
+
+def test_each_sample_code_has_one_outline_on_the_map_that_holds_most_unseen_places(spark):
+    places = materialize(Inputs(spark, sample_folder("sf0.1")).gazetteer.where(is_placed()))
+    drawn = subdivision_outlines(places.where("ufi % 10 != 0")).collect()
+    outlines = {row.adm1: rings_of(row.outline) for row in drawn}
+    assert len(outlines) == len(drawn) and all(outlines.values())
+    for ring in (ring for rings in outlines.values() for ring in rings):
+        assert ring[0] == ring[-1] and all(abs(x) <= 180 and abs(y) <= 90 for x, y in ring)
+    unseen = tuples(places.where("ufi % 10 = 0"), "adm1", "latitude", "longitude")
+    inside = [encloses(outlines[code], *place) for code, *place in unseen if code in outlines]
+    assert sum(inside) / len(inside) > 0.7

@@ -4,7 +4,8 @@ A grid of fixed cells turns quadratic as places crowd together, and cannot find
 is far away. Here the targets are sorted along a space-filling curve and packed into nested boxes
 of equal counts. A probe descends through them with one equi-join per level, keeping only the
 boxes that could still hold one of its `k` nearest targets. It meets a few dozen rows per level,
-and the number of levels grows with the logarithm of the targets.
+and the number of levels grows with the logarithm of the targets. Boxes also know their smallest
+ids, which rules most of them out where very many targets tie to the metre.
 """
 
 import math
@@ -14,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from toposift.functions import geo
+from toposift.functions.values import holds
 from toposift.operators.joins import never_broadcast, skew_join, spread
 from toposift.operators.ranking import number_rows, top_per_group
 
@@ -41,7 +43,7 @@ def _innermost_boxes(points: DataFrame, by: Sequence[str], k: int) -> DataFrame:
     on_curve = contenders.select(*by, "target", *geo.axes(_POINT), geo.z_order().alias("curve"))
     corners = {corner + a: F.col(_POINT + a) for corner in (_LOW, _HIGH) for a in geo.AXES}
     return number_rows(on_curve, [*by, "curve", "target"], "box").withColumns(
-        {**corners, "targets": F.lit(1), "radius": F.when(F.lit(k == 1), 0.0)}
+        {**corners, "first_ids": F.array("target"), "radius": F.when(F.lit(k == 1), 0.0)}
     )
 
 
@@ -53,7 +55,7 @@ def _enclosing_boxes(boxes: DataFrame, by: Sequence[str], k: int) -> DataFrame:
     """
     ball = [*geo.axes(_POINT), "radius"]
     enclosing = boxes.groupBy(*by, _parent().alias("box")).agg(
-        F.sum("targets").alias("targets"),
+        F.slice(F.sort_array(F.flatten(F.collect_list("first_ids"))), 1, k).alias("first_ids"),
         *[F.expr(f"min({name}) AS {name}") for name in geo.axes(_LOW)],
         *[F.expr(f"max({name}) AS {name}") for name in geo.axes(_HIGH)],
         *[F.expr(f"min_by({name}, IF(radius IS NULL, NULL, box)) AS {name}") for name in ball],
@@ -61,7 +63,7 @@ def _enclosing_boxes(boxes: DataFrame, by: Sequence[str], k: int) -> DataFrame:
     centre = {
         _POINT + a: F.expr(f"coalesce({_POINT}{a}, ({_LOW}{a} + {_HIGH}{a}) / 2)") for a in geo.AXES
     }
-    own_radius = F.when(F.col("targets") >= k, geo.chord(_LOW, _HIGH) / 2)
+    own_radius = F.when(F.size("first_ids") == k, geo.chord(_LOW, _HIGH) / 2)
     return enclosing.withColumns({**centre, "radius": F.coalesce("radius", own_radius)})
 
 
@@ -82,19 +84,36 @@ def _nested_boxes(points: DataFrame, by: Sequence[str], k: int) -> tuple[list[Da
     return [marked(height, boxes) for height, boxes in enumerate(levels)], widest
 
 
-def _promising(visits: DataFrame, search: Sequence[str]) -> DataFrame:
-    """Shorten each probe's reach to just cover some ball, and drop the boxes beyond it."""
+def _standing(length: Column, target: Column) -> Column:
+    """What decides between targets: the whole metres, and then the id."""
+    return F.struct(geo.chord_to_metres(length).alias("metres"), target.alias("id"))
+
+
+def _promising(visits: DataFrame, search: Sequence[str], k: int) -> DataFrame:
+    """Tighten what each probe knows of its k-th target, and drop the boxes that cannot beat that.
+
+    The `reach` just covers some ball. The `bar` is a standing that k targets of one box all meet.
+    """
     gap = geo.box_gap((_PROBE, _PROBE), (_LOW, _HIGH))
     covering = geo.chord(_PROBE, _POINT) + F.col("radius") + geo.TIE_CHORD
-    measured = visits.where(gap <= F.col("reach")).select(
+    at_best, kth_id = _standing(gap, F.get("first_ids", 0)), F.get("first_ids", k - 1)
+    bar = F.when(kth_id.isNotNull(), _standing(geo.farthest_corner(_PROBE, (_LOW, _HIGH)), kth_id))
+    visits = visits.where(gap <= F.col("reach"))
+    if "bar" in visits.columns:
+        visits, bar = visits.where(~holds(at_best > F.col("bar"))), F.least("bar", bar)
+    measured = visits.select(
         *search,
         *geo.axes(_PROBE),
         F.col("box").alias("parent"),
         gap.alias("gap"),
+        at_best.alias("at_best"),
         F.least("reach", covering).alias("reach"),
+        bar.alias("bar"),
     )
-    shortest = F.min("reach").over(Window.partitionBy(*search))
-    return measured.withColumn("reach", shortest).where("gap <= reach").drop("gap")
+    of_probe = Window.partitionBy(*search)
+    tightened = measured.withColumns({name: F.min(name).over(of_probe) for name in ("reach", "bar")})
+    is_open = (F.col("gap") <= F.col("reach")) & ~holds(F.col("at_best") > F.col("bar"))
+    return tightened.where(is_open).drop("gap", "at_best")
 
 
 def nearest(
@@ -126,7 +145,7 @@ def nearest(
         visits = skew_join(start.withColumn("box", every_box), levels.pop(), ["box"])
     for boxes in reversed(levels):
         inner = boxes.withColumn("parent", _parent())
-        visits = skew_join(_promising(visits, search), inner, [*by, "parent"])
+        visits = skew_join(_promising(visits, search, k), inner, [*by, "parent"])
 
     length = geo.chord(_PROBE, _POINT)
     found = visits.where(length <= F.col("reach")).select(

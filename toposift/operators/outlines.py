@@ -2,7 +2,8 @@
 
 An outline is the tightest polygon around the places whose sides face a fixed set of directions.
 It needs only the farthest reach in each direction, which aggregates in parallel, where a convex
-hull would gather all places of a subdivision in one task.
+hull would gather all places of a subdivision in one task. Its sides are straight in longitude and
+latitude, as maps draw them.
 """
 
 import math
@@ -20,93 +21,138 @@ SIDES = 24
 # The outline keeps this far from the outermost places, so that even one place has an area.
 MARGIN_M = 1_000
 
-# A place is a stray if it is this many times farther from the centre than the median place.
-# Within the first radius none is, and beyond the second all are.
-STRAY_FACTOR = 3
-STRAY_RADII_M = (25_000, 3_000_000)
+STRAY_FACTOR = 5.0
+TRUSTED_RADIUS_M = 25_000
 
 _TURN = 2 * math.pi / SIDES
+_METRES_PER_DEGREE = math.radians(EARTH_RADIUS_M)
 
 
-def _on_tangent_plane(places: DataFrame) -> DataFrame:
-    """Project from the centre of the earth, so that great circles become straight lines."""
-    depth = "(x * centre_x + y * centre_y + z * centre_z)"
-    outward = "(x * cos(lam) + y * sin(lam))"
-    return places.withColumns(
+def _around_centre(places: DataFrame) -> DataFrame:
+    """Degrees `north` of the centre, and degrees `east` shrunk to the same length there."""
+    centred = places.withColumns(
         {
-            "phi": F.expr("atan2(centre_z, hypot(centre_x, centre_y))"),
-            "lam": F.expr("atan2(centre_y, centre_x)"),
+            "centre_latitude": F.expr("degrees(atan2(centre_z, hypot(centre_x, centre_y)))"),
+            "centre_longitude": F.expr("degrees(atan2(centre_y, centre_x))"),
+            "shrink": F.expr("greatest(hypot(centre_x, centre_y), 1e-3D)"),
         }
-    ).withColumns(
+    )
+    return centred.withColumns(
         {
-            "east": F.expr(f"try_divide(y * cos(lam) - x * sin(lam), {depth})"),
-            "north": F.expr(f"try_divide(z * cos(phi) - {outward} * sin(phi), {depth})"),
+            "east": F.expr("(pmod(longitude - centre_longitude + 180, 360) - 180) * shrink"),
+            "north": F.expr("latitude - centre_latitude"),
         }
     )
 
 
+def _point(x: Column, y: Column) -> Column:
+    return F.struct(x.alias("x"), y.alias("y"))
+
+
 def _corner(reach: Column, side: Column) -> Column:
-    """Where a side meets the next one, counterclockwise."""
+    """The longitude `x` and latitude `y` where a side meets the next one, counterclockwise."""
     next_reach = F.col("reaches")[(side + 1) % SIDES]
     angle, next_angle = side * _TURN, (side + 1) * _TURN
-    return F.struct(
-        ((reach * F.sin(next_angle) - next_reach * F.sin(angle)) / math.sin(_TURN)).alias("east"),
-        ((next_reach * F.cos(angle) - reach * F.cos(next_angle)) / math.sin(_TURN)).alias("north"),
-    )
+    east = (reach * F.sin(next_angle) - next_reach * F.sin(angle)) / math.sin(_TURN)
+    north = (next_reach * F.cos(angle) - reach * F.cos(next_angle)) / math.sin(_TURN)
+    return _point(F.col("meridian") + east / F.col("shrink"), F.col("centre_latitude") + north)
+
+
+def _following(at: Column) -> Column:
+    return F.col("ring")[(at + 1) % F.size("ring")]
+
+
+def _clipped(axis: str, sign: int, limit: Column) -> Column:
+    """The part of the convex `ring` that does not pass a limit in the direction of the sign."""
 
+    def along_side(corner: Column, at: Column) -> Column:
+        end = _following(at)
+        here, there = (sign * (point[axis] - limit) for point in (corner, end))
+        crossing = (corner[a] + (end[a] - corner[a]) * here / (here - there) for a in "xy")
+        return F.array(F.when(here <= 0, corner), F.when(here * there < 0, _point(*crossing)))
 
-def _as_text(corner: Column) -> Column:
-    """Longitude and latitude. Longitudes run on past 180 rather than tear the ring apart."""
-    outward = F.cos("phi") - corner["north"] * F.sin("phi")
-    upward = F.sin("phi") + corner["north"] * F.cos("phi")
-    longitude = F.col("lam") + F.atan2(corner["east"], outward)
-    latitude = F.atan2(upward, F.hypot(corner["east"], outward))
-    return F.format_string("%.5f %.5f", F.degrees(longitude), F.degrees(latitude))
+    return F.array_compact(F.flatten(F.transform("ring", along_side)))
+
+
+def _pieces(shapes: DataFrame) -> DataFrame:
+    """Each shape's `ring` within the map; two rings if it crosses the 180th meridian."""
+    turns = F.explode(F.array(*[F.col("centre_longitude") + turn for turn in (-360, 0, 360)]))
+    pieces = shapes.withColumn("meridian", turns).withColumn("ring", F.transform("reaches", _corner))
+    # Near a pole a shape stops just short of circling the earth, so that its pieces never touch.
+    half_circle = 179.9999
+    for edge in (
+        ("x", 1, F.least(F.lit(180), F.col("meridian") + half_circle)),
+        ("x", -1, F.greatest(F.lit(-180), F.col("meridian") - half_circle)),
+        ("y", 1, F.lit(90)),
+        ("y", -1, F.lit(-90)),
+    ):
+        pieces = pieces.withColumn("ring", _clipped(*edge))
+    return pieces
 
 
 def _area_km2() -> Column:
-    def twice_triangle(corner: Column, at: Column) -> Column:
-        following = F.col("corners")[(at + 1) % SIDES]
-        return corner["east"] * following["north"] - corner["north"] * following["east"]
+    def strip(corner: Column, at: Column) -> Column:
+        end = _following(at)
+        return F.radians(corner["x"] - end["x"]) * F.sin(F.radians(corner["y"] + end["y"]) / 2)
+
+    total = F.aggregate(F.transform("ring", strip), F.lit(0.0), lambda a, b: a + b)
+    return total * (EARTH_RADIUS_M / 1_000) ** 2
+
+
+def _drawn(shapes: DataFrame) -> DataFrame:
+    """The `area_km2` and the `outline` of each code."""
+    corners = F.transform("ring", lambda at: F.format_string("%.5f %.5f", at["x"], at["y"]))
+    closed = F.array_join(F.array_append("corners", F.get("corners", 0)), ", ")
+    polygon = F.when(F.size("corners") > 2, F.format_string("((%s))", closed))
+    drawn = (
+        _pieces(shapes)
+        .withColumn("corners", F.array_distinct(corners))
+        .groupBy("adm1", "places", "strays", "centre_latitude", "centre_longitude")
+        .agg(
+            F.round(F.sum(_area_km2()), 2).alias("area_km2"),
+            F.sort_array(F.collect_list(polygon)).alias("outline"),
+        )
+    )
+    listed = F.array_join("outline", ", ")
+    several = F.when(F.size("outline") > 1, F.format_string("MULTIPOLYGON (%s)", listed))
+    return drawn.withColumn("outline", several.otherwise(F.format_string("POLYGON %s", listed)))
+
 
-    total = F.aggregate(F.transform("corners", twice_triangle), F.lit(0.0), lambda a, b: a + b)
-    return F.round(total / 2 * (EARTH_RADIUS_M / 1_000) ** 2, 2)
+def _majority_countries(places: DataFrame) -> DataFrame:
+    votes = places.groupBy("adm1", "cc_ft").count()
+    preference = F.struct(F.isnull("cc_ft"), -F.col("count"), "cc_ft")
+    return votes.groupBy("adm1").agg(F.min_by("cc_ft", preference).alias("cc_ft"))
 
 
-def subdivision_outlines(gazetteer: DataFrame) -> DataFrame:
-    """For each country and specific first-order code: places, centre, area and outline as WKT.
+def subdivision_outlines(
+    gazetteer: DataFrame,
+    stray_factor: float = STRAY_FACTOR,
+    trusted_radius_m: float = TRUSTED_RADIUS_M,
+) -> DataFrame:
+    """For each specific first-order code: its usual country, places, centre, area and WKT outline.
 
-    Places that lie across a border belong to no single subdivision and are left out.
+    A place is counted as a stray, and not enclosed, if it lies beyond `trusted_radius_m` and over
+    `stray_factor` times as far from the centre as the median place. Above the default factor the
+    outlines grow much and take in hardly more held-out places; an infinite radius encloses every
+    place. Places with several codes belong to no single subdivision and are left out.
     """
-    is_shared = F.concat("cc_ft", "adm1").contains(",")
-    coded = gazetteer.where(is_placed() & ~is_general_code("adm1") & ~is_shared)
+    coded = gazetteer.where(is_placed() & ~is_general_code("adm1") & ~F.col("adm1").contains(","))
     places = materialize(coded.select("ufi", "cc_ft", "adm1", "latitude", "longitude"), "places")
-    least, most = STRAY_RADII_M
-    limit = F.least(F.greatest(STRAY_FACTOR * F.col("median"), F.lit(least)), F.lit(most))
+    limit = F.greatest(stray_factor * F.col("median"), F.lit(trusted_radius_m))
     reaches = [
         f"max(IF(inside, east * cos({side * _TURN}D) + north * sin({side * _TURN}D), NULL))"
-        f" + {MARGIN_M / EARTH_RADIUS_M}D"
+        f" + {MARGIN_M / _METRES_PER_DEGREE}D"
         for side in range(SIDES)
     ]
     shapes = (
-        _on_tangent_plane(with_distance_from_centre(places, ["cc_ft", "adm1"]))
+        _around_centre(with_distance_from_centre(places, ["adm1"]))
         .withColumn("inside", F.col("distance_m") <= limit)
-        .groupBy("cc_ft", "adm1", "phi", "lam")
+        .groupBy("adm1", "centre_latitude", "centre_longitude", "shrink")
         .agg(
             F.count_if("inside").alias("places"),
             F.count_if(~F.col("inside")).alias("strays"),
             F.expr(f"array({', '.join(reaches)})").alias("reaches"),
         )
-        .withColumn("corners", F.when(F.col("places") > 0, F.transform("reaches", _corner)))
-    )
-    ring = F.array_join(F.transform(F.array_append("corners", F.get("corners", 0)), _as_text), ", ")
-    return shapes.select(
-        "cc_ft",
-        "adm1",
-        "places",
-        "strays",
-        F.degrees("phi").alias("centre_latitude"),
-        F.degrees("lam").alias("centre_longitude"),
-        _area_km2().alias("area_km2"),
-        F.concat(F.lit("POLYGON (("), ring, F.lit("))")).alias("outline"),
     )
+    drawn = _drawn(shapes)
+    return drawn.join(_majority_countries(places), "adm1").select("cc_ft", *drawn.columns)
