@@ -37,6 +37,8 @@ SCHEMAS = {
 
 
 def sample_folder(size: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise LookupError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return os.path.join(os.environ["TEST_DATA_DIR"], size)
 
 

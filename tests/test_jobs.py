@@ -137,6 +137,13 @@ def test_only_changed_exports_are_written_again(spark, output, stop_at_release):
     assert Store(spark, output).current().path(kept) == before.path(kept)
     assert_same_rows(exports.read_exports(spark, output).drop("export_name"), new)
 
+    store = Store(spark, output)
+    current = {Path(store.current().path(table)) for table in store.current().tables}
+    unused = set(map(Path, store.unused_folders()))
+    assert Path(before.path(exports.EXPORTS + "Gone")) in unused
+    for file in Path(output).rglob("*.parquet"):
+        assert current.isdisjoint(file.parents) != unused.isdisjoint(file.parents)
+
 
 def test_a_stopped_refresh_over_older_output_ends_like_a_clean_one(
     spark, example, output, stop_at_release

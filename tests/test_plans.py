@@ -5,12 +5,16 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import sample_folder
+from tests.support import assert_same_rows, sample_folder
 from toposift.operators import joins
+from toposift.operators.division_search import search_divisions
 from toposift.operators.edit_join import within_edits
-from toposift.operators.ranking import top_per_group
+from toposift.operators.ranking import HOT_GROUP_SETTING, top_per_group
+from toposift.plans import updates
+from toposift.plans.division_report import read_for_lookup, write_lookup_table
 from toposift.queries import reports
 from toposift.queries.inputs import Inputs
+from toposift.sources.store import Snapshot, Store
 
 EAGER_SKEW_SPLITTING = {
     "spark.sql.autoBroadcastJoinThreshold": -1,
@@ -68,3 +72,40 @@ def test_a_hot_key_is_split_where_a_plain_join_would_not_be(spark, configure):
 def test_a_limit_per_group_applies_before_the_shuffle(data):
     plan = plan_of(top_per_group(data.stored_names, ["cc_ft"], ["line_no"], 20))
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan)
+
+
+def test_a_lookup_of_one_country_reads_one_partition(spark, data):
+    root = data.store_master()
+    plan = plan_of(search_divisions(read_for_lookup(spark, root, "xva"), "xva", "adm1"))
+    assert re.search(r"PushedFilters: .*In\(country_code.*In\(administrative_level", plan)
+    write_lookup_table(spark, root)
+    hits = search_divisions(read_for_lookup(spark, root, "xva"), "xva")
+    assert re.search(r"PartitionFilters: \[[^\]]*\(key_bucket#\d+ = \d+\)", plan_of(hits))
+    assert_same_rows(hits, data.master.where("upper(country_code) = 'XVA'"))
+
+
+def test_a_batch_of_one_name_reads_few_partitions_of_each_table(spark, data, output, monkeypatch):
+    store, plans, read = Store(spark, output), {}, Snapshot.read
+    updates.start_from_dump(store, data.stored_names, data.countries)
+
+    def watched(stored, table, near=None):
+        rows = read(stored, table, near)
+        plans[table] = plan_of(rows)
+        return rows
+
+    monkeypatch.setattr(Snapshot, "read", watched)
+    changes = data.table("name_changes").where("op = 'update'").dropna(subset=["uni", "ufi"])
+    for change in changes.dropDuplicates(["uni"]).take(2):
+        with store.release() as release:
+            batch = changes.where(F.col("change_id") == change.change_id)
+            updates.merge_into_master(release, batch, data.countries)
+    assert set(plans) == {updates.NAMES_TABLE, updates.HOMES_TABLE, updates.APPLIED_TABLE}
+    assert all(re.search(r"PartitionFilters: \[[^\]]*key_bucket", plan) for plan in plans.values())
+
+
+def test_a_large_limit_per_group_is_applied_in_slices(spark, configure):
+    configure({HOT_GROUP_SETTING: 100})
+    rows = spark.range(3000).withColumn("key", F.lit(1))
+    first = top_per_group(rows, ["key"], ["id"], 2000)
+    assert first.where("rank_no = id + 1").count() == first.count() == 2000
+    assert any("slices" in file for file in first.inputFiles())

@@ -5,8 +5,10 @@ import pytest
 
 from tests.example import write_dump
 from tests.support import assert_same_rows, frame, name, tuples
+from toposift.concurrency import run_together
 from toposift.errors import (
     ConcurrentReleaseError,
+    MalformedDumpError,
     MissingColumnsError,
     MissingInputError,
     NoSharedFolderError,
@@ -14,6 +16,7 @@ from toposift.errors import (
 from toposift.schemas import DUMP_COLUMNS, ESSENTIAL_COLUMNS
 from toposift.sources import readers, scratch
 from toposift.sources import store as stores
+from toposift.sources.files import Files
 from toposift.sources.lines import read_lines
 from toposift.sources.store import FORMATS, Store
 
@@ -145,3 +148,64 @@ def test_a_cluster_must_name_its_shared_folder():
     assert scratch.shared_folder(cluster({"spark.checkpoint.dir": "hdfs:/work/"})) == "hdfs:/work"
     with pytest.raises(NoSharedFolderError):
         scratch.shared_folder(cluster({}))
+
+
+@pytest.mark.parametrize("multi_line", [None, True])
+def test_quoted_line_breaks_survive_splitting(spark, tmp_path, configure, multi_line):
+    configure(SMALL_SPLITS)
+    spellings = ["Two\nlines", 'a\t"b"\r\n\n"', "Plain", "\n".join(["long"] * 400), '\n"\t"\n'] * 8
+    path = write_dump(tmp_path / "names.txt", [name(1, spelling) for spelling in spellings])
+    with open(path, "a") as file:
+        file.write('\t2\t\tStray 5" quote\n\t3\t\t"Last\none"\n')
+    names = readers.read_names(spark, path, multi_line=multi_line).orderBy("line_no").collect()
+    assert [row.full_name for row in names] == [*spellings, 'Stray 5" quote', "Last\none"]
+
+
+def test_a_quoted_field_that_is_never_closed_is_an_error(spark, tmp_path):
+    path = write_dump(tmp_path / "names.txt", [name(1, "Fine")])
+    with open(path, "a") as file:
+        file.write('\t2\t\t"Open\n\t3\t\tNext\n')
+    with pytest.raises(MalformedDumpError, match="never closed"):
+        readers.read_names(spark, path)
+
+
+def test_files_of_the_same_name_stay_apart(spark, tmp_path):
+    for folder in "ab":
+        (tmp_path / folder).mkdir()
+        (tmp_path / folder / "names.txt").write_text(folder)
+    lines = read_lines(spark, f"{tmp_path}/*")
+    assert tuples(lines) == [(1, "a/names.txt", "a"), (2, "b/names.txt", "b")]
+    assert tuples(read_lines(spark, f"{tmp_path}/a/names.txt")) == [(1, "names.txt", "a")]
+
+
+def test_a_hundred_additions_leave_few_folders_to_read(spark, output):
+    store = Store(spark, output)
+    for number in range(100):
+        with store.release() as release:
+            release.append("T", spark.range(number, number + 1, numPartitions=1))
+        assert len(release.tables["T"].additions) <= stores.MAX_PATCHES
+    assert store.current().number == 100
+    assert tuples(store.read("T")) == [(number,) for number in range(100)]
+
+
+@pytest.mark.parametrize("key", ["id", "home"])
+def test_reading_by_bucket_sees_patches_that_move_rows(spark, output, key):
+    def table(rows):
+        return frame(spark, "id bigint, home bigint", rows)
+
+    store = Store(spark, output)
+    for rows in ([(number, number) for number in range(200)], [(1, 2)], [(2, 3), (200, 1)]):
+        with store.release() as release:
+            release.upsert("T", table(rows), [key], bucket_by="home")
+    for home in (1, 2, 3):
+        near = store.current().read("T", near=table([(0, home)]))
+        assert near.count() < 40
+        assert_same_rows(near.where(f"home = {home}"), store.read("T").where(f"home = {home}"))
+
+
+def test_short_lived_scratch_goes_with_its_block(spark):
+    lasting = scratch.materialize(spark.range(3))
+    with scratch.short_lived_scratch(spark):
+        (passing,) = run_together(spark, lambda: scratch.materialize(spark.range(3)))
+        files = passing.inputFiles()
+    assert not any(Files(spark, file).exists(file) for file in files) and lasting.count() == 3

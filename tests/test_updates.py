@@ -169,5 +169,8 @@ def test_a_table_is_replayed_in_several_batches(spark, tables, output):
     query.awaitTermination()
     batches = [progress["numInputRows"] for progress in query.recentProgress]
     assert len(batches) == 3 and sum(batches) == 5
+    (state,) = query.lastProgress["stateOperators"]
+    assert state["numShufflePartitions"] == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert any(metric.startswith("rocksdb") for metric in state["customMetrics"])
     states = Store(spark, output).read(name_streams.NAME_STATES_TABLE)
     assert tuples(states, "uni", "is_deleted") == [(11, True), (21, True), (31, False)]

@@ -9,13 +9,14 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from toposift.errors import ToposiftError
+from toposift.functions.patterns import require_valid_pattern
 from toposift.operators import country_search, division_search
 from toposift.operators.master import sort_divisions
 from toposift.operators.subdivisions import build_subdivisions, specific_subdivisions
 from toposift.plans import division_report, exports, ingest, subdivision_report, updates
 from toposift.profiles import LENIENT, PROFILES, STRICT
 from toposift.queries.catalog import all_queries
-from toposift.session import STREAMING_SETTINGS, build_session
+from toposift.session import build_session
 from toposift.sources.readers import read_countries, read_subdivisions, read_table
 from toposift.sources.store import FORMATS, Store
 
@@ -56,8 +57,8 @@ def _publish(spark: SparkSession, args: Arguments, tables: dict[str, DataFrame])
 def report(spark: SparkSession, args: Arguments) -> None:
     """Build the master table and its reports from a names dump."""
     paths = (args.names, args.countries, args.output)
-    profile = _PROFILES[args.profile]
-    _print_figures(division_report.run_division_report(spark, *paths, profile, args.format))
+    options = _PROFILES[args.profile], args.format, args.multi_line
+    _print_figures(division_report.run_division_report(spark, *paths, *options))
 
 
 def subdivisions(spark: SparkSession, args: Arguments) -> None:
@@ -78,7 +79,8 @@ def export(spark: SparkSession, args: Arguments) -> None:
 def refresh(spark: SparkSession, args: Arguments) -> None:
     """Rebuild the report and the country exports from the raw inputs."""
     paths = (args.names, args.countries, args.output)
-    _print_figures(exports.run_full_refresh(spark, *paths, _PROFILES[args.profile], args.format))
+    options = _PROFILES[args.profile], args.format, args.multi_line
+    _print_figures(exports.run_full_refresh(spark, *paths, *options))
 
 
 def load(spark: SparkSession, args: Arguments) -> None:
@@ -92,9 +94,14 @@ def update(spark: SparkSession, args: Arguments) -> None:
     _print_figures(updates.run_incremental_refresh(spark, *paths))
 
 
+def index(spark: SparkSession, args: Arguments) -> None:
+    """Partition a copy of a stored master by country, so that a lookup reads only a part."""
+    division_report.write_lookup_table(spark, args.report)
+
+
 def lookup(spark: SparkSession, args: Arguments) -> None:
     """List the divisions of a stored master by country, level and name."""
-    master = division_report.read_report(spark, args.report)
+    master = division_report.read_for_lookup(spark, args.report, args.country)
     hits = division_search.search_divisions(master, args.country, args.level, args.name)
     shown = division_search.first_matches(hits, args.first) if args.first else sort_divisions(hits)
     _print_rows(shown.select(*division_search.HIT_COLUMNS))
@@ -123,11 +130,14 @@ def _subdivision_table(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def country(spark: SparkSession, args: Arguments) -> None:
     """List the first-order subdivisions for a country code or name."""
-    matches = country_search.search_country(_subdivision_table(spark, args), " ".join(args.query))
+    asked = " ".join(args.query)
+    matches = country_search.search_country(_subdivision_table(spark, args), asked)
     listed, order = specific_subdivisions(matches), country_search.LISTING_ORDER
     _print_rows(listed.orderBy(*order))
     heading, total = division_search.match_summary(listed, "country_short_name", order).first()
     matched = country_search.matched_countries(matches).count()
+    if not matched:
+        require_valid_pattern(spark, asked.strip().upper())
     owner = heading if matched == 1 and heading else f"{matched} matching countries"
     print(f"{total} subdivisions of {owner}", file=sys.stderr)
 
@@ -177,12 +187,18 @@ def build_parser() -> argparse.ArgumentParser:
     for run, default in ((report, LENIENT), (refresh, STRICT)):
         options = command(run, "names", "countries", "output", formats=True)
         options.add_argument("--profile", choices=_PROFILES, default=default.name)
+        options.add_argument(
+            "--multi-line",
+            action=argparse.BooleanOptionalAction,
+            help="whether quoted fields hold line breaks; by default the dump is checked for them",
+        )
     command(subdivisions, "codes", "countries", "output", formats=True)
     options = command(export, "report", "output", formats=True)
     options.add_argument("--changed-only", action="store_true", help="keep unchanged exports")
     command(load, "deliveries", "countries", "output")
     command(update, "names", "changes", "countries", "output")
 
+    command(index, "report")
     single = command(lookup, "report")
     single.add_argument("--country", help="a country code, in any case")
     single.add_argument("--level", help="a level such as ADM2, in any case")
@@ -205,7 +221,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.basicConfig(format="%(message)s")
     logging.getLogger("toposift.learning").setLevel(logging.INFO)
     try:
-        args.run(spark or build_session(STREAMING_SETTINGS), args)
+        args.run(spark or build_session(), args)
     except ToposiftError as error:
         print(f"error: {error}", file=sys.stderr)
         return 1

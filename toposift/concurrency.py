@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -14,5 +15,6 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     Returns their results in order. If one fails, its error is raised after all have ended.
     """
     with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        inheriting = map(inheritable_thread_target(spark), actions)
+        running = [pool.submit(copy_context().run, action) for action in inheriting]
     return [action.result() for action in running]

@@ -13,6 +13,10 @@ class MissingColumnsError(ToposiftError, ValueError):
     """An input lacks columns that the job needs."""
 
 
+class MalformedDumpError(ToposiftError, ValueError):
+    """A dump cannot be cut into records with certainty."""
+
+
 class InvalidPatternError(ToposiftError, ValueError):
     """A search pattern is no valid regular expression."""
 

@@ -22,6 +22,7 @@ MASTER_TABLE = "All_Admin_Divisions"
 LEVEL_TABLE = "%s_Divisions"
 SUMMARY_TABLE = "Country_Summary"
 TOP_TABLE = "Top_30_Countries"
+LOOKUP_TABLE = "Divisions_By_Country"
 
 HEADLINE_COUNTRIES = 10
 
@@ -31,6 +32,22 @@ def read_report(spark: SparkSession, root: str, table: str = MASTER_TABLE) -> Da
     return Store(spark, root).read(table)
 
 
+def write_lookup_table(spark: SparkSession, root: str) -> None:
+    """Add a copy of the stored master that is partitioned by upper-cased country code."""
+    with Store(spark, root).release() as release:
+        keyed = release.read(MASTER_TABLE).withColumn("country_key", F.upper("country_code"))
+        release.write(LOOKUP_TABLE, keyed, bucket_by="country_key")
+
+
+def read_for_lookup(spark: SparkSession, root: str, country_code: str | None) -> DataFrame:
+    """Master rows that include a country's: one partition of the lookup table if there is that."""
+    stored = Store(spark, root).current()
+    if not country_code or LOOKUP_TABLE not in stored.tables:
+        return stored.read(MASTER_TABLE)
+    wanted = spark.range(1).select(F.lit(country_code.upper()).alias("country_key"))
+    return stored.read(LOOKUP_TABLE, near=wanted).drop("country_key")
+
+
 def read_level_tables(spark: SparkSession, root: str) -> DataFrame:
     """The rows of those level tables that exist, each led by its `table_name`."""
     stored = Store(spark, root).current()
@@ -101,12 +118,17 @@ def closing_figures(master: DataFrame) -> dict:
 
 
 def add_division_report(
-    release: Release, names_path: str, countries_path: str, profile: Profile, format: str
+    release: Release,
+    names_path: str,
+    countries_path: str,
+    profile: Profile,
+    format: str,
+    multi_line: bool | None = None,
 ) -> dict:
     """Check the inputs, then write the report into a release and note its figures there."""
     spark = release.store.spark
     countries = read_countries(spark, countries_path)
-    names = read_names(spark, names_path, required=profile.required_columns)
+    names = read_names(spark, names_path, required=profile.required_columns, multi_line=multi_line)
 
     # The dump is read this once; every table and figure comes from the tally.
     tally = materialize(tally_build(names, [profile]), "divisions")
@@ -129,10 +151,11 @@ def run_division_report(
     output: str,
     profile: Profile = LENIENT,
     format: str = "parquet",
+    multi_line: bool | None = None,
 ) -> dict:
     """Build and publish the report in place of any earlier one.
 
     Returns the rows left after each stage, the closing statistics and the ten largest countries.
     """
     with Store(spark, output).release(fresh=True) as release:
-        return add_division_report(release, names_path, countries_path, profile, format)
+        return add_division_report(release, names_path, countries_path, profile, format, multi_line)

@@ -95,13 +95,15 @@ def run_full_refresh(
     output: str,
     profile: Profile = STRICT,
     format: str = "parquet",
+    multi_line: bool | None = None,
 ) -> dict:
     """Rebuild the report, split its finished master, and publish both at once.
 
     Nothing of an earlier run stays current, and a run that stops publishes nothing.
     """
     with Store(spark, output).release(fresh=True) as release:
-        figures = add_division_report(release, names_path, countries_path, profile, format)
+        paths = names_path, countries_path
+        figures = add_division_report(release, *paths, profile, format, multi_line)
         _add_exports(release, with_export_name(release.read(MASTER_TABLE)), format)
     return figures
 

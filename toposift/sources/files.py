@@ -1,5 +1,10 @@
 """Small files and listings on any file system that Spark can reach."""
 
+import time
+from collections.abc import Iterator
+from contextlib import contextmanager
+from uuid import uuid4
+
 from pyspark.sql import SparkSession
 
 
@@ -16,6 +21,10 @@ class Files:
         is_local = self._system.getUri().getScheme() == "file"
         return not is_local or self._jvm.System.getProperty("sun.jnu.encoding") == "UTF-8"
 
+    def absolute(self, path: str) -> str:
+        """The path from the root of its file system."""
+        return self._system.makeQualified(self._path(path)).toUri().getPath()
+
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
@@ -23,11 +32,6 @@ class Files:
         """Whether a path, which may have wildcards, names anything."""
         return bool(self._system.globStatus(self._path(pattern)))
 
-    def last_match(self, pattern: str) -> str | None:
-        """The last path in sorted order that a pattern with wildcards names."""
-        matches = self._system.globStatus(self._path(pattern))
-        return matches[-1].getPath().toString() if matches else None
-
     def children(self, folder: str) -> list[str]:
         """The names in a folder, sorted; none if the folder does not exist."""
         if not self.exists(folder):
@@ -56,6 +60,11 @@ class Files:
             self._path(source), self._path(target)
         )
 
+    def stamp_in_order(self, folder: str) -> None:
+        """Date the files of a folder a millisecond apart, in the order of their names."""
+        for moment, name in enumerate(self.children(folder), time.time_ns() // 10**6):
+            self._system.setTimes(self._path(f"{folder}/{name}"), moment, -1)
+
     def create_folder(self, folder: str) -> str:
         """Make a new folder and return its full path, with the scheme of its file system."""
         if self.exists(folder):
@@ -66,3 +75,13 @@ class Files:
     def create_transient_folder(self, folder: str) -> None:
         """Make a new folder that goes away when the application ends."""
         self._system.deleteOnExit(self._path(self.create_folder(folder)))
+
+    @contextmanager
+    def own_folder(self, parent: str, label: str) -> Iterator[str]:
+        """Make a folder of a new name, and remove it after the block unless that has renamed it."""
+        folder = f"{parent}/{label}-{uuid4().hex}"
+        self.create_folder(folder)
+        try:
+            yield folder
+        finally:
+            self._system.delete(self._path(folder), True)

@@ -6,7 +6,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from toposift.errors import MissingColumnsError, MissingInputError
+from toposift.errors import MalformedDumpError, MissingColumnsError, MissingInputError
 from toposift.functions.values import MISSING_MARKERS, blank_markers, parse_id
 from toposift.schemas import (
     CHANGE_COLUMNS,
@@ -17,6 +17,7 @@ from toposift.schemas import (
     SUBDIVISION_COLUMNS,
 )
 from toposift.sources.files import Files
+from toposift.sources.records import join_records, leaves_field_open
 
 
 def load(spark: SparkSession, path: str, format: str, **options) -> DataFrame:
@@ -67,20 +68,50 @@ def file_position() -> Column:
     )
 
 
+def _physical_lines(spark: SparkSession, path: str) -> DataFrame:
+    lines = load(spark, path, "text", lineSep="\n")
+    return lines.select(file_position().alias("at"), "value").selectExpr("at.*", "value AS text")
+
+
+def read_records(spark: SparkSession, path: str) -> DataFrame:
+    """The records of tab-separated files as `join_records` returns them, headers included."""
+    return join_records(_physical_lines(spark, path))
+
+
+def _has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
+    return _physical_lines(spark, path).where(leaves_field_open(F.col("text"))).count() > 0
+
+
+def _read_dump(spark: SparkSession, path: str, multi_line: bool | None) -> DataFrame:
+    stored = read_table(spark, path, "\t")
+    if is_parquet(path) or multi_line is False:
+        return stored
+    if not (multi_line or _has_quoted_line_breaks(spark, path)):
+        return stored
+    records = read_records(spark, path)
+    if records.where("first_line = 1").select("text").distinct().count() > 1:
+        raise MalformedDumpError(f"the files in {path} have different headers")
+    fields = F.from_csv("text", stored.schema.toDDL(), {"sep": "\t", "escape": '"'})
+    parsed = records.where("first_line > 1 AND text != ''").withColumn("fields", fields)
+    order = [] if "line_no" in stored.columns else ["record_id AS line_no"]
+    return parsed.selectExpr(*order, "fields.*")
+
+
 def read_names(
     spark: SparkSession,
     path: str,
     *,
     required: Sequence[str] = ESSENTIAL_COLUMNS,
     markers: Sequence[str] = MISSING_MARKERS,
-    multi_line: bool = False,
+    multi_line: bool | None = None,
 ) -> DataFrame:
     """Read the dump columns of a tab-separated names dump by header name.
 
     `line_no` sorts the rows in file order; an input without such a column gets a file position.
     Ids that are no integers become null. Without markers, all text stays as it is stored.
+    Quoted fields may hold line breaks; saying in `multi_line` whether any do saves a look for them.
     """
-    stored = require_columns(read_table(spark, path, "\t", multi_line), required, path)
+    stored = require_columns(_read_dump(spark, path, multi_line), required, path)
     kinds = {name.lower(): kind for name, kind in stored.dtypes}
     line_no = F.col("line_no") if "line_no" in kinds else file_position()
     names = stored.select(line_no.alias("line_no"), *[c for c in DUMP_COLUMNS if c in kinds])

@@ -2,6 +2,9 @@
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +15,7 @@ from toposift.sources.files import Files
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _working_spaces: dict[tuple[str, str], str] = {}
+_step_space: ContextVar[str | None] = ContextVar("step_space", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -37,9 +41,21 @@ def _working_space(spark: SparkSession) -> str:
     return _working_spaces[owner]
 
 
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Let the scratch paths taken within the block last only as long as the block."""
+    space = _working_space(spark)
+    with Files(spark, space).own_folder(space, "step") as folder:
+        outer = _step_space.set(folder)
+        try:
+            yield
+        finally:
+            _step_space.reset(outer)
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path whose contents last as long as the application."""
-    return f"{_working_space(spark)}/{label}-{uuid4().hex}"
+    return f"{_step_space.get() or _working_space(spark)}/{label}-{uuid4().hex}"
 
 
 def materialize(

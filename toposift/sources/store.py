@@ -7,11 +7,13 @@ removed; `Store.unused_folders` lists what a retention policy may clear away.
 """
 
 import json
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
+from pathlib import PurePosixPath
 from posixpath import dirname
 from urllib.parse import unquote, unquote_plus
 from uuid import uuid4
@@ -27,10 +29,15 @@ from toposift.sources.files import Files
 
 FORMATS = ("parquet", "csv")
 
-# Beyond this many patches, those of a table are folded into one.
+# Beyond this many patches or additions, those of a table are folded.
 MAX_PATCHES = 16
 
+# Into how many folders a new table that is read by key is partitioned. Raise it with the data.
+BUCKETS_SETTING = "spark.toposift.buckets"
+BUCKETS = 16
+
 _MANIFESTS = "_manifests"
+_BUCKET = "key_bucket"
 _PATCH_NO = "_patch_no"
 _TOMBSTONE = "_tombstone"
 
@@ -57,6 +64,8 @@ class Table:
     additions: list[str] = field(default_factory=list)
     key: list[str] = field(default_factory=list)
     patches: list[str] = field(default_factory=list)
+    bucket_by: str | None = None
+    buckets: int = 1
 
     @property
     def struct(self) -> StructType:
@@ -66,6 +75,13 @@ class Table:
     def folders(self) -> list[str]:
         return [self.folder, *self.additions, *self.patches]
 
+    @property
+    def bucket(self) -> Column:
+        if not self.bucket_by:
+            return F.lit(0)
+        value = F.col(self.bucket_by).cast(self.struct[self.bucket_by].dataType)
+        return F.pmod(F.hash(value), F.lit(self.buckets))
+
 
 class Snapshot:
     """The tables of a store at one moment, and the notes that jobs left with them."""
@@ -76,14 +92,24 @@ class Snapshot:
     def path(self, name: str) -> str:
         return self.store.resolve(self._table(name).folder)
 
-    def read(self, name: str) -> DataFrame:
+    def read(self, name: str, near: DataFrame | None = None) -> DataFrame:
+        """Read a table, or only the buckets that hold the values of `near` in its bucket column."""
         table = self._table(name)
+        in_reach = F.lit(True)
+        if near is not None and table.bucket_by:
+            touched = near.select(table.bucket).distinct().collect()
+            in_reach = F.col(_BUCKET).isin([bucket for (bucket,) in touched])
         parts = [self.store.resolve(folder) for folder in (table.folder, *table.additions)]
-        rows = self._reader(table).load(parts)
+        reader = self._reader(table, {_BUCKET: "integer"} if table.bucket_by else {})
+        rows = reader.load(parts).where(in_reach).drop(_BUCKET)
         if not table.patches:
             return rows
-        untouched = skew_join(rows, self._patch_rows(table), table.key, "left_anti")
-        patched = self._newest_patch_rows(table).where(~F.col(_TOMBSTONE))
+        patches = self._patch_rows(table)
+        # Unless the key fixes the bucket, a patch in any bucket may have moved a row out of these.
+        if table.bucket_by in table.key:
+            patches = patches.where(in_reach)
+        untouched = skew_join(rows, patches, table.key, "left_anti")
+        patched = _newest(patches, table).where(in_reach & ~F.col(_TOMBSTONE))
         return untouched.unionByName(patched.select(*rows.columns)).select(*rows.columns)
 
     def read_each(self, names: Sequence[str], by: str, schema: str) -> DataFrame:
@@ -111,15 +137,28 @@ class Snapshot:
         return reader.options(**_READ_OPTIONS[table.format])
 
     def _patch_rows(self, table: Table) -> DataFrame:
-        reader = self._reader(table, {_TOMBSTONE: "boolean", _PATCH_NO: "integer"})
+        marks = {_TOMBSTONE: "boolean", _PATCH_NO: "integer", _BUCKET: "integer"}
+        reader = self._reader(table, marks)
         return reader.load([self.store.resolve(folder) for folder in table.patches])
 
-    def _newest_patch_rows(self, table: Table) -> DataFrame:
-        rows = self._patch_rows(table)
-        if len(table.patches) == 1:
-            return rows
-        newest = rows.groupBy(*table.key).agg(F.max(_PATCH_NO).alias(_PATCH_NO))
-        return skew_join(rows, newest, [*table.key, _PATCH_NO], "left_semi").select(*rows.columns)
+
+def _newest(patches: DataFrame, table: Table) -> DataFrame:
+    """Each key's rows from the last patch that has it."""
+    if len(table.patches) == 1:
+        return patches
+    last = patches.groupBy(*table.key).agg(F.max(_PATCH_NO).alias(_PATCH_NO))
+    return skew_join(patches, last, [*table.key, _PATCH_NO], "left_semi").select(*patches.columns)
+
+
+def _settled_additions(additions: Sequence[str]) -> int:
+    """How many of the oldest additions to leave alone when the others are folded.
+
+    One stays if it spans more releases than all after it, so a row is seldom written again.
+    """
+    ends = [int(folder.split("-")[1]) for folder in additions]
+    spans = [end - start for start, end in zip([0, *ends], ends)]
+    minor = (at for at in range(len(ends) - 2) if spans[at] <= ends[-1] - ends[at])
+    return next(minor, len(ends) - 2)
 
 
 class Release(Snapshot):
@@ -129,9 +168,20 @@ class Release(Snapshot):
         super().__init__(store, number, tables, notes)
         self.folder = f"release-{number:08d}-{uuid4().hex[:8]}"
 
-    def write(self, name: str, rows: DataFrame, format: str = "parquet") -> None:
-        """Create a table or take the place of an earlier one."""
-        self.tables[name] = Table(self._save(name, rows, format), format, rows.schema.json())
+    def write(
+        self, name: str, rows: DataFrame, format: str = "parquet", bucket_by: str | None = None
+    ) -> None:
+        """Create a table or take the place of an earlier one.
+
+        With `bucket_by` it is partitioned by a hash of that column, so that it can be read by key.
+        """
+        table = Table(f"{self.folder}/{name}", format, rows.schema.json())
+        if bucket_by:
+            buckets = int(self.store.spark.conf.get(BUCKETS_SETTING, str(BUCKETS)))
+            table = replace(table, bucket_by=bucket_by, buckets=buckets)
+            rows = rows.withColumn(_BUCKET, table.bucket).hint("rebalance", _BUCKET)
+        self._save(name, rows, format, bucket_by and _BUCKET)
+        self.tables[name] = table
 
     def write_all(self, tables: Mapping[str, DataFrame], format: str = "parquet") -> None:
         writes = [partial(self.write, name, rows, format) for name, rows in tables.items()]
@@ -161,33 +211,45 @@ class Release(Snapshot):
                 self.tables[name] = Table(f"{parent}/{child}", format, schema)
 
     def append(self, name: str, rows: DataFrame) -> None:
-        """Add rows to a table that is never patched."""
+        """Add rows to a table that has no buckets and is never patched."""
         if name not in self.tables:
             self.write(name, rows)
             return
         table = self.tables[name]
+        if len(table.additions) >= MAX_PATCHES:
+            settled = _settled_additions(table.additions)
+            recent = [self.store.resolve(folder) for folder in table.additions[settled:]]
+            folded = self._save(f"{name}.folded", self._reader(table).load(recent), table.format)
+            table = replace(table, additions=[*table.additions[:settled], folded])
         folder = self._save(name, rows.select(*table.struct.names), table.format)
         self.tables[name] = replace(table, additions=[*table.additions, folder])
 
     def upsert(
-        self, name: str, rows: DataFrame, key: Sequence[str], touched: DataFrame | None = None
+        self,
+        name: str,
+        rows: DataFrame,
+        key: Sequence[str],
+        touched: DataFrame | None = None,
+        bucket_by: str | None = None,
     ) -> None:
         """Replace all rows of the keys in `rows`, writing only those.
 
-        A key that is in `touched` and not in `rows` is left without any row.
+        A key that is in `touched` and not in `rows` is left without any row. A table that does
+        not exist yet is written, with `bucket_by`.
         """
         if name not in self.tables:
-            self.write(name, rows)
+            self.write(name, rows, bucket_by=bucket_by)
             return
         table = replace(self.tables[name], key=list(key))
         if len(table.patches) >= MAX_PATCHES:
-            folded = self._save(f"{name}.folded", self._newest_patch_rows(table), table.format)
-            table = replace(table, patches=[folded])
+            newest = _newest(self._patch_rows(table), table).orderBy(_BUCKET, *key)
+            table = replace(table, patches=[self._save(f"{name}.folded", newest, table.format)])
         patch = rows.select(*table.struct.names, F.lit(False).alias(_TOMBSTONE))
         if touched is not None:
             tombstones = touched.select(*key, F.lit(True).alias(_TOMBSTONE))
             patch = patch.unionByName(tombstones, allowMissingColumns=True)
-        folder = self._save(name, patch.withColumn(_PATCH_NO, F.lit(self.number)), table.format)
+        marks = {_PATCH_NO: F.lit(self.number), _BUCKET: table.bucket}
+        folder = self._save(name, patch.withColumns(marks), table.format)
         self.tables[name] = replace(table, patches=[*table.patches, folder])
 
     def retire(self, *names: str) -> None:
@@ -213,10 +275,10 @@ class Store:
         return f"{self.root}/{folder}"
 
     def current(self) -> Snapshot:
-        newest = self.files.last_match(self.resolve(f"{_MANIFESTS}/[0-9]*.json"))
-        if newest is None:
+        newest = self._last_number()
+        if not newest:
             return Snapshot(self, 0, {}, {})
-        manifest = json.loads(self.files.read_text(newest))
+        manifest = json.loads(self.files.read_text(self._manifest(newest)))
         tables = {name: Table(**entry) for name, entry in manifest["tables"].items()}
         return Snapshot(self, manifest["number"], tables, manifest["notes"])
 
@@ -233,23 +295,46 @@ class Store:
         self._publish(release)
 
     def compact(self) -> None:
-        """Publish every table that has additions or patches anew, as one plain folder."""
+        """Publish every table that has additions or patches anew, as one folder."""
         with self.release() as release:
             for name, table in list(release.tables.items()):
                 if len(table.folders) > 1:
-                    release.write(name, release.read(name), table.format)
+                    release.write(name, release.read(name), table.format, table.bucket_by)
 
     def unused_folders(self) -> list[str]:
-        """Folders of superseded or stopped releases that no current table reads from."""
-        tables = self.current().tables.values()
-        used = {part.split("/")[0] for table in tables for part in table.folders}
+        """The releases, tables and exports, superseded or never published, that nothing reads."""
+        used = {folder for table in self.current().tables.values() for folder in table.folders}
+        partly_used = {str(parent) for folder in used for parent in PurePosixPath(folder).parents}
+
+        def unused_at(folder: str) -> Iterator[str]:
+            if folder in partly_used:
+                for child in self.files.children(self.resolve(folder)):
+                    if not child.startswith(("_", ".")):
+                        yield from unused_at(f"{folder}/{child}")
+            elif folder not in used:
+                yield self.resolve(folder)
+
         releases = [name for name in self.files.children(self.root) if name.startswith("release-")]
-        return [self.resolve(name) for name in releases if name not in used]
+        return [folder for release in releases for folder in unused_at(release)]
+
+    def _manifest(self, number: int) -> str:
+        return self.resolve(f"{_MANIFESTS}/{number:08d}.json")
+
+    def _last_number(self) -> int:
+        """Manifests are numbered without gaps, so a few probes find the last of however many."""
+
+        def is_missing(number: int) -> bool:
+            return not self.files.exists(self._manifest(number))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, beyond // 2 + 1, key=is_missing) - 1
 
     def _publish(self, release: Release) -> None:
         tables = {name: asdict(table) for name, table in sorted(release.tables.items())}
         manifest = {"number": release.number, "notes": release.notes, "tables": tables}
         draft = self.resolve(f"{_MANIFESTS}/{release.folder}.draft")
         self.files.create_text(draft, json.dumps(manifest, indent=1, ensure_ascii=False))
-        if not self.files.rename(draft, self.resolve(f"{_MANIFESTS}/{release.number:08d}.json")):
+        if not self.files.rename(draft, self._manifest(release.number)):
             raise ConcurrentReleaseError(f"release {release.number} of {self.root} already exists")

@@ -107,10 +107,11 @@ def keep_country_level_counts(
             release.write(COUNTS_TABLE, country_level_counts(release.read(MASTER_TABLE)))
 
     def apply(release: Release, batch: DataFrame) -> None:
-        before = release.read(MASTER_TABLE)
         affected = merge_into_master(release, batch, countries)
-        removed = before.join(affected, "unique_feature_id", "left_semi")
-        added = release.read(MASTER_TABLE).join(affected, "unique_feature_id", "left_semi")
+        removed, added = (
+            state.read(MASTER_TABLE, near=affected).join(affected, affected.columns, "left_semi")
+            for state in (store.current(), release)
+        )
         release.write(COUNTS_TABLE, _adjusted_counts(release.read(COUNTS_TABLE), removed, added))
 
     return start_into_store(changes, store, apply, interval, reread=True)

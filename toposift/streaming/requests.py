@@ -95,9 +95,9 @@ def keep_lookup_sessions(
     """
 
     def apply(release: Release, slots: DataFrame) -> None:
-        release.upsert(SLOTS_TABLE, slots, ["caller_id", "slot"])
+        release.upsert(SLOTS_TABLE, slots, ["caller_id", "slot"], bucket_by="caller_id")
         callers = slots.select("caller_id").distinct()
-        theirs = release.read(SLOTS_TABLE).join(callers, "caller_id", "left_semi")
+        theirs = release.read(SLOTS_TABLE, near=callers).join(callers, "caller_id", "left_semi")
         release.upsert(SESSIONS_TABLE, merge_slots(theirs), ["caller_id"])
 
     store = Store(requests.sparkSession, output)

@@ -6,57 +6,48 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from toposift.operators.joins import planned_bytes
+from toposift.session import STREAMING_SETTINGS
+from toposift.sources.files import Files
 from toposift.sources.readers import read_table
-from toposift.sources.scratch import materialize, scratch_path
+from toposift.sources.scratch import materialize, scratch_path, short_lived_scratch
 from toposift.sources.store import Release, Store
 
 LAST_BATCH = "last_stream_batch"
 REPLAY_BATCHES = 3
 
-# A replay uses the session's shuffle partitions, but no more than one for so many stored bytes.
-LEAST_PARTITION_BYTES = 128 * 1024
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
+def _stream_session(spark: SparkSession) -> SparkSession:
+    """A session like this one that keeps a stream's state on disk, unless this one says how."""
+    session = spark.newSession()
+    for key, value in {**STREAMING_SETTINGS, **spark.conf.getAll}.items():
+        if session.conf.isModifiable(key) or key in STREAMING_SETTINGS or ".toposift." in key:
+            session.conf.set(key, value)
+    return session
 
 
 def follow_folder(
     spark: SparkSession, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The Parquet files of a folder, present and future, as a stream. One must be there."""
-    reader = spark.readStream.schema(spark.read.parquet(folder).schema)
+    reader = _stream_session(spark).readStream.schema(spark.read.parquet(folder).schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)
 
 
-def _with_partitions(spark: SparkSession, partitions: int) -> SparkSession:
-    """A session like this one, but with so many shuffle partitions."""
-    sized = spark.newSession()
-    for key, value in spark.conf.getAll.items():
-        if sized.conf.isModifiable(key):
-            sized.conf.set(key, value)
-    sized.conf.set(_PARTITIONS, partitions)
-    return sized
-
-
 def replay_table(
     spark: SparkSession, path: str, arrival: str, batches: int = REPLAY_BATCHES
 ) -> DataFrame:
     """A stored table as a stream of several batches, to backfill a streaming job.
 
-    A table of too few files is first copied into consecutive ranges of its column `arrival`.
-    Every batch commits every partition of a stream's state, so their number follows the table.
+    The table is first copied into consecutive ranges of its column `arrival`.
     """
-    table = read_table(spark, path)
-    worthwhile = planned_bytes(table) // LEAST_PARTITION_BYTES + 1
-    partitions = min(worthwhile, int(spark.conf.get(_PARTITIONS)))
-    if len(table.inputFiles()) < batches:
-        path = scratch_path(spark, "replay")
-        table.repartitionByRange(batches * partitions, arrival).write.parquet(path)
-        table = spark.read.schema(table.schema).parquet(path)
-    sized = _with_partitions(spark, partitions)
-    return follow_folder(sized, path, math.ceil(len(table.inputFiles()) / batches))
+    folder, tasks = scratch_path(spark, "replay"), spark.conf.get("spark.sql.shuffle.partitions")
+    read_table(spark, path).repartitionByRange(batches * int(tasks), arrival).write.parquet(folder)
+    files = Files(spark, folder)
+    files.stamp_in_order(folder)
+    parts = [name for name in files.children(folder) if name.startswith("part-")]
+    return follow_folder(spark, folder, math.ceil(len(parts) / batches))
 
 
 def start_into_store(
@@ -78,7 +69,7 @@ def start_into_store(
             # It was published just before a stop. The stream's state still has to take it in.
             batch.write.format("noop").mode("append").save()
             return
-        with store.release() as release:
+        with short_lived_scratch(store.spark), store.release() as release:
             apply(release, materialize(batch, "batch", store.spark) if reread else batch)
             release.notes[LAST_BATCH] = batch_id
 
