@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.support import dump, frame, name, tuples
 from toposift.operators import clusters, geocoding, selection, timeline
+from toposift.operators.history import division_history
 from toposift.operators.names import best_name, select_candidates
 from toposift.operators.nearest import nearest
 
@@ -72,3 +73,15 @@ def test_distinct_positions_that_all_tie_within_a_metre(spark):
     found = nearest(points, points, 3).agg(F.count("*"), F.max("distance_m"), F.max("target"))
     rows, farthest, last_target = found.first()
     assert (rows, farthest) == (3 * SIZE, 0) and last_target < 30
+
+
+def test_the_history_of_a_feature_that_gains_a_better_name_every_second(spark):
+    names = frame(spark, "admin_names", dump(name(1, "First", name_rank=str(SIZE + 1))))
+    row = names.first()
+    constants = [F.lit(row[column]).cast(kind).alias(column) for column, kind in names.dtypes]
+    varying = {"op": "'insert'", "uni": "-id", "name_rank": f"string({SIZE} - id)"}
+    varying |= {"change_id": "id", "changed_at": "timestamp_seconds(id)"}
+    changes = spark.range(SIZE).select("id", *constants)
+    versions = division_history(names, changes.withColumns({c: F.expr(e) for c, e in varying.items()}))
+    is_right = "version_no = 2 - uni AND unix_seconds(valid_from) = -uni"
+    assert versions.agg(F.count("*"), F.count_if(F.expr(is_right))).first() == (SIZE + 1, SIZE)

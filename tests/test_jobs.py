@@ -8,10 +8,10 @@ import pytest
 from tests.example import example_names, write_dump
 from tests.support import assert_same_rows, frame, name, sample_folder, tuples
 from toposift import STRICT, Store
-from toposift.errors import MissingColumnsError, MissingInputError
+from toposift.errors import MalformedDumpError, MissingColumnsError, MissingInputError
 from toposift.operators.master import SORT_COLUMNS
 from toposift.plans import division_report as report
-from toposift.plans import exports, ingest
+from toposift.plans import exports, ingest, releases
 from toposift.plans.subdivision_report import run_subdivision_report
 from toposift.queries.inputs import Inputs
 from toposift.schemas import DUMP_COLUMNS, ESSENTIAL_COLUMNS, MASTER_SCHEMA
@@ -188,3 +188,48 @@ def test_deliveries_are_read_by_their_own_headers(spark, example, tmp_path, outp
     assert "\tx\t\tBad\t" in rejected[1][1]
     files = stored.read(ingest.REJECTED_FILES_TABLE)
     assert tuples(files, "file_name", "missing_columns") == [("3.txt", "nt")]
+
+
+def test_merging_deliveries_adds_only_new_places_and_only_once(spark, example, tmp_path, output):
+    def gamma(ufi: int, latitude: str) -> dict:
+        return name(ufi, "GÁMMA!", lat_dd=latitude, long_dd="22")
+
+    rows = [name(1, "Renamed"), gamma(20, "12.02698"), gamma(21, "12.02699"), gamma(22, "12.02699")]
+    paths = example.names, write_dump(tmp_path / "new.txt", rows), example.countries, output
+    shown = ("ufi", "outcome", "stored_ufi", "distance_m")
+    held_back = [(1, "known_id", 1, None), (20, "duplicate", 3, 3000)]
+    added = [(21, "added", None, None), (22, "added", None, None)]
+    assert tuples(ingest.run_delivery_merge(spark, *paths), *shown) == held_back + added
+    assert tuples(report.read_report(spark, output, ingest.HELD_BACK_TABLE), *shown) == held_back
+
+    assert ingest.run_delivery_merge(spark, *paths).where("outcome = 'added'").isEmpty()
+    master = dict(tuples(report.read_report(spark, output), "unique_feature_id", "administrative_name"))
+    assert report.read_report(spark, output).count() == 10
+    assert (master[1], master[21]) == ("Alpha", "GÁMMA!")
+
+
+def test_records_that_span_lines_keep_their_numbers(spark, tmp_path, output):
+    rows = [name(1, "A,\n\nB"), name("x", "Bad id"), name(2, 'C\r"D"'), name(2, "NA")]
+    ingest.run_dump_ingest(spark, write_dump(tmp_path / "names.txt", rows, DUMP_COLUMNS[::-1]), output)
+    stored, place = Store(spark, output).current(), ("record_no", "first_line")
+    names = tuples(stored.read(ingest.NAMES_TABLE), *place, "full_name")
+    assert names == [(1, 2, "A,\n\nB"), (3, 6, 'C\r"D"'), (4, 7, None)]
+    assert tuples(stored.read(ingest.REJECTED_LINES_TABLE), *place, "status") == [(2, 5, "bad_id")]
+
+
+def test_a_quote_that_swallows_the_next_record_fails_the_job(spark, tmp_path, output):
+    path = Path(write_dump(tmp_path / "names.txt", [name(1, "Open"), name(2, "Quoted\tname")]))
+    path.write_text(path.read_text().replace("Open", '"Open'))
+    with pytest.raises(MalformedDumpError, match="line 2"):
+        ingest.run_dump_ingest(spark, str(path), output)
+
+
+def test_export_folders_of_a_release_bear_their_plain_names(spark, output):
+    countries = ["A-B", "A/B", "???", " Côte\td'Or ", None]
+    releases.publish_release(master_of(spark, *[(own, "x\ny") for own in countries]), output, "base")
+    assert tuples(releases.list_releases(spark, output), "path", "row_count") == [
+        ("base/All_Admin_Divisions", 5),
+        ("base/Country_Exports/ Côte\tdOr", 1),
+        ("base/Country_Exports/AB", 2),
+        ("base/Country_Exports/_", 1),
+    ]

@@ -1,14 +1,18 @@
 """The change feed in batches and as a stream: late, repeated, stopped and resumed."""
 
+from pathlib import Path
+
+import pandas as pd
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.example import write_dump
 from tests.support import dump, frame, moment, name, tuples, write_tables
 from toposift import Store
-from toposift.plans import updates
+from toposift.plans import releases, updates
 from toposift.plans.division_report import MASTER_TABLE
 from toposift.queries.inputs import Inputs
+from toposift.sources.files import Files
 from toposift.streaming import names as name_streams
 from toposift.streaming import requests as request_streams
 from toposift.streaming.runner import follow_folder, replay_table
@@ -174,3 +178,37 @@ def test_a_table_is_replayed_in_several_batches(spark, tables, output):
     assert any(metric.startswith("rocksdb") for metric in state["customMetrics"])
     states = Store(spark, output).read(name_streams.NAME_STATES_TABLE)
     assert tuples(states, "uni", "is_deleted") == [(11, True), (21, True), (31, False)]
+
+
+def test_monthly_releases_lie_at_plain_paths_and_survive_a_stop(spark, tables, output, monkeypatch):
+    data, rename = tables("all", JANUARY + FEBRUARY + MARCH), Files.rename
+    paths = [data.path(table) for table in ("admin_names", "name_changes", "country_codes")]
+
+    def stop_in_february(files: Files, source: str, target: str) -> bool:
+        if target.endswith("2025-02"):
+            raise InterruptedError("stopped by the test")
+        return rename(files, source, target)
+
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(Files, "rename", stop_in_february)
+        releases.run_monthly_releases(spark, *paths, output)
+    assert sorted(folder.name for folder in Path(output).iterdir()) == ["2025-01", "base"]
+    earlier = {file: file.stat().st_mtime_ns for file in Path(output).rglob("*.csv")}
+
+    assert releases.run_monthly_releases(spark, *paths, output) == ["2025-02", "2025-03"]
+    assert earlier == {file: file.stat().st_mtime_ns for file in earlier}
+    expected = {
+        "2025-01": ["Mover", "Only", "Runner-up"],
+        "2025-02": ["Moved", "Only", "Runner-up"],
+        "2025-03": ["Moved", "Runner-up"],
+        "base": ["Mover", "Only", "Winner"],
+    }
+    listed = tuples(releases.list_releases(spark, output))
+    assert listed == [
+        (f"{release}/{dataset}", release, len(names), len(names))
+        for release, names in expected.items()
+        for dataset in ("All_Admin_Divisions", "Country_Exports/Guinea")
+    ]
+    for path, release, *_ in listed:
+        read = pd.concat(map(pd.read_csv, sorted(Path(output, path).glob("*.csv"))))
+        assert read["administrative_name"].tolist() == expected[release]

@@ -13,7 +13,7 @@ from toposift.functions.patterns import require_valid_pattern
 from toposift.operators import country_search, division_search
 from toposift.operators.master import sort_divisions
 from toposift.operators.subdivisions import build_subdivisions, specific_subdivisions
-from toposift.plans import division_report, exports, ingest, subdivision_report, updates
+from toposift.plans import division_report, exports, ingest, releases, subdivision_report, updates
 from toposift.profiles import LENIENT, PROFILES, STRICT
 from toposift.queries.catalog import all_queries
 from toposift.session import build_session
@@ -88,6 +88,23 @@ def load(spark: SparkSession, args: Arguments) -> None:
     ingest.run_master_from_deliveries(spark, args.deliveries, args.countries, args.output)
 
 
+def store(spark: SparkSession, args: Arguments) -> None:
+    """Store a text dump, whose quoted names may span lines, as a numbered names table."""
+    ingest.run_dump_ingest(spark, args.names, args.output)
+
+
+def merge(spark: SparkSession, args: Arguments) -> None:
+    """Add delivered divisions to a stored master, unless it has them under any id."""
+    paths = (args.names, args.deliveries, args.countries, args.output)
+    _print_rows(ingest.run_delivery_merge(spark, *paths).groupBy("outcome").count())
+
+
+def publish(spark: SparkSession, args: Arguments) -> None:
+    """Publish the master and its exports as plain CSV, once for the dump and once per month."""
+    paths = (args.names, args.changes, args.countries, args.output)
+    _print_figures(releases.run_monthly_releases(spark, *paths))
+
+
 def update(spark: SparkSession, args: Arguments) -> None:
     """Apply the months of a change feed that a stored master has not seen yet."""
     paths = (args.names, args.changes, args.countries, args.output)
@@ -196,7 +213,10 @@ def build_parser() -> argparse.ArgumentParser:
     options = command(export, "report", "output", formats=True)
     options.add_argument("--changed-only", action="store_true", help="keep unchanged exports")
     command(load, "deliveries", "countries", "output")
-    command(update, "names", "changes", "countries", "output")
+    command(store, "names", "output")
+    command(merge, "names", "deliveries", "countries", "output")
+    for run in (update, publish):
+        command(run, "names", "changes", "countries", "output")
 
     command(index, "report")
     single = command(lookup, "report")

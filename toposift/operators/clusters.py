@@ -17,8 +17,8 @@ CORE_NEIGHBOURS = 3
 _SAME_PLACE = ["cc_ft", "desig_cd", "name_key"]
 
 
-def _namesakes(divisions: DataFrame) -> DataFrame:
-    """The placed divisions that share their country, level and name with another one."""
+def _comparable(divisions: DataFrame) -> DataFrame:
+    """The placed divisions that have a country, a level and a name key."""
     placed = divisions.where(is_placed()).select(
         F.col("ufi").alias("id"),
         "latitude",
@@ -27,7 +27,12 @@ def _namesakes(divisions: DataFrame) -> DataFrame:
         "desig_cd",
         name_key("full_name").alias("name_key"),
     )
-    keyed = materialize(placed.dropna(subset=_SAME_PLACE), "divisions")
+    return materialize(placed.dropna(subset=_SAME_PLACE), "divisions")
+
+
+def _namesakes(divisions: DataFrame) -> DataFrame:
+    """The placed divisions that share their country, level and name with another one."""
+    keyed = _comparable(divisions)
     shared = keyed.groupBy(*_SAME_PLACE).count().where(F.col("count") > 1)
     return materialize(skew_join(keyed, shared, _SAME_PLACE, "left_semi"), "namesakes")
 
@@ -50,6 +55,31 @@ def duplicate_clusters(divisions: DataFrame, radius_m: int = DUPLICATE_RADIUS_M)
     return sized.where(F.col("cluster_size") > 1).select("ufi", "cluster_ufi", "cluster_size")
 
 
+def match_delivered(
+    delivered: DataFrame, stored: DataFrame, radius_m: int = DUPLICATE_RADIUS_M
+) -> DataFrame:
+    """Tell of each delivered division whether the stored ones have it, and as which `stored_ufi`.
+
+    The `outcome` is `known_id`; else `duplicate`, if a stored division of the same country, level
+    and name lies within the radius; else `added`. Delivered ones are not compared with each other.
+    """
+    known = stored.select("ufi", F.col("ufi").alias("same_ufi"))
+    probes = _comparable(delivered.join(known, "ufi", "left_anti"))
+    targets = materialize(skew_join(_comparable(stored), probes, _SAME_PLACE, "left_semi"))
+    closest = nearest(probes, targets, by=_SAME_PLACE, within_m=radius_m)
+    matches = closest.select(F.col("probe").alias("ufi"), "target", "distance_m")
+    outcome = (
+        F.when(F.isnotnull("same_ufi"), "known_id")
+        .when(F.isnotnull("target"), "duplicate")
+        .otherwise("added")
+    )
+    stored_ufi = F.coalesce("same_ufi", "target").alias("stored_ufi")
+    compared = delivered.join(known, "ufi", "left").join(matches, "ufi", "left")
+    return compared.select(
+        "ufi", "full_name", "cc_ft", outcome.alias("outcome"), stored_ufi, "distance_m"
+    )
+
+
 def settlement_clusters(
     localities: DataFrame, radius_m: int = SETTLEMENT_RADIUS_M, neighbours: int = CORE_NEIGHBOURS
 ) -> DataFrame:

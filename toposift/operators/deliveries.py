@@ -15,7 +15,7 @@ from toposift.operators.joins import skew_join
 from toposift.operators.names import DISPLAY_ABSENT
 from toposift.schemas import DUMP_COLUMNS, ESSENTIAL_COLUMNS, ID_COLUMNS
 
-OK = "ok"
+OK, BAD_QUOTE = "ok", "bad_quote"
 
 # A field is either quoted, with doubled quotes inside, or does not start with a quote.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^\t]*+)'
@@ -71,7 +71,7 @@ def _unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
+def parse_lines(lines: DataFrame, *carried: str) -> DataFrame:
     """Give every filled data line a `status` and the dump columns, which hold if that is `ok`.
 
     A line is set aside as `bad_header`, `bad_quote`, `too_many_fields` or `bad_id`, whichever
@@ -105,7 +105,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
     status = (
         F.when(F.col("unusable"), "bad_header")
-        .when(F.col("fields").isNull(), "bad_quote")
+        .when(F.col("fields").isNull(), BAD_QUOTE)
         .when(F.size("fields") > F.col("column_count"), "too_many_fields")
         .when(is_bad_id("ufi") | is_bad_id("uni"), "bad_id")
         .otherwise(OK)
@@ -113,6 +113,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return values.withColumn("status", status).select(
         "line_id",
         "file_name",
+        *carried,
         "status",
         *DUMP_COLUMNS,
         DISPLAY_ABSENT,

@@ -1,19 +1,33 @@
 """From a folder of delivered files to a names table, a quarantine and a master."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from toposift.concurrency import run_together
-from toposift.operators.deliveries import accepted_names, check_headers, parse_lines, rejected_lines
-from toposift.operators.master import build_divisions, sort_divisions
-from toposift.plans.division_report import MASTER_TABLE
+from toposift.errors import MalformedDumpError
+from toposift.operators.clusters import match_delivered
+from toposift.operators.deliveries import (
+    BAD_QUOTE,
+    OK,
+    accepted_names,
+    check_headers,
+    parse_lines,
+    rejected_lines,
+)
+from toposift.operators.master import attach_countries, build_divisions, sort_divisions
+from toposift.operators.names import best_name, select_candidates
+from toposift.plans.division_report import LOOKUP_TABLE, MASTER_TABLE
+from toposift.schemas import DUMP_COLUMNS, ESSENTIAL_COLUMNS
+from toposift.sources import readers
 from toposift.sources.lines import read_lines
-from toposift.sources.readers import read_countries
 from toposift.sources.scratch import materialize
 from toposift.sources.store import Release, Store
 
 NAMES_TABLE = "Delivered_Names"
 REJECTED_LINES_TABLE = "Rejected_Lines"
 REJECTED_FILES_TABLE = "Rejected_Files"
+DIVISIONS_TABLE = "Divisions"
+HELD_BACK_TABLE = "Held_Back_Divisions"
 
 
 def _add_deliveries(release: Release, deliveries: str) -> None:
@@ -41,8 +55,59 @@ def run_master_from_deliveries(
     spark: SparkSession, deliveries: str, countries_path: str, output: str
 ) -> None:
     """Ingest the files and publish the lenient master in which all their names compete."""
-    countries = read_countries(spark, countries_path)
+    countries = readers.read_countries(spark, countries_path)
     with Store(spark, output).release(fresh=True) as release:
         _add_deliveries(release, deliveries)
         master = build_divisions(release.read(NAMES_TABLE), countries)
         release.write(MASTER_TABLE, sort_divisions(master))
+
+
+def run_delivery_merge(
+    spark: SparkSession, names_path: str, deliveries: str, countries_path: str, output: str
+) -> DataFrame:
+    """Add the delivered divisions that the stored master lacks, and hold back the others.
+
+    The first run stores the dump's divisions and master. Stored rows are never rewritten, and what
+    one run adds the next one knows. Returns each delivered division as `match_delivered` judged it.
+    """
+    countries = readers.read_countries(spark, countries_path)
+    with Store(spark, output).release() as release:
+        _add_deliveries(release, deliveries)
+        if DIVISIONS_TABLE not in release.tables:
+            names = readers.read_names(spark, names_path)
+            release.write(DIVISIONS_TABLE, best_name(select_candidates(names)))
+            release.write(MASTER_TABLE, attach_countries(release.read(DIVISIONS_TABLE), countries))
+        delivered = materialize(best_name(select_candidates(release.read(NAMES_TABLE))), "divisions")
+        outcomes = materialize(match_delivered(delivered, release.read(DIVISIONS_TABLE)), "outcomes")
+        added = delivered.join(outcomes.where("outcome = 'added'"), "ufi", "left_semi")
+        release.retire(LOOKUP_TABLE)
+        run_together(
+            spark,
+            lambda: release.append(DIVISIONS_TABLE, added),
+            lambda: release.append(MASTER_TABLE, attach_countries(added, countries)),
+            lambda: release.write(HELD_BACK_TABLE, outcomes.where("outcome != 'added'")),
+        )
+    return outcomes
+
+
+def run_dump_ingest(spark: SparkSession, dump_path: str, output: str) -> None:
+    """Store a tab-separated dump whose quoted fields may hold line breaks, by its header's names.
+
+    Each record keeps its `record_no` and the `first_line` on which it stood. One with too many
+    fields or a bad id is set aside. A misplaced quote fails the job, as it may hide other records.
+    """
+    readers.require_columns(readers.read_table(spark, dump_path, "\t"), ESSENTIAL_COLUMNS, dump_path)
+    records = readers.read_records(spark, dump_path).withColumnsRenamed(
+        {"record_id": "line_id", "file": "file_name", "text": "line_text"}
+    )
+    parsed = parse_lines(records, "first_line").withColumnRenamed("line_id", "record_no")
+    parsed, status = materialize(parsed, "records"), F.col("status")
+    if line := parsed.where(status == BAD_QUOTE).agg(F.min("first_line")).first()[0]:
+        raise MalformedDumpError(f"a quoted field on line {line} of {dump_path} is never closed")
+    place = ("record_no", "first_line")
+    tables = {
+        NAMES_TABLE: parsed.where(status == OK).select(*place, *DUMP_COLUMNS).orderBy("record_no"),
+        REJECTED_LINES_TABLE: parsed.where(status != OK).select(*place, "status", "line_text"),
+    }
+    with Store(spark, output).release() as release:
+        release.write_all(tables)

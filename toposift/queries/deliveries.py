@@ -35,3 +35,14 @@ def master_from_dump_files(spark: SparkSession, folder: str) -> DataFrame:
         spark, data.path("dump_lines"), data.path("country_codes"), output
     )
     return read_report(spark, output)
+
+
+def merge_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Add the new ones of the delivered divisions to the master, and tell what became of each."""
+    data = Inputs(spark, folder)
+    output = data.new_output()
+    inputs = map(data.path, ("admin_names", "dump_lines", "country_codes"))
+    outcomes = ingest.run_delivery_merge(spark, *inputs, output)
+    features = read_report(spark, output).groupBy(F.col("unique_feature_id").alias("ufi"))
+    counts = features.agg(F.count("*").alias("master_rows"))
+    return outcomes.join(counts, "ufi", "left").fillna({"master_rows": 0})

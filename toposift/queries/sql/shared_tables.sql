@@ -114,6 +114,10 @@ all_stored_names AS NOT MATERIALIZED (
     UNION ALL BY NAME
     SELECT 'delivered' AS source, * RENAME (line_id AS line_no) FROM delivered_names
     UNION ALL BY NAME
+    SELECT 'edits' AS source, true AS has_display,
+           * EXCLUDE (changed_at, published_at, op) RENAME (change_id AS line_no)
+    FROM valid_changes
+    UNION ALL BY NAME
     SELECT 'merged' AS source, true AS has_display, * EXCLUDE (origin, origin_id),
            row_number() OVER (ORDER BY origin = 'change', origin_id) AS line_no
     FROM merged_names

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from toposift.operators import timeline, variants
+from toposift.operators import labels, timeline, variants
 from toposift.queries.inputs import Inputs
 
 SNAPSHOT_DAYS = (date(1980, 1, 1), date(2000, 1, 1), date(2020, 1, 1))
@@ -30,6 +30,12 @@ def homonyms(spark: SparkSession, folder: str) -> DataFrame:
     return variants.homonyms(Inputs(spark, folder).divisions)
 
 
+def unique_division_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """A label for each division that says just enough to tell it from its namesakes."""
+    data = Inputs(spark, folder)
+    return labels.unique_labels(data.divisions, data.countries, data.codes)
+
+
 def display_context_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The names and features that each display context shows, per level."""
     return variants.display_context_counts(Inputs(spark, folder).candidates)

@@ -49,9 +49,9 @@ _CSV = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-_WRITE_OPTIONS = {"parquet": {}, "csv": _CSV}
+WRITE_OPTIONS = {"parquet": {}, "csv": _CSV}
 # An empty field is always null. Naming another null value keeps a quoted empty text from being one.
-_READ_OPTIONS = {"parquet": {}, "csv": {**_CSV, "multiLine": True, "nullValue": "\uffff"}}
+READ_OPTIONS = {"parquet": {}, "csv": {**_CSV, "multiLine": True, "nullValue": "\uffff"}}
 
 
 @dataclass(frozen=True)
@@ -134,7 +134,7 @@ class Snapshot:
         for name, kind in (extra or {}).items():
             schema.add(name, kind)
         reader = self.store.spark.read.format(table.format).schema(schema)
-        return reader.options(**_READ_OPTIONS[table.format])
+        return reader.options(**READ_OPTIONS[table.format])
 
     def _patch_rows(self, table: Table) -> DataFrame:
         marks = {_TOMBSTONE: "boolean", _PATCH_NO: "integer", _BUCKET: "integer"}
@@ -221,7 +221,7 @@ class Release(Snapshot):
             recent = [self.store.resolve(folder) for folder in table.additions[settled:]]
             folded = self._save(f"{name}.folded", self._reader(table).load(recent), table.format)
             table = replace(table, additions=[*table.additions[:settled], folded])
-        folder = self._save(name, rows.select(*table.struct.names), table.format)
+        folder = self._save(f"{name}.added", rows.select(*table.struct.names), table.format)
         self.tables[name] = replace(table, additions=[*table.additions, folder])
 
     def upsert(
@@ -259,7 +259,7 @@ class Release(Snapshot):
 
     def _save(self, name: str, rows: DataFrame, format: str, by: str | None = None) -> str:
         folder = f"{self.folder}/{name}"
-        writer = rows.write.options(**_WRITE_OPTIONS[format])
+        writer = rows.write.options(**WRITE_OPTIONS[format])
         writer.save(self.store.resolve(folder), format, partitionBy=by)
         return folder
 
