@@ -15,7 +15,7 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import reduce
-from itertools import accumulate, pairwise
+from itertools import accumulate, count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from toposift.llm.batches import bounds_of, lists, text_slices
-from toposift.llm.documents import one_per_id, only, unique_texts, without
+from toposift.llm.documents import beside_texts, one_per_id, unique_texts, without
 from toposift.llm.shingles import (
     MIN_HASHES,
     linked_groups,
@@ -41,8 +41,10 @@ from toposift.sources.scratch import materialize
 # reach a small node has a floor however deep the tree is.
 _OFFSPRING = 1.15
 
-# A node is a crowd if its members' mean similarity is this share of the threshold.
+# A node of any size is a crowd if its members' mean similarity is this share of the threshold,
+# once this many splits have shed those that had only a line in common with them.
 _CROWD_SHARE = 0.9
+_CROWD_DEPTH = 3
 _LIKENESS_BITS = 64
 
 # A document weighs one more for every so many shingles, which bounds the text in a small node.
@@ -132,7 +134,7 @@ DEFAULT_JOIN = ChosenPaths()
 
 
 def _sketches(docs: DataFrame, join: ChosenPaths) -> DataFrame:
-    """Each set's size, weight and digest, its token for each root, and one byte of every token."""
+    """Each set's size, weight and digest, its token for each root, and two bytes of every token."""
     words, trees = join.shingle_words, join.trees
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,11 +148,11 @@ def _sketches(docs: DataFrame, join: ChosenPaths) -> DataFrame:
                     "n_shingles": [len(shingles) for shingles in sets],
                     "digest": [xxhash.xxh3_128_digest(shingles) for shingles in sets],
                     "roots": lists(tokens[:, :trees].ravel(), rows * trees),
-                    "sketch": lists((tokens >> 56).astype(np.int8).ravel(), rows * MIN_HASHES),
+                    "sketch": lists((tokens >> 48).astype(np.int16).ravel(), rows * MIN_HASHES),
                 }
             )
 
-    schema = "doc_id long, n_shingles long, digest binary, roots array<long>, sketch array<tinyint>"
+    schema = "doc_id long, n_shingles long, digest binary, roots array<long>, sketch array<short>"
     weight = F.least(F.ceil(F.col("n_shingles") / _SHINGLES_PER_WEIGHT), F.lit(join.small_node // 4))
     return docs.mapInArrow(sketch, schema).withColumn("weight", weight)
 
@@ -162,13 +164,20 @@ def _likeness() -> Column:
     return F.expr(excess) / _LIKENESS_BITS
 
 
-def _measured(members: DataFrame, is_crowd: Column) -> DataFrame:
-    """The members of nodes of two or more, with the node's `size` and whether it `is_crowd`."""
-    nodes = members.groupBy("node").agg(
-        F.count("*").alias("count"), F.sum("weight").alias("size"), is_crowd.alias("is_crowd")
-    )
-    shared = never_broadcast(nodes.where("count > 1").drop("count"))
-    return materialize(skew_join(members, shared, ["node"]), "nodes")
+def _is_crowd(join: ChosenPaths, depth: int) -> Column:
+    """Aggregate: whether a large node costs less as a crowd than split further in every tree."""
+    likeness = _likeness()
+    splits_multiply = likeness > 1 / join.branching**2
+    is_moderate = F.sum("weight") <= join.trees * join.small_node
+    is_stuck = likeness >= (_CROWD_SHARE * join.threshold if depth >= _CROWD_DEPTH else math.inf)
+    return splits_multiply & is_moderate | is_stuck
+
+
+def _node_table(nodes: DataFrame) -> tuple[DataFrame, int]:
+    """Write down some nodes, ready for a join with their members, and count them."""
+    nodes = materialize(nodes.select("node", "size"), "nodes")
+    n_nodes = nodes.count()
+    return beside_texts(nodes, n_nodes), n_nodes
 
 
 def _children(members: DataFrame, branching: float) -> DataFrame:
@@ -180,30 +189,32 @@ def _children(members: DataFrame, branching: float) -> DataFrame:
     return members.withColumn("split", splits).select(child, "doc_id", "weight", "sketch")
 
 
-def _grow_trees(sets: DataFrame, join: ChosenPaths) -> tuple[DataFrame, DataFrame]:
-    """The members of the small nodes and of the crowds in which all paths of all trees end."""
-    roots = sets.select("doc_id", "weight", F.posexplode("roots").alias("tree", "token"))
-    roots = roots.select(F.xxhash64("tree", "token").alias("node"), "doc_id", "weight")
-    is_large = F.col("size") > join.small_node
-    is_open = is_large & ~F.col("is_crowd")
-    is_crowd = _likeness() >= _CROWD_SHARE * join.threshold
+def _grow_trees(sets: DataFrame, join: ChosenPaths) -> tuple[list[DataFrame], list[DataFrame]]:
+    """Level by level, the members of the small nodes and of the crowds in which the paths end.
 
-    levels = [_measured(roots, F.lit(False))]
-    members = levels[0].where(is_open).join(sets.select("doc_id", "sketch"), "doc_id")
-    while not levels[-1].where(is_open).isEmpty():
-        levels.append(_measured(_children(members, join.branching), is_crowd))
-        members = levels[-1].where(is_open)
-    nodes = reduce(DataFrame.union, [level.select(levels[0].columns) for level in levels])
-    return nodes.where(~is_large), nodes.where(is_large & F.col("is_crowd"))
+    Only sums per node are shuffled; the members stay where they are while the large nodes are few.
+    """
+    roots = sets.select("*", F.posexplode("roots").alias("tree", "token"))
+    members = roots.select(F.xxhash64("tree", "token").alias("node"), "doc_id", "weight", "sketch")
+    small, crowds, size = [], [], F.sum("weight").alias("size")
+    for depth in count(1):
+        sizes = members.groupBy("node").agg(size)
+        large, n_large = _node_table(sizes.where(F.col("size") > join.small_node))
+        small.append(skew_join(members, large, ["node"], "left_anti").select("node", "doc_id"))
+        if not n_large:
+            return small, crowds
+        members = materialize(skew_join(members, large, ["node"], "left_semi"), "members")
+        judged = members.groupBy("node").agg(size, _is_crowd(join, depth).alias("is_crowd"))
+        crowded, n_crowded = _node_table(judged.where("is_crowd"))
+        if n_crowded:
+            crowds.append(skew_join(members, crowded, ["node"]).drop("sketch"))
+        members = _children(skew_join(members, crowded, ["node"], "left_anti"), join.branching)
 
 
 def _split_groups(
     groups: DataFrame, values: DataFrame, links: Callable[[pa.Array], np.ndarray]
 ) -> DataFrame:
-    """Compare the `value` of all `members` of each small group, and return its connected parts.
-
-    Groups that several trees have found alike are compared once.
-    """
+    """Compare the `value` of all `members` of each small group, and return its connected parts."""
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -216,17 +227,19 @@ def _split_groups(
             ]
             yield pa.record_batch({"members": pa.array(parts, pa.list_(pa.int64()))})
 
-    distinct = groups.where(F.size("members") > 1).distinct()
-    distinct = materialize(distinct.withColumn("group", F.monotonically_increasing_id()), "groups")
-    members = distinct.select("group", F.explode("members").alias("doc_id"))
-    needed = only(values, members.select("doc_id").distinct())
-    filled = spread(members.join(never_broadcast(needed), "doc_id"), "group").groupBy("group")
+    named = groups.select(F.xxhash64("members").alias("group"), "members").distinct()
+    members = named.select("group", F.explode("members").alias("doc_id"))
+    filled = spread(members.join(never_broadcast(values), "doc_id"), "group").groupBy("group")
     gathered = filled.agg(F.collect_list(F.struct("doc_id", "value")).alias("members"))
     return gathered.mapInArrow(split, "members array<bigint>")
 
 
 def _connections(nodes: DataFrame, sets: DataFrame, docs: DataFrame, join: ChosenPaths) -> DataFrame:
-    """Edges that connect what the links within small nodes do, fewer than a node has members."""
+    """Edges that connect what the links within small nodes do, fewer than a node has members.
+
+    Groups that several trees have found alike are compared once, and only the texts of candidates
+    are shuffled.
+    """
     threshold = Fraction(join.threshold).limit_denominator(10**6)
     at_least, words = join.min_agreement, join.shingle_words
 
@@ -238,10 +251,13 @@ def _connections(nodes: DataFrame, sets: DataFrame, docs: DataFrame, join: Chose
 
     groups = nodes.groupBy("node").agg(F.sort_array(F.collect_set("doc_id")).alias("members"))
     sketches = sets.select("doc_id", F.col("sketch").alias("value"))
-    candidates = _split_groups(groups.select("members"), sketches, may_link)
-    confirmed = _split_groups(candidates, docs.withColumnRenamed("text", "value"), link)
+    candidates = _split_groups(groups.where(F.size("members") > 1), sketches, may_link)
+    candidates = materialize(candidates, "candidates")
+    needed = candidates.select(F.explode("members").alias("doc_id"))
+    texts = docs.join(beside_texts(needed, needed.count()), "doc_id", "left_semi")
+    confirmed = _split_groups(candidates, texts.withColumnRenamed("text", "value"), link)
     edges = confirmed.select(F.col("members")[0].alias("a"), F.explode("members").alias("b"))
-    return materialize(edges.where("a != b"), "edges")
+    return edges.where("a != b")
 
 
 def _random_blocks(crowds: DataFrame, small_node: int) -> DataFrame:
@@ -259,7 +275,7 @@ def _stray_tiles(crowds: DataFrame, components: DataFrame, small_node: int) -> D
     The trees find the same crowd many times over, so crowds with one main component are pooled.
     """
     labelled = crowds.join(components.toDF("doc_id", "component"), "doc_id", "left")
-    labelled = materialize(labelled.withColumn("component", F.coalesce("component", "doc_id")))
+    labelled = labelled.withColumn("component", F.coalesce("component", "doc_id"))
     shares = labelled.groupBy("node", "component").count()
     largest = F.max_by("component", F.struct("count", "component")).alias("main")
     pooled = skew_join(labelled, shares.groupBy("node").agg(largest), ["node"])
@@ -283,11 +299,12 @@ def _stray_tiles(crowds: DataFrame, components: DataFrame, small_node: int) -> D
 
 def _components(sets: DataFrame, docs: DataFrame, join: ChosenPaths) -> DataFrame:
     small, crowds = _grow_trees(sets, join)
-    nodes = small.select("node", "doc_id").union(_random_blocks(crowds, join.small_node))
-    components = connected_components(_connections(nodes, sets, docs, join))
-    if crowds.isEmpty():
-        return components
-    components = materialize(components, "components")
+    nodes = reduce(DataFrame.union, small)
+    if not crowds:
+        return connected_components(_connections(nodes, sets, docs, join))
+    crowds = reduce(DataFrame.union, crowds)
+    nodes = nodes.union(_random_blocks(crowds, join.small_node))
+    components = materialize(connected_components(_connections(nodes, sets, docs, join)))
     further = _connections(_stray_tiles(crowds, components, join.small_node), sets, docs, join)
     return connected_components(further.union(components))
 
@@ -302,12 +319,13 @@ def near_duplicates(docs: DataFrame, join: ChosenPaths = DEFAULT_JOIN) -> DataFr
     """
     docs = unique_texts(docs)
     sketches = materialize(_sketches(docs, join), "sketches")
-    firsts = sketches.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("node"))
-    stand_ins = skew_join(sketches, firsts, ["digest"], "left").select(
-        "doc_id", "n_shingles", F.coalesce("node", "doc_id").alias("node")
-    )
-    stand_ins = materialize(stand_ins, "stand-ins")
-    sets = without(sketches.where("n_shingles > 0"), stand_ins.where("doc_id != node"))
+    filled = sketches.where("n_shingles > 0")
+    firsts = filled.groupBy("digest").agg(F.min("doc_id").alias("node"), F.count("*").alias("count"))
+    copies = skew_join(filled, firsts.where("count > 1"), ["digest"]).where("doc_id != node")
+    copies = materialize(copies.select("doc_id", "node"), "copies")
+    copies = beside_texts(copies, copies.count())
+    sets = filled.join(copies, "doc_id", "left_anti")
+    stand_ins = sketches.join(copies, "doc_id", "left").withColumn("node", F.nvl("node", "doc_id"))
     component = F.coalesce("component", "node")
     return skew_join(stand_ins, _components(sets, docs, join), ["node"], "left").select(
         "doc_id",
