@@ -174,8 +174,8 @@ def encode(
             ids, bounds = encoder.encode(data, text_bounds)
             columns = {"n_tokens": np.diff(bounds), "token_ids": lists(ids, bounds)}
             if offsets:
-                starts, ends = _offsets(data, widths[ids], bounds)
-                columns |= {"token_starts": lists(starts, bounds), "token_ends": lists(ends, bounds)}
+                starts, ends = (lists(at, bounds) for at in _offsets(data, widths[ids], bounds))
+                columns |= {"token_starts": starts, "token_ends": ends}
             if round_trip:
                 columns["decoded"] = _joined(tokens, ids, bounds)
             yield pa.record_batch({"doc_id": part["doc_id"], **columns})

@@ -11,7 +11,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from toposift.llm.documents import beside_texts, one_per_id, only, unique_texts, without
+from toposift.llm.documents import as_lookup, one_per_id, only, unique_texts, without
 from toposift.operators.joins import skew_join
 from toposift.sources.scratch import materialize
 
@@ -68,7 +68,8 @@ def _seeds(rows: DataFrame, rule: OverlapRule) -> DataFrame:
     ]
     positions = F.sequence(F.lit(0), F.greatest(size - min(map(len, rule.masks)), F.lit(0)))
     placed = rows.withColumn("position", F.explode(positions))
-    return placed.withColumn("seed", F.explode(F.array(*hashes))).drop("words").dropna(subset="seed")
+    seeded = placed.withColumn("seed", F.explode(F.array(*hashes)))
+    return seeded.drop("words").dropna(subset="seed")
 
 
 def _items(benchmark: DataFrame, rule: OverlapRule) -> DataFrame:
@@ -88,7 +89,7 @@ def _alignments(docs: DataFrame, items: DataFrame, rule: OverlapRule) -> DataFra
     index = _seeds(items, rule).select("seed", "item", "n_words", F.col("position").alias("offset"))
     index = materialize(index, "seeds")
     hits = _seeds(docs.select("doc_id", _words()), rule).join(
-        beside_texts(index, index.count()), "seed"
+        as_lookup(index, index.count()), "seed"
     )
     start = (F.col("position") - F.col("offset")).alias("start_word")
     return hits.select("doc_id", "item", "n_words", start).distinct()
@@ -114,9 +115,9 @@ def _verified(compared: DataFrame, rule: OverlapRule) -> DataFrame:
         F.sequence(F.lit(-1), n_words),
         lambda at: ~F.coalesce(F.get("words", at) == F.get("passage", at), F.lit(False)),
     )
+    ahead = rule.substitutions + 1
     stretches = F.transform(
-        "differences",
-        lambda at, i: F.coalesce(F.get("differences", i + rule.substitutions + 1), n_words) - at - 1,
+        "differences", lambda at, i: F.coalesce(F.get("differences", i + ahead), n_words) - at - 1
     )
     measured = compared.withColumn("differences", differences).withColumns(
         {

@@ -23,17 +23,17 @@ def texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), clean_text().alias("text"))
 
 
-def beside_texts(findings: DataFrame, n_values: int) -> DataFrame:
-    """Mark findings of so many numbers in all for a join to the texts that they are about.
+def as_lookup(narrow: DataFrame, n_entries: int) -> DataFrame:
+    """Mark the narrow side of a join, which has been counted to hold so many entries.
 
-    Few findings travel to the texts. Otherwise the texts are shuffled, but never sorted.
+    Few entries are broadcast. Otherwise the other side, often texts, is shuffled but never sorted.
     """
-    return F.broadcast(findings) if n_values <= BROADCAST_ROWS else findings.hint("shuffle_hash")
+    return F.broadcast(narrow) if n_entries <= BROADCAST_ROWS else narrow.hint("shuffle_hash")
 
 
 def _by_membership(rows: DataFrame, ids: DataFrame, key: str, how: str) -> DataFrame:
     ids = materialize(ids.select(key), "ids")
-    return rows.join(beside_texts(ids, ids.count()), rows[key] == ids[key], how)
+    return rows.join(as_lookup(ids, ids.count()), rows[key] == ids[key], how)
 
 
 def only(rows: DataFrame, ids: DataFrame, key: str = "doc_id") -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from toposift.llm.batches import bounds_of, lists, text_slices
-from toposift.llm.documents import beside_texts, one_per_id, unique_texts, without
+from toposift.llm.documents import as_lookup, one_per_id, unique_texts, without
 from toposift.llm.shingles import (
     MIN_HASHES,
     linked_groups,
@@ -153,7 +153,8 @@ def _sketches(docs: DataFrame, join: ChosenPaths) -> DataFrame:
             )
 
     schema = "doc_id long, n_shingles long, digest binary, roots array<long>, sketch array<short>"
-    weight = F.least(F.ceil(F.col("n_shingles") / _SHINGLES_PER_WEIGHT), F.lit(join.small_node // 4))
+    heaviest = F.lit(join.small_node // 4)
+    weight = F.least(F.ceil(F.col("n_shingles") / _SHINGLES_PER_WEIGHT), heaviest)
     return docs.mapInArrow(sketch, schema).withColumn("weight", weight)
 
 
@@ -177,7 +178,7 @@ def _node_table(nodes: DataFrame) -> tuple[DataFrame, int]:
     """Write down some nodes, ready for a join with their members, and count them."""
     nodes = materialize(nodes.select("node", "size"), "nodes")
     n_nodes = nodes.count()
-    return beside_texts(nodes, n_nodes), n_nodes
+    return as_lookup(nodes, n_nodes), n_nodes
 
 
 def _children(members: DataFrame, branching: float) -> DataFrame:
@@ -234,7 +235,9 @@ def _split_groups(
     return gathered.mapInArrow(split, "members array<bigint>")
 
 
-def _connections(nodes: DataFrame, sets: DataFrame, docs: DataFrame, join: ChosenPaths) -> DataFrame:
+def _connections(
+    nodes: DataFrame, sets: DataFrame, docs: DataFrame, join: ChosenPaths
+) -> DataFrame:
     """Edges that connect what the links within small nodes do, fewer than a node has members.
 
     Groups that several trees have found alike are compared once, and only the texts of candidates
@@ -254,7 +257,7 @@ def _connections(nodes: DataFrame, sets: DataFrame, docs: DataFrame, join: Chose
     candidates = _split_groups(groups.where(F.size("members") > 1), sketches, may_link)
     candidates = materialize(candidates, "candidates")
     needed = candidates.select(F.explode("members").alias("doc_id"))
-    texts = docs.join(beside_texts(needed, needed.count()), "doc_id", "left_semi")
+    texts = docs.join(as_lookup(needed, needed.count()), "doc_id", "left_semi")
     confirmed = _split_groups(candidates, texts.withColumnRenamed("text", "value"), link)
     edges = confirmed.select(F.col("members")[0].alias("a"), F.explode("members").alias("b"))
     return edges.where("a != b")
@@ -320,10 +323,10 @@ def near_duplicates(docs: DataFrame, join: ChosenPaths = DEFAULT_JOIN) -> DataFr
     docs = unique_texts(docs)
     sketches = materialize(_sketches(docs, join), "sketches")
     filled = sketches.where("n_shingles > 0")
-    firsts = filled.groupBy("digest").agg(F.min("doc_id").alias("node"), F.count("*").alias("count"))
-    copies = skew_join(filled, firsts.where("count > 1"), ["digest"]).where("doc_id != node")
+    firsts = filled.groupBy("digest").agg(F.min("doc_id").alias("node"), F.count("*").alias("n"))
+    copies = skew_join(filled, firsts.where("n > 1"), ["digest"]).where("doc_id != node")
     copies = materialize(copies.select("doc_id", "node"), "copies")
-    copies = beside_texts(copies, copies.count())
+    copies = as_lookup(copies, copies.count())
     sets = filled.join(copies, "doc_id", "left_anti")
     stand_ins = sketches.join(copies, "doc_id", "left").withColumn("node", F.nvl("node", "doc_id"))
     component = F.coalesce("component", "node")

@@ -19,7 +19,7 @@ from toposift.llm.batches import (
     row_sums,
     text_slices,
 )
-from toposift.llm.documents import beside_texts, unique_texts
+from toposift.llm.documents import as_lookup, unique_texts
 from toposift.sources.scratch import materialize
 
 # Repeats within texts of this many bytes are found before the shuffle.
@@ -30,7 +30,7 @@ _ENDS_CLAUSE = byte_class(b",;:")
 _CLOSES = byte_class(b"\"')]")
 # These marks end a sentence without a space after them. Each has three bytes.
 _WIDE_STOPS = [int.from_bytes(mark.encode()) for mark in "。！？।"]
-_ARBITRARY_CUTS = 7
+_WORDS_PER_CUT = 7
 
 
 @dataclass(frozen=True)
@@ -75,7 +75,8 @@ def _sentences(
     last_but_one = data[np.maximum(ends - 2, starts)]
     begins = np.append(True, _ENDS_SENTENCE[np.where(_CLOSES[last], last_but_one, last)])
     begins[np.searchsorted(starts, breaks)] = True
-    for weaker in (_ENDS_CLAUSE[last], (ends - starts + last + last_but_one) % _ARBITRARY_CUTS == 0):
+    by_spelling = (ends - starts + last + last_but_one) % _WORDS_PER_CUT == 0
+    for weaker in (_ENDS_CLAUSE[last], by_spelling):
         first_words = np.flatnonzero(begins)
         runs_on = np.diff(squeezed[first_words]) > run_on_bytes
         begins[1:] |= weaker & np.repeat(runs_on, np.diff(first_words))
@@ -157,6 +158,6 @@ def remove_repeated_sentences(docs: DataFrame, rule: SpanRule = DEFAULT_RULE) ->
     docs = unique_texts(docs)
     repeats = materialize(_repeated_spans(docs, rule), "repeats")
     spans = repeats.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    marked = docs.join(beside_texts(spans, repeats.count()), "doc_id", "left")
+    marked = docs.join(as_lookup(spans, repeats.count()), "doc_id", "left")
     schema = "doc_id bigint, text string, n_removed bigint, n_repeated_spans bigint"
     return marked.mapInArrow(_cut_out, schema)

@@ -45,10 +45,8 @@ def minwise_tokens(shingles: np.ndarray) -> np.ndarray:
 def sketches_agree(sketches: np.ndarray, at_least: int) -> np.ndarray:
     """For every two sketches, whether they are equal in so many places."""
     step = max(_TILE * 16 // len(sketches), 1)
-    counts = [
-        (sketches[start : start + step, None] == sketches).view(np.uint8).sum(axis=2, dtype=np.uint8)
-        for start in range(0, len(sketches), step)
-    ]
+    equal = (sketches[at : at + step, None] == sketches for at in range(0, len(sketches), step))
+    counts = [places.view(np.uint8).sum(axis=2, dtype=np.uint8) for places in equal]
     return np.vstack(counts) >= at_least
 
 

@@ -68,7 +68,8 @@ def _bare(words: pa.Array) -> pa.Array:
 def word_codes(batch: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """A code for each word, whatever its case and punctuation, and the bounds between the texts."""
     data, bounds = flat_bytes(batch)
-    return word_hashes(cut_bytes(_PUNCTUATION_AS_SPACE[data], bounds).view(pa.large_string()), _bare)
+    spaced = cut_bytes(_PUNCTUATION_AS_SPACE[data], bounds)
+    return word_hashes(spaced.view(pa.large_string()), _bare)
 
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
@@ -226,7 +227,9 @@ def _score(model: ToxicityModel) -> Column:
     return F.arrow_udf(score, "double").asNondeterministic()(clean_text())
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
+def score_toxicity(
+    docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD
+) -> DataFrame:
     """Judge every whole text: `doc_id`, `score` from 0 to 1, and `predicted` 1 from `threshold` on.
 
     Null and empty texts score like any without a sign of either class. Every input row gives one

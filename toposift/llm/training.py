@@ -37,8 +37,8 @@ def _one_per_family(sample: DataFrame) -> DataFrame:
     described = materialize(described.withColumn("row", F.monotonically_increasing_id()), "sample")
     tokens = described.select("row", "doc_id", "label", F.posexplode("tokens").alias("at", "token"))
     turn = F.row_number().over(Window.partitionBy("label", "at", "token").orderBy("doc_id", "row"))
-    later = tokens.withColumn("turn", turn).where("turn > 1").select("row")
-    return described.join(F.broadcast(materialize(later)), "row", "left_anti").select(sample.columns)
+    later = materialize(tokens.withColumn("turn", turn).where("turn > 1").select("row"))
+    return described.join(F.broadcast(later), "row", "left_anti").select(sample.columns)
 
 
 def training_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from toposift.llm.batches import SLICE_BYTES, text_slices
-from toposift.llm.documents import beside_texts, one_per_id
+from toposift.llm.documents import as_lookup, one_per_id
 from toposift.llm.warc_format import DamagedArchiveError, Record, digest, member, records_in_range
 from toposift.operators.joins import skew_join, spread
 from toposift.sources.files import Files
@@ -35,7 +35,9 @@ _BUFFER_BYTES = 1 << 20
 
 # The profile that the WARC 1.1 standard names for revisits with an identical payload.
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 
 _RECORD = pa.schema(
     {
@@ -125,7 +127,7 @@ def write_warc(
         system.move(unfinished, f"{place}/{name}")
         yield pa.record_batch({"path": [f"{folder}/{name}"], "n_records": [n_records]})
 
-    marked = pages.join(beside_texts(revisits, revisits.count()), "page_id", "left")
+    marked = pages.join(as_lookup(revisits, revisits.count()), "page_id", "left")
     return materialize(marked.mapInArrow(write, "path string, n_records bigint"), "archives")
 
 
