@@ -1,8 +1,11 @@
 """Helpers shared by the tests: the sample tables, DuckDB, and builders of small inputs."""
 
+import inspect
 import math
 import os
 from collections import Counter
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -42,6 +45,19 @@ def sample_folder(size: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], size)
 
 
+def side_by_side(request, run: Callable) -> Iterator[dict[tuple, Future]]:
+    """For a fixture: start `run` for the parameters of all selected tests that use the fixture.
+
+    On small tables, jobs mostly wait for the scheduler.
+    """
+    items = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    names = inspect.signature(run).parameters
+    cases = [tuple(item.callspec.params[name] for name in names) for item in items]
+    pool = ThreadPoolExecutor(6)
+    yield {case: pool.submit(run, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
 def run_sql(folder: str, statement: str) -> pa.Table:
     """Run a statement in DuckDB, with the tables of a folder as views."""
     with duckdb.connect() as database:

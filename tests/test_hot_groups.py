@@ -82,6 +82,7 @@ def test_the_history_of_a_feature_that_gains_a_better_name_every_second(spark):
     varying = {"op": "'insert'", "uni": "-id", "name_rank": f"string({SIZE} - id)"}
     varying |= {"change_id": "id", "changed_at": "timestamp_seconds(id)"}
     changes = spark.range(SIZE).select("id", *constants)
-    versions = division_history(names, changes.withColumns({c: F.expr(e) for c, e in varying.items()}))
+    changes = changes.withColumns({column: F.expr(sql) for column, sql in varying.items()})
+    versions = division_history(names, changes)
     is_right = "version_no = 2 - uni AND unix_seconds(valid_from) = -uni"
     assert versions.agg(F.count("*"), F.count_if(F.expr(is_right))).first() == (SIZE + 1, SIZE)

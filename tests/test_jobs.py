@@ -203,14 +203,14 @@ def test_merging_deliveries_adds_only_new_places_and_only_once(spark, example, t
     assert tuples(report.read_report(spark, output, ingest.HELD_BACK_TABLE), *shown) == held_back
 
     assert ingest.run_delivery_merge(spark, *paths).where("outcome = 'added'").isEmpty()
-    master = dict(tuples(report.read_report(spark, output), "unique_feature_id", "administrative_name"))
-    assert report.read_report(spark, output).count() == 10
-    assert (master[1], master[21]) == ("Alpha", "GÁMMA!")
+    master = tuples(report.read_report(spark, output), "unique_feature_id", "administrative_name")
+    assert len(master) == 10 and {(1, "Alpha"), (21, "GÁMMA!")} <= set(master)
 
 
 def test_records_that_span_lines_keep_their_numbers(spark, tmp_path, output):
     rows = [name(1, "A,\n\nB"), name("x", "Bad id"), name(2, 'C\r"D"'), name(2, "NA")]
-    ingest.run_dump_ingest(spark, write_dump(tmp_path / "names.txt", rows, DUMP_COLUMNS[::-1]), output)
+    path = write_dump(tmp_path / "names.txt", rows, DUMP_COLUMNS[::-1])
+    ingest.run_dump_ingest(spark, path, output)
     stored, place = Store(spark, output).current(), ("record_no", "first_line")
     names = tuples(stored.read(ingest.NAMES_TABLE), *place, "full_name")
     assert names == [(1, 2, "A,\n\nB"), (3, 6, 'C\r"D"'), (4, 7, None)]
@@ -226,7 +226,8 @@ def test_a_quote_that_swallows_the_next_record_fails_the_job(spark, tmp_path, ou
 
 def test_export_folders_of_a_release_bear_their_plain_names(spark, output):
     countries = ["A-B", "A/B", "???", " Côte\td'Or ", None]
-    releases.publish_release(master_of(spark, *[(own, "x\ny") for own in countries]), output, "base")
+    master = master_of(spark, *[(country, "x\ny") for country in countries])
+    releases.publish_release(master, output, "base")
     assert tuples(releases.list_releases(spark, output), "path", "row_count") == [
         ("base/All_Admin_Divisions", 5),
         ("base/Country_Exports/ Côte\tdOr", 1),

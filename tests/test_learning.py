@@ -129,10 +129,11 @@ def test_long_readings_are_learnt_from_any_name_of_a_feature(spark):
     assert held_out_accuracy(written, "latin_key", "romanized")[1] == 1.0
 
 
-@pytest.mark.parametrize("symbols, latin", [("xyz", "abcð"), ("x", "far too long" * 9), ("xyz", "a")])
+@pytest.mark.parametrize("symbols, latin", [("xyz", "abcð"), ("x", "long" * 30), ("xyz", "a")])
 def test_every_symbol_and_letter_of_a_pair_is_read_once(symbols, latin):
     pair = pa.record_batch({"symbols": [list(symbols)], "latin_key": [latin], "weight": [1.0]})
     nothing = pa.table({"symbol": ["?"], "letters": ["?"], "probability": [1.0]})[:0]
     readings = pa.Table.from_batches(expected_readings(pair, nothing)).to_pandas()
-    assert readings.groupby("symbol")["expected"].sum().tolist() == pytest.approx([1] * len(symbols))
+    per_symbol = readings.groupby("symbol")["expected"].sum()
+    assert per_symbol.tolist() == pytest.approx([1] * len(symbols))
     assert readings["letters"].str.len() @ readings["expected"] == pytest.approx(len(latin))

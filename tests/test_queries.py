@@ -1,11 +1,9 @@
 """Every ready-made query on three sets of tables, held against its SQL where it has any."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from tests.awkward_tables import awkward_tables
-from tests.support import assert_same_table, run_sql, sample_folder, write_tables
+from tests.support import assert_same_table, run_sql, sample_folder, side_by_side, write_tables
 from toposift.operators.ranking import HOT_GROUP_SETTING
 from toposift.queries import sql
 from toposift.queries.catalog import all_queries
@@ -28,8 +26,6 @@ def folders(tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def results(request, spark, folders):
-    """Run the selected cases side by side; at this size they mostly wait for the scheduler."""
-
     def run(name: str, tables: str):
         session = spark.newSession()
         if tables == "awkward":
@@ -37,11 +33,7 @@ def results(request, spark, folders):
                 session.conf.set(key, value)
         return QUERIES[name](session, folders[tables]).toArrow()
 
-    items = [item for item in request.session.items if "results" in item.fixturenames]
-    selected = [item.callspec.params for item in items]
-    pool = ThreadPoolExecutor(6)
-    yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in selected}
-    pool.shutdown(cancel_futures=True)
+    yield from side_by_side(request, run)
 
 
 @pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])

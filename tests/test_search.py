@@ -125,7 +125,8 @@ def test_one_country_query_lists_what_a_table_of_them_does(spark, subdivisions):
     requests = frame(spark, "request_id long, query_text string", enumerate(queries))
     table = country_search.list_subdivisions(subdivisions, requests)
     singles = (country_search.country_subdivisions(subdivisions, query) for query in queries)
-    listed = [(no, *row) for no, own in enumerate(singles) for row in tuples(own, "subdivision_code")]
+    codes = (tuples(single, "subdivision_code") for single in singles)
+    listed = [(no, code) for no, own in enumerate(codes) for (code,) in own]
     assert listed == tuples(table, "request_id", "subdivision_code")
     assert {no for no, _ in listed} == {0, 5, 7}
 
@@ -145,10 +146,9 @@ def test_patterns_that_would_overflow_or_stall_java_get_their_hits(spark):
         r"(\p{javaWhitespace})+T": [3],
         "(old)": [3],
     }
-    requests = frame(
-        spark, "division_requests", [{"request_id": no, "req_name": p} for no, p in enumerate(expected)]
-    )
-    hits = tuples(division_search.lookup_divisions(master, requests), "request_id", "unique_feature_id")
+    asked = [{"request_id": no, "req_name": pattern} for no, pattern in enumerate(expected)]
+    answers = division_search.lookup_divisions(master, frame(spark, "division_requests", asked))
+    hits = tuples(answers, "request_id", "unique_feature_id")
     assert hits == [(no, hit) for no, own in enumerate(expected.values()) for hit in own]
     for pattern in list(expected)[:2]:
         single = division_search.divisions_by_name(master, pattern)

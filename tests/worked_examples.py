@@ -124,7 +124,9 @@ LEVELS = {
         at(6, 1, 179.9, desig_cd="ADM3", adm1="B"),
         at(7, 0, 0, desig_cd="ADM3", adm1="A"),
     ),
-    "locality_names": dump(at(20, 2, -179.5), at(21, 2, 178, cc_ft="BBB"), at(22, 0, 0), at(3, 1, 1)),
+    "locality_names": dump(
+        at(20, 2, -179.5), at(21, 2, 178, cc_ft="BBB"), at(22, 0, 0), at(3, 1, 1)
+    ),
 }
 
 OUTLIERS = {
@@ -251,7 +253,11 @@ CASES = {
     "profile_differences": Case(
         VARIANTS,
         "ufi cause lenient_line strict_line lenient_name",
-        [(1, "display", 1, 2, "Tied first"), (2, "language", 4, 5, "Turkish"), (3, "dropped", 6, None, None)],
+        [
+            (1, "display", 1, 2, "Tied first"),
+            (2, "language", 4, 5, "Turkish"),
+            (3, "dropped", 6, None, None),
+        ],
     ),
     "inherited_values": Case(
         VARIANTS,
@@ -271,7 +277,11 @@ CASES = {
     "alternate_names": Case(
         VARIANTS,
         "ufi full_name alternates",
-        [(1, "Tied first", ["Tied second", "Variant"]), (2, "Turkish", ["Spanish"]), (3, "Hidden", [])],
+        [
+            (1, "Tied first", ["Tied second", "Variant"]),
+            (2, "Turkish", ["Spanish"]),
+            (3, "Hidden", []),
+        ],
     ),
     "localized_names": Case(
         VARIANTS,
@@ -341,7 +351,7 @@ CASES = {
     "first_order_parents": Case(
         CODES,
         "ufi parents parent_ufi listed_name",
-        [*[(ufi, 1, 1, "Other") for ufi in (3, 4, 5)], *[(ufi, 0, None, None) for ufi in (6, 7, 8)]],
+        [(ufi, 1, 1, "Other") for ufi in (3, 4, 5)] + [(ufi, 0, None, None) for ufi in (6, 7, 8)],
     ),
     "hierarchy_rollup": Case(
         VARIANTS,
@@ -371,7 +381,14 @@ CASES = {
     "coordinate_outliers": Case(
         OUTLIERS,
         "ufi problem distance_m",
-        [(10, "far", 2_223_899), (11, "zero", None), (12, "out_of_range", None), (13, "far", 111_195)],
+        [
+            (10, "far", 2_223_899),
+            (11, "zero", None),
+            (12, "out_of_range", None),
+            (13, "far", 111_195),
+        ],
+    ),
+    "coordinate_repairs": Case(
+        OUTLIERS, "ufi repaired_latitude repaired_longitude", [(10, 10, 20)]
     ),
-    "coordinate_repairs": Case(OUTLIERS, "ufi repaired_latitude repaired_longitude", [(10, 10, 20)]),
 }

@@ -18,7 +18,11 @@ _UNICODE_CLASSES = {
     "d": r"\p{Nd}",
     "s": r"\t-\r\x{85}\pZ",
 }
-_PART = re.compile(r"\\Q.*?(?:\\E|\Z)|\\[pPx]\{.*?\}|\\.|\[\^?\]?(?:[^\]\\]|\\.)*\]|[*+?}]\+|\$", re.S)
+
+# Quoted text, an escape, a bracketed class, a possessive quantifier or the end of the text.
+_PART = re.compile(
+    r"\\Q.*?(?:\\E|\Z)|\\[pPx]\{.*?\}|\\.|\[\^?\]?(?:[^\]\\]|\\.)*\]|[*+?}]\+|\$", re.S
+)
 _ESCAPE = re.compile(r"\\(.)", re.S)
 
 # Flags, look-around, back references and escapes that RE2 would read otherwise than Java.

@@ -96,7 +96,7 @@ def fold_case(text: ColumnOrName) -> Column:
 
 
 def _without_plain_groups(outline: Column) -> Column:
-    """Blank optional groups and inner choices, and take the brackets off groups without a choice."""
+    """Blank optional groups and inner choices, and unwrap the groups without a choice."""
     outline = F.replace(outline, F.lit("(?:"), F.lit("("))
     for _ in range(_GROUP_DEPTH):
         outline = F.regexp_replace(outline, rf"\([^()]*+\){_MAYBE_ABSENT}", ".")
@@ -107,9 +107,8 @@ def _without_plain_groups(outline: Column) -> Column:
 
 def _each_choice(alternative: Column) -> Column:
     """The alternative once for each choice of its first group, with its other groups blanked."""
-    before, choices, after = (
-        F.regexp_extract(alternative, r"(?s)\A([^(]*+)\(?([^)]*+)\)?(.*)", part) for part in (1, 2, 3)
-    )
+    parts = r"(?s)\A([^(]*+)\(?([^)]*+)\)?(.*)"
+    before, choices, after = (F.regexp_extract(alternative, parts, part) for part in (1, 2, 3))
     after = F.regexp_replace(after, r"\([^)]*+\)", ".")
     return F.transform(F.split(choices, r"\|"), lambda choice: F.concat(before, choice, after))
 

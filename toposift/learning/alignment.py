@@ -1,7 +1,8 @@
 """Aligning the symbols of names with the letters of their Latin spellings, many pairs at once.
 
 The alignments of a pair are the paths through a lattice. A node says how many symbols and letters
-are used up, and a step reads the next symbol as the next letters, of which there may be any number.
+are used up, and a step reads the next symbol as the next letters. How many those may be follows
+from the pair's own pace in letters per symbol, so every pair has alignments.
 """
 
 from collections.abc import Iterator
@@ -21,12 +22,12 @@ NOVELTY = 0.05
 # letters per symbol, and once more if it is empty.
 LENGTH_DECAY = 0.4
 
-# An alignment may run this many letters ahead of or behind an even pace. That leaves every pair
-# some alignments and ordinary names all of them, and keeps the cost of very long names linear.
-DRIFT = 12
+# A reading may be this much longer than twice the pace. An alignment may stray from an even pace
+# by that longest reading and this much more, which keeps the cost of very long names linear.
+DRIFT = 2
 
 # Pairs with about this many symbols and letters in all share one lattice.
-_LATTICE_CHARS = 8_000
+_LATTICE_CHARS = 30_000
 
 
 class _Lattice(NamedTuple):
@@ -51,15 +52,18 @@ def _spread(firsts: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndar
 def _lattice(n_symbols: np.ndarray, n_letters: np.ndarray, drift: int) -> _Lattice:
     pair, place = _spread(np.zeros_like(n_symbols), n_symbols + 1)
     is_first, is_last = place == 0, place == n_symbols[pair]
-    pace, slack = place * n_letters[pair] // n_symbols[pair], drift * ~(is_first | is_last)
-    low, high = np.maximum(pace - slack, 0), np.minimum(pace + slack, n_letters[pair])
+    longest = (np.ceil(2 * n_letters / n_symbols).astype(np.int64) + drift)[pair]
+    even = place * n_letters[pair] // n_symbols[pair]
+    slack = (longest + drift) * ~(is_first | is_last)
+    low, high = np.maximum(even - slack, 0), np.minimum(even + slack, n_letters[pair])
     base = np.cumsum(high - low + 1) - high - 1
 
     layers = np.flatnonzero(~is_last)[np.argsort(place[~is_last], kind="stable")]
     which, start = _spread(low[layers], (high - low + 1)[layers])
     layer = layers[which]
     least_end = np.maximum(start, low[layer + 1])
-    which, end = _spread(least_end, high[layer + 1] - least_end + 1)
+    most_end = np.minimum(start + longest[layer], high[layer + 1])
+    which, end = _spread(least_end, np.maximum(most_end - least_end + 1, 0))
     layer, start = layer[which], start[which]
     nodes = base[layer] + start, base[layer + 1] + end, base[is_first], (base + high)[is_last]
     return _Lattice(pair[layer], place[layer], start, end, *nodes)
@@ -94,7 +98,8 @@ def _align(pairs: pa.RecordBatch, known: pa.Table, drift: int) -> pa.Table:
     steps = _lattice(n_symbols, n_letters, drift)
 
     symbols = pairs["symbols"].flatten().dictionary_encode()
-    symbol = symbols.indices.to_numpy()[(np.cumsum(n_symbols) - n_symbols)[steps.pair] + steps.place]
+    first_symbol = np.cumsum(n_symbols) - n_symbols
+    symbol = symbols.indices.to_numpy()[first_symbol[steps.pair] + steps.place]
     letters = _letters(pairs["latin_key"], steps)
     coded = pa.array(symbol.astype(np.int64) << 32 | letters.indices.to_numpy()).dictionary_encode()
     reading, codes = coded.indices.to_numpy(), coded.dictionary.to_numpy()

@@ -80,7 +80,8 @@ def _states(periods: DataFrame, instants: DataFrame) -> DataFrame:
     """Each feature's division at each of its instants; null while it has no candidate."""
     containing = instants.withColumn("level", _levels("step"))
     containing = containing.withColumn("stretch", F.expr("shiftright(step, level)"))
-    offered = skew_join(containing, _stretches(periods, instants), ["ufi", "level", "stretch"], "left")
+    stretches = _stretches(periods, instants)
+    offered = skew_join(containing, stretches, ["ufi", "level", "stretch"], "left")
     division = F.struct(*[F.col(name)["value"].alias(name) for name in TRACKED_COLUMNS])
     state = F.when(F.isnotnull("desig_cd"), division).alias("state")
     return offered.groupBy(*instants.columns).agg(*_best_offers()).select(*instants.columns, state)

@@ -111,9 +111,9 @@ def _promising(visits: DataFrame, search: Sequence[str], k: int) -> DataFrame:
         bar.alias("bar"),
     )
     of_probe = Window.partitionBy(*search)
-    tightened = measured.withColumns({name: F.min(name).over(of_probe) for name in ("reach", "bar")})
+    tightest = {name: F.min(name).over(of_probe) for name in ("reach", "bar")}
     is_open = (F.col("gap") <= F.col("reach")) & ~holds(F.col("at_best") > F.col("bar"))
-    return tightened.where(is_open).drop("gap", "at_best")
+    return measured.withColumns(tightest).where(is_open).drop("gap", "at_best")
 
 
 def nearest(

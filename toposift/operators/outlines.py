@@ -77,7 +77,8 @@ def _clipped(axis: str, sign: int, limit: Column) -> Column:
 def _pieces(shapes: DataFrame) -> DataFrame:
     """Each shape's `ring` within the map; two rings if it crosses the 180th meridian."""
     turns = F.explode(F.array(*[F.col("centre_longitude") + turn for turn in (-360, 0, 360)]))
-    pieces = shapes.withColumn("meridian", turns).withColumn("ring", F.transform("reaches", _corner))
+    turned = shapes.withColumn("meridian", turns)
+    pieces = turned.withColumn("ring", F.transform("reaches", _corner))
     # Near a pole a shape stops just short of circling the earth, so that its pieces never touch.
     half_circle = 179.9999
     for edge in (

@@ -77,8 +77,8 @@ def run_delivery_merge(
             names = readers.read_names(spark, names_path)
             release.write(DIVISIONS_TABLE, best_name(select_candidates(names)))
             release.write(MASTER_TABLE, attach_countries(release.read(DIVISIONS_TABLE), countries))
-        delivered = materialize(best_name(select_candidates(release.read(NAMES_TABLE))), "divisions")
-        outcomes = materialize(match_delivered(delivered, release.read(DIVISIONS_TABLE)), "outcomes")
+        delivered = materialize(best_name(select_candidates(release.read(NAMES_TABLE))))
+        outcomes = materialize(match_delivered(delivered, release.read(DIVISIONS_TABLE)))
         added = delivered.join(outcomes.where("outcome = 'added'"), "ufi", "left_semi")
         release.retire(LOOKUP_TABLE)
         run_together(
@@ -96,7 +96,8 @@ def run_dump_ingest(spark: SparkSession, dump_path: str, output: str) -> None:
     Each record keeps its `record_no` and the `first_line` on which it stood. One with too many
     fields or a bad id is set aside. A misplaced quote fails the job, as it may hide other records.
     """
-    readers.require_columns(readers.read_table(spark, dump_path, "\t"), ESSENTIAL_COLUMNS, dump_path)
+    by_header = readers.read_table(spark, dump_path, "\t")
+    readers.require_columns(by_header, ESSENTIAL_COLUMNS, dump_path)
     records = readers.read_records(spark, dump_path).withColumnsRenamed(
         {"record_id": "line_id", "file": "file_name", "text": "line_text"}
     )

@@ -34,9 +34,10 @@ def _traced(lines: DataFrame) -> DataFrame:
     earlier = Window.partitionBy(*_SPLIT).orderBy("row").rowsBetween(Window.unboundedPreceding, -1)
     text, opens, stays = F.col("text"), F.col("opens"), F.col("stays_open")
     settles = F.when(opens == stays, opens != F.col("flipped"))
+    as_continuation = F.concat(F.lit('"'), text)
     return (
         lines.withColumn("opens", leaves_field_open(text))
-        .withColumn("stays_open", ~text.contains('"') | leaves_field_open(F.concat(F.lit('"'), text)))
+        .withColumn("stays_open", ~text.contains('"') | leaves_field_open(as_continuation))
         .withColumn("flipped", F.count_if(opens & ~stays).over(earlier) % 2 == 1)
         .withColumn("settled", F.last(settles, ignorenulls=True).over(earlier))
     )
