@@ -103,7 +103,9 @@ def test_models_without_labels_reject_nothing_and_know_no_language(spark):
 def test_labels_of_held_out_documents_change_no_prediction(spark, tmp_path):
     wrong_language = F.when(fold(5) == 0, "xx").otherwise(F.col("lang"))
     wrong_label = F.when(fold(3) == 1, 1 - F.col("toxic")).otherwise(F.col("toxic"))
-    for name, changes in [("documents", {"lang": wrong_language}), ("labels", {"toxic": wrong_label})]:
-        table(spark, "sf0.001", name).withColumns(changes).write.parquet(f"{tmp_path}/{name}.parquet")
+    changes = {"documents": {"lang": wrong_language}, "labels": {"toxic": wrong_label}}
+    for name, columns in changes.items():
+        misleading = table(spark, "sf0.001", name).withColumns(columns)
+        misleading.write.parquet(f"{tmp_path}/{name}.parquet")
     for query in (queries.document_languages, queries.toxicity_scores):
         assert tuples(query(spark, str(tmp_path))) == tuples(query(spark, sample_folder("sf0.001")))

@@ -1,13 +1,11 @@
 """Every operator and pipeline stage on null and repeated ids, clashing columns and no rows."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import STAGES
 from tests.llm.corpus import prose
-from tests.support import frame
+from tests.support import frame, side_by_side
 from toposift.llm import queries
 
 TEXT, LONG = prose(1, 60), prose(2, 50_000)
@@ -66,8 +64,6 @@ def folders(spark, tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def outputs(request, spark, folders):
-    """Run the selected cases side by side; at this size they mostly wait for the scheduler."""
-
     def run(name: str, tables: str):
         folder, stages = f"{folders}/{tables}", dict(STAGES)
         if name not in stages:
@@ -75,11 +71,7 @@ def outputs(request, spark, folders):
         docs = spark.read.parquet(f"{folder}/documents.parquet")
         return stages[name](spark, docs, folder).toArrow()
 
-    items = [item for item in request.session.items if "outputs" in item.fixturenames]
-    cases = [item.callspec.params for item in items]
-    pool = ThreadPoolExecutor(6)
-    yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in cases}
-    pool.shutdown(cancel_futures=True)
+    yield from side_by_side(request, run)
 
 
 @pytest.mark.parametrize("tables", ["odd", "empty"])

@@ -35,7 +35,8 @@ def viterbi(texts, scores):
 
 
 def measured(rows):
-    return [(round(-row["log_probability"] * UNITS_PER_NAT), row["n_tokens"]) for row in by_id(rows)]
+    rows = by_id(rows)
+    return [(round(-row["log_probability"] * UNITS_PER_NAT), row["n_tokens"]) for row in rows]
 
 
 def test_counts_equal_a_search_over_each_whole_text(spark, scores):
