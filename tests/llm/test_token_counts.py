@@ -59,3 +59,9 @@ def test_counts_equal_those_of_a_unigram_tokenizer(spark, scores):
     texts = [prose(seed, 200) for seed in range(20)]
     counted = by_id(count_tokens(documents(spark, texts), UnigramModel(scores)))
     assert [row["n_tokens"] for row in counted] == [len(library.encode(f" {t}")) for t in texts]
+
+
+def test_one_pre_token_of_a_million_bytes(spark):
+    model = UnigramModel({b"a": -1.0, b"aaaa": -1.5})
+    counted = count_tokens(documents(spark, ["a" * 1_000_001]), model, leading_space=False)
+    assert [(row["n_pre_tokens"], row["n_tokens"]) for row in by_id(counted)] == [(1, 250_001)]

@@ -11,12 +11,15 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from toposift.llm.documents import as_lookup, one_per_id, only, unique_texts, without
+from toposift.llm.documents import as_lookup, is_few, one_per_id, only, unique_texts, without
 from toposift.operators.joins import skew_join
 from toposift.sources.scratch import materialize
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 
+# The filter for a benchmark too large to broadcast has at most so many 64-bit cells.
+FILTER_CELLS = 1 << 21
+
 
 def _offsets(mask: str) -> list[int]:
     return [offset for offset, sign in enumerate(mask) if sign == "1"]
@@ -84,13 +87,23 @@ def _items(benchmark: DataFrame, rule: OverlapRule) -> DataFrame:
     )
 
 
+def _possible_hits(seeds: DataFrame, index: DataFrame) -> DataFrame:
+    """The seeds that pass a Bloom filter of the index, which keeps most others out of a shuffle."""
+    cell = F.pmod("seed", F.lit(FILTER_CELLS))
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(seed >>> {at} & 63))" for at in (40, 48, 56)))
+    cells = index.groupBy(cell.alias("cell")).agg(F.bit_or(bits).alias("bits"))
+    is_set = (cell == F.col("cell")) & (F.col("bits").bitwiseAND(bits) == bits)
+    return seeds.join(F.broadcast(cells), is_set, "left_semi")
+
+
 def _alignments(docs: DataFrame, items: DataFrame, rule: OverlapRule) -> DataFrame:
     """The word of a document at which an item would start, for every seed that the two share."""
     index = _seeds(items, rule).select("seed", "item", "n_words", F.col("position").alias("offset"))
     index = materialize(index, "seeds")
-    hits = _seeds(docs.select("doc_id", _words()), rule).join(
-        as_lookup(index, index.count()), "seed"
-    )
+    n_seeds, seeds = index.count(), _seeds(docs.select("doc_id", _words()), rule)
+    if not is_few(n_seeds):
+        seeds = _possible_hits(seeds, index)
+    hits = seeds.join(as_lookup(index, n_seeds), "seed")
     start = (F.col("position") - F.col("offset")).alias("start_word")
     return hits.select("doc_id", "item", "n_words", start).distinct()
 

@@ -23,12 +23,16 @@ def texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), clean_text().alias("text"))
 
 
+def is_few(n_entries: int) -> bool:
+    return n_entries <= BROADCAST_ROWS
+
+
 def as_lookup(narrow: DataFrame, n_entries: int) -> DataFrame:
     """Mark the narrow side of a join, which has been counted to hold so many entries.
 
     Few entries are broadcast. Otherwise the other side, often texts, is shuffled but never sorted.
     """
-    return F.broadcast(narrow) if n_entries <= BROADCAST_ROWS else narrow.hint("shuffle_hash")
+    return F.broadcast(narrow) if is_few(n_entries) else narrow.hint("shuffle_hash")
 
 
 def _by_membership(rows: DataFrame, ids: DataFrame, key: str, how: str) -> DataFrame:

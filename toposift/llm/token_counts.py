@@ -7,7 +7,7 @@ ends holds its count. Nothing is shuffled.
 
 import math
 from collections.abc import Iterator, Mapping
-from itertools import count
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +38,9 @@ UNITS_PER_NAT = 10_000
 
 _ROOT = 0
 
+# Once the trie has thinned to so few pre-tokens, plain loops are faster than a level in numpy.
+_FEW_BRANCHES = 16
+
 
 def sentencepiece_scores(path: str) -> dict[bytes, float]:
     """The log probability of each piece of a SentencePiece model, with spaces written as spaces.
@@ -90,6 +93,22 @@ class UnigramModel:
         possible = self._edges[reached - 1] == wanted
         return possible, reached[possible]
 
+    @cached_property
+    def _steps(self) -> dict[int, tuple[int, float]]:
+        return dict(zip(self._edges.tolist(), enumerate(self._scores.real[1:].tolist(), 1)))
+
+    def _follow_branch(self, tail: bytes, states: np.ndarray, before: np.ndarray) -> complex:
+        """The score after the rest of one pre-token, from the begun pieces of its node."""
+        begun = list(zip(states.tolist(), before.real.tolist(), before.imag.tolist()))
+        for byte in tail:
+            best, extended = (math.inf, 0), []
+            for state, cost, n_tokens in begun:
+                if step := self._steps.get(state * 256 + byte):
+                    best = min(best, (cost + step[1], n_tokens + 1))
+                    extended.append((step[0], cost, n_tokens))
+            begun = [*extended, (_ROOT, *best)]
+        return complex(*best)
+
     def terminal_scores(self, pre_tokens: pa.Array) -> np.ndarray:
         """The best score of each distinct pre-token, growing their trie one level at a time.
 
@@ -98,11 +117,9 @@ class UnigramModel:
         data, bounds = flat_bytes(pre_tokens)
         terminal = np.empty(len(pre_tokens), complex)
         walking = pc.sort_indices(pre_tokens).to_numpy().astype(np.int64)
-        node = np.zeros(len(walking), np.int64)
+        node, depth = np.zeros(len(walking), np.int64), 0
         list_bounds, states, before = np.array([0, 1]), np.array([_ROOT]), np.zeros(1, complex)
-        for depth in count():
-            if not len(walking):
-                return terminal
+        while len(walking) > _FEW_BRANCHES:
             edges = node * 256 + data[bounds[walking] + depth]
             is_new = run_starts(edges)
             node = np.cumsum(is_new) - 1
@@ -119,10 +136,16 @@ class UnigramModel:
             before = np.insert(before, list_bounds[1:], forward)
             list_bounds += np.arange(len(list_bounds))
 
-            ends_here = bounds[walking] + depth + 1 == bounds[walking + 1]
+            depth += 1
+            ends_here = bounds[walking] + depth == bounds[walking + 1]
             terminal[walking[ends_here]] = forward[node[ends_here]]
             walking, node = walking[~ends_here], node[~ends_here]
 
+        for pre_token, own in zip(walking, map(slice, list_bounds[node], list_bounds[node + 1])):
+            tail = data[bounds[pre_token] + depth : bounds[pre_token + 1]].tobytes()
+            terminal[pre_token] = self._follow_branch(tail, states[own], before[own])
+        return terminal
+
 
 def count_tokens(docs: DataFrame, model: UnigramModel, leading_space: bool = True) -> DataFrame:
     """Count the tokens in the most likely segmentation of every whole text.
