@@ -6,6 +6,8 @@ count as empty, rows without an id go at the first deduplication, and of rows wi
 stays. No documents give no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from toposift.llm.queries import BPE_RANKS
 from toposift.llm.toxicity import drop_toxic, fit_toxicity_model
 from toposift.llm.vocabularies import vocabulary_path
 from toposift.queries.inputs import Inputs
+from toposift.session import build_session
 from toposift.sources.scratch import materialize
 
 
@@ -62,3 +65,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="a folder with documents, labels and benchmark as Parquet")
+    parser.add_argument("output", help="a new folder for the token ids")
+    args = parser.parse_args()
+    run(build_session(), args.tables).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
