@@ -169,3 +169,4 @@ def test_each_sample_code_has_one_outline_on_the_map_that_holds_most_unseen_plac
     unseen = tuples(places.where("ufi % 10 = 0"), "adm1", "latitude", "longitude")
     inside = [encloses(outlines[code], *place) for code, *place in unseen if code in outlines]
     assert sum(inside) / len(inside) > 0.7
+    assert sum(row.area_km2 > 10**6 for row in drawn) < len(drawn) / 200

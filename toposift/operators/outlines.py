@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from toposift.functions.geo import EARTH_RADIUS_M, is_placed
 from toposift.functions.rules import is_general_code
+from toposift.operators.joins import skew_join
 from toposift.operators.maps import with_distance_from_centre
 from toposift.sources.scratch import materialize
 
@@ -21,7 +22,7 @@ SIDES = 24
 # The outline keeps this far from the outermost places, so that even one place has an area.
 MARGIN_M = 1_000
 
-STRAY_FACTOR = 5.0
+STRAY_FACTOR = 10.0
 TRUSTED_RADIUS_M = 25_000
 
 _TURN = 2 * math.pi / SIDES
@@ -108,7 +109,7 @@ def _drawn(shapes: DataFrame) -> DataFrame:
     drawn = (
         _pieces(shapes)
         .withColumn("corners", F.array_distinct(corners))
-        .groupBy("adm1", "places", "strays", "centre_latitude", "centre_longitude")
+        .groupBy("adm1", "places", "centre_latitude", "centre_longitude")
         .agg(
             F.round(F.sum(_area_km2()), 2).alias("area_km2"),
             F.sort_array(F.collect_list(polygon)).alias("outline"),
@@ -119,10 +120,24 @@ def _drawn(shapes: DataFrame) -> DataFrame:
     return drawn.withColumn("outline", several.otherwise(F.format_string("POLYGON %s", listed)))
 
 
-def _majority_countries(places: DataFrame) -> DataFrame:
-    votes = places.groupBy("adm1", "cc_ft").count()
-    preference = F.struct(F.isnull("cc_ft"), -F.col("count"), "cc_ft")
-    return votes.groupBy("adm1").agg(F.min_by("cc_ft", preference).alias("cc_ft"))
+def _codes(places: DataFrame) -> DataFrame:
+    """Each code's number of `coded` places, the country that most name, and its `votes`."""
+    votes = places.groupBy("adm1", "cc_ft").agg(F.count("*").alias("votes"))
+    preference = F.struct(F.isnull("cc_ft"), -F.col("votes"), "cc_ft")
+    winner = [F.min_by(name, preference).alias(name) for name in ("cc_ft", "votes")]
+    return votes.groupBy("adm1").agg(*winner, F.sum("votes").alias("coded"))
+
+
+def _abroad(places: DataFrame, codes: DataFrame, is_far: Column) -> DataFrame:
+    """The places far from the rest of their code's country, unless the code itself lies overseas.
+
+    A code of two places, or one that many countries use, cannot tell by itself which are wrong.
+    """
+    in_country = skew_join(places.withColumnRenamed("cc_ft", "named"), codes, ["adm1"])
+    far = with_distance_from_centre(in_country, ["cc_ft"]).where(is_far)
+    far_votes = far.where("named = cc_ft").groupBy("adm1", "votes").count()
+    overseas = far_votes.where("2 * count > votes").select("adm1")
+    return skew_join(far, overseas, ["adm1"], "left_anti").select("ufi")
 
 
 def subdivision_outlines(
@@ -133,27 +148,31 @@ def subdivision_outlines(
     """For each specific first-order code: its usual country, places, centre, area and WKT outline.
 
     A place is counted as a stray, and not enclosed, if it lies beyond `trusted_radius_m` and over
-    `stray_factor` times as far from the centre as the median place. Above the default factor the
-    outlines grow much and take in hardly more held-out places; an infinite radius encloses every
+    `stray_factor` times as far from the centre of its country or code as the median place. A higher
+    factor than the default takes in hardly more held-out places; an infinite radius encloses every
     place. Places with several codes belong to no single subdivision and are left out.
     """
-    coded = gazetteer.where(is_placed() & ~is_general_code("adm1") & ~F.col("adm1").contains(","))
+    # The dash also catches a general code that has lost its country prefix.
+    is_general = is_general_code(F.concat(F.lit("-"), "adm1"))
+    coded = gazetteer.where(is_placed() & ~is_general & ~F.col("adm1").contains(","))
     places = materialize(coded.select("ufi", "cc_ft", "adm1", "latitude", "longitude"), "places")
     limit = F.greatest(stray_factor * F.col("median"), F.lit(trusted_radius_m))
+    is_far, codes = F.col("distance_m") > limit, _codes(places)
+    at_home = materialize(places.join(_abroad(places, codes, is_far), "ufi", "left_anti"), "places")
     reaches = [
         f"max(IF(inside, east * cos({side * _TURN}D) + north * sin({side * _TURN}D), NULL))"
         f" + {MARGIN_M / _METRES_PER_DEGREE}D"
         for side in range(SIDES)
     ]
     shapes = (
-        _around_centre(with_distance_from_centre(places, ["adm1"]))
-        .withColumn("inside", F.col("distance_m") <= limit)
+        _around_centre(with_distance_from_centre(at_home, ["adm1"]))
+        .withColumn("inside", ~is_far)
         .groupBy("adm1", "centre_latitude", "centre_longitude", "shrink")
         .agg(
             F.count_if("inside").alias("places"),
-            F.count_if(~F.col("inside")).alias("strays"),
             F.expr(f"array({', '.join(reaches)})").alias("reaches"),
         )
     )
-    drawn = _drawn(shapes)
-    return drawn.join(_majority_countries(places), "adm1").select("cc_ft", *drawn.columns)
+    strays = (F.col("coded") - F.col("places")).alias("strays")
+    geometry = ("centre_latitude", "centre_longitude", "area_km2", "outline")
+    return _drawn(shapes).join(codes, "adm1").select("cc_ft", "adm1", "places", strays, *geometry)

@@ -7,7 +7,7 @@ longer than the country list, however large the master is.
 from collections import Counter
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from toposift.operators.ranking import rank_few, top
@@ -55,12 +55,17 @@ def _cross_tabulate(counts: DataFrame, cells: dict[str, Column]) -> DataFrame:
     return counts.groupBy(*_COUNTRY).agg(*sums, F.sum("divisions").alias("total"))
 
 
-def _levels_present(counts: DataFrame) -> list[str]:
-    most = int(counts.sparkSession.conf.get("spark.sql.pivotMaxValues"))
-    levels = counts.select(_LEVEL).distinct().take(most + 1)
-    if len(levels) > most:
+def collect_levels(per_level: DataFrame) -> list[Row]:
+    """The sorted rows of a table with one per level. More than a pivot may have are an error."""
+    most = int(per_level.sparkSession.conf.get("spark.sql.pivotMaxValues"))
+    rows = per_level.take(most + 1)
+    if len(rows) > most:
         raise ValueError(f"the master has over {most} levels; raise spark.sql.pivotMaxValues")
-    return sorted(level for (level,) in levels)
+    return sorted(rows)
+
+
+def _levels_present(counts: DataFrame) -> list[str]:
+    return [level for (level,) in collect_levels(counts.select(_LEVEL).distinct())]
 
 
 def country_level_pivot(counts: DataFrame, levels: Sequence[str] | None = None) -> DataFrame:

@@ -107,12 +107,12 @@ def closing_figures(master: DataFrame) -> dict:
     stats, levels, leaders = run_together(
         master.sparkSession,
         summaries.division_stats(master).first,
-        summaries.level_counts(master).select("administrative_level", "master_rows").collect,
+        lambda: summaries.collect_levels(master.groupBy("administrative_level").count()),
         summaries.top_countries(counts, HEADLINE_COUNTRIES).collect,
     )
     return {
         "statistics": stats.asDict(),
-        "levels": dict(sorted(levels)),
+        "levels": dict(levels),
         "top_countries": [row.asDict() for row in leaders],
     }
 
