@@ -129,9 +129,9 @@ def candidate_pairs(
 
 
 def keep_found(pairs: DataFrame, text: str, patterns: DataFrame, flags: str) -> DataFrame:
-    """The pairs whose valid `pattern`, one of `patterns`, is found in their column `text`."""
+    """The pairs whose valid `pattern`, one of `patterns`, is empty or found in the `text`."""
     guarded = not patterns.where(is_hazardous("pattern") & is_valid_pattern("pattern")).isEmpty()
-    return pairs.where(is_found(text, "pattern", flags, guarded))
+    return pairs.where((F.col("pattern") == "") | is_found(text, "pattern", flags, guarded))
 
 
 def join_patterns(
