@@ -22,9 +22,20 @@ from toposift.queries.inputs import Inputs
 from toposift.session import build_session
 from toposift.sources.scratch import materialize
 
+# Spark's own limit lets batches of texts take hundreds of megabytes outside an executor's heap.
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+ARROW_BATCH_BYTES = 4 << 20
+
+
+def _limit_batches(spark: SparkSession) -> None:
+    """Have texts go to Python in small batches, unless the session already says how large."""
+    if ARROW_BATCH_SETTING not in spark.conf.getAll:
+        spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
+
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn from the labelled documents what is toxic, and drop all that score as such."""
+    _limit_batches(spark)
     return drop_toxic(docs, fit_toxicity_model(docs, Inputs(spark, sf_dir).table("labels")))
 
 
@@ -35,6 +46,7 @@ def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one of each group linked by a similarity of 0.8 or more between five-word shingles."""
+    _limit_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -45,6 +57,7 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def tokenization(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's `doc_id`, `n_tokens` and `token_ids`, and the digest of their decoding."""
+    _limit_batches(spark)
     tokenizer = byte_bpe.load_ranks(vocabulary_path(BPE_RANKS))
     encoded = byte_bpe.encode(docs, tokenizer, offsets=False, round_trip=True)
     return encoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")

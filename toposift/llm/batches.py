@@ -58,14 +58,22 @@ def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:
         start = stop
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system; a Python worker outlives its task and would keep it."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def text_slices(
     batches: Iterable[pa.RecordBatch], max_bytes: int = SLICE_BYTES, max_rows: int = 4096
 ) -> Iterator[pa.RecordBatch]:
     """Whole texts in slices small enough to bound a task's working memory."""
+    release_memory()
     for batch in batches:
         sizes = np.maximum(pc.binary_length(batch["text"]).to_numpy(), -(-max_bytes // max_rows))
         for rows in portions(sizes, max_bytes):
             yield batch[rows]
+    release_memory()
 
 
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

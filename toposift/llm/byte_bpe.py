@@ -27,14 +27,16 @@ from toposift.llm.batches import (
     flat_bytes,
     lists,
     portions,
+    release_memory,
     text_slices,
 )
 from toposift.llm.documents import texts
 
 # A task forgets the pieces that it knows when they are more than this, or longer in all.
-KNOWN_PIECES = 600_000
-KNOWN_BYTES = 16 << 20
+KNOWN_PIECES = 300_000
+KNOWN_BYTES = 8 << 20
 
+_TEXT_BYTES = 1 << 19
 _CALL_BYTES = 1 << 12
 _REPLACEMENT = "�".encode()
 
@@ -169,7 +171,7 @@ def encode(
         # Spark gives the task one core, and the library would take all of the machine's.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         encoder = _Encoder(tokenizer, widths)
-        for part in text_slices(batches):
+        for part in text_slices(batches, _TEXT_BYTES):
             data, text_bounds = flat_bytes(part["text"])
             ids, bounds = encoder.encode(data, text_bounds)
             columns = {"n_tokens": np.diff(bounds), "token_ids": lists(ids, bounds)}
@@ -179,6 +181,8 @@ def encode(
             if round_trip:
                 columns["decoded"] = _joined(tokens, ids, bounds)
             yield pa.record_batch({"doc_id": part["doc_id"], **columns})
+        del encoder
+        release_memory()
 
     schema = "doc_id bigint, n_tokens bigint, token_ids array<int>"
     schema += ", token_starts array<int>, token_ends array<int>" if offsets else ""
