@@ -20,7 +20,7 @@ from toposift.llm.toxicity import drop_toxic, fit_toxicity_model
 from toposift.llm.vocabularies import vocabulary_path
 from toposift.queries.inputs import Inputs
 from toposift.session import build_session
-from toposift.sources.scratch import materialize
+from toposift.sources.scratch import scratch_path, short_lived_scratch
 
 # Spark's own limit lets batches of texts take hundreds of megabytes outside an executor's heap.
 ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -73,10 +73,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Each result is written to the shared folder and reread."""
+    """Apply the stages to `documents`. Each result is written to the shared folder and reread.
+
+    A stage's working tables can be as large as the corpus, and go as soon as its result stands.
+    """
     docs = Inputs(spark, sf_dir).table("documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        path = scratch_path(spark, name)
+        with short_lived_scratch(spark):
+            result = stage(spark, docs, sf_dir)
+            result.write.parquet(path)
+        docs = spark.read.schema(result.schema).parquet(path)
     return docs
 
 

@@ -1,25 +1,47 @@
 import hashlib
+from pathlib import Path
+from urllib.parse import urlparse
+
+import pytest
 
 import corpus_pipeline
 from tests.llm.corpus import by_id, documents, prose
 from tests.support import frame
+from toposift.sources.scratch import scratch_path
+
+CLEAN = [prose(seed, 80) for seed in range(90)]
 
 
-def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_path):
-    clean, leaked = [prose(seed, 80) for seed in range(90)], prose(500, 30)
+@pytest.fixture(scope="module")
+def outcome(spark, tmp_path_factory):
+    """The rows of one run on a corpus with planted cases, and the scratch folders that it left."""
+    folder, leaked = tmp_path_factory.mktemp("planted"), prose(500, 30)
     # The insults are made up for the test.
     toxic = [f"snarf {prose(seed, 40)} grumblewort" for seed in range(100, 140)]
-    planted = [clean[0].replace(" ", "", 9), f"{clean[1]} more", f"{prose(501, 40)} {leaked}"]
+    planted = [CLEAN[0].replace(" ", "", 9), f"{CLEAN[1]} more", f"{prose(501, 40)} {leaked}"]
     marks = [*((no, 0) for no in range(60)), *((no, 1) for no in range(90, 120))]
     tables = {
-        "documents": documents(spark, clean + toxic + planted),
+        "documents": documents(spark, CLEAN + toxic + planted),
         "labels": frame(spark, "doc_id bigint, toxic int", marks),
         "benchmark": frame(spark, "item_id bigint, text string", [(0, leaked)]),
     }
     for name, table in tables.items():
-        table.write.parquet(f"{tmp_path}/{name}.parquet")
+        table.write.parquet(f"{folder}/{name}.parquet")
+
+    working_space = Path(urlparse(scratch_path(spark, "unused")).path).parent
+    before = set(working_space.iterdir())
+    encoded = by_id(corpus_pipeline.run(spark, str(folder)))
+    return encoded, set(working_space.iterdir()) - before
 
-    encoded = by_id(corpus_pipeline.run(spark, str(tmp_path)))
-    digests = [hashlib.sha256(text.encode()).hexdigest() for text in clean]
+
+def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(outcome):
+    encoded, _ = outcome
+    digests = [hashlib.sha256(text.encode()).hexdigest() for text in CLEAN]
     assert [(row["doc_id"], row["decoded_sha256"]) for row in encoded] == list(enumerate(digests))
     assert all(row["n_tokens"] == len(row["token_ids"]) > 0 for row in encoded)
+
+
+def test_a_stage_leaves_its_result_and_none_of_its_working_tables(outcome):
+    _, left = outcome
+    labels = [folder.name.rpartition("-")[0] for folder in left]
+    assert sorted(labels) == sorted(name for name, _ in corpus_pipeline.STAGES)

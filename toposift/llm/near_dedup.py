@@ -90,8 +90,9 @@ GROUP BY doc_id
 class ChosenPaths:
     """Link documents whose sets of `shingle_words` words have a Jaccard similarity of `threshold`.
 
-    A link at the very threshold is found with probability `recall`, closer ones more surely, and
-    no false one ever. A node is small up to a weight of `small_node` ordinary documents.
+    Enough trees are grown to find a link at the very threshold with probability `recall`, and
+    closer ones more surely. Every link is confirmed on the 64-bit hashes of all shingles. A node is
+    small up to a weight of `small_node` ordinary documents.
     """
 
     threshold: float = 0.8
