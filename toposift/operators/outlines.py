@@ -11,7 +11,14 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from toposift.functions.geo import EARTH_RADIUS_M, is_placed
+from toposift.functions.geo import (
+    AXES,
+    EARTH_RADIUS_M,
+    chord,
+    chord_to_metres,
+    is_placed,
+    unit_vector,
+)
 from toposift.functions.rules import is_general_code
 from toposift.operators.joins import skew_join
 from toposift.operators.maps import with_distance_from_centre
@@ -140,6 +147,17 @@ def _abroad(places: DataFrame, codes: DataFrame, is_far: Column) -> DataFrame:
     return skew_join(far, overseas, ["adm1"], "left_anti").select("ufi")
 
 
+def _measured(places: DataFrame, at_home: DataFrame) -> DataFrame:
+    """Hold every place against the centre and `median` distance of its code's places `at_home`.
+
+    A subdivision that lies across the limit of its country thus stays whole.
+    """
+    centre = [f"centre_{axis}" for axis in AXES]
+    cores = with_distance_from_centre(at_home, ["adm1"]).select("adm1", *centre, "median")
+    located = skew_join(places.select("*", *unit_vector()), cores.distinct(), ["adm1"])
+    return located.withColumn("distance_m", chord_to_metres(chord("", "centre_")))
+
+
 def subdivision_outlines(
     gazetteer: DataFrame,
     stray_factor: float = STRAY_FACTOR,
@@ -148,9 +166,10 @@ def subdivision_outlines(
     """For each specific first-order code: its usual country, places, centre, area and WKT outline.
 
     A place is counted as a stray, and not enclosed, if it lies beyond `trusted_radius_m` and over
-    `stray_factor` times as far from the centre of its country or code as the median place. A higher
-    factor than the default takes in hardly more held-out places; an infinite radius encloses every
-    place. Places with several codes belong to no single subdivision and are left out.
+    `stray_factor` times as far from the centre of its code as the median place. Places that far
+    from the centre of their country have no say in either measure. A higher factor than the default
+    takes in hardly more held-out places; an infinite radius encloses every place. Places with
+    several codes belong to no single subdivision and are left out.
     """
     # The dash also catches a general code that has lost its country prefix.
     is_general = is_general_code(F.concat(F.lit("-"), "adm1"))
@@ -165,7 +184,7 @@ def subdivision_outlines(
         for side in range(SIDES)
     ]
     shapes = (
-        _around_centre(with_distance_from_centre(at_home, ["adm1"]))
+        _around_centre(_measured(places, at_home))
         .withColumn("inside", ~is_far)
         .groupBy("adm1", "centre_latitude", "centre_longitude", "shrink")
         .agg(
