@@ -46,6 +46,12 @@ def is_hazardous(pattern: ColumnOrName) -> Column:
     return as_column(pattern).rlike(_HAZARDOUS) & as_column(pattern).rlike(_SPECIAL)
 
 
+def pattern_shape(pattern: ColumnOrName) -> Column:
+    """What decides a pattern's matcher: whether it is `plain` text, and whether `hazardous`."""
+    is_plain = ~as_column(pattern).rlike(_SPECIAL)
+    return F.struct(is_plain.alias("plain"), is_hazardous(pattern).alias("hazardous"))
+
+
 def _is_ascii(text: Column) -> Column:
     return F.octet_length(text) == F.length(text)
 
@@ -62,22 +68,24 @@ def _found_outside_java(text: Column, pattern: Column, flags: str) -> Column:
     return F.coalesce(F.arrow_udf(search, "boolean")(text, pattern), marked != text)
 
 
-def is_found(text: ColumnOrName, pattern: ColumnOrName, flags: str, guarded: bool = True) -> Column:
-    """Whether a valid pattern is found in the text.
+def is_found(
+    text: ColumnOrName, pattern: ColumnOrName, shape: Column, flags: str, guarded: bool = True
+) -> Column:
+    """Whether a valid pattern, given with its `pattern_shape`, is found in the text.
 
     Plain words need no matcher, and hazardous patterns leave the JVM. A caller who knows that none
     `is_hazardous` saves that detour with `guarded=False`.
     """
     text, pattern = as_column(text), as_column(pattern)
-    is_plain = ~pattern.rlike(_SPECIAL)
+    is_plain, hazardous = shape["plain"], shape["hazardous"]
     if flags == IGNORE_CASE:
         is_plain &= _is_ascii(pattern) & _is_ascii(text)
         found = F.when(is_plain, F.contains(F.lower(text), F.lower(pattern)))
     else:
         found = F.when(is_plain, F.contains(text, pattern))
     if guarded:
-        hazardous = is_hazardous(pattern)
-        found = found.when(hazardous, _found_outside_java(F.when(hazardous, text), pattern, flags))
+        sent = F.when(hazardous, text), F.when(hazardous, pattern)
+        found = found.when(hazardous, _found_outside_java(*sent, flags))
     return found.otherwise(F.regexp_like(text, F.concat(F.lit(flags), pattern)))
 
 
@@ -85,7 +93,7 @@ def has_pattern(spark: SparkSession, text: ColumnOrName, pattern: str, flags: st
     """`is_found` for one given pattern. An invalid one is found nowhere."""
     given = F.lit(pattern)
     valid, hazardous = spark.range(1).select(is_valid_pattern(given), is_hazardous(given)).first()
-    return is_found(text, given, flags, hazardous) if valid else F.lit(False)
+    return is_found(text, given, pattern_shape(given), flags, hazardous) if valid else F.lit(False)
 
 
 def fold_case(text: ColumnOrName) -> Column:

@@ -9,17 +9,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from toposift.concurrency import run_together
 from toposift.functions.patterns import (
     IGNORE_CASE,
     has_literals,
     has_pattern,
     is_valid_pattern,
+    pattern_shape,
     quote_pattern,
     require_valid_pattern,
 )
 from toposift.functions.text import equals_in_upper_case
 from toposift.functions.values import or_zero
-from toposift.operators.joins import skew_join
+from toposift.operators.joins import skew_join, spread
 from toposift.operators.master import SORT_COLUMNS, master_order, sort_divisions
 from toposift.operators.pattern_join import candidate_pairs, keep_found
 from toposift.operators.ranking import top_per_group
@@ -115,6 +117,15 @@ def _under_each_scope(rows: DataFrame) -> DataFrame:
     return by_country.withColumn("filter_level", own_and_any("administrative_level"))
 
 
+def _stored(rows: DataFrame, asked: DataFrame) -> list[DataFrame]:
+    """Write down both sides of a search at once, since `_hits` reads each several times."""
+    return run_together(
+        rows.sparkSession,
+        lambda: materialize(rows, "master"),
+        lambda: materialize(asked, "requests"),
+    )
+
+
 def _hits(rows: DataFrame, asked: DataFrame) -> DataFrame:
     """Each row once for every filter that it passes.
 
@@ -122,11 +133,13 @@ def _hits(rows: DataFrame, asked: DataFrame) -> DataFrame:
     parts, those rows must also have been proposed by its anchors.
     """
     proposer = F.when(has_literals("pattern"), F.col("pattern")).otherwise("").alias("proposer")
+    shape = pattern_shape("pattern").alias("shape")
     filters = asked.select(*_FILTER).distinct().where(is_valid_pattern("pattern"))
     anchored = asked.select("pattern").distinct().where(has_literals("pattern"))
     proposed = candidate_pairs(rows, _NAME, anchored).withColumnRenamed("pattern", "proposer")
-    offered = _under_each_scope(proposed.unionByName(rows.withColumn("proposer", F.lit(""))))
-    in_scope = skew_join(offered, filters.select("*", proposer), [*_SCOPE, "proposer"])
+    unproposed = spread(rows, *rows.columns).withColumn("proposer", F.lit(""))
+    offered = _under_each_scope(proposed.unionByName(unproposed))
+    in_scope = skew_join(offered, filters.select("*", proposer, shape), [*_SCOPE, "proposer"])
     return keep_found(in_scope.drop("proposer"), _NAME, asked, IGNORE_CASE)
 
 
@@ -145,15 +158,14 @@ def lookup_divisions(
 
     A request with an invalid pattern has no hits. `regex=False` takes names literally.
     """
-    asked = materialize(_request_filters(requests, regex=regex), "requests")
     rows = master.select("country_code", *HIT_COLUMNS)
+    if limit is not None:
+        # Rows that no filter can tell apart hit or miss together, so only their first few matter.
+        rows = top_per_group(rows, _SEARCHED, master_order(), limit).drop("rank_no")
+    rows, asked = _stored(rows, _request_filters(requests, regex=regex))
+    hits = _hits(rows, asked)
     if limit is None:
-        hits = _hits(materialize(rows, "master"), asked)
         return skew_join(hits, asked, _FILTER).select("request_id", *HIT_COLUMNS)
-
-    # Rows that no filter can tell apart hit or miss together, so only their first few matter.
-    leading = top_per_group(rows, _SEARCHED, master_order(), limit).drop("rank_no")
-    hits = _hits(materialize(leading, "master"), asked)
     first = top_per_group(hits, _FILTER, master_order(), limit, "hit_no")
     return skew_join(asked, first, _FILTER).select("request_id", "hit_no", *HIT_COLUMNS)
 
@@ -166,13 +178,13 @@ def invalid_requests(requests: DataFrame) -> DataFrame:
 
 def summarize_lookups(master: DataFrame, requests: DataFrame) -> DataFrame:
     """For each request its status, its number of hits and the country name they begin with."""
-    asked = materialize(_request_filters(requests), "requests")
     # The master order starts with the country name, so the least name is the first one.
     alike = master.groupBy(*_SEARCHED).agg(
         F.count("*").alias("hits"), F.min("country_name").alias("first_country_name")
     )
+    alike, asked = _stored(alike, _request_filters(requests))
     totals = (
-        _hits(materialize(alike, "master"), asked)
+        _hits(alike, asked)
         .groupBy(*_FILTER)
         .agg(F.sum("hits").alias("hits"), F.min("first_country_name").alias("first_country_name"))
     )
@@ -188,8 +200,9 @@ def summarize_lookups(master: DataFrame, requests: DataFrame) -> DataFrame:
 
 def unanswered_searches(master: DataFrame, requests: DataFrame) -> DataFrame:
     """The valid filters without a hit, and how many asked: the gaps that callers run into."""
-    asked = materialize(_request_filters(requests, "caller_id", "requested_at"), "requests")
-    answered = _hits(materialize(master.select(*_SEARCHED).distinct(), "master"), asked)
+    filters = _request_filters(requests, "caller_id", "requested_at")
+    rows, asked = _stored(master.select(*_SEARCHED).distinct(), filters)
+    answered = _hits(rows, asked)
     demand = asked.groupBy(*_FILTER).agg(
         F.count("*").alias("requests"),
         F.count_distinct("caller_id").alias("callers"),

@@ -16,6 +16,7 @@ from toposift.functions.patterns import (
     is_hazardous,
     is_valid_pattern,
     literal_outlines,
+    pattern_shape,
 )
 from toposift.functions.text import grams
 from toposift.functions.values import or_zero
@@ -129,9 +130,13 @@ def candidate_pairs(
 
 
 def keep_found(pairs: DataFrame, text: str, patterns: DataFrame, flags: str) -> DataFrame:
-    """The pairs whose valid `pattern`, one of `patterns`, is empty or found in the `text`."""
+    """The pairs whose valid `pattern`, one of `patterns`, is empty or found in the `text`.
+
+    Pairs bring their pattern's `shape` along, so that it need not be worked out for each of them.
+    """
     guarded = not patterns.where(is_hazardous("pattern") & is_valid_pattern("pattern")).isEmpty()
-    return pairs.where((F.col("pattern") == "") | is_found(text, "pattern", flags, guarded))
+    found = is_found(text, "pattern", F.col("shape"), flags, guarded)
+    return pairs.where((F.col("pattern") == "") | found).drop("shape")
 
 
 def join_patterns(
@@ -141,4 +146,5 @@ def join_patterns(
 
     The patterns run under the given inline flags; invalid ones match nothing.
     """
-    return keep_found(candidate_pairs(rows, text, patterns, few_rows), text, patterns, flags)
+    pairs = candidate_pairs(rows, text, patterns, few_rows)
+    return keep_found(pairs.withColumn("shape", pattern_shape("pattern")), text, patterns, flags)

@@ -4,6 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from toposift.concurrency import run_together
 from toposift.operators import country_search, division_search, geocoding, indexes, similarity
 from toposift.plans.division_report import read_report
 from toposift.queries.inputs import Inputs
@@ -21,9 +22,12 @@ def lookup_divisions(spark: SparkSession, folder: str) -> DataFrame:
 def search_divisions(spark: SparkSession, folder: str) -> DataFrame:
     """The first twenty hits in the stored master of each search by country, level and name."""
     data = Inputs(spark, folder)
-    master, requests = read_report(spark, data.store_master()), data.table("division_requests")
-    if invalid := division_search.invalid_requests(requests).count():
+    requests = data.table("division_requests")
+    count_invalid = division_search.invalid_requests(requests).count
+    report, invalid = run_together(spark, data.store_master, count_invalid)
+    if invalid:
         logger.warning("%d requests have an invalid pattern; invalid_searches lists them", invalid)
+    master = read_report(spark, report)
     return division_search.lookup_divisions(master, requests, division_search.FIRST_HITS)
 
 
