@@ -18,8 +18,9 @@ _SPECIAL = r"[\\^$.|?*+()\[\]{}]"
 # Flags, look-around, escapes of several characters and nested or oddly opened classes.
 _UNUSUAL = r"\(\?(?!:)|\\[0-9cEkNpPQux]|\[\^?\]|\[(?:[^\]\[\\]|\\[\s\S])*+\["
 
-# A repeated group, two repetitions, eight choices in all, or a thousand characters.
-_HAZARDOUS = r"(?s)\)\s*+[*+{]|\\[RX]|\A(?:[^*+{]*+[*+{]){2}|\A(?:[^?(]*+[?(]){8}|\A.{1000}"
+# A repeated group, two repetitions, eight choices in all, or a thousand characters. A repetition
+# that ends the pattern does not count: nothing after it can fail, so it never backtracks.
+_HAZARDOUS = r"(?s)\)\s*+[*+{]|\\[RX]|\A(?:[^*+{]*+[*+{]){2}(?!\z)|\A(?:[^?(]*+[?(]){8}|\A.{1000}"
 
 _MAYBE_ABSENT = r"(?:[?*]|\{[^}]*+\})++"
 
