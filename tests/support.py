@@ -97,6 +97,35 @@ def assert_same_rows(actual: DataFrame, expected: DataFrame) -> None:
     assert_same_table(actual.toArrow(), expected.toArrow())
 
 
+def _plan_nodes(node) -> Iterator:
+    yield node
+    if node.nodeName() == "AdaptiveSparkPlan":
+        yield from _plan_nodes(node.executedPlan())
+    elif node.nodeName().endswith("QueryStage"):
+        yield from _plan_nodes(node.plan())
+    for at in range(node.children().size()):
+        yield from _plan_nodes(node.children().apply(at))
+
+
+def _measured(rows: DataFrame, operator: str, column: str, metric: str) -> int:
+    nodes = _plan_nodes(rows._jdf.queryExecution().executedPlan())
+    return sum(
+        node.metrics().apply(metric).value()
+        for node in nodes
+        if node.nodeName().startswith(operator) and column in list(node.schema().fieldNames())
+    )
+
+
+def rows_scanned(collected: DataFrame, column: str) -> int:
+    """How many rows the scans that read this column gave, when the DataFrame was collected."""
+    return _measured(collected, "Scan", column, "numOutputRows")
+
+
+def rows_shuffled(collected: DataFrame, column: str) -> int:
+    """How many rows with this column were shuffled, when the DataFrame was collected."""
+    return _measured(collected, "Exchange", column, "shuffleRecordsWritten")
+
+
 def _arrow_table(schema: str, rows) -> pa.Table:
     layout = to_arrow_schema(StructType.fromDDL(schema))
     records = [row if isinstance(row, dict) else dict(zip(layout.names, row)) for row in rows]
