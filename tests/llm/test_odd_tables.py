@@ -19,10 +19,23 @@ ROWS = [
     (5, TEXT, "aa"),
     (None, prose(3, 60), "aa"),
 ]
+VECTORS = [
+    (100, [1.0, 0.0], 1),
+    (100, [1.0, 0.0], 1),
+    (1, [0.5, 0.0], 1),
+    (2, [0.25, 0.0], 2),
+    (3, [0.25, 0.0], None),
+    (4, None, 2),
+    (5, [0.25, None], 2),
+    (6, [0.25, float("nan")], 2),
+    (8, [], 2),
+    (None, [0.25, 0.0], 2),
+]
 
 # Names that the operators use for their own columns, and some that are hard to quote.
 CLASHING = [
     *"block content count fold kept label name node position row score spans value words".split(),
+    *"anchor_id at deviation is_anchor n offset part shard start whitened windows".split(),
     "with.dot",
     "with space",
 ]
@@ -38,6 +51,9 @@ EXPECTED_IDS = {
     "repeated_sentence_removal": EVERY_ID,
     "exact_duplicate_groups": EVERY_ID,
     "byte_bpe_round_trip": EVERY_ROW,
+    "whitened_embeddings": [1, 2, 3, 100, 100, None],
+    "hard_negative_triples": [100],
+    "token_store_round_trip": EVERY_ID,
     "toxicity": EVERY_ROW,
     "exact_dedup": [1, 2, 3],
     "near_dedup": [1, 2, 3, 4],
@@ -49,14 +65,16 @@ EXPECTED_IDS = {
 @pytest.fixture(scope="module")
 def folders(spark, tmp_path_factory):
     docs = frame(spark, "doc_id bigint, text string, lang string", ROWS)
-    extra = [F.create_map(F.lit(name), F.lit(1)).alias(name) for name in CLASHING]
     tables = {
         "documents": docs,
         "labels": frame(spark, "doc_id bigint, toxic int", [(1, 0), (1, 0), (3, None), (None, 1)]),
         "benchmark": frame(spark, "item_id bigint, text string", [(None, TEXT), (1, None)]),
+        "embeddings": frame(spark, "vec_id bigint, embedding array<float>, label int", VECTORS),
     }
     root = tmp_path_factory.mktemp("odd")
     for name, table in tables.items():
+        unused = [column for column in CLASHING if column not in table.columns]
+        extra = [F.create_map(F.lit(column), F.lit(1)).alias(column) for column in unused]
         table.select("*", *extra).write.parquet(f"{root}/odd/{name}.parquet")
         table.select("*", *extra).limit(0).write.parquet(f"{root}/empty/{name}.parquet")
     return root
@@ -78,7 +96,7 @@ def outputs(request, spark, folders):
 @pytest.mark.parametrize("name", EXPECTED_IDS)
 def test_odd_tables(name, tables, outputs):
     result = outputs[name, tables].result()
-    ids = result.select(["doc_id"]).sort_by("doc_id")["doc_id"].to_pylist()
+    ids = result.column(0).sort().to_pylist()
     assert ids == (EXPECTED_IDS[name] if tables == "odd" else [])
     if name in dict(STAGES[:-1]):
         assert result.column_names == ["doc_id", "text", "lang", *CLASHING]
