@@ -112,7 +112,8 @@ def _measured(rows: DataFrame, operator: str, column: str, metric: str) -> int:
     return sum(
         node.metrics().apply(metric).value()
         for node in nodes
-        if node.nodeName().startswith(operator) and column in list(node.schema().fieldNames())
+        if operator in node.nodeName() and node.metrics().contains(metric)
+        if column in list(node.schema().fieldNames())
     )
 
 
@@ -121,6 +122,11 @@ def rows_scanned(collected: DataFrame, column: str) -> int:
     return _measured(collected, "Scan", column, "numOutputRows")
 
 
+def rows_joined(collected: DataFrame, column: str) -> int:
+    """How many rows with this column all joins gave, when the DataFrame was collected."""
+    return _measured(collected, "Join", column, "numOutputRows")
+
+
 def rows_shuffled(collected: DataFrame, column: str) -> int:
     """How many rows with this column were shuffled, when the DataFrame was collected."""
     return _measured(collected, "Exchange", column, "shuffleRecordsWritten")

@@ -54,7 +54,12 @@ def top_per_group(
 
 def number_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:
     """Number a table of any size from 1: sort it in ranges and offset each by those before it."""
-    ranges = materialize(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
+    return number_in_place(rows.orderBy(*order), name)
+
+
+def number_in_place(rows: DataFrame, name: str) -> DataFrame:
+    """Write rows down and number them from 1 as they come, without a gap or a shuffle."""
+    ranges = materialize(rows.withColumn(name, F.monotonically_increasing_id()))
     part = F.shiftright(name, _ROW_BITS).cast("int")
     sizes = dict(ranges.groupBy(part).count().collect())
     starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)
