@@ -108,12 +108,13 @@ def test_literal_outlines(check):
     cases = {
         "^San (Jos|Lu)[ei]|Saints?": [".SAN JOS.", ".SAN LU.", "SAINT."],
         "(old)": ["OLD"],
-        "(?:san|saint) (a|b)": ["SAN .", "SAINT ."],
-        "a(bc)?d(e(f|g))+": ["A.DE.."],
+        "(?:san|saint) (a|b)": ["SAN A", "SAN B", "SAINT A", "SAINT B"],
+        "a(bc)?d(e(f|g))+": ["A.DEF.", "A.DEG."],
         r"ab+c{0,2}d\.": ["AB..D."],
-        "(?x) a": [""],
-        "(((a)))b": [".B"],
-        "((((((a|b)|c)|d)|e)|f)|g)h": [""],
+        "(?x) a": ["A"],
+        "(((a)))b": ["AB"],
+        "((((((a|b)|c)|d)|e)|f)|g)h": [f"{letter}H" for letter in "ABCDEFG"],
+        r"(?i)(?<!x)\Q(old)\E\x21[]|]": [".(OLD)!."],
     }
     check(patterns.literal_outlines, cases)
 

@@ -11,6 +11,10 @@ def test_only_patterns_that_can_backtrack_or_recurse_are_hazardous(spark):
         r"san.* \d+$": (False, True),
         r".*.*\d+": (False, True),
         r"san(\w|\W)+": (False, True),
+        r"\(old\)+[*+]{2}": (False, False),
+        r"(?x) san (\w|\W) +": (False, True),
+        "(a|a)" * 30: (False, True),
+        r"(.*)\1x": (False, True),
     }
     patterns = spark.range(1).select(F.explode(F.lit(list(expected))).alias("pattern"))
     shapes = patterns.select("pattern", pattern_shape("pattern")).collect()
@@ -21,5 +25,5 @@ def test_a_final_repetition_needs_no_guard_on_a_very_long_name(spark):
     expected = {r"san.* \d+": True, ".*7.*": True, r"san.*x\d+": False}
     patterns = spark.range(1).select(F.explode(F.lit(list(expected))).alias("pattern"))
     name = F.lit("San " + "7" * 50_000)
-    found = is_found(name, "pattern", pattern_shape("pattern"), IGNORE_CASE, guarded=False)
+    found = is_found(name, "pattern", pattern_shape("pattern"), IGNORE_CASE)
     assert dict(patterns.select("pattern", found).collect()) == expected

@@ -47,7 +47,9 @@ def test_the_pattern_join_equals_trying_all_pairs(spark, monkeypatch, flags, few
 
     valid = spark.createDataFrame(patterns.distinct().where(is_valid_pattern("pattern")).toArrow())
     all_pairs = valid.join(rows, F.regexp_like("text", F.concat(F.lit(flags), "pattern")))
-    assert_same_rows(join_patterns(rows, "text", patterns, flags, few_rows), all_pairs)
+    found = join_patterns(rows, "text", patterns, flags, few_rows)
+    assert_same_rows(found.pairs, all_pairs)
+    assert found.undecided.isEmpty()
 
 
 @pytest.mark.parametrize(

@@ -21,6 +21,18 @@ class InvalidPatternError(ToposiftError, ValueError):
     """A search pattern is no valid regular expression."""
 
 
+class UndecidedPatternError(ToposiftError, ValueError):
+    """It cannot be told in reasonable time whether a valid pattern is found in some name."""
+
+
+class UnwritableNameError(ToposiftError, ValueError):
+    """A file system cannot hold a folder under the very name that it must have."""
+
+
+class AlreadyPublishedError(ToposiftError, FileExistsError):
+    """A path that is never written twice holds something else than what is to be published."""
+
+
 class NoSharedFolderError(ToposiftError):
     """The cluster names no folder that every executor can reach."""
 

@@ -1,99 +1,151 @@
-"""Running the patterns that Java's matcher might overflow its stack on, or never finish.
+"""Running, within a task, the patterns that Java might overflow its stack on or never finish.
 
-Such a pattern goes to RE2, whose time is linear in the text. What RE2 cannot decide (word
-boundaries, possessive quantifiers, look-around, back references) goes to a backtracking matcher
-that keeps its state on the heap. Every text is searched in full.
+RE2, whose time is linear in the text, decides most of them. For word boundaries, possessive
+quantifiers, look-around and back references it runs a looser pattern, and only the texts that pass
+go to a backtracking matcher. That one has an allowance of time in proportion to the text that it
+is given. A search that exceeds it is *undecided*, which is never taken for "not found".
 """
 
-import re
+import math
+import time
+from collections.abc import Callable, Iterator
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 
-# RE2's own shorthands know only ASCII.
-_UNICODE_CLASSES = {
-    "w": r"\pL\pM\p{Nd}\p{Nl}\p{Pc}\x{200C}\x{200D}",
-    "d": r"\p{Nd}",
-    "s": r"\t-\r\x{85}\pZ",
-}
-
-# Quoted text, an escape, a bracketed class, a possessive quantifier or the end of the text.
-_PART = re.compile(
-    r"\\Q.*?(?:\\E|\Z)|\\[pPx]\{.*?\}|\\.|\[\^?\]?(?:[^\]\\]|\\.)*\]|[*+?}]\+|\$", re.S
+from toposift.functions.syntax import (
+    LAST_LINE_END,
+    Boundary,
+    Char,
+    Group,
+    Node,
+    Opaque,
+    Repeat,
+    parse,
 )
-_ESCAPE = re.compile(r"\\(.)", re.S)
-
-# Flags, look-around, back references and escapes that RE2 would read otherwise than Java.
-_BEYOND_RE2 = re.compile(r"\(\?[^:]|\\[0-9v]")
-_LEADING_WILDCARDS = re.compile(r"\A(?:\.\*\??+(?![*+{]))+")
-
-# After flags or another quantifier, a count repeats nothing in Java and what precedes elsewhere.
-_ONLY_JAVA = re.compile(r"(?:\(\?[-a-zA-Z]*\)|(?<!\\)[*+?]|[0-9,]\})\{")
-
-# Java takes the dotted and the dotless Turkish letter for cases of i.
-_TURKISH_I = "[İı]"
-
-
-def _unicode_class(written: str) -> str:
-    """A bracketed class with Unicode shorthands. A negated shorthand becomes an alternative."""
-    negated = [letter.lower() for letter in _ESCAPE.findall(written) if letter in "WDS"]
-    if "[" in _ESCAPE.sub("", written[1:]) or "&&" in written or negated and written[1] == "^":
-        raise NotImplementedError(written)
-    spelt_out = _UNICODE_CLASSES | dict.fromkeys("WDS", r"\P{Any}")
-    own = _ESCAPE.sub(lambda escape: spelt_out.get(escape[1], escape[0]), written)
-    return f"(?:{'|'.join([own, *(f'[^{_UNICODE_CLASSES[letter]}]' for letter in negated)])})"
-
-
-def _for_re2(pattern: str) -> tuple[str, bool]:
-    """A pattern for RE2 that finds all that the given one does, and whether it finds only that."""
-    if _BEYOND_RE2.search(pattern):
-        raise NotImplementedError(pattern)
-    exact = True
-
-    def translate(found: re.Match) -> str:
-        nonlocal exact
-        part = found[0]
-        if part in (r"\b", r"\B", "*+", "++", "?+", "}+"):
-            exact = False
-            return "(?:)" if part[0] == "\\" else part[0]
-        if part[0] == "[" or part[1:].lower() in _UNICODE_CLASSES:
-            return _unicode_class(part if part[0] == "[" else f"[{part}]")
-        return r"(?:\n?\z)" if part == "$" else part
-
-    return _PART.sub(translate, pattern), exact
-
-
-def search(texts: pa.Array, pattern: str, ignore_case: bool) -> np.ndarray | None:
-    """Whether the pattern is found in each text; None if only Java knows its syntax."""
-    if _ONLY_JAVA.search(pattern):
-        return None
-    pattern = _LEADING_WILDCARDS.sub("", pattern)
-    if ignore_case:
-        texts = pc.replace_substring_regex(texts, _TURKISH_I, "i")
-        pattern = re.sub(f"(?<!-){_TURKISH_I}(?!-)", "i", pattern)
-    try:
-        linear, exact = _for_re2(pattern)
-        found = np.array(pc.match_substring_regex(texts, linear, ignore_case=ignore_case))
-    except (NotImplementedError, pa.ArrowInvalid):
-        found, exact = np.ones(len(texts), bool), False
-    if not exact:
+
+# What each character adds to a search's allowance; some hundred times what a plain scan takes.
+SECONDS_PER_CHARACTER = 2e-5
+
+# The backtracking matcher writes counted repetitions out, so it gets none beyond this many nodes.
+_MAX_UNROLLED = 100_000
+
+_SIMPLE_CASES = "(?V1-f)"
+_LINEAR_BOUNDARIES = {r"\A": r"\A", r"\Z": r"\z", "(?m:^)": "(?m:^)", "(?m:$)": "(?m:$)"}
+_UNDECIDED = (NotImplementedError, TimeoutError, RecursionError, MemoryError, regex.error)
+
+
+def _count(node: Repeat) -> str:
+    return f"{{{node.least},{'' if node.most == math.inf else int(node.most)}}}"
+
+
+def _for_backtracking(node: Node, copies: int = 1) -> str:
+    match node:
+        case Group(opening, options):
+            ways = ("".join(_for_backtracking(item, copies) for item in way) for way in options)
+            return f"{opening}{'|'.join(ways)})"
+        case Repeat(body, least) if copies * (least + 1) <= _MAX_UNROLLED:
+            return f"(?:{_for_backtracking(body, copies * (least + 1))}){_count(node)}{node.mode}"
+        case Char(spelling) | Boundary(spelling) | Opaque(str(spelling)):
+            return spelling
+    raise NotImplementedError(node)
+
+
+class _LinearPattern:
+    """A `spelling` for RE2 that finds all that a tree does, and whether it is `exact`.
+
+    Each class is written out as those characters of the texts that it holds, so flags, case and
+    Unicode properties mean the same to both matchers.
+    """
+
+    def __init__(self, tree: Group, alphabet: str):
+        self._alphabet, self.exact = alphabet, True
+        self.spelling = self._spell(tree, True)
+
+    def _spell(self, node: Node, is_last: bool) -> str:
+        match node:
+            case Char(spelling):
+                members = regex.findall(_SIMPLE_CASES + spelling, self._alphabet)
+                listed = "".join(rf"\x{{{ord(member):x}}}" for member in members)
+                return f"[{listed}]" if members else r"\P{Any}"
+            case Repeat(body, _, most, mode):
+                self.exact &= mode != "+"
+                return f"(?:{self._spell(body, is_last and most <= 1)}){_count(node)}"
+            case Group(opening, options, consumes=True):
+                self.exact &= opening != "(?>"
+                return f"(?:{'|'.join(self._spell_all(items, is_last) for items in options)})"
+            case Boundary(spelling) if spelling in _LINEAR_BOUNDARIES:
+                return _LINEAR_BOUNDARIES[spelling]
+            case Boundary(spelling) if spelling == LAST_LINE_END:
+                self.exact &= is_last or "\n" not in self._alphabet
+                return r"\n?\z" if is_last else "(?m:$)"
+            case Opaque(None):
+                raise NotImplementedError(node)
+        self.exact = False
+        return "(?s:.*)" if isinstance(node, Opaque) else ""
+
+    def _spell_all(self, items: list[Node], is_last: bool) -> str:
+        places = enumerate(items, 1)
+        return "".join(self._spell(item, is_last and at == len(items)) for at, item in places)
+
+
+class Search:
+    """One pattern with its flags, which may run ahead of its allowance by `patience` seconds."""
+
+    def __init__(self, pattern: str, patience: float):
+        self._tree, self._patience, self._allowance = parse(pattern), patience, patience
+
+    def _backtrack(self, search: Callable, text: str) -> bool:
+        self._allowance = min(self._allowance, self._patience) + SECONDS_PER_CHARACTER * len(text)
+        started = time.process_time()
+        found = search(text, timeout=max(self._allowance, 0))
+        self._allowance -= time.process_time() - started
+        return found is not None
+
+    def _search(self, texts: pa.Array) -> np.ndarray:
+        linear = _LinearPattern(self._tree, "".join(set("".join(texts.to_pylist()))))
+        try:
+            found, exact = np.array(pc.match_substring_regex(texts, linear.spelling)), linear.exact
+        except pa.ArrowInvalid:
+            found, exact = np.ones(len(texts), bool), False
+        if not exact and found.any():
+            matcher = regex.compile(_SIMPLE_CASES + _for_backtracking(self._tree))
+            doubtful = texts.filter(found).to_pylist()
+            found[found] = [self._backtrack(matcher.search, text) for text in doubtful]
+        return found
+
+    def found_in(self, texts: pa.Array) -> np.ndarray | None:
+        """Whether the pattern is found in each whole text; None if that is undecided for any."""
+        coded = texts.dictionary_encode()
         try:
-            matcher = regex.compile(("(?V1i-f)" if ignore_case else "(?V1)") + pattern)
-        except (regex.error, RecursionError):
+            return self._search(coded.dictionary)[coded.indices.to_numpy()]
+        except _UNDECIDED:
             return None
-        found[found] = [bool(matcher.search(text)) for text in texts.filter(found).to_pylist()]
-    return found
-
-
-def search_each(texts: pa.Array, patterns: pa.Array, ignore_case: bool) -> pa.Array:
-    """`search` for each text and its own pattern; null where either is."""
-    pairs = pa.table({"row": np.arange(len(texts)), "text": texts, "pattern": patterns})
-    grouped = pairs.drop_null().group_by("pattern", use_threads=False).aggregate([("row", "list")])
-    found, undecided = np.zeros(len(texts), bool), np.ones(len(texts), bool)
-    for pattern, listed in zip(grouped["pattern"].to_pylist(), grouped["row_list"]):
-        rows = listed.values.to_numpy()
-        if (answers := search(texts.take(rows), pattern, ignore_case)) is not None:
-            found[rows], undecided[rows] = answers, False
-    return pa.array(found, mask=undecided)
+
+
+def _by_search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in filter(len, batches):
+        changes = np.flatnonzero(np.diff(batch["search"].to_numpy())) + 1
+        yield from (batch[start:end] for start, end in pairwise([0, *changes, len(batch)]))
+
+
+def judge(batches: Iterator[pa.RecordBatch], patience: float) -> Iterator[pa.RecordBatch]:
+    """Each `row` whose `pattern` is found in its `text`, and one for each `undecided` search.
+
+    The rows come sorted by their `search`. An undecided one is given no further time.
+    """
+
+    def search_of(part: pa.RecordBatch) -> tuple[int, str]:
+        return part["search"][0].as_py(), part["pattern"][0].as_py()
+
+    for (_, pattern), parts in groupby(_by_search(batches), search_of):
+        search = Search(pattern, patience)
+        for part in parts:
+            found = search.found_in(part["text"])
+            rows = part["row"][:1] if found is None else part["row"].filter(found)
+            yield pa.record_batch({"row": rows, "undecided": np.full(len(rows), found is None)})
+            if found is None:
+                break

@@ -1,4 +1,6 @@
-"""What can be told about a search pattern before it is run, and running it safely."""
+"""What can be told about a search pattern before it is run, and running the harmless ones."""
+
+import re
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -6,29 +8,22 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from toposift.errors import InvalidPatternError
-from toposift.functions import matching
+from toposift.functions import matching, syntax
+from toposift.functions.syntax import appraise
 from toposift.functions.values import ColumnOrName, as_column
 
 # Java flags that give Perl's behaviour: Unicode classes, and only a line feed ends a line.
 MATCH_CASE = "(?Ud)"
 IGNORE_CASE = "(?iUd)"
 
-_SPECIAL = r"[\\^$.|?*+()\[\]{}]"
-
-# Flags, look-around, escapes of several characters and nested or oddly opened classes.
-_UNUSUAL = r"\(\?(?!:)|\\[0-9cEkNpPQux]|\[\^?\]|\[(?:[^\]\[\\]|\\[\s\S])*+\["
-
-# A repeated group, two repetitions, eight choices in all, or a thousand characters. A repetition
-# that ends the pattern does not count: nothing after it can fail, so it never backtracks.
-_HAZARDOUS = r"(?s)\)\s*+[*+{]|\\[RX]|\A(?:[^*+{]*+[*+{]){2}(?!\z)|\A(?:[^?(]*+[?(]){8}|\A.{1000}"
+# The statuses of a request that gets no answer because of its pattern.
+INVALID, UNDECIDED = "invalid_pattern", "undecided_pattern"
 
-_MAYBE_ABSENT = r"(?:[?*]|\{[^}]*+\})++"
-
-# Groups are opened from the inside, this many levels deep.
-_GROUP_DEPTH = 2
+_SPECIAL = r"[\\^$.|?*+()\[\]{}]"
 
-# The helper travels with the tasks, so executors need not have this package installed.
+# The helpers travel with the tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(matching)
+cloudpickle.register_pickle_by_value(syntax)
 
 
 def is_valid_pattern(pattern: ColumnOrName) -> Column:
@@ -37,64 +32,63 @@ def is_valid_pattern(pattern: ColumnOrName) -> Column:
     return compiled.isNotNull()
 
 
+def is_valid(spark: SparkSession, pattern: str) -> bool:
+    return spark.range(1).select(is_valid_pattern(F.lit(pattern))).first()[0]
+
+
 def require_valid_pattern(spark: SparkSession, pattern: str) -> None:
-    if not spark.range(1).select(is_valid_pattern(F.lit(pattern))).first()[0]:
+    if not is_valid(spark, pattern):
         raise InvalidPatternError(f"{pattern!r} is no valid regular expression")
 
 
-def is_hazardous(pattern: ColumnOrName) -> Column:
-    """Whether its shape could make Java's matcher overflow the stack or backtrack without end."""
-    return as_column(pattern).rlike(_HAZARDOUS) & as_column(pattern).rlike(_SPECIAL)
+def _appraisal(pattern: Column) -> Column:
+    """What the syntax tree of a valid pattern says. Plain text needs no tree and gets nulls."""
 
+    def appraise_each(patterns: pa.Array) -> pa.Array:
+        kind = pa.struct({"hazardous": pa.bool_(), "outlines": pa.list_(pa.string())})
+        return pa.array([given and appraise(given) for given in patterns.to_pylist()], kind)
 
-def pattern_shape(pattern: ColumnOrName) -> Column:
-    """What decides a pattern's matcher: whether it is `plain` text, and whether `hazardous`."""
-    is_plain = ~as_column(pattern).rlike(_SPECIAL)
-    return F.struct(is_plain.alias("plain"), is_hazardous(pattern).alias("hazardous"))
+    appraised = F.arrow_udf(appraise_each, "hazardous boolean, outlines array<string>")
+    return appraised(F.when(pattern.rlike(_SPECIAL), F.make_valid_utf8(pattern)))
 
 
-def _is_ascii(text: Column) -> Column:
-    return F.octet_length(text) == F.length(text)
+def _shape(plain: Column, hazardous: Column) -> Column:
+    return F.struct(plain.alias("plain"), hazardous.alias("hazardous"))
+
+
+def pattern_shape(pattern: ColumnOrName) -> Column:
+    """What decides a valid pattern's matcher: whether it is `plain` text, and whether `hazardous`.
 
+    A hazardous one could make Java's matcher overflow the stack or backtrack without end.
+    """
+    pattern = as_column(pattern)
+    hazardous = F.coalesce(_appraisal(pattern)["hazardous"], F.lit(False))
+    return _shape(~pattern.rlike(_SPECIAL), hazardous)
 
-def _found_outside_java(text: Column, pattern: Column, flags: str) -> Column:
-    ignore_case = flags == IGNORE_CASE
 
-    def search(texts: pa.Array, patterns: pa.Array) -> pa.Array:
-        return matching.search_each(texts, patterns, ignore_case)
+def shape_of(pattern: str) -> tuple[Column, bool]:
+    """The `pattern_shape` of one given pattern as a constant, and whether it is hazardous."""
+    plain = not re.search(_SPECIAL, pattern)
+    hazardous = not plain and appraise(pattern)[0]
+    return _shape(F.lit(plain), F.lit(hazardous)), hazardous
 
-    # What only Java understands runs there after all, by a call that survives an overflow.
-    method = F.lit("org.apache.commons.lang3.RegExUtils"), F.lit("replaceFirst")
-    marked = F.try_reflect(*method, text, F.concat(F.lit(flags), pattern), F.lit("$0!"))
-    return F.coalesce(F.arrow_udf(search, "boolean")(text, pattern), marked != text)
 
+def _is_ascii(text: Column) -> Column:
+    return F.octet_length(text) == F.length(text)
 
-def is_found(
-    text: ColumnOrName, pattern: ColumnOrName, shape: Column, flags: str, guarded: bool = True
-) -> Column:
+
+def is_found(text: ColumnOrName, pattern: ColumnOrName, shape: Column, flags: str) -> Column:
     """Whether a valid pattern, given with its `pattern_shape`, is found in the text.
 
-    Plain words need no matcher, and hazardous patterns leave the JVM. A caller who knows that none
-    `is_hazardous` saves that detour with `guarded=False`.
+    Plain words need no matcher. A hazardous pattern is not run, and gives null.
     """
     text, pattern = as_column(text), as_column(pattern)
-    is_plain, hazardous = shape["plain"], shape["hazardous"]
     if flags == IGNORE_CASE:
-        is_plain &= _is_ascii(pattern) & _is_ascii(text)
+        is_plain = shape["plain"] & _is_ascii(pattern) & _is_ascii(text)
         found = F.when(is_plain, F.contains(F.lower(text), F.lower(pattern)))
     else:
-        found = F.when(is_plain, F.contains(text, pattern))
-    if guarded:
-        sent = F.when(hazardous, text), F.when(hazardous, pattern)
-        found = found.when(hazardous, _found_outside_java(*sent, flags))
-    return found.otherwise(F.regexp_like(text, F.concat(F.lit(flags), pattern)))
-
-
-def has_pattern(spark: SparkSession, text: ColumnOrName, pattern: str, flags: str) -> Column:
-    """`is_found` for one given pattern. An invalid one is found nowhere."""
-    given = F.lit(pattern)
-    valid, hazardous = spark.range(1).select(is_valid_pattern(given), is_hazardous(given)).first()
-    return is_found(text, given, pattern_shape(given), flags, hazardous) if valid else F.lit(False)
+        found = F.when(shape["plain"], F.contains(text, pattern))
+    return found.when(~shape["hazardous"], F.regexp_like(text, F.concat(F.lit(flags), pattern)))
 
 
 def fold_case(text: ColumnOrName) -> Column:
@@ -104,44 +98,14 @@ def fold_case(text: ColumnOrName) -> Column:
     return F.upper(F.replace(F.lower(text), F.lit("\u0307")))
 
 
-def _without_plain_groups(outline: Column) -> Column:
-    """Blank optional groups and inner choices, and unwrap the groups without a choice."""
-    outline = F.replace(outline, F.lit("(?:"), F.lit("("))
-    for _ in range(_GROUP_DEPTH):
-        outline = F.regexp_replace(outline, rf"\([^()]*+\){_MAYBE_ABSENT}", ".")
-        outline = F.regexp_replace(outline, rf"\(([^()|]*+)\)(?!{_MAYBE_ABSENT})", "$1")
-        outline = F.regexp_replace(outline, r"\([^()]*+\)(?=(?:[^()]|\([^()]*+\))*+\))", ".")
-    return F.regexp_replace(outline, rf"\([^()]*+\){_MAYBE_ABSENT}", ".")
-
-
-def _each_choice(alternative: Column) -> Column:
-    """The alternative once for each choice of its first group, with its other groups blanked."""
-    parts = r"(?s)\A([^(]*+)\(?([^)]*+)\)?(.*)"
-    before, choices, after = (F.regexp_extract(alternative, parts, part) for part in (1, 2, 3))
-    after = F.regexp_replace(after, r"\([^)]*+\)", ".")
-    return F.transform(F.split(choices, r"\|"), lambda choice: F.concat(before, choice, after))
-
-
 def literal_outlines(pattern: ColumnOrName) -> Column:
     """For each alternative of a valid pattern, its literal text with dots in place of the rest.
 
     `^San (Jos|Lu)[ei]|Saints?` gives `.SAN JOS.`, `.SAN LU.` and `SAINT.`. A text that matches
-    contains, once its case is folded, every run between the dots of at least one outline. A
-    pattern too intricate to be sure about has one empty outline, which promises nothing.
+    contains, once its case is folded, every run between the dots of at least one outline.
     """
     pattern = as_column(pattern)
-    outline = F.regexp_replace(F.regexp_replace(pattern, r"(?s)\\.", "."), r"\[[^\]]*+\]", ".")
-    outline = F.regexp_replace(_without_plain_groups(outline), rf"[^|(]?{_MAYBE_ABSENT}|[+^$]", ".")
-    without_deep_groups = F.regexp_replace(outline, r"(?s)\A.*\([^()]*+\(.*", "")
-    certain = F.when(pattern.rlike(_UNUSUAL), "").otherwise(without_deep_groups)
-    return F.flatten(F.transform(F.split(fold_case(certain), r"\|(?![^()]*+\))"), _each_choice))
-
-
-def has_literals(pattern: ColumnOrName) -> Column:
-    """Whether every one of a valid pattern's `literal_outlines` holds some literal text."""
-    pattern = as_column(pattern)
-    outlined = F.forall(literal_outlines(pattern), lambda outline: outline.rlike("[^.]"))
-    return pattern.rlike(r"\A[\w ]++\z") | outlined
+    return F.transform(F.coalesce(_appraisal(pattern)["outlines"], F.array(pattern)), fold_case)
 
 
 def quote_pattern(text: ColumnOrName) -> Column:

@@ -2,18 +2,26 @@
 
 The upper-cased query is tried as a country code (tier 1), then as a pattern in the short name
 (tier 2), then in the full name (tier 3). Its matches are all rows of the first tier that has any.
+A tier in which the pattern cannot be decided ends the search too: a later one would be a guess.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from toposift.functions.patterns import MATCH_CASE, has_pattern, is_valid_pattern, quote_pattern
+from toposift.functions.patterns import (
+    INVALID,
+    MATCH_CASE,
+    UNDECIDED,
+    is_valid,
+    is_valid_pattern,
+    quote_pattern,
+)
 from toposift.functions.text import name_key, trim_space
 from toposift.functions.values import or_zero
 from toposift.operators.division_search import first_value
 from toposift.operators.geocoding import ANY_COUNTRY, closest_keys
 from toposift.operators.joins import skew_join
-from toposift.operators.pattern_join import join_patterns
+from toposift.operators.pattern_join import join_patterns, rows_with_pattern
 from toposift.operators.subdivisions import is_specific, specific_subdivisions
 from toposift.sources.scratch import materialize
 
@@ -27,33 +35,34 @@ def _asked(query: Column) -> Column:
     return F.upper(trim_space(F.coalesce(query, F.lit(""))))
 
 
-def _is_code(query: str) -> Column:
-    return F.col("country_code") == query.upper()
-
-
-def _is_in_name(spark: SparkSession, query: str, column: str) -> Column:
-    return has_pattern(spark, F.upper(column), query.upper(), MATCH_CASE)
-
-
 def match_country_code(subdivisions: DataFrame, query: str) -> DataFrame:
-    return subdivisions.where(_is_code(query))
+    return subdivisions.where(F.col("country_code") == query.upper())
 
 
 def match_country_name(subdivisions: DataFrame, query: str, column: str) -> DataFrame:
-    return subdivisions.where(_is_in_name(subdivisions.sparkSession, query, column))
+    """The rows with the pattern in a name, both in upper case.
+
+    An invalid pattern is found nowhere. One that cannot be decided on some name is an error.
+    """
+    if not is_valid(subdivisions.sparkSession, query.upper()):
+        return subdivisions.limit(0)
+    return rows_with_pattern(subdivisions, F.upper(column), query.upper(), MATCH_CASE)
 
 
 def search_country(subdivisions: DataFrame, query: str | None) -> DataFrame:
-    """The matches of one query, which is trimmed first. A blank or invalid one has none."""
-    spark = subdivisions.sparkSession
-    (query,) = spark.range(1).select(_asked(F.lit(query))).first()
+    """The matches of one query, which is trimmed first. A blank or invalid one has none.
+
+    A tier is tried only if those before it surely have no match; an undecided one is an error.
+    """
+    (query,) = subdivisions.sparkSession.range(1).select(_asked(F.lit(query))).first()
     if not query:
         return subdivisions.limit(0)
-    tier = F.when(_is_code(query), CODE_TIER)
-    for number, column in NAME_TIERS.items():
-        tier = tier.when(_is_in_name(spark, query, column), number)
-    tiered = subdivisions.withColumn("tier", tier)
-    return tiered.where(F.col("tier") == tiered.agg(F.min("tier")).scalar()).drop("tier")
+    matches = match_country_code(subdivisions, query)
+    for column in NAME_TIERS.values():
+        if not matches.isEmpty():
+            break
+        matches = match_country_name(subdivisions, query, column)
+    return matches
 
 
 def country_subdivisions(subdivisions: DataFrame, query: str) -> DataFrame:
@@ -77,7 +86,10 @@ def _with_pattern(requests: DataFrame, *carried: str, regex: bool = True) -> Dat
 
 
 def _matches(subdivisions: DataFrame, asked: DataFrame, regex: bool = True) -> DataFrame:
-    """For each code and each pattern asked, the countries of its first tier and their sizes."""
+    """For each code and each pattern asked, the countries of its first tier and their sizes.
+
+    If that tier is undecided, the pattern has a single row without a country or a size.
+    """
     countries = subdivisions.groupBy(_country()).agg(
         F.count_if(is_specific()).alias("subdivisions")
     )
@@ -89,10 +101,11 @@ def _matches(subdivisions: DataFrame, asked: DataFrame, regex: bool = True) -> D
     ]
     names = countries.select("*", F.inline(F.array(*spellings)))
     patterns = asked.where(F.col("pattern") != "")
-    by_name = join_patterns(names, "name", patterns, MATCH_CASE, few_rows=True)
+    by_name = join_patterns(names, "name", patterns, MATCH_CASE, few_rows=True, apart_by=["tier"])
 
     # A query has at most three rows per country here, however often it was asked.
-    found = by_code.unionByName(by_name.drop("name"))
+    found = by_code.unionByName(by_name.pairs.drop("name"))
+    found = found.unionByName(by_name.undecided, allowMissingColumns=True)
     first_tier = F.min("tier").over(Window.partitionBy("pattern"))
     best = found.withColumn("first_tier", first_tier).where("tier = first_tier")
     return best.select("pattern", "tier", "country", "subdivisions")
@@ -128,20 +141,22 @@ def answer_requests(
             F.min(F.when(is_single, F.col("country_short_name"))).alias("country_short_name"),
         )
     )
+    is_undecided = F.isnotnull("tier") & F.isnull("subdivisions")
     status = (
         F.when(F.col("pattern") == "", "blank")
+        .when(is_undecided, UNDECIDED)
         .when(F.col("countries") > 1, "ambiguous")
         .when(F.col("subdivisions") == 0, "no_subdivisions")
         .when(F.col("subdivisions") > 0, "ok")
         .when(is_valid_pattern("pattern"), "not_found")
-        .otherwise("invalid_pattern")
+        .otherwise(INVALID)
     )
     return skew_join(asked.distinct(), outcomes, ["pattern"], "left").select(
         "request_id",
         *carried,
         status.alias("status"),
-        "tier",
-        or_zero("countries").alias("countries"),
+        F.when(~is_undecided, F.col("tier")).alias("tier"),
+        or_zero(F.when(~is_undecided, F.col("countries"))).alias("countries"),
         or_zero("subdivisions").alias("subdivisions"),
         "country_code",
         "country_short_name",
@@ -153,7 +168,8 @@ def resolve_countries(
 ) -> DataFrame:
     """Resolve each request that asks anything. `regex=False` takes queries literally.
 
-    The status is `ok`, `ambiguous`, `no_subdivisions`, `not_found` or `invalid_pattern`.
+    The status is `ok`, `ambiguous`, `no_subdivisions`, `not_found`, `invalid_pattern` or
+    `undecided_pattern`. The last three come without a tier or a country.
     """
     return answer_requests(subdivisions, requests, regex=regex).where(F.col("status") != "blank")
 

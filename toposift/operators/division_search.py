@@ -1,10 +1,14 @@
 """Finding divisions in the master by country, level and name, one search or a table of them.
 
 A search field is given unless it is null or empty. Requests that ask the same thing share one
-*filter*, which is answered once.
+*filter*, which is answered once. A request gets all of its hits or none, and its status says which:
+`ok`, `no_match`, `invalid_pattern`, or `undecided_pattern` if the pattern cannot be decided in
+reasonable time on some name of the request's own country and level.
 """
 
-from collections.abc import Sequence
+import logging
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,21 +16,28 @@ from pyspark.sql import functions as F
 from toposift.concurrency import run_together
 from toposift.functions.patterns import (
     IGNORE_CASE,
-    has_literals,
-    has_pattern,
+    INVALID,
+    UNDECIDED,
     is_valid_pattern,
-    pattern_shape,
     quote_pattern,
     require_valid_pattern,
 )
 from toposift.functions.text import equals_in_upper_case
 from toposift.functions.values import or_zero
-from toposift.operators.joins import skew_join, spread
+from toposift.operators.joins import facing_exploded, skew_join, spread
 from toposift.operators.master import SORT_COLUMNS, master_order, sort_divisions
-from toposift.operators.pattern_join import candidate_pairs, keep_found
+from toposift.operators.pattern_join import (
+    analyse,
+    candidate_pairs,
+    decide,
+    is_anchored,
+    rows_with_pattern,
+)
 from toposift.operators.ranking import top_per_group
 from toposift.sources.scratch import materialize
 
+logger = logging.getLogger(__name__)
+
 FIRST_HITS = 20
 
 HIT_COLUMNS = (
@@ -43,6 +54,24 @@ _FILTER = [*_SCOPE, "pattern"]
 _NAME = "administrative_name"
 _SEARCHED = ["country_code", "administrative_level", _NAME]
 
+# From analysed patterns to the master rows that hold one of their anchors, each with its `pattern`.
+NameIndex = Callable[[DataFrame], DataFrame]
+
+
+class Answers(NamedTuple):
+    """The `hits` of a table of requests, and the `statuses` that say what they amount to."""
+
+    hits: DataFrame
+    statuses: DataFrame
+
+
+class _Outcome(NamedTuple):
+    """The requests with their filters, each row under each filter it passes, and the undecided."""
+
+    asked: DataFrame
+    hits: DataFrame
+    undecided: DataFrame
+
 
 def divisions_by_country(master: DataFrame, code: str) -> DataFrame:
     return master.where(equals_in_upper_case("country_code", code))
@@ -53,9 +82,12 @@ def divisions_by_level(master: DataFrame, level: str) -> DataFrame:
 
 
 def divisions_by_name(master: DataFrame, pattern: str) -> DataFrame:
-    """The rows in whose name the regular expression is found, whatever the case."""
+    """The rows in whose name the regular expression is found, whatever the case.
+
+    A pattern that is invalid, or cannot be decided on one of the names, is an error.
+    """
     require_valid_pattern(master.sparkSession, pattern)
-    return master.where(has_pattern(master.sparkSession, _NAME, pattern, IGNORE_CASE))
+    return rows_with_pattern(master, F.col(_NAME), pattern, IGNORE_CASE)
 
 
 def search_divisions(
@@ -117,30 +149,47 @@ def _under_each_scope(rows: DataFrame) -> DataFrame:
     return by_country.withColumn("filter_level", own_and_any("administrative_level"))
 
 
-def _stored(rows: DataFrame, asked: DataFrame) -> list[DataFrame]:
-    """Write down both sides of a search at once, since `_hits` reads each several times."""
-    return run_together(
-        rows.sparkSession,
-        lambda: materialize(rows, "master"),
-        lambda: materialize(asked, "requests"),
-    )
-
-
-def _hits(rows: DataFrame, asked: DataFrame) -> DataFrame:
-    """Each row once for every filter that it passes.
+def _search(rows: DataFrame, filters: DataFrame, index: NameIndex | None = None) -> _Outcome:
+    """Hold the rows against the filters of all requests.
 
     A pattern runs last, and only on rows of the filter's country and level. Where it has literal
     parts, those rows must also have been proposed by its anchors.
     """
-    proposer = F.when(has_literals("pattern"), F.col("pattern")).otherwise("").alias("proposer")
-    shape = pattern_shape("pattern").alias("shape")
-    filters = asked.select(*_FILTER).distinct().where(is_valid_pattern("pattern"))
-    anchored = asked.select("pattern").distinct().where(has_literals("pattern"))
-    proposed = candidate_pairs(rows, _NAME, anchored).withColumnRenamed("pattern", "proposer")
-    unproposed = spread(rows, *rows.columns).withColumn("proposer", F.lit(""))
-    offered = _under_each_scope(proposed.unionByName(unproposed))
-    in_scope = skew_join(offered, filters.select("*", proposer, shape), [*_SCOPE, "proposer"])
-    return keep_found(in_scope.drop("proposer"), _NAME, asked, IGNORE_CASE)
+    stored, asked, patterns = run_together(
+        rows.sparkSession,
+        lambda: rows if index else materialize(rows, "master"),
+        lambda: materialize(filters, "requests"),
+        lambda: analyse(filters),
+    )
+    anchored = patterns.table.where(is_anchored())
+    proposed = index(anchored) if index else candidate_pairs(stored, _NAME, anchored)
+    offered = proposed.select(*rows.columns, F.col("pattern").alias("proposer"))
+    if not patterns.all_anchored:
+        offered = offered.union(spread(stored, *rows.columns).withColumn("proposer", F.lit("")))
+
+    proposer = F.when(is_anchored(), F.col("pattern")).otherwise("").alias("proposer")
+    shapes = patterns.table.select("pattern", "shape", proposer)
+    valid = skew_join(asked.select(*_FILTER).distinct(), shapes, ["pattern"])
+    valid = facing_exploded(materialize(valid, "filters"))
+    in_scope = skew_join(_under_each_scope(offered), valid, [*_SCOPE, "proposer"]).drop("proposer")
+    hits, undecided = decide(in_scope, _NAME, _FILTER, IGNORE_CASE, patterns.any_hazardous)
+    if patterns.any_hazardous and (given_up := undecided.count()):
+        logger.warning("%d distinct searches could not be decided and get no hits", given_up)
+    return _Outcome(asked, hits, undecided)
+
+
+def _with_status(asked: DataFrame, totals: DataFrame, undecided: DataFrame) -> DataFrame:
+    """Give each filter's rows its `status`, and its `hits` and whatever else `totals` has."""
+    outcomes = totals.withColumn("status", F.lit("ok")).unionByName(
+        undecided.withColumn("status", F.lit(UNDECIDED)), allowMissingColumns=True
+    )
+    otherwise = F.when(is_valid_pattern("pattern"), "no_match").otherwise(INVALID)
+    filled = {"status": F.coalesce("status", otherwise), "hits": or_zero("hits")}
+    return skew_join(asked, outcomes, _FILTER, "left").withColumns(filled)
+
+
+def _count_hits(hits: DataFrame) -> DataFrame:
+    return hits.groupBy(*_FILTER).agg(F.count("*").alias("hits"))
 
 
 def list_divisions(master: DataFrame, requests: DataFrame) -> DataFrame:
@@ -151,23 +200,37 @@ def list_divisions(master: DataFrame, requests: DataFrame) -> DataFrame:
     return listed.select(*_SCOPE, "requests", *HIT_COLUMNS)
 
 
-def lookup_divisions(
-    master: DataFrame, requests: DataFrame, limit: int | None = None, regex: bool = True
-) -> DataFrame:
+def answer_searches(
+    master: DataFrame,
+    requests: DataFrame,
+    limit: int | None = None,
+    regex: bool = True,
+    index: NameIndex | None = None,
+) -> Answers:
     """The hits of each request; with a limit, its first ones in master order, with `hit_no`.
 
-    A request with an invalid pattern has no hits. `regex=False` takes names literally.
+    The statuses have one row per `request_id`, with its `status` and the number of `listed` hits.
+    `regex=False` takes names literally. An `index` of this master spares the scan for candidates.
     """
     rows = master.select("country_code", *HIT_COLUMNS)
-    if limit is not None:
+    if limit is not None and not index:
         # Rows that no filter can tell apart hit or miss together, so only their first few matter.
         rows = top_per_group(rows, _SEARCHED, master_order(), limit).drop("rank_no")
-    rows, asked = _stored(rows, _request_filters(requests, regex=regex))
-    hits = _hits(rows, asked)
+    asked, hits, undecided = _search(rows, _request_filters(requests, regex=regex), index)
     if limit is None:
-        return skew_join(hits, asked, _FILTER).select("request_id", *HIT_COLUMNS)
-    first = top_per_group(hits, _FILTER, master_order(), limit, "hit_no")
-    return skew_join(asked, first, _FILTER).select("request_id", "hit_no", *HIT_COLUMNS)
+        listed = skew_join(hits, asked, _FILTER).select("request_id", *HIT_COLUMNS)
+    else:
+        hits = top_per_group(hits, _FILTER, master_order(), limit, "hit_no")
+        listed = skew_join(asked, hits, _FILTER).select("request_id", "hit_no", *HIT_COLUMNS)
+    statuses = _with_status(asked, _count_hits(hits), undecided)
+    return Answers(listed, statuses.selectExpr("request_id", "status", "hits AS listed"))
+
+
+def lookup_divisions(
+    master: DataFrame, requests: DataFrame, limit: int | None = None, regex: bool = True
+) -> DataFrame:
+    """Only the hits of `answer_searches`."""
+    return answer_searches(master, requests, limit, regex).hits
 
 
 def invalid_requests(requests: DataFrame) -> DataFrame:
@@ -182,31 +245,22 @@ def summarize_lookups(master: DataFrame, requests: DataFrame) -> DataFrame:
     alike = master.groupBy(*_SEARCHED).agg(
         F.count("*").alias("hits"), F.min("country_name").alias("first_country_name")
     )
-    alike, asked = _stored(alike, _request_filters(requests))
-    totals = (
-        _hits(alike, asked)
-        .groupBy(*_FILTER)
-        .agg(F.sum("hits").alias("hits"), F.min("first_country_name").alias("first_country_name"))
-    )
-    status = (
-        F.when(F.col("hits") > 0, "ok")
-        .when(is_valid_pattern("pattern"), "no_match")
-        .otherwise("invalid_pattern")
-    )
-    return skew_join(asked, totals, _FILTER, "left").select(
-        "request_id", status.alias("status"), or_zero("hits").alias("hits"), "first_country_name"
+    asked, hits, undecided = _search(alike, _request_filters(requests))
+    totals = hits.groupBy(*_FILTER).agg(
+        F.sum("hits").alias("hits"), F.min("first_country_name").alias("first_country_name")
     )
+    summaries = _with_status(asked, totals, undecided)
+    return summaries.select("request_id", "status", "hits", "first_country_name")
 
 
 def unanswered_searches(master: DataFrame, requests: DataFrame) -> DataFrame:
-    """The valid filters without a hit, and how many asked: the gaps that callers run into."""
+    """The filters that surely have no hit, and how many asked: the gaps that callers run into."""
     filters = _request_filters(requests, "caller_id", "requested_at")
-    rows, asked = _stored(master.select(*_SEARCHED).distinct(), filters)
-    answered = _hits(rows, asked)
+    asked, hits, undecided = _search(master.select(*_SEARCHED).distinct(), filters)
     demand = asked.groupBy(*_FILTER).agg(
         F.count("*").alias("requests"),
         F.count_distinct("caller_id").alias("callers"),
         F.max("requested_at").alias("last_requested_at"),
     )
-    unanswered = demand.join(answered.select(*_FILTER).distinct(), _FILTER, "left_anti")
-    return unanswered.where(is_valid_pattern("pattern"))
+    judged = _with_status(demand, _count_hits(hits), undecided)
+    return judged.where("status = 'no_match'").select(*demand.columns)

@@ -3,24 +3,32 @@
 A pattern can only match a text that contains its literal parts. Each alternative of a pattern is
 therefore filed under one gram of those parts, its *anchor*. Texts meet patterns through an
 equi-join on their grams, and the pattern itself decides. The result is that of trying all pairs.
+
+Hazardous patterns take a way of their own, so that they cost the others nothing. One that cannot
+be decided in reasonable time is reported, and gives no hits rather than some of them.
 """
 
 from collections.abc import Sequence
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from toposift.errors import UndecidedPatternError
+from toposift.functions.matching import judge
 from toposift.functions.patterns import (
     fold_case,
     is_found,
-    is_hazardous,
     is_valid_pattern,
     literal_outlines,
     pattern_shape,
+    quote_pattern,
+    shape_of,
 )
 from toposift.functions.text import grams
 from toposift.functions.values import or_zero
-from toposift.operators.joins import is_small, never_broadcast, skew_join, spread
+from toposift.operators.joins import facing_exploded, is_small, never_broadcast, skew_join, spread
 from toposift.sources.scratch import materialize
 
 # A literal is looked up by the longest of these gram sizes that it fills.
@@ -33,6 +41,40 @@ WEIGHED_GRAMS = 64
 # these buckets while each text falls into one, so that this work is spread over tasks too.
 SCAN_BUCKETS = 256
 
+# By so many seconds a search may exceed its allowance in a task before it counts as undecided.
+PATIENCE_SETTING = "spark.toposift.patternSeconds"
+PATIENCE = 1.0
+
+
+class Patterns(NamedTuple):
+    """A `table` of each valid `pattern` with its `shape` and `outlines`, and what it all holds."""
+
+    table: DataFrame
+    any_hazardous: bool
+    all_anchored: bool
+
+
+class Found(NamedTuple):
+    """The `pairs` in which the pattern is found, and the searches that are `undecided`."""
+
+    pairs: DataFrame
+    undecided: DataFrame
+
+
+def is_anchored() -> Column:
+    """Whether every one of a pattern's `outlines` holds some literal text."""
+    return F.forall("outlines", lambda outline: outline.rlike("[^.]"))
+
+
+def analyse(asked: DataFrame) -> Patterns:
+    """Parse each distinct `pattern` once, leaving out the invalid ones."""
+    valid = asked.select("pattern").distinct().where(is_valid_pattern("pattern"))
+    parsed = {"shape": pattern_shape("pattern"), "outlines": literal_outlines("pattern")}
+    table = materialize(valid.withColumns(parsed), "patterns")
+    counts = F.count_if("shape.hazardous"), F.count_if(~is_anchored())
+    hazardous, scanning = table.agg(*counts).first()
+    return Patterns(table, hazardous > 0, scanning == 0)
+
 
 def _bucket(number: Column) -> Column:
     # Folded text has no lower case, so no gram looks like this.
@@ -58,30 +100,50 @@ def _first_anchors(patterns: DataFrame) -> DataFrame:
     return patterns.select("pattern", anchors.alias("anchors"))
 
 
-def _rarest_anchors(patterns: DataFrame, texts: DataFrame) -> tuple[DataFrame, list[int]]:
-    """Anchor each alternative at the gram that the fewest texts have. Also tells the sizes used."""
+def weighed_anchors(patterns: DataFrame) -> DataFrame:
+    """For each `pattern` and `outline`, every gram that could be its `anchor`."""
     alternatives = patterns.select("pattern", F.explode("outlines").alias("outline"))
     anchor = F.explode_outer(F.slice(_possible_anchors(F.col("outline")), 1, WEIGHED_GRAMS))
-    possible = materialize(alternatives.withColumn("anchor", anchor), "grams")
-    sizes = [n for (n,) in possible.select(F.length("anchor")).dropna().distinct().collect()]
+    return materialize(alternatives.withColumn("anchor", anchor), "grams")
+
 
-    offered = _offers(texts, sorted(sizes)).select("anchor")
-    counts = skew_join(offered, possible, ["anchor"], "left_semi").groupBy("anchor").count()
-    rarest = (
-        skew_join(possible, counts, ["anchor"], "left")
+def rarest_anchors(weighed: DataFrame, counts: DataFrame) -> DataFrame:
+    """Each pattern's `anchors`: for each alternative, the gram with the least `count` of texts."""
+    return (
+        skew_join(weighed, counts, ["anchor"], "left")
         .groupBy("pattern", "outline")
         .agg(F.min(F.struct(or_zero("count"), "anchor")).alias("rarest"))
         .groupBy("pattern")
         .agg(F.sort_array(F.collect_list("rarest"))["anchor"].alias("anchors"))
     )
-    return rarest, sorted(sizes)
+
+
+def _counted_anchors(patterns: DataFrame, texts: DataFrame) -> tuple[DataFrame, list[int]]:
+    """The `rarest_anchors` by a count of only the grams in question, and the sizes of those."""
+    weighed = weighed_anchors(patterns)
+    sizes = sorted(n for (n,) in weighed.select(F.length("anchor")).dropna().distinct().collect())
+    offered = _offers(texts, sizes).select("anchor")
+    counts = skew_join(offered, weighed, ["anchor"], "left_semi").groupBy("anchor").count()
+    return rarest_anchors(weighed, counts), sizes
+
+
+def text_id(text: str) -> Column:
+    """The number under which `gram_postings` lists a text. Texts that share one do no harm."""
+    return F.xxhash64(fold_case(text))
+
+
+def gram_postings(rows: DataFrame, text: str) -> DataFrame:
+    """Each distinct text's `text_id` under every gram that could be some pattern's `anchor`."""
+    texts = rows.select(text_id(text).alias("text_id"), fold_case(text).alias("_folded"))
+    anchors = F.concat(*[grams("_folded", size) for size in GRAM_SIZES])
+    return spread(texts.distinct(), "text_id").select(F.explode(anchors).alias("anchor"), "text_id")
 
 
 def _filed(anchored: DataFrame) -> DataFrame:
     """One row per pattern and anchor, with a pattern `_earlier` for its anchors before that one."""
     buckets = F.transform(F.sequence(F.lit(0), F.lit(SCAN_BUCKETS - 1)), _bucket)
     anchors = F.when(F.col("scans"), buckets).otherwise(F.array_distinct("anchors"))
-    earlier = F.array_join(F.slice("anchors", 1, F.col("position")), "|")
+    earlier = F.array_join(F.transform(F.slice("anchors", 1, "position"), quote_pattern), "|")
     return (
         anchored.withColumn("scans", F.exists("anchors", F.isnull))
         .withColumn("anchors", anchors)
@@ -108,20 +170,18 @@ def _meet_by_hash(texts: DataFrame, filed: DataFrame, sizes: Sequence[int]) -> D
 def candidate_pairs(
     rows: DataFrame, text: str, patterns: DataFrame, few_rows: bool = False
 ) -> DataFrame:
-    """Each row once for every distinct valid `pattern` that has an anchor in its column `text`.
+    """Each row once for every analysed `pattern` that has an anchor in its column `text`.
 
     `few_rows` saves the pass that finds the rarest anchors, at the price of more candidates.
     """
-    valid = patterns.select("pattern").distinct().where(is_valid_pattern("pattern"))
-    outlined = valid.withColumn("outlines", literal_outlines("pattern"))
     texts = rows.dropna(subset=text)
     if few_rows:
-        filed = never_broadcast(_filed(_first_anchors(outlined)))
+        filed = never_broadcast(_filed(_first_anchors(patterns)))
         pairs = _meet_in_place(texts.withColumn("_folded", fold_case(text)), filed, GRAM_SIZES)
     else:
         texts = spread(texts, *texts.columns).withColumn("_folded", fold_case(text))
-        anchored, sizes = _rarest_anchors(outlined, texts)
-        filed = materialize(_filed(anchored), "patterns")
+        anchored, sizes = _counted_anchors(patterns, texts)
+        filed = materialize(_filed(anchored), "anchors")
         if is_small(filed):
             pairs = _meet_in_place(texts, F.broadcast(filed), sizes)
         else:
@@ -129,22 +189,69 @@ def candidate_pairs(
     return pairs.select("pattern", *rows.columns)
 
 
-def keep_found(pairs: DataFrame, text: str, patterns: DataFrame, flags: str) -> DataFrame:
-    """The pairs whose valid `pattern`, one of `patterns`, is empty or found in the `text`.
+def _judged(rows: DataFrame, text: Column, pattern: Column, search: Column) -> DataFrame:
+    """Each `row` in which a hazardous pattern is found, and some of each `undecided` search.
 
-    Pairs bring their pattern's `shape` along, so that it need not be worked out for each of them.
+    A repeated task might run out of time elsewhere, so the outcome is written down once.
     """
-    guarded = not patterns.where(is_hazardous("pattern") & is_valid_pattern("pattern")).isEmpty()
-    found = is_found(text, "pattern", F.col("shape"), flags, guarded)
-    return pairs.where((F.col("pattern") == "") | found).drop("shape")
+    patience = float(rows.sparkSession.conf.get(PATIENCE_SETTING, str(PATIENCE)))
+    tried = rows.where(text.isNotNull()).select(
+        F.struct("*").alias("row"),
+        search.alias("search"),
+        F.make_valid_utf8(pattern).alias("pattern"),
+        F.make_valid_utf8(text).alias("text"),
+    )
+    schema = tried.select("row", F.lit(False).alias("undecided")).schema
+    in_turn = tried.sortWithinPartitions("search")
+    return materialize(in_turn.mapInArrow(partial(judge, patience=patience), schema), "matches")
+
+
+def decide(
+    pairs: DataFrame, text: str, searches: Sequence[str], flags: str, any_hazardous: bool
+) -> Found:
+    """Run each pair's `pattern`, which comes with its `shape`; an empty one passes every text.
+
+    The pairs that agree in the columns `searches` are decided together or not at all.
+    """
+    found = (F.col("pattern") == "") | is_found(text, "pattern", F.col("shape"), flags)
+    harmless = pairs.where("NOT shape.hazardous").where(found).drop("shape")
+    if not any_hazardous:
+        return Found(harmless, pairs.select(*searches).limit(0))
+    hazardous = pairs.where("shape.hazardous").drop("shape")
+    pattern = F.concat(F.lit(flags), "pattern")
+    judged = _judged(hazardous, F.col(text), pattern, F.xxhash64(*searches))
+    undecided = judged.where("undecided").select("row.*").select(*searches).distinct()
+    decided = skew_join(judged.select("row.*"), undecided, searches, "left_anti")
+    return Found(harmless.unionByName(decided), undecided)
 
 
 def join_patterns(
-    rows: DataFrame, text: str, patterns: DataFrame, flags: str, few_rows: bool = False
-) -> DataFrame:
+    rows: DataFrame,
+    text: str,
+    asked: DataFrame,
+    flags: str,
+    few_rows: bool = False,
+    apart_by: Sequence[str] = (),
+) -> Found:
     """Each row once for every distinct `pattern` that is found in its column `text`.
 
-    The patterns run under the given inline flags; invalid ones match nothing.
+    The patterns run under the given inline flags; invalid ones match nothing. A pattern is decided
+    separately for rows that differ in the columns `apart_by`.
     """
-    pairs = candidate_pairs(rows, text, patterns, few_rows)
-    return keep_found(pairs.withColumn("shape", pattern_shape("pattern")), text, patterns, flags)
+    patterns = analyse(asked)
+    candidates = candidate_pairs(rows, text, patterns.table, few_rows)
+    pairs = skew_join(candidates, facing_exploded(patterns.table.drop("outlines")), ["pattern"])
+    return decide(pairs, text, ["pattern", *apart_by], flags, patterns.any_hazardous)
+
+
+def rows_with_pattern(rows: DataFrame, text: Column, pattern: str, flags: str) -> DataFrame:
+    """The rows in whose text one valid pattern is found: all of them, or else an error."""
+    shape, hazardous = shape_of(pattern)
+    if not hazardous:
+        return rows.where(is_found(text, F.lit(pattern), shape, flags))
+    judged = _judged(rows, text, F.lit(flags + pattern), F.lit(0))
+    if not judged.where("undecided").isEmpty():
+        raise UndecidedPatternError(
+            f"{pattern!r} cannot be decided on every name; simplify it or raise {PATIENCE_SETTING}"
+        )
+    return judged.select("row.*")
