@@ -70,7 +70,8 @@ def file_position() -> Column:
 
 def _physical_lines(spark: SparkSession, path: str) -> DataFrame:
     lines = load(spark, path, "text", lineSep="\n")
-    return lines.select(file_position().alias("at"), "value").selectExpr("at.*", "value AS text")
+    split = "_metadata.file_path AS file", "_metadata.file_block_start AS block"
+    return lines.selectExpr(*split, "value AS text")
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:

@@ -1,103 +1,151 @@
 """Reading tab-separated files whose quoted fields hold line breaks, split by split.
 
 Spark's own multi-line reader gives each file to one task, as a split cannot see whether it starts
-within quotes. Here each split works out how it would end in either case. Chaining those summaries,
-one small row per split, then tells every split how it does start.
+within quotes. Here each scan task assembles its records as if it did not, and numbers its lines
+for both cases. Chaining how the splits end, one small row each, then tells which case holds. Only
+the records that cross the edge of a split are shuffled, and the files are read once.
 """
 
-from itertools import groupby
+import sys
+from collections.abc import Iterable, Iterator
+from itertools import chain, groupby, pairwise
 
-from pyspark.sql import Column, DataFrame, Row, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from toposift.errors import MalformedDumpError
+from toposift.functions.values import holds, or_zero
+from toposift.operators.joins import broadcast_if_small
 from toposift.sources.scratch import materialize
 
+# A task waits for the end of a record until it has this much of it, and then hands it on in pieces.
+HELD_BYTES = 4 << 20
+
 _SPLIT = ["file", "block"]
-_STARTS = "file string, block long, starts_quoted boolean, lines_before long, records_before long"
+
+# A piece under each of the two cases: the record of each of its lines, counted within the split,
+# whether it is exactly one record, and whether it ends within quotes.
+_CASES = ("outside", "inside")
+_CASE = "struct<records: array<int>, whole: boolean, ends_quoted: boolean>"
+_PIECES = f"file string, block long, line long, text string, outside {_CASE}, inside {_CASE}"
 
 # A quote opens a field only at its start, and within it two quotes stand for one.
 _OPEN_FIELD = r'"(?:[^"]++|"")*+'
 _LEAVES_FIELD_OPEN = rf'\A(?:(?:{_OPEN_FIELD}"|(?!"))[^\t]*+\t)*+{_OPEN_FIELD}\z'
 
+# The helpers travel with the tasks, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def leaves_field_open(line: Column) -> Column:
     """Whether a line that starts a record ends within a quoted field."""
     return line.contains('"') & line.rlike(_LEAVES_FIELD_OPEN)
 
 
-def _traced(lines: DataFrame) -> DataFrame:
-    """What each line, and those before it in its split, do to the state of being within quotes.
-
-    A line keeps that state, flips it, or settles it whatever it was.
-    """
-    earlier = Window.partitionBy(*_SPLIT).orderBy("row").rowsBetween(Window.unboundedPreceding, -1)
-    text, opens, stays = F.col("text"), F.col("opens"), F.col("stays_open")
-    settles = F.when(opens == stays, opens != F.col("flipped"))
-    as_continuation = F.concat(F.lit('"'), text)
-    return (
-        lines.withColumn("opens", leaves_field_open(text))
-        .withColumn("stays_open", ~text.contains('"') | leaves_field_open(as_continuation))
-        .withColumn("flipped", F.count_if(opens & ~stays).over(earlier) % 2 == 1)
-        .withColumn("settled", F.last(settles, ignorenulls=True).over(earlier))
+def _within_quotes(lines: pa.RecordBatch, at_first: bool) -> np.ndarray:
+    """The state before each line and after the last. A line keeps it, flips it or settles it."""
+    opens, stays = np.array(lines["opens"]), np.array(lines["stays_open"])
+    flipped = np.cumsum(np.append(False, opens & ~stays)) % 2 == 1
+    settled_at = np.maximum.accumulate(np.arange(len(lines) + 1) * np.append(True, opens == stays))
+    return np.append(at_first, opens)[settled_at] ^ flipped[settled_at] ^ flipped
+
+
+def _pieces_of_split(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held, quoted, records, line = [], [False, True], np.zeros((2, 1), np.int32), 1
+    for batch in chain(batches, [None]):
+        lines = pa.concat_batches(held if batch is None else [*held, batch])
+        states = np.stack([_within_quotes(lines, at_first) for at_first in quoted])
+        begun = np.cumsum(np.hstack([records, ~states[:, :-1]]), axis=1, dtype=np.int32)
+        is_edge = ~states[0]
+        is_edge[0] = True
+        is_edge[-1] |= batch is None or lines[np.flatnonzero(is_edge)[-1] :].nbytes > HELD_BYTES
+        edges = np.flatnonzero(is_edge).astype(np.int32)
+        firsts, ends, done = edges[:-1], edges[1:], int(edges[-1])
+
+        columns = {name: lines[name].take(firsts) for name in _SPLIT}
+        columns["line"] = firsts.astype(np.int64) + line
+        columns["text"] = pc.binary_join(pa.ListArray.from_arrays(edges, lines["text"]), "\n")
+        for case, state, count in zip(_CASES, states, begun):
+            whole = ~state[firsts] & ~state[ends] & (count[ends] - count[firsts] == 1)
+            parts = [pa.ListArray.from_arrays(edges, count[1:]), whole, state[ends]]
+            columns[case] = pa.StructArray.from_arrays(parts, ["records", "whole", "ends_quoted"])
+        yield pa.record_batch(columns)
+        held, quoted, records, line = [lines[done:]], states[:, done], begun[:, [done]], line + done
+
+
+def _cut_at_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in filter(len, batches):
+        differs = [pc.not_equal(batch[name][1:], batch[name][:-1]) for name in _SPLIT]
+        changes = np.flatnonzero(pc.or_(*differs)) + 1
+        yield from (batch[start:end] for start, end in pairwise([0, *changes, len(batch)]))
+
+
+def _assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    splits = groupby(_cut_at_splits(batches), lambda part: [part[name][0] for name in _SPLIT])
+    return chain.from_iterable(_pieces_of_split(parts) for _, parts in splits)
+
+
+def _true_case() -> Column:
+    return F.when(F.col("starts_quoted"), F.col("inside")).otherwise(F.col("outside"))
+
+
+def _starts(pieces: DataFrame) -> DataFrame:
+    """How each split starts, what lies before it, and whether it leaves its file `unclosed`."""
+    cases = [
+        F.struct(
+            F.max(F.array_max(f"{case}.records")).alias("records"),
+            F.max_by(f"{case}.ends_quoted", "line").alias("ends_quoted"),
+        ).alias(case)
+        for case in _CASES
+    ]
+    splits = pieces.groupBy(*_SPLIT).agg(F.sum(F.size("outside.records")).alias("lines"), *cases)
+
+    # These windows see one row per split, which acts on the state just as a line does.
+    of_file = Window.partitionBy("file").orderBy("block")
+    earlier = of_file.rowsBetween(Window.unboundedPreceding, -1)
+    all_earlier = Window.orderBy(*_SPLIT).rowsBetween(Window.unboundedPreceding, -1)
+    opens, stays = (F.col(f"{case}.ends_quoted") for case in _CASES)
+    settled = F.last(F.when(opens == stays, opens != F.col("flipped")), True).over(earlier)
+    splits = splits.withColumn("flipped", F.count_if(opens & ~stays).over(earlier) % 2 == 1)
+    return splits.withColumn("starts_quoted", holds(settled) != F.col("flipped")).select(
+        *_SPLIT,
+        "starts_quoted",
+        or_zero(F.sum("lines").over(earlier)).alias("lines_before"),
+        or_zero(F.sum(_true_case()["records"]).over(all_earlier)).alias("records_before"),
+        (_true_case()["ends_quoted"] & F.lead("block").over(of_file).isNull()).alias("unclosed"),
     )
 
 
-def _continues(split_starts_quoted: Column) -> Column:
-    return F.coalesce("settled", split_starts_quoted) != F.col("flipped")
-
-
-def _is_unfinished(split_starts_quoted: Column) -> Column:
-    return F.when(_continues(split_starts_quoted), F.col("stays_open")).otherwise(F.col("opens"))
-
-
-def _summaries(traced: DataFrame) -> list[Row]:
-    """Per split its lines and, for a start outside and within quotes, its records and end."""
-    cases = F.lit(False), F.lit(True)
-    summaries = traced.groupBy(*_SPLIT).agg(
-        F.count("*").alias("lines"),
-        F.array(*[F.count_if(~_continues(case)) for case in cases]).alias("records"),
-        F.array(*[F.max_by(_is_unfinished(case), "row") for case in cases]).alias("ends_quoted"),
-    )
-    return sorted(summaries.collect())
-
-
-def _starts(summaries: list[Row]) -> list[tuple]:
-    starts, records = [], 0
-    for file, splits in groupby(summaries, lambda split: split.file):
-        quoted, lines = False, 0
-        for split in splits:
-            starts.append((file, split.block, quoted, lines, records))
-            lines, records = lines + split.lines, records + split.records[quoted]
-            quoted = split.ends_quoted[quoted]
-        if quoted:
-            raise MalformedDumpError(f"a quoted field in {file} is never closed")
-    return starts
+def _numbered(line: Column, record: Column) -> list[Column]:
+    record_id = (F.col("records_before") + record - 1).alias("record_id")
+    return [F.col("file"), record_id, (F.col("lines_before") + line).alias("first_line")]
 
 
 def join_records(lines: DataFrame) -> DataFrame:
-    """Join lines (`file`, `block` of the split, `row` and `text`) into records.
+    """Join the lines of a scan (`file`, `block` of the split and `text`) into records.
 
     Returns each record's `file`, its `record_id` from 0 across the files in order, the
     `first_line` from 1 within its file, and its `text`. A field left open is an error.
     """
-    traced = _traced(lines)
-    starts = lines.sparkSession.createDataFrame(_starts(_summaries(traced)), _STARTS)
-    so_far, quoted = Window.partitionBy(*_SPLIT).orderBy("row"), F.col("starts_quoted")
-    records_so_far = F.col("records_before") + F.count_if(~_continues(quoted)).over(so_far)
-    numbered = traced.join(F.broadcast(starts), _SPLIT).select(
-        "file",
-        (records_so_far - 1).alias("record_id"),
-        (F.col("lines_before") + F.row_number().over(so_far)).alias("first_line"),
-        "text",
-        (_continues(quoted) | _is_unfinished(quoted)).alias("is_part"),
-    )
-    numbered = materialize(numbered, "lines")
-    parts = F.sort_array(F.collect_list(F.struct("first_line", "text")))["text"]
+    text, line, records = F.col("text"), F.col("line"), F.col("actual.records")
+    stays_open = ~text.contains('"') | leaves_field_open(F.concat(F.lit('"'), text))
+    traced = lines.withColumns({"opens": leaves_field_open(text), "stays_open": stays_open})
+    pieces = materialize(traced.mapInArrow(_assemble, _PIECES), "pieces")
+    starts = materialize(_starts(pieces), "splits")
+    if unclosed := starts.where("unclosed").first():
+        raise MalformedDumpError(f"a quoted field in {unclosed.file} is never closed")
+
+    placed = pieces.join(broadcast_if_small(starts), _SPLIT).withColumn("actual", _true_case())
+    whole = placed.where("actual.whole").select(*_numbered(line, records[0]), text)
+    parts = placed.where("NOT actual.whole").select("*", F.posexplode(F.split(text, "\n")))
+    in_order = F.sort_array(F.collect_list(F.struct("first_line", "col")))["col"]
     joined = (
-        numbered.where("is_part")
+        parts.select(*_numbered(line + F.col("pos"), records[F.col("pos")]), "col")
         .groupBy("file", "record_id")
-        .agg(F.min("first_line").alias("first_line"), F.array_join(parts, "\n").alias("text"))
+        .agg(F.min("first_line"), F.array_join(in_order, "\n"))
     )
-    records = numbered.where("NOT is_part").drop("is_part").union(joined)
-    return records.withColumn("text", F.rtrim("text", F.lit("\r")))
+    return whole.union(joined).withColumn("text", F.rtrim("text", F.lit("\r")))
