@@ -203,6 +203,32 @@ def test_reading_by_bucket_sees_patches_that_move_rows(spark, output, key):
         assert_same_rows(near.where(f"home = {home}"), store.read("T").where(f"home = {home}"))
 
 
+def test_a_hundred_keys_cost_a_small_share_of_a_large_table(spark, output, configure, monkeypatch):
+    configure({stores.BUCKETS_SETTING: 2, stores.FILE_ROWS_SETTING: 1_000})
+    store = Store(spark, output)
+    with store.release() as release:
+        rows = spark.range(150_000).selectExpr("id", "IF(id % 3 = 0, 0, id div 2) AS home")
+        release.write("T", rows, bucket_by="home")
+        release.upsert("T", frame(spark, "id bigint, home bigint", [(7, 10_001)]), ["id"])
+    wanted = spark.range(100).selectExpr("10000 * (1 + id % 5) + id AS home")
+    near, whole = store.current().read("T", near=wanted), store.read("T")
+    assert near.count() < 0.15 * 150_000
+    assert_same_rows(near.join(wanted, "home"), whole.join(wanted, "home"))
+    monkeypatch.setattr(stores, "MAX_SOUGHT_KEYS", 99)
+    assert store.current().read("T", near=wanted).count() == 150_000
+
+
+@pytest.mark.parametrize("base_rows, rewritten", [(10, True), (100_000, False)])
+def test_patches_that_outgrow_the_base_join_it(spark, output, monkeypatch, base_rows, rewritten):
+    monkeypatch.setattr(stores, "MAX_PATCHES", 2)
+    store, bases = Store(spark, output), set()
+    for rows in (spark.range(base_rows), spark.range(-1, 1), spark.range(-2, 0), spark.range(1)):
+        with store.release() as release:
+            release.upsert("T", rows, ["id"])
+        bases.add(release.path("T"))
+    assert len(bases) == 1 + rewritten and store.read("T").count() == base_rows + 2
+
+
 def test_short_lived_scratch_goes_with_its_block(spark):
     lasting = scratch.materialize(spark.range(3))
     with scratch.short_lived_scratch(spark):

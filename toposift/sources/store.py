@@ -7,7 +7,7 @@ removed; `Store.unused_folders` lists what a retention policy may clear away.
 """
 
 import json
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -32,11 +32,21 @@ FORMATS = ("parquet", "csv")
 # Beyond this many patches or additions, those of a table are folded.
 MAX_PATCHES = 16
 
-# Into how many folders a new table that is read by key is partitioned. Raise it with the data.
+# Patches that by then have this share of the base's bytes are folded into the base itself.
+PATCH_SHARE = 0.25
+
+# A new table that is read by key lies in so many folders, each sorted by the key and cut into files
+# of at most so many rows. Reading one key costs one file, however large the table is.
 BUCKETS_SETTING = "spark.toposift.buckets"
 BUCKETS = 16
+FILE_ROWS_SETTING = "spark.toposift.fileRows"
+FILE_ROWS = 250_000
+
+# More keys than this are not looked for file by file; their buckets are read whole.
+MAX_SOUGHT_KEYS = 200_000
 
 _MANIFESTS = "_manifests"
+_KEY_RANGES = "_key_ranges/files"
 _BUCKET = "key_bucket"
 _PATCH_NO = "_patch_no"
 _TOMBSTONE = "_tombstone"
@@ -66,6 +76,7 @@ class Table:
     patches: list[str] = field(default_factory=list)
     bucket_by: str | None = None
     buckets: int = 1
+    has_key_ranges: bool = False
 
     @property
     def struct(self) -> StructType:
@@ -75,12 +86,13 @@ class Table:
     def folders(self) -> list[str]:
         return [self.folder, *self.additions, *self.patches]
 
+    @property
+    def bucket_key(self) -> Column:
+        return F.col(self.bucket_by).cast(self.struct[self.bucket_by].dataType)
+
     @property
     def bucket(self) -> Column:
-        if not self.bucket_by:
-            return F.lit(0)
-        value = F.col(self.bucket_by).cast(self.struct[self.bucket_by].dataType)
-        return F.pmod(F.hash(value), F.lit(self.buckets))
+        return F.pmod(F.hash(self.bucket_key), F.lit(self.buckets)) if self.bucket_by else F.lit(0)
 
 
 class Snapshot:
@@ -93,14 +105,16 @@ class Snapshot:
         return self.store.resolve(self._table(name).folder)
 
     def read(self, name: str, near: DataFrame | None = None) -> DataFrame:
-        """Read a table, or only the buckets that hold the values of `near` in its bucket column."""
+        """Read a table, or only the files that hold the values of `near` in its bucket column."""
         table = self._table(name)
+        parts = [self.store.resolve(folder) for folder in (table.folder, *table.additions)]
+        reader = self._reader(table, {_BUCKET: "integer"} if table.bucket_by else {})
         in_reach = F.lit(True)
         if near is not None and table.bucket_by:
             touched = near.select(table.bucket).distinct().collect()
             in_reach = F.col(_BUCKET).isin([bucket for (bucket,) in touched])
-        parts = [self.store.resolve(folder) for folder in (table.folder, *table.additions)]
-        reader = self._reader(table, {_BUCKET: "integer"} if table.bucket_by else {})
+            if table.has_key_ranges:
+                reader, parts = reader.option("basePath", parts[0]), self._files_near(table, near)
         rows = reader.load(parts).where(in_reach).drop(_BUCKET)
         if not table.patches:
             return rows
@@ -129,6 +143,20 @@ class Snapshot:
             raise MissingInputError(f"{self.store.root} holds no table {name}; build it first")
         return self.tables[name]
 
+    def _files_near(self, table: Table, near: DataFrame) -> list[str]:
+        """The files of the base within whose range of keys one of `near` lies."""
+        folder = self.store.resolve(table.folder)
+        sought = near.select(table.bucket, table.bucket_key).dropna().distinct()
+        keys = sorted(map(tuple, sought.limit(MAX_SOUGHT_KEYS + 1).collect()))
+        if len(keys) > MAX_SOUGHT_KEYS:
+            return [folder]
+        ranges = self.store.spark.read.parquet(f"{folder}/{_KEY_RANGES}").dropna()
+        return [
+            f"{folder}/{_BUCKET}={bucket}/{file}"
+            for bucket, file, least, greatest in ranges.toLocalIterator()
+            if bisect_left(keys, (bucket, least)) < bisect_right(keys, (bucket, greatest))
+        ]
+
     def _reader(self, table: Table, extra: dict[str, str] | None = None) -> DataFrameReader:
         schema = table.struct
         for name, kind in (extra or {}).items():
@@ -173,14 +201,13 @@ class Release(Snapshot):
     ) -> None:
         """Create a table or take the place of an earlier one.
 
-        With `bucket_by` it is partitioned by a hash of that column, so that it can be read by key.
+        With `bucket_by` it is laid out so that it can be read by that column.
         """
         table = Table(f"{self.folder}/{name}", format, rows.schema.json())
         if bucket_by:
-            buckets = int(self.store.spark.conf.get(BUCKETS_SETTING, str(BUCKETS)))
-            table = replace(table, bucket_by=bucket_by, buckets=buckets)
-            rows = rows.withColumn(_BUCKET, table.bucket).hint("rebalance", _BUCKET)
-        self._save(name, rows, format, bucket_by and _BUCKET)
+            table = self._save_by_key(name, rows, replace(table, bucket_by=bucket_by))
+        else:
+            self._save(name, rows, format)
         self.tables[name] = table
 
     def write_all(self, tables: Mapping[str, DataFrame], format: str = "parquet") -> None:
@@ -240,16 +267,15 @@ class Release(Snapshot):
         if name not in self.tables:
             self.write(name, rows, bucket_by=bucket_by)
             return
+        if len(self.tables[name].patches) >= MAX_PATCHES:
+            self._fold_patches(name)
         table = replace(self.tables[name], key=list(key))
-        if len(table.patches) >= MAX_PATCHES:
-            newest = _newest(self._patch_rows(table), table).orderBy(_BUCKET, *key)
-            table = replace(table, patches=[self._save(f"{name}.folded", newest, table.format)])
         patch = rows.select(*table.struct.names, F.lit(False).alias(_TOMBSTONE))
         if touched is not None:
             tombstones = touched.select(*key, F.lit(True).alias(_TOMBSTONE))
             patch = patch.unionByName(tombstones, allowMissingColumns=True)
         marks = {_PATCH_NO: F.lit(self.number), _BUCKET: table.bucket}
-        folder = self._save(name, patch.withColumns(marks), table.format)
+        folder = self._save(f"{name}.patch", patch.withColumns(marks), table.format)
         self.tables[name] = replace(table, patches=[*table.patches, folder])
 
     def retire(self, *names: str) -> None:
@@ -257,9 +283,40 @@ class Release(Snapshot):
         for name in names:
             self.tables.pop(name, None)
 
-    def _save(self, name: str, rows: DataFrame, format: str, by: str | None = None) -> str:
+    def _fold_patches(self, name: str) -> None:
+        """Make one patch of all; once they outgrow their share, make them part of the base."""
+        table = self.tables[name]
+        base, *patches = (self.store.files.size(self.store.resolve(part)) for part in table.folders)
+        if sum(patches) >= PATCH_SHARE * base:
+            self.write(name, self.read(name), table.format, table.bucket_by)
+        else:
+            newest = _newest(self._patch_rows(table), table).orderBy(_BUCKET, *table.key)
+            folded = self._save(f"{name}.folded", newest, table.format)
+            self.tables[name] = replace(table, patches=[folded])
+
+    def _save_by_key(self, name: str, rows: DataFrame, table: Table) -> Table:
+        """Write sorted buckets. If they come to several files each, note the keys of every file."""
+        settings, folder = self.store.spark.conf, self.store.resolve(table.folder)
+        table = replace(table, buckets=int(settings.get(BUCKETS_SETTING, str(BUCKETS))))
+        # The last sort key lets a hot key spread over several tasks.
+        order = _BUCKET, table.bucket_by, F.xxhash64(*rows.columns)
+        in_order = rows.withColumn(_BUCKET, table.bucket).orderBy(*order)
+        file_rows = settings.get(FILE_ROWS_SETTING, str(FILE_ROWS))
+        self._save(name, in_order, table.format, _BUCKET, maxRecordsPerFile=file_rows)
+
+        written = self._reader(table, {_BUCKET: "integer"}).load(folder)
+        if len(written.inputFiles()) <= 2 * table.buckets:
+            return table
+        extremes = F.min(table.bucket_by).alias("least"), F.max(table.bucket_by).alias("greatest")
+        ranges = written.groupBy(_BUCKET, "_metadata.file_name").agg(*extremes)
+        ranges.write.parquet(f"{folder}/{_KEY_RANGES}")
+        return replace(table, has_key_ranges=True)
+
+    def _save(
+        self, name: str, rows: DataFrame, format: str, by: str | None = None, **options: str
+    ) -> str:
         folder = f"{self.folder}/{name}"
-        writer = rows.write.options(**WRITE_OPTIONS[format])
+        writer = rows.write.options(**WRITE_OPTIONS[format], **options)
         writer.save(self.store.resolve(folder), format, partitionBy=by)
         return folder
 
