@@ -22,7 +22,13 @@ MASTER_TABLE = "All_Admin_Divisions"
 LEVEL_TABLE = "%s_Divisions"
 SUMMARY_TABLE = "Country_Summary"
 TOP_TABLE = "Top_30_Countries"
+
+# The tables that speed up lookups. They are retired whenever the master changes.
 LOOKUP_TABLE = "Divisions_By_Country"
+NAMED_TABLE = "Divisions_By_Name"
+POSTINGS_TABLE = "Name_Grams"
+GRAM_COUNTS_TABLE = "Gram_Counts"
+INDEX_TABLES = (LOOKUP_TABLE, NAMED_TABLE, POSTINGS_TABLE, GRAM_COUNTS_TABLE)
 
 HEADLINE_COUNTRIES = 10
 

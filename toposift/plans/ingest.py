@@ -16,7 +16,7 @@ from toposift.operators.deliveries import (
 )
 from toposift.operators.master import attach_countries, build_divisions, sort_divisions
 from toposift.operators.names import best_name, select_candidates
-from toposift.plans.division_report import LOOKUP_TABLE, MASTER_TABLE
+from toposift.plans.division_report import INDEX_TABLES, MASTER_TABLE
 from toposift.schemas import DUMP_COLUMNS, ESSENTIAL_COLUMNS
 from toposift.sources import readers
 from toposift.sources.lines import read_lines
@@ -80,7 +80,7 @@ def run_delivery_merge(
         delivered = materialize(best_name(select_candidates(release.read(NAMES_TABLE))))
         outcomes = materialize(match_delivered(delivered, release.read(DIVISIONS_TABLE)))
         added = delivered.join(outcomes.where("outcome = 'added'"), "ufi", "left_semi")
-        release.retire(LOOKUP_TABLE)
+        release.retire(*INDEX_TABLES)
         run_together(
             spark,
             lambda: release.append(DIVISIONS_TABLE, added),

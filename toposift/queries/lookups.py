@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from toposift.concurrency import run_together
 from toposift.operators import country_search, division_search, geocoding, indexes, similarity
+from toposift.plans import lookups
 from toposift.plans.division_report import read_report
 from toposift.queries.inputs import Inputs
 
@@ -31,6 +32,26 @@ def search_divisions(spark: SparkSession, folder: str) -> DataFrame:
     return division_search.lookup_divisions(master, requests, division_search.FIRST_HITS)
 
 
+def _answer_requests(data: Inputs, report: str, table: str) -> DataFrame:
+    requests, output = data.path("division_requests"), data.new_output()
+    lookups.run_division_lookups(data.spark, report, requests, output, division_search.FIRST_HITS)
+    return read_report(data.spark, output, table)
+
+
+def search_statuses(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the lookup job, and read back how each search ended and how many hits it was given."""
+    data = Inputs(spark, folder)
+    return _answer_requests(data, data.store_master(), lookups.STATUSES_TABLE)
+
+
+def indexed_search(spark: SparkSession, folder: str) -> DataFrame:
+    """Index the names of the stored master, and find each search's first twenty hits through it."""
+    data = Inputs(spark, folder)
+    report = data.store_master()
+    lookups.write_name_index(spark, report)
+    return _answer_requests(data, report, lookups.HITS_TABLE)
+
+
 def invalid_searches(spark: SparkSession, folder: str) -> DataFrame:
     """The division searches that get no answer because their pattern is invalid."""
     return division_search.invalid_requests(Inputs(spark, folder).table("division_requests"))
