@@ -61,6 +61,19 @@ def _fingerprints(rows: DataFrame, side: str) -> DataFrame:
     return rows.withColumn("digest", digest).groupBy("export_name").agg(fingerprint)
 
 
+def compare_exports(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Each `export_name` among two sets of rows, with its `outcome` and its `rows_before`."""
+    outcome = (
+        F.when(F.isnull("old"), "created")
+        .when(F.isnull("new"), "removed")
+        .when(F.col("old") == F.col("new"), "kept")
+        .otherwise("rewritten")
+    )
+    both = _fingerprints(old, "old").join(_fingerprints(new, "new"), "export_name", "full")
+    rows_before = F.col("old.rows").alias("rows_before")
+    return both.select("export_name", outcome.alias("outcome"), rows_before)
+
+
 def refresh_exports(master: DataFrame, root: str, format: str = "parquet") -> DataFrame:
     """Bring the exports in line with a new master, writing only those that differ.
 
@@ -68,18 +81,8 @@ def refresh_exports(master: DataFrame, root: str, format: str = "parquet") -> Da
     rows read from it before and after.
     """
     spark, rows = master.sparkSession, with_export_name(master)
-    outcome = (
-        F.when(F.isnull("old"), "created")
-        .when(F.isnull("new"), "removed")
-        .when(F.col("old") == F.col("new"), "kept")
-        .otherwise("rewritten")
-    )
     with Store(spark, root).release() as release:
-        old, new = _fingerprints(_export_rows(release), "old"), _fingerprints(rows, "new")
-        compared = old.join(new, "export_name", "full").select(
-            "export_name", outcome.alias("outcome"), F.col("old.rows").alias("rows_before")
-        )
-        outcomes = materialize(compared, "outcomes")
+        outcomes = materialize(compare_exports(_export_rows(release), rows), "outcomes")
         changed = [row.export_name for row in outcomes.where("outcome != 'kept'").collect()]
         release.retire(*[EXPORTS + name for name in changed])
         _add_exports(release, rows.where(F.col("export_name").isin(changed)), format)

@@ -15,6 +15,7 @@ from toposift.operators.names import (
 )
 from toposift.operators.subdivisions import build_subdivisions
 from toposift.plans.division_report import write_master
+from toposift.profiles import LENIENT, Profile
 from toposift.sources import readers
 from toposift.sources.scratch import scratch_path
 from toposift.sources.store import Store
@@ -78,10 +79,11 @@ class Inputs:
     def new_output(self) -> str:
         return scratch_path(self.spark, "output")
 
-    def store_master(self) -> str:
-        """Publish the lenient master and return its folder."""
+    def store_master(self, profile: Profile = LENIENT) -> str:
+        """Publish a master and return its folder."""
+        candidates = usable_names(administrative_names(self.stored_names), profile)
         report = self.new_output()
-        write_master(self.master, report)
+        write_master(attach_countries(best_name(candidates), self.countries), report)
         return report
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from toposift.operators import master, names, subdivisions, summaries
 from toposift.plans import division_report as report
-from toposift.plans import exports
+from toposift.plans import exports, releases
 from toposift.plans.subdivision_report import ALL_TABLE, run_subdivision_report
 from toposift.profiles import LENIENT, STRICT, Profile
 from toposift.queries.inputs import Inputs
@@ -47,6 +47,14 @@ def export_by_country(spark: SparkSession, folder: str) -> DataFrame:
     return exports.read_exports(spark, output)
 
 
+def publish_stored_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the stored strict master's exports at plain paths, and list what lies there."""
+    data = Inputs(spark, folder)
+    output = data.new_output()
+    releases.publish_exports(spark, data.store_master(STRICT), output)
+    return releases.list_exports(spark, output)
+
+
 def export_by_level(spark: SparkSession, folder: str) -> DataFrame:
     """Split the master into one table per level, and read them back by name."""
     data = Inputs(spark, folder)
