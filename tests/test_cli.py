@@ -25,7 +25,10 @@ def test_build_look_up_and_export(spark, run, example, tmp_path, output):
 
     requests = tmp_path / "requests.csv"
     requests.write_text("request_id,req_country,req_level,req_name\n1,bbb,,\n2,,,(\n")
-    run("lookups", output, str(requests), output, "--first", "2")
+    run("index", output)
+    assert run("lookup", output, "--name", "^beta").splitlines() == listed
+    statuses = run("lookups", output, str(requests), output, "--first", "2")
+    assert json.loads(statuses) == {"invalid_pattern": 1, "ok": 1}
     assert Store(spark, output).read("Hits").count() == 2
     assert tuples(Store(spark, output).read("Invalid_Requests")) == [("2", "(")]
 
@@ -53,6 +56,12 @@ def test_report_on_subdivisions_and_resolve_many_queries(spark, run, example, tm
     assert stored.read("Listed_Subdivisions").count() == 3 + 1
 
 
+def test_clean_a_dump_and_compare_two(run, example, output):
+    cleaned = json.loads(run("clean", example.names, example.countries, output))
+    assert cleaned == {"kept": 7, "merged": 0, "quarantined": 1, "repaired": 0}
+    assert run("diff", example.names, example.names, output, "--made-at", "2025-06-01") == "{}\n"
+
+
 def test_run_a_ready_made_query(spark, run, output):
     run("query", sample_folder("sf0.001"), output, "top_designations")
     assert Store(spark, output).read("top_designations").count() == 10

@@ -4,6 +4,7 @@ from datetime import date
 from typing import NamedTuple
 
 from tests.support import dump, moment, name
+from toposift.schemas import DUMP_COLUMNS, ESSENTIAL_COLUMNS, TEXT_COLUMNS
 
 
 class Case(NamedTuple):
@@ -140,7 +141,33 @@ OUTLIERS = {
     )
 }
 
+ORDER = {
+    "country_codes": [("AAA", "Old-Land", None), ("BBB", "OldLand ", None), ("BBB", "?", None)],
+    "admin_names": dump(
+        name(1, "alpha"),
+        name(2, "Zeta"),
+        name(3, None),
+        name(4, "Beta", desig_cd="ADM1H", cc_ft="BBB"),
+        name(5, "Alpha", desig_cd="ADM1", cc_ft="ZZZ"),
+    ),
+}
+
+WORDS = {
+    "admin_names": dump(
+        name(1, "Ló-Lo", lang_cd="spa"),
+        name(1, "lo a", lang_cd="spa", nt="V"),
+        name(2, "Lo", lang_cd="nan", desig_cd="ADM3"),
+        name(3, "?!", lang_cd="spa"),
+        name(4, "Lo", lang_cd="eng", desig_cd="PRSH"),
+    )
+}
+
 CASES = {
+    "search_statuses": Case(
+        LOOKUPS,
+        "status listed",
+        [*(("ok", n) for n in (1, 1, 1, 2, 3, 5)), *[("no_match", 0)] * 3, ("invalid_pattern", 0)],
+    ),
     "lookup_divisions": Case(
         LOOKUPS,
         "filter_country filter_level requests unique_feature_id country_name",
@@ -391,4 +418,119 @@ CASES = {
     "coordinate_repairs": Case(
         OUTLIERS, "ufi repaired_latitude repaired_longitude", [(10, 10, 20)]
     ),
+    "cleaned_master": Case(
+        {
+            "country_codes": [("AAA", "Zedland", None), ("AAA", "NA", None), ("AAA", "Oz", None)],
+            "admin_names": dump(
+                *[at(ufi, 10, 20) for ufi in range(10)],
+                name(-1, "place-0", lat_dd="20", long_dd="10"),
+                name(11, "Place 1", lat_dd="0", long_dd="0"),
+                name(12, "Place 2", lat_dd="50", long_dd="50"),
+                name(13, "Place 3", cc_ft="BBB"),
+            ),
+        },
+        "ufi outcome master_ufi country_name latitude",
+        [
+            (-1, "kept", -1, "Oz", 10),
+            (0, "merged", -1, "Oz", 10),
+            *((ufi, "kept", ufi, "Oz", 10) for ufi in range(1, 10)),
+            (11, "quarantined", None, "Oz", 0),
+            (12, "kept", 12, "Oz", 50),
+            (13, "kept", 13, None, 10),
+        ],
+    ),
+    "combined_gazetteer": Case(
+        {
+            "admin_names": dump(name(1, None), name(2, "Ay"), name(3, "Parish", desig_cd="PRSH")),
+            "locality_names": dump(name(1, "Unused"), name(3, "Park", desig_cd=None)),
+        },
+        "ufi kind in_both full_name",
+        [(1, "division", True, None), (2, "division", False, "Ay"), (3, "locality", False, "Park")],
+    ),
+    "sorted_master": Case(
+        ORDER, "sort_no unique_feature_id", [(1, 4), (2, 2), (3, 1), (4, 3), (5, 4), (6, 5)]
+    ),
+    "country_export_names": Case(
+        ORDER,
+        "country_name master_rows codes export_name sharing_names",
+        [
+            ("?", 1, 1, "_", 1),
+            ("Old-Land", 3, 1, "OldLand", 2),
+            ("OldLand ", 1, 1, "OldLand", 2),
+            (None, 1, 0, None, 0),
+        ],
+    ),
+    "publish_stored_report": Case(
+        ORDER,
+        "path row_count features first_feature_id last_feature_id",
+        [("Country_Exports/OldLand", 4, 4, 2, 4), ("Country_Exports/_", 1, 1, 4, 4)],
+    ),
+    "level_counts": Case(
+        ORDER,
+        "administrative_level features master_rows count_no label_no",
+        [("ADM1", 1, 1, 2, 1), ("ADM1H", 1, 2, 3, 2), ("ADM2", 3, 3, 1, 3)],
+    ),
+    "country_summary": Case(
+        ORDER,
+        "rank_no country_name adm1 adm2 other_levels total",
+        [(1, "Old-Land", 0, 3, 0, 3), (2, "?", 0, 0, 1, 1), (3, "OldLand ", 0, 0, 1, 1)],
+    ),
+    "top_display_values": Case(
+        {"admin_names": dump(*[name(1, "A", display=shown) for shown in [*"yyYN321", "NA", "NA"]])},
+        "stage rank_no display name_rows",
+        [
+            ("administrative", 1, "y", 2),
+            *(("administrative", rank, shown, 1) for rank, shown in enumerate("123N", 2)),
+            ("flagged", 1, "y", 2),
+            ("flagged", 2, "Y", 1),
+        ],
+    ),
+    "name_word_index": Case(
+        WORDS,
+        "word ufi name_rows word_divisions",
+        [("a", 1, 1, 1), ("lo", 1, 2, 2), ("lo", 2, 1, 2)],
+    ),
+    "autocomplete_index": Case(
+        WORDS,
+        "typed_text rank_no ufi matches",
+        [
+            *((typed, ufi, ufi, 2) for typed in ("l", "lo") for ufi in (1, 2)),
+            *((typed, 1, 1, 1) for typed in ("lo ", "lo l", "lo lo")),
+        ],
+    ),
+    "frequent_name_words": Case(
+        WORDS,
+        "lang_cd word language_rows name_rows",
+        [("eng", "lo", 1, 1), ("spa", "a", 2, 1), ("spa", "lo", 2, 2)],
+    ),
+    "check_dump_headers": Case(
+        {
+            "dump_lines": [
+                (1, "full", "\N{BYTE ORDER MARK}" + "\t".join(DUMP_COLUMNS) + "\tz\tz\ta"),
+                (2, "lean", "\t".join(ESSENTIAL_COLUMNS)),
+                (3, "odd", "\t".join(DUMP_COLUMNS).replace("ufi", "UFI")),
+                (4, "lean", ""),
+                (5, "lean", "data"),
+            ]
+        },
+        "column_count missing_columns extra_columns strict_ok lenient_ok data_lines",
+        [
+            (23, "", "a,z", True, True, 0),
+            (14, "display,efctv_dt,fc,rk,term_dt_f,term_dt_n", "", False, True, 1),
+            (20, "ufi", "UFI", False, False, 0),
+        ],
+    ),
+    "column_profile": Case(
+        {"admin_names": dump(*[{"nt": nt} for nt in ("V", "N", "V", "N", "𠊉 ", "", "NA", None)])},
+        "column_name null_rows marker_rows distinct_values max_length top_value top_rows",
+        [
+            ("nt", 1, 2, 3, 2, "N", 2),
+            *((column, 8, 0, 0, None, None, 0) for column in TEXT_COLUMNS if column != "nt"),
+        ],
+    ),
+    "map_grid": Case(
+        {"admin_names": dump(at(1, -0.1, 180), at(2, -0.2, -179.9, desig_cd="ADM1"), at(3, 0, 0))},
+        "zoom cell_row cell_col divisions label_ufi",
+        [(0, -1, -23, 2, 2), (1, -1, -180, 2, 2), (2, -1, -1440, 1, 1), (2, -2, -1440, 1, 2)],
+    ),
 }

@@ -5,6 +5,7 @@ import json
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,7 +14,16 @@ from toposift.functions.patterns import require_valid_pattern
 from toposift.operators import country_search, division_search
 from toposift.operators.master import sort_divisions
 from toposift.operators.subdivisions import build_subdivisions, specific_subdivisions
-from toposift.plans import division_report, exports, ingest, releases, subdivision_report, updates
+from toposift.plans import (
+    cleaning,
+    division_report,
+    exports,
+    ingest,
+    releases,
+    subdivision_report,
+    updates,
+)
+from toposift.plans.lookups import run_division_lookups, search_report, write_name_index
 from toposift.profiles import LENIENT, PROFILES, STRICT
 from toposift.queries.catalog import all_queries
 from toposift.session import build_session
@@ -26,6 +36,7 @@ _PROFILES = {profile.name: profile for profile in PROFILES}
 
 _PATHS = {
     "names": "the names dump: tab-separated text, or a path ending in .parquet",
+    "earlier": "an earlier names dump",
     "countries": "the list of country codes",
     "codes": "the list of first-order subdivision codes",
     "changes": "the feed of edits, as Parquet",
@@ -69,7 +80,10 @@ def subdivisions(spark: SparkSession, args: Arguments) -> None:
 
 def export(spark: SparkSession, args: Arguments) -> None:
     """Split a stored master into one export per country."""
-    if args.changed_only:
+    if args.plain_paths:
+        releases.publish_exports(spark, args.report, args.output)
+        _print_rows(releases.list_exports(spark, args.output).orderBy("path"))
+    elif args.changed_only:
         master = division_report.read_report(spark, args.report)
         _print_rows(exports.refresh_exports(master, args.output, args.format))
     else:
@@ -83,6 +97,12 @@ def refresh(spark: SparkSession, args: Arguments) -> None:
     _print_figures(exports.run_full_refresh(spark, *paths, *options))
 
 
+def clean(spark: SparkSession, args: Arguments) -> None:
+    """Build a master with repaired positions and without duplicates or unplaced divisions."""
+    paths = (args.names, args.countries, args.output)
+    _print_figures(cleaning.run_cleaning(spark, *paths, args.format))
+
+
 def load(spark: SparkSession, args: Arguments) -> None:
     """Build a master from delivered files whose layouts differ."""
     ingest.run_master_from_deliveries(spark, args.deliveries, args.countries, args.output)
@@ -111,28 +131,29 @@ def update(spark: SparkSession, args: Arguments) -> None:
     _print_figures(updates.run_incremental_refresh(spark, *paths))
 
 
+def diff(spark: SparkSession, args: Arguments) -> None:
+    """Turn two whole dumps into a feed of the edits between them."""
+    paths = (args.earlier, args.names, args.output)
+    _print_figures(updates.run_change_derivation(spark, *paths, args.made_at, args.first_id))
+
+
 def index(spark: SparkSession, args: Arguments) -> None:
-    """Partition a copy of a stored master by country, so that a lookup reads only a part."""
+    """Index a stored master by country and by name, so that a lookup reads only a part of it."""
     division_report.write_lookup_table(spark, args.report)
+    write_name_index(spark, args.report)
 
 
 def lookup(spark: SparkSession, args: Arguments) -> None:
     """List the divisions of a stored master by country, level and name."""
-    master = division_report.read_for_lookup(spark, args.report, args.country)
-    hits = division_search.search_divisions(master, args.country, args.level, args.name)
+    hits = search_report(spark, args.report, args.country, args.level, args.name)
     shown = division_search.first_matches(hits, args.first) if args.first else sort_divisions(hits)
     _print_rows(shown.select(*division_search.HIT_COLUMNS))
 
 
 def lookups(spark: SparkSession, args: Arguments) -> None:
-    """Answer a table of division searches, and list those with an invalid pattern."""
-    master = division_report.read_report(spark, args.report)
-    requests = read_table(spark, args.requests)
-    tables = {
-        "Hits": division_search.lookup_divisions(master, requests, args.first),
-        "Invalid_Requests": division_search.invalid_requests(requests),
-    }
-    _publish(spark, args, tables)
+    """Answer a table of division searches, and say of each how it ended."""
+    paths = (args.report, args.requests, args.output)
+    _print_figures(run_division_lookups(spark, *paths, args.first, args.format))
 
 
 def stats(spark: SparkSession, args: Arguments) -> None:
@@ -210,13 +231,20 @@ def build_parser() -> argparse.ArgumentParser:
             help="whether quoted fields hold line breaks; by default the dump is checked for them",
         )
     command(subdivisions, "codes", "countries", "output", formats=True)
-    options = command(export, "report", "output", formats=True)
+    options = command(export, "report", "output", formats=True).add_mutually_exclusive_group()
     options.add_argument("--changed-only", action="store_true", help="keep unchanged exports")
+    options.add_argument(
+        "--plain-paths", action="store_true", help="write CSV to Country_Exports/<name>"
+    )
+    command(clean, "names", "countries", "output", formats=True)
     command(load, "deliveries", "countries", "output")
     command(store, "names", "output")
     command(merge, "names", "deliveries", "countries", "output")
     for run in (update, publish):
         command(run, "names", "changes", "countries", "output")
+    options = command(diff, "earlier", "names", "output")
+    options.add_argument("--made-at", type=datetime.fromisoformat, help="the time of the edits")
+    options.add_argument("--first-id", type=int, default=1, help="the first change_id to give")
 
     command(index, "report")
     single = command(lookup, "report")

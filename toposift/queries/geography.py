@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from toposift.operators import clusters, codes, estimates, hierarchy, maps, outlines
+from toposift.plans import cleaning
 from toposift.queries.inputs import Inputs
 
 
@@ -68,6 +69,15 @@ def duplicate_division_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return clusters.duplicate_clusters(Inputs(spark, folder).divisions)
 
 
+def cleaned_master(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish each place once and at a valid position, and tell what became of every division."""
+    data = Inputs(spark, folder)
+    output = data.new_output()
+    cleaning.run_cleaning(spark, data.path("admin_names"), data.path("country_codes"), output)
+    place = ("full_name", "desig_cd", "cc_ft", "country_name", "latitude", "longitude")
+    return cleaning.read_cleaned(spark, output).select("ufi", "outcome", "master_ufi", *place)
+
+
 def locality_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Localities that lie densely together as settlements, and the isolated ones."""
     return clusters.settlement_clusters(Inputs(spark, folder).gazetteer.where("kind = 'locality'"))

@@ -1,18 +1 @@
-WITH tried AS (
-    SELECT *, radians(repaired_latitude) AS phi, radians(repaired_longitude) AS lam
-    FROM (SELECT ufi, cc_ft, latitude, longitude,
-                 unnest(['swapped', 'latitude_sign', 'longitude_sign']) AS slip,
-                 unnest([longitude, -latitude, latitude]) AS repaired_latitude,
-                 unnest([latitude, longitude, -longitude]) AS repaired_longitude
-          FROM outliers WHERE problem <> 'zero')
-    WHERE abs(repaired_latitude) <= 90 AND abs(repaired_longitude) <= 180
-)
-SELECT ufi, cc_ft, latitude, longitude,
-       round(2 * 6371000 * asin(least(1, sqrt(
-           sin((a.phi - b.phi) / 2) ^ 2
-           + cos(a.phi) * cos(b.phi) * sin((a.lam - b.lam) / 2) ^ 2))))::BIGINT AS distance_m,
-       slip, repaired_latitude, repaired_longitude
-FROM tried a JOIN centres b USING (cc_ft)
-JOIN (SELECT DISTINCT cc_ft, far_m FROM centre_distances) USING (cc_ft)
-WHERE distance_m <= far_m
-QUALIFY row_number() OVER (PARTITION BY ufi ORDER BY distance_m, slip) = 1
+SELECT * FROM repairs
