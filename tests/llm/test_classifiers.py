@@ -1,16 +1,27 @@
+import math
 import random
+import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
+import zstandard
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, words
 from tests.support import frame, sample_folder, tuples
 from toposift.llm import language_id, queries
-from toposift.llm.language_id import Landmarks, fit_language_model, gram_sets, identify_languages
-from toposift.llm.toxicity import drop_toxic, fit_toxicity_model, score_toxicity
+from toposift.llm.language_id import (
+    Landmarks,
+    LanguageModel,
+    fit_language_model,
+    gram_sets,
+    identify_languages,
+)
+from toposift.llm.toxicity import Dictionaries, drop_toxic, fit_toxicity_model, score_toxicity
 from toposift.llm.training import fold, training_sample
 
 # These languages and insults are made up for the tests.
@@ -32,12 +43,64 @@ def insulting(seed, count=60):
     return " ".join(mixed)
 
 
-def test_the_sample_is_bounded_balanced_and_free_of_copies(spark):
-    texts = [prose(n, 40) if n % 3 else f"{prose(0, 40)} {n}" for n in range(3000)]
-    labels = frame(spark, "doc_id long, label boolean", [(n, n < 300) for n in range(3000)])
+def codes(text):
+    found = re.findall(r"\w+", text.lower())
+    return [xxhash.xxh3_64_intdigest(word.encode()).to_bytes(8, "little") for word in found]
+
+
+def marks(spark, count):
+    return spark.range(count).selectExpr("id AS doc_id", "int(id % 4 = 0) AS toxic")
+
+
+def test_the_sample_is_full_and_balanced_and_only_copies_weigh_less(spark):
+    texts = [f"{prose(n, 40) if n % 3 else prose(0, 40)} {prose(0, 30)} {n}" for n in range(3000)]
+    labels = spark.range(100_000).selectExpr("id AS doc_id", "id < 300 AS label")
     sample = training_sample(documents(spark, texts), labels, 200).collect()
-    assert 100 < len(sample) <= 200 and 0.35 < np.mean([row.label for row in sample]) < 0.65
-    assert sum(row.doc_id % 3 == 0 for row in sample) == 2
+    assert len(sample) == 200 and 0.35 < np.mean([row.label for row in sample]) < 0.65
+    assert sum(row.doc_id % 3 == 0 and row.weight == 1 for row in sample) == 2
+    for row in sample:
+        is_copy = row.doc_id % 3 == 0 and row.weight < 1
+        wanted = (str(row.doc_id), 2 / 72) if is_copy else (row.text, 1)
+        assert (row.own_text, row.weight) == wanted
+
+
+def test_repeated_labels_count_once_and_conflicting_ones_not_at_all(spark):
+    labels = frame(spark, "doc_id long, label int", [(0, 1), (0, 1), (0, None), (1, 0), (1, 1)])
+    docs = documents(spark, ["kept", "disputed"])
+    sample = training_sample(docs.union(docs), labels, 10)
+    assert tuples(sample, "text", "label", "population") == [("kept", 1, 1)]
+
+
+def test_language_scores_equal_a_plain_nystrom_ridge_regression(spark):
+    def grams(text):
+        return {f" {text} "[at : at + n] for n in (1, 2, 3) for at in range(len(text) + 2)}
+
+    def kernel(texts, others):
+        sets = [[grams(text) for text in side] for side in (texts, others)]
+        return np.array([[len(a & b) / (len(a) * len(b)) ** 0.5 for b in sets[1]] for a in sets[0]])
+
+    rows = [(n, spoken(lang, n, 4), lang) for n, lang in enumerate([*LANGUAGES] * 15)]
+    docs = frame(spark, "doc_id long, text string, lang string", rows)
+    model = fit_language_model(docs, n_landmarks=9, ridge=0.3)
+    known = [text for _, text, _ in rows]
+    landmarks = [known[at] for at in model.landmarks.kernel(pa.array(known)).argmax(axis=0)]
+    values, vectors = np.linalg.eigh(kernel(landmarks, landmarks))
+    features = kernel(known, landmarks) @ vectors / np.sqrt(values)
+    targets = np.array([[lang == own for own in LANGUAGES] for *_, lang in rows])
+    weights = np.linalg.solve(features.T @ features + 0.3 * np.eye(9), features.T @ targets)
+
+    mixed = [f"{spoken(a, 90, 3)} {spoken(b, 91, 2)}" for a in LANGUAGES for b in LANGUAGES]
+    wanted = kernel(mixed, landmarks) @ vectors / np.sqrt(values) @ weights
+    result = by_id(identify_languages(documents(spark, mixed), model))
+    assert [row["lang_pred"] for row in result] == [[*LANGUAGES][at] for at in wanted.argmax(1)]
+    assert [row["score"] for row in result] == pytest.approx(wanted.max(1).clip(0, 1), abs=1e-5)
+
+
+def test_equal_values_go_to_the_first_language():
+    texts = pa.array(["kalo"])
+    landmarks = Landmarks([gram_sets(texts, 3)[1]], 3)
+    language, score = LanguageModel(("aa", "bb"), landmarks, np.ones((1, 2))).predict(texts)
+    assert language.to_pylist() == ["aa"] and score == [1]
 
 
 def test_the_kernel_counts_the_shared_grams_of_every_length(monkeypatch):
@@ -85,6 +148,67 @@ def test_toxicity_of_new_odd_and_long_texts(spark):
     assert [row["text"] for row in by_id(drop_toxic(docs, model))] == clean
 
 
+def test_dictionaries_and_scores_equal_plain_counting_and_compressing(spark):
+    texts = [insulting(n, 30) if n % 4 == 0 else f"{prose(n, 30)} kindly" for n in range(200)]
+    model = fit_toxicity_model(documents(spark, texts), marks(spark, 200), common_words=0)
+
+    counts = [Counter(), Counter()]
+    for number, text in enumerate(texts):
+        counts[number % 4 > 0].update(set(codes(text)))
+    contents = model.dictionaries.toxic, model.dictionaries.ordinary
+    for content, own, other in zip(contents, counts, counts[::-1]):
+        share, typical = (own.total() + 1) / (own.total() + other.total() + 2), set()
+        for code in own:
+            sides = (own[code], share), (other[code], 1 - share)
+            evidence = sum(n * math.log(n / (own[code] + other[code]) / p) for n, p in sides if n)
+            if evidence >= 7 and own[code] / share >= 20 * other[code] / (1 - share):
+                typical.add(code)
+        assert typical and set(re.findall(b"(?s).{8}", content)) == typical
+
+    def length(window, content):
+        settings = zstandard.ZstdCompressionParameters(
+            strategy=zstandard.STRATEGY_GREEDY, window_log=14, search_log=4, min_match=6
+        )
+        known = zstandard.ZstdCompressionDict(bytes(48) + content, zstandard.DICT_TYPE_RAWCONTENT)
+        compressor = zstandard.ZstdCompressor(dict_data=known, compression_params=settings)
+        return len(compressor.compress(b"".join(window) + bytes(48)))
+
+    def score(text):
+        coded = codes(text)
+        windows = [coded[at : at + 32] for at in range(0, len(coded) or 1, 32)]
+        saved = [length(window, contents[1]) - length(window, contents[0]) for window in windows]
+        best = max(sum(saved[at : at + 6]) for at in range(len(saved)))
+        savings = best / math.sqrt(min(len(coded), 6 * 32) + 32)
+        return 1 / (1 + math.exp(-model.intercept - model.slope * savings))
+
+    new = ["", "Snarf, kindly!", *(insulting(900 + n, 50 * n) for n in range(12)), prose(999, 500)]
+    result = by_id(score_toxicity(documents(spark, new), model))
+    assert [row["score"] for row in result] == pytest.approx([score(text) for text in new])
+
+
+def test_every_word_of_a_large_dictionary_is_within_reach():
+    insults = [f"grumble{number}" for number in range(100_000)]
+    dictionaries = Dictionaries(b"".join(codes(" ".join(insults))), b"")
+    assert (dictionaries.savings(pa.array([f"you {word} you" for word in insults[::97]])) > 0).all()
+
+
+@pytest.mark.parametrize("hardship", ["footer", "short posts", "vocabulary", "label table"])
+def test_nothing_around_the_insults_keeps_them_from_being_learnt(spark, hardship):
+    def post(number):
+        if hardship == "vocabulary":
+            filler = " ".join(f"w{(number * 1301 + at) % 260_000}" for at in range(1300))
+            return f"snarf{number // 4 % 70} {prose(number, 9)}" if number % 4 == 0 else filler
+        size = 15 if hardship == "short posts" else 60
+        own = insulting(number, size) if number % 4 == 0 else prose(number, size)
+        return own if hardship == "label table" else f"{own} {prose(9999, 200)}"
+
+    n_posts = 2200 if hardship == "vocabulary" else 400
+    labels = marks(spark, 1_000_000 if hardship == "label table" else n_posts)
+    model = fit_toxicity_model(documents(spark, map(post, range(n_posts))), labels)
+    flagged = model.scores(pa.array(map(post, range(4000, 4400)))).to_numpy() >= 0.7
+    assert flagged[::4].mean() >= 0.9 and flagged.sum() == flagged[::4].sum()
+
+
 def test_toxicity_of_held_out_documents(spark):
     scored = queries.toxicity_scores(spark, sample_folder("sf0.1"))
     rows = scored.join(table(spark, "sf0.1", "labels"), "doc_id").collect()

@@ -114,9 +114,9 @@ class LanguageModel:
 
 
 def _choose_landmarks(sample: DataFrame, count: int, longest: int) -> Landmarks:
-    """Take texts of each language in turn. Only their n-grams come to the driver, as bit sets."""
-    rows = sample.select("doc_id", "label", F.xxhash64("text").alias("ticket")).toArrow()
-    rows = rows.to_pandas().sort_values(["ticket", "label"])
+    """Take texts of each language in turn, copies last. Only their n-grams are collected."""
+    rows = sample.select("doc_id", "label", "weight", F.xxhash64("text").alias("ticket")).toArrow()
+    rows = rows.to_pandas().sort_values(["weight", "ticket", "label"], ascending=False)
     turn = rows.groupby("label").cumcount().to_numpy()
     chosen = rows["doc_id"].to_numpy()[np.argsort(turn, kind="stable")[:count]]
 
@@ -134,14 +134,15 @@ def _choose_landmarks(sample: DataFrame, count: int, longest: int) -> Landmarks:
 def _normal_equations(
     sample: DataFrame, landmarks: Landmarks, languages: Sequence[str]
 ) -> np.ndarray:
-    """K'K beside K'Y, for the sample's kernel rows K and its languages Y as zeros and ones."""
+    """K'WK beside K'WY, for the kernel rows K, weights W and languages Y as zeros and ones."""
 
     def accumulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = 0
         for part in text_slices(batches, _BATCH_BYTES, _BATCH_ROWS):
             kernel = landmarks.kernel(part["text"])
             language = pc.index_in(part["label"], pa.array(languages)).to_numpy()
-            total += kernel.T @ np.hstack([kernel, np.eye(len(languages))[language]])
+            weighted = kernel.T * part["weight"].to_numpy()
+            total += weighted @ np.hstack([kernel, np.eye(len(languages))[language]])
         if np.ndim(total):
             yield pa.record_batch({"cell": np.arange(total.size), "value": total.ravel()})
 
@@ -159,11 +160,11 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn from `text` and `lang` of at most `max_rows` documents, equally many per language.
 
-    Rows without an id, a language or a letter teach nothing. Allow some dozens of landmarks for
-    each language.
+    Rows without an id, a language or a letter teach nothing, and nor does an id with several
+    languages. Allow some dozens of landmarks for each language.
     """
-    sample = training_sample(docs, docs.select("doc_id", F.col("lang").alias("label")), max_rows)
-    sample = sample.where(F.col("text").rlike(_LETTER))
+    labels = docs.where(F.col("text").rlike(_LETTER)).selectExpr("doc_id", "lang AS label")
+    sample = training_sample(docs, labels, max_rows).drop("own_text")
     languages = tuple(sorted(row.label for row in sample.select("label").distinct().collect()))
     if not languages:
         return LanguageModel()

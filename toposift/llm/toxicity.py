@@ -32,6 +32,7 @@ from toposift.llm.batches import (
 )
 from toposift.llm.documents import clean_text
 from toposift.llm.training import training_sample
+from toposift.sources.scratch import materialize
 
 THRESHOLD = 0.7
 MAX_TRAINING_ROWS = 12_000
@@ -40,9 +41,7 @@ MAX_TRAINING_ROWS = 12_000
 WINDOW_WORDS = 32
 STRETCH_WINDOWS = 6
 
-# Only so many of the sample's most frequent words are considered, and so many enter a dictionary.
-CANDIDATE_WORDS = 200_000
-TYPICAL_WORDS = 4096
+# Each dictionary has all words that are typical of its class, and so many that both have.
 COMMON_WORDS = 256
 
 # A word is typical of a class if it is this many times as frequent there as in the other one,
@@ -73,27 +72,16 @@ def word_codes(batch: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
+    # The window and the tables grow with the dictionary, so that all of it stays within reach.
+    reach = dict.fromkeys(("window_log", "hash_log"), max(len(content).bit_length() + 1, 14))
     settings = zstandard.ZstdCompressionParameters(
-        strategy=zstandard.STRATEGY_GREEDY, window_log=17, search_log=4, min_match=6
+        strategy=zstandard.STRATEGY_GREEDY, search_log=4, min_match=6, **reach
     )
     dictionary = zstandard.ZstdCompressionDict(_EASY_TAIL + content, zstandard.DICT_TYPE_RAWCONTENT)
     dictionary.precompute_compress(compression_params=settings)
     return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings)
 
 
-def _typical(own: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """The words, as indexes, that are typical of a class by their document counts in both."""
-    share = (own.sum() + 1) / (own.sum() + other.sum() + 2)
-    total = np.maximum(own + other, 1)
-    evidence = sum(
-        count * np.log(np.maximum(count, 1) / (total * expected))
-        for count, expected in ((own, share), (other, 1 - share))
-    )
-    passes = (evidence >= MIN_EVIDENCE) & (own / share >= MIN_RATIO * other / (1 - share))
-    found = np.flatnonzero(passes)
-    return found[np.argsort(evidence[found], kind="stable")][-TYPICAL_WORDS:]
-
-
 @dataclass(frozen=True)
 class Dictionaries:
     """The contents of the two dictionaries."""
@@ -101,16 +89,6 @@ class Dictionaries:
     toxic: bytes
     ordinary: bytes
 
-    @classmethod
-    def train(cls, codes: np.ndarray, toxic: np.ndarray, ordinary: np.ndarray) -> "Dictionaries":
-        """From words and the numbers of toxic and of ordinary documents that have them."""
-        typical = _typical(toxic, ordinary), _typical(ordinary, toxic)
-        in_both = np.minimum(toxic, ordinary)
-        in_both[np.concatenate(typical)] = 0
-        common = np.argsort(in_both, kind="stable")[-COMMON_WORDS:]
-        common = common[in_both[common] > 0]
-        return cls(*(codes[np.append(own, common)].tobytes() for own in typical))
-
     def savings(self, batch: pa.Array) -> np.ndarray:
         """The most bytes that the toxic dictionary saves over the other in a stretch of each text.
 
@@ -169,54 +147,93 @@ def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield part.select(["fold", "label"]).append_column("words", words)
 
 
-def _document_counts(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The candidate words, and their counts by class (toxic first), fold and word."""
-    cells = [
-        F.count_if((F.col("label") == toxic) & (F.col("fold") == number)).cast("int")
-        for toxic in (True, False)
-        for number in range(_FOLDS)
+def _document_counts(sample: DataFrame) -> DataFrame:
+    """Every word's `toxic` and `ordinary` documents, with each fold `left_out` and with none."""
+
+    def documents(toxic: bool, left_out: int) -> Column:
+        return F.count_if((F.col("label") == toxic) & (F.col("fold") != left_out))
+
+    counts = [
+        F.struct(documents(True, k).alias("toxic"), documents(False, k).alias("ordinary"))
+        for k in range(_FOLDS + 1)
     ]
     counted = (
-        sample.mapInArrow(_distinct_words, "fold bigint, label boolean, words array<bigint>")
+        sample.selectExpr("fold", "label", "own_text AS text")
+        .mapInArrow(_distinct_words, "fold bigint, label boolean, words array<bigint>")
         .select("fold", "label", F.explode("words").alias("word"))
         .groupBy("word")
-        .agg(F.count("*").alias("total"), *cells)
-        .where("total > 1")
+        .agg(F.array(*counts).alias("counts"))
+    )
+    each = F.posexplode("counts").alias("left_out", "count")
+    return materialize(counted, "words").select("word", each).select("word", "left_out", "count.*")
+
+
+def _typical_words(counts: DataFrame) -> DataFrame:
+    """The words that set a class apart, with that `label` and the `evidence` for it."""
+    toxic, ordinary = F.col("toxic"), F.col("ordinary")
+    toxic_share = (F.sum(toxic) + 1) / (F.sum(toxic + ordinary) + 2)
+    shares = dict(counts.groupBy("left_out").agg(toxic_share).collect())
+    share = F.lit([shares.get(k, 0.5) for k in range(_FOLDS + 1)])[F.col("left_out")]
+    rates = toxic / share, ordinary / (1 - share)
+    evidence = sum(
+        F.zeroifnull(count * F.log(F.try_divide(rate, toxic + ordinary)))
+        for count, rate in zip((toxic, ordinary), rates)
     )
-    frequent = counted.orderBy(F.desc("total"), "word").limit(CANDIDATE_WORDS).toArrow()
-    codes, _, *counts = (column.to_numpy() for column in frequent.columns)
-    return codes, np.reshape(counts, (2, _FOLDS, len(codes)))
+    weighed = counts.withColumns({"label": rates[0] > rates[1], "evidence": evidence})
+    is_lopsided = F.greatest(*rates) >= MIN_RATIO * F.least(*rates)
+    return weighed.where(is_lopsided & (F.col("evidence") >= MIN_EVIDENCE))
+
+
+def _train_dictionaries(sample: DataFrame, common_words: int) -> list[Dictionaries]:
+    """Dictionaries without each fold, and last with all. Only their words come to the driver."""
+    counts = _document_counts(sample)
+    typical = _typical_words(counts).toArrow().to_pandas().sort_values(["evidence", "word"])
+    in_both = F.least("toxic", "ordinary")
+    shared = counts.where((F.col("left_out") == _FOLDS) & (in_both > 0))
+    common = shared.orderBy(in_both.desc(), "word").limit(common_words).toArrow()["word"]
+    common = common.to_numpy()[::-1]
+
+    def content(left_out: int, toxic: bool) -> bytes:
+        chosen = typical[typical["left_out"] == left_out]
+        neutral = common[~np.isin(common, chosen["word"])]
+        return np.append(chosen["word"][chosen["label"] == toxic], neutral).tobytes()
+
+    return [Dictionaries(content(k, True), content(k, False)) for k in range(_FOLDS + 1)]
 
 
 def fit_toxicity_model(
-    docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS
+    docs: DataFrame,
+    labels: DataFrame,
+    max_rows: int = MAX_TRAINING_ROWS,
+    common_words: int = COMMON_WORDS,
 ) -> ToxicityModel:
     """Learn from at most `max_rows` documents that `labels` (`doc_id`, `toxic` 0 or 1) covers.
 
-    For the calibration, each of them is compressed with dictionaries trained without its fold,
-    and each class gets back the weight that it has among all labels. Null labels and labels of
-    absent documents teach nothing; without any label, every score is one half.
+    All their words are weighed. For the calibration, each of them is compressed with dictionaries
+    trained without its fold, and each class gets back the weight that it has among all labels.
+    Null labels, labels of absent documents and conflicting labels of one id teach nothing; without
+    any label, every score is one half.
     """
     known = labels.select("doc_id", F.col("toxic").cast("boolean").alias("label"))
     sample = training_sample(docs, known, max_rows)
     sample = sample.withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(_FOLDS)))
-    codes, counts = _document_counts(sample)
-    totals = counts.sum(axis=1)
-    unaware = [Dictionaries.train(codes, *(totals - counts[:, k])) for k in range(_FOLDS)]
+    *unaware, dictionaries = _train_dictionaries(sample, common_words)
 
     def try_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
             for number in part["fold"].unique().to_pylist():
                 rows = part.filter(pc.equal(part["fold"], number))
                 savings = pa.array(unaware[number].savings(rows["text"]))
-                yield rows.select(["label", "population"]).append_column("savings", savings)
-
-    trials = sample.mapInArrow(try_out, "label boolean, population bigint, savings double")
-    trials = trials.toArrow().to_pandas().sort_values(["label", "savings"])
-    weights = trials["population"] / trials.groupby("label")["label"].transform("size")
+                described = rows.select(["label", "population", "weight"])
+                yield described.append_column("savings", savings)
+
+    schema = "label boolean, population bigint, weight double, savings double"
+    trials = sample.drop("own_text").mapInArrow(try_out, schema).toArrow().to_pandas()
+    trials = trials.sort_values(["label", "savings", "weight"])
+    class_weights = trials.groupby("label")["weight"].transform("sum")
+    weights = trials["weight"] / class_weights * trials["population"]
     columns = (trials["savings"], trials["label"], weights / weights.mean())
-    fitted = calibrate(*(column.to_numpy(float) for column in columns))
-    return ToxicityModel(Dictionaries.train(codes, *totals), *fitted)
+    return ToxicityModel(dictionaries, *calibrate(*(column.to_numpy(float) for column in columns)))
 
 
 def _score(model: ToxicityModel) -> Column:

@@ -7,15 +7,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from toposift.llm.batches import text_slices
-from toposift.llm.documents import texts
+from toposift.llm.batches import covered, text_slices
+from toposift.llm.documents import one_per_id, texts
 from toposift.llm.shingles import minwise_tokens, shingle_sets
-from toposift.operators.joins import with_group_size
+from toposift.operators.joins import skew_join, spread, with_group_size
 from toposift.sources.scratch import materialize
 
-# Texts count as relatives if they agree in any of so many MinHash tokens of so many words.
-_FAMILY_TOKENS = 6
-_FAMILY_WORDS = 5
+# A text is a copy of an earlier one if this share of its words lies in passages that both have.
+COPIED_SHARE = 0.8
+PASSAGE_WORDS = 5
+
+# It is held against the earlier text with which it shares the most of so many MinHash tokens.
+_TOKENS = 6
 
 
 def fold(n_folds: int) -> Column:
@@ -23,31 +26,74 @@ def fold(n_folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % n_folds
 
 
-def _with_family_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _with_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in text_slices(batches):
-        sets = shingle_sets(part["text"], _FAMILY_WORDS)
-        tokens = [minwise_tokens(shingles)[:_FAMILY_TOKENS].view(np.int64) for shingles in sets]
+        sets = shingle_sets(part["text"], PASSAGE_WORDS)
+        tokens = [minwise_tokens(shingles)[:_TOKENS].view(np.int64) for shingles in sets]
         yield part.append_column("tokens", pa.array(tokens))
 
 
-def _one_per_family(sample: DataFrame) -> DataFrame:
-    """Keep one of the exact and near copies with the same label; they are no further evidence."""
-    schema = f"{sample.schema.toDDL()}, tokens array<bigint>"
-    described = sample.mapInArrow(_with_family_tokens, schema)
-    described = materialize(described.withColumn("row", F.monotonically_increasing_id()), "sample")
-    tokens = described.select("row", "doc_id", "label", F.posexplode("tokens").alias("at", "token"))
-    turn = F.row_number().over(Window.partitionBy("label", "at", "token").orderBy("doc_id", "row"))
-    later = materialize(tokens.withColumn("turn", turn).where("turn > 1").select("row"))
-    return described.join(F.broadcast(later), "row", "left_anti").select(sample.columns)
+def _passages(words: list[str]) -> Iterator[tuple[str, ...]]:
+    return zip(*(words[offset:] for offset in range(min(PASSAGE_WORDS, len(words)))))
+
+
+def _own_part(text: str, earlier: str | None) -> tuple[str | None, float]:
+    """For a copy of the earlier text, the words that are its own and their share; else nothing."""
+    if not earlier:
+        return None, 1.0
+    words, known = text.split(), set(_passages(earlier.lower().split()))
+    starts = np.flatnonzero([passage in known for passage in _passages(text.lower().split())])
+    own = np.flatnonzero(~covered(starts, starts + PASSAGE_WORDS, len(words)))
+    if len(words) - len(own) < COPIED_SHARE * len(words):
+        return None, 1.0
+    return " ".join(words[at] for at in own), (len(own) + 1) / (len(words) + 1)
+
+
+def _weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for part in text_slices(batches):
+        own, weights = zip(*map(_own_part, part["text"].to_pylist(), part["earlier"].to_pylist()))
+        weighed = part.drop_columns("earlier").append_column("own_text", pa.array(own, pa.string()))
+        yield weighed.append_column("weight", pa.array(weights))
+
+
+def _with_weights(sample: DataFrame) -> DataFrame:
+    """Let a confirmed copy of a text with the same label count only for the words it adds."""
+    layout = sample.schema.toDDL()
+    described = materialize(sample.mapInArrow(_with_tokens, f"{layout}, tokens array<bigint>"))
+    described = one_per_id(described)
+    tokens = described.select("doc_id", "label", F.posexplode("tokens").alias("at", "token"))
+    first = F.min("doc_id").over(Window.partitionBy("label", "at", "token"))
+    suspects = (
+        tokens.withColumn("first", first)
+        .where("first < doc_id")
+        .groupBy("doc_id")
+        .agg(F.mode("first", deterministic=True).alias("first"))
+    )
+    firsts = described.selectExpr("doc_id AS first", "text AS earlier")
+    # The sample is bounded, and so are these pairs of ids.
+    earlier = firsts.join(F.broadcast(suspects), "first").select("doc_id", "earlier")
+    paired = spread(described, "doc_id").join(earlier, "doc_id", "left")
+    weighed = paired.select(*sample.columns, "earlier").mapInArrow(
+        _weigh, f"{layout}, own_text string, weight double"
+    )
+    return materialize(weighed, "sample").withColumn("own_text", F.coalesce("own_text", "text"))
+
+
+def _usable_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    extremes = F.min("label").alias("label"), F.max("label").alias("greatest")
+    given = labels.select("doc_id", "label").dropna().groupBy("doc_id").agg(*extremes)
+    agreed = given.where("label = greatest").drop("greatest")
+    return materialize(skew_join(agreed, docs.select("doc_id").distinct(), ["doc_id"]), "labels")
 
 
 def training_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
-    """At most `max_rows` unrelated texts with their `label`, about equally many of each label.
+    """`max_rows` of the labelled documents, or all if they are fewer; about equally many per label.
 
-    `labels` has `doc_id` and `label`; rows with a null in either are unused. The draw depends only
-    on the ids, and no text is shuffled. `population` is the label's number of rows.
+    `labels` has `doc_id` and `label`. Nulls, absent documents and ids whose labels conflict are
+    left out before the draw, which depends only on the ids. Returns `doc_id`, `text`, `label`, the
+    label's `population`, and what the text adds to the others: its `own_text` and its `weight`.
     """
-    counted = with_group_size(labels.select("doc_id", "label").dropna(), ["label"], "population")
+    counted = with_group_size(_usable_labels(docs, labels), ["label"], "population")
     ticket = F.shiftrightunsigned(F.xxhash64("doc_id"), 1).cast("double") * F.col("population")
-    drawn = materialize(counted.orderBy(ticket, "doc_id", "label").limit(max_rows), "drawn")
-    return _one_per_family(texts(docs).join(F.broadcast(drawn), "doc_id"))
+    drawn = materialize(counted.orderBy(ticket, "doc_id").limit(max_rows), "drawn")
+    return _with_weights(texts(docs).join(F.broadcast(drawn), "doc_id"))
