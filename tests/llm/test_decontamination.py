@@ -4,8 +4,14 @@ from itertools import combinations
 import pytest
 
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, words
-from tests.support import frame, tuples
-from toposift.llm.decontamination import OverlapRule, benchmark_overlaps, mark_contaminated
+from tests.support import frame, rows_joined, tuples
+from toposift.llm import decontamination
+from toposift.llm.decontamination import (
+    OverlapRule,
+    benchmark_overlaps,
+    drop_contaminated,
+    mark_contaminated,
+)
 
 
 def benchmark(spark, texts):
@@ -16,13 +22,15 @@ def changed(original, positions):
     return " ".join("other" if at in positions else word for at, word in enumerate(original))
 
 
-def overlapping_starts(text, item):
+def overlaps(text, item):
     """Every alignment with thirteen words within two substitutions, or with the whole item."""
+    size, allowed = (13, 2) if len(item) >= 13 else (len(item), 0)
     for start in range(-len(item), len(text)):
-        wrong = [not 0 <= at < len(text) or text[at] != w for at, w in enumerate(item, start)]
-        windows = (sum(wrong[at : at + 13]) for at in range(len(item) - 12))
-        if len(item) >= 8 and (not any(wrong) or min(windows, default=13) <= 2):
-            yield start
+        equal = {at for at, w in enumerate(item, start) if 0 <= at < len(text) and text[at] == w}
+        firsts = range(start, start + len(item) - size + 1)
+        windows = [equal.intersection(range(first, first + size)) for first in firsts]
+        if found := set().union(*(own for own in windows if len(own) >= size - allowed)):
+            yield start, found
 
 
 def test_no_placement_of_two_substitutions_escapes_and_three_do(spark):
@@ -33,21 +41,49 @@ def test_no_placement_of_two_substitutions_escapes_and_three_do(spark):
     assert [row["contaminated"] for row in marks] == [len(at) == 2 for at in cases]
 
 
-def test_overlaps_equal_trying_every_alignment(spark):
+@pytest.mark.parametrize(("crowded", "broadcast_rows"), [(64, 10**6), (1, 10**6), (0, 0)])
+def test_overlaps_equal_trying_every_alignment(spark, monkeypatch, crowded, broadcast_rows):
+    monkeypatch.setattr(decontamination, "CROWDED_CONTEXTS", crowded)
+    monkeypatch.setattr("toposift.llm.documents.BROADCAST_ROWS", broadcast_rows)
     draw = random.Random(4)
-    items = [draw.choices("ab", k=size) for size in (5, 8, 11, 13, 20, 31)]
+    items = [draw.choices("ab", k=size) for size in (5, 8, 11, 13, 20, 31, 7)]
     texts = [draw.choices("ab", k=draw.randint(0, 60)) for _ in range(60)]
-    wanted = [
-        (doc_id, item_id, start)
-        for doc_id, text in enumerate(texts)
-        for item_id, item in enumerate(items)
-        for start in overlapping_starts(text, item)
-    ]
-    found = benchmark_overlaps(
-        documents(spark, map(" ".join, texts)), benchmark(spark, map(" ".join, items))
-    )
+    wanted, marked = [], [set() for _ in texts]
+    for doc_id, text in enumerate(texts):
+        for item_id, item in enumerate(items):
+            for start, found in overlaps(text, item):
+                wanted.append((doc_id, item_id, start, len(item) < 13, len(found)))
+                marked[doc_id] |= found
+    tables = documents(spark, map(" ".join, texts)), benchmark(spark, map(" ".join, items))
     assert len(wanted) > 100
-    assert tuples(found, "doc_id", "item_id", "start_word") == wanted
+    assert tuples(benchmark_overlaps(*tables)) == wanted
+    marks = tuples(mark_contaminated(*tables), "doc_id", "overlap_words")
+    assert marks == list(enumerate(map(len, marked)))
+
+
+def test_short_items_and_scripts_without_spaces(spark):
+    chinese = "下列关于细胞结构和功能的叙述中，哪一项是正确的？请说明理由"
+    items = benchmark(spark, [chinese, "What is the capital of old Zedland?", "Yes", "これは何か"])
+    texts = [f"前言{chinese[:7]}花{chinese[8:]}后记", "so what is the capital of old zedland then"]
+    texts += ["What is the capital of new Zedland?", "Well, yes.", "さてこれは何かな"]
+    assert tuples(mark_contaminated(documents(spark, texts), items)) == [
+        (0, True, 0, 26, False),
+        (1, True, 1, 7, True),
+        (2, False, None, 0, False),
+        (3, False, None, 0, True),
+        (4, True, 3, 5, True),
+    ]
+    strict = drop_contaminated(documents(spark, texts), items, OverlapRule(min_words=1))
+    assert tuples(strict, "doc_id") == [(2,)]
+
+
+@pytest.mark.parametrize("stem_words", [8, 12])
+def test_a_shared_phrase_does_not_pair_every_document_with_every_item(spark, stem_words):
+    texts = [prose(0, stem_words) + f" own{n}" * 9 for n in range(999)]
+    marks = mark_contaminated(documents(spark, texts[:500]), benchmark(spark, texts[499:]))
+    assert sum(row.contaminated for row in marks.collect()) == (500 if stem_words >= 11 else 1)
+    # Pairing on the phrase's seeds would give at least twice 500 times 500 rows.
+    assert 500 < rows_joined(marks, "doc_id") < 500 * 200
 
 
 @pytest.mark.parametrize("broadcast_rows", [0, 10**6])
@@ -57,17 +93,21 @@ def test_case_punctuation_odd_rows_and_long_texts(spark, monkeypatch, broadcast_
     texts = [f"{prose(6, 100_000)} {item}", item.upper().replace(" ", ",\n"), *ODD_TEXTS]
     items = benchmark(spark, [None, "", "x", item, item])
     marks = tuples(mark_contaminated(documents(spark, texts), items))
-    assert marks[:2] == [(0, True, 1, 30), (1, True, 1, 30)]
-    assert marks[2:] == [(doc_id, False, 0, 0) for doc_id in range(2, len(texts))]
+    assert marks[:2] == [(0, True, 3, 30, False), (1, True, 3, 30, False)]
+    assert marks[2:] == [(no, False, None, 0, texts[no] == "x") for no in range(2, len(texts))]
+
+
+def test_a_very_long_item_within_a_very_long_text(spark):
+    item = prose(7, 15_000)
+    marks = mark_contaminated(documents(spark, [f"first {item} last"]), benchmark(spark, [item]))
+    assert tuples(marks) == [(0, True, 0, 15_000, False)]
 
 
 def test_an_empty_benchmark_marks_nothing(spark):
     marks = mark_contaminated(documents(spark, [prose(1, 40)]), benchmark(spark, []))
-    assert tuples(marks) == [(0, False, 0, 0)]
+    assert tuples(marks) == [(0, False, None, 0, False)]
 
 
 def test_masks_that_could_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="miss substitutions"):
         OverlapRule(masks=("11111",))
-    with pytest.raises(ValueError, match="no mask fits"):
-        OverlapRule(min_words=5)

@@ -1,25 +1,40 @@
 """Benchmark passages in training texts, found by spaced seeds in built-in Spark functions only.
 
-A mask such as `1011111` hashes the words under its ones and ignores the others. Texts and
-benchmark items meet on these hashes, and every alignment that a hit suggests is checked word by
-word. The masks are such that no placement of the allowed substitutions escapes all of them.
+A mask such as `1011111` hashes the words under its ones and ignores the others. The masks are such
+that no placement of the allowed substitutions escapes all of them. Texts meet the benchmark on
+these seeds, and the words around each hit are verified at once, in the one pass over the texts.
+
+Shared phrases never pair every document with every item. The benchmark is indexed by the distinct
+*contexts* of its seeds, with the items as their members. A seed with many contexts is *crowded*,
+and is joined through heavier masks instead: those that ignore nothing but the substitutions, so
+that whatever meets is an overlap.
 """
 
+import json
 from dataclasses import dataclass
 from itertools import combinations
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from toposift.llm.documents import as_lookup, is_few, one_per_id, only, unique_texts, without
-from toposift.operators.joins import skew_join
+from toposift.llm.documents import as_lookup, is_few, one_per_id, texts, unique_texts, without
+from toposift.operators.joins import skew_join, spread
 from toposift.sources.scratch import materialize
 
-_WORD = r"[\p{L}\p{M}\p{N}]+"
+# Thai, Lao, Burmese, Khmer, Chinese and Japanese are written without spaces.
+_UNSPACED = (
+    r"\x{0E00}-\x{0EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{2E80}-\x{9FFF}\x{F900}-\x{FAFF}"
+    r"\x{FF66}-\x{FF9F}\x{20000}-\x{3FFFF}"
+)
+_WORD = r"[a-z[\p{L}\p{M}\p{N}&&[^" + _UNSPACED + r"]]]+|[\p{L}\p{N}]\p{M}*"
 
 # The filter for a benchmark too large to broadcast has at most so many 64-bit cells.
 FILTER_CELLS = 1 << 21
 
+# A seed with more contexts than this is crowded. The result does not depend on it.
+CROWDED_CONTEXTS = 64
+
 
 def _offsets(mask: str) -> list[int]:
     return [offset for offset, sign in enumerate(mask) if sign == "1"]
@@ -29,14 +44,15 @@ def _offsets(mask: str) -> list[int]:
 class OverlapRule:
     """An overlap is `window` consecutive words of an item, at most `substitutions` of them changed.
 
-    A shorter item overlaps only where it stands whole and unchanged. One of fewer than `min_words`
-    words overlaps nothing, as any text may hold it by chance. Masks that could miss an overlap
-    are refused. The default ones look at six words; a gapless seed could look at only four.
+    A shorter item overlaps where it stands whole and unchanged. That is always reported, but counts
+    as contamination only from `min_words` on, as any text may hold a word or two by chance. Masks
+    that could miss an overlap are refused. The default ones look at six words; a gapless seed could
+    look at only four.
     """
 
     window: int = 13
     substitutions: int = 2
-    min_words: int = 8
+    min_words: int = 4
     masks: tuple[str, ...] = ("1011111", "1110001101")
 
     def __post_init__(self) -> None:
@@ -48,98 +64,162 @@ class OverlapRule:
         for changed in combinations(range(self.window), self.substitutions):
             if not any(placement.isdisjoint(changed) for placement in placements):
                 raise ValueError(f"the masks miss substitutions at the positions {changed}")
-        if min(map(len, self.masks)) > self.min_words:
-            raise ValueError(f"no mask fits an item of {self.min_words} words")
+
+    @property
+    def reach(self) -> int:
+        """How many words before a seed a window that holds it can start."""
+        return self.window - min(map(len, self.masks))
+
+    @property
+    def context_words(self) -> int:
+        return self.reach + self.window
+
+    def opening_mask(self, n_words: int) -> str:
+        """The one mask by which an item shorter than the window is found, at its first word."""
+        return min(*self.masks, "1" * n_words, key=len)
+
+    def heavy_masks(self, mask: str) -> list[list[bool]]:
+        """Over a context: each least choice of words that holds the seed and makes an overlap."""
+        seed = {self.reach + offset for offset in _offsets(mask)}
+        starts = range(self.reach + len(mask) - self.window, self.reach + 1)
+        windows = [frozenset(range(start, start + self.window)) for start in starts]
+        choices = {
+            window.difference(changed)
+            for window in windows
+            for changed in combinations(window - seed, self.substitutions)
+        }
+        ends = range(self.reach + len(mask), self.context_words)
+        choices.update(frozenset(range(self.reach, end)) for end in ends)
+        return sorted([at in choice for at in range(self.context_words)] for choice in choices)
 
 
 DEFAULT_RULE = OverlapRule()
 
 
-def _words() -> Column:
-    return F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0).alias("words")
+class _Index(NamedTuple):
+    """The masks in use, the crowded seeds if any, and every place of a context in an item."""
+
+    masks: list[str]
+    crowded: DataFrame | None
+    places: DataFrame
 
 
-def _seeds(rows: DataFrame, rule: OverlapRule) -> DataFrame:
-    """One row per `position` in `words` and mask that fits there, with the hash as `seed`."""
-    position, size = F.col("position"), F.size("words")
+def _words(rule: OverlapRule) -> Column:
+    """The words between empty ones, so that every seed has a full context."""
+    words = F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0)
+    before, after = (F.array_repeat(F.lit(""), count) for count in (rule.reach, rule.window))
+    return F.concat(before, words, after).alias("words")
+
+
+def _seeds(rows: DataFrame, masks: list[str], rule: OverlapRule) -> DataFrame:
+    """One row per `position` in `words` and number of a `mask`, with the hash as `seed`."""
+    first = F.col("position") + rule.reach
     hashes = [
-        F.when(
-            position + len(mask) <= size,
-            F.xxhash64(F.lit(number), *[F.get("words", position + at) for at in _offsets(mask)]),
-        )
-        for number, mask in enumerate(rule.masks)
+        F.xxhash64(F.lit(number), *[F.get("words", first + at) for at in _offsets(mask)])
+        for number, mask in enumerate(masks)
     ]
-    positions = F.sequence(F.lit(0), F.greatest(size - min(map(len, rule.masks)), F.lit(0)))
-    placed = rows.withColumn("position", F.explode(positions))
-    seeded = placed.withColumn("seed", F.explode(F.array(*hashes)))
-    return seeded.drop("words").dropna(subset="seed")
+    last = F.size("words") - rule.context_words - min(map(len, masks))
+    positions = F.explode(F.sequence(F.lit(0), F.greatest(last, F.lit(0)))).alias("position")
+    seeds = F.posexplode(F.array(*hashes)).alias("mask", "seed")
+    return rows.select("*", positions).select("*", seeds)
 
 
-def _items(benchmark: DataFrame, rule: OverlapRule) -> DataFrame:
-    """The distinct word sequences, each with a number `item` and the smallest `item_id`."""
-    return (
-        benchmark.select("item_id", _words())
-        .groupBy("words")
-        .agg(F.min("item_id").alias("item_id"))
-        .withColumn("n_words", F.size("words"))
-        .where(F.col("n_words") >= rule.min_words)
-        .withColumn("item", F.monotonically_increasing_id())
-    )
+def _with_context(seeds: DataFrame, rule: OverlapRule) -> DataFrame:
+    around = F.slice("words", F.col("position") + 1, rule.context_words)
+    return seeds.withColumn("context", around).drop("words")
 
 
-def _possible_hits(seeds: DataFrame, index: DataFrame) -> DataFrame:
-    """The seeds that pass a Bloom filter of the index, which keeps most others out of a shuffle."""
-    cell = F.pmod("seed", F.lit(FILTER_CELLS))
-    bits = F.expr(" | ".join(f"shiftleft(1L, int(seed >>> {at} & 63))" for at in (40, 48, 56)))
-    cells = index.groupBy(cell.alias("cell")).agg(F.bit_or(bits).alias("bits"))
-    is_set = (cell == F.col("cell")) & (F.col("bits").bitwiseAND(bits) == bits)
-    return seeds.join(F.broadcast(cells), is_set, "left_semi")
+def _keyed(hits: DataFrame, crowded: DataFrame | None, rule: OverlapRule) -> DataFrame:
+    """Add the join `key`. A crowded seed gets one per heavy mask, which also blanks its context."""
+    if crowded is None:
+        return hits.withColumns({"key": F.col("seed"), "is_heavy": F.lit(False)})
+    listed = json.dumps([rule.heavy_masks(mask) for mask in rule.masks])
+    heavy = F.from_json(F.lit(listed), "array<array<array<boolean>>>")[F.col("crowded_mask")]
+    masked = hits.join(crowded, "seed", "left").withColumn("heavy", F.explode_outer(heavy))
+    is_heavy = F.isnotnull("heavy")
+    shown = F.zip_with("context", "heavy", lambda word, kept: F.when(kept, word).otherwise(""))
+    masked = masked.withColumn("context", F.coalesce(shown, "context"))
+    key = F.when(is_heavy, F.xxhash64("seed", "context")).otherwise(F.col("seed"))
+    return masked.select(*hits.columns, key.alias("key"), is_heavy.alias("is_heavy"))
 
 
-def _alignments(docs: DataFrame, items: DataFrame, rule: OverlapRule) -> DataFrame:
-    """The word of a document at which an item would start, for every seed that the two share."""
-    index = _seeds(items, rule).select("seed", "item", "n_words", F.col("position").alias("offset"))
-    index = materialize(index, "seeds")
-    n_seeds, seeds = index.count(), _seeds(docs.select("doc_id", _words()), rule)
-    if not is_few(n_seeds):
-        seeds = _possible_hits(seeds, index)
-    hits = seeds.join(as_lookup(index, n_seeds), "seed")
-    start = (F.col("position") - F.col("offset")).alias("start_word")
-    return hits.select("doc_id", "item", "n_words", start).distinct()
+def _needed(rule: OverlapRule) -> Column:
+    """How many words of a window must be equal, by the item's `n_words`."""
+    n_words = F.col("n_words")
+    return F.when(n_words < rule.window, n_words).otherwise(rule.window - rule.substitutions)
 
 
-def _passages(docs: DataFrame, alignments: DataFrame) -> DataFrame:
-    """The words that stand against the item in each alignment. A text is split only once."""
-    of_document = alignments.groupBy("doc_id").agg(
-        F.collect_list(F.struct("item", "n_words", "start_word")).alias("alignments")
-    )
-    suspects = only(docs, of_document).select("doc_id", _words()).join(of_document, "doc_id")
-    positions = F.sequence("start_word", F.col("start_word") + F.col("n_words") - 1)
-    passage = F.transform(positions, lambda position: F.get("words", position)).alias("passage")
-    aligned = suspects.select("doc_id", "words", F.inline("alignments"))
-    return aligned.select("doc_id", "item", "start_word", passage)
+def _index(benchmark: DataFrame, rule: OverlapRule) -> _Index:
+    n_words = F.col("n_words")
+    items = benchmark.groupBy(_words(rule)).agg(F.min("item_id").alias("item_id"))
+    items = items.withColumn("n_words", F.size("words") - rule.context_words)
+    items = materialize(items.where(n_words > 0), "items")
+    short = [n for (n,) in items.where(n_words < rule.window).select(n_words).distinct().collect()]
+    masks = list(dict.fromkeys([*rule.masks, *map(rule.opening_mask, sorted(short))]))
+
+    is_used = (n_words >= rule.window) & (F.col("mask") < len(rule.masks))
+    is_used &= F.col("position") + F.lit([len(mask) for mask in masks])[F.col("mask")] <= n_words
+    for n in short:
+        opens = (F.col("position") == 0) & (F.col("mask") == masks.index(rule.opening_mask(n)))
+        is_used |= (n_words == n) & opens
+    seeds = _with_context(_seeds(spread(items, "item_id"), masks, rule).where(is_used), rule)
+    seeds = materialize(seeds.withColumn("n_words", F.least(n_words, F.lit(rule.window))), "seeds")
+
+    context_id = F.xxhash64("seed", "context", "n_words").alias("context_id")
+    counted = seeds.select("seed", "mask", context_id).distinct().groupBy("seed", "mask").count()
+    crowded = counted.where((F.col("count") > CROWDED_CONTEXTS) & (F.col("mask") < len(rule.masks)))
+    n_crowded = crowded.count()
+    crowded = as_lookup(crowded.selectExpr("seed", "mask AS crowded_mask"), n_crowded)
+    crowded = crowded if n_crowded else None
+    fits = ~F.col("is_heavy") | (F.size(F.array_remove("context", "")) == _needed(rule))
+    places = _keyed(seeds, crowded, rule).where(fits).select("*", context_id)
+    return _Index(masks, crowded, materialize(places, "places") if n_crowded else places)
+
+
+def _possibly_among(rows: DataFrame, known: DataFrame, column: str) -> DataFrame:
+    """The rows whose hash is known, and perhaps a few others, without a shuffle.
+
+    Where the known hashes are too many to broadcast, a Bloom filter of them is.
+    """
+    if is_few(known.count()):
+        return rows.join(F.broadcast(known.select(column).distinct()), column, "left_semi")
+    cell = F.pmod(column, F.lit(FILTER_CELLS))
+    bits = F.expr(" | ".join(f"shiftleft(1L, int({column} >>> {at} & 63))" for at in (40, 48, 56)))
+    cells = known.groupBy(cell.alias("cell")).agg(F.bit_or(bits).alias("bits"))
+    is_set = (cell == F.col("cell")) & (F.col("bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(cells), is_set, "left_semi")
 
 
-def _verified(compared: DataFrame, rule: OverlapRule) -> DataFrame:
-    """The alignments in which `passage` overlaps the item's `words`."""
-    n_words = F.col("n_words")
-    # Both ends count as differences, so that every stretch lies between two of them.
-    differences = F.filter(
-        F.sequence(F.lit(-1), n_words),
-        lambda at: ~F.coalesce(F.get("words", at) == F.get("passage", at), F.lit(False)),
-    )
-    ahead = rule.substitutions + 1
-    stretches = F.transform(
-        "differences", lambda at, i: F.coalesce(F.get("differences", i + ahead), n_words) - at - 1
+def _overlapping_words(docs: DataFrame, index: _Index, rule: OverlapRule) -> DataFrame:
+    """The place of each `word` of a document that is part of an overlap, once per context."""
+    contexts = index.places.groupBy("key", "context_id", "n_words", "context").agg(
+        F.min("item_id").alias("item_id")
     )
-    measured = compared.withColumn("differences", differences).withColumns(
-        {
-            "overlap_words": F.array_max(stretches),
-            "equal_words": n_words + 2 - F.size("differences"),
-        }
+    contexts = materialize(contexts.withColumnRenamed("context", "wanted"), "contexts")
+    seeds = _seeds(docs.select("doc_id", _words(rule)), index.masks, rule)
+    hits = _with_context(_possibly_among(seeds, index.places, "seed"), rule)
+    hits = _keyed(hits, index.crowded, rule)
+    if index.crowded is not None:
+        hits = _possibly_among(hits, contexts, "key")
+    met = hits.join(as_lookup(contexts, contexts.count() * rule.context_words), "key")
+
+    def is_equal(at: Column) -> Column:
+        return (F.get("wanted", at) == F.get("context", at)) & (F.get("wanted", at) != "")
+
+    def starts_overlap(at: Column, number: Column) -> Column:
+        return F.get("equal", number + _needed(rule) - 1) < at + rule.window
+
+    def is_overlapping(at: Column) -> Column:
+        return F.exists("starts", lambda start: (at - start).between(0, rule.window - 1))
+
+    places = F.sequence(F.lit(0), F.lit(rule.context_words - 1))
+    return (
+        met.withColumn("equal", F.filter(places, is_equal))
+        .withColumn("starts", F.filter("equal", starts_overlap))
+        .withColumn("at", F.explode(F.filter("equal", is_overlapping)))
+        .withColumn("word", F.col("position") + F.col("at") - rule.reach)
+        .select("doc_id", "position", "word", "context_id", "n_words", "item_id")
     )
-    overlaps = (F.col("overlap_words") >= rule.window) | (F.col("equal_words") == n_words)
-    return measured.where(overlaps)
 
 
 def benchmark_overlaps(
@@ -147,41 +227,59 @@ def benchmark_overlaps(
 ) -> DataFrame:
     """Every alignment in which a document overlaps an item of `benchmark` (`item_id`, `text`).
 
-    Words are runs of letters, marks and digits in lower case. Returns `doc_id`, `item_id`,
-    `start_word` (where the item's first word falls, from 0; negative if before the text),
-    `overlap_words` (the longest stretch within the allowed substitutions) and `equal_words`.
-    Items with the same words count as the one with the smallest id. Null and empty texts and
-    empty tables overlap nothing. Null and repeated document ids are settled by `one_per_id`, and
-    other columns are ignored.
+    Words are runs of letters, marks and digits in lower case; in scripts without spaces, single
+    letters. Returns `doc_id`, `item_id`, `start_word` (where the item's first word falls, from 0;
+    negative if before the text), `short_item` (it is shorter than the window and stands whole) and
+    `overlap_words` (the equal words within overlaps). Items with the same words count as the one
+    with the smallest id. Null and empty texts and empty tables overlap nothing. A very long text
+    costs time and one task's memory in proportion to its length. Null and repeated document ids
+    are settled by `one_per_id`, and other columns are ignored.
     """
-    docs = unique_texts(docs)
-    items = materialize(_items(benchmark, rule), "items")
-    alignments = materialize(_alignments(docs, items, rule), "alignments")
-    overlaps = _verified(skew_join(_passages(docs, alignments), items, ["item"]), rule)
-    return overlaps.select("doc_id", "item_id", "start_word", "overlap_words", "equal_words")
+    index = _index(benchmark, rule)
+    words = _overlapping_words(unique_texts(docs), index, rule).drop("item_id")
+    members = index.places.selectExpr("context_id", "item_id", "position AS offset")
+    start = (F.col("position") - F.col("offset")).alias("start_word")
+    is_short = (F.col("n_words") < rule.window).alias("short_item")
+    return (
+        skew_join(words, members, ["context_id"])
+        .groupBy("doc_id", "item_id", start, is_short)
+        .agg(F.count_distinct("word").alias("overlap_words"))
+    )
+
+
+def _contaminates(rule: OverlapRule) -> Column:
+    return F.col("n_words") >= min(rule.min_words, rule.window)
 
 
 def mark_contaminated(
     docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = DEFAULT_RULE
 ) -> DataFrame:
-    """Per document: whether it is `contaminated`, by `n_items`, and its longest `overlap_words`."""
-    found = (
-        benchmark_overlaps(docs, benchmark, rule)
-        .groupBy("doc_id")
-        .agg(F.count_distinct("item_id").alias("n_items"), F.max("overlap_words").alias("longest"))
+    """Sum up the `benchmark_overlaps` of each document, without listing them item by item.
+
+    Returns `doc_id`, whether it is `contaminated`, the `first_item` that it is contaminated by, its
+    number of `overlap_words`, and whether it holds a `short_item`, however short.
+    """
+    words = _overlapping_words(unique_texts(docs), _index(benchmark, rule), rule)
+    each_word = words.groupBy("doc_id", "word").agg(
+        F.bool_or(_contaminates(rule)).alias("counts"),
+        F.min(F.when(_contaminates(rule), F.col("item_id"))).alias("item_id"),
+        F.min("n_words").alias("n_words"),
     )
-    ids = docs.select("doc_id").dropna().distinct()
-    return ids.join(found, "doc_id", "left").select(
-        "doc_id",
-        F.isnotnull("longest").alias("contaminated"),
-        F.zeroifnull("n_items").alias("n_items"),
-        F.zeroifnull("longest").alias("overlap_words"),
+    found = each_word.groupBy("doc_id").agg(
+        F.min("item_id").alias("first_item"),
+        F.count_if("counts").alias("overlap_words"),
+        (F.min("n_words") < rule.window).alias("short_item"),
     )
+    marked = docs.select("doc_id").dropna().distinct().join(found, "doc_id", "left")
+    marked = marked.fillna({"overlap_words": 0, "short_item": False})
+    contaminated = (F.col("overlap_words") > 0).alias("contaminated")
+    return marked.select("doc_id", contaminated, *found.columns[1:])
 
 
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = DEFAULT_RULE
 ) -> DataFrame:
-    """The documents without any of the `benchmark_overlaps`, with all their columns."""
+    """The documents that `mark_contaminated` finds clean, with all their columns."""
     docs = one_per_id(docs)
-    return without(docs, benchmark_overlaps(docs, benchmark, rule).select("doc_id").distinct())
+    words = _overlapping_words(texts(docs), _index(benchmark, rule), rule)
+    return without(docs, words.where(_contaminates(rule)).select("doc_id").distinct())
