@@ -3,9 +3,9 @@ import random
 import pytest
 
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
-from toposift.llm.sentence_dedup import SpanRule, remove_repeated_sentences
+from toposift.llm.sentence_dedup import DEFAULT_RULE, SpanRule, remove_repeated_sentences
 
-PLAIN = SpanRule(sentences=3, min_bytes=0, run_on_bytes=10**9)
+PLAIN = SpanRule(sentences=3, min_bytes=0, run_on_bytes=10**9, long_bytes=10**9)
 
 
 def remaining(spark, texts, *rule):
@@ -18,12 +18,13 @@ def by_trying_every_span(docs, rule):
     for sentences in docs:
         gone = set()
         for first in range(len(sentences)):
-            for beyond in range(first + rule.sentences, len(sentences) + 1):
-                span = "".join("".join(sentences[first:beyond]).split()).encode()
-                if len(span) >= rule.min_bytes:
-                    gone.update(range(first, beyond) if span in seen else ())
-                    seen.add(span)
-                    break
+            ends = range(first + 1, len(sentences) + 1)
+            spans = {end: "".join("".join(sentences[first:end]).split()).encode() for end in ends}
+            usual = [end for end in ends[rule.sentences - 1 :] if len(spans[end]) >= rule.min_bytes]
+            long = [end for end in ends if len(spans[end]) >= rule.long_bytes]
+            for end in {*usual[:1], *sorted(usual + long)[:1]}:
+                gone.update(range(first, end) if spans[end] in seen else ())
+                seen.add(spans[end])
         yield "".join(sentence for at, sentence in enumerate(sentences) if at not in gone)
 
 
@@ -37,15 +38,16 @@ def test_only_later_runs_of_three_sentences_go(spark):
         "零。一。二。三。",
     ]
     wanted = [texts[0], "New.  Five.", texts[2], "a\nb\nc\nd\n", texts[4], "零。"]
-    assert remaining(spark, texts, PLAIN) == wanted
+    assert remaining(spark, texts, PLAIN) == remaining(spark, texts) == wanted
 
 
-@pytest.mark.parametrize("rule", [PLAIN, SpanRule(2, 45, 10**9)])
+@pytest.mark.parametrize("rule", [DEFAULT_RULE, PLAIN, SpanRule(2, 45, 10**9)])
 @pytest.mark.parametrize("broadcast_rows", [0, 10**6])
 def test_it_equals_trying_every_span(spark, monkeypatch, rule, broadcast_rows):
     monkeypatch.setattr("toposift.llm.documents.BROADCAST_ROWS", broadcast_rows)
     draw = random.Random(1)
     pool = [prose(n, 1 + n % 5) + draw.choice([". ", "é!  ", "\n", "?) "]) for n in range(12)]
+    pool += [f"{prose(20, 14)}, {prose(n, n)}, {prose(21, 3)}. " for n in (1, 2, 9)]
     docs = [draw.choices(pool, k=draw.randint(0, 14)) for _ in range(300)]
     assert remaining(spark, map("".join, docs), rule) == list(by_trying_every_span(docs, rule))
 
@@ -57,6 +59,12 @@ def test_a_passage_without_punctuation_is_found_at_the_end_of_a_long_text(spark)
     assert len(second) - len(long) < len(passage) / 3
 
 
-def test_odd_texts_and_short_repeats_stay_whole(spark):
-    texts = [*ODD_TEXTS, "Yes. No. Yes.", "Yes. No. Yes."]
-    assert remaining(spark, texts) == [text or "" for text in texts]
+def test_odd_texts_stay_whole_and_the_shortest_run_of_three_goes(spark):
+    texts = [*ODD_TEXTS, "Yes. No.", "Yes. No.", "Yes. No. Yes."]
+    assert remaining(spark, [*texts, texts[-1]]) == [text or "" for text in [*texts, ""]]
+
+
+def test_shared_clauses_do_not_break_a_sentence(spark):
+    clauses = ", ".join(prose(n, 12) for n in range(5))
+    texts = [f"At first, {clauses}, it agreed.", f"Later. Then, {clauses}, it refused"]
+    assert remaining(spark, texts) == texts

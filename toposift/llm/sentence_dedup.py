@@ -35,17 +35,19 @@ _WORDS_PER_CUT = 7
 
 @dataclass(frozen=True)
 class SpanRule:
-    """A span starts at every sentence, and takes `sentences` of them or more to reach `min_bytes`.
+    """Every run of so many `sentences` is a span; it takes more of them to reach `min_bytes`.
 
-    A sentence ends with its line, or with a word that ends in `.`, `!` or `?` and at most a closing
-    quote or bracket. One of more than `run_on_bytes` counts clause by clause, and a clause that
-    long is cut after words chosen by their spelling; else a passage with little punctuation could
-    hide between two stops. White space is neither counted nor compared.
+    Fewer make a span too as soon as they have `long_bytes`, else a passage of one or two long
+    sentences could never be found. A sentence ends with its line, or with a word that ends in `.`,
+    `!` or `?` and at most a closing quote or bracket. Only in a text without any such stop does a
+    line of more than `run_on_bytes` count clause by clause, and is a clause that long cut after
+    words chosen by their spelling. White space is neither counted nor compared.
     """
 
     sentences: int = 3
-    min_bytes: int = 80
+    min_bytes: int = 0
     run_on_bytes: int = 80
+    long_bytes: int = 160
 
 
 DEFAULT_RULE = SpanRule()
@@ -69,17 +71,21 @@ def _sentences(
     data: np.ndarray, visible: np.ndarray, bounds: np.ndarray, run_on_bytes: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """Where each sentence starts, and the sentences' bounds once white space is deleted."""
-    breaks = np.concatenate([bounds, _after_wide_stops(data), np.flatnonzero(data == ord("\n"))])
+    wide_stops = _after_wide_stops(data)
+    breaks = np.concatenate([bounds, wide_stops, np.flatnonzero(data == ord("\n"))])
     starts, ends = _words(visible, breaks)
     last, squeezed = data[ends - 1], bounds_of(ends - starts)
     last_but_one = data[np.maximum(ends - 2, starts)]
     begins = np.append(True, _ENDS_SENTENCE[np.where(_CLOSES[last], last_but_one, last)])
+    begins[np.searchsorted(starts, wide_stops)] = True
+    text_bounds = np.searchsorted(starts, bounds)
+    unstopped = np.repeat(row_sums(begins[1:], text_bounds) == 0, np.diff(text_bounds))
     begins[np.searchsorted(starts, breaks)] = True
     by_spelling = (ends - starts + last + last_but_one) % _WORDS_PER_CUT == 0
     for weaker in (_ENDS_CLAUSE[last], by_spelling):
         first_words = np.flatnonzero(begins)
         runs_on = np.diff(squeezed[first_words]) > run_on_bytes
-        begins[1:] |= weaker & np.repeat(runs_on, np.diff(first_words))
+        begins[1:] |= weaker & unstopped & np.repeat(runs_on, np.diff(first_words))
     return starts[begins[:-1]], squeezed[begins]
 
 
@@ -90,10 +96,11 @@ def _spans(docs: pa.RecordBatch, rule: SpanRule) -> pa.RecordBatch:
     visible = ~IS_WHITE_SPACE[data]
     starts, squeezed = _sentences(data, visible, bounds, rule.run_on_bytes)
     text = np.searchsorted(bounds, starts, "right") - 1
-    long_enough = np.searchsorted(squeezed, squeezed[:-1] + rule.min_bytes)
-    beyond = np.maximum(np.arange(len(starts)) + rule.sentences, long_enough)
-    first = np.flatnonzero(beyond <= np.searchsorted(starts, bounds)[text + 1])
-    beyond, text = beyond[first], text[first]
+    enough, long = np.searchsorted(squeezed, squeezed[:-1] + [[rule.min_bytes], [rule.long_bytes]])
+    usual = np.maximum(np.arange(len(starts)) + rule.sentences, enough)
+    beyond = np.column_stack([np.where(long < usual, long, len(squeezed)), usual])
+    first, kind = np.nonzero(beyond <= np.searchsorted(starts, bounds)[text + 1, None])
+    beyond, text = beyond[first, kind], text[first]
 
     content = data[visible].tobytes()
     stretches = zip(squeezed[first].tolist(), squeezed[beyond].tolist())
@@ -152,8 +159,9 @@ def remove_repeated_sentences(docs: DataFrame, rule: SpanRule = DEFAULT_RULE) ->
 
     Texts are judged as they came in, and a sentence takes the white space after it along. Returns
     per document `doc_id`, the remaining `text`, `n_removed` bytes and `n_repeated_spans`. Null
-    texts are empty, and one too short for a span stays whole. Null and repeated ids are settled
-    by `one_per_id`, other columns are ignored, and an empty table gives no rows.
+    texts are empty, and one too short for a span stays whole. A very long one takes about twenty
+    times its size in one task's memory. Null and repeated ids are settled by `one_per_id`, other
+    columns are ignored, and an empty table gives no rows.
     """
     docs = unique_texts(docs)
     repeats = materialize(_repeated_spans(docs, rule), "repeats")
