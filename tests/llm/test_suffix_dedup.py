@@ -5,8 +5,8 @@ import re
 import numpy as np
 import pytest
 
-from tests.llm.corpus import ODD_TEXTS, by_id, prose
-from tests.support import frame, sample_folder, tuples
+from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
+from tests.support import frame, rows_shuffled, sample_folder, tuples
 from toposift.llm import queries, string_merge
 from toposift.llm.batches import bounds_of
 from toposift.llm.string_merge import front_code, front_decode, merge_runs, neighbour_prefixes
@@ -14,6 +14,7 @@ from toposift.llm.suffix_dedup import Sizes, remove_repeated_strings
 
 SMALL = Sizes(block_bytes=3000, run_suffixes=200, bucket_suffixes=500, hot_seed_uses=10**6)
 SMALL_AND_HOT = Sizes(block_bytes=3000, run_suffixes=200, bucket_suffixes=500, hot_seed_uses=4)
+MANY_HOPS = Sizes(block_bytes=2000, bucket_suffixes=100, hot_seed_uses=9, fan_out=3)
 
 
 def by_trying_every_string(docs, length):
@@ -58,7 +59,7 @@ def test_front_coded_runs_merge_into_one_with_the_right_prefixes(monkeypatch, n_
     assert (merged_lcps == neighbour_prefixes(keys[order])).all()
 
 
-@pytest.mark.parametrize("sizes", [Sizes(), SMALL, SMALL_AND_HOT])
+@pytest.mark.parametrize("sizes", [Sizes(), SMALL, SMALL_AND_HOT, MANY_HOPS])
 def test_patchworks_of_shared_passages(spark, sizes):
     draw, source = random.Random(1), prose(1, 600).replace("u", "ü")
 
@@ -70,7 +71,7 @@ def test_patchworks_of_shared_passages(spark, sizes):
     assert_exact(spark, [*texts, *texts[:10], *ODD_TEXTS, *ODD_TEXTS], 50, sizes)
 
 
-@pytest.mark.parametrize("sizes", [SMALL, SMALL_AND_HOT])
+@pytest.mark.parametrize("sizes", [SMALL, SMALL_AND_HOT, MANY_HOPS])
 def test_texts_of_two_bytes_one_of_them_zero(spark, sizes):
     draw = random.Random(2)
     texts = ["".join(draw.choices("\0\0a", k=draw.randint(0, 150))) for _ in range(200)]
@@ -83,6 +84,16 @@ def test_long_and_periodic_texts(spark):
     assert_exact(spark, texts, 50, Sizes())
 
 
+def test_the_exchanged_rows_grow_with_the_blocks_and_not_with_their_square(spark):
+    n_blocks, sizes = 200, Sizes(block_bytes=1, bucket_suffixes=300, fan_out=6)
+    docs = documents(spark, [prose(number // 2, 600) for number in range(n_blocks)])
+    result = remove_repeated_strings(docs, sizes=sizes)
+    assert all((row.n_removed == row.n_bytes) == row.doc_id % 2 for row in result.collect())
+    # Three exchanges of three hops each, and a few rows more for blocks and settled spans.
+    assert rows_shuffled(result, "stop") < 10 * sizes.fan_out * n_blocks < n_blocks**2 / 3
+    assert "hashpartitioning" not in result._jdf.queryExecution().executedPlan().toString()
+
+
 def test_the_query_on_the_sample(spark):
     folder = sample_folder("sf0.001")
     docs = tuples(spark.read.parquet(f"{folder}/documents.parquet"), "doc_id", "text")

@@ -9,13 +9,14 @@
 4. Each bucket merges its runs with loser trees, and reads the repeats off the common prefixes.
 5. The repeated spans return to their blocks, which cut them out.
 
-Hashes only route and rule out; every removal rests on bytes that were compared.
+Among many blocks each exchange takes several hops (see `relay`), and at every stop on their way
+runs are merged and rid of copies. Hashes only route and rule out; every removal rests on bytes
+that were compared.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
-from itertools import pairwise
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from toposift.llm import relay
 from toposift.llm.batches import (
     bounds_of,
     covered,
@@ -33,29 +35,33 @@ from toposift.llm.batches import (
     owners,
     portions,
     row_sums,
-    run_starts,
     text_slices,
 )
 from toposift.llm.documents import unique_texts
+from toposift.llm.string_merge import FAN_IN
 from toposift.llm.suffix_runs import (
     Anchors,
+    MergedRuns,
+    Suffixes,
     Windows,
     deal_run,
     fingerprints,
-    receive_runs,
-    repeated_offsets,
     sort_suffixes,
 )
+from toposift.operators.ranking import number_in_place
 from toposift.sources.scratch import materialize
 
 REPEAT_BYTES = 50
 
 _UNIQUE, _SHARED, _HOT = range(3)
 
-# A row holds a run for a bucket, or else spans that its block has settled by itself.
-_SENT = pa.schema(
-    {"bucket": pa.int64(), "block": pa.int64(), "run": pa.binary(), "spans": pa.binary()}
-)
+# The fields of the three kinds of records that are relayed. The first says where each is bound.
+_CENSUS = ("shard", "print", "block", "seed", "uses", "in_several_texts")
+_KINDS = ("block", "seed", "kind")
+_SPANS = ("block", "start", "end")
+
+# A row holds a run, or else a parcel of spans that have been settled before the buckets.
+_SENT = relay.PARCELS.append(pa.field("run", pa.binary()))
 _RESULT = (
     "doc_id bigint, n_bytes bigint, n_removed bigint, "
     "removed array<struct<start: bigint, end: bigint>>, remainder binary"
@@ -64,29 +70,25 @@ _RESULT = (
 
 @dataclass(frozen=True)
 class Sizes:
-    """What one task holds at a time. The result does not depend on any of these."""
+    """What one task holds, and to how many it sends. The result depends on none of these."""
 
     block_bytes: int = 8 << 20
     run_suffixes: int = 250_000
     bucket_suffixes: int = 300_000
     hot_seed_uses: int = 20_000
+    fan_out: int = FAN_IN
 
 
 DEFAULT_SIZES = Sizes()
 
 
-def _blobs(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    """The rows between each two bounds as one binary value, which Spark passes on cheaply."""
-    values = np.ascontiguousarray(values)
-    return cut_bytes(values.reshape(-1).view(np.uint8), bounds * values.strides[0]).cast("binary")
-
-
-def _values(blobs: pa.ChunkedArray, dtype: type) -> np.ndarray:
-    return flat_bytes(blobs.combine_chunks())[0].view(dtype)
+def _run_rows(suffixes: Suffixes, sender: int, width: int) -> list[dict]:
+    runs = deal_run(suffixes, relay.next_stops(suffixes.buckets, sender, width))
+    return [{"stop": stop, "run": run} for stop, run in runs]
 
 
-def _bounds_between(labels: np.ndarray) -> np.ndarray:
-    return np.append(np.flatnonzero(run_starts(labels)), len(labels))
+def _span_row(spans: np.ndarray, sender: int) -> dict:
+    return {"stop": sender, "parcel": relay.pack(spans)}
 
 
 class _Block:
@@ -94,7 +96,7 @@ class _Block:
 
     def __init__(self, stored: pa.Table | pa.RecordBatch, windows: Windows):
         self.windows = windows
-        self.number = stored["block"][0].as_py()
+        self.number = stored["stop"][0].as_py()
         self.doc_ids = stored["doc_ids"][0].values.to_numpy()
         self.bounds = stored["bounds"][0].values.to_numpy()
         self.data = np.frombuffer(zstandard.decompress(stored["data"][0].as_buffer()), np.uint8)
@@ -113,56 +115,48 @@ class _Block:
             fingerprints(self.data, self.anchors.position, self.windows.seed), return_inverse=True
         )
 
-    def census(self, n_shards: int) -> pa.RecordBatch:
-        """Per shard of the fingerprints: their low halves, uses, and whether in several texts."""
+    def census(self, n_shards: int) -> np.ndarray:
+        """A record for each distinct seed. Its fingerprint's high half chooses the shard."""
         distinct, seed = self.seeds
         text, some_text = self.text_at(self.anchors.position), np.empty(len(distinct), np.int64)
         some_text[seed] = text
         several = np.bincount(seed[text != some_text[seed]], minlength=len(distinct)) > 0
-        shard = ((distinct >> 32) * n_shards >> 32).astype(np.int64)
-        bounds = _bounds_between(shard)
-        return pa.record_batch(
-            {
-                "shard": shard[bounds[:-1]],
-                "block": np.full(len(bounds) - 1, self.number),
-                "prints": _blobs(distinct.astype(np.uint32), bounds),
-                "uses": _blobs(np.bincount(seed).astype(np.uint32), bounds),
-                "several": _blobs(several, bounds),
-            }
-        )
+        shard, numbers = (distinct >> 32) * n_shards >> 32, np.arange(len(distinct))
+        return relay.records(shard, distinct, self.number, numbers, np.bincount(seed), several)
 
     def _sort(self, anchors: Anchors) -> tuple[Anchors, np.ndarray, np.ndarray, dict]:
         """The sorted anchors, their distinct keys with bounds, and a row for copies among them."""
         keys = self.windows.keys(self.data, anchors)
         order, firsts, copies = sort_suffixes(keys, self.doc_ids[self.text_at(anchors.position)])
-        spans = np.column_stack([anchors.first, anchors.last + self.windows.length])[copies]
-        settled = {"bucket": ~self.number, "spans": spans.astype(np.int32).tobytes()}
+        edges = anchors.first[copies], anchors.last[copies] + self.windows.length
+        settled = _span_row(relay.records(self.number, *edges), self.number)
         return anchors.take(order), keys[order[firsts]], np.append(firsts, len(order)), settled
 
-    def _send(self, anchors: Anchors, routing_bytes: int, n_buckets: int) -> Iterator[dict]:
+    def _send(self, anchors: Anchors, routing_bytes: int, route: relay.Route) -> list[dict]:
         anchors, keys, bounds, settled = self._sort(anchors)
-        yield settled
         starts = anchors.position[bounds[:-1]]
-        buckets = fingerprints(self.data, starts, routing_bytes) % n_buckets
-        doc_ids = self.doc_ids[self.text_at(starts)]
-        for bucket, run in deal_run(keys, doc_ids, bounds, anchors.position, buckets):
-            yield {"bucket": bucket, "run": run}
-
-    def runs(self, kinds: np.ndarray, n_buckets: int, run_suffixes: int) -> Iterator[dict]:
-        """The rows to send, given the kind of each distinct seed."""
-        kind = kinds[self.seeds[1]]
+        buckets = (fingerprints(self.data, starts, routing_bytes) % route.targets).astype(np.int32)
+        origin = np.full(len(keys), self.number), self.doc_ids[self.text_at(starts)]
+        suffixes = Suffixes(keys, buckets, *origin, np.diff(bounds), anchors.position)
+        return [settled, *_run_rows(suffixes, self.number, route.widths[0])]
+
+    def runs(self, kinds: np.ndarray, route: relay.Route, run_suffixes: int) -> Iterator[dict]:
+        """The rows to send, given a record of the kind of each seed that is not unique."""
+        seed_kinds = np.full(len(self.seeds[0]), _UNIQUE, np.uint8)
+        seed_kinds[kinds[1]] = kinds[2]
+        kind = seed_kinds[self.seeds[1]]
         shared, hot = self.anchors.take(kind == _SHARED), self.anchors.take(kind == _HOT)
         for some in portions(np.ones_like(shared.position), run_suffixes):
-            yield from self._send(shared.take(some), self.windows.seed, n_buckets)
+            yield from self._send(shared.take(some), self.windows.seed, route)
         for some in portions(np.ones_like(hot.position), run_suffixes):
             earliest, _, _, settled = self._sort(hot.take(some))
             yield settled
             for few in portions(earliest.n_windows(), run_suffixes):
                 single = earliest.take(few).one_per_window()
-                yield from self._send(single, self.windows.length, n_buckets)
+                yield from self._send(single, self.windows.length, route)
 
     def cut_out(self, spans: np.ndarray) -> pa.Table:
-        gone = covered(spans[0::2], spans[1::2], len(self.data))
+        gone = covered(spans[1], spans[2], len(self.data))
         joined = np.zeros(len(gone) + 1, bool)
         joined[1:-1] = gone[:-1] & gone[1:]
         joined[self.bounds] = False
@@ -171,18 +165,21 @@ class _Block:
         origin = self.bounds[owners(span_bounds)]
         removed = pa.StructArray.from_arrays([starts - origin, ends - origin], ["start", "end"])
         n_bytes, n_removed = np.diff(self.bounds), row_sums(ends - starts, span_bounds)
+        remainder = cut_bytes(self.data[~gone], bounds_of(n_bytes - n_removed))
         return pa.table(
             {
                 "doc_id": self.doc_ids,
                 "n_bytes": n_bytes,
                 "n_removed": n_removed,
                 "removed": lists(removed, span_bounds),
-                "remainder": _blobs(self.data[~gone], bounds_of(n_bytes - n_removed)),
+                "remainder": remainder.cast(pa.binary()),
             }
         )
 
 
 def _pack(docs: DataFrame, block_bytes: int) -> DataFrame:
+    """The texts as stored blocks, each at the `stop` with its number."""
+
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, block_bytes, max_rows=block_bytes):
             data, bounds = flat_bytes(part["text"])
@@ -190,66 +187,45 @@ def _pack(docs: DataFrame, block_bytes: int) -> DataFrame:
             yield pa.record_batch({"doc_ids": [doc_ids], "bounds": [bounds], "data": [packed]})
 
     blocks = docs.mapInArrow(pack, "doc_ids array<bigint>, bounds array<bigint>, data binary")
-    return blocks.withColumn("block", F.monotonically_increasing_id())
+    return number_in_place(blocks, "stop").withColumn("stop", (F.col("stop") - 1).cast("int"))
 
 
-def _seed_kinds(blocks: DataFrame, windows: Windows, hot_uses: int) -> DataFrame:
-    """Tell each block, shard by shard, whether its seeds are unique, shared or hot."""
-    n_shards = blocks.count()
+def _seed_kinds(blocks: DataFrame, route: relay.Route, windows: Windows, hot: int) -> DataFrame:
+    """Parcels that tell the blocks which seeds are shared or hot, and count their `n_suffixes`."""
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
-                yield _Block(batch.slice(row, 1), windows).census(n_shards)
-
-    def answer(asked: pa.Table) -> pa.Table:
-        several, bounds = flat_bytes(asked["several"].combine_chunks())
-        seed = np.unique(_values(asked["prints"], np.uint32), return_inverse=True)[1]
-        uses = _values(asked["uses"], np.uint32)
-        is_shared, is_hot = np.bincount(seed, several + 1) > 1, np.bincount(seed, uses) > hot_uses
-        kinds = np.select([~is_shared, is_hot], [_UNIQUE, _HOT], _SHARED).astype(np.uint8)[seed]
-        return pa.table(
-            {
-                "block": asked["block"],
-                "shard": asked["shard"],
-                "kinds": _blobs(kinds, bounds),
-                "n_suffixes": row_sums(uses * (kinds != _UNIQUE), bounds),
-            }
-        )
+                block = _Block(batch.slice(row, 1), windows)
+                yield from route.send(block.census(route.targets), block.number).to_batches()
 
-    return (
-        blocks.mapInArrow(ask, "shard long, block long, prints binary, uses binary, several binary")
-        .groupBy("shard")
-        .applyInArrow(answer, "block long, shard long, kinds binary, n_suffixes long")
-    )
+    def answer(shard: int, asked: pa.Table) -> pa.Table:
+        _, prints, block, number, uses, several = relay.unpack(asked, _CENSUS)
+        seed = np.unique(prints, return_inverse=True)[1]
+        is_shared = (np.bincount(seed, several + 1) > 1)[seed]
+        kinds = np.where(np.bincount(seed, uses) > hot, _HOT, _SHARED)[seed]
+        sent = route.send(relay.records(block, number, kinds)[:, is_shared], shard)
+        counts = np.where(np.arange(len(sent)) == 0, int(uses[is_shared].sum()), 0)
+        return sent.append_column("n_suffixes", pa.array(counts))
 
+    schema = from_arrow_schema(relay.PARCELS).toDDL()
+    census = route.forward(blocks.mapInArrow(ask, schema), _CENSUS)
+    return route.at_stops(census, answer, f"{schema}, n_suffixes bigint")
 
-def _sorted_runs(blocks: DataFrame, kinds: DataFrame, windows: Windows, sizes: Sizes) -> DataFrame:
-    n_buckets = (kinds.agg(F.sum("n_suffixes")).first()[0] or 0) // sizes.bucket_suffixes + 1
 
-    def sort(stored: pa.Table, answers: pa.Table) -> pa.Table:
-        block = _Block(stored, windows)
-        seed_kinds = _values(answers.sort_by("shard")["kinds"], np.uint8)
-        rows = block.runs(seed_kinds, n_buckets, sizes.run_suffixes)
-        return pa.Table.from_pylist([{"block": block.number, **row} for row in rows], _SENT)
+def _merge_on_the_way(windows: Windows, width: int, stop: int, received: pa.Table) -> pa.Table:
+    rows = received.filter(received["run"].is_null()).to_pylist()
+    if runs := received["run"].drop_null().to_pylist():
+        merged, spans = MergedRuns(runs, windows).without_copies()
+        rows += [_span_row(relay.records(*spans), stop), *_run_rows(merged, stop, width)]
+    return pa.Table.from_pylist(rows, _SENT)
 
-    with_kinds = blocks.groupBy("block").cogroup(kinds.groupBy("block"))
-    return with_kinds.applyInArrow(sort, from_arrow_schema(_SENT))
 
-
-def _repeated_spans(sent: DataFrame, windows: Windows) -> DataFrame:
-    def merge(bucket: pa.Table) -> pa.Table:
-        if bucket["run"].null_count:
-            return bucket.select(["block", "spans"])
-        runs, run_bounds = receive_runs(bucket["run"].to_pylist(), windows.key_width)
-        offsets = repeated_offsets(windows, runs, run_bounds)
-        nearest, farthest = np.repeat(offsets, runs.n_uses, axis=1)
-        spans = runs.positions[:, None] + np.column_stack([-farthest, windows.length - nearest])
-        bounds = bounds_of(farthest >= 0)[bounds_of(runs.n_uses)[run_bounds]]
-        found = _blobs(spans[farthest >= 0].astype(np.int32), bounds)
-        return pa.table({"block": bucket["block"], "spans": found})
-
-    return sent.groupBy("bucket").applyInArrow(merge, "block long, spans binary")
+def _merge_bucket(windows: Windows, back: relay.Route, stop: int, received: pa.Table) -> pa.Table:
+    spans = [relay.unpack(received, _SPANS)]
+    if runs := received["run"].drop_null().to_pylist():
+        spans.append(relay.records(*MergedRuns(runs, windows).repeated_spans()))
+    return back.send(np.hstack(spans), stop)
 
 
 def remove_repeated_strings(
@@ -260,15 +236,28 @@ def remove_repeated_strings(
     Texts are UTF-8 and are judged as they came in; repeats within one text stay. Returns per
     document `doc_id`, `n_bytes`, `n_removed`, the maximal `removed` spans as half-open byte ranges,
     and the `remainder` as bytes, since a cut may fall within a character. Null texts are empty.
-    Null and repeated ids are settled by `one_per_id`, other columns are ignored, and an empty
-    table gives no rows.
+    One that is longer than a block is a block by itself, and takes about thirty times its size in
+    a task's memory. Null and repeated ids are settled by `one_per_id`, other columns are ignored,
+    and an empty table gives no rows.
     """
-    windows = Windows(length)
-    blocks = materialize(_pack(unique_texts(docs), sizes.block_bytes), "blocks")
-    kinds = materialize(_seed_kinds(blocks, windows, sizes.hot_seed_uses), "seeds")
-    spans = _repeated_spans(_sorted_runs(blocks, kinds, windows, sizes), windows)
-
-    def cut_out(stored: pa.Table, found: pa.Table) -> pa.Table:
-        return _Block(stored, windows).cut_out(_values(found["spans"], np.int32))
-
-    return blocks.groupBy("block").cogroup(spans.groupBy("block")).applyInArrow(cut_out, _RESULT)
+    windows, sent_schema = Windows(length), from_arrow_schema(_SENT)
+    blocks = _pack(unique_texts(docs), sizes.block_bytes)
+    to_blocks = relay.Route(max(blocks.count(), 1), sizes.fan_out)
+    kinds = materialize(_seed_kinds(blocks, to_blocks, windows, sizes.hot_seed_uses), "seeds")
+    n_suffixes = kinds.agg(F.sum("n_suffixes")).first()[0] or 0
+    to_buckets = relay.Route(n_suffixes // sizes.bucket_suffixes + 1, sizes.fan_out)
+
+    def sort(stored: pa.Table, answers: np.ndarray) -> pa.Table:
+        rows = _Block(stored, windows).runs(answers, to_buckets, sizes.run_suffixes)
+        return pa.Table.from_pylist(list(rows), _SENT)
+
+    def cut_out(stored: pa.Table, spans: np.ndarray) -> pa.Table:
+        return _Block(stored, windows).cut_out(spans)
+
+    sent = to_blocks.deliver(kinds.drop("n_suffixes"), _KINDS, blocks, sort, sent_schema)
+    # Settled spans wait at the stops of their blocks, which may be more than the buckets.
+    all_stops = relay.Route(max(to_blocks.targets, to_buckets.targets), sizes.fan_out)
+    for width in to_buckets.widths[1:]:
+        sent = all_stops.at_stops(sent, partial(_merge_on_the_way, windows, width), sent_schema)
+    repeats = all_stops.at_stops(sent, partial(_merge_bucket, windows, to_blocks))
+    return to_blocks.deliver(repeats, _SPANS, blocks, cut_out, _RESULT)

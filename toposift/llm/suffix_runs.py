@@ -126,17 +126,28 @@ class Windows:
         return np.stack([self.length - after, before])
 
 
-class Run(NamedTuple):
-    """Distinct keys in order, each with the earliest document that has it and its uses there."""
+class Suffixes(NamedTuple):
+    """Keys, each with its bucket, the earliest document that has it, and its uses in that block."""
 
     keys: np.ndarray
-    lcps: np.ndarray
+    buckets: np.ndarray
+    blocks: np.ndarray
     doc_ids: np.ndarray
     n_uses: np.ndarray
     positions: np.ndarray
 
+    def take(self, rows: np.ndarray) -> "Suffixes":
+        uses = ranges(bounds_of(self.n_uses)[rows], self.n_uses[rows])
+        return Suffixes(*(column[rows] for column in self[:-1]), self.positions[uses])
 
-_STORED_TYPES = ("u1", "<u2", "<i8", "<i4", "<i4")
+    def spans(self, windows: Windows, offsets: np.ndarray) -> np.ndarray:
+        """The block, start and end of each use, from `Windows.offsets`; none where one is -1."""
+        blocks, nearest, farthest = np.repeat([self.blocks, *offsets], self.n_uses, axis=1)
+        edges = self.positions - farthest, self.positions + windows.length - nearest
+        return np.stack([blocks, *edges])[:, farthest >= 0]
+
+
+_STORED_TYPES = ("u1", "<u2", "<i4", "<i4", "<i8", "<i4", "<i4")
 
 
 def sort_suffixes(
@@ -154,24 +165,18 @@ def sort_suffixes(
     return order[~is_copy], np.flatnonzero(run_starts(key[~is_copy])), order[is_copy]
 
 
-def deal_run(
-    keys: np.ndarray,
-    doc_ids: np.ndarray,
-    use_bounds: np.ndarray,
-    positions: np.ndarray,
-    buckets: np.ndarray,
-) -> Iterator[tuple[int, bytes]]:
-    """Cut sorted distinct keys into one front-coded, compressed run for each of their buckets."""
-    order = np.argsort(buckets, kind="stable")
-    n_uses = np.diff(use_bounds)
-    for start, end in pairwise([*np.flatnonzero(run_starts(buckets[order])), len(order)]):
-        rows = order[start:end]
-        lcps = neighbour_prefixes(keys[rows]).astype(np.uint16)
-        uses = positions[ranges(use_bounds[rows], n_uses[rows])]
-        columns = front_code(keys[rows], lcps), lcps, doc_ids[rows], n_uses[rows], uses
+def deal_run(suffixes: Suffixes, stops: np.ndarray) -> Iterator[tuple[int, bytes]]:
+    """Cut sorted suffixes into one front-coded, compressed run for each of their stops."""
+    order = np.argsort(stops, kind="stable")
+    keys, *described, positions = dealt = suffixes.take(order)
+    uses = bounds_of(dealt.n_uses)
+    for start, end in pairwise([*np.flatnonzero(run_starts(stops[order])), len(order)]):
+        lcps = neighbour_prefixes(keys[start:end]).astype(np.uint16)
+        own = (column[start:end] for column in described)
+        columns = front_code(keys[start:end], lcps), lcps, *own, positions[uses[start] : uses[end]]
         parts = [column.astype(kind).tobytes() for column, kind in zip(columns, _STORED_TYPES)]
         sizes = np.array([len(part) for part in parts], "<i4").tobytes()
-        yield int(buckets[rows[0]]), zstandard.compress(b"".join([sizes, *parts]), 1)
+        yield int(stops[order[start]]), zstandard.compress(b"".join([sizes, *parts]), 1)
 
 
 def _stored_columns(coded: bytes) -> list[np.ndarray]:
@@ -181,14 +186,6 @@ def _stored_columns(coded: bytes) -> list[np.ndarray]:
     return [np.frombuffer(part, kind) for part, kind in zip(parts, _STORED_TYPES)]
 
 
-def receive_runs(coded: Sequence[bytes], key_width: int) -> tuple[Run, np.ndarray]:
-    """Runs of `deal_run` one after the other, and the bounds between them."""
-    columns = list(zip(*map(_stored_columns, coded)))
-    tails, lcps, *rest = map(np.concatenate, columns)
-    run_bounds = bounds_of([len(run_lcps) for run_lcps in columns[1]])
-    return Run(front_decode(tails, lcps, key_width), lcps, *rest), run_bounds
-
-
 def _partly_repeated(
     windows: Windows, keys: np.ndarray, lcps: np.ndarray, doc_ids: np.ndarray
 ) -> np.ndarray:
@@ -214,22 +211,44 @@ def _partly_repeated(
     return found
 
 
-def repeated_offsets(windows: Windows, runs: Run, run_bounds: np.ndarray) -> np.ndarray:
-    """Merge the runs, and give each key the `Windows.offsets` of what an earlier document has.
-
-    The second offset is -1 where that is nothing. All windows of a key hold its seed, so together
-    the repeated ones cover every byte between the outermost two.
-    """
-    order, lcps = merge_runs(runs.keys, runs.lcps, run_bounds)
-    is_new = lcps < windows.key_width
-    firsts, key = np.flatnonzero(is_new), np.empty(len(order), np.int64)
-    key[order] = np.cumsum(is_new) - 1
-    earliest = np.minimum.reduceat(runs.doc_ids[order], firsts)
-
-    same_seed = lcps[firsts] >= windows.seed
-    related = same_seed | np.append(same_seed[1:], False)
-    partly = np.full((2, len(firsts)), -1)
-    partly[:, related] = _partly_repeated(
-        windows, runs.keys[order[firsts[related]]], lcps[firsts[related]], earliest[related]
-    )
-    return np.where(runs.doc_ids > earliest[key], windows.offsets(runs.keys), partly[:, key])
+class MergedRuns:
+    """The runs of `deal_run` that have come to one stop, merged by loser trees."""
+
+    def __init__(self, coded: Sequence[bytes], windows: Windows):
+        columns = list(zip(*map(_stored_columns, coded)))
+        tails, lcps, *rest = map(np.concatenate, columns)
+        self._windows = windows
+        self._suffixes = Suffixes(front_decode(tails, lcps, windows.key_width), *rest)
+        run_bounds = bounds_of([len(run_lcps) for run_lcps in columns[1]])
+        self._order, self._lcps = merge_runs(self._suffixes.keys, lcps, run_bounds)
+
+        is_new = self._lcps < windows.key_width
+        self._firsts, self._key = np.flatnonzero(is_new), np.empty(len(is_new), np.int64)
+        self._key[self._order] = np.cumsum(is_new) - 1
+        self._earliest = np.minimum.reduceat(self._suffixes.doc_ids[self._order], self._firsts)
+        self._is_copy = self._suffixes.doc_ids > self._earliest[self._key]
+
+    def without_copies(self) -> tuple[Suffixes, np.ndarray]:
+        """On the way: one run of the keys that no earlier document has, and the others' spans."""
+        copies = self._suffixes.take(np.flatnonzero(self._is_copy))
+        spans = copies.spans(self._windows, self._windows.offsets(copies.keys))
+        return self._suffixes.take(self._order[~self._is_copy[self._order]]), spans
+
+    def repeated_spans(self) -> np.ndarray:
+        """At the bucket: the spans of all that an earlier document has.
+
+        All windows of a key hold its seed, so together the repeated ones cover every byte between
+        the outermost two.
+        """
+        keys, lcps = self._suffixes.keys, self._lcps[self._firsts]
+        same_seed = lcps >= self._windows.seed
+        related = same_seed | np.append(same_seed[1:], False)
+        partly = np.full((2, len(lcps)), -1)
+        partly[:, related] = _partly_repeated(
+            self._windows,
+            keys[self._order[self._firsts[related]]],
+            lcps[related],
+            self._earliest[related],
+        )
+        offsets = np.where(self._is_copy, self._windows.offsets(keys), partly[:, self._key])
+        return self._suffixes.spans(self._windows, offsets)
