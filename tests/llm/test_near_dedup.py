@@ -1,11 +1,12 @@
 import random
+from itertools import combinations
 
 import duckdb
 import pytest
 
 from tests.llm.corpus import ODD_TEXTS, documents, prose, words
-from tests.support import assert_same_table, sample_folder, tuples
-from toposift.llm import near_dedup, queries
+from tests.support import assert_same_table, tuples
+from toposift.llm import near_dedup
 from toposift.llm.near_dedup import NEAR_DUPLICATES_SQL, ChosenPaths, near_duplicates
 
 
@@ -15,6 +16,17 @@ def expected(docs):
         return database.sql(NEAR_DUPLICATES_SQL).to_arrow_table()
 
 
+def by_comparing_all_pairs(texts):
+    split = [(text or "").encode().lower().split() for text in texts]
+    sets = [{tuple(own[at : at + 5]) for at in range(max(len(own) - 4, 1)) if own} for own in split]
+    groups = list(range(len(texts)))
+    for a, b in combinations(range(len(texts)), 2):
+        if sets[a] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+            linked = groups[a], groups[b]
+            groups = [min(linked) if group in linked else group for group in groups]
+    return [(no, len(sets[no]), group, group == no) for no, group in enumerate(groups)]
+
+
 def edited(original, n_edits, draw):
     changed = draw.sample(range(len(original)), n_edits)
     return " ".join(str(draw.random()) if at in changed else w for at, w in enumerate(original))
@@ -29,6 +41,7 @@ def test_the_threshold_chains_odd_texts_and_long_texts(spark):
     result = near_duplicates(docs, ChosenPaths(threshold=0.85))
     assert tuples(result)[:3] == [(0, 100, 0, True), (1, 85, 0, False), (2, 84, 2, True)]
     assert_same_table(result.toArrow(), expected(docs))
+    assert tuples(result) == by_comparing_all_pairs(texts)
 
 
 def test_crowds_with_strays_and_shared_templates_equal_all_pairs(spark):
@@ -40,6 +53,7 @@ def test_crowds_with_strays_and_shared_templates_equal_all_pairs(spark):
     docs = documents(spark, texts)
     result = near_duplicates(docs, ChosenPaths(threshold=0.85, small_node=32))
     assert_same_table(result.toArrow(), expected(docs))
+    assert tuples(result) == by_comparing_all_pairs(texts)
 
 
 def test_a_large_group_of_near_copies_costs_a_few_comparisons_each(spark, monkeypatch):
@@ -56,6 +70,34 @@ def test_a_large_group_of_near_copies_costs_a_few_comparisons_each(spark, monkey
     assert sum(compared) < 3 * 10_000
 
 
+def test_a_template_with_fillings_of_all_sizes_equals_all_pairs(spark):
+    draw, template = random.Random(2), words(1, 100)
+    fillings = [words(draw.randrange(10, 200), 30)[: draw.randint(6, 30)] for _ in range(300)]
+    texts = [" ".join(template[draw.choice([0, 0, 3]) :] + filling) for filling in fillings]
+    result = near_duplicates(documents(spark, texts), ChosenPaths(threshold=0.85, small_node=32))
+    wanted = by_comparing_all_pairs(texts)
+    assert 50 < sum(kept for *_, kept in wanted) < 250 and tuples(result) == wanted
+
+
+def test_a_family_just_under_the_threshold_is_not_compared_pair_by_pair(spark, monkeypatch):
+    compared, connections = [], near_dedup._connections
+
+    def counting(nodes, *rest):
+        compared.append(nodes.groupBy("node").count().where("count > 1").groupBy().sum("count"))
+        return connections(nodes, *rest)
+
+    monkeypatch.setattr(near_dedup, "_connections", counting)
+    template, size = prose(1, 44), 6000
+    texts = [f"{template} {no} a{no} b{no} c{no} d{no} e{no}" for no in range(size)]
+    # The others have a similarity of 0.77; each of these has one of 0.86 with a single text.
+    planted = [f"{template} {no} a{no} x y z" for no in range(100)]
+    result = near_duplicates(documents(spark, texts + planted), ChosenPaths(threshold=0.85))
+    assert tuples(result.where("NOT kept"), "doc_id", "component_id") == [
+        (size + no, no) for no in range(100)
+    ]
+    assert sum(members.first()[0] for members in compared) < 3 * size
+
+
 def test_more_recall_takes_more_trees_and_settings_are_checked():
     assert ChosenPaths(recall=0.9).trees < ChosenPaths().trees < ChosenPaths(threshold=0.6).trees
     with pytest.raises(ValueError, match="threshold"):

@@ -7,7 +7,8 @@ sketches and then by their full shingle sets; only who is connected to whom leav
 
 Copies never multiply the work. Documents with equal sets enter the trees as one. A large node
 whose members are so alike that it would not shrink is a *crowd*: random blocks of it connect most
-members at linear cost, and only the strays that remain are compared with the whole crowd.
+members at linear cost. A few strays that remain are compared with the whole crowd. Many, as among
+texts from one template, meet only those with which they share a departure from it (`templates`).
 """
 
 import math
@@ -23,6 +24,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from toposift.llm import templates
 from toposift.llm.batches import bounds_of, lists, text_slices
 from toposift.llm.documents import as_lookup, one_per_id, unique_texts, without
 from toposift.llm.shingles import (
@@ -43,7 +45,7 @@ _OFFSPRING = 1.15
 
 # A node of any size is a crowd if its members' mean similarity is this share of the threshold,
 # once this many splits have shed those that had only a line in common with them.
-_CROWD_SHARE = 0.9
+_CROWD_SHARE = 0.75
 _CROWD_DEPTH = 3
 _LIKENESS_BITS = 64
 
@@ -106,6 +108,10 @@ class ChosenPaths:
         if self.trees > MIN_HASHES:
             raise ValueError("this recall takes more trees than there are MinHash tokens")
 
+    @property
+    def exact_threshold(self) -> Fraction:
+        return Fraction(self.threshold).limit_denominator(10**6)
+
     @property
     def branching(self) -> float:
         """By how many tokens a large node is split, on average."""
@@ -244,8 +250,7 @@ def _connections(
     Groups that several trees have found alike are compared once, and only the texts of candidates
     are shuffled.
     """
-    threshold = Fraction(join.threshold).limit_denominator(10**6)
-    at_least, words = join.min_agreement, join.shingle_words
+    threshold, at_least, words = join.exact_threshold, join.min_agreement, join.shingle_words
 
     def may_link(sketches: pa.Array) -> np.ndarray:
         return sketches_agree(sketches.flatten().to_numpy().reshape(-1, MIN_HASHES), at_least)
@@ -273,34 +278,80 @@ def _random_blocks(crowds: DataFrame, small_node: int) -> DataFrame:
     return placed.select(F.xxhash64("crowd.node", "end", block).alias("node"), "doc_id")
 
 
-def _stray_tiles(crowds: DataFrame, components: DataFrame, small_node: int) -> DataFrame:
-    """Small nodes in which each member outside its crowd's main component meets all the others.
-
-    The trees find the same crowd many times over, so crowds with one main component are pooled.
-    """
-    labelled = crowds.join(components.toDF("doc_id", "component"), "doc_id", "left")
+def _with_strays(members: DataFrame, components: DataFrame) -> DataFrame:
+    """Add each node's largest component as its `main`, and whether a member lies outside it."""
+    labelled = members.join(components.toDF("doc_id", "component"), "doc_id", "left")
     labelled = labelled.withColumn("component", F.coalesce("component", "doc_id"))
     shares = labelled.groupBy("node", "component").count()
     largest = F.max_by("component", F.struct("count", "component")).alias("main")
-    pooled = skew_join(labelled, shares.groupBy("node").agg(largest), ["node"])
-    pooled = materialize(pooled.select("main", "component", "doc_id", "weight").distinct())
-
-    is_stray = F.col("component") != F.col("main")
-    n_stray, n_main = F.col("n_stray"), F.col("n_main")
-    n_blocks = pooled.groupBy("main").agg(
-        F.ceil(F.sum(F.when(is_stray, F.col("weight"))) * 2 / small_node).alias("n_stray"),
-        F.ceil(F.sum(F.when(~is_stray, F.col("weight"))) * 2 / small_node).alias("n_main"),
+    with_main = skew_join(labelled, shares.groupBy("node").agg(largest), ["node"])
+    return with_main.selectExpr(*members.columns, "main", "component != main AS is_stray")
+
+
+def _stray_weight() -> Column:
+    return F.sum(F.when(F.col("is_stray"), F.col("weight")))
+
+
+def _stray_tiles(members: DataFrame, small_node: int) -> DataFrame:
+    """Small nodes in which each stray meets all other members of its own node."""
+    is_stray, n_stray, n_main = F.col("is_stray"), F.col("n_stray"), F.col("n_main")
+    n_blocks = members.groupBy("node").agg(
+        F.ceil(_stray_weight() * 2 / small_node).alias("n_stray"),
+        F.ceil((F.sum("weight") - _stray_weight()) * 2 / small_node).alias("n_main"),
     )
     ticket = F.xxhash64("doc_id")
     block = F.when(is_stray, F.pmod(ticket, n_stray)).otherwise(n_stray + F.pmod(ticket, n_main))
     n_partners = F.when(is_stray, n_stray + n_main).otherwise(n_stray)
-    paired = skew_join(pooled, n_blocks.dropna(), ["main"]).withColumn(
+    paired = skew_join(members, n_blocks.dropna(), ["node"]).withColumn(
         "partner", F.explode(F.sequence(F.lit(0), n_partners - 1))
     )
-    tile = F.xxhash64("main", F.least(block, "partner"), F.greatest(block, "partner"))
+    tile = F.xxhash64("node", F.least(block, "partner"), F.greatest(block, "partner"))
     return paired.select(tile.alias("node"), "doc_id")
 
 
+def _cheaper_of(crowds: DataFrame, buckets: DataFrame, divided: DataFrame) -> DataFrame:
+    """The crowds, each of the `divided` ones replaced by its buckets if those hold fewer pairs."""
+
+    def pairs(members: DataFrame, sign: int) -> DataFrame:
+        count = _stray_weight().cast("double") * F.sum("weight") * sign
+        return members.groupBy("crowd", "node").agg(count.alias("pairs"))
+
+    both = pairs(crowds, 1).union(pairs(buckets, -1)).join(divided, "crowd", "left_semi")
+    saved = both.groupBy("crowd").agg(F.sum("pairs").alias("pairs")).where("pairs > 0")
+    saved = materialize(saved.select("crowd"), "crowds")
+    whole = skew_join(crowds, saved, ["crowd"], "left_anti")
+    return whole.unionByName(skew_join(buckets, saved, ["crowd"], "left_semi"))
+
+
+def _settle_crowds(
+    crowds: DataFrame, components: DataFrame, docs: DataFrame, join: ChosenPaths
+) -> tuple[DataFrame, DataFrame]:
+    """The components so far, and small nodes that hold every link of a crowd that they lack.
+
+    The trees find the same crowd many times over, so crowds with one main component are pooled.
+    """
+    pooled = _with_strays(crowds, components).withColumn("node", F.col("main")).drop("size")
+    pooled = materialize(pooled.withColumn("crowd", F.col("node")).distinct(), "crowds")
+    strays = pooled.groupBy("crowd").agg(_stray_weight().alias("strays"))
+    divided = materialize(strays.where(F.col("strays") > join.small_node), "crowds")
+    if not divided.isEmpty():
+        members = pooled.select("crowd", "node", "doc_id", "weight")
+        departures = templates.departures(
+            skew_join(members.drop("node"), divided, ["crowd"], "left_semi"),
+            docs,
+            join.shingle_words,
+            join.exact_threshold,
+        )
+        edges = templates.sure_links(departures).union(components)
+        components = materialize(connected_components(edges), "components")
+        members, buckets = (
+            materialize(_with_strays(nodes, components), "members")
+            for nodes in (members, templates.buckets(departures, join.exact_threshold))
+        )
+        pooled = _cheaper_of(members, buckets, divided)
+    return components, _stray_tiles(pooled, join.small_node)
+
+
 def _components(sets: DataFrame, docs: DataFrame, join: ChosenPaths) -> DataFrame:
     small, crowds = _grow_trees(sets, join)
     nodes = reduce(DataFrame.union, small)
@@ -309,8 +360,8 @@ def _components(sets: DataFrame, docs: DataFrame, join: ChosenPaths) -> DataFram
     crowds = reduce(DataFrame.union, crowds)
     nodes = nodes.union(_random_blocks(crowds, join.small_node))
     components = materialize(connected_components(_connections(nodes, sets, docs, join)))
-    further = _connections(_stray_tiles(crowds, components, join.small_node), sets, docs, join)
-    return connected_components(further.union(components))
+    components, tiles = _settle_crowds(crowds, components, docs, join)
+    return connected_components(_connections(tiles, sets, docs, join).union(components))
 
 
 def near_duplicates(docs: DataFrame, join: ChosenPaths = DEFAULT_JOIN) -> DataFrame:
@@ -318,8 +369,9 @@ def near_duplicates(docs: DataFrame, join: ChosenPaths = DEFAULT_JOIN) -> DataFr
 
     Words lie between ASCII white space, with A to Z in lower case. Returns per document `doc_id`,
     `n_shingles`, `component_id` (the group's smallest id) and whether it is `kept` as that one.
-    Null, empty and blank texts are linked with nothing. Null and repeated ids are settled by
-    `one_per_id`, other columns are ignored, and an empty table gives no rows.
+    Null, empty and blank texts are linked with nothing. A very long text takes some ten times its
+    size in a task's memory, and weighs more, so that fewer others share its node. Null and repeated
+    ids are settled by `one_per_id`, other columns are ignored, and an empty table gives no rows.
     """
     docs = unique_texts(docs)
     sketches = materialize(_sketches(docs, join), "sketches")
