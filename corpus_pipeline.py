@@ -3,7 +3,8 @@
 Each stage takes a session, the documents that the stage before it kept, and the folder of tables.
 All but the last return those of their rows that they keep, with every column unchanged. Null texts
 count as empty, rows without an id go at the first deduplication, and of rows with the same id one
-stays. No documents give no rows.
+stays. No documents give no rows. A very long text is processed whole by one task of each stage, in
+time and memory in proportion to its length.
 """
 
 import argparse
@@ -20,12 +21,15 @@ from toposift.llm.toxicity import drop_toxic, fit_toxicity_model
 from toposift.llm.vocabularies import vocabulary_path
 from toposift.queries.inputs import Inputs
 from toposift.session import build_session
+from toposift.sources.files import Files
 from toposift.sources.scratch import scratch_path, short_lived_scratch
 
 # Spark's own limit lets batches of texts take hundreds of megabytes outside an executor's heap.
 ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 ARROW_BATCH_BYTES = 4 << 20
 
+_SOURCE_NOTE = "_tables.txt"
+
 
 def _limit_batches(spark: SparkSession) -> None:
     """Have texts go to Python in small batches, unless the session already says how large."""
@@ -72,18 +76,32 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Each result is written to the shared folder and reread.
+def _claim(files: Files, work: str, sf_dir: str) -> None:
+    """Note which tables a work folder is for, and refuse to go on from those of others."""
+    note, tables = f"{work}/{_SOURCE_NOTE}", sf_dir.rstrip("/")
+    if not files.exists(note):
+        files.create_text(note, tables)
+    elif (earlier := files.read_text(note)) != tables:
+        raise ValueError(f"{work} holds the stages of {earlier}; use another work folder")
+
+
+def run(spark: SparkSession, sf_dir: str, work: str | None = None) -> DataFrame:
+    """Apply the stages to `documents`. Each result is written to the `work` folder and reread.
 
-    A stage's working tables can be as large as the corpus, and go as soon as its result stands.
+    A result gets its stage's name only when it is whole, and a run skips the stages whose results
+    it finds. Without a folder, they last as long as the application. A stage's working tables can
+    be as large as the corpus, and go as soon as its result stands.
     """
-    docs = Inputs(spark, sf_dir).table("documents")
+    work = work or scratch_path(spark, "stages")
+    files, docs = Files(spark, work), Inputs(spark, sf_dir).table("documents")
+    _claim(files, work, sf_dir)
     for name, stage in STAGES:
-        path = scratch_path(spark, name)
-        with short_lived_scratch(spark):
-            result = stage(spark, docs, sf_dir)
-            result.write.parquet(path)
-        docs = spark.read.schema(result.schema).parquet(path)
+        if not files.exists(f"{work}/{name}"):
+            with short_lived_scratch(spark), files.own_folder(work, "_unfinished") as draft:
+                stage(spark, docs, sf_dir).write.parquet(f"{draft}/{name}")
+                if not files.rename(f"{draft}/{name}", f"{work}/{name}"):
+                    raise FileExistsError(f"another run has written {work}/{name}")
+        docs = spark.read.parquet(f"{work}/{name}")
     return docs
 
 
@@ -91,8 +109,9 @@ def main() -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("tables", help="a folder with documents, labels and benchmark as Parquet")
     parser.add_argument("output", help="a new folder for the token ids")
+    parser.add_argument("--work", help="a shared folder from which a stopped run can resume")
     args = parser.parse_args()
-    run(build_session(), args.tables).write.parquet(args.output)
+    run(build_session(), args.tables, args.work).write.parquet(args.output)
 
 
 if __name__ == "__main__":

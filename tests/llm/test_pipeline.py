@@ -42,6 +42,27 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(outcome):
 
 
 def test_a_stage_leaves_its_result_and_none_of_its_working_tables(outcome):
-    _, left = outcome
-    labels = [folder.name.rpartition("-")[0] for folder in left]
-    assert sorted(labels) == sorted(name for name, _ in corpus_pipeline.STAGES)
+    _, (work,) = outcome
+    results = [folder.name for folder in work.iterdir() if folder.is_dir()]
+    assert sorted(results) == sorted(name for name, _ in corpus_pipeline.STAGES)
+
+
+def test_a_stopped_run_resumes_after_its_last_finished_stage(spark, tmp_path, output, monkeypatch):
+    documents(spark, CLEAN).write.parquet(f"{tmp_path}/documents.parquet")
+    names, started = [name for name, _ in corpus_pipeline.STAGES], []
+
+    def dropping_one(name):
+        def stage(spark, docs, sf_dir):
+            started.append(name)
+            fails = started == names[:4]
+            return docs.where(f"IF({fails}, raise_error('stopped'), doc_id != {names.index(name)})")
+
+        return name, stage
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [dropping_one(name) for name in names])
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.run(spark, str(tmp_path), output)
+    resumed = by_id(corpus_pipeline.run(spark, str(tmp_path), output))
+    assert started == names[:4] + names[3:] and [row["text"] for row in resumed] == CLEAN[5:]
+    with pytest.raises(ValueError, match="another work folder"):
+        corpus_pipeline.run(spark, f"{tmp_path}/.", output)
