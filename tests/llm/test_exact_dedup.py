@@ -1,3 +1,4 @@
+import hashlib
 import random
 
 import duckdb
@@ -15,6 +16,22 @@ def expected(docs):
         return database.sql(EXACT_DUPLICATES_SQL).to_arrow_table()
 
 
+def by_comparing_all_texts(texts):
+    texts = [text or "" for text in texts]
+    squeezed = [b"".join(text.encode().split()) for text in texts]
+    for doc_id, own in enumerate(squeezed):
+        equal = [other for other, content in enumerate(squeezed) if content == own]
+        stays = min(equal, key=lambda other: -len(texts[other]))
+        yield doc_id, stays, len(equal), stays == doc_id, hashlib.sha256(own).hexdigest()
+
+
+def test_random_and_odd_texts_equal_comparing_them_all(spark):
+    draw = random.Random(2)
+    texts = ["".join(draw.choices("aaé \v", k=draw.randint(0, 12))) for _ in range(400)] + ODD_TEXTS
+    result = exact_duplicates(documents(spark, texts), block_bytes=4)
+    assert tuples(result) == list(by_comparing_all_texts(texts))
+
+
 def test_the_longest_original_stays_and_ties_go_to_the_smallest_id(spark):
     docs = documents(spark, ["ab c", "a b\tc", "a\nb c", "abC", None, "", " ", "ab c"])
     assert tuples(exact_duplicates(docs), "doc_id", "keep_id", "group_size") == [

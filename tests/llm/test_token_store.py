@@ -44,7 +44,7 @@ def striped(spark, tmp_path_factory):
 def test_word_by_word_equals_whole_texts(monkeypatch, known_bytes):
     monkeypatch.setattr(encoders, "KNOWN_BYTES", known_bytes)
     draw, tokenizer = random.Random(1), load()
-    pieces = [*"aAb'sİΣ1.,<|> \t\n\v\x1c\x85  ́", "'ll", "<|endoftext|>", "日", "😀"]
+    pieces = [*"aAb'sİΣ1.,<|>日😀 \t\n\v\x1c\x85\xa0\u2003\u0301", "'ll", "<|endoftext|>"]
     texts = ["".join(draw.choices(pieces, k=draw.randrange(30))) for _ in range(2000)]
     encoder = WordEncoder(tokenizer)
     for batch in (texts[:1200], [], texts[800:] + ODD_TEXTS[1:]):

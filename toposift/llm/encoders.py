@@ -16,7 +16,7 @@ _CALL_BYTES = 1 << 14
 _IDS = pa.list_(pa.int32())
 
 # A text on which tokenizers that keep white space, or look across it, give themselves away.
-_PROBE = " It's  a\tprobe,\r\nof 12 e ́ words .\v\f"
+_PROBE = " It's  a\tprobe,\r\nof 12 e \u0301 words .\v\f"
 
 
 class TextEncoder:

@@ -104,7 +104,8 @@ def write_warc(
     becomes a response record, and the others revisit it without a payload. Null html is empty, a
     missing URL is `about:blank`, and spaces and control characters in a URL are escaped. Null and
     repeated ids are settled by `one_per_id`, other columns are ignored, and no pages make an
-    empty folder. A file gets its name only when it is whole, so a repeated task does no harm.
+    empty folder. A very long page is one record, which a task holds a few times over. A file gets
+    its name only when it is whole, so a repeated task does no harm.
     """
     folder = Files(pages.sparkSession, folder).create_folder(folder)
     payload = F.coalesce("html", F.lit("")).cast("binary").alias("text")
