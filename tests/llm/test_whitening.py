@@ -1,7 +1,6 @@
 import math
 
 import numpy as np
-import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -81,19 +80,8 @@ def test_vectors_without_variance_have_no_components(spark, rows):
     assert tuples(whiten(embeddings(spark, rows), model), "whitened") == [([],)] * model.n
 
 
-def test_the_query_equals_a_plain_eigendecomposition(spark):
-    folder = sample_folder("sf0.01")
-    stored = pq.read_table(f"{folder}/embeddings.parquet").sort_by("vec_id")["embedding"]
-    matrix = np.floor(1024 * np.array(stored.to_pylist())).astype(np.int64) + 100_000
-    n, centred = len(matrix), matrix - matrix.mean(axis=0)
-    values, components = np.linalg.eigh(centred.T @ centred / n)
-    wanted = centred @ components[:, :-9:-1] / np.sqrt(values[:-9:-1])
-
-    result = queries.whitened_embeddings(spark, folder).orderBy("vec_id", "component").toArrow()
-    got = {name: result[name].to_numpy().reshape(n, 8) for name in result.column_names}
-    assert (got["n"] == n).all() and (got["component"] == np.arange(1, 9)).all()
-    assert (got["deviation"].T == ((n * matrix - matrix.sum(axis=0)) ** 2).sum(axis=1)).all()
-    signs = np.sign(wanted[0] * got["whitened"][0])
-    assert got["whitened"] == pytest.approx(wanted * signs, abs=1e-9)
-    assert got["explained"][0] == pytest.approx(values[:-9:-1] / values.sum(), rel=1e-10)
-    assert 0 < got["identity_error"].min() == got["identity_error"].max() < 1e-10
+def test_the_query_gives_uncorrelated_coordinates_of_unit_variance(spark):
+    result = queries.whitened_embeddings(spark, sample_folder("sf0.01")).toArrow()
+    matrix = vectors.as_matrix(result["whitened"])
+    assert matrix.shape == (500, 64) and matrix.mean(axis=0) == pytest.approx(0, abs=1e-12)
+    assert np.cov(matrix.T, bias=True) == pytest.approx(np.eye(64), abs=1e-12)

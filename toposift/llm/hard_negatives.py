@@ -29,8 +29,7 @@ from toposift.sources.scratch import materialize
 
 HARD_NEGATIVES_SQL = """
 WITH vectors AS (
-    SELECT vec_id, CASE WHEN vec_id % 7 = 0 THEN (label + 1) % 10 ELSE label END AS label,
-           [floor(256 * entry::DOUBLE) FOR entry IN embedding] AS entries
+    SELECT vec_id, label, [floor(256 * entry::DOUBLE) FOR entry IN embedding] AS entries
     FROM embeddings
     WHERE label IS NOT NULL
       AND list_bool_and([coalesce(isfinite(entry), false) FOR entry IN embedding])

@@ -5,7 +5,7 @@ The folder holds `documents` (`doc_id`, `text`, `lang`), `labels` (`doc_id`, `to
 `label`).
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -21,18 +21,16 @@ from toposift.llm.suffix_dedup import remove_repeated_strings
 from toposift.llm.token_counts import UnigramModel, count_tokens, sentencepiece_scores
 from toposift.llm.toxicity import fit_toxicity_model, score_toxicity
 from toposift.llm.training import fold
-from toposift.llm.vectors import complete_vectors, quantised
+from toposift.llm.vectors import quantised
 from toposift.llm.vocabularies import vocabulary_path
-from toposift.llm.whitening import fit_whitening, identity_error, whiten
+from toposift.llm.whitening import fit_whitening, whiten
 from toposift.queries.inputs import Inputs
-from toposift.sources.scratch import materialize
 
 BPE_RANKS = "byte_bpe_50k.tiktoken"
 UNIGRAM_PIECES = "piece_bpe_32k.model"
 WORD_BPE = "word_bpe_49k.json"
 
 END_OF_DOCUMENT = 2
-WHITENED_COMPONENTS = 8
 
 
 def unigram_token_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -110,49 +108,16 @@ def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _scaled_deviation(vectors: DataFrame, n: int) -> Column:
-    """Each vector's squared distance from the mean times n squared: exact, or null past 64 bits."""
-    entries = vectors.select(F.posexplode("embedding").alias("dimension", "entry"))
-    sums = sorted(entries.groupBy("dimension").agg(F.try_sum("entry")).collect())
-    gaps = F.zip_with(
-        "embedding",
-        F.lit([total for _, total in sums]).cast("array<bigint>"),
-        lambda entry, total: F.try_subtract(F.try_multiply(entry, F.lit(n)), total),
-    )
-    zero = F.lit(0).cast("bigint")
-    return F.aggregate(gaps, zero, lambda so_far, gap: F.try_add(so_far, F.try_multiply(gap, gap)))
-
-
 def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
-    """Every quantised embedding on each of the eight leading components, at unit variance."""
-    embeddings = Inputs(spark, folder).table("embeddings")
-    vectors = materialize(embeddings.select("vec_id", quantised(1024, 100_000).alias("embedding")))
-    model = fit_whitening(vectors, WHITENED_COMPONENTS)
-    deviation = _scaled_deviation(complete_vectors(vectors, len(model.mean)), model.n)
-    whitened = whiten(vectors, model).select("vec_id", deviation.alias("deviation"), "whitened")
-    whitened = materialize(whitened, "whitened")
-    each = whitened.select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
-    return each.select(
-        "vec_id",
-        (F.col("at") + 1).alias("component"),
-        F.lit(model.n).cast("bigint").alias("n"),
-        "deviation",
-        "whitened",
-        F.lit(model.explained.tolist()).cast("array<double>")[F.col("at")].alias("explained"),
-        F.lit(identity_error(whitened, model)).alias("identity_error"),
-    )
+    """Every usable embedding on all of the table's components, each at unit variance."""
+    vectors = Inputs(spark, folder).table("embeddings")
+    return whiten(vectors, fit_whitening(vectors)).select("vec_id", "whitened")
 
 
 def hard_negative_triples(spark: SparkSession, folder: str) -> DataFrame:
-    """Ten hard negatives for each of five positives of every hundredth embedding.
-
-    Every seventh row counts under the next label: noise that the score windows guard against.
-    """
-    vec_id, label = F.col("vec_id"), F.col("label").cast("bigint")
-    noisy = F.when(vec_id % 7 == 0, (label + 1) % 10).otherwise(label)
-    vectors = Inputs(spark, folder).table("embeddings")
-    vectors = vectors.select(vec_id, noisy.alias("label"), quantised(256).alias("embedding"))
-    return mine_hard_negatives(vectors, vec_id % 100 == 0)
+    """Ten hard negatives for each of five positives of every hundredth embedding."""
+    vectors = Inputs(spark, folder).table("embeddings").withColumn("embedding", quantised(256))
+    return mine_hard_negatives(vectors, F.col("vec_id") % 100 == 0)
 
 
 def token_store_round_trip(spark: SparkSession, folder: str) -> DataFrame:
