@@ -78,6 +78,19 @@ def test_one_search_is_answered_in_full_or_fails_clearly(master):
     assert narrowed.columns == master.columns and tuples(narrowed, "unique_feature_id") == [(1,)]
 
 
+def test_a_huge_name_does_not_make_a_harmless_pattern_take_quadratic_time(spark):
+    names = ["a" * 1_000_000 + " 7", "a" * 1_000_000 + " b7", "b7", None]
+    rows = [{"unique_feature_id": no, "administrative_name": name} for no, name in enumerate(names)]
+    master, pattern = frame(spark, MASTER_SCHEMA, rows), r"\pL+7"
+    assert tuples(division_search.divisions_by_name(master, pattern), "unique_feature_id") == [
+        (1,),
+        (2,),
+    ]
+    asked = [{"request_id": no, "req_name": name} for no, name in enumerate([pattern, "a 7", ""])]
+    summaries = division_search.summarize_lookups(master, frame(spark, "division_requests", asked))
+    assert tuples(summaries, "request_id", "hits") == [(0, 2), (1, 1), (2, 4)]
+
+
 @pytest.mark.parametrize(
     "names, status, codes",
     [

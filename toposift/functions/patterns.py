@@ -52,10 +52,6 @@ def _appraisal(pattern: Column) -> Column:
     return appraised(F.when(pattern.rlike(_SPECIAL), F.make_valid_utf8(pattern)))
 
 
-def _shape(plain: Column, hazardous: Column) -> Column:
-    return F.struct(plain.alias("plain"), hazardous.alias("hazardous"))
-
-
 def pattern_shape(pattern: ColumnOrName) -> Column:
     """What decides a valid pattern's matcher: whether it is `plain` text, and whether `hazardous`.
 
@@ -63,14 +59,13 @@ def pattern_shape(pattern: ColumnOrName) -> Column:
     """
     pattern = as_column(pattern)
     hazardous = F.coalesce(_appraisal(pattern)["hazardous"], F.lit(False))
-    return _shape(~pattern.rlike(_SPECIAL), hazardous)
+    return F.struct((~pattern.rlike(_SPECIAL)).alias("plain"), hazardous.alias("hazardous"))
 
 
-def shape_of(pattern: str) -> tuple[Column, bool]:
-    """The `pattern_shape` of one given pattern as a constant, and whether it is hazardous."""
+def shape_of(pattern: str) -> tuple[bool, bool]:
+    """The `pattern_shape` of one given pattern."""
     plain = not re.search(_SPECIAL, pattern)
-    hazardous = not plain and appraise(pattern)[0]
-    return _shape(F.lit(plain), F.lit(hazardous)), hazardous
+    return plain, not plain and appraise(pattern)[0]
 
 
 def _is_ascii(text: Column) -> Column:

@@ -30,6 +30,7 @@ from toposift.operators.pattern_join import (
     analyse,
     candidate_pairs,
     decide,
+    has_long_texts,
     is_anchored,
     rows_with_pattern,
 )
@@ -162,18 +163,20 @@ def _search(rows: DataFrame, filters: DataFrame, index: NameIndex | None = None)
         lambda: analyse(filters),
     )
     anchored = patterns.table.where(is_anchored())
-    proposed = index(anchored) if index else candidate_pairs(stored, _NAME, anchored)
+    proposer = F.when(is_anchored(), F.col("pattern")).otherwise("").alias("proposer")
+    shapes = patterns.table.select("pattern", "shape", proposer)
+    proposed, valid = run_together(
+        rows.sparkSession,
+        lambda: index(anchored) if index else candidate_pairs(stored, _NAME, anchored),
+        lambda: materialize(skew_join(asked[_FILTER].distinct(), shapes, ["pattern"]), "filters"),
+    )
     offered = proposed.select(*rows.columns, F.col("pattern").alias("proposer"))
     if not patterns.all_anchored:
         offered = offered.union(spread(stored, *rows.columns).withColumn("proposer", F.lit("")))
-
-    proposer = F.when(is_anchored(), F.col("pattern")).otherwise("").alias("proposer")
-    shapes = patterns.table.select("pattern", "shape", proposer)
-    valid = skew_join(asked.select(*_FILTER).distinct(), shapes, ["pattern"])
-    valid = facing_exploded(materialize(valid, "filters"))
-    in_scope = skew_join(_under_each_scope(offered), valid, [*_SCOPE, "proposer"]).drop("proposer")
-    hits, undecided = decide(in_scope, _NAME, _FILTER, IGNORE_CASE, patterns.any_hazardous)
-    if patterns.any_hazardous and (given_up := undecided.count()):
+    in_scope = skew_join(_under_each_scope(offered), facing_exploded(valid), [*_SCOPE, "proposer"])
+    hazards = patterns.any_hazardous, has_long_texts(offered if index else stored, _NAME)
+    hits, undecided = decide(in_scope.drop("proposer"), _NAME, _FILTER, IGNORE_CASE, *hazards)
+    if any(hazards) and (given_up := undecided.count()):
         logger.warning("%d distinct searches could not be decided and get no hits", given_up)
     return _Outcome(asked, hits, undecided)
 

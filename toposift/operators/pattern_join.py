@@ -15,6 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from toposift.concurrency import run_together
 from toposift.errors import UndecidedPatternError
 from toposift.functions.matching import judge
 from toposift.functions.patterns import (
@@ -27,7 +28,7 @@ from toposift.functions.patterns import (
     shape_of,
 )
 from toposift.functions.text import grams
-from toposift.functions.values import or_zero
+from toposift.functions.values import ColumnOrName, holds, or_zero
 from toposift.operators.joins import facing_exploded, is_small, never_broadcast, skew_join, spread
 from toposift.sources.scratch import materialize
 
@@ -45,6 +46,9 @@ SCAN_BUCKETS = 256
 PATIENCE_SETTING = "spark.toposift.patternSeconds"
 PATIENCE = 1.0
 
+# Even a harmless pattern can take Java quadratic time, so on a longer text all count as hazardous.
+LONG_TEXT_BYTES = 16_384
+
 
 class Patterns(NamedTuple):
     """A `table` of each valid `pattern` with its `shape` and `outlines`, and what it all holds."""
@@ -189,6 +193,14 @@ def candidate_pairs(
     return pairs.select("pattern", *rows.columns)
 
 
+def _is_long(text: ColumnOrName) -> Column:
+    return holds(F.octet_length(text) > LONG_TEXT_BYTES)
+
+
+def has_long_texts(rows: DataFrame, text: ColumnOrName) -> bool:
+    return rows.where(_is_long(text)).count() > 0
+
+
 def _judged(rows: DataFrame, text: Column, pattern: Column, search: Column) -> DataFrame:
     """Each `row` in which a hazardous pattern is found, and some of each `undecided` search.
 
@@ -207,17 +219,26 @@ def _judged(rows: DataFrame, text: Column, pattern: Column, search: Column) -> D
 
 
 def decide(
-    pairs: DataFrame, text: str, searches: Sequence[str], flags: str, any_hazardous: bool
+    pairs: DataFrame,
+    text: str,
+    searches: Sequence[str],
+    flags: str,
+    any_hazardous: bool,
+    any_long: bool,
 ) -> Found:
     """Run each pair's `pattern`, which comes with its `shape`; an empty one passes every text.
 
-    The pairs that agree in the columns `searches` are decided together or not at all.
+    The pairs that agree in the columns `searches` are decided together or not at all. Without any
+    hazardous pattern or long text, all of this stays in the JVM.
     """
+    is_hazardous = F.col("shape.hazardous")
+    if any_long:
+        is_hazardous |= ~F.col("shape.plain") & _is_long(text)
     found = (F.col("pattern") == "") | is_found(text, "pattern", F.col("shape"), flags)
-    harmless = pairs.where("NOT shape.hazardous").where(found).drop("shape")
-    if not any_hazardous:
+    harmless = pairs.where(~is_hazardous & F.when(~is_hazardous, found)).drop("shape")
+    if not (any_hazardous or any_long):
         return Found(harmless, pairs.select(*searches).limit(0))
-    hazardous = pairs.where("shape.hazardous").drop("shape")
+    hazardous = pairs.where(is_hazardous).drop("shape")
     pattern = F.concat(F.lit(flags), "pattern")
     judged = _judged(hazardous, F.col(text), pattern, F.xxhash64(*searches))
     undecided = judged.where("undecided").select("row.*").select(*searches).distinct()
@@ -238,16 +259,19 @@ def join_patterns(
     The patterns run under the given inline flags; invalid ones match nothing. A pattern is decided
     separately for rows that differ in the columns `apart_by`.
     """
-    patterns = analyse(asked)
+    patterns, any_long = run_together(
+        rows.sparkSession, lambda: analyse(asked), lambda: has_long_texts(rows, text)
+    )
     candidates = candidate_pairs(rows, text, patterns.table, few_rows)
     pairs = skew_join(candidates, facing_exploded(patterns.table.drop("outlines")), ["pattern"])
-    return decide(pairs, text, ["pattern", *apart_by], flags, patterns.any_hazardous)
+    return decide(pairs, text, ["pattern", *apart_by], flags, patterns.any_hazardous, any_long)
 
 
 def rows_with_pattern(rows: DataFrame, text: Column, pattern: str, flags: str) -> DataFrame:
     """The rows in whose text one valid pattern is found: all of them, or else an error."""
-    shape, hazardous = shape_of(pattern)
-    if not hazardous:
+    plain, hazardous = shape_of(pattern)
+    if plain or not (hazardous or has_long_texts(rows, text)):
+        shape = F.struct(F.lit(plain).alias("plain"), F.lit(False).alias("hazardous"))
         return rows.where(is_found(text, F.lit(pattern), shape, flags))
     judged = _judged(rows, text, F.lit(flags + pattern), F.lit(0))
     if not judged.where("undecided").isEmpty():
