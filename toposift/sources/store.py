@@ -32,9 +32,6 @@ FORMATS = ("parquet", "csv")
 # Beyond this many patches or additions, those of a table are folded.
 MAX_PATCHES = 16
 
-# Patches that by then have this share of the base's bytes are folded into the base itself.
-PATCH_SHARE = 0.25
-
 # A new table that is read by key lies in so many folders, each sorted by the key and cut into files
 # of at most so many rows. Reading one key costs one file, however large the table is.
 BUCKETS_SETTING = "spark.toposift.buckets"
@@ -284,10 +281,13 @@ class Release(Snapshot):
             self.tables.pop(name, None)
 
     def _fold_patches(self, name: str) -> None:
-        """Make one patch of all; once they outgrow their share, make them part of the base."""
+        """Make one patch of all, or a new base if that costs no more than reading them again.
+
+        Every batch reads the patches, so until the next fold they would be read MAX_PATCHES times.
+        """
         table = self.tables[name]
         base, *patches = (self.store.files.size(self.store.resolve(part)) for part in table.folders)
-        if sum(patches) >= PATCH_SHARE * base:
+        if MAX_PATCHES * sum(patches) >= base:
             self.write(name, self.read(name), table.format, table.bucket_by)
         else:
             newest = _newest(self._patch_rows(table), table).orderBy(_BUCKET, *table.key)
