@@ -62,6 +62,7 @@ def test_overlaps_equal_trying_every_alignment(spark, monkeypatch, crowded, broa
 
 
 def test_short_items_and_scripts_without_spaces(spark):
+    # The questions are made up for the test.
     chinese = "下列关于细胞结构和功能的叙述中，哪一项是正确的？请说明理由"
     items = benchmark(spark, [chinese, "What is the capital of old Zedland?", "Yes", "これは何か"])
     texts = [f"前言{chinese[:7]}花{chinese[8:]}后记", "so what is the capital of old zedland then"]

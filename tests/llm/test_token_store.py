@@ -105,8 +105,9 @@ def test_row_indexes_and_bloom_filters_spare_a_lookup_the_other_rows(spark, stri
     # These ids lie within the ranges of the row index, so only the Bloom filters rule them out.
     absent = read_tokens(spark, striped, [501, 9001, 20_001])
     assert absent.collect() == [] and rows_scanned(absent, "token_ids") == 0
-    opening = read_token_range(spark, striped, 0, 100)
-    assert opening.collect() and rows_scanned(opening, "token_ids") == 1000
+    start = present.first().start
+    stretch = read_token_range(spark, striped, start, start + 100)
+    assert stretch.collect() and rows_scanned(stretch, "token_ids") == 1000
 
 
 def test_a_store_is_never_overwritten_nor_read_unfinished(spark, striped, tmp_path):

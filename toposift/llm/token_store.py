@@ -157,16 +157,16 @@ def read_token_range(spark: SparkSession, folder: str, first: int, beyond: int)
     The documents at its ends are cut to it. Other files and stripes are skipped by their metadata.
     """
     shards = read_shards(spark, folder)
+    tokens = _token_rows(spark, folder)
 
-    def place(position: int) -> tuple[int, int]:
+    def document_at(position: int) -> int | None:
         begun = shards.where(F.col("tokens_before") <= position)
         shard, before = begun.agg(F.max("shard"), F.max("tokens_before")).first()
-        return (-1, 0) if shard is None else (shard, position - before)
+        starts_by_then = (F.col("shard") == shard) & (F.col("offset") <= position - (before or 0))
+        return tokens.where(starts_by_then).agg(F.max("doc_id")).first()[0]
 
-    (low_shard, _), (high_shard, high_offset) = place(first), place(beyond)
-    before_end = (F.col("shard") < high_shard) | (F.col("offset") < high_offset)
-    in_reach = F.col("shard").between(low_shard, high_shard) & before_end
-    placed = _with_starts(_token_rows(spark, folder).where(in_reach), shards)
+    ends = (document_at(max(position, 0)) for position in (first, beyond))
+    placed = _with_starts(tokens.where(F.col("doc_id").between(*ends)), shards)
     start = F.greatest("start", F.lit(first))
     n_tokens = F.least(F.col("start") + F.col("n_tokens"), F.lit(beyond)) - start
     kept = F.slice("token_ids", (start - F.col("start") + 1).cast("int"), n_tokens.cast("int"))

@@ -185,7 +185,7 @@ def _typical_words(counts: DataFrame) -> DataFrame:
 
 
 def _train_dictionaries(sample: DataFrame, common_words: int) -> list[Dictionaries]:
-    """Dictionaries without each fold, and last with all. Only their words come to the driver."""
+    """Dictionaries without each fold, and last with all. Only their words are collected."""
     counts = _document_counts(sample)
     typical = _typical_words(counts).toArrow().to_pandas().sort_values(["evidence", "word"])
     in_both = F.least("toxic", "ordinary")

@@ -20,7 +20,7 @@ from toposift.llm.batches import lists
 from toposift.llm.vectors import as_matrix, complete_vectors, usual_length, vector_slices
 from toposift.sources.scratch import materialize
 
-# One task, and finally the driver, merges the scatters of at most this many others.
+# Each merge, the final one too, takes the scatters of at most this many tasks.
 FAN_IN = 16
 
 _EPSILON = np.finfo(np.float64).eps
