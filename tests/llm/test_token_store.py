@@ -1,5 +1,8 @@
+import pickle
 import random
 import struct
+import subprocess
+import sys
 import zlib
 from itertools import accumulate
 from pathlib import Path
@@ -14,7 +17,7 @@ from tokenizers import Tokenizer
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
 from tests.support import frame, rows_scanned, sample_folder, tuples
 from toposift.errors import MissingInputError
-from toposift.llm import encoders, queries
+from toposift.llm import encoders, queries, token_store
 from toposift.llm.encoders import TextEncoder, WordEncoder
 from toposift.llm.token_store import Layout, read_token_range, read_tokens, write_tokens
 from toposift.llm.vocabularies import vocabulary_path
@@ -60,6 +63,13 @@ def test_tokenizers_that_would_give_other_ids_are_refused():
         TextEncoder(truncating)
 
 
+def test_a_broadcast_encoder_needs_no_installed_package():
+    sent = pickle.dumps((token_store._WithCode(WordEncoder(load())), pa.array(["Two words"])))
+    script = "import pickle, sys; f, x = pickle.load(sys.stdin.buffer); print(f(x).to_pylist())"
+    printed = subprocess.check_output([sys.executable, "-I", "-c", script], input=sent)
+    assert printed.decode().strip() == str(plain_ids(load(), ["Two words"], ()))
+
+
 def test_files_hold_odd_and_long_texts_in_id_order(spark, configure, output):
     configure(MANY_FILES)
     texts = [*ODD_TEXTS, prose(1, 60_000), *ODD_TEXTS]

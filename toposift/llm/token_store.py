@@ -16,6 +16,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -62,10 +63,20 @@ class Layout:
 DEFAULT_LAYOUT = Layout()
 
 
+class _WithCode:
+    """Unpickles as the given object, whose code comes along as it would with a task."""
+
+    def __init__(self, value: object):
+        self._pickled = cloudpickle.dumps(value)
+
+    def __reduce__(self) -> tuple:
+        return cloudpickle.loads, (self._pickled,)
+
+
 def _encoded(docs: DataFrame, encoder: Encoder, end_id: int | None) -> DataFrame:
     """Encode each partition in its order, counting the tokens before each document in it."""
     # A Python worker keeps a broadcast value between tasks, and with it what the encoder learns.
-    shared = docs.sparkSession.sparkContext.broadcast(encoder)
+    shared = docs.sparkSession.sparkContext.broadcast(_WithCode(encoder))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         offset = 0
