@@ -29,6 +29,8 @@ def report(spark):
         (None, None, "^(upper|lower) |é"),
         ("xva", "adm2", r"(\w+ ?)+a"),
         (None, None, r"\d"),
+        (None, None, r"[^\x00-\x7f]{3}|.{40}"),
+        (None, None, r"^\w+$"),
     ],
 )
 def test_a_search_through_the_index_equals_the_full_scan(spark, report, fields):
@@ -54,6 +56,18 @@ def test_one_name_search_reads_few_files_of_the_index_and_no_master(spark, repor
     assert shares["Name_Grams"] < 0.03 and max(shares.values()) < 0.35
 
 
+def test_a_search_without_a_literal_reads_no_master_either(spark, report, monkeypatch):
+    tables, read = set(), Snapshot.read
+
+    def watched(stored, table, near=None):
+        tables.add(table)
+        return read(stored, table, near)
+
+    monkeypatch.setattr(Snapshot, "read", watched)
+    assert not search_report(spark, report, name_filter=r"\d").isEmpty()
+    assert tables == set(INDEX_TABLES[1:])
+
+
 def test_unknown_grams_find_nothing_and_an_invalid_pattern_is_an_error(spark, report):
     assert search_report(spark, report, name_filter="☃☃☃").isEmpty()
     with pytest.raises(InvalidPatternError):

@@ -8,7 +8,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from toposift.errors import InvalidPatternError
-from toposift.functions import matching, syntax
+from toposift.functions import matching, syntax, traits
 from toposift.functions.syntax import appraise
 from toposift.functions.values import ColumnOrName, as_column
 
@@ -24,6 +24,7 @@ _SPECIAL = r"[\\^$.|?*+()\[\]{}]"
 # The helpers travel with the tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(matching)
 cloudpickle.register_pickle_by_value(syntax)
+cloudpickle.register_pickle_by_value(traits)
 
 
 def is_valid_pattern(pattern: ColumnOrName) -> Column:
@@ -45,10 +46,12 @@ def _appraisal(pattern: Column) -> Column:
     """What the syntax tree of a valid pattern says. Plain text needs no tree and gets nulls."""
 
     def appraise_each(patterns: pa.Array) -> pa.Array:
-        kind = pa.struct({"hazardous": pa.bool_(), "outlines": pa.list_(pa.string())})
+        texts = pa.list_(pa.string())
+        kind = pa.struct({"hazardous": pa.bool_(), "outlines": texts, "marks": texts})
         return pa.array([given and appraise(given) for given in patterns.to_pylist()], kind)
 
-    appraised = F.arrow_udf(appraise_each, "hazardous boolean, outlines array<string>")
+    schema = "hazardous boolean, outlines array<string>, marks array<string>"
+    appraised = F.arrow_udf(appraise_each, schema)
     return appraised(F.when(pattern.rlike(_SPECIAL), F.make_valid_utf8(pattern)))
 
 
@@ -103,6 +106,24 @@ def literal_outlines(pattern: ColumnOrName) -> Column:
     return F.transform(F.coalesce(_appraisal(pattern)["outlines"], F.array(pattern)), fold_case)
 
 
+def marked_text(text: ColumnOrName) -> Column:
+    """The text with its case folded, followed by the marks of its traits."""
+    return F.concat(fold_case(text), traits.marks_of(as_column(text)))
+
+
+def marked_outlines(pattern: ColumnOrName) -> Column:
+    """The `literal_outlines`, each followed by the marks that it needs, with a dot before each.
+
+    The `marked_text` of a match contains every run between the dots of at least one of these.
+    """
+
+    def marked(outline: Column, marks: Column) -> Column:
+        return F.concat(outline, F.regexp_replace(marks, ".", ".$0"))
+
+    needed = F.coalesce(_appraisal(as_column(pattern))["marks"], F.lit([""]))
+    return F.zip_with(literal_outlines(pattern), needed, marked)
+
+
 def quote_pattern(text: ColumnOrName) -> Column:
     """A pattern that matches the text literally."""
     return F.regexp_replace(text, _SPECIAL, r"\\$0")

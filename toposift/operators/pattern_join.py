@@ -3,6 +3,7 @@
 A pattern can only match a text that contains its literal parts. Each alternative of a pattern is
 therefore filed under one gram of those parts, its *anchor*. Texts meet patterns through an
 equi-join on their grams, and the pattern itself decides. The result is that of trying all pairs.
+An alternative with hardly any literal can also be filed under a trait, such as holding a digit.
 
 Hazardous patterns take a way of their own, so that they cost the others nothing. One that cannot
 be decided in reasonable time is reported, and gives no hits rather than some of them.
@@ -22,12 +23,14 @@ from toposift.functions.patterns import (
     fold_case,
     is_found,
     is_valid_pattern,
-    literal_outlines,
+    marked_outlines,
+    marked_text,
     pattern_shape,
     quote_pattern,
     shape_of,
 )
 from toposift.functions.text import grams
+from toposift.functions.traits import MARKS
 from toposift.functions.values import ColumnOrName, holds, or_zero
 from toposift.operators.joins import facing_exploded, is_small, never_broadcast, skew_join, spread
 from toposift.sources.scratch import materialize
@@ -38,8 +41,8 @@ GRAM_SIZES = (5, 3, 2, 1)
 # Any one of a literal's grams finds all its matches, so only this many are weighed for rarity.
 WEIGHED_GRAMS = 64
 
-# A pattern without any literal, such as `\d+`, has to see every text. It is filed under all of
-# these buckets while each text falls into one, so that this work is spread over tasks too.
+# A pattern without a literal or a trait, such as `\w+`, has to see every text. It is filed under
+# all these buckets while each text falls into one, so that this work is spread over tasks too.
 SCAN_BUCKETS = 256
 
 # By so many seconds a search may exceed its allowance in a task before it counts as undecided.
@@ -66,14 +69,14 @@ class Found(NamedTuple):
 
 
 def is_anchored() -> Column:
-    """Whether every one of a pattern's `outlines` holds some literal text."""
+    """Whether every one of a pattern's `outlines` holds some literal text or a mark."""
     return F.forall("outlines", lambda outline: outline.rlike("[^.]"))
 
 
 def analyse(asked: DataFrame) -> Patterns:
     """Parse each distinct `pattern` once, leaving out the invalid ones."""
     valid = asked.select("pattern").distinct().where(is_valid_pattern("pattern"))
-    parsed = {"shape": pattern_shape("pattern"), "outlines": literal_outlines("pattern")}
+    parsed = {"shape": pattern_shape("pattern"), "outlines": marked_outlines("pattern")}
     table = materialize(valid.withColumns(parsed), "patterns")
     counts = F.count_if("shape.hazardous"), F.count_if(~is_anchored())
     hazardous, scanning = table.agg(*counts).first()
@@ -81,7 +84,7 @@ def analyse(asked: DataFrame) -> Patterns:
 
 
 def _bucket(number: Column) -> Column:
-    # Folded text has no lower case, so no gram looks like this.
+    # No gram is as long as this.
     return F.concat(F.lit("bucket "), number)
 
 
@@ -92,10 +95,15 @@ def _possible_anchors(outline: Column) -> Column:
     )
 
 
+def _own_grams(sizes: Sequence[int]) -> list[Column]:
+    """The grams of the marked text `_folded`. A mark is one by itself, and part of no other."""
+    return [grams("_folded", n, f"[^{MARKS}]") if n > 1 else grams("_folded", n) for n in sizes]
+
+
 def _offers(texts: DataFrame, sizes: Sequence[int]) -> DataFrame:
     """Each text under its bucket and under each of its grams."""
     own_bucket = _bucket(F.pmod(F.hash("_folded"), F.lit(SCAN_BUCKETS)))
-    anchors = F.concat(F.array(own_bucket), *[grams("_folded", size) for size in sizes])
+    anchors = F.concat(F.array(own_bucket), *_own_grams(sizes))
     return texts.withColumn("anchor", F.explode(anchors))
 
 
@@ -138,8 +146,8 @@ def text_id(text: str) -> Column:
 
 def gram_postings(rows: DataFrame, text: str) -> DataFrame:
     """Each distinct text's `text_id` under every gram that could be some pattern's `anchor`."""
-    texts = rows.select(text_id(text).alias("text_id"), fold_case(text).alias("_folded"))
-    anchors = F.concat(*[grams("_folded", size) for size in GRAM_SIZES])
+    texts = rows.select(text_id(text).alias("text_id"), marked_text(text).alias("_folded"))
+    anchors = F.concat(*_own_grams(GRAM_SIZES))
     return spread(texts.distinct(), "text_id").select(F.explode(anchors).alias("anchor"), "text_id")
 
 
@@ -181,9 +189,9 @@ def candidate_pairs(
     texts = rows.dropna(subset=text)
     if few_rows:
         filed = never_broadcast(_filed(_first_anchors(patterns)))
-        pairs = _meet_in_place(texts.withColumn("_folded", fold_case(text)), filed, GRAM_SIZES)
+        pairs = _meet_in_place(texts.withColumn("_folded", marked_text(text)), filed, GRAM_SIZES)
     else:
-        texts = spread(texts, *texts.columns).withColumn("_folded", fold_case(text))
+        texts = spread(texts, *texts.columns).withColumn("_folded", marked_text(text))
         anchored, sizes = _counted_anchors(patterns, texts)
         filed = materialize(_filed(anchored), "anchors")
         if is_small(filed):
