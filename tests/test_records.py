@@ -1,13 +1,16 @@
 """Records with quoted line breaks, assembled within the tasks that scan them."""
 
 import csv
+from pathlib import Path
 from random import Random
+from urllib.parse import unquote
 
 import pytest
 
 from tests.example import write_dump
 from tests.support import name, rows_shuffled, tuples
 from toposift.operators import joins
+from toposift.schemas import ESSENTIAL_COLUMNS
 from toposift.sources import readers, records
 
 
@@ -62,3 +65,46 @@ def test_only_records_that_cross_the_edge_of_a_split_are_shuffled(spark, tmp_pat
     assert [row.full_name for row in sorted(names.collect())] == spellings
     assert crossing > 0 and rows_shuffled(names, "record_id") == 2 * crossing
     assert rows_shuffled(names, "text") == 0
+
+
+def spellings_in_order(names) -> list[str]:
+    return [row.full_name for row in names.orderBy("line_no").collect()]
+
+
+def test_a_quoted_carriage_return_is_a_line_break_too(spark, tmp_path):
+    lines = ["\t".join(ESSENTIAL_COLUMNS)]
+    for field in ("One", '"Upper\rTown"', "Three"):
+        lines.append("\t".join(field if c == "full_name" else "1" for c in ESSENTIAL_COLUMNS))
+    (tmp_path / "names.txt").write_bytes("\r\n".join(lines).encode())
+    names = readers.read_names(spark, str(tmp_path))
+    assert spellings_in_order(names) == ["One", "Upper\rTown", "Three"]
+
+
+@pytest.mark.parametrize("broken", ["b %1.txt", "a.txt,b %1.txt,d.txt"])
+def test_only_the_files_with_a_quoted_line_break_are_assembled(
+    spark, tmp_path, configure, monkeypatch, broken
+):
+    configure(small_splits(1_000, 7))
+    spellings, assembled = [], set()
+    for file in ("a.txt", "b %1.txt", "c.txt", "d.txt"):
+        gap = "\n" if file in broken else '"\t'
+        own = [f"Upper{gap}Town {number} of {file}" for number in range(60)]
+        write_dump(tmp_path / file, [name(1, spelling) for spelling in own])
+        spellings += own
+
+    def watched(lines):
+        assembled.update(unquote(file).rsplit("/")[-1] for (file,) in tuples(lines, "file"))
+        return records.join_records(lines)
+
+    monkeypatch.setattr(readers, "join_records", watched)
+    assert spellings_in_order(readers.read_names_strict(spark, str(tmp_path))) == spellings
+    assert assembled == set(broken.split(","))
+
+
+@pytest.mark.parametrize("plain_rows", [1, 50])
+def test_an_assembled_file_with_another_header_is_an_error(spark, tmp_path, plain_rows):
+    write_dump(tmp_path / "a.txt", [name(1, "Plain")] * plain_rows)
+    other = Path(write_dump(tmp_path / "b.txt", [name(2, "Upper\nTown")] * 10))
+    other.write_text(other.read_text().replace("ufi\tuni", "uni\tufi"))
+    with pytest.raises(Exception, match="different headers|header does not conform"):
+        readers.read_names(spark, str(tmp_path)).collect()

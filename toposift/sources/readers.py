@@ -1,5 +1,6 @@
 """Readers for the names dump and the two code lists, as delimited text or as Parquet."""
 
+import csv
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -68,8 +69,15 @@ def file_position() -> Column:
     )
 
 
-def _physical_lines(spark: SparkSession, path: str) -> DataFrame:
+def _is_in(files: Sequence[str]) -> Column:
+    """A filter that Spark applies to the listing, so that other files are never opened."""
+    return F.col("_metadata.file_path").isin(files)
+
+
+def _physical_lines(spark: SparkSession, path: str, files: Sequence[str] = ()) -> DataFrame:
     lines = load(spark, path, "text", lineSep="\n")
+    if files:
+        lines = lines.where(_is_in(files))
     split = "_metadata.file_path AS file", "_metadata.file_block_start AS block"
     return lines.selectExpr(*split, "value AS text")
 
@@ -79,23 +87,48 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     return join_records(_physical_lines(spark, path))
 
 
-def _has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
-    return _physical_lines(spark, path).where(leaves_field_open(F.col("text"))).count() > 0
+def _files_with_quoted_breaks(spark: SparkSession, path: str) -> list[str]:
+    """Those where the CSV reader, whose lines also end at a carriage return, would cut a field."""
+    cut = load(spark, path, "text").where(leaves_field_open(F.col("value")))
+    return [file for (file,) in cut.select("_metadata.file_path").distinct().collect()]
+
+
+def _is_header(text: str, columns: Sequence[str]) -> bool:
+    """Whether a record names these columns. Spark numbers a name that is blank or repeated."""
+    fields = next(csv.reader([text.lower()], delimiter="\t"))
+    return len(fields) == len(columns) and all(
+        column.lower() in (field, f"{field or '_c'}{at}")
+        for at, (field, column) in enumerate(zip(fields, columns))
+    )
+
+
+def _parse_records(records: DataFrame, stored: DataFrame, place: Column, path: str) -> DataFrame:
+    """The records below the headers, with the columns of `stored` and their place as `_line_no`."""
+    headers = records.where("first_line = 1").select("text").distinct().take(2)
+    if len(headers) > 1 or not all(_is_header(text, stored.columns) for (text,) in headers):
+        raise MalformedDumpError(f"the files in {path} have different headers")
+    fields = F.from_csv("text", stored.schema.toDDL(), {"sep": "\t", "escape": '"'})
+    parsed = records.where("first_line > 1 AND text != ''").withColumn("fields", fields)
+    return parsed.select("fields.*", place.alias("_line_no"))
 
 
 def _read_dump(spark: SparkSession, path: str, multi_line: bool | None) -> DataFrame:
+    """Assemble the records of the files that need it, and scan all others as they are."""
     stored = read_table(spark, path, "\t")
     if is_parquet(path) or multi_line is False:
         return stored
-    if not (multi_line or _has_quoted_line_breaks(spark, path)):
+    if multi_line:
+        rows = _parse_records(read_records(spark, path), stored, F.col("record_id"), path)
+    elif broken := _files_with_quoted_breaks(spark, path):
+        records = join_records(_physical_lines(spark, path, broken))
+        place = F.expr("struct(file, 0L AS block, record_id AS row)")
+        plain = stored.where(~_is_in(broken)).withColumn("_line_no", file_position())
+        rows = plain.union(_parse_records(records, stored, place, path))
+    else:
         return stored
-    records = read_records(spark, path)
-    if records.where("first_line = 1").select("text").distinct().count() > 1:
-        raise MalformedDumpError(f"the files in {path} have different headers")
-    fields = F.from_csv("text", stored.schema.toDDL(), {"sep": "\t", "escape": '"'})
-    parsed = records.where("first_line > 1 AND text != ''").withColumn("fields", fields)
-    order = [] if "line_no" in stored.columns else ["record_id AS line_no"]
-    return parsed.selectExpr(*order, "fields.*")
+    if "line_no" in stored.columns:
+        return rows.drop("_line_no")
+    return rows.withColumnRenamed("_line_no", "line_no")
 
 
 def read_names(
@@ -110,7 +143,8 @@ def read_names(
 
     `line_no` sorts the rows in file order; an input without such a column gets a file position.
     Ids that are no integers become null. Without markers, all text stays as it is stored.
-    Quoted fields may hold line breaks; saying in `multi_line` whether any do saves a look for them.
+    Quoted fields may hold line breaks, and only files with one take the slower way that joins their
+    lines. Saying in `multi_line` whether all or none should take it saves the look for them.
     """
     stored = require_columns(_read_dump(spark, path, multi_line), required, path)
     kinds = {name.lower(): kind for name, kind in stored.dtypes}
