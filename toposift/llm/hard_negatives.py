@@ -8,7 +8,9 @@ final dimension have their exact scores.
 
 Every block of anchors meets every block of vectors in a task of bounded size. Both kinds are
 drawn by a hash of the id, so no label or repeated vector can crowd a task, and only a block's best
-few rows for each window leave it.
+few rows for each window leave it. The blocks are scanned in growing waves. What one wave finds
+raises the windows' floors for the next, whose blocks thus rule rows out sooner and mostly return
+nothing: the rows found grow with the logarithm of the blocks, and not with their number.
 """
 
 import math
@@ -55,7 +57,8 @@ _DIMENSIONS_PER_STEP = 8
 
 _INT32, _INT64 = np.iinfo(np.int32), np.iinfo(np.int64)
 _BLOCK = "block bigint, ids array<bigint>, labels array<bigint>, dtype string, dimensions binary"
-_FOUND = ("anchor_id", "window_id", "vec_id", "score")
+_WINDOW = ["anchor_id", "window_id"]
+_FOUND = (*_WINDOW, "vec_id", "score")
 
 ScoreWindow = tuple[int, int]
 
@@ -82,10 +85,24 @@ class MiningRule:
 
 @dataclass(frozen=True)
 class BlockSizes:
-    """How many entries of vectors and of anchors one task holds. The result does not change."""
+    """How many entries of vectors and of anchors one task holds. The result does not change.
+
+    The first wave has `wave_growth` blocks, and each later one multiplies those scanned by as much.
+    """
 
     vector_entries: int = 1 << 21
     anchor_entries: int = 1 << 19
+    wave_growth: int = 8
+
+    def __post_init__(self) -> None:
+        if min(self.vector_entries, self.anchor_entries) < 1 or self.wave_growth < 2:
+            raise ValueError("blocks must hold some entries, and waves must at least double")
+
+    def waves(self, n_blocks: int) -> Iterator[range]:
+        first, beyond = 0, self.wave_growth
+        while first < n_blocks:
+            yield range(first, min(beyond, n_blocks))
+            first, beyond = beyond, beyond * self.wave_growth
 
 
 DEFAULT_RULE = MiningRule()
@@ -162,8 +179,8 @@ def _block_number(n_blocks: int, key: str) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(n_blocks))
 
 
-def _every_block(n_blocks: int) -> Column:
-    return F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(n_blocks - 1)))
+def _each_of(blocks: range) -> Column:
+    return F.explode(F.sequence(F.lit(blocks[0]).cast("bigint"), F.lit(blocks[-1])))
 
 
 def _pack(rows: pa.Table) -> pa.Table:
@@ -183,7 +200,7 @@ def _pack(rows: pa.Table) -> pa.Table:
 
 
 def _scan(tiles: DataFrame, asked: DataFrame, same_label: bool, count: int) -> DataFrame:
-    """The best `count` rows in each of the anchors' `windows`, with their `rank`."""
+    """Each block's best `count` rows in each of the anchors' `windows`."""
 
     def search(stored: pa.Table, anchors: pa.Table) -> pa.Table:
         found = [np.empty((len(_FOUND), 0), np.int64)]
@@ -198,18 +215,50 @@ def _scan(tiles: DataFrame, asked: DataFrame, same_label: bool, count: int) -> D
                 edges = [(window["low"], window["high"]) for window in windows]
                 best = block.best(anchor, candidates, edges, count)
                 for window, (places, scores) in zip(windows, best):
-                    found.append(np.broadcast_arrays(anchor_id, window["id"], ids[places], scores))
+                    if len(places):
+                        row = anchor_id, window["window_id"], ids[places], scores
+                        found.append(np.broadcast_arrays(*row))
         return pa.table(dict(zip(_FOUND, np.hstack(found))))
 
     tile = ("block", "anchor_block")
     stored, anchors = (spread(side, *tile).groupBy(*tile) for side in (tiles, asked))
-    found = stored.cogroup(anchors).applyInArrow(search, " bigint, ".join(_FOUND) + " bigint")
-    return top_per_group(found, _FOUND[:2], [F.desc("score"), "vec_id"], count, "rank")
+    return stored.cogroup(anchors).applyInArrow(search, " bigint, ".join(_FOUND) + " bigint")
 
 
-def _window(window_id: Column, low: Column, high: Column) -> Column:
-    parts = {"id": window_id, "low": low, "high": high}
-    return F.struct(*[part.cast("bigint").alias(name) for name, part in parts.items()])
+def _windows(rows: DataFrame, window_id: Column, low: Column, high: Column) -> DataFrame:
+    """One window of scores for each row with an `anchor_id`, unless no score fits into it."""
+    parts = {"window_id": window_id, "low": low, "high": high}
+    columns = [part.cast("bigint").alias(name) for name, part in parts.items()]
+    return rows.select("anchor_id", *columns).where("low <= high")
+
+
+def _raised(windows: DataFrame, best: DataFrame, count: int) -> DataFrame:
+    """Let a full window start at its last score, which a row with a smaller id may still tie."""
+    floors = best.where(F.col("rank") == count).select(*_WINDOW, "score")
+    raised = windows.join(floors, _WINDOW, "left")
+    return raised.withColumn("low", F.coalesce("score", "low")).drop("score")
+
+
+def _best_in_windows(
+    tiles: DataFrame,
+    waves: Sequence[range],
+    anchors: DataFrame,
+    windows: DataFrame,
+    same_label: bool,
+    count: int,
+) -> DataFrame:
+    """The best `count` rows of all blocks in each window, with their `rank`."""
+    best = None
+    for wave in waves:
+        wanted = windows if best is None else _raised(windows, best, count)
+        own = F.collect_list(F.struct("window_id", "low", "high")).alias("windows")
+        asked = anchors.join(wanted.groupBy("anchor_id").agg(own), "anchor_id")
+        stored = tiles.where(F.col("block").between(wave[0], wave[-1]))
+        found = _scan(stored, asked.withColumn("block", _each_of(wave)), same_label, count)
+        found = found if best is None else found.union(best.select(*_FOUND))
+        ranked = top_per_group(found, _WINDOW, [F.desc("score"), "vec_id"], count, "rank")
+        best = materialize(ranked, "best")
+    return best
 
 
 def _labelled(vectors: DataFrame, is_anchor: Column) -> DataFrame:
@@ -250,24 +299,23 @@ def mine_hard_negatives(
 
     dealt = rows.withColumn("block", _block_number(n_blocks, "vec_id")).groupBy("block")
     blocks = materialize(dealt.applyInArrow(_pack, _BLOCK), "blocks")
-    tiles = blocks.withColumn("anchor_block", _every_block(n_anchor_blocks))
+    tiles = blocks.withColumn("anchor_block", _each_of(range(n_anchor_blocks)))
     anchors = rows.where("is_anchor").withColumnRenamed("vec_id", "anchor_id").drop("is_anchor")
     anchors = anchors.withColumn("anchor_block", _block_number(n_anchor_blocks, "anchor_id"))
 
-    def scan(asked: DataFrame, same_label: bool, count: int) -> DataFrame:
-        return _scan(tiles, asked.withColumn("block", _every_block(n_blocks)), same_label, count)
+    def scan(windows: DataFrame, same_label: bool, count: int) -> DataFrame:
+        waves = list(sizes.waves(n_blocks))
+        return _best_in_windows(tiles, waves, anchors, windows, same_label, count)
 
-    any_score = F.array(_window(F.lit(0), F.lit(_INT64.min), F.lit(_INT64.max)))
-    positives = scan(anchors.withColumn("windows", any_score), True, rule.positives).selectExpr(
+    any_score = _windows(anchors, F.lit(0), F.lit(_INT64.min), F.lit(_INT64.max))
+    positives = scan(any_score, True, rule.positives).selectExpr(
         "anchor_id", "vec_id AS positive_id", "score AS positive_score"
     )
-    positives = materialize(positives, "positives")
 
     percent = F.col("positive_score").cast("decimal(19, 0)") / 100
     edges = F.ceil(percent * rule.lowest_percent), F.floor(percent * rule.highest_percent)
-    windows = F.collect_list(_window(F.col("positive_id"), *edges)).alias("windows")
-    asked = anchors.join(positives.groupBy("anchor_id").agg(windows), "anchor_id")
-    negatives = scan(asked, False, rule.negatives).withColumnsRenamed(
+    hard = _windows(positives, F.col("positive_id"), *edges)
+    negatives = scan(hard, False, rule.negatives).withColumnsRenamed(
         {"window_id": "positive_id", "vec_id": "negative_id", "score": "negative_score"}
     )
     return negatives.join(positives, ["anchor_id", "positive_id"]).select(
