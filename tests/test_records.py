@@ -80,6 +80,13 @@ def test_a_quoted_carriage_return_is_a_line_break_too(spark, tmp_path):
     assert spellings_in_order(names) == ["One", "Upper\rTown", "Three"]
 
 
+@pytest.mark.parametrize("opening", ["\n\n", "\ufeff"])
+def test_blank_lines_or_a_byte_order_mark_may_precede_the_header(spark, tmp_path, opening):
+    path = Path(write_dump(tmp_path / "names.txt", [name(1, "Upper\nTown"), name(2, "Two")]))
+    path.write_bytes(opening.encode() + path.read_bytes())
+    assert spellings_in_order(readers.read_names_strict(spark, str(path))) == ["Upper\nTown", "Two"]
+
+
 @pytest.mark.parametrize("broken", ["b %1.txt", "a.txt,b %1.txt,d.txt"])
 def test_only_the_files_with_a_quoted_line_break_are_assembled(
     spark, tmp_path, configure, monkeypatch, broken

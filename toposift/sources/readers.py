@@ -102,20 +102,30 @@ def _is_header(text: str, columns: Sequence[str]) -> bool:
     )
 
 
+def _headers(records: DataFrame) -> DataFrame:
+    """Each file's first record that is not blank."""
+    first = records.where("first_line = 1")
+    if first.where("text = ''").isEmpty():
+        return first
+    leading = F.min(F.struct("first_line", "text")).alias("header")
+    return records.where("text != ''").groupBy("file").agg(leading).select("header.*")
+
+
 def _parse_records(records: DataFrame, stored: DataFrame, place: Column, path: str) -> DataFrame:
     """The records below the headers, with the columns of `stored` and their place as `_line_no`."""
-    headers = records.where("first_line = 1").select("text").distinct().take(2)
-    if len(headers) > 1 or not all(_is_header(text, stored.columns) for (text,) in headers):
+    (header, last_line), *others = _headers(records).groupBy("text").max("first_line").take(2)
+    if others or not _is_header(header, stored.columns):
         raise MalformedDumpError(f"the files in {path} have different headers")
     fields = F.from_csv("text", stored.schema.toDDL(), {"sep": "\t", "escape": '"'})
-    parsed = records.where("first_line > 1 AND text != ''").withColumn("fields", fields)
+    is_header = (F.col("first_line") <= last_line) & (F.col("text") == header)
+    parsed = records.where(~is_header & (F.col("text") != "")).withColumn("fields", fields)
     return parsed.select("fields.*", place.alias("_line_no"))
 
 
 def _read_dump(spark: SparkSession, path: str, multi_line: bool | None) -> DataFrame:
     """Assemble the records of the files that need it, and scan all others as they are."""
     stored = read_table(spark, path, "\t")
-    if is_parquet(path) or multi_line is False:
+    if is_parquet(path) or multi_line is False or not stored.columns:
         return stored
     if multi_line:
         rows = _parse_records(read_records(spark, path), stored, F.col("record_id"), path)
