@@ -74,10 +74,10 @@ def test_unknown_grams_find_nothing_and_an_invalid_pattern_is_an_error(spark, re
         search_report(spark, report, name_filter="(old")
 
 
-def test_a_change_to_the_master_retires_its_index(spark, output):
+def test_the_index_is_retired_along_with_its_master(spark, output):
     data, store = Inputs(spark, sample_folder("sf0.001")), Store(spark, output)
     updates.start_from_dump(store, data.stored_names.limit(20), data.countries)
     write_name_index(spark, output)
     with store.release() as release:
-        updates.merge_into_master(release, data.table("name_changes"), data.countries)
-    assert MASTER_TABLE in release.tables and not release.tables.keys() & set(INDEX_TABLES)
+        updates.merge_into_names(release, data.table("name_changes"))
+    assert release.tables.keys().isdisjoint([MASTER_TABLE, *INDEX_TABLES])

@@ -23,7 +23,7 @@ LEVEL_TABLE = "%s_Divisions"
 SUMMARY_TABLE = "Country_Summary"
 TOP_TABLE = "Top_30_Countries"
 
-# The tables that speed up lookups. They are retired whenever the master changes.
+# The tables that speed up lookups. Jobs that patch the master patch them as well.
 LOOKUP_TABLE = "Divisions_By_Country"
 NAMED_TABLE = "Divisions_By_Name"
 POSTINGS_TABLE = "Name_Grams"
@@ -38,10 +38,14 @@ def read_report(spark: SparkSession, root: str, table: str = MASTER_TABLE) -> Da
     return Store(spark, root).read(table)
 
 
+def keyed_by_country(master: DataFrame) -> DataFrame:
+    return master.withColumn("country_key", F.upper("country_code"))
+
+
 def write_lookup_table(spark: SparkSession, root: str) -> None:
     """Add a copy of the stored master that is partitioned by upper-cased country code."""
     with Store(spark, root).release() as release:
-        keyed = release.read(MASTER_TABLE).withColumn("country_key", F.upper("country_code"))
+        keyed = keyed_by_country(release.read(MASTER_TABLE))
         release.write(LOOKUP_TABLE, keyed, bucket_by="country_key")
 
 

@@ -17,6 +17,7 @@ from toposift.operators.deliveries import (
 from toposift.operators.master import attach_countries, build_divisions, sort_divisions
 from toposift.operators.names import best_name, select_candidates
 from toposift.plans.division_report import INDEX_TABLES, MASTER_TABLE
+from toposift.plans.index_upkeep import add_divisions
 from toposift.schemas import DUMP_COLUMNS, ESSENTIAL_COLUMNS
 from toposift.sources import readers
 from toposift.sources.lines import read_lines
@@ -74,17 +75,17 @@ def run_delivery_merge(
     with Store(spark, output).release() as release:
         _add_deliveries(release, deliveries)
         if DIVISIONS_TABLE not in release.tables:
+            release.retire(*INDEX_TABLES)
             names = readers.read_names(spark, names_path)
             release.write(DIVISIONS_TABLE, best_name(select_candidates(names)))
             release.write(MASTER_TABLE, attach_countries(release.read(DIVISIONS_TABLE), countries))
         delivered = materialize(best_name(select_candidates(release.read(NAMES_TABLE))))
         outcomes = materialize(match_delivered(delivered, release.read(DIVISIONS_TABLE)))
         added = delivered.join(outcomes.where("outcome = 'added'"), "ufi", "left_semi")
-        release.retire(*INDEX_TABLES)
         run_together(
             spark,
             lambda: release.append(DIVISIONS_TABLE, added),
-            lambda: release.append(MASTER_TABLE, attach_countries(added, countries)),
+            lambda: add_divisions(release, attach_countries(added, countries)),
             lambda: release.write(HELD_BACK_TABLE, outcomes.where("outcome != 'added'")),
         )
     return outcomes

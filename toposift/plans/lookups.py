@@ -33,6 +33,11 @@ REQUEST_COLUMNS = ("request_id", "req_country", "req_level", "req_name")
 _NAME = "administrative_name"
 
 
+def keyed_by_name(master: DataFrame) -> DataFrame:
+    """The rows that have a name, with the `text_id` under which the postings list it."""
+    return master.dropna(subset=_NAME).withColumn("text_id", pattern_join.text_id(_NAME))
+
+
 def _add_grams(release: Release, master: DataFrame) -> None:
     postings = materialize(pattern_join.gram_postings(master, _NAME), "postings")
     counts = postings.groupBy("anchor").count()
@@ -44,14 +49,13 @@ def _add_grams(release: Release, master: DataFrame) -> None:
 
 
 def write_name_index(spark: SparkSession, root: str) -> None:
-    """Add an index of its names to a stored master. Jobs that change the master retire it."""
+    """Add an index of its names to a stored master. Updates and merges keep it current."""
     with Store(spark, root).release() as release:
-        master = release.read(MASTER_TABLE).dropna(subset=_NAME)
-        named = master.withColumn("text_id", pattern_join.text_id(_NAME))
+        named = keyed_by_name(release.read(MASTER_TABLE))
         run_together(
             spark,
             lambda: release.write(NAMED_TABLE, named, bucket_by="text_id"),
-            lambda: _add_grams(release, master),
+            lambda: _add_grams(release, named),
         )
 
 
@@ -87,6 +91,14 @@ def search_report(
     return division_search.search_divisions(rows, country_code, admin_level, name_filter)
 
 
+def answer_from_report(
+    stored: Snapshot, requests: DataFrame, limit: int | None = None
+) -> division_search.Answers:
+    """`answer_searches` on a stored master, through its name index if it has one."""
+    master, index = stored.read(MASTER_TABLE), _name_index(stored)
+    return division_search.answer_searches(master, requests, limit, index=index)
+
+
 def run_division_lookups(
     spark: SparkSession,
     report: str,
@@ -99,10 +111,8 @@ def run_division_lookups(
 
     Returns how many requests have each status.
     """
-    stored = Store(spark, report).current()
-    master, index = stored.read(MASTER_TABLE), _name_index(stored)
     requests = require_columns(read_table(spark, requests_path), REQUEST_COLUMNS, requests_path)
-    hits, statuses = division_search.answer_searches(master, requests, limit, index=index)
+    hits, statuses = answer_from_report(Store(spark, report).current(), requests, limit)
     invalid = division_search.invalid_requests(requests)
     with Store(spark, output).release() as release:
         tables = {HITS_TABLE: hits, STATUSES_TABLE: statuses, INVALID_TABLE: invalid}

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from toposift.concurrency import run_together
 from toposift.operators import country_search, division_search, geocoding, indexes, similarity
-from toposift.plans import lookups
+from toposift.plans import lookups, updates
 from toposift.plans.division_report import read_report
 from toposift.queries.inputs import Inputs
+from toposift.sources.store import Store
 
 logger = logging.getLogger(__name__)
 
@@ -52,6 +53,17 @@ def indexed_search(spark: SparkSession, folder: str) -> DataFrame:
     return _answer_requests(data, report, lookups.HITS_TABLE)
 
 
+def search_updated_master(spark: SparkSession, folder: str) -> DataFrame:
+    """The first twenty hits of each search, through an index that has followed the change feed."""
+    data = Inputs(spark, folder)
+    report = data.new_output()
+    updates.start_from_dump(Store(spark, report), data.stored_names, data.countries)
+    lookups.write_name_index(spark, report)
+    inputs = map(data.path, ("admin_names", "name_changes", "country_codes"))
+    updates.run_incremental_refresh(spark, *inputs, report)
+    return _answer_requests(data, report, lookups.HITS_TABLE)
+
+
 def invalid_searches(spark: SparkSession, folder: str) -> DataFrame:
     """The division searches that get no answer because their pattern is invalid."""
     return division_search.invalid_requests(Inputs(spark, folder).table("division_requests"))

@@ -123,6 +123,11 @@ class Snapshot:
         patched = _newest(patches, table).where(in_reach & ~F.col(_TOMBSTONE))
         return untouched.unionByName(patched.select(*rows.columns)).select(*rows.columns)
 
+    def lookup(self, name: str, keys: DataFrame) -> DataFrame:
+        """Just the rows that agree with one of `keys`, whose columns include any bucket column."""
+        rows = self.read(name, near=keys)
+        return skew_join(rows, keys, keys.columns, "left_semi").select(*rows.columns)
+
     def read_each(self, names: Sequence[str], by: str, schema: str) -> DataFrame:
         """Read tables made by `write_each` as one, with the value that named each in `by`."""
         by_parent = defaultdict(list)
