@@ -127,17 +127,25 @@ def match_summary(
     return matches.agg(heading, F.count("*").alias("total"))
 
 
-def _request_filters(requests: DataFrame, *carried: str, regex: bool = True) -> DataFrame:
-    """Each request once, with empty text for the fields it does not give."""
+def _filter_fields(regex: bool = True) -> list[Column]:
+    """What a request asks, with empty text for the fields it does not give."""
     blank = F.lit("")
     name = F.coalesce("req_name", blank)
-    return requests.select(
-        "request_id",
-        *carried,
+    return [
         F.upper(F.coalesce("req_country", blank)).alias("filter_country"),
         F.upper(F.coalesce("req_level", blank)).alias("filter_level"),
         (name if regex else quote_pattern(name)).alias("pattern"),
-    ).distinct()
+    ]
+
+
+def search_key() -> Column:
+    """A short text that two requests share exactly if they have the same filter."""
+    return F.sha2(F.concat(*[F.sha2(field, 256) for field in _filter_fields()]), 256)
+
+
+def _request_filters(requests: DataFrame, *carried: str, regex: bool = True) -> DataFrame:
+    """Each request once, with its filter."""
+    return requests.select("request_id", *carried, *_filter_fields(regex)).distinct()
 
 
 def _under_each_scope(rows: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from toposift.queries.inputs import Inputs
 from toposift.sources.store import Store
-from toposift.streaming import names, requests
+from toposift.streaming import names, requests, searches
 from toposift.streaming.runner import replay_table
 
 # The column in whose order the rows of each table arrived.
@@ -20,7 +20,7 @@ ARRIVAL = {
 
 
 def _catch_up(
-    data: Inputs, table: str, job: Callable[..., StreamingQuery], result: str, *static: DataFrame
+    data: Inputs, table: str, job: Callable[..., StreamingQuery], result: str, *static: object
 ) -> DataFrame:
     output = data.new_output()
     stream = replay_table(data.spark, data.path(table), ARRIVAL[table])
@@ -60,6 +60,13 @@ def stream_resolve_countries(spark: SparkSession, folder: str) -> DataFrame:
     return _catch_up(data, "country_requests", job, requests.OUTCOMES_TABLE, data.subdivisions)
 
 
+def stream_search_divisions(spark: SparkSession, folder: str) -> DataFrame:
+    """The first twenty hits of each division search, after answering them as they came."""
+    data = Inputs(spark, folder)
+    job = searches.keep_search_answers
+    return _catch_up(data, "division_requests", job, searches.HITS_TABLE, data.store_master())
+
+
 def stream_lookup_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Each caller's sessions of division lookups, after following the request log."""
     data = Inputs(spark, folder)
