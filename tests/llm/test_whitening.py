@@ -6,13 +6,16 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import by_id
 from tests.support import frame, sample_folder, tuples
+from toposift.errors import MissingInputError
 from toposift.llm import queries, vectors, whitening
 from toposift.llm.whitening import (
     fit_whitening,
     identity_error,
     one_sided_jacobi,
     pivoted_cholesky,
+    read_whitening,
     whiten,
+    write_whitening,
 )
 
 UNUSABLE = [None, [], [1.0, None, 2.0], [1.0, math.nan, 2.0], [-math.inf, 1.0, 2.0], [1.0] * 9000]
@@ -44,6 +47,43 @@ def test_eigenvalues_thirty_orders_apart_keep_their_relative_accuracy():
     assert (rotated**2).sum(axis=0).prod() == pytest.approx(determinant, rel=1e-12, abs=0)
 
 
+@pytest.mark.parametrize(
+    "spectrum",
+    [np.linspace(1, 2, 150), np.repeat([1.0, 4.0], 50), np.logspace(-5, 0, 33)],
+    ids=["close together", "equal", "a single column in its block"],
+)
+def test_columns_of_different_blocks_become_orthogonal_too(spectrum):
+    basis, _ = np.linalg.qr(np.random.default_rng(2).normal(size=(150, len(spectrum))))
+    scatter = basis * spectrum @ basis.T
+    rotated = one_sided_jacobi(pivoted_cholesky(scatter))
+    lengths = np.linalg.norm(rotated, axis=0)
+    assert np.sort(lengths**2) == pytest.approx(spectrum, rel=1e-9)
+    assert np.abs((rotated / lengths).T @ (rotated / lengths) - np.eye(len(spectrum))).max() < 1e-13
+    assert np.abs(rotated @ rotated.T - scatter).max() < 1e-13
+
+
+def test_tiny_eigenvalues_keep_their_relative_accuracy_across_blocks():
+    draw = np.random.default_rng(3)
+    correlation = np.corrcoef(draw.normal(size=(90, 400)))
+    scales = draw.permutation(np.logspace(-10, 5, 90))
+    rotated = one_sided_jacobi(pivoted_cholesky(correlation * np.outer(scales, scales)))
+    inverse = np.linalg.inv(correlation) / np.outer(scales, scales)
+    smallest = np.sort((rotated**2).sum(axis=0))[:3]
+    assert 1 / smallest == pytest.approx(np.linalg.eigvalsh(inverse)[::-1][:3], rel=1e-11)
+
+
+@pytest.mark.parametrize("n_vectors", [0, 1, 40])
+def test_a_stored_model_whitens_later_vectors_alike(spark, output, n_vectors):
+    matrix = np.random.default_rng(4).normal(size=(50, 5)).tolist()
+    model = fit_whitening(embeddings(spark, matrix[:n_vectors]), 3)
+    with pytest.raises(MissingInputError):
+        read_whitening(spark, output)
+    write_whitening(spark, model, output)
+    stored, later = read_whitening(spark, output), embeddings(spark, matrix[40:])
+    assert all(np.array_equal(value, vars(stored)[name]) for name, value in vars(model).items())
+    assert tuples(whiten(later, stored)) == tuples(whiten(later, model))
+
+
 def test_a_tree_of_merges_far_from_the_origin_equals_one_decomposition(spark, monkeypatch):
     monkeypatch.setattr(whitening, "FAN_IN", 2)
     monkeypatch.setattr(vectors, "SLICE_ENTRIES", 60)

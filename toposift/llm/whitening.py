@@ -7,17 +7,20 @@ the columns are the eigenvalues and their directions the components. Even tiny e
 their relative accuracy this way, which matters because whitening divides by their roots.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from toposift.errors import MissingInputError
 from toposift.llm.batches import lists
 from toposift.llm.vectors import as_matrix, complete_vectors, usual_length, vector_slices
+from toposift.sources.files import Files
 from toposift.sources.scratch import materialize
 
 # Each merge, the final one too, takes the scatters of at most this many tasks.
@@ -25,7 +28,12 @@ FAN_IN = 16
 
 _EPSILON = np.finfo(np.float64).eps
 _MAX_SWEEPS = 60
+_BLOCK_COLUMNS = 16
 _MOMENTS = "n bigint, mean array<double>, scatter array<double>"
+_MODEL = (
+    "n bigint, mean array<double>, components array<double>, eigenvalues array<double>, "
+    "total_variance double"
+)
 
 
 @dataclass(frozen=True)
@@ -111,34 +119,62 @@ def pivoted_cholesky(scatter: np.ndarray) -> np.ndarray:
     return factor
 
 
-def _disjoint_pairs(count: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """All pairs of so many columns as a round-robin tournament; a day's pairs rotate at once."""
-    seats = np.arange(count + count % 2)
-    for _ in range(len(seats) - 1):
-        one, other = seats[: len(seats) // 2], seats[::-1][: len(seats) // 2]
-        playing = np.maximum(one, other) < count
-        yield one[playing], other[playing]
+def _disjoint_pairs(count: int) -> Iterator[np.ndarray]:
+    """All pairs of an even number of things as a round-robin tournament, one day at a time."""
+    seats = np.arange(count)
+    for _ in range(count - 1):
+        yield np.stack([seats[: count // 2], seats[::-1][: count // 2]], axis=1)
         seats[1:] = np.roll(seats[1:], 1)
 
 
+def _are_oblique(overlaps: np.ndarray, tolerance: float) -> np.ndarray:
+    """For groups of columns with these inner products, whether any two are not orthogonal."""
+    lengths = np.sqrt(overlaps.diagonal(axis1=1, axis2=2))
+    allowed = tolerance * lengths[:, :, None] * lengths[:, None, :]
+    return np.triu(np.abs(overlaps) > allowed, 1).any(axis=(1, 2))
+
+
+def _sweep_rotations(overlaps: np.ndarray, tolerance: float) -> np.ndarray:
+    """For each group of columns, the product of one Jacobi rotation of each oblique pair."""
+    identity = np.broadcast_to(np.eye(overlaps.shape[1]), overlaps.shape)
+    product = identity
+    for pairs in _disjoint_pairs(overlaps.shape[1]):
+        one, other = pairs.T
+        these, those = overlaps[:, one, one], overlaps[:, other, other]
+        gap, twice = those - these, 2 * overlaps[:, one, other]
+        oblique = np.abs(twice) > tolerance * np.sqrt(np.abs(these * those))
+        divisor = gap + np.copysign(np.hypot(gap, twice), gap)
+        tangent = np.divide(twice, divisor, out=np.zeros_like(gap), where=oblique)
+        cosine, rotation = 1 / np.hypot(1, tangent), identity.copy()
+        rotation[:, one, one] = rotation[:, other, other] = cosine
+        rotation[:, one, other], rotation[:, other, one] = -cosine * tangent, cosine * tangent
+        overlaps, product = rotation @ overlaps @ rotation.swapaxes(1, 2), rotation @ product
+    return product
+
+
 def one_sided_jacobi(factor: np.ndarray) -> np.ndarray:
-    """The factor with pairs of its columns rotated until all are orthogonal."""
-    columns, tolerance = factor.T.copy(), 4 * np.sqrt(len(factor)) * _EPSILON
+    """The factor with pairs of its columns rotated until all are orthogonal.
+
+    Columns meet block by block. All rotations within two blocks are gathered into one small
+    matrix and then applied at once, so a wide factor is not passed over for each of them.
+    """
+    (length, count), tolerance = factor.shape, 4 * np.sqrt(len(factor)) * _EPSILON
+    n_blocks = 2 * math.ceil(count / (2 * _BLOCK_COLUMNS))
+    columns = np.zeros((n_blocks * _BLOCK_COLUMNS, length))
+    columns[:count] = factor.T
+    blocks = columns.reshape(n_blocks, _BLOCK_COLUMNS, length)
     for _ in range(_MAX_SWEEPS):
         settled = True
-        for one, other in _disjoint_pairs(len(columns)):
-            squares = np.einsum("ij,ij->i", columns, columns)
-            overlap = np.einsum("ij,ij->i", columns[one], columns[other])
-            oblique = np.abs(overlap) > tolerance * np.sqrt(squares[one] * squares[other])
-            one, other, settled = one[oblique], other[oblique], settled and not oblique.any()
-            cotangent = (squares[other] - squares[one]) / (2 * overlap[oblique])
-            tangent = np.copysign(1, cotangent) / (np.abs(cotangent) + np.hypot(1, cotangent))
-            cosine = 1 / np.hypot(1, tangent)[:, None]
-            sine, these, those = cosine * tangent[:, None], columns[one], columns[other]
-            columns[one] = cosine * these - sine * those
-            columns[other] = sine * these + cosine * those
+        for pairs in _disjoint_pairs(n_blocks):
+            groups = blocks[pairs].reshape(len(pairs), -1, length)
+            overlaps = groups @ groups.swapaxes(1, 2)
+            oblique = _are_oblique(overlaps, tolerance)
+            if oblique.any():
+                rotated = _sweep_rotations(overlaps[oblique], tolerance) @ groups[oblique]
+                blocks[pairs[oblique]] = rotated.reshape(-1, 2, _BLOCK_COLUMNS, length)
+                settled = False
         if settled:
-            return columns.T
+            return columns[:count].T
     raise ArithmeticError(f"the rotations have not settled after {_MAX_SWEEPS} sweeps")
 
 
@@ -178,12 +214,34 @@ def fit_whitening(vectors: DataFrame, n_components: int | None = None) -> Whiten
     return Whitening(moments.n, moments.mean, components, *variances)
 
 
+def write_whitening(spark: SparkSession, model: Whitening, folder: str) -> None:
+    """Store a model as one Parquet row, so that vectors that come later get the same coordinates.
+
+    `components` holds the matrix row by row. A folder that exists is an error.
+    """
+    values = {**vars(model), "components": model.components.ravel()}
+    row = pa.table({name: [value] for name, value in values.items()})
+    spark.createDataFrame(row, _MODEL).write.parquet(folder)
+
+
+def read_whitening(spark: SparkSession, folder: str) -> Whitening:
+    """The model that `write_whitening` stored, bit for bit."""
+    if not Files(spark, folder).matches_any(f"{folder}/*.parquet"):
+        raise MissingInputError(f"{folder} holds no whitening model")
+    n, *arrays, total = spark.read.schema(_MODEL).parquet(folder).toArrow().columns
+    mean, entries, eigenvalues = (column[0].values.to_numpy() for column in arrays)
+    components = entries.reshape(len(mean), len(eigenvalues))
+    return Whitening(n[0].as_py(), mean, components, eigenvalues, total[0].as_py())
+
+
 def whiten(vectors: DataFrame, model: Whitening, name: str = "whitened") -> DataFrame:
     """The usable rows with one more column: their coordinates on the components, at variance 1.
 
     A column of that name is replaced and all others are kept. Nothing is shuffled.
     """
-    mean, projection = model.mean, model.components / np.sqrt(model.eigenvalues)
+    # Products round by the layout of their matrix, which must not depend on the model's origin.
+    projection = np.ascontiguousarray(model.components / np.sqrt(model.eigenvalues))
+    mean = model.mean
 
     def project(embeddings: pa.Array) -> pa.Array:
         centred = embeddings.flatten().to_numpy().reshape(len(embeddings), len(mean)) - mean
