@@ -19,7 +19,13 @@ from tests.support import frame, rows_scanned, sample_folder, tuples
 from toposift.errors import MissingInputError
 from toposift.llm import encoders, queries, token_store
 from toposift.llm.encoders import TextEncoder, WordEncoder
-from toposift.llm.token_store import Layout, read_token_range, read_tokens, write_tokens
+from toposift.llm.token_store import (
+    Layout,
+    append_tokens,
+    read_token_range,
+    read_tokens,
+    write_tokens,
+)
 from toposift.llm.vocabularies import vocabulary_path
 
 MANY_FILES = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -137,3 +143,31 @@ def test_the_query_equals_encoding_each_text_in_turn(spark, configure):
     starts = accumulate(map(len, ids), initial=0)
     wanted = zip(docs["doc_id"].to_pylist(), starts, map(len, ids), checksums)
     assert tuples(queries.token_store_round_trip(spark, folder)) == list(wanted)
+
+
+def test_appends_read_like_one_write_even_after_one_has_stopped(spark, output, monkeypatch):
+    texts, encoder = [None, "", *(prose(number, 12) for number in range(28))], WordEncoder(load())
+
+    def part(first, beyond):
+        return frame(spark, "doc_id bigint, text string", list(enumerate(texts))[first:beyond])
+
+    def stop(*_):
+        raise InterruptedError("stopped by the test")
+
+    write_tokens(part(0, 0), output, encoder, 2)
+    append_tokens(part(0, 10), output, encoder, 2)
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(token_store, "_list_shards", stop)
+        append_tokens(part(10, 20), output, encoder, 2)
+    assert read_tokens(spark, output).count() == 10
+    with pytest.raises(ValueError, match="9 cannot follow 9"):
+        append_tokens(part(9, 30), output, encoder, 2)
+    append_tokens(part(0, 0), output, encoder, 2)
+    append_tokens(part(10, 30), output, encoder, 2)
+
+    ids = plain_ids(load(), texts)
+    sizes = list(map(len, ids))
+    starts = list(accumulate(sizes, initial=0))
+    assert tuples(read_tokens(spark, output)) == list(zip(range(30), starts, sizes, ids))
+    across = read_token_range(spark, output, starts[10] - 3, starts[10] + 3)
+    assert tuples(across, "doc_id", "token_ids") == [(9, ids[9][-3:]), (10, ids[10][:3])]

@@ -6,7 +6,7 @@
 ORC packs all of these integers by run-length encoding, in which rising ids and offsets take next
 to nothing. Each stripe has a row index with the extremes of every few hundred rows, and a Bloom
 filter of their ids, so a lookup decodes little more than the rows it wants. `shards` is written
-last, and marks the store as complete.
+last, and only the files that it lists count: a write or an append that stops changes nothing.
 """
 
 import zlib
@@ -73,7 +73,7 @@ class _WithCode:
         return cloudpickle.loads, (self._pickled,)
 
 
-def _encoded(docs: DataFrame, encoder: Encoder, end_id: int | None) -> DataFrame:
+def _encoded(docs: DataFrame, encoder: Encoder, end_id: int | None, first_shard: int) -> DataFrame:
     """Encode each partition in its order, counting the tokens before each document in it."""
     # A Python worker keeps a broadcast value between tasks, and with it what the encoder learns.
     shared = docs.sparkSession.sparkContext.broadcast(_WithCode(encoder))
@@ -97,13 +97,38 @@ def _encoded(docs: DataFrame, encoder: Encoder, end_id: int | None) -> DataFrame
             )
             offset += len(ids)
 
-    return docs.withColumn("shard", F.spark_partition_id()).mapInArrow(encode, _TOKENS)
+    sharded = docs.withColumn("shard", F.spark_partition_id() + first_shard)
+    return sharded.mapInArrow(encode, _TOKENS)
 
 
 def _token_rows(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(_TOKENS).orc(f"{folder}/tokens")
 
 
+def _write_files(
+    texts: DataFrame, folder: str, encoder: Encoder, end_id: int | None, layout: Layout, first: int
+) -> None:
+    """Add one file of tokens per range of ids, as the shards from `first` on."""
+    in_order = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    writer = _encoded(in_order, encoder, end_id, first).write.options(**layout.options)
+    writer.orc(f"{folder}/tokens", mode="append")
+
+
+def _list_shards(spark: SparkSession, folder: str, first: int, tokens_before: int) -> None:
+    """Publish the shards from `first` on, all in one file."""
+    written = _token_rows(spark, folder).where(F.col("shard") >= first)
+    shards = written.groupBy("shard").agg(
+        F.min("doc_id").alias("first_doc_id"),
+        F.max("doc_id").alias("last_doc_id"),
+        F.count("*").alias("n_documents"),
+        F.sum("n_tokens").alias("shard_tokens"),
+    )
+    # This window sees one row per file.
+    before = F.sum("shard_tokens").over(Window.orderBy("shard")) - F.col("shard_tokens")
+    listed = shards.withColumn("tokens_before", before + tokens_before)
+    listed.write.orc(f"{folder}/shards", mode="append")
+
+
 def write_tokens(
     docs: DataFrame,
     folder: str,
@@ -121,18 +146,34 @@ def write_tokens(
     """
     spark = docs.sparkSession
     Files(spark, folder).create_folder(folder)
-    in_order = unique_texts(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    _encoded(in_order, encoder, end_id).write.options(**layout.options).orc(f"{folder}/tokens")
+    _write_files(unique_texts(docs), folder, encoder, end_id, layout, first=0)
+    _list_shards(spark, folder, first=0, tokens_before=0)
 
-    shards = _token_rows(spark, folder).groupBy("shard").agg(
-        F.min("doc_id").alias("first_doc_id"),
-        F.max("doc_id").alias("last_doc_id"),
-        F.count("*").alias("n_documents"),
-        F.sum("n_tokens").alias("shard_tokens"),
-    )
-    # This window sees one row per file.
-    before = F.sum("shard_tokens").over(Window.orderBy("shard")) - F.col("shard_tokens")
-    shards.withColumn("tokens_before", before).write.orc(f"{folder}/shards")
+
+def append_tokens(
+    docs: DataFrame,
+    folder: str,
+    encoder: Encoder,
+    end_id: int | None = None,
+    layout: Layout = DEFAULT_LAYOUT,
+) -> None:
+    """Extend a store, so that it reads as if `write_tokens` had been given all its documents.
+
+    Pass the encoder and end id that it was written with, and run one append at a time. No stored
+    file is rewritten and no stored token moves, so an id that is not above all stored ones is an
+    error. An append that stopped can be run again. Odd rows are treated as by `write_tokens`.
+    """
+    spark, texts = docs.sparkSession, unique_texts(docs)
+    totals = F.max("last_doc_id"), F.sum("shard_tokens"), F.max("shard")
+    last_id, n_tokens, last_listed = read_shards(spark, folder).agg(*totals).first()
+    if early := texts.where(F.col("doc_id") <= last_id).select("doc_id").first():
+        raise ValueError(f"document {early.doc_id} cannot follow {last_id}, the last in {folder}")
+
+    # Files that a stopped append left behind keep their numbers, and so stay unlisted.
+    recent = _token_rows(spark, folder).where(F.col("shard") >= (last_listed or 0))
+    first = recent.agg(F.max("shard") + 1).first()[0] or 0
+    _write_files(texts, folder, encoder, end_id, layout, first)
+    _list_shards(spark, folder, first, n_tokens or 0)
 
 
 def read_shards(spark: SparkSession, folder: str) -> DataFrame:
