@@ -2,7 +2,16 @@
 
 import pytest
 
-from tests.support import assert_same_rows, dump, frame, moment, name, sample_folder, tuples
+from tests.support import (
+    assert_same_rows,
+    dump,
+    frame,
+    moment,
+    name,
+    sample_folder,
+    tuples,
+    write_tables,
+)
 from toposift import Store
 from toposift.plans import ingest, updates
 from toposift.plans.division_report import (
@@ -104,8 +113,14 @@ def test_a_deleted_name_gives_way_to_its_runner_up_in_the_index(spark, indexed):
     assert tuples(hits, "administrative_name") == [("Runner-up",)]
 
 
-def test_a_merge_that_writes_its_own_master_leaves_no_index_of_another(spark, indexed):
+def test_a_merge_retires_the_index_of_another_master_and_extends_its_own(spark, tmp_path, indexed):
     data = Inputs(spark, sample_folder("sf0.001"))
-    paths = map(data.path, ("admin_names", "dump_lines", "country_codes"))
-    ingest.run_delivery_merge(spark, *paths, indexed.root)
+    names, lines, countries = map(data.path, ("admin_names", "dump_lines", "country_codes"))
+    no_lines = Inputs(spark, write_tables(tmp_path / "empty")).path("dump_lines")
+    ingest.run_delivery_merge(spark, names, no_lines, countries, indexed.root)
     assert indexed.current().tables.keys() & {MASTER_TABLE, *INDEX_TABLES} == {MASTER_TABLE}
+
+    add_indexes(indexed)
+    outcomes = ingest.run_delivery_merge(spark, names, lines, countries, indexed.root)
+    assert not outcomes.where("outcome = 'added'").isEmpty()
+    assert_as_if_written_anew(indexed)
