@@ -1,5 +1,6 @@
 """The models by their accuracy on held-out rows, and that those rows' labels stay unseen."""
 
+import tracemalloc
 from random import Random
 
 import pyarrow as pa
@@ -137,3 +138,17 @@ def test_every_symbol_and_letter_of_a_pair_is_read_once(symbols, latin):
     per_symbol = readings.groupby("symbol")["expected"].sum()
     assert per_symbol.tolist() == pytest.approx([1] * len(symbols))
     assert readings["letters"].str.len() @ readings["expected"] == pytest.approx(len(latin))
+
+
+def test_a_short_name_beside_a_long_description_is_aligned_in_little_memory():
+    latin = "".join(Random(1).choices("abcdefgh ", k=700))
+    pair = pa.record_batch({"symbols": [list("абвгдежз")], "latin_key": [latin], "weight": [1.0]})
+    nothing = pa.table({"symbol": ["?"], "letters": ["?"], "probability": [1.0]})[:0]
+    tracemalloc.start()
+    readings = pa.Table.from_batches(expected_readings(pair, nothing))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 100e6
+    readings = readings.to_pandas()
+    assert readings.groupby("symbol")["expected"].sum().tolist() == pytest.approx([1] * 8)
+    assert readings["letters"].str.len() @ readings["expected"] == pytest.approx(len(latin))

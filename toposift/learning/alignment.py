@@ -6,7 +6,7 @@ from the pair's own pace in letters per symbol, so every pair has alignments.
 """
 
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import islice, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -26,8 +26,14 @@ LENGTH_DECAY = 0.4
 # by that longest reading and this much more, which keeps the cost of very long names linear.
 DRIFT = 2
 
-# Pairs with about this many symbols and letters in all share one lattice.
-_LATTICE_CHARS = 30_000
+# Straying by a letter and back costs LENGTH_DECAY twice, so a path that strays by more than this
+# weighs less than the rounding error of an even one. No longest reading counts for more than this,
+# or a short name beside a long description would take memory by the cube of its letters.
+FARTHEST_STRAY = 22
+
+# Pairs share a lattice until its steps and the letters that they read come to about this many.
+_LATTICE_SIZE = 2_000_000
+_LATTICES_AT_ONCE = 8
 
 
 class _Lattice(NamedTuple):
@@ -49,12 +55,29 @@ def _spread(firsts: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndar
     return owner, np.arange(len(owner)) + (firsts + counts - np.cumsum(counts))[owner]
 
 
+def _runs(sizes: np.ndarray) -> list[slice]:
+    """Consecutive runs of items whose sizes come to about those of a lattice."""
+    firsts = np.unique(np.cumsum(sizes) // _LATTICE_SIZE, return_index=True)[1]
+    return [slice(*ends) for ends in pairwise([*firsts, len(sizes)])]
+
+
+def _lengths(pairs: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    n_symbols, n_letters = pairs["symbols"].value_lengths(), pc.utf8_length(pairs["latin_key"])
+    return n_symbols.to_numpy().astype(np.int64), n_letters.to_numpy().astype(np.int64)
+
+
+def _leeway(n_symbols: np.ndarray, n_letters: np.ndarray, drift: int) -> np.ndarray:
+    """Each pair's longest reading, and how far its alignments may stray from an even pace."""
+    longest = np.ceil(2 * n_letters / n_symbols).astype(np.int64) + drift
+    return np.stack([longest, np.minimum(longest, FARTHEST_STRAY) + drift])
+
+
 def _lattice(n_symbols: np.ndarray, n_letters: np.ndarray, drift: int) -> _Lattice:
     pair, place = _spread(np.zeros_like(n_symbols), n_symbols + 1)
     is_first, is_last = place == 0, place == n_symbols[pair]
-    longest = (np.ceil(2 * n_letters / n_symbols).astype(np.int64) + drift)[pair]
+    longest, stray = _leeway(n_symbols, n_letters, drift)[:, pair]
     even = place * n_letters[pair] // n_symbols[pair]
-    slack = (longest + drift) * ~(is_first | is_last)
+    slack = stray * ~(is_first | is_last)
     low, high = np.maximum(even - slack, 0), np.minimum(even + slack, n_letters[pair])
     base = np.cumsum(high - low + 1) - high - 1
 
@@ -75,8 +98,9 @@ def _letters(latin: pa.Array, steps: _Lattice) -> pa.DictionaryArray:
     char_starts = np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))
     earlier = np.append(0, np.cumsum(pc.utf8_length(latin)))[steps.pair]
     first, beyond = char_starts[earlier + steps.start], char_starts[earlier + steps.end]
-    offsets = np.append(0, np.cumsum(beyond - first))
-    buffers = map(pa.py_buffer, (offsets, data[_spread(first, beyond - first)[1]]))
+    sizes = beyond - first
+    read = np.concatenate([data[_spread(first[run], sizes[run])[1]] for run in _runs(sizes)])
+    buffers = map(pa.py_buffer, (np.append(0, np.cumsum(sizes)), read))
     return pa.LargeStringArray.from_buffers(len(first), *buffers).dictionary_encode()
 
 
@@ -93,8 +117,7 @@ def _log_sums(steps: _Lattice, log_weights: np.ndarray) -> tuple[np.ndarray, np.
 
 
 def _align(pairs: pa.RecordBatch, known: pa.Table, drift: int) -> pa.Table:
-    n_symbols = pairs["symbols"].value_lengths().to_numpy().astype(np.int64)
-    n_letters = pc.utf8_length(pairs["latin_key"]).to_numpy().astype(np.int64)
+    n_symbols, n_letters = _lengths(pairs)
     steps = _lattice(n_symbols, n_letters, drift)
 
     symbols = pairs["symbols"].flatten().dictionary_encode()
@@ -135,10 +158,11 @@ def expected_readings(
     `probability`. Once there are any, a pair that they explain worse than chance counts for
     little: it is a translation or another name rather than a transliteration.
     """
-    sizes = pc.add(pairs["symbols"].value_lengths(), pc.utf8_length(pairs["latin_key"])).to_numpy()
-    firsts = np.unique(np.cumsum(sizes) // _LATTICE_CHARS, return_index=True)[1]
-    tables = [_align(pairs[a:b], known, drift) for a, b in pairwise([*firsts, len(sizes)])]
-    if tables:
+    n_symbols, n_letters = _lengths(pairs)
+    longest, stray = _leeway(n_symbols, n_letters, drift)
+    sizes = (n_symbols + n_letters) * (2 * stray + 1) * (np.minimum(longest, 2 * stray) + 1)
+    aligned = (_align(pairs[run], known, drift) for run in _runs(sizes))
+    while tables := list(islice(aligned, _LATTICES_AT_ONCE)):
         grouped = pa.concat_tables(tables).group_by(["symbol", "letters"], use_threads=False)
         sums = grouped.aggregate([("expected", "sum")])
         yield from sums.rename_columns({"expected_sum": "expected"}).to_batches()
