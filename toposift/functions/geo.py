@@ -67,12 +67,6 @@ def box_gap(one: tuple[str, str], other: tuple[str, str]) -> Column:
     )
 
 
-def farthest_corner(point: str, box: tuple[str, str]) -> Column:
-    """The longest distance from a vector to any point of a box."""
-    low, high = box
-    return vector_length([f"greatest({point}{a} - {low}{a}, {high}{a} - {point}{a})" for a in AXES])
-
-
 def chord_to_metres(length: ColumnOrName) -> Column:
     """The great-circle distance over a chord, in whole metres."""
     half = as_column(length) / 2

@@ -1,119 +1,193 @@
 """Exact nearest neighbours on the sphere, at any density and any distance.
 
 A grid of fixed cells turns quadratic as places crowd together, and cannot find a neighbour that
-is far away. Here the targets are sorted along a space-filling curve and packed into nested boxes
-of equal counts. A probe descends through them with one equi-join per level, keeping only the
-boxes that could still hold one of its `k` nearest targets. It meets a few dozen rows per level,
-and the number of levels grows with the logarithm of the targets. Boxes also know their smallest
-ids, which rules most of them out where very many targets tie to the metre.
+is far away. Here the targets are sorted along a space-filling curve and cut into blocks of equal
+counts. A probe is first shuffled to its *home*, the block at its own place on the curve. What it
+finds there sets a bar, and it then visits only those other blocks whose boxes could beat that.
+So a probe costs a few shuffled rows, however many targets there are. Boxes also know their
+smallest ids, which rules most of them out where very many targets tie to the metre.
 """
 
-import math
-from collections.abc import Sequence
+import sys
+from collections.abc import Iterator, Sequence
+from functools import cache
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-
-from toposift.functions import geo
-from toposift.functions.values import holds
-from toposift.operators.joins import never_broadcast, skew_join, spread
+from pyspark.sql.types import IntegralType
+
+from toposift.functions import boxes, geo
+from toposift.functions.boxes import (
+    UNBOUNDED,
+    Boxes,
+    Probes,
+    compact_order,
+    nested,
+    promising,
+    set_first_bars,
+)
+from toposift.functions.geo import AXES
+from toposift.operators.joins import broadcast_if_small, skew_join, spread
 from toposift.operators.ranking import number_rows, top_per_group
+from toposift.sources.scratch import materialize
 
-# A box holds 2 ** BOX_BITS boxes of the level below.
-BOX_BITS = 4
+# A probe is simply held against every target of a group that has no more than this.
+FEW_TARGETS = 32
 
-# A probe starts by looking at all the outermost boxes of its group, which are about this few.
-OUTER_BOXES = 64
+# Blocks grow beyond their usual size rather than beyond this number. That bounds the directory of
+# their boxes, which every task gets, at three times as many rows.
+BLOCK_TARGETS = 8_192
+MAX_BLOCKS = 30_000
 
-# A level is broadcast if the counts of the targets prove that it has no more boxes than this.
-BROADCAST_BOXES = 250_000
+# A block with more visitors than this is copied, and each copy gets a share of them.
+BLOCK_VISITORS = 20_000
 
-_PROBE, _POINT, _LOW, _HIGH = "probe_", "point_", "low_", "high_"
+_POSITION = ["latitude", "longitude"]
+_BLOCK = ["group_no", "block"]
+_VISIT = ["probe", *_POSITION, *_BLOCK]
+_BAR = ["bar_m", "bar_id"]
 
+# The helpers travel with the tasks, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(boxes)
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-def _parent() -> Column:
-    # A division could be null. The filters inferred from that would keep levels from sharing work.
-    return F.shiftright("box", BOX_BITS)
 
+def _vectors(rows: pa.Table | pa.RecordBatch, prefix: str = "") -> np.ndarray:
+    return np.stack([rows[prefix + axis].to_numpy() for axis in AXES])
 
-def _innermost_boxes(points: DataFrame, by: Sequence[str], k: int) -> DataFrame:
-    """One box per target, numbered along the curve."""
-    # Of the targets at one position, only the k with the smallest ids can ever be chosen.
-    contenders = top_per_group(points, [*by, "latitude", "longitude"], ["target"], k)
-    on_curve = contenders.select(*by, "target", *geo.axes(_POINT), geo.z_order().alias("curve"))
-    corners = {corner + a: F.col(_POINT + a) for corner in (_LOW, _HIGH) for a in geo.AXES}
-    return number_rows(on_curve, [*by, "curve", "target"], "box").withColumns(
-        {**corners, "first_ids": F.array("target"), "radius": F.when(F.lit(k == 1), 0.0)}
-    )
 
+def _probes(rows: pa.Table | pa.RecordBatch) -> Probes:
+    return Probes(_vectors(rows), *(rows[name].to_numpy().copy() for name in _BAR))
 
-def _enclosing_boxes(boxes: DataFrame, by: Sequence[str], k: int) -> DataFrame:
-    """The next level up: the bounds of each run of boxes, and a small ball that holds k targets.
 
-    The ball, a point and a `radius`, is that of the first inner box with one. If none has one, it
-    is the ball around the new box, provided that this holds enough targets.
-    """
-    ball = [*geo.axes(_POINT), "radius"]
-    enclosing = boxes.groupBy(*by, _parent().alias("box")).agg(
-        F.slice(F.sort_array(F.flatten(F.collect_list("first_ids"))), 1, k).alias("first_ids"),
-        *[F.expr(f"min({name}) AS {name}") for name in geo.axes(_LOW)],
-        *[F.expr(f"max({name}) AS {name}") for name in geo.axes(_HIGH)],
-        *[F.expr(f"min_by({name}, IF(radius IS NULL, NULL, box)) AS {name}") for name in ball],
+def _directory(members: DataFrame, k: int) -> pa.Table:
+    """The blocks in the order of the curve, each with its box, its smallest ids and its end."""
+    ids = F.concat(F.collect_list("target"), F.array_repeat(F.lit(UNBOUNDED), k))
+    blocks = members.select("*", *geo.unit_vector()).groupBy(*_BLOCK).agg(
+        *[F.min(axis).alias(f"low_{axis}") for axis in AXES],
+        *[F.max(axis).alias(f"high_{axis}") for axis in AXES],
+        F.slice(F.sort_array(ids), 1, k).alias("first_ids"),
+        F.max("curve").alias("curve"),
     )
-    centre = {
-        _POINT + a: F.expr(f"coalesce({_POINT}{a}, ({_LOW}{a} + {_HIGH}{a}) / 2)") for a in geo.AXES
-    }
-    own_radius = F.when(F.size("first_ids") == k, geo.chord(_LOW, _HIGH) / 2)
-    return enclosing.withColumns({**centre, "radius": F.coalesce("radius", own_radius)})
-
-
-def _nested_boxes(points: DataFrame, by: Sequence[str], k: int) -> tuple[list[DataFrame], int]:
-    """The levels from the targets outward, and about how many outermost boxes a group has."""
-    sizes = points.groupBy(*by).count().agg(F.count("*"), F.sum("count"), F.max("count"))
-    groups, total, widest = (size or 0 for size in sizes.first())
-    levels = [points if by and widest <= OUTER_BOXES else _innermost_boxes(points, by, k)]
-    while widest > OUTER_BOXES:
-        levels.append(_enclosing_boxes(levels[-1], by, k))
-        widest >>= BOX_BITS
-
-    # Left to itself, Spark may broadcast the probes and descend in the one task of a small level.
-    def marked(height: int, boxes: DataFrame) -> DataFrame:
-        at_most = (total >> (BOX_BITS * height)) + groups
-        return F.broadcast(boxes) if at_most <= BROADCAST_BOXES else never_broadcast(boxes)
-
-    return [marked(height, boxes) for height, boxes in enumerate(levels)], widest
-
-
-def _standing(length: Column, target: Column) -> Column:
-    """What decides between targets: the whole metres, and then the id."""
-    return F.struct(geo.chord_to_metres(length).alias("metres"), target.alias("id"))
-
-
-def _promising(visits: DataFrame, search: Sequence[str], k: int) -> DataFrame:
-    """Tighten what each probe knows of its k-th target, and drop the boxes that cannot beat that.
-
-    The `reach` just covers some ball. The `bar` is a standing that k targets of one box all meet.
-    """
-    gap = geo.box_gap((_PROBE, _PROBE), (_LOW, _HIGH))
-    covering = geo.chord(_PROBE, _POINT) + F.col("radius") + geo.TIE_CHORD
-    at_best, kth_id = _standing(gap, F.get("first_ids", 0)), F.get("first_ids", k - 1)
-    bar = F.when(kth_id.isNotNull(), _standing(geo.farthest_corner(_PROBE, (_LOW, _HIGH)), kth_id))
-    visits = visits.where(gap <= F.col("reach"))
-    if "bar" in visits.columns:
-        visits, bar = visits.where(~holds(at_best > F.col("bar"))), F.least("bar", bar)
-    measured = visits.select(
-        *search,
-        *geo.axes(_PROBE),
-        F.col("box").alias("parent"),
-        gap.alias("gap"),
-        at_best.alias("at_best"),
-        F.least("reach", covering).alias("reach"),
-        bar.alias("bar"),
+    return blocks.toArrow().sort_by([(name, "ascending") for name in _BLOCK])
+
+
+def _home_visits(probes: DataFrame, directory: pa.Table) -> DataFrame:
+    """Give each probe the `block` of its home. A group that is not listed has only block 0."""
+    visits = probes.withColumn("block", F.lit(0).cast("bigint")).select(*_VISIT)
+    if not len(directory):
+        return visits
+    groups, blocks, ends = (directory[name].to_numpy() for name in (*_BLOCK, "curve"))
+    is_last = np.append(groups[1:] != groups[:-1], True)
+    borders = np.rec.fromarrays([groups, np.where(is_last, UNBOUNDED, ends)])
+
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            group, curve = batch["group_no"].to_numpy(), batch["curve"].to_numpy()
+            at = np.searchsorted(borders[:-1], np.rec.fromarrays([group, curve]))
+            home = np.where(groups[at] == group, blocks[at], 0)
+            yield pa.record_batch({name: batch[name] for name in _VISIT} | {"block": home})
+
+    return visits.withColumn("curve", geo.z_order()).mapInArrow(route, _layout(visits))
+
+
+def _further_visits(at_home: DataFrame, directory: pa.Table, k: int) -> DataFrame:
+    """Each probe once for every other `block` that could beat its bar."""
+    groups, blocks = (directory[name].to_numpy() for name in _BLOCK)
+    low, high = _vectors(directory, "low_"), _vectors(directory, "high_")
+    first_ids = directory["first_ids"].combine_chunks().flatten().to_numpy().reshape(-1, k)
+
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        @cache
+        def blocks_of(group: int) -> tuple[np.ndarray, list[Boxes]]:
+            own = slice(*np.searchsorted(groups, [group, group + 1]))
+            return blocks[own], nested(Boxes(low[:, own], high[:, own], first_ids[own]))
+
+        for batch in batches:
+            probes, asked = _probes(batch), batch["group_no"].to_numpy()
+            for group in np.intersect1d(asked, groups):
+                numbers, levels = blocks_of(group)
+                probe, box, _ = promising(levels, probes, np.flatnonzero(asked == group))
+                is_away = numbers[box] != batch["block"].to_numpy()[probe]
+                probe, block = probe[is_away], numbers[box[is_away]]
+                visit = {name: batch[name].take(probe) for name in _VISIT} | {"block": block}
+                bar = {"bar_m": probes.bar_m[probe], "bar_id": probes.bar_id[probe]}
+                yield pa.record_batch(visit | bar)
+
+    visits = at_home.select(*_VISIT, *_BAR)
+    return visits.select("*", *geo.unit_vector()).mapInArrow(route, _layout(visits))
+
+
+def _layout(rows: DataFrame) -> str:
+    return ", ".join(f"{name} {kind}" for name, kind in rows.dtypes)
+
+
+def _search_blocks(visits: DataFrame, members: DataFrame, k: int) -> DataFrame:
+    """Each visit with the best k `targets` of its block that meet its bar, and their `metres`."""
+
+    def search(visitors: pa.Table, block: pa.Table) -> pa.Table:
+        block = block.take(compact_order(_vectors(block)))
+        points, ids = _vectors(block), block["target"].to_numpy()
+        first_ids = np.column_stack([ids, np.full((len(ids), k - 1), UNBOUNDED)])
+        levels, probes = nested(Boxes(points, points, first_ids)), _probes(visitors)
+        set_first_bars(levels, probes)
+        probe, point, metres = promising(levels, probes, np.arange(len(visitors)))
+        rank = np.arange(len(probe)) - np.searchsorted(probe, probe)
+        best = np.lexsort((ids[point], metres, probe))[rank < k]
+        bounds = np.searchsorted(probe[best], np.arange(len(visitors) + 1)).astype(np.int32)
+        found = {"targets": ids[point[best]], "metres": metres[best]}
+        lists = {name: pa.ListArray.from_arrays(bounds, values) for name, values in found.items()}
+        return pa.table({name: visitors[name] for name in _VISIT} | lists)
+
+    visits, tile = materialize(visits, "visits"), [*_BLOCK, "share"]
+    loads = visits.groupBy(*_BLOCK).agg(F.ceil(F.count("*") / BLOCK_VISITORS).alias("shares"))
+    loads = broadcast_if_small(materialize(loads, "blocks"))
+
+    def dealt(rows: DataFrame, share: Column) -> DataFrame:
+        shared = skew_join(rows, loads, _BLOCK).withColumn("share", share).drop("shares")
+        return spread(shared, *tile).select("*", *geo.unit_vector())
+
+    visitors = dealt(visits, F.pmod(F.xxhash64("probe"), "shares"))
+    every_share = F.explode(F.sequence(F.lit(0), F.col("shares") - 1))
+    blocks = dealt(members.select(*_BLOCK, "target", *_POSITION), every_share)
+    schema = f"{_layout(visits.select(*_VISIT))}, targets array<bigint>, metres array<bigint>"
+    return visitors.groupBy(*tile).cogroup(blocks.groupBy(*tile)).applyInArrow(search, schema)
+
+
+def _among_many(probes: DataFrame, targets: DataFrame, total: int, k: int, reach: int) -> DataFrame:
+    """Pairs that include each probe's k nearest among the `total` targets, by `group_no`."""
+    size = max(BLOCK_TARGETS, -(-total // MAX_BLOCKS))
+    is_cut = (F.col("group_size") > size).alias("is_cut")
+    target, curve = F.col("target").cast("bigint").alias("target"), geo.z_order().alias("curve")
+    on_curve = targets.select("group_no", is_cut, target, *_POSITION, curve)
+    members = number_rows(on_curve, ["group_no", "curve", "target"], "block").withColumn(
+        "block", F.expr(f"IF(is_cut, block DIV {size}, 0)")
+    )
+    directory = _directory(members.where("is_cut"), k)
+
+    no_bar = {"bar_m": F.lit(reach).cast("bigint"), "bar_id": F.lit(UNBOUNDED)}
+    found = _search_blocks(_home_visits(probes, directory).withColumns(no_bar), members, k)
+    if len(directory):
+        found = materialize(found, "neighbours")
+        kth = {"bar_m": F.get("metres", k - 1), "bar_id": F.get("targets", k - 1)}
+        at_home = found.withColumns({name: F.coalesce(kth[name], no_bar[name]) for name in _BAR})
+        found = found.union(_search_blocks(_further_visits(at_home, directory, k), members, k))
+    pairs = F.inline(F.arrays_zip("targets", "metres")).alias("target", "distance_m")
+    return found.select("probe", "group_no", pairs)
+
+
+def _among_few(probes: DataFrame, targets: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Each probe with every target of its group."""
+    pairs = skew_join(
+        probes.select("probe", *by, *geo.unit_vector("probe_")),
+        targets.select("target", *by, *geo.unit_vector("target_")),
+        by,
     )
-    of_probe = Window.partitionBy(*search)
-    tightest = {name: F.min(name).over(of_probe) for name in ("reach", "bar")}
-    is_open = (F.col("gap") <= F.col("reach")) & ~holds(F.col("at_best") > F.col("bar"))
-    return measured.withColumns(tightest).where(is_open).drop("gap", "at_best")
+    distance = geo.chord_to_metres(geo.chord("probe_", "target_")).alias("distance_m")
+    return pairs.select("probe", *by, "target", distance)
 
 
 def nearest(
@@ -129,27 +203,36 @@ def nearest(
     Distances are whole metres, and ties go to the smaller target id. The result has `probe`,
     the `by` columns, `target`, `distance_m` and `rank_no`.
     """
-
-    def placed(rows: DataFrame, role: str, prefix: str) -> DataFrame:
-        known = rows.select(F.col("id").alias(role), *by, "latitude", "longitude").dropna()
-        return known.where(geo.is_placed()).select("*", *geo.unit_vector(prefix))
-
-    levels, last_box = _nested_boxes(placed(targets, "target", _POINT), by, k)
-    search = ["probe", *by]
-    reach = math.inf if within_m is None else geo.metres_to_chord(within_m) + geo.TIE_CHORD
-    start = spread(placed(probes, "probe", _PROBE), *search).withColumn("reach", F.lit(reach))
-    if by:
-        visits = skew_join(start, levels.pop(), by)
-    else:
-        every_box = F.expr(f"explode(sequence(0L, {last_box}L))")
-        visits = skew_join(start.withColumn("box", every_box), levels.pop(), ["box"])
-    for boxes in reversed(levels):
-        inner = boxes.withColumn("parent", _parent())
-        visits = skew_join(_promising(visits, search, k), inner, [*by, "parent"])
-
-    length = geo.chord(_PROBE, _POINT)
-    found = visits.where(length <= F.col("reach")).select(
-        *search, "target", geo.chord_to_metres(length).alias("distance_m")
-    )
-    best = top_per_group(found, search, ["distance_m", "target"], k)
-    return best if within_m is None else best.where(F.col("distance_m") <= within_m)
+    columns = ["probe", *by, "target", "distance_m", "rank_no"]
+    if not isinstance(targets.schema["id"].dataType, IntegralType):
+        named = targets.select(F.col("id").alias("own_id"), *by, *_POSITION).dropna()
+        numbered = number_rows(named, ["own_id"], "id")
+        ids = numbered.selectExpr("id AS target", "own_id")
+        found = skew_join(nearest(probes, numbered, k, by, within_m), ids, ["target"])
+        return found.withColumn("target", F.col("own_id")).select(*columns)
+
+    keys, reach = list(by) or ["everywhere"], UNBOUNDED if within_m is None else within_m
+
+    def placed(rows: DataFrame, role: str) -> DataFrame:
+        known = rows.select(F.col("id").alias(role), *by, *_POSITION).dropna()
+        return (known if by else known.withColumn(keys[0], F.lit(True))).where(geo.is_placed())
+
+    def best(pairs: DataFrame, *group: str) -> DataFrame:
+        reached = pairs.where(F.col("distance_m") <= reach)
+        return top_per_group(reached, ["probe", *group], ["distance_m", "target"], k)
+
+    sides = placed(probes, "probe"), placed(targets, "target")
+    sizes = sides[1].groupBy(*keys).agg(F.count("*").alias("group_size"))
+    crowded = sizes.where(F.col("group_size") > (FEW_TARGETS if by else 0))
+    crowded = materialize(crowded.withColumn("group_no", F.monotonically_increasing_id()), "groups")
+    (total,) = crowded.agg(F.sum("group_size")).first()
+    if not total:
+        return best(_among_few(*sides, keys), *keys).select(*columns)
+
+    crowded = broadcast_if_small(crowded)
+    pairs = _among_many(*(skew_join(side, crowded, keys) for side in sides), total, k, reach)
+    found = skew_join(best(pairs, "group_no"), crowded, ["group_no"]).select(*columns)
+    if not by:
+        return found
+    others = (skew_join(side, crowded, by, "left_anti") for side in sides)
+    return found.unionByName(best(_among_few(*others, by), *by))
