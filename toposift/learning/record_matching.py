@@ -19,7 +19,7 @@ from toposift.operators.geocoding import (
     spellings,
     typed_places,
 )
-from toposift.operators.joins import skew_join
+from toposift.operators.joins import facing_exploded, skew_join
 from toposift.operators.names import best_name
 from toposift.operators.nearest import nearest
 from toposift.sources.scratch import materialize
@@ -51,7 +51,7 @@ def _searches(records: DataFrame, names: DataFrame) -> DataFrame:
     """The groups in which a record looks, in its country and in any: closest spellings, and all."""
     scoped = records.withColumn("scope", each_scope("scope"))
     questions = scoped.select("scope", "typed").dropna().distinct()
-    known = materialize(names.select(each_scope().alias("scope"), "key").distinct(), "keys")
+    known = names.select(each_scope().alias("scope"), "key")
     by_name = skew_join(scoped, closest_keys(questions, known), ["scope", "typed"])
     by_position = scoped.where(geo.is_placed()).withColumn("key", F.lit(_ANY_NAME))
     return by_name.unionByName(by_position, allowMissingColumns=True).selectExpr(
@@ -59,14 +59,21 @@ def _searches(records: DataFrame, names: DataFrame) -> DataFrame:
     )
 
 
+def _members(searches: DataFrame, names: DataFrame, divisions: DataFrame) -> DataFrame:
+    """The divisions of the groups in which some record looks. Only these get their positions."""
+    listed = names.select("ufi", each_scope().alias("scope"), "key")
+    sought = skew_join(listed, searches.where(F.col("key") != _ANY_NAME), _GROUP, "left_semi")
+    by_name = materialize(skew_join(sought, divisions.drop("cc_ft"), ["ufi"]), "members")
+    scopes = materialize(searches.where(F.col("key") == _ANY_NAME)[_GROUP].distinct(), "scopes")
+    scoped = divisions.withColumn("scope", each_scope()).drop("cc_ft")
+    by_position = skew_join(scoped, facing_exploded(scopes), ["scope"])
+    return by_name.unionByName(by_position).withColumnRenamed("ufi", "id")
+
+
 def _contenders(records: DataFrame, names: DataFrame, divisions: DataFrame) -> DataFrame:
     """Pairs of `record_id` and `ufi`, with the `edits` between their names and the `namesakes`."""
     searches = materialize(_searches(records, names), "searches")
-    listed = names.unionByName(divisions.withColumn("key", F.lit(_ANY_NAME)))
-    scoped = listed.withColumn("scope", each_scope()).withColumnRenamed("ufi", "id")
-    members = materialize(
-        skew_join(scoped, searches.select(*_GROUP).distinct(), _GROUP, "left_semi"), "members"
-    )
+    members = _members(searches, names, divisions)
     groups = members.groupBy(*_GROUP).agg(
         F.count("*").alias("namesakes"),
         F.min("id").alias("first"),
@@ -140,7 +147,8 @@ def match_records(records: DataFrame, candidates: DataFrame) -> DataFrame:
     labelled = skew_join(places, labels, ["verified_ufi"], "left")
     places = materialize(labelled.select("*", row_use("label", "record_id")), "records")
 
-    names = materialize(skew_join(spellings(candidates), divisions, ["ufi"]), "spellings")
+    countries = divisions.select("ufi", "cc_ft")
+    names = materialize(skew_join(spellings(candidates), countries, ["ufi"]), "spellings")
     contenders = _contenders(places, names, divisions)
     pairs = materialize(_with_evidence(contenders, places, divisions), "pairs")
     weights = learn_weights(training_rows(pairs))
