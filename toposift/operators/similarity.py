@@ -1,22 +1,42 @@
 """Near-identical spellings, by the share of letter triples (grams) that two names have in common.
 
 Line up the grams of every name from rare to common. Two similar names differ in few grams, so
-their first shared grams stand near the front of both lines. Names therefore meet through an
-equi-join on every three of their leading grams, which names that only share a common word do not
-have. No similar pair is missed, and every pair that meets is measured exactly.
+their first shared grams stand near the front of both lines. An ordinary name is shuffled once under
+each of its leading grams. Those that come together line up their grams anew, by how rare these are
+among themselves, and meet on every two leading ones. A long name would be copied too often that
+way, so its id takes part in an equi-join on every three of its leading grams. Names that only share
+a common word do not meet. No similar pair is missed, and every pair found is measured exactly.
 """
 
+import sys
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from toposift.functions.text import grams
 from toposift.operators.geocoding import spellings
-from toposift.operators.joins import facing_exploded, never_broadcast, skew_join, spread
+from toposift.operators.joins import (
+    broadcast_if_small,
+    facing_exploded,
+    never_broadcast,
+    skew_join,
+    spread,
+)
 from toposift.operators.names import best_name
+from toposift.operators.tiles import code_points, equal_pairs, meet_in_tiles, places
 from toposift.sources.scratch import materialize
 
 MIN_SIMILARITY = 0.8
 
+# A name with more grams than this is long.
+ORDINARY_GRAMS = 64
+
 # A long name would have too many choices of three. Its grams are dealt by hash into classes, one
 # for about this many grams, and only the grams of one class combine. Among any 2 * classes + 1
 # shared grams, some three are of one class.
@@ -25,11 +45,132 @@ GRAMS_PER_CLASS = 40
 # Keeps a product such as 0.8 * 15 from being rounded up past its true value.
 _SLACK = 1e-9
 
+# Grams are counted in 2 ** _SLOT_BITS slots. Any order finds all pairs, so collisions do no harm.
+_SLOT_BITS = 18
+_MIXERS = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
+
+# The helpers travel with the tasks, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _padded_grams(key: str) -> Column:
     return grams(F.concat(F.lit(" "), key, F.lit(" ")), 3)
 
 
+def _gram_sets(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The rows that have equally many distinct grams, and a matrix of those grams as numbers."""
+    points, lengths = code_points(pc.binary_join_element_wise("", texts.cast(pa.string()), "", " "))
+    codes, firsts = points[:-2] << 42 | points[1:-1] << 21 | points[2:], lengths.cumsum() - lengths
+    for length in np.unique(lengths):
+        rows = np.flatnonzero(lengths == length)
+        listed = np.sort(codes[firsts[rows, None] + np.arange(length - 2)])
+        is_new = np.column_stack([np.ones(len(rows), bool), listed[:, 1:] != listed[:, :-1]])
+        sizes = is_new.sum(axis=1)
+        for size in np.unique(sizes):
+            alike = sizes == size
+            yield rows[alike], listed[alike][is_new[alike]].reshape(-1, size)
+
+
+def _slots(codes: np.ndarray) -> np.ndarray:
+    return (codes * _MIXERS[0] >> 64 - _SLOT_BITS).astype(np.int64)
+
+
+def _tally(sets: list[np.ndarray]) -> np.ndarray:
+    slots = _slots(np.concatenate([codes.ravel() for codes in sets]))
+    return np.bincount(slots, minlength=1 << _SLOT_BITS)
+
+
+def _fronts(codes: np.ndarray, tally: np.ndarray, least_shared: float, shared: int) -> np.ndarray:
+    """The rarest grams of each sorted row, so many that a similar name has `shared` of them."""
+    size = codes.shape[1]
+    length = size - int(np.ceil(size * least_shared - _SLACK)) + shared
+    return np.take_along_axis(codes, np.argsort(tally[_slots(codes)], kind="stable")[:, :length], 1)
+
+
+def _least_shared(threshold: float) -> dict[str, float]:
+    """The part of its grams that the larger name of a similar pair shares, and the smaller."""
+    return {"as_larger": threshold, "as_smaller": 2 * threshold / (1 + threshold)}
+
+
+def _with_fronts(names: DataFrame, threshold: float) -> DataFrame:
+    """Each `text` with its leading grams `as_larger` and `as_smaller` name of a pair."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1 << _SLOT_BITS, np.int64)
+        for batch in filter(len, batches):
+            total += _tally([codes for _, codes in _gram_sets(batch["text"])])
+        yield pa.record_batch({"slot": np.flatnonzero(total), "count": total[total > 0]})
+
+    counted = names.mapInArrow(count, "slot bigint, count bigint").groupBy("slot").sum("count")
+    slots, counts = (column.to_numpy() for column in counted.toArrow().columns)
+    tally = np.zeros(1 << _SLOT_BITS, np.int64)
+    tally[slots] = counts
+
+    def lead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            parts = []
+            for rows, codes in _gram_sets(batch["text"]):
+                part = batch.take(rows)
+                for role, share in _least_shared(threshold).items():
+                    front = _slots(_fronts(codes, tally, share, 1)).astype(np.int32)
+                    bounds = np.arange(0, front.size + 1, front.shape[1], np.int32)
+                    part = part.append_column(role, pa.ListArray.from_arrays(bounds, front.ravel()))
+                parts.append(part)
+            yield pa.concat_batches(parts)
+
+    schema = "country bigint, text string, as_larger array<int>, as_smaller array<int>"
+    return materialize(names.mapInArrow(lead, schema), "grams")
+
+
+def _pair_up(tile: pa.RecordBatch, threshold: float) -> Iterator[pa.RecordBatch]:
+    """The pairs of a larger name on the left and a smaller on the right that may be similar."""
+    country, is_larger = tile["country"].to_numpy(), np.array(tile["is_left"])
+    group = (country.astype(np.uint64) * _MIXERS[1] + np.uint64(tile["gram"])) * _MIXERS[2]
+    sets = list(_gram_sets(tile["text"]))
+    tally = _tally([codes + group[rows, None] for rows, codes in sets])
+    sizes, sketches = np.zeros(len(tile), np.int64), np.zeros((len(_MIXERS), len(tile)), np.uint64)
+    signatures, owners = ([], []), ([], [])
+    for rows, codes in sets:
+        sizes[rows] = codes.shape[1]
+        for sketch, mixer in zip(sketches, _MIXERS):
+            sketch[rows] = np.bitwise_or.reduce(np.uint64(1) << (codes * mixer >> 58), axis=1)
+        for side, share in enumerate(_least_shared(threshold).values()):
+            own = is_larger[rows] == (side == 0)
+            front = _fronts(codes[own] + group[rows[own], None], tally, share, 2)
+            second, first = places(np.arange(front.shape[1])) if front.shape[1] > 1 else ([0], [0])
+            signatures[side].append((front[:, first] * (_MIXERS[1] - 1) + front[:, second]).ravel())
+            owners[side].append(rows[own].repeat(len(first)))
+
+    larger, smaller = map(np.concatenate, owners)
+    for one, other in equal_pairs(*map(np.concatenate, reversed(signatures))):
+        one, other = smaller[one], larger[other]
+        # Each bit in which two sketches differ stands for a gram that only one of the names has.
+        unshared = np.bitwise_count(sketches[:, one] ^ sketches[:, other]).max(axis=0)
+        allowed = (sizes[one] + sizes[other]) * (1 - threshold) / (1 + threshold) + _SLACK
+        close = (unshared <= allowed) & (sizes[one] <= sizes[other])
+        close &= country[one] == country[other]
+        one, other = np.divmod(np.unique((one * len(tile) + other)[close]), len(tile))
+        texts = {"one": tile["text"].take(one), "other": tile["text"].take(other)}
+        pairs = pa.record_batch({"country": country[one], **texts})
+        yield pairs.filter(pc.not_equal(*texts.values()))
+
+
+def _ordinary_pairs(names: DataFrame, threshold: float) -> DataFrame:
+    """Pairs of `one` key and an `other` within a `cc_ft`, with all similar ones among them."""
+    countries = names.select("cc_ft").distinct()
+    countries = materialize(countries.withColumn("country", F.monotonically_increasing_id()))
+    countries = broadcast_if_small(countries)
+    texts = skew_join(names, countries, ["cc_ft"]).selectExpr("country", "key AS text")
+    fronts = _with_fronts(texts, threshold)
+    sides = [
+        fronts.select("country", "text", F.explode(role).alias("gram"))
+        for role in _least_shared(threshold)
+    ]
+    anchor, schema = F.xxhash64("country", "gram"), "country bigint, one string, other string"
+    met = meet_in_tiles(*sides, anchor, partial(_pair_up, threshold=threshold), schema)
+    return skew_join(met, countries, ["country"]).select("cc_ft", "one", "other")
+
+
 def _rarest_first(names: DataFrame) -> DataFrame:
     """Per name `id`, its `line` of grams from rare to common, hashed with the name's country."""
     occurrences = names.select("id", "cc_ft", F.explode(_padded_grams("key")).alias("gram"))
@@ -74,12 +215,8 @@ def _signatures(lines: DataFrame, least_shared: float, least_partner: float) ->
     )
 
 
-def similar_keys(keys: DataFrame, threshold: float = MIN_SIMILARITY) -> DataFrame:
-    """The pairs of different values of `key` within one `cc_ft` at or above a Jaccard threshold."""
-    if not 2 / 3 < threshold <= 1:
-        raise ValueError("the threshold must be above 2/3 and at most 1")
-    distinct_keys = spread(keys.select("cc_ft", "key"), "cc_ft", "key").distinct()
-    names = materialize(distinct_keys.withColumn("id", F.monotonically_increasing_id()), "keys")
+def _long_pairs(names: DataFrame, threshold: float) -> DataFrame:
+    """Like `_ordinary_pairs`, but a name is fetched by its id only once it has met another."""
     lines = materialize(_rarest_first(names), "grams")
     smaller = _signatures(lines, 2 * threshold / (1 + threshold), least_partner=1.0)
     larger = _signatures(lines, threshold, least_partner=threshold)
@@ -95,16 +232,34 @@ def similar_keys(keys: DataFrame, threshold: float = MIN_SIMILARITY) -> DataFram
 
     pairs = skew_join(pairs, names.selectExpr("id AS small", "cc_ft", "key AS one"), ["small"])
     partners = names.selectExpr("id AS large", "cc_ft", "key AS other")
-    one, other = _padded_grams("one"), _padded_grams("other")
-    measured = skew_join(pairs, partners, ["large", "cc_ft"]).select(
-        "cc_ft",
-        F.least("one", "other").alias("key_a"),
-        F.greatest("one", "other").alias("key_b"),
-        (F.size(F.array_intersect(one, other)) / F.size(F.array_union(one, other))).alias(
-            "similarity"
-        ),
+    return skew_join(pairs, partners, ["large", "cc_ft"]).select("cc_ft", "one", "other")
+
+
+def _has_grams(at_least: float) -> Column:
+    could_have = F.length("key") >= at_least
+    return F.when(could_have, F.size(_padded_grams("key")) >= at_least).otherwise(False)
+
+
+def similar_keys(keys: DataFrame, threshold: float = MIN_SIMILARITY) -> DataFrame:
+    """The pairs of different values of `key` within one `cc_ft` at or above a Jaccard threshold."""
+    if not 2 / 3 < threshold <= 1:
+        raise ValueError("the threshold must be above 2/3 and at most 1")
+    filled = keys.select("cc_ft", "key").dropna().where("key != ''")
+    marks = {
+        "id": F.monotonically_increasing_id(),
+        "is_long": _has_grams(ORDINARY_GRAMS + 1),
+        "fits_long": _has_grams(ORDINARY_GRAMS * threshold),
+    }
+    names = materialize(spread(filled, "cc_ft", "key").distinct().withColumns(marks), "keys")
+    ordinary = _ordinary_pairs(names.where("NOT is_long"), threshold)
+    pairs = ordinary.union(_long_pairs(names.where("fits_long"), threshold)).select(
+        "cc_ft", F.least("one", "other").alias("key_a"), F.greatest("one", "other").alias("key_b")
     )
-    return measured.where(F.col("similarity") >= threshold)
+    one, other = _padded_grams("key_a"), _padded_grams("key_b")
+    similarity = F.size(F.array_intersect(one, other)) / F.size(F.array_union(one, other))
+    # Written down, the pairs are measured once each and not wherever they met.
+    pairs = materialize(spread(pairs, *pairs.columns).distinct(), "pairs")
+    return pairs.withColumn("similarity", similarity).where(F.col("similarity") >= threshold)
 
 
 def similar_names(candidates: DataFrame, threshold: float = MIN_SIMILARITY) -> DataFrame:
