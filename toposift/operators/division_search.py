@@ -27,6 +27,7 @@ from toposift.functions.values import or_zero
 from toposift.operators.joins import facing_exploded, skew_join, spread
 from toposift.operators.master import SORT_COLUMNS, master_order, sort_divisions
 from toposift.operators.pattern_join import (
+    Scopes,
     analyse,
     candidate_pairs,
     decide,
@@ -56,7 +57,7 @@ _NAME = "administrative_name"
 _SEARCHED = ["country_code", "administrative_level", _NAME]
 
 # From analysed patterns to the master rows that hold one of their anchors, each with its `pattern`.
-NameIndex = Callable[[DataFrame], DataFrame]
+NameIndex = Callable[[DataFrame, Scopes | None], DataFrame]
 
 
 class Answers(NamedTuple):
@@ -148,21 +149,29 @@ def _request_filters(requests: DataFrame, *carried: str, regex: bool = True) ->
     return requests.select("request_id", *carried, *_filter_fields(regex)).distinct()
 
 
-def _under_each_scope(rows: DataFrame) -> DataFrame:
-    """Offer each row under its own country and level, and under none, for an equi-join."""
+def _own_and_any(column: str) -> Column:
+    return F.explode(F.array_distinct(F.array(F.upper(column), F.lit(""))))
+
 
-    def own_and_any(column: str) -> Column:
-        return F.explode(F.array_distinct(F.array(F.upper(column), F.lit(""))))
+def _under_each_country(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("filter_country", _own_and_any("country_code"))
 
-    by_country = rows.withColumn("filter_country", own_and_any("country_code"))
-    return by_country.withColumn("filter_level", own_and_any("administrative_level"))
+
+def _under_each_level(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("filter_level", _own_and_any("administrative_level"))
+
+
+def _under_each_scope(rows: DataFrame) -> DataFrame:
+    """Offer each row under its own country and level, and under none, for an equi-join."""
+    return _under_each_level(_under_each_country(rows))
 
 
 def _search(rows: DataFrame, filters: DataFrame, index: NameIndex | None = None) -> _Outcome:
     """Hold the rows against the filters of all requests.
 
     A pattern runs last, and only on rows of the filter's country and level. Where it has literal
-    parts, those rows must also have been proposed by its anchors.
+    parts, those rows must also have been proposed by its anchors, which look only in the countries
+    for which it is asked.
     """
     stored, asked, patterns = run_together(
         rows.sparkSession,
@@ -173,15 +182,17 @@ def _search(rows: DataFrame, filters: DataFrame, index: NameIndex | None = None)
     anchored = patterns.table.where(is_anchored())
     proposer = F.when(is_anchored(), F.col("pattern")).otherwise("").alias("proposer")
     shapes = patterns.table.select("pattern", "shape", proposer)
-    proposed, valid = run_together(
-        rows.sparkSession,
-        lambda: index(anchored) if index else candidate_pairs(stored, _NAME, anchored),
-        lambda: materialize(skew_join(asked[_FILTER].distinct(), shapes, ["pattern"]), "filters"),
-    )
-    offered = proposed.select(*rows.columns, F.col("pattern").alias("proposer"))
+    valid = materialize(skew_join(asked[_FILTER].distinct(), shapes, ["pattern"]), "filters")
+    scopes = Scopes(valid[["pattern", "filter_country"]].distinct(), _own_and_any("country_code"))
+    if index:
+        proposed = index(anchored, scopes)
+    else:
+        proposed = candidate_pairs(stored, _NAME, anchored, scopes=scopes)
+    offered = proposed.select(*rows.columns, "filter_country", F.col("pattern").alias("proposer"))
     if not patterns.all_anchored:
-        offered = offered.union(spread(stored, *rows.columns).withColumn("proposer", F.lit("")))
-    in_scope = skew_join(_under_each_scope(offered), facing_exploded(valid), [*_SCOPE, "proposer"])
+        every_row = _under_each_country(spread(stored, *rows.columns))
+        offered = offered.union(every_row.withColumn("proposer", F.lit("")))
+    in_scope = skew_join(_under_each_level(offered), facing_exploded(valid), [*_SCOPE, "proposer"])
     hazards = patterns.any_hazardous, has_long_texts(offered if index else stored, _NAME)
     hits, undecided = decide(in_scope.drop("proposer"), _NAME, _FILTER, IGNORE_CASE, *hazards)
     if any(hazards) and (given_up := undecided.count()):

@@ -59,15 +59,21 @@ def write_name_index(spark: SparkSession, root: str) -> None:
         )
 
 
-def _indexed_candidates(stored: Snapshot, patterns: DataFrame) -> DataFrame:
-    """The master rows that hold the rarest anchor of an alternative, each with its `pattern`."""
+def _indexed_candidates(
+    stored: Snapshot, patterns: DataFrame, scopes: pattern_join.Scopes | None
+) -> DataFrame:
+    """The master rows that hold the rarest anchor of an alternative, each with its `pattern`.
+
+    A posting and a row are fetched once, however many patterns ask for them.
+    """
     weighed = pattern_join.weighed_anchors(patterns)
     counts = skew_join(stored.read(GRAM_COUNTS_TABLE, weighed), weighed, ["anchor"], "left_semi")
-    anchors = pattern_join.rarest_anchors(weighed, counts)
-    anchors = materialize(anchors.select("pattern", F.explode("anchors").alias("anchor")))
-    met = skew_join(stored.read(POSTINGS_TABLE, anchors), anchors, ["anchor"])
-    names = materialize(met.select("pattern", "text_id").distinct(), "candidates")
-    return skew_join(stored.read(NAMED_TABLE, names), names, ["text_id"]).drop("text_id")
+    anchored = materialize(pattern_join.rarest_anchors(weighed, counts), "anchors")
+    anchors = materialize(anchored.select(F.explode("anchors").alias("anchor")).distinct())
+    postings = stored.lookup(POSTINGS_TABLE, anchors).groupBy("text_id")
+    names = materialize(postings.agg(F.collect_set("anchor").alias("posted")), "candidates")
+    rows = skew_join(stored.read(NAMED_TABLE, names), names, ["text_id"]).drop("text_id")
+    return pattern_join.posted_pairs(rows, anchored, scopes)
 
 
 def _name_index(stored: Snapshot) -> division_search.NameIndex | None:
@@ -85,7 +91,7 @@ def search_report(
     rows, index = None, _name_index(Store(spark, root).current())
     if name_filter and index:
         asked = pattern_join.analyse(spark.range(1).select(F.lit(name_filter).alias("pattern")))
-        rows = index(asked.table).drop("pattern") if asked.all_anchored else None
+        rows = index(asked.table, None).drop("pattern") if asked.all_anchored else None
     if rows is None:
         rows = read_for_lookup(spark, root, country_code)
     return division_search.search_divisions(rows, country_code, admin_level, name_filter)
