@@ -1,22 +1,27 @@
 """Every version of every division, from the dump and the whole feed of edits.
 
 Each name stands for a period, and a division changes only where one of its names' periods begins
-or ends. Holding every name against every such instant would be quadratic in a much-edited feature.
-Instead the instants are numbered, each period is cut into aligned stretches whose lengths are
-powers of two, and an instant looks only at the best names of the few stretches that contain it.
+or ends. An ordinary feature holds its few names against every such instant, within one row. That
+would be quadratic in a much-edited feature. There the instants are numbered, each period is cut
+into aligned stretches whose lengths are powers of two, and an instant looks only at the best names
+of the few stretches that contain it.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from toposift.functions.values import holds
 from toposift.operators.changes import as_names, is_valid_change, rows_from_changes, rows_from_dump
-from toposift.operators.joins import skew_join
+from toposift.operators.joins import broadcast_if_small, skew_join, spread
 from toposift.operators.names import usable_names
 from toposift.operators.ranking import Groups
 from toposift.sources.scratch import materialize
 
 TRACKED_COLUMNS = ("uni", "full_name", "desig_cd", "cc_ft", "adm1", "latitude", "longitude")
 
+# A feature is ordinary if no more candidates than this ever stand in it.
+ORDINARY_NAMES = 32
+
 _PERIOD = ("valid_from", "valid_to")
 
 
@@ -38,14 +43,53 @@ def _standing_names(stored_names: DataFrame, changes: DataFrame) -> DataFrame:
     return originals.unionByName(rows_from_changes(ended, *_PERIOD), allowMissingColumns=True)
 
 
-def _periods(standing: DataFrame) -> DataFrame:
+def _offer(preference: Column, value: Column) -> Column:
+    return F.when(value.isNotNull(), F.struct(preference.alias("preference"), value.alias("value")))
+
+
+def _ordinary_versions(candidates: DataFrame) -> DataFrame:
+    """The versions of features with few candidates, in a single shuffle."""
+
+    def standing_at(instant: Column) -> Column:
+        def stands(row: Column) -> Column:
+            has_begun = row["valid_from"].isNull() | (row["valid_from"] <= instant)
+            return has_begun & ~holds(row["valid_to"] <= instant)
+
+        return F.filter("rows", stands)
+
+    def division(rows: Column) -> Column:
+        def best(name: str) -> Column:
+            offers = F.transform(rows, lambda row: _offer(row["preference"], row[name]))
+            return F.array_min(offers)["value"].alias(name)
+
+        return F.when(F.size(rows) > 0, F.struct(*map(best, TRACKED_COLUMNS)))
+
+    def is_turn(step: Column, at: Column) -> Column:
+        return ~step["state"].eqNullSafe(F.get("state", at - 1))
+
+    def version(turn: Column, at: Column) -> Column:
+        period = turn["instant"], F.get("turns", at + 1)["instant"]
+        bounds = [bound.alias(name) for bound, name in zip(period, _PERIOD)]
+        return F.when(turn["state"].isNotNull(), F.struct(*bounds, turn["state"].alias("state")))
+
+    row = F.struct("preference", *TRACKED_COLUMNS, *_PERIOD)
+    instants = F.concat(F.array(F.lit(None)), "rows.valid_from", "rows.valid_to")
+    return (
+        spread(candidates, "ufi")
+        .groupBy("ufi")
+        .agg(F.collect_list(row).alias("rows"))
+        .withColumn("instant", F.sort_array(F.array_distinct(instants)))
+        .withColumn("state", F.transform(F.transform("instant", standing_at), division))
+        .withColumn("turns", F.filter(F.arrays_zip("instant", "state"), is_turn))
+        .select("ufi", F.posexplode(F.array_compact(F.transform("turns", version))))
+        .selectExpr("ufi", "pos + 1 AS version_no", "col.valid_from", "col.valid_to", "col.state.*")
+    )
+
+
+def _periods(candidates: DataFrame) -> DataFrame:
     """What the candidates of each feature and period offer for each column."""
-    offers = {
-        name: F.when(F.isnotnull(name), F.struct("preference", F.col(name).alias("value")))
-        for name in TRACKED_COLUMNS
-    }
-    candidates = usable_names(as_names(standing, *_PERIOD)).withColumns(offers)
-    return candidates.groupBy("ufi", *_PERIOD).agg(*_best_offers())
+    offers = {name: _offer(F.col("preference"), F.col(name)) for name in TRACKED_COLUMNS}
+    return candidates.withColumns(offers).groupBy("ufi", *_PERIOD).agg(*_best_offers())
 
 
 def _instants(periods: DataFrame) -> DataFrame:
@@ -87,14 +131,9 @@ def _states(periods: DataFrame, instants: DataFrame) -> DataFrame:
     return offered.groupBy(*instants.columns).agg(*_best_offers()).select(*instants.columns, state)
 
 
-def division_history(stored_names: DataFrame, changes: DataFrame) -> DataFrame:
-    """One row per division and unbroken period in which its `TRACKED_COLUMNS` stay the same.
-
-    Edits count from when they were made, and those of one instant take effect together. A period
-    includes its `valid_from`, which is null for the dump's state, and ends before its `valid_to`,
-    which is null while it lasts. `version_no` counts a feature's periods from 1.
-    """
-    periods = materialize(_periods(_standing_names(stored_names, changes)), "periods")
+def _busy_versions(candidates: DataFrame) -> DataFrame:
+    """The versions of features with any number of candidates and instants."""
+    periods = materialize(_periods(candidates), "periods")
     states = materialize(_states(periods, _instants(periods)), "states")
     before = states.select("ufi", (F.col("step") + 1).alias("step"), F.col("state").alias("before"))
     turns = states.join(before, ["ufi", "step"], "left").where("NOT state <=> before")
@@ -104,3 +143,23 @@ def division_history(stored_names: DataFrame, changes: DataFrame) -> DataFrame:
     turns = features.least_so_far(turns, [F.desc("step")], "valid_to", F.col("instant"))
     period = F.col("instant").alias("valid_from"), "valid_to"
     return turns.where(exists).select("ufi", F.col("version_no").cast("int"), *period, "state.*")
+
+
+def division_history(stored_names: DataFrame, changes: DataFrame) -> DataFrame:
+    """One row per division and unbroken period in which its `TRACKED_COLUMNS` stay the same.
+
+    Edits count from when they were made, and those of one instant take effect together. A period
+    includes its `valid_from`, which is null for the dump's state, and ends before its `valid_to`,
+    which is null while it lasts. `version_no` counts a feature's periods from 1.
+    """
+    candidates = usable_names(as_names(_standing_names(stored_names, changes), *_PERIOD))
+    candidates = materialize(candidates[["ufi", "preference", *TRACKED_COLUMNS, *_PERIOD]], "names")
+    busy = candidates.groupBy("ufi").count().where(F.col("count") > ORDINARY_NAMES)
+    busy = materialize(busy.select("ufi"), "features")
+    if busy.isEmpty():
+        return _ordinary_versions(candidates)
+    ordinary, others = (
+        skew_join(candidates, broadcast_if_small(busy), ["ufi"], how)
+        for how in ("left_anti", "left_semi")
+    )
+    return _ordinary_versions(ordinary).unionByName(_busy_versions(others))
