@@ -6,6 +6,7 @@ from tests.support import frame, tuples
 from tests.test_index_upkeep import master
 from toposift import Store
 from toposift.operators import division_search, joins
+from toposift.plans import lookups
 from toposift.plans.division_report import write_master
 from toposift.plans.lookups import answer_from_report, write_name_index
 
@@ -30,3 +31,19 @@ def test_a_common_name_is_no_candidate_in_other_countries(spark, output, monkeyp
     hits = answer_from_report(Store(spark, output).current(), requests, 20).hits
     assert tuples(hits, "request_id", "unique_feature_id") == [(1, 3), (2, 5)]
     assert offered == [[(3,), (5,)]]
+
+
+def test_the_index_lists_a_name_once_however_many_patterns_want_it(spark, output, monkeypatch):
+    write_master(master(spark, [(no, "AAA", f"Santa {no}") for no in range(50)]), output)
+    write_name_index(spark, output)
+    written, materialize = {}, lookups.materialize
+
+    def watched(rows, label="rows"):
+        written[label] = materialize(rows, label)
+        return written[label]
+
+    monkeypatch.setattr(lookups, "materialize", watched)
+    asked = [(no, None, 7, None, None, text) for no, text in enumerate(["santa", "^Santa", "ant"])]
+    requests = frame(spark, "division_requests", asked)
+    assert answer_from_report(Store(spark, output).current(), requests).hits.count() == 150
+    assert written["candidates"].count() == 50
