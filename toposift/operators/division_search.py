@@ -242,7 +242,7 @@ def answer_searches(
     if limit is None:
         listed = skew_join(hits, asked, _FILTER).select("request_id", *HIT_COLUMNS)
     else:
-        hits = top_per_group(hits, _FILTER, master_order(), limit, "hit_no")
+        hits = materialize(top_per_group(hits, _FILTER, master_order(), limit, "hit_no"), "hits")
         listed = skew_join(asked, hits, _FILTER).select("request_id", "hit_no", *HIT_COLUMNS)
     statuses = _with_status(asked, _count_hits(hits), undecided)
     return Answers(listed, statuses.selectExpr("request_id", "status", "hits AS listed"))
