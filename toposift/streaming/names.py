@@ -108,10 +108,8 @@ def keep_country_level_counts(
 
     def apply(release: Release, batch: DataFrame) -> None:
         affected = merge_into_master(release, batch, countries)
-        removed, added = (
-            state.read(MASTER_TABLE, near=affected).join(affected, affected.columns, "left_semi")
-            for state in (store.current(), release)
-        )
+        removed = store.current().lookup(MASTER_TABLE, affected)
+        added = release.lookup(MASTER_TABLE, affected)
         release.write(COUNTS_TABLE, _adjusted_counts(release.read(COUNTS_TABLE), removed, added))
 
     return start_into_store(changes, store, apply, interval, reread=True)
