@@ -36,7 +36,7 @@ from toposift.llm.shingles import (
     sketches_agree,
 )
 from toposift.operators.components import connected_components
-from toposift.operators.joins import never_broadcast, skew_join, spread
+from toposift.operators.joins import broadcast_if_small, never_broadcast, skew_join, spread
 from toposift.sources.scratch import materialize
 
 # In how many children a pair at the threshold stays together, on average. Above 1, its chance to
@@ -280,11 +280,13 @@ def _random_blocks(crowds: DataFrame, small_node: int) -> DataFrame:
 
 def _with_strays(members: DataFrame, components: DataFrame) -> DataFrame:
     """Add each node's largest component as its `main`, and whether a member lies outside it."""
-    labelled = members.join(components.toDF("doc_id", "component"), "doc_id", "left")
+    labels = broadcast_if_small(components.toDF("doc_id", "component"))
+    labelled = members.join(labels, "doc_id", "left")
     labelled = labelled.withColumn("component", F.coalesce("component", "doc_id"))
     shares = labelled.groupBy("node", "component").count()
     largest = F.max_by("component", F.struct("count", "component")).alias("main")
-    with_main = skew_join(labelled, shares.groupBy("node").agg(largest), ["node"])
+    mains = materialize(shares.groupBy("node").agg(largest), "nodes")
+    with_main = skew_join(labelled, broadcast_if_small(mains), ["node"])
     return with_main.selectExpr(*members.columns, "main", "component != main AS is_stray")
 
 
@@ -299,10 +301,11 @@ def _stray_tiles(members: DataFrame, small_node: int) -> DataFrame:
         F.ceil(_stray_weight() * 2 / small_node).alias("n_stray"),
         F.ceil((F.sum("weight") - _stray_weight()) * 2 / small_node).alias("n_main"),
     )
+    n_blocks = broadcast_if_small(materialize(n_blocks.dropna(), "nodes"))
     ticket = F.xxhash64("doc_id")
     block = F.when(is_stray, F.pmod(ticket, n_stray)).otherwise(n_stray + F.pmod(ticket, n_main))
     n_partners = F.when(is_stray, n_stray + n_main).otherwise(n_stray)
-    paired = skew_join(members, n_blocks.dropna(), ["node"]).withColumn(
+    paired = skew_join(members, n_blocks, ["node"]).withColumn(
         "partner", F.explode(F.sequence(F.lit(0), n_partners - 1))
     )
     tile = F.xxhash64("node", F.least(block, "partner"), F.greatest(block, "partner"))
@@ -325,12 +328,15 @@ def _cheaper_of(crowds: DataFrame, buckets: DataFrame, divided: DataFrame) -> Da
 
 def _settle_crowds(
     crowds: DataFrame, components: DataFrame, docs: DataFrame, join: ChosenPaths
-) -> tuple[DataFrame, DataFrame]:
+) -> tuple[DataFrame, DataFrame | None]:
     """The components so far, and small nodes that hold every link of a crowd that they lack.
 
     The trees find the same crowd many times over, so crowds with one main component are pooled.
+    Crowds without any stray lack no link, and then there are no nodes.
     """
     pooled = _with_strays(crowds, components).withColumn("node", F.col("main")).drop("size")
+    if not pooled.where("is_stray").count():
+        return components, None
     pooled = materialize(pooled.withColumn("crowd", F.col("node")).distinct(), "crowds")
     strays = pooled.groupBy("crowd").agg(_stray_weight().alias("strays"))
     divided = materialize(strays.where(F.col("strays") > join.small_node), "crowds")
@@ -361,6 +367,8 @@ def _components(sets: DataFrame, docs: DataFrame, join: ChosenPaths) -> DataFram
     nodes = nodes.union(_random_blocks(crowds, join.small_node))
     components = materialize(connected_components(_connections(nodes, sets, docs, join)))
     components, tiles = _settle_crowds(crowds, components, docs, join)
+    if tiles is None:
+        return components
     return connected_components(_connections(tiles, sets, docs, join).union(components))
 
 

@@ -1,11 +1,12 @@
 """Connected components of a graph that is given as a table of edges."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from toposift.operators.joins import skew_join
@@ -14,12 +15,17 @@ from toposift.sources.scratch import materialize
 # A task looks at this many Arrow batches of edges at once, which bounds its memory.
 BATCHES_AT_ONCE = 100
 
+# Once no more edges than this are left, and they fit into one such chunk, a last step settles them.
+LAST_EDGES = 200_000
 
-def _local_leaders(edges: DataFrame, step: int) -> DataFrame:
+
+def _local_leaders(
+    edges: DataFrame, ticket: Callable[[str], Column], batches_at_once: int | None
+) -> DataFrame:
     """Within each chunk of edges, offer every node the lowest ticket that it is connected to."""
 
     def offer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        while chunk := list(islice(batches, BATCHES_AT_ONCE)):
+        while chunk := list(islice(batches, batches_at_once)):
             a, b, *tickets = (column.to_numpy() for column in pa.Table.from_batches(chunk).columns)
             nodes, first, ends = np.unique(np.append(a, b), return_index=True, return_inverse=True)
             by_ticket = np.argsort(np.append(*tickets)[first])
@@ -32,14 +38,15 @@ def _local_leaders(edges: DataFrame, step: int) -> DataFrame:
             ranked = nodes[by_ticket]
             yield pa.record_batch([ranked, ranked[roots]], names=["node", "leader"])
 
-    drawn = edges.select("a", "b", *[F.xxhash64(F.lit(step), end) for end in ("a", "b")])
+    drawn = edges.select("a", "b", *[ticket(end).alias(f"ticket_{end}") for end in ("a", "b")])
     return drawn.mapInArrow(offer, "node bigint, leader bigint")
 
 
 def choose_leaders(edges: DataFrame, step: int = 0) -> DataFrame:
     """Give each `node` a `leader`. Nodes with the same one are connected; others may be too."""
-    luckiest = F.min_by("leader", F.xxhash64(F.lit(step), "leader")).alias("leader")
-    return _local_leaders(edges, step).groupBy("node").agg(luckiest)
+    ticket = partial(F.xxhash64, F.lit(step))
+    luckiest = F.min_by("leader", ticket("leader")).alias("leader")
+    return _local_leaders(edges, ticket, BATCHES_AT_ONCE).groupBy("node").agg(luckiest)
 
 
 def _merge_nodes(edges: DataFrame, leaders: DataFrame) -> DataFrame:
@@ -57,17 +64,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     In each step the nodes draw pseudo-random tickets, and each merges into the node with the
     lowest one that any task can connect it to. That is at least its luckiest neighbour, so the
     graph shrinks by a constant factor whatever its shape and however it is partitioned. There is
-    no limit on steps; the loop ends when no edge is left.
+    no limit on steps; the loop ends when the edges left are too few to be worth more shuffles.
     """
+    batch_rows = int(edges.sparkSession.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch"))
+    few = min(LAST_EDGES, BATCHES_AT_ONCE * batch_rows) if batch_rows > 0 else LAST_EDGES
     edges = materialize(edges.select("a", "b"), "edges")
     steps = []
-    while True:
+    while edges.count() > few:
         steps.append(materialize(choose_leaders(edges, len(steps)), "leaders"))
         edges = materialize(_merge_nodes(edges, steps[-1]), "edges")
-        if edges.isEmpty():
-            break
 
-    labels = steps.pop()
+    labels = materialize(_local_leaders(edges.coalesce(1), F.col, None), "leaders")
+    if not steps:
+        return labels.toDF("node", "component")
     for leaders in reversed(steps):
         followed = skew_join(leaders, labels.toDF("leader", "final"), ["leader"], "left")
         labels = followed.select("node", F.coalesce("final", "leader").alias("leader"))
