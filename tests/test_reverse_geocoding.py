@@ -4,6 +4,8 @@ from pyspark.sql import functions as F
 
 from tests.costs import measured
 from tests.test_nearest_blocks import SIZE, strewn
+from tests.support import tuples
+from toposift.operators import nearest
 from toposift.operators.geocoding import reverse_geocode
 
 
@@ -15,3 +17,23 @@ def test_a_record_in_a_dense_clump_costs_a_few_shuffled_rows(spark):
         found = reverse_geocode(clump.withColumnRenamed("id", "record_id"), divisions)
         assert found.where("rank_no = 1 AND distance_m = 0 OR rank_no > 1").count() == 3 * SIZE
     assert SIZE < costs.shuffled_rows < 12 * SIZE
+
+
+def test_more_places_make_more_search_tasks_and_not_longer_ones(spark, configure, monkeypatch):
+    configure({"spark.sql.shuffle.partitions": 2})
+    described = dict.fromkeys(("full_name", "desig_cd", "cc_ft"), F.lit(""))
+    divisions = strewn(spark).withColumnRenamed("id", "ufi").withColumns(described)
+    loads, spread = [], nearest.spread
+
+    def watched(*arguments, **options):
+        dealt = spread(*arguments, **options)
+        loads.extend(rows for _, rows in dealt.groupBy(F.spark_partition_id()).count().collect())
+        return dealt
+
+    monkeypatch.setattr(nearest, "spread", watched)
+    monkeypatch.setattr(nearest, "BLOCK_TARGETS", 200)
+    monkeypatch.setattr(nearest, "TASK_ROWS", 4_000, raising=False)
+    found = reverse_geocode(strewn(spark).withColumnRenamed("id", "record_id"), divisions, k=1)
+    assert tuples(found, "record_id", "ufi") == [(number, number) for number in range(SIZE)]
+    # Blocks are dealt by hash, so a task may get more than the average.
+    assert max(loads) <= 1.5 * nearest.TASK_ROWS

@@ -30,6 +30,7 @@ from toposift.functions.boxes import (
     set_first_bars,
 )
 from toposift.functions.geo import AXES
+from toposift.functions.values import or_zero
 from toposift.operators.joins import broadcast_if_small, skew_join, spread
 from toposift.operators.ranking import number_rows, top_per_group
 from toposift.sources.scratch import materialize
@@ -45,6 +46,9 @@ MAX_BLOCKS = 30_000
 # A block with more visitors than this is copied, and each copy gets a share of them.
 BLOCK_VISITORS = 20_000
 
+# The tasks of a search get at most this many rows on average, however few partitions a session has.
+TASK_ROWS = 250_000
+
 _POSITION = ["latitude", "longitude"]
 _BLOCK = ["group_no", "block"]
 _VISIT = ["probe", *_POSITION, *_BLOCK]
@@ -121,11 +125,15 @@ def _further_visits(at_home: DataFrame, directory: pa.Table, k: int) -> DataFram
     return visits.select("*", *geo.unit_vector()).mapInArrow(route, _layout(visits))
 
 
+def _block_size(targets: int) -> int:
+    return max(BLOCK_TARGETS, -(-targets // MAX_BLOCKS))
+
+
 def _layout(rows: DataFrame) -> str:
     return ", ".join(f"{name} {kind}" for name, kind in rows.dtypes)
 
 
-def _search_blocks(visits: DataFrame, members: DataFrame, k: int) -> DataFrame:
+def _search_blocks(visits: DataFrame, members: DataFrame, total: int, k: int) -> DataFrame:
     """Each visit with the best k `targets` of its block that meet its bar, and their `metres`."""
 
     def search(visitors: pa.Table, block: pa.Table) -> pa.Table:
@@ -143,12 +151,15 @@ def _search_blocks(visits: DataFrame, members: DataFrame, k: int) -> DataFrame:
         return pa.table({name: visitors[name] for name in _VISIT} | lists)
 
     visits, tile = materialize(visits, "visits"), [*_BLOCK, "share"]
-    loads = visits.groupBy(*_BLOCK).agg(F.ceil(F.count("*") / BLOCK_VISITORS).alias("shares"))
-    loads = broadcast_if_small(materialize(loads, "blocks"))
+    counts = materialize(visits.groupBy(*_BLOCK).count(), "blocks")
+    visiting, visited = counts.agg(or_zero(F.sum("count")), F.count("*")).first()
+    tasks = -(-(visiting + min(total, visited * _block_size(total))) // TASK_ROWS)
+    shares = F.ceil(F.col("count") / BLOCK_VISITORS).alias("shares")
+    loads = broadcast_if_small(counts.select(*_BLOCK, shares))
 
     def dealt(rows: DataFrame, share: Column) -> DataFrame:
         shared = skew_join(rows, loads, _BLOCK).withColumn("share", share).drop("shares")
-        return spread(shared, *tile).select("*", *geo.unit_vector())
+        return spread(shared, *tile, at_least=tasks).select("*", *geo.unit_vector())
 
     visitors = dealt(visits, F.pmod(F.xxhash64("probe"), "shares"))
     every_share = F.explode(F.sequence(F.lit(0), F.col("shares") - 1))
@@ -159,7 +170,7 @@ def _search_blocks(visits: DataFrame, members: DataFrame, k: int) -> DataFrame:
 
 def _among_many(probes: DataFrame, targets: DataFrame, total: int, k: int, reach: int) -> DataFrame:
     """Pairs that include each probe's k nearest among the `total` targets, by `group_no`."""
-    size = max(BLOCK_TARGETS, -(-total // MAX_BLOCKS))
+    size = _block_size(total)
     is_cut = (F.col("group_size") > size).alias("is_cut")
     target, curve = F.col("target").cast("bigint").alias("target"), geo.z_order().alias("curve")
     on_curve = targets.select("group_no", is_cut, target, *_POSITION, curve)
@@ -169,12 +180,13 @@ def _among_many(probes: DataFrame, targets: DataFrame, total: int, k: int, reach
     directory = _directory(members.where("is_cut"), k)
 
     no_bar = {"bar_m": F.lit(reach).cast("bigint"), "bar_id": F.lit(UNBOUNDED)}
-    found = _search_blocks(_home_visits(probes, directory).withColumns(no_bar), members, k)
+    found = _search_blocks(_home_visits(probes, directory).withColumns(no_bar), members, total, k)
     if len(directory):
         found = materialize(found, "neighbours")
         kth = {"bar_m": F.get("metres", k - 1), "bar_id": F.get("targets", k - 1)}
         at_home = found.withColumns({name: F.coalesce(kth[name], no_bar[name]) for name in _BAR})
-        found = found.union(_search_blocks(_further_visits(at_home, directory, k), members, k))
+        further = _further_visits(at_home, directory, k)
+        found = found.union(_search_blocks(further, members, total, k))
     pairs = F.inline(F.arrays_zip("targets", "metres")).alias("target", "distance_m")
     return found.select("probe", "group_no", pairs)
 
