@@ -1,6 +1,7 @@
 """Inferring parents in one crowded region."""
 
 from tests.costs import measured
+from tests.support import tuples
 from tests.test_nearest_blocks import SIZE, strewn
 from toposift.operators.hierarchy import inferred_hierarchy
 
@@ -11,3 +12,17 @@ def test_a_parent_costs_a_few_shuffled_rows(spark):
     with measured(spark) as costs:
         assert inferred_hierarchy(divisions).where("parent_ufi % 2 = 0").count() == SIZE // 2
     assert SIZE < costs.shuffled_rows < 4.5 * SIZE
+
+
+def test_lines_of_ancestors_cost_few_shuffled_rows_where_nothing_is_broadcast(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    described = "concat('ADM', 1 + id % 4) AS desig_cd", "'AAA' AS cc_ft", "'AAA-01' AS adm1"
+    divisions = strewn(spark).selectExpr("id AS ufi", "latitude", "longitude", *described)
+    with measured(spark) as costs:
+        lines = tuples(inferred_hierarchy(divisions))
+    ancestries = {None: []} | {ufi: list(ancestry) for ufi, _, _, ancestry in lines}
+    assert len(lines) == SIZE
+    for ufi, parent, root, ancestry in lines:
+        assert list(ancestry) == [*ancestries[parent], ufi] and root == ancestry[0]
+        assert [ancestor % 4 for ancestor in ancestry] == list(range(ufi % 4 + 1))
+    assert SIZE < costs.shuffled_rows < 5.5 * SIZE

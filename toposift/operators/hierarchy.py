@@ -82,33 +82,42 @@ def assign_localities(gazetteer: DataFrame) -> DataFrame:
     )
 
 
+def _with_tiers(members: DataFrame) -> DataFrame:
+    """Each member's `region_no`, its `depth` among the orders there, and if it `is_lowest`."""
+    orders = members.dropna().groupBy(*_REGION).agg(F.bit_or("order_bit").alias("orders"))
+    regions = materialize(orders.withColumn("region_no", F.monotonically_increasing_id()), "orders")
+    depth = F.expr("IF(id IS NULL, 0, bit_count(coalesce(orders, 0) & (order_bit - 1))) AS depth")
+    placed = skew_join(members, broadcast_if_small(regions), _REGION, "left")
+    is_lowest = F.expr("orders < 2 * order_bit AS is_lowest")
+    return placed.select("id", "region_no", depth, is_lowest, "latitude", "longitude")
+
+
 def _infer_parents(members: DataFrame) -> DataFrame:
-    """Each member's nearest division of the closest higher order that its region has."""
-    orders = members.groupBy(*_REGION).agg(F.collect_set("order_no").alias("orders"))
-    higher = F.array_max(F.filter("orders", lambda order: order < F.col("order_no")))
-    probes = skew_join(members, orders, _REGION).withColumn("order_no", higher)
-    found = nearest(probes, members, by=[*_REGION, "order_no"])
-    return found.select("probe", "target")
+    """Each member's nearest `parent` of the next higher order in its region, at `depth`."""
+    probes = members.where("depth > 0").withColumn("depth", F.col("depth") - 1)
+    found = nearest(probes, members.where("NOT is_lowest"), by=["region_no", "depth"])
+    return found.selectExpr("probe AS ufi", "target AS parent", "depth")
 
 
 def inferred_hierarchy(divisions: DataFrame) -> DataFrame:
     """A parent for each placed division of known order, and its line of ancestors from the top."""
     ordered = divisions.where(is_placed() & F.col("desig_cd").isin(*ORDERED_LEVELS)).select(
         F.col("ufi").alias("id"),
-        F.right("desig_cd", F.lit(1)).try_cast("int").alias("order_no"),
+        F.expr("shiftleft(1, try_cast(right(desig_cd, 1) AS int)) AS order_bit"),
         *_REGION,
         "latitude",
         "longitude",
     )
-    members = materialize(ordered, "divisions")
-    parents = materialize(_infer_parents(members).toDF("root_ufi", "parent"), "parents")
-
-    lines = members.selectExpr("id AS ufi", "id AS root_ufi", "array(id) AS ancestry")
-    for _ in ORDERED_LEVELS[1:]:
-        lines = skew_join(lines, parents, ["root_ufi"], "left").selectExpr(
-            "ufi",
-            "coalesce(parent, root_ufi) AS root_ufi",
-            "IF(parent IS NULL, ancestry, concat(array(parent), ancestry)) AS ancestry",
-        )
+    members = _with_tiers(materialize(ordered, "divisions"))
+    links = materialize(_infer_parents(members), "parents")
+
+    # Lines grow from the top down, so a division is joined only with the tier right above it.
+    lines = members.where("depth = 0").selectExpr("id AS ufi", "array(id) AS ancestry")
+    tier = links.where("depth = 0").selectExpr("ufi", "array(parent, ufi) AS ancestry")
+    for depth in range(1, len(ORDERED_LEVELS) - 1):
+        lines, above = lines.union(tier), tier.withColumnRenamed("ufi", "parent")
+        below = skew_join(links.where(F.col("depth") == depth), above, ["parent"], "left")
+        tier = below.selectExpr("ufi", "concat(ancestry, array(ufi)) AS ancestry")
     parent = F.try_element_at("ancestry", F.lit(-2)).alias("parent_ufi")
-    return lines.select("ufi", parent, "root_ufi", "ancestry")
+    root = F.col("ancestry")[0].alias("root_ufi")
+    return lines.union(tier).select("ufi", parent, root, "ancestry")
