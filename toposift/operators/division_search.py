@@ -54,7 +54,8 @@ HIT_COLUMNS = (
 _SCOPE = ["filter_country", "filter_level"]
 _FILTER = [*_SCOPE, "pattern"]
 _NAME = "administrative_name"
-_SEARCHED = ["country_code", "administrative_level", _NAME]
+_PLACED = ["country_code", "administrative_level"]
+_SEARCHED = [*_PLACED, _NAME]
 
 # From analysed patterns to the master rows that hold one of their anchors, each with its `pattern`.
 NameIndex = Callable[[DataFrame, Scopes | None], DataFrame]
@@ -166,8 +167,17 @@ def _under_each_scope(rows: DataFrame) -> DataFrame:
     return _under_each_level(_under_each_country(rows))
 
 
-def _search(rows: DataFrame, filters: DataFrame, index: NameIndex | None = None) -> _Outcome:
-    """Hold the rows against the filters of all requests.
+def _unproposed(rows: DataFrame, patterns: DataFrame, limit: int | None) -> DataFrame:
+    """The rows for filters without an anchor. If none has a name, each scope's first ones do."""
+    if limit is not None and patterns.where(~is_anchored() & (F.col("pattern") != "")).isEmpty():
+        return top_per_group(rows, _PLACED, master_order(), limit).drop("rank_no")
+    return spread(rows, *rows.columns)
+
+
+def _search(
+    rows: DataFrame, filters: DataFrame, index: NameIndex | None = None, limit: int | None = None
+) -> _Outcome:
+    """Hold the rows against the filters of all requests, finding at least `limit` first hits each.
 
     A pattern runs last, and only on rows of the filter's country and level. Where it has literal
     parts, those rows must also have been proposed by its anchors, which look only in the countries
@@ -190,10 +200,11 @@ def _search(rows: DataFrame, filters: DataFrame, index: NameIndex | None = None)
         proposed = candidate_pairs(stored, _NAME, anchored, scopes=scopes)
     offered = proposed.select(*rows.columns, "filter_country", F.col("pattern").alias("proposer"))
     if not patterns.all_anchored:
-        every_row = _under_each_country(spread(stored, *rows.columns))
+        every_row = _under_each_country(_unproposed(stored, patterns.table, limit))
         offered = offered.union(every_row.withColumn("proposer", F.lit("")))
     in_scope = skew_join(_under_each_level(offered), facing_exploded(valid), [*_SCOPE, "proposer"])
-    hazards = patterns.any_hazardous, has_long_texts(offered if index else stored, _NAME)
+    read = offered if index and patterns.all_anchored else stored
+    hazards = patterns.any_hazardous, has_long_texts(read, _NAME)
     hits, undecided = decide(in_scope.drop("proposer"), _NAME, _FILTER, IGNORE_CASE, *hazards)
     if any(hazards) and (given_up := undecided.count()):
         logger.warning("%d distinct searches could not be decided and get no hits", given_up)
@@ -238,7 +249,7 @@ def answer_searches(
     if limit is not None and not index:
         # Rows that no filter can tell apart hit or miss together, so only their first few matter.
         rows = top_per_group(rows, _SEARCHED, master_order(), limit).drop("rank_no")
-    asked, hits, undecided = _search(rows, _request_filters(requests, regex=regex), index)
+    asked, hits, undecided = _search(rows, _request_filters(requests, regex=regex), index, limit)
     if limit is None:
         listed = skew_join(hits, asked, _FILTER).select("request_id", *HIT_COLUMNS)
     else:

@@ -39,11 +39,13 @@ def keyed_by_name(master: DataFrame) -> DataFrame:
 
 
 def _add_grams(release: Release, master: DataFrame) -> None:
-    postings = materialize(pattern_join.gram_postings(master, _NAME), "postings")
-    counts = postings.groupBy("anchor").count()
+    # Listing the names again costs less than writing their lists down.
+    texts = materialize(pattern_join.distinct_texts(master, _NAME), "texts")
+    lists = pattern_join.gram_lists(texts)
+    counts = lists.groupBy("anchor").agg(F.sum(F.size("text_id")).alias("count"))
     run_together(
         master.sparkSession,
-        lambda: release.write(POSTINGS_TABLE, postings, bucket_by="anchor"),
+        lambda: release.write(POSTINGS_TABLE, lists, bucket_by="anchor", unfold="text_id"),
         lambda: release.write(GRAM_COUNTS_TABLE, counts, bucket_by="anchor"),
     )
 
