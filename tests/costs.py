@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 class Costs:
     shuffled_rows: int = 0
     shuffles: int = 0
+    rows_read: int = 0
 
 
 @contextmanager
@@ -31,3 +32,4 @@ def measured(spark: SparkSession) -> Iterator[Costs]:
             stage = context.statusStore().lastStageAttempt(number)
             costs.shuffled_rows += stage.shuffleWriteRecords()
             costs.shuffles += stage.shuffleWriteRecords() > 0
+            costs.rows_read += stage.inputRecords()

@@ -1,10 +1,11 @@
-"""Looking up keys in a patched table broadcasts no patch."""
+"""Looking up keys in a patched table: what it gives, reads and broadcasts."""
 
 import pytest
 
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, frame, rows_scanned, tuples
 from tests.test_plans import plan_of
 from toposift import Store
+from toposift.sources import store as stores
 
 
 @pytest.mark.parametrize("by", ["id", "home"])
@@ -20,3 +21,36 @@ def test_a_lookup_broadcasts_at_most_its_keys(spark, output, by):
     assert_same_rows(found, store.read("T").join(keys, by, "left_semi").select("id", "home"))
     broadcasts = [line for line in plan_of(found).splitlines() if "BroadcastHashJoin" in line]
     assert not any("LeftAnti" in line or "_patch_no" in line for line in broadcasts)
+
+
+def test_patches_are_read_once_for_their_keys_and_once_for_their_rows(spark, output):
+    store = Store(spark, output)
+    for step in (0, 1, 2):
+        with store.release() as release:
+            release.upsert("T", spark.range(100).selectExpr("id", f"{step} AS step"), ["id"])
+    found = store.current().lookup("T", spark.range(2, 3).toDF("step"))
+    assert sorted(found.collect()) == [(number, 2) for number in range(100)]
+    assert rows_scanned(found, "_patch_no") <= 2 * 200
+
+
+def test_patches_leave_null_and_repeated_keys_of_the_base_alone(spark, output):
+    store, base = Store(spark, output), [(1, 0), (1, 0), (2, 0), (2, 0), (None, 0)]
+    for rows in (base, [(2, 1), (3, 1), (None, 1)], [(3, 2), (3, 2)]):
+        with store.release() as release:
+            release.upsert("T", frame(spark, "id bigint, step int", rows), ["id"])
+    found = store.current().lookup("T", frame(spark, "step int", [(0,), (1,), (2,)]))
+    assert tuples(found) == [(1, 0), (1, 0), (2, 1), (3, 2), (3, 2), (None, 0)]
+
+
+def test_an_excerpt_follows_patches_and_gives_way_to_a_new_base(spark, output, monkeypatch):
+    monkeypatch.setattr(stores, "MAX_PATCHES", 2)
+    store, keys = Store(spark, output), spark.range(1).toDF("home")
+    with store.release() as release:
+        release.write("T", spark.range(8).selectExpr("id", "id DIV 4 AS home"), bucket_by="home")
+    excerpt = store.current().excerpt("T", keys)
+    for moved in (0, 1, 2):
+        with store.release() as release:
+            release.upsert("T", frame(spark, "id bigint, home bigint", [(moved, 1)]), ["id"])
+        found = store.current().lookup("T", keys, excerpt)
+        assert tuples(found) == [(number, 0) for number in range(moved + 1, 4)]
+        assert any("/excerpt-" in file for file in found.inputFiles()) == (moved < 2)
