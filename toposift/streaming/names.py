@@ -109,7 +109,7 @@ def keep_country_level_counts(
     def apply(release: Release, batch: DataFrame) -> None:
         affected = merge_into_master(release, batch, countries)
         removed = store.current().lookup(MASTER_TABLE, affected)
-        added = release.lookup(MASTER_TABLE, affected)
+        added = release.upserted(MASTER_TABLE)
         release.write(COUNTS_TABLE, _adjusted_counts(release.read(COUNTS_TABLE), removed, added))
 
     return start_into_store(changes, store, apply, interval, reread=True)
