Find a dump's headers and split edges without reading every record

Symptom: ingest_multiline_dump scanned its assembled records five times, and shuffled all records of a file to one task to meet their header.
Evidence: With 1.8 million records, those scans read 9.0 million rows, and a single task parsed all 133 MB in 16 s.
Fix: Pick headers, split totals and cut records by stored columns, so that Parquet skips the other pages, and broadcast the one header row per file.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1615 -> 1423 s, shuffle 4.75 -> 3.39 GB, spill 0.00 -> 0.00 GB, read 10.85 -> 7.14 GB, longest task 246 -> 26 s, peak JVM execution memory of a task 436 -> 235 MB; at 6 GB of input CPU 7507 -> 6509 s, shuffle 28.69 -> 20.45 GB, spill 0.00 -> 0.00 GB, read 65.73 -> 43.27 GB, longest task 1470 -> 29 s, peak JVM execution memory of a task 638 -> 235 MB; with hot keys, at 1 GB of input CPU 1525 -> 1314 s, shuffle 4.78 -> 3.41 GB, spill 0.00 -> 0.00 GB, read 10.86 -> 7.14 GB, longest task 252 -> 24 s, peak JVM execution memory of a task 436 -> 235 MB.

@@ -71,13 +71,14 @@ def _unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
-def parse_lines(lines: DataFrame, *carried: str) -> DataFrame:
+def parse_lines(lines: DataFrame, *carried: str, heads: DataFrame | None = None) -> DataFrame:
     """Give every filled data line a `status` and the dump columns, which hold if that is `ok`.
 
     A line is set aside as `bad_header`, `bad_quote`, `too_many_fields` or `bad_id`, whichever
-    applies first. Its `line_text` is kept then, so that it can be repaired.
+    applies first. Its `line_text` is kept then, so that it can be repaired. Giving each file's
+    first line in `heads` saves the pass over all lines that would find it.
     """
-    layouts = _headers(lines).select(
+    layouts = _headers(lines if heads is None else heads).select(
         "file_name",
         "header_id",
         F.size("columns").alias("column_count"),

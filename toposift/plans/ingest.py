@@ -102,7 +102,10 @@ def run_dump_ingest(spark: SparkSession, dump_path: str, output: str) -> None:
     records = readers.read_records(spark, dump_path).withColumnsRenamed(
         {"record_id": "line_id", "file": "file_name", "text": "line_text"}
     )
-    parsed = parse_lines(records, "first_line").withColumnRenamed("line_id", "record_no")
+    # One row per file. Left to its estimate, Spark would shuffle all of a file to its header.
+    heads = F.broadcast(records.where("opens_file"))
+    parsed = parse_lines(records, "first_line", heads=heads)
+    parsed = parsed.withColumnRenamed("line_id", "record_no")
     parsed, status = materialize(parsed, "records"), F.col("status")
     if line := parsed.where(status == BAD_QUOTE).agg(F.min("first_line")).first()[0]:
         raise MalformedDumpError(f"a quoted field on line {line} of {dump_path} is never closed")

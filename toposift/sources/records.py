@@ -31,7 +31,10 @@ _SPLIT = ["file", "block"]
 # whether it is exactly one record, and whether it ends within quotes.
 _CASES = ("outside", "inside")
 _CASE = "struct<records: array<int>, whole: boolean, ends_quoted: boolean>"
-_PIECES = f"file string, block long, line long, text string, outside {_CASE}, inside {_CASE}"
+_PIECES = (
+    "file string, block long, line long, text string, ends_split boolean, "
+    f"outside {_CASE}, inside {_CASE}"
+)
 
 # A quote opens a field only at its start, and within it two quotes stand for one.
 _OPEN_FIELD = r'"(?:[^"]++|"")*+'
@@ -56,19 +59,20 @@ def _within_quotes(lines: pa.RecordBatch, at_first: bool) -> np.ndarray:
 
 def _pieces_of_split(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held, quoted, records, line = [], [False, True], np.zeros((2, 1), np.int32), 1
-    for batch in chain(batches, [None]):
-        lines = pa.concat_batches(held if batch is None else [*held, batch])
+    for batch, following in pairwise(chain(batches, [None])):
+        lines, is_last = pa.concat_batches([*held, batch]), following is None
         states = np.stack([_within_quotes(lines, at_first) for at_first in quoted])
         begun = np.cumsum(np.hstack([records, ~states[:, :-1]]), axis=1, dtype=np.int32)
         is_edge = ~states[0]
         is_edge[0] = True
-        is_edge[-1] |= batch is None or lines[np.flatnonzero(is_edge)[-1] :].nbytes > HELD_BYTES
+        is_edge[-1] |= is_last or lines[np.flatnonzero(is_edge)[-1] :].nbytes > HELD_BYTES
         edges = np.flatnonzero(is_edge).astype(np.int32)
         firsts, ends, done = edges[:-1], edges[1:], int(edges[-1])
 
         columns = {name: lines[name].take(firsts) for name in _SPLIT}
         columns["line"] = firsts.astype(np.int64) + line
         columns["text"] = pc.binary_join(pa.ListArray.from_arrays(edges, lines["text"]), "\n")
+        columns["ends_split"] = (ends == done) & is_last
         for case, state, count in zip(_CASES, states, begun):
             whole = ~state[firsts] & ~state[ends] & (count[ends] - count[firsts] == 1)
             parts = [pa.ListArray.from_arrays(edges, count[1:]), whole, state[ends]]
@@ -96,13 +100,12 @@ def _true_case() -> Column:
 def _starts(pieces: DataFrame) -> DataFrame:
     """How each split starts, what lies before it, and whether it leaves its file `unclosed`."""
     cases = [
-        F.struct(
-            F.max(F.array_max(f"{case}.records")).alias("records"),
-            F.max_by(f"{case}.ends_quoted", "line").alias("ends_quoted"),
-        ).alias(case)
+        F.struct(F.array_max(f"{case}.records").alias("records"), f"{case}.ends_quoted").alias(case)
         for case in _CASES
     ]
-    splits = pieces.groupBy(*_SPLIT).agg(F.sum(F.size("outside.records")).alias("lines"), *cases)
+    # Lines and records are counted through a split, so its last piece has the totals.
+    last_line = F.col("line") + F.size("outside.records") - 1
+    splits = pieces.where("ends_split").select(*_SPLIT, last_line.alias("lines"), *cases)
 
     # These windows see one row per split, which acts on the state just as a line does.
     of_file = Window.partitionBy("file").orderBy("block")
@@ -129,7 +132,8 @@ def join_records(lines: DataFrame) -> DataFrame:
     """Join the lines of a scan (`file`, `block` of the split and `text`) into records.
 
     Returns each record's `file`, its `record_id` from 0 across the files in order, the
-    `first_line` from 1 within its file, and its `text`. A field left open is an error.
+    `first_line` from 1 within its file, its `text`, and whether it `opens_file`, which a scan can
+    test without reading the other records. A field left open is an error.
     """
     text, line, records = F.col("text"), F.col("line"), F.col("actual.records")
     stays_open = ~text.contains('"') | leaves_field_open(F.concat(F.lit('"'), text))
@@ -140,12 +144,15 @@ def join_records(lines: DataFrame) -> DataFrame:
         raise MalformedDumpError(f"a quoted field in {unclosed.file} is never closed")
 
     placed = pieces.join(broadcast_if_small(starts), _SPLIT).withColumn("actual", _true_case())
-    whole = placed.where("actual.whole").select(*_numbered(line, records[0]), text)
-    parts = placed.where("NOT actual.whole").select("*", F.posexplode(F.split(text, "\n")))
+    opens_file = ((line == 1) & (F.col("lines_before") == 0)).alias("opens_file")
+    whole = placed.where("actual.whole").select(*_numbered(line, records[0]), text, opens_file)
+    # Testing the stored columns first lets the scan skip the pieces that are whole in either case.
+    cut = placed.where("NOT (outside.whole AND inside.whole)").where("NOT actual.whole")
+    parts = cut.select("*", F.posexplode(F.split(text, "\n")))
     in_order = F.sort_array(F.collect_list(F.struct("first_line", "col")))["col"]
     joined = (
         parts.select(*_numbered(line + F.col("pos"), records[F.col("pos")]), "col")
         .groupBy("file", "record_id")
-        .agg(F.min("first_line"), F.array_join(in_order, "\n"))
+        .agg(F.min("first_line"), F.array_join(in_order, "\n"), F.min("first_line") == 1)
     )
     return whole.union(joined).withColumn("text", F.rtrim("text", F.lit("\r")))
